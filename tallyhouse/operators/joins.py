@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.relational import project, struct_of, union_all
 from tallyhouse.operators.scan import last_known, next_known, scan
-from tallyhouse.operators.sizing import broadcast_if_small, shared
+from tallyhouse.operators.sizing import broadcast_if_small
 
 
 def decode(rows: DataFrame, code: str, codes: DataFrame, /, **taken: str) -> DataFrame:
@@ -61,5 +61,5 @@ def asof_join(
         ]
     )
     nearest = next_known("_event") if forward else last_known("_event")
-    matched = scan(shared(merged), key, [*order, "_side"], _event=nearest).where("_side = 0")
+    matched = scan(merged, key, [*order, "_side"], _event=nearest).where("_side = 0")
     return project(matched, *rows.columns, **{name: f"CASE WHEN {located} THEN _event.{name} END" for name in taken})

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.relational import aggregate, derive, project, struct_of
-from tallyhouse.operators.sizing import broadcast_if_small, is_small, rows_per_task
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.operators.sizing import broadcast_if_small, is_small, rows_per_task, shared
+from tallyhouse.storage.scratch import materialize, materialize_counting
+
+_SAMPLED_ROWS_OF_A_HOT_KEY = 200
 
 
 @dataclass(frozen=True)
@@ -96,18 +98,13 @@ def least_after(value: str) -> Running:
 def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], /, **values: Running) -> DataFrame:
     """Add or replace columns with running values per ``key``, in ascending ``order``.
 
-    With an empty key the values run over the whole table.
+    With an empty key the values run over the whole table. Large inputs have their key columns read
+    beforehand to look for hot keys, so pass costly ones through ``shared``.
     """
     if not key:
         return _scan_in_slices(project(rows, "*", _whole="0"), ["_whole"], order, values).drop("_whole")
-    if is_small(rows):
-        return _scan_whole_keys(rows, key, order, values)
-
-    limit = rows_per_task(rows.sparkSession)
-    counted = aggregate(rows, key, _rows="count(*)").where(f"_rows > {limit}")
-    hot = materialize(project(counted, "_rows", _hot_key=struct_of(key)))
-    hot_rows = aggregate(hot, [], total="sum(_rows)").first().total
-    if not hot_rows:
+    hot = None if is_small(rows) else _hot_keys(rows, key)
+    if hot is None:
         return _scan_whole_keys(rows, key, order, values)
 
     # A row's place in the written copy tells equal rows apart, so that even copies can be split.
@@ -118,6 +115,31 @@ def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], /, **values:
     return ordinary.unionByName(sliced).drop("_copy")
 
 
+def with_rank(rows: DataFrame, name: str, key: Sequence[str], value: str) -> DataFrame:
+    """Add each row's rank within its key by descending ``value``; ties share a rank.
+
+    Only the distinct values are ordered, so a value that very many rows share is no burden.
+    """
+    tie = struct_of([*key, value])
+    ties = project(aggregate(rows, [*key, value], _tied="count(*)"), *key, "_tied", _tie=tie, _descending=f"-{value}")
+    ahead = scan(shared(ties), key, ["_descending"], _ahead=total_before("_tied"))
+    ranks = project(ahead, "_tie", **{name: "coalesce(_ahead, 0) + 1"})
+    return rows.join(ranks, F.expr(f"{tie} = _tie")).drop("_tie")
+
+
+def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """The keys with more rows than a task should get, if there are any.
+
+    They are estimated from a sample. An error moves a key to the other method and changes no value.
+    """
+    limit = rows_per_task(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / limit)
+    sampled = rows.selectExpr(*key).sample(fraction, seed=0)
+    frequent = aggregate(sampled, key, _rows="count(*)").where(f"_rows > {limit * fraction}")
+    hot, found = materialize_counting(project(frequent, _hot_key=struct_of(key)))
+    return hot if found else None
+
+
 def _scan_whole_keys(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Mapping[str, Running]
 ) -> DataFrame:

@@ -67,6 +67,10 @@ class StagedFeeds:
         lines = self["static_lines"].where("file_name = 'BatchDate.txt'")
         return aggregate(lines, ["batch_no"], batch_date=f"min_by({to_date('trim(line)')}, line_no)")
 
+    def dated(self, name: str) -> DataFrame:
+        """A feed's records, each with the ``batch_date`` of its batch."""
+        return self[name].join(self.batch_dates().hint("broadcast"), "batch_no")
+
     @cached_property
     def dates(self) -> dict[int, datetime.date]:
         """The date of each batch number."""

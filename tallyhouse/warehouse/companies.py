@@ -46,13 +46,18 @@ def build_companies(lines: DataFrame, statuses: DataFrame, industries: DataFrame
     return decode(companies, "industry_code", industries, industry="name")
 
 
+def security_history(lines: DataFrame) -> DataFrame:
+    """One version per usable security record, in file order."""
+    changes = derive(security_records(lines).where(_USABLE_SECURITY), effective_date=day_of("posted_at"))
+    return build_history(changes, "symbol", _FILE_ORDER)
+
+
 def security_versions(lines: DataFrame, companies: DataFrame) -> DataFrame:
-    """One version per usable security record, tied to the company version of the day it was posted.
+    """The ``security_history``, each version tied to the company version of the day it was posted.
 
     Later changes of the company make no new version of the security.
     """
-    changes = derive(security_records(lines).where(_USABLE_SECURITY), effective_date=day_of("posted_at"))
-    history = join_company(build_history(changes, "symbol", _FILE_ORDER), companies, "effective_date")
+    history = join_company(security_history(lines), companies, "effective_date")
     return with_surrogate_keys(history, "sk_security_id", ["symbol", "version"])
 
 
