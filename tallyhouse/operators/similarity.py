@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.relational import aggregate, derive, project, top_per_key, union_all
+from tallyhouse.operators.sizing import shared
 from tallyhouse.storage.scratch import materialize, materialize_counting
 
 # Users with more items than this are not expanded into pairs; nor are more users than this treated so.
@@ -48,7 +49,7 @@ def most_similar_items(
     the set of its heavy users instead, which completes the count of the pairs that ordinary users
     bring up, and ``_pairs_of_heavy_users`` supplies the few other pairs that could still rank.
     """
-    choices = materialize(choices)
+    choices = shared(choices)
     sizes = aggregate(choices, ["user"], items="count(*)").where(f"items > {heavy_user_items}")
     heavy, any_heavy = materialize_counting(sizes.orderBy(F.desc("items"), "user").limit(_HEAVY_USERS))
     marked = choices.join(project(heavy, "user", heavy_user="user").hint("broadcast"), "user", "left")
@@ -70,7 +71,7 @@ def most_similar_items(
         pairs.join(items, "item").join(others, "other"), shared="shared + size(array_intersect(heavy_users, other_heavy_users))"
     )
     scored = project(
-        completed.where(f"shared >= {min_shared}"), "item", "other", "shared", similarity="shared / (users + other_users - shared)"
+        completed.where(f"shared >= {min_shared}"), "item", "users", "other", "shared", similarity="shared / (users + other_users - shared)"
     )
     return top_per_key(scored, ["item"], "similarity DESC, other", count)
 

@@ -13,12 +13,17 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def plain_sql(name: str) -> str:
-    """One self-contained statement, with those that it reads as common table expressions."""
-    tables = ",\n".join(f"{used} AS MATERIALIZED (\n{_FILES[used].read_text()})" for used in _with_inputs(name))
-    return f"WITH {tables}\nSELECT * FROM {name}"
+    """The statement of that name, ready to run."""
+    return with_inputs(f"SELECT * FROM {name}")
 
 
-def _with_inputs(name: str) -> list[str]:
-    """The statement's name, after those of all statements that it reads."""
-    read = [word for word in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _FILES[name].read_text()) if word in _FILES]
-    return list(dict.fromkeys([*(used for word in read for used in _with_inputs(word)), name]))
+def with_inputs(select: str) -> str:
+    """A SELECT, preceded by all the statements that it reads as common table expressions."""
+    tables = ",\n".join(f"{name} AS MATERIALIZED (\n{_FILES[name].read_text()})" for name in _inputs(select))
+    return f"WITH {tables}\n{select}"
+
+
+def _inputs(statement: str) -> list[str]:
+    """The names of the statements that this one reads, directly or not, each after its own inputs."""
+    read = [word for word in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statement) if word in _FILES]
+    return list(dict.fromkeys(name for word in read for name in (*_inputs(_FILES[word].read_text()), word)))

@@ -14,10 +14,14 @@ from tallyhouse.plans.historical import HistoricalLoad
 from tallyhouse.plans.loading import load_batches
 from tallyhouse.sources.feeds import HISTORICAL_BATCH
 from tallyhouse.sources.staged import StagedFeeds
+from tallyhouse.storage.database import DatabaseTable, default_database_url
 from tallyhouse.storage.scratch import scratch_folder
 from tallyhouse.storage.store import Snapshot, TableStore
 from tallyhouse.warehouse.static import build_audit
-from tallyhouse.warehouse.tables import CODE_TABLES, published
+from tallyhouse.warehouse.tables import CODE_TABLES, TABLES, published
+
+_TRADE_OVERVIEW = """trade_id account_id symbol status cash_flag create_date_key close_date_key quantity trade_price
+    commission executed_by batch_no""".split()
 
 
 def trial_load(spark: SparkSession, data_dir: str, *steps: str, all_batches: bool = False) -> Snapshot:
@@ -168,3 +172,16 @@ def inc_watches(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The markers, row counts and alerts of all batches."""
     return trial_load(spark, data_dir, *MARKERS, *HistoricalLoad.MESSAGE_STEPS, all_batches=True).read(MESSAGE_LOG)
+
+
+def warehouse_database_publish(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Publish the trade dimension to the database at ``url`` and read its main columns back.
+
+    It is published twice, as after a lost acknowledgement; the second time finds nothing to write.
+    """
+    trades = _after_first_batch(spark, data_dir, "dim_trade")
+    url = url or default_database_url(spark)
+    table = DatabaseTable(spark, url, "dim_trade", TABLES["dim_trade"].columns, "trade_id", text_length=32_000)
+    table.publish(trades)
+    table.publish(trades)
+    return project(table.read(), *_TRADE_OVERVIEW)

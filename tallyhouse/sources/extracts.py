@@ -58,6 +58,10 @@ class ExtractFolder(Batch):
     def date(self) -> datetime.date:
         return datetime.date.fromisoformat(Location(self.spark, self._files(BATCH_DATE_FILE)[0]).read_text().strip())
 
+    def is_complete(self) -> bool:
+        """Whether the sender has finished: the batch date file is written last."""
+        return Location(self.spark, f"{self.path}/{BATCH_DATE_FILE}").exists()
+
     def feed(self, name: str) -> DataFrame:
         return self.parsed(name).records
 
