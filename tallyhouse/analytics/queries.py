@@ -10,7 +10,7 @@ from tallyhouse.analytics import cash, market, people, portfolio, trading, watch
 from tallyhouse.functions.people import MATCH_COLUMNS
 from tallyhouse.operators.relational import project
 from tallyhouse.plans import replay
-from tallyhouse.plans.queries import trial_load
+from tallyhouse.plans.trial import trial_load
 from tallyhouse.sources.feeds import HISTORICAL_BATCH
 from tallyhouse.sources.staged import StagedFeeds
 from tallyhouse.storage.scratch import materialize

@@ -11,7 +11,7 @@ from tallyhouse.storage.scratch import materialize
 
 ROWS_PER_TASK_SETTING = "spark.tallyhouse.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 500_000
-_STORED_BYTES_PER_ROW = 16
+_STORED_BYTES_PER_ROW = 10
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -44,7 +44,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return rows.hint("broadcast") if is_small(rows) else rows
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share costly per-row work among all cores when the input has too few splits to occupy them."""
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Prepare rows for costly work, bringing those of each ``key`` together if one is given.
+
+    Spark sizes tasks by bytes, which leaves most cores idle on a modest input whose rows are slow
+    to process. Such an input gets one partition per core.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if is_small(rows, tasks=cores) else rows
+    if is_small(rows, tasks=cores):
+        return rows.repartition(cores, *key)
+    return rows.repartition(*key) if key else rows

@@ -12,6 +12,10 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_plain_sql(name: str) -> bool:
+    return name in _FILES
+
+
 def plain_sql(name: str) -> str:
     """The statement of that name, ready to run."""
     return with_inputs(f"SELECT * FROM {name}")

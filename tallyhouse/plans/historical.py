@@ -6,7 +6,7 @@ from functools import partialmethod
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.relational import derive, union_all
+from tallyhouse.operators.relational import derive, project, union_all
 from tallyhouse.plans.batch_load import MESSAGE_LOG, BatchLoad
 from tallyhouse.quality import alerts
 from tallyhouse.warehouse import (
@@ -35,12 +35,15 @@ class HistoricalLoad(BatchLoad):
         return static.build_static_table(self.feed("static_lines"), table)
 
     dim_date = partialmethod(_static_table, "dim_date")
-    dim_time = partialmethod(_static_table, "dim_time")
     industry = partialmethod(_static_table, "industry")
     status_type = partialmethod(_static_table, "status_type")
     tax_rate = partialmethod(_static_table, "tax_rate")
     trade_type = partialmethod(_static_table, "trade_type")
 
+    def dim_time(self) -> DataFrame:
+        times = self._static_table("dim_time")
+        return times if self.wants("dim_time") else project(times, "sk_time_id", "time_value")
+
     def audit(self) -> DataFrame:
         return static.build_audit(self.feed("static_lines"))
 
@@ -109,9 +112,9 @@ class HistoricalLoad(BatchLoad):
         return messages.row_counts("Prospect", {"Inserted rows": self.written("prospect")})
 
     def quarantine(self) -> DataFrame:
-        unusable = self.batch.unreadable()
-        if self.wants("audit", *static.STATIC_FILES):
-            unusable += static.unusable_lines(self.feed("static_lines"))
+        unusable = [self.batch.unreadable()]
+        if static_tables := list(filter(self.wants, static.STATIC_FORMATS)):
+            unusable.append(static.unusable_lines(self.feed("static_lines"), static_tables))
         if self.wants("dim_company", "dim_security", "financial"):
             unusable.append(companies.unusable_records(self.feed("finwire_lines")))
         return union_all(unusable)

@@ -79,7 +79,7 @@ class IncrementalLoad(BatchLoad):
         return messages.row_counts("Prospect", counted)
 
     def quarantine(self) -> DataFrame:
-        return derive(union_all(self.batch.unreadable()), line_no="NULL")
+        return self.batch.unreadable()
 
     def _merge_versions(
         self, table: str, key: str, updates: DataFrame, complete: Callable[[DataFrame], DataFrame]

@@ -7,6 +7,7 @@ be run again, while submitting a finished batch changes nothing.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from concurrent.futures import wait
 
@@ -20,6 +21,8 @@ from tallyhouse.sources.extracts import ExtractFolder
 from tallyhouse.sources.feeds import HISTORICAL_BATCH, Batch
 from tallyhouse.storage.store import TableStore
 
+log = logging.getLogger(__name__)
+
 # When several batches are due, a table of one need not wait for unrelated tables of the one before.
 _OVERLAPPING_BATCHES = 3
 
@@ -29,10 +32,17 @@ class MissingBatch(LookupError):
 
 
 def load_extracts(
-    spark: SparkSession, folder: str, warehouse: str, batch_no: int, options: LoadOptions = LoadOptions()
+    spark: SparkSession,
+    folder: str,
+    warehouse: str,
+    batch_no: int,
+    options: LoadOptions = LoadOptions(),
+    *,
+    quoted: bool = True,
 ) -> bool:
     """Load one folder of extract files. Returns false if the warehouse had that batch already."""
-    return bool(load_batches(TableStore(spark, warehouse), [ExtractFolder(spark, folder, batch_no)], options))
+    batch = ExtractFolder(spark, folder, batch_no, quoted=quoted)
+    return bool(load_batches(TableStore(spark, warehouse), [batch], options))
 
 
 def load_batches(warehouse: TableStore, batches: Iterable[Batch], options: LoadOptions = LoadOptions()) -> list[int]:
@@ -59,5 +69,6 @@ def _load_overlapping(warehouse: TableStore, batches: list[Batch], options: Load
         for load, writes in zip(loads, writing):
             writes.result()
             load.draft.commit()
+            log.info("Batch %d is committed to %s.", load.batch.number, warehouse.root)
     finally:
         wait(writing)

@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.relational import project, union_all
-from tallyhouse.plans.batch_load import MARKERS, MESSAGE_LOG, LoadOptions
+from tallyhouse.plans.batch_load import MARKERS, MESSAGE_LOG
 from tallyhouse.plans.historical import HistoricalLoad
-from tallyhouse.plans.loading import load_batches
+from tallyhouse.plans.trial import trial_load
 from tallyhouse.sources.feeds import HISTORICAL_BATCH
 from tallyhouse.sources.staged import StagedFeeds
 from tallyhouse.storage.database import DatabaseTable, default_database_url
 from tallyhouse.storage.scratch import scratch_folder
-from tallyhouse.storage.store import Snapshot, TableStore
+from tallyhouse.storage.store import TableStore
 from tallyhouse.warehouse.static import build_audit
 from tallyhouse.warehouse.tables import CODE_TABLES, TABLES, published
 
@@ -24,15 +24,6 @@ _TRADE_OVERVIEW = """trade_id account_id symbol status cash_flag create_date_key
     commission executed_by batch_no""".split()
 
 
-def trial_load(spark: SparkSession, data_dir: str, *steps: str, all_batches: bool = False) -> Snapshot:
-    """Run some steps of the first batch, or of all batches, and return the resulting warehouse."""
-    feeds = StagedFeeds(spark, data_dir)
-    warehouse = TableStore(spark, scratch_folder(spark, "warehouse"))
-    batches = feeds.batches() if all_batches else [feeds.batch(HISTORICAL_BATCH)]
-    load_batches(warehouse, batches, LoadOptions(steps=steps))
-    return warehouse.snapshot()
-
-
 def _after_first_batch(spark: SparkSession, data_dir: str, table: str, *more_steps: str) -> DataFrame:
     return published(trial_load(spark, data_dir, table, *more_steps).read(table), table)
 
@@ -181,7 +172,7 @@ def warehouse_database_publish(spark: SparkSession, data_dir: str, url: str | No
     """
     trades = _after_first_batch(spark, data_dir, "dim_trade")
     url = url or default_database_url(spark)
-    table = DatabaseTable(spark, url, "dim_trade", TABLES["dim_trade"].columns, "trade_id", text_length=32_000)
+    table = DatabaseTable(spark, url, "dim_trade", TABLES["dim_trade"].columns, ["trade_id"], text_length=32_000)
     table.publish(trades)
     table.publish(trades)
     return project(table.read(), *_TRADE_OVERVIEW)

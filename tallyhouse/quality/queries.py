@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.people import MATCH_COLUMNS
 from tallyhouse.operators.relational import project, union_all
 from tallyhouse.plans import replay
-from tallyhouse.plans.queries import trial_load
+from tallyhouse.plans.trial import trial_load
 from tallyhouse.quality import alerts, audit, constraints, integrity, profile
 from tallyhouse.sources.feeds import FACT_FEEDS, HISTORICAL_BATCH
 from tallyhouse.sources.staged import StagedFeeds

@@ -114,7 +114,8 @@ def _with_customer_element(actions: DataFrame, paths: Iterable[str]) -> DataFram
     document = r"concat('<action-body>', regexp_replace(body, r'\A<\?xml\s[^>]*\?>', ''), '</action-body>')"
     options = "map('ignoreSurroundingSpaces', 'false', 'columnNameOfCorruptRecord', '_broken')"
     parsed = project(actions, "*", _xml=f"from_xml({document}, '{schema}', {options})")
-    alone = "_xml._broken IS NULL AND _xml.xs_any IS NULL AND _xml._VALUE IS NULL AND size(_xml.Customer) = 1"
+    alone = """_xml._broken IS NULL AND _xml.xs_any IS NULL AND _xml._VALUE IS NULL
+               AND size(_xml.Customer) = 1 AND contains(body, '<Customer')"""
     return project(parsed, *actions.columns, _customer=f"CASE WHEN {alone} THEN get(_xml.Customer, 0) END")
 
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.parsing import to_type
+from tallyhouse.functions.parsing import empty_to_null, to_type
 from tallyhouse.layout import Layout, ddl
 from tallyhouse.operators.relational import project, struct_of
 from tallyhouse.sources.feeds import DelimitedFeed
@@ -31,24 +32,40 @@ def read_delimited(
     ``quoted``, a field may be wrapped in double quotes, with its own quotes doubled, and ``""`` is
     empty text; otherwise quotes are ordinary characters. ``numbered`` adds the ``line_no``.
     """
+    sent = {column: f"_sent_{column}" for column in feed.columns}
     scanned = spark.read.csv(
         list(paths),
-        schema=f"{ddl(feed.columns)}, _broken string",
+        schema=ddl(dict.fromkeys([*sent.values(), "_broken"], "string")),
         sep=feed.separator,
         quote='"' if quoted else "",
         escape='"',
         nullValue="\u0000",
         columnNameOfCorruptRecord="_broken",
     )
-    incomplete = " OR ".join(f"{column} IS NULL" for column in feed.required)
-    as_text = f"to_csv({struct_of(feed.columns)}, map('sep', '{feed.separator}'))"
+    typed = {
+        name: f"try_cast({empty_to_null(sent[name])} AS {kind})"
+        for name, kind in feed.columns.items()
+        if kind != "string"
+    }
+    unusable = " OR ".join(
+        [
+            "_broken IS NOT NULL",
+            *(f"{name} IS NULL" for name in feed.required),
+            *(f"{name} IS NULL AND {sent[name]} <> ''" for name in typed),
+        ]
+    )
+    fields = ", ".join(f"coalesce({text}, '')" for text in sent.values())
     marked = project(
-        scanned, *feed.columns, file_name=FILE_NAME, record=f"coalesce(_broken, if({incomplete}, {as_text}, NULL))"
+        project(scanned, "*", **{**sent, **typed}),
+        *feed.columns,
+        file_name=f"if({unusable}, {FILE_NAME}, NULL)",
+        record=f"if({unusable}, coalesce(_broken, concat_ws('{feed.separator}', {fields})), NULL)",
     )
     staged = stage_in_file_order(marked) if numbered else materialize(marked)
+    line_no = "line_no" if numbered else "CAST(NULL AS bigint)"
     return Parsed(
         staged.where("record IS NULL").drop("file_name", "record"),
-        staged.where("record IS NOT NULL").drop(*feed.columns),
+        project(staged.where("record IS NOT NULL"), "file_name", "record", line_no=line_no),
     )
 
 
@@ -57,21 +74,42 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return stage_in_file_order(project(spark.read.text(list(paths)), file_name=FILE_NAME, line="value"))
 
 
-def split_lines(
-    lines: DataFrame, columns: Layout, *, required: Sequence[str] = (), separator: str = "|", strip: bool = False
-) -> Parsed:
-    """Cut unquoted lines into typed columns, keeping ``line_no`` and ``file_name``.
+@dataclass(frozen=True)
+class LineFormat:
+    """Unquoted lines among others in a table of ``line_no``, ``file_name`` and ``line``.
 
-    An empty or unreadable field is null. A line is set aside if that happens to a ``required``
-    field or if it has another number of fields.
+    An empty or unreadable field is null. A line is unusable if that happens to a ``required`` field
+    or if it has another number of fields.
     """
-    field = "trim(get(_fields, {}))" if strip else "get(_fields, {})"
-    split = project(lines, "line_no", "file_name", record="line", _fields=f"split(line, '[{separator}]')")
-    typed = project(
-        split, "*", **{name: to_type(field.format(index), kind) for index, (name, kind) in enumerate(columns.items())}
-    )
-    usable = " AND ".join([f"size(_fields) = {len(columns)}", *(f"{name} IS NOT NULL" for name in required)])
-    return Parsed(
-        project(typed.where(usable), "line_no", "file_name", *columns),
-        project(typed.where(f"NOT ({usable})"), "file_name", "line_no", "record"),
-    )
+
+    applies_to: str
+    columns: Layout
+    required: Sequence[str] = ()
+    separator: str = "|"
+    strip: bool = False
+
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """The usable lines of this format as typed columns, with their ``line_no`` and ``file_name``."""
+        # A generator keeps the filter from being pushed below the split, where it would split again.
+        split = project(lines.where(self.applies_to), "*", _fields=f"explode(array({self._split}))")
+        return project(split.where(self._usable("_fields")), "line_no", "file_name", **self._typed("_fields"))
+
+    @property
+    def is_unusable(self) -> str:
+        """The condition for the lines of this format that ``parse`` leaves out."""
+        return f"({self.applies_to} AND NOT ({self._usable(self._split)}))"
+
+    @property
+    def _split(self) -> str:
+        return rf"split(line, r'\{self.separator}')"
+
+    def _typed(self, fields: str) -> dict[str, str]:
+        texts = (f"get({fields}, {index})" for index in range(len(self.columns)))
+        return {
+            name: to_type(f"trim({text})" if self.strip else text, kind)
+            for text, (name, kind) in zip(texts, self.columns.items())
+        }
+
+    def _usable(self, fields: str) -> str:
+        present = (f"{self._typed(fields)[name]} IS NOT NULL" for name in self.required)
+        return " AND ".join([f"size({fields}) = {len(self.columns)}", *present])

@@ -33,12 +33,6 @@ def batch_folder(landing: str, number: int) -> str:
     return f"{landing.rstrip('/')}/Batch{number}"
 
 
-def landed_batches(spark: SparkSession, landing: str) -> list[int]:
-    """The numbers of the batch folders within a landing folder, in order."""
-    numbers = (path.rpartition("/Batch")[2] for path in Location(spark, f"{landing}/Batch*").matches())
-    return sorted(int(number) for number in numbers if number.isdigit())
-
-
 class ExtractFolder(Batch):
     """Reads each feed of a batch folder when it is first asked for, and only once.
 
@@ -65,9 +59,10 @@ class ExtractFolder(Batch):
     def feed(self, name: str) -> DataFrame:
         return self.parsed(name).records
 
-    def unreadable(self) -> list[DataFrame]:
+    def unreadable(self) -> DataFrame:
         names = _HISTORICAL_FEEDS if self.number == HISTORICAL_BATCH else _INCREMENTAL_FEEDS
-        return [read.rejects for read in run_side_by_side(self.spark, [partial(self.parsed, name) for name in names])]
+        feeds = run_side_by_side(self.spark, [partial(self.parsed, name) for name in names])
+        return union_all(feed.rejects for feed in feeds)
 
     def parsed(self, name: str) -> Parsed:
         """A feed's records together with those that had to be set aside."""

@@ -135,6 +135,6 @@ class Batch(ABC):
     def feed(self, name: str) -> DataFrame:
         """The readable records of a feed."""
 
-    def unreadable(self) -> list[DataFrame]:
-        """Records that ``feed`` leaves out, as ``file_name``, ``line_no`` and ``record``."""
-        return []
+    @abstractmethod
+    def unreadable(self) -> DataFrame:
+        """The records that ``feed`` leaves out, as ``file_name``, ``line_no`` and ``record``."""

@@ -63,31 +63,38 @@ FINANCIAL_FIELDS = (
     ("diluted_shares", 13, "bigint"),
     ("company_ref", 60, "string"),
 )
+_RECORD_FIELDS = {"CMP": COMPANY_FIELDS, "SEC": SECURITY_FIELDS, "FIN": FINANCIAL_FIELDS}
+_READERS = {"string": str, "id": to_id, "date": to_compact_date}
+
+
+def field_values(record_type: str) -> dict[str, str]:
+    """The SQL expression that cuts each field of a record type out of ``line``.
+
+    Text is stripped of its padding and is '' if blank; an unreadable date or number is null.
+    """
+    values, start = {}, _FIRST_FIELD_AT
+    for name, width, kind in _RECORD_FIELDS[record_type]:
+        text = f"trim(substring(line, {start}, {width}))"
+        values[name] = _READERS[kind](text) if kind in _READERS else to_number(text, kind)
+        start += width
+    return values
 
 
 def company_records(lines: DataFrame) -> DataFrame:
     """One row per CMP line."""
-    return _cut_records(lines, "CMP", COMPANY_FIELDS)
+    return _cut_records(lines, "CMP")
 
 
 def security_records(lines: DataFrame) -> DataFrame:
     """One row per SEC line; ``ref_is_id`` tells whether ``company_ref`` is an id or a name."""
-    return derive(_cut_records(lines, "SEC", SECURITY_FIELDS), ref_is_id=is_all_digits("company_ref"))
+    return derive(_cut_records(lines, "SEC"), ref_is_id=is_all_digits("company_ref"))
 
 
 def financial_records(lines: DataFrame) -> DataFrame:
     """One row per FIN line."""
-    return _cut_records(lines, "FIN", FINANCIAL_FIELDS)
+    return _cut_records(lines, "FIN")
 
 
-def _cut_records(lines: DataFrame, record_type: str, fields: Sequence[tuple[str, int, str]]) -> DataFrame:
-    """Text is stripped of its padding and is '' if blank; an unreadable date or number is null."""
-    columns, start = {}, _FIRST_FIELD_AT
-    for name, width, kind in fields:
-        text = f"trim(substring(line, {start}, {width}))"
-        columns[name] = {"string": text, "id": to_id(text), "date": to_compact_date(text)}.get(kind) or to_number(
-            text, kind
-        )
-        start += width
+def _cut_records(lines: DataFrame, record_type: str) -> DataFrame:
     records = lines.where(f"{RECORD_TYPE} = '{record_type}'")
-    return project(records, "line_no", "file_name", posted_at=POSTED_AT, **columns)
+    return project(records, "line_no", "file_name", posted_at=POSTED_AT, **field_values(record_type))

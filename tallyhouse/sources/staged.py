@@ -98,3 +98,7 @@ class StagedBatch(Batch):
     def feed(self, name: str) -> DataFrame:
         records = self._feeds[name]
         return records.where(f"batch_no = {self.number}") if "batch_no" in records.columns else records
+
+    def unreadable(self) -> DataFrame:
+        """None, since staged records are typed already."""
+        return self._feeds.spark.sql("SELECT '' AS file_name, 0L AS line_no, '' AS record WHERE false")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.layout import Layout
 from tallyhouse.operators.relational import conform, project, struct_of
@@ -33,7 +34,7 @@ def default_database_url(spark: SparkSession) -> str:
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A database table with declared ``columns`` and an integer primary ``key``.
+    """A database table with declared ``columns`` and, if its rows have one, a ``key``.
 
     ``connections`` limits how many tasks talk to the database at once, and ``properties`` are the
     usual JDBC connection properties, such as the user and password.
@@ -43,52 +44,75 @@ class DatabaseTable:
     url: str
     name: str
     columns: Layout
-    key: str
-    text_length: int = 4000
+    key: Sequence[str] = ()
+    text_length: int = 500
     connections: int = 8
     properties: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, rows: DataFrame) -> int:
-        """Insert or replace the rows that the database lacks or has differently; return their number.
+        """Write the rows that the database lacks or has differently, and return their number.
 
-        Tasks fill a staging table, and one transaction moves its distinct rows over. A task that
-        runs twice therefore doubles nothing, and readers never see half a publication.
+        Without a key, these are the rows of the batches that it lacks. Tasks fill a staging table,
+        and one transaction moves its distinct rows over. A task that runs twice therefore doubles
+        nothing, and readers never see half a publication.
         """
-        changed = conform(rows, self.columns)
+        rows = conform(rows, self.columns)
         if self._exists():
-            stored = project(self.read(), self.key, _stored=struct_of(self.columns))
-            changed = changed.join(stored, self.key, "left").where(f"NOT (_stored <=> {struct_of(self.columns)})")
+            rows = self._unpublished(rows)
         else:
-            declared = ", ".join(f"{column} {self._sql_type(column)}" for column in self.columns)
-            self._execute(f"CREATE TABLE {self.name} ({declared}, PRIMARY KEY ({self.key}))")
-        changed, count = materialize_counting(changed.selectExpr(*map(self._fitting, self.columns)))
+            self._create()
+        due, count = materialize_counting(rows.selectExpr(*map(self._fitting, self.columns)))
         if count:
-            self._merge(changed)
+            # A row's place in the written copy tells a true repeat from one that a retried task made.
+            self._merge(project(due, "*", row_place="xxhash64(_metadata.file_name, _metadata.row_index)"))
         return count
 
     def read(self) -> DataFrame:
-        """The whole table, read in parallel by ranges of the key."""
-        with self._connection() as connection:
-            bounds = connection.createStatement().executeQuery(f"SELECT min({self.key}), max({self.key}) FROM {self.name}")
-            bounds.next()
-            lowest, highest = bounds.getLong(1), bounds.getLong(2)
-        options = {"fetchsize": "10000", **self.properties}
-        rows = self.spark.read.jdbc(self.url, self.name, self.key, lowest, highest, self.connections, properties=options)
-        return conform(rows, self.columns)
+        """The whole table, read in parallel by ranges of its first integer column."""
+        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
+        if split_by := next((name for name, kind in self.columns.items() if kind in ("bigint", "int")), None):
+            with self._connection() as connection:
+                query = f"SELECT min({split_by}), max({split_by}) FROM {self.name}"
+                bounds = connection.createStatement().executeQuery(query)
+                bounds.next()
+                options |= {
+                    "partitionColumn": split_by,
+                    "lowerBound": str(bounds.getLong(1)),
+                    "upperBound": str(bounds.getLong(2)),
+                    "numPartitions": str(self.connections),
+                }
+        return conform(self.spark.read.jdbc(self.url, self.name, properties=options), self.columns)
+
+    def _unpublished(self, rows: DataFrame) -> DataFrame:
+        if not self.key and "batch_no" not in self.columns:
+            return rows if self.read().isEmpty() else rows.limit(0)
+        identity = struct_of(self.columns if self.key else ["batch_no"])
+        published = project(self.read(), _published=identity).distinct()
+        return rows.join(published, F.expr(f"{identity} = _published"), "left_anti")
+
+    def _create(self) -> None:
+        declared = ", ".join(f"{column} {self._sql_type(column)}" for column in self.columns)
+        index = [f"CREATE INDEX {self.name}_key ON {self.name} ({', '.join(self.key)})"] if self.key else []
+        self._execute(f"CREATE TABLE {self.name} ({declared})", *index)
 
     def _merge(self, rows: DataFrame) -> None:
         staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
         with self._connection() as connection:
             quote = connection.getMetaData().getIdentifierQuoteString()
-        values = ", ".join(f"CAST({quote}{column}{quote} AS {self._sql_type(column)})" for column in self.columns)
+        staged = {column: f"{staging}.{quote}{column}{quote}" for column in rows.columns}
+        names = ", ".join(self.columns)
+        typed = ", ".join(f"CAST({staged[column]} AS {self._sql_type(column)}) AS {column}" for column in self.columns)
+        distinct = f"SELECT DISTINCT {staged['row_place']}, {typed} FROM {staging}"
+        same_key = " AND ".join(
+            f"CAST({staged[column]} AS {self._sql_type(column)}) = {self.name}.{column}" for column in self.key
+        )
+        replaced = [f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})"] if self.key else []
+
         options = {"numPartitions": str(self.connections), "batchsize": "10000", **self.properties}
         rows.limit(0).write.jdbc(self.url, staging, properties=options)
         try:
             rows.write.jdbc(self.url, staging, mode="append", properties=options)
-            self._execute(
-                f"DELETE FROM {self.name} WHERE {self.key} IN (SELECT {quote}{self.key}{quote} FROM {staging})",
-                f"INSERT INTO {self.name} ({', '.join(self.columns)}) SELECT DISTINCT {values} FROM {staging}",
-            )
+            self._execute(*replaced, f"INSERT INTO {self.name} ({names}) SELECT {names} FROM ({distinct}) once")
         finally:
             self._execute(f"DROP TABLE {staging}")
 
@@ -101,8 +125,9 @@ class DatabaseTable:
         """The column, failing on text that the database would silently cut."""
         if self.columns[column] != "string":
             return column
-        too_long = f"raise_error('A value of {column} is longer than {self.text_length} characters.')"
-        return f"if(octet_length(encode({column}, 'UTF-16LE')) > 2 * {self.text_length}, {too_long}, {column}) AS {column}"
+        too_long = f"octet_length(encode({column}, 'UTF-16LE')) > 2 * {self.text_length}"
+        error = f"raise_error('A value of {column} is longer than {self.text_length} characters.')"
+        return f"if({too_long}, {error}, {column}) AS {column}"
 
     def _exists(self) -> bool:
         try:

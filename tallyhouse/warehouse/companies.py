@@ -9,15 +9,25 @@ from tallyhouse.functions.market import is_low_grade, is_valid_rating
 from tallyhouse.functions.parsing import is_all_digits, to_id
 from tallyhouse.operators.joins import decode
 from tallyhouse.operators.keys import with_surrogate_keys
-from tallyhouse.operators.relational import aggregate, derive, project, union_all
+from tallyhouse.operators.relational import aggregate, derive, project
 from tallyhouse.operators.sizing import shared
 from tallyhouse.operators.versions import build_history, periods_in_force
-from tallyhouse.sources.newswire import company_records, financial_records, security_records
+from tallyhouse.sources.newswire import (
+    POSTED_AT,
+    RECORD_TYPE,
+    company_records,
+    field_values,
+    financial_records,
+    security_records,
+)
 
 _FILE_ORDER = ("file_name", "line_no")
-_USABLE_COMPANY = "posted_at IS NOT NULL AND company_id IS NOT NULL"
-_USABLE_SECURITY = "posted_at IS NOT NULL AND symbol <> ''"
-_USABLE_FILING = "posted_at IS NOT NULL"
+
+# A record can be used if it says when it was posted and, unless it is a filing, what it describes.
+_IS_USABLE = f"""CASE {RECORD_TYPE}
+    WHEN 'CMP' THEN {POSTED_AT} IS NOT NULL AND {field_values("CMP")["company_id"]} IS NOT NULL
+    WHEN 'SEC' THEN {POSTED_AT} IS NOT NULL AND {field_values("SEC")["symbol"]} <> ''
+    WHEN 'FIN' THEN {POSTED_AT} IS NOT NULL END"""
 
 # What a fact copies from the security version that it points at.
 SECURITY_LINK = ("sk_security_id", "version AS security_version", "sk_company_id", "company_id", "company_version")
@@ -25,7 +35,7 @@ SECURITY_LINK = ("sk_security_id", "version AS security_version", "sk_company_id
 
 def usable_companies(lines: DataFrame) -> DataFrame:
     """The company records that say whose they are and when they were posted."""
-    return company_records(lines).where(_USABLE_COMPANY)
+    return company_records(lines.where(_IS_USABLE))
 
 
 def company_versions(lines: DataFrame) -> DataFrame:
@@ -48,7 +58,7 @@ def build_companies(lines: DataFrame, statuses: DataFrame, industries: DataFrame
 
 def security_history(lines: DataFrame) -> DataFrame:
     """One version per usable security record, in file order."""
-    changes = derive(security_records(lines).where(_USABLE_SECURITY), effective_date=day_of("posted_at"))
+    changes = derive(security_records(lines.where(_IS_USABLE)), effective_date=day_of("posted_at"))
     return build_history(changes, "symbol", _FILE_ORDER)
 
 
@@ -63,7 +73,7 @@ def security_versions(lines: DataFrame, companies: DataFrame) -> DataFrame:
 
 def listed_symbols(lines: DataFrame) -> DataFrame:
     """The ``symbol`` of every security version."""
-    return project(security_records(lines).where(_USABLE_SECURITY), "symbol")
+    return project(security_records(lines.where(_IS_USABLE)), "symbol")
 
 
 def build_securities(lines: DataFrame, companies: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -73,21 +83,13 @@ def build_securities(lines: DataFrame, companies: DataFrame, statuses: DataFrame
 
 def build_financials(lines: DataFrame, companies: DataFrame) -> DataFrame:
     """Every filing, restated ones included, tied to the company version of the day it was posted."""
-    filings = derive(financial_records(lines).where(_USABLE_FILING), posted_on=day_of("posted_at"))
+    filings = derive(financial_records(lines.where(_IS_USABLE)), posted_on=day_of("posted_at"))
     return join_company(filings, companies, "posted_on")
 
 
 def unusable_records(lines: DataFrame) -> DataFrame:
     """The company, security and financial lines that the tables of this module leave out."""
-    unusable = union_all(
-        project(records.where(f"NOT ({usable})"), "line_no")
-        for records, usable in (
-            (company_records(lines), _USABLE_COMPANY),
-            (security_records(lines), _USABLE_SECURITY),
-            (financial_records(lines), _USABLE_FILING),
-        )
-    )
-    return project(lines.join(unusable, "line_no", "left_semi"), "file_name", "line_no", record="line")
+    return project(lines.where(f"NOT {_IS_USABLE}"), "file_name", "line_no", record="line")
 
 
 def join_company(records: DataFrame, companies: DataFrame, day: str) -> DataFrame:

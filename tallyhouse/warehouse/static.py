@@ -2,48 +2,55 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import second_of_day
-from tallyhouse.operators.relational import earliest_per_key, project
-from tallyhouse.sources.delimited import Parsed, split_lines
+from tallyhouse.operators.relational import aggregate, project
+from tallyhouse.sources.delimited import LineFormat
 from tallyhouse.warehouse.tables import TABLES
 
 
-class StaticFile(NamedTuple):
-    """A pipe-separated file whose fields are its table's columns, with one row per ``identity``."""
-
-    file_name: str
-    identity: str
-    also_required: tuple[str, ...] = ()
-
-
-STATIC_FILES = {
-    "dim_date": StaticFile("Date.txt", "date_value", ("sk_date_id",)),
-    "dim_time": StaticFile("Time.txt", "time_value", ("sk_time_id",)),
-    "industry": StaticFile("Industry.txt", "code"),
-    "status_type": StaticFile("StatusType.txt", "code"),
-    "tax_rate": StaticFile("TaxRate.txt", "code"),
-    "trade_type": StaticFile("TradeType.txt", "code"),
+def _pipe_file(file_name: str, table: str, *required: str) -> LineFormat:
+    return LineFormat(f"file_name = '{file_name}'", TABLES[table].columns, required)
+
+
+# The lines behind each table. The first required field identifies a row.
+STATIC_FORMATS = {
+    "dim_date": _pipe_file("Date.txt", "dim_date", "date_value", "sk_date_id"),
+    "dim_time": _pipe_file("Time.txt", "dim_time", "time_value", "sk_time_id"),
+    "industry": _pipe_file("Industry.txt", "industry", "code"),
+    "status_type": _pipe_file("StatusType.txt", "status_type", "code"),
+    "tax_rate": _pipe_file("TaxRate.txt", "tax_rate", "code"),
+    "trade_type": _pipe_file("TradeType.txt", "trade_type", "code"),
+    "audit": LineFormat(
+        "endswith(file_name, '_audit.csv') AND trim(substring_index(line, ',', 1)) <> 'DataSet'",
+        {name: kind for name, kind in TABLES["audit"].columns.items() if name not in ("line_no", "file_name")},
+        separator=",",
+        strip=True,
+    ),
 }
 
 
 def build_static_table(lines: DataFrame, table: str) -> DataFrame:
-    """One of the ``STATIC_FILES`` as a table; of repeated days, times or codes the first line wins."""
-    return earliest_per_key(_parse(lines, table).records.drop("file_name"), [STATIC_FILES[table].identity], ["line_no"])
+    """The calendar, the clock or a code table; of repeated days, times or codes the first line wins."""
+    line_format = STATIC_FORMATS[table]
+    identity = line_format.required[0]
+    firsts = {name: f"min_by({name}, line_no)" for name in line_format.columns if name != identity}
+    return aggregate(line_format.parse(lines), [identity], **firsts)
 
 
 def build_audit(lines: DataFrame) -> DataFrame:
     """The control totals that the senders declare in their audit files, one row per line."""
-    return _parse_audit(lines).records
+    return STATIC_FORMATS["audit"].parse(lines)
 
 
-def unusable_lines(lines: DataFrame) -> list[DataFrame]:
-    """The lines that the tables of this module leave out."""
-    return [_parse_audit(lines).rejects, *(_parse(lines, table).rejects for table in STATIC_FILES)]
+def unusable_lines(lines: DataFrame, tables: Iterable[str]) -> DataFrame:
+    """The lines that the named tables leave out."""
+    unusable = lines.where(" OR ".join(STATIC_FORMATS[table].is_unusable for table in tables))
+    return project(unusable, "file_name", "line_no", record="line")
 
 
 def with_date_keys(rows: DataFrame, dates: DataFrame, /, **days: str) -> DataFrame:
@@ -67,15 +74,3 @@ def _with_keys(rows: DataFrame, keys: DataFrame, values: dict[str, str]) -> Data
         lookup = project(keys, _listed="_value", **{name: "_key"}).hint("broadcast")
         rows = rows.join(lookup, F.expr(f"{value} = _listed"), "left").drop("_listed")
     return rows
-
-
-def _parse(lines: DataFrame, table: str) -> Parsed:
-    file = STATIC_FILES[table]
-    own_lines = lines.where(f"file_name = '{file.file_name}'")
-    return split_lines(own_lines, TABLES[table].columns, required=(file.identity, *file.also_required))
-
-
-def _parse_audit(lines: DataFrame) -> Parsed:
-    fields = {name: kind for name, kind in TABLES["audit"].columns.items() if name not in ("line_no", "file_name")}
-    totals = lines.where("endswith(file_name, '_audit.csv') AND trim(substring_index(line, ',', 1)) <> 'DataSet'")
-    return split_lines(totals, fields, separator=",", strip=True)
