@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keys import with_gapless_keys
-from tallyhouse.operators.relational import aggregate, derive, project, top_per_key, union_all
+from tallyhouse.operators.relational import aggregate, derive, project, repeat_numbered, top_per_key, union_all
 from tallyhouse.operators.similarity import most_similar_items
 from tallyhouse.session import run_side_by_side
 from tallyhouse.storage.scratch import materialize, materialize_counting
@@ -71,6 +71,6 @@ class Recommender:
 
     def _popular(self) -> DataFrame:
         """For each customer, so many of the most watched symbols that ``count`` of them must be new."""
-        places = project(self.customers, "customer_id", place=f"explode(sequence(0, watched + {self.count} - 1))")
+        places = repeat_numbered(self.customers, f"watched + {self.count}", "place").drop("watched")
         needed = aggregate(self.customers, [], places=f"max(watched) + {self.count}").scalar()
         return places.join(project(self.symbols.where(F.expr("place") < needed), "place", "symbol"), "place")

@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.relational import project, struct_of, union_all
+from tallyhouse.operators.relational import aggregate, project, struct_of, union_all
 from tallyhouse.operators.scan import last_known, next_known, scan
 from tallyhouse.operators.sizing import broadcast_if_small
+from tallyhouse.storage.scratch import materialize
+
+_BLOCK_DAYS = 8
 
 
 def decode(rows: DataFrame, code: str, codes: DataFrame, /, **taken: str) -> DataFrame:
@@ -21,20 +24,41 @@ def decode(rows: DataFrame, code: str, codes: DataFrame, /, **taken: str) -> Dat
     return rows.join(lookup, F.expr(f"{code} = _code"), "left").drop("_code")
 
 
-def period_join(rows: DataFrame, periods: DataFrame, key: str, day: str) -> DataFrame:
+def period_join(rows: DataFrame, periods: DataFrame, key: str, day: str, crowded: DataFrame) -> DataFrame:
     """Add the columns of the ``key``'s period that holds ``day``.
 
     ``periods`` run from ``valid_from`` up to, but not including, ``valid_until``; a null bound is
-    open. They must not overlap within a key. That leaves a key no more periods than the calendar
-    has days, so this is an equi-join with a bounded range test, and Spark can split the left rows
-    of a hot key among tasks.
+    open. They must not overlap within a key. This is an equi-join with a range test, so Spark can
+    split the rows of a hot key among tasks, but each row is tested against all periods of its key.
+    The keys in ``crowded``, which have many periods, are therefore also joined on a block of days.
     """
-    holds = F.expr(
-        f"{key} = _member AND coalesce(valid_from <= {day}, true) AND coalesce({day} < valid_until, true) "
-        f"AND {day} IS NOT NULL"
-    )
-    joined = rows.join(periods.withColumnRenamed(key, "_member"), holds, "left")
-    return joined.drop("_member", "valid_from", "valid_until")
+    periods = periods.withColumnRenamed(key, "_member")
+    holds = f"""{key} = _member AND {day} IS NOT NULL
+                AND coalesce(valid_from <= {day}, true) AND coalesce({day} < valid_until, true)"""
+    if not crowded.isEmpty():
+        reaches = materialize(
+            aggregate(
+                periods.join(project(crowded, _member=key), "_member", "left_semi").withColumnRenamed("_member", key),
+                [key],
+                _first_block=f"min({_block('coalesce(valid_from, valid_until)')})",
+                _last_block=f"max({_block('coalesce(valid_until, valid_from)')})",
+            )
+        )
+        # Days beyond a key's first and last bound count for that bound's block; other keys have block 0.
+        own_block = f"nvl2(_last_block, least(greatest({_block(day)}, _first_block), _last_block), 0)"
+        bounds = f"coalesce({_block('valid_from')}, _first_block), coalesce({_block('valid_until')}, _last_block)"
+        rows = project(rows.join(reaches, key, "left"), *rows.columns, _own_block=own_block)
+        periods = project(
+            periods.join(reaches.withColumnRenamed(key, "_member"), "_member", "left"),
+            *periods.columns,
+            _block=f"explode(nvl2(_last_block, sequence({bounds}), array(0L)))",
+        )
+        holds += " AND _own_block = _block"
+    return rows.join(periods, F.expr(holds), "left").drop("_member", "valid_from", "valid_until", "_own_block", "_block")
+
+
+def _block(day: str) -> str:
+    return f"floor(unix_date({day}) / {_BLOCK_DAYS})"
 
 
 def asof_join(

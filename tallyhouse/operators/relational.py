@@ -36,6 +36,12 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
+def repeat_numbered(rows: DataFrame, times: str, name: str, chunk: int = 10_000) -> DataFrame:
+    """Each row ``times`` over, at least once, numbered from 0. Many tasks share a row that repeats very often."""
+    chunks = project(rows, "*", _first=f"explode(sequence(0L, {times} - 1L, {chunk}L))").hint("rebalance")
+    return project(chunks, *rows.columns, **{name: f"explode(sequence(_first, least(_first + {chunk}, {times}) - 1))"})
+
+
 def struct_of(columns: Iterable[str]) -> str:
     return f"struct({', '.join(columns)})"
 

@@ -4,54 +4,77 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.relational import project
+from tallyhouse.operators.relational import derive, project, struct_of
+from tallyhouse.operators.sizing import spread
 
 YEAR_OF_DAYS = 365
 
+# A price in cents and a day share one integer, whose minimum is the lowest price on its earliest day.
+_DAY_BITS = 24
+_DAY_ZERO = 1 << (_DAY_BITS - 1)
+
 
 def with_trailing_extremes(
     daily: DataFrame, key: str, day: str, high: str, low: str, days: int = YEAR_OF_DAYS
 ) -> DataFrame:
-    """Add each row's extremes over the ``days`` calendar days that end with its own.
+    """Replace the prices ``high`` and ``low`` by their extremes over the ``days`` ending with each row's.
 
     The new columns are ``trailing_high`` and ``trailing_low``, which ignore nulls, the earliest
     days that reached them, ``high_date`` and ``low_date``, and the number of ``trailing_rows``.
-    ``daily`` has one row per key and day, so the calendar bounds what a task gets of any key.
+    Prices are whole cents. ``daily`` has one row per key and day, so the calendar bounds what a
+    task gets of any key.
 
     Spark recomputes a sliding frame for every row. Here time is cut into blocks as long as the
-    span instead. A span is then the start of the row's own block plus the rest of the block
-    before it, and both are frames that only grow. Each row takes part in two blocks for that.
+    span instead. A span is then the head of the row's own block plus the tail of the block before,
+    and both are frames that only grow. For the tails, each row's prices are echoed into the next block.
     """
-    number = f"unix_date({day})"
+    kept = [column for column in daily.columns if column not in (high, low)]
     placed = project(
-        project(daily.repartition(key), "*", _own="explode(array(true, false))"),
-        "*",
-        _block=f"floor({number} / {days}) + if(_own, 0, 1)",
-        _offset=f"pmod({number}, {days})",
-        _high=f"CASE WHEN {high} IS NOT NULL THEN struct(-{high} AS negated, {day} AS day) END",
-        _low=f"CASE WHEN {low} IS NOT NULL THEN struct({low} AS value, {day} AS day) END",
+        daily,
+        key,
+        _row=struct_of(column for column in kept if column != key),
+        _block=f"floor(unix_date({day}) / {days})",
+        _offset=f"pmod(unix_date({day}), {days})",
+        _high=_packed(f"-{high}", day),
+        _low=_packed(low, day),
     )
-    block = f"PARTITION BY {key}, _block ORDER BY _offset"
-    head = f"({block} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
-    rest = f"({block} DESC, _own DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
-
-    def best(column: str) -> str:
-        return f"least(min(if(_own, {column}, NULL)) OVER {head}, min(if(_own, NULL, {column})) OVER {rest})"
-
+    head = f"OVER (PARTITION BY {key}, _block ORDER BY _offset ROWS UNBOUNDED PRECEDING)"
+    heads = derive(
+        spread(placed, key), _head_high=f"min(_high) {head}", _head_low=f"min(_low) {head}", _head_rows=f"count(*) {head}"
+    )
+    echoed = project(
+        project(heads, "*", _echo="explode(array(0, 1))"),
+        key,
+        _block="_block + _echo",
+        _order="_echo - 2 * _offset",
+        _high="if(_echo = 1, _high, NULL)",
+        _low="if(_echo = 1, _low, NULL)",
+        _own="if(_echo = 1, NULL, struct(_row, _head_high, _head_low, _head_rows))",
+    )
+    tail = f"OVER (PARTITION BY {key}, _block ORDER BY _order ROWS UNBOUNDED PRECEDING)"
     spans = project(
-        placed,
-        *daily.columns,
-        "_own",
-        _highest=best("_high"),
-        _lowest=best("_low"),
-        trailing_rows=f"CAST(count_if(_own) OVER {head} + count_if(NOT _own) OVER {rest} AS int)",
+        echoed, key, "_own", _high=f"min(_high) {tail}", _low=f"min(_low) {tail}", _rows=f"count_if(_own IS NULL) {tail}"
     )
+    highest, lowest = "least(_own._head_high, _high)", "least(_own._head_low, _low)"
+    kinds = dict(daily.dtypes)
     return project(
-        spans.where("_own"),
-        *daily.columns,
-        "trailing_rows",
-        trailing_high="-_highest.negated",
-        high_date="_highest.day",
-        trailing_low="_lowest.value",
-        low_date="_lowest.day",
+        spans.where("_own IS NOT NULL"),
+        *(column if column == key else f"_own._row.{column}" for column in kept),
+        trailing_rows="CAST(_own._head_rows + _rows AS int)",
+        trailing_high=f"CAST(-{_price(highest)} AS {kinds[high]})",
+        high_date=_day(highest),
+        trailing_low=f"CAST({_price(lowest)} AS {kinds[low]})",
+        low_date=_day(lowest),
     )
+
+
+def _packed(price: str, day: str) -> str:
+    return f"CAST({price} * 100 AS bigint) * {1 << _DAY_BITS} + unix_date({day}) + {_DAY_ZERO}"
+
+
+def _price(packed: str) -> str:
+    return f"(shiftright({packed}, {_DAY_BITS}) * 0.01)"
+
+
+def _day(packed: str) -> str:
+    return f"date_from_unix_date(CAST(pmod({packed}, {1 << _DAY_BITS}) - {_DAY_ZERO} AS int))"

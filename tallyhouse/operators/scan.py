@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.relational import aggregate, derive, project, struct_of
-from tallyhouse.operators.sizing import broadcast_if_small, is_small, rows_per_task, shared
-from tallyhouse.storage.scratch import materialize, materialize_counting
+from tallyhouse.operators.sizing import broadcast_if_small, is_small, shared
+from tallyhouse.storage.scratch import materialize
 
+# A key with no more rows than this is never worth splitting.
+HOT_KEY_SETTING = "spark.tallyhouse.hotKeyRows"
+_HOT_KEY_ROWS = 50_000
 _SAMPLED_ROWS_OF_A_HOT_KEY = 200
 
 
@@ -128,16 +131,23 @@ def with_rank(rows: DataFrame, name: str, key: Sequence[str], value: str) -> Dat
 
 
 def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
-    """The keys with more rows than a task should get, if there are any.
+    """The keys that alone outweigh a task's fair share of the rows, if there are any.
 
     They are estimated from a sample. An error moves a key to the other method and changes no value.
     """
-    limit = rows_per_task(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / limit)
-    sampled = rows.selectExpr(*key).sample(fraction, seed=0)
-    frequent = aggregate(sampled, key, _rows="count(*)").where(f"_rows > {limit * fraction}")
-    hot, found = materialize_counting(project(frequent, _hot_key=struct_of(key)))
-    return hot if found else None
+    settings = rows.sparkSession.conf
+    least_rows = int(settings.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))
+    fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / least_rows)
+    counts = aggregate(rows.selectExpr(*key).sample(fraction, seed=0), key, _rows="count(*)")
+    largest, total = project(counts, largest="coalesce(max(_rows), 0)", total="coalesce(sum(_rows), 0)").first()
+    limit = max(least_rows * fraction, total / _shuffle_partitions(rows))
+    return materialize(project(counts.where(f"_rows > {limit}"), _hot_key=struct_of(key))) if largest > limit else None
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    settings = rows.sparkSession.conf
+    adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or settings.get("spark.sql.shuffle.partitions"))
 
 
 def _scan_whole_keys(
@@ -150,7 +160,7 @@ def _scan_in_slices(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Mapping[str, Running]
 ) -> DataFrame:
     # Range bounds come from a sample, so the slices are written down before they are read twice.
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = rows.sparkSession.sparkContext.defaultParallelism if is_small(rows) else _shuffle_partitions(rows)
     sliced = materialize(project(rows.repartitionByRange(slices, *key, *order), "*", _slice="spark_partition_id()"))
     within = _scan_whole_keys(sliced, [*key, "_slice"], order, values)
 

@@ -4,19 +4,14 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallyhouse.storage.files import Location
 from tallyhouse.storage.scratch import materialize
 
-ROWS_PER_TASK_SETTING = "spark.tallyhouse.rowsPerTask"
-_DEFAULT_ROWS_PER_TASK = 500_000
-_STORED_BYTES_PER_ROW = 10
-
-
-def rows_per_task(spark: SparkSession) -> int:
-    """How many rows of a single key one task may get before the key counts as hot and is split."""
-    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
+# An input up to this size is one task's work, however its keys are distributed.
+SMALL_INPUT_SETTING = "spark.tallyhouse.smallInputBytes"
+_SMALL_INPUT_BYTES = 5 << 20
 
 
 def is_small(rows: DataFrame, tasks: int = 1) -> bool:
@@ -25,7 +20,7 @@ def is_small(rows: DataFrame, tasks: int = 1) -> bool:
     Rows that come from no file have no known size and do not count as small.
     """
     spark = rows.sparkSession
-    budget = tasks * rows_per_task(spark) * _STORED_BYTES_PER_ROW
+    budget = tasks * int(spark.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES)))
     files = rows.inputFiles()
     for file in files:
         budget -= Location(spark, unquote(file)).size()

@@ -19,10 +19,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.joins import period_join
-from tallyhouse.operators.relational import aggregate, derive, project
+from tallyhouse.operators.relational import derive, project
 from tallyhouse.operators.scan import Running, following, least_after, position, scan
 
 OPEN_END = "DATE'9999-12-31'"
+_MANY_VERSIONS = 32
 
 
 def build_history(changes: DataFrame, key: str, order: Sequence[str], /, **inherited: Running) -> DataFrame:
@@ -55,21 +56,15 @@ def continue_history(stored: DataFrame, changes: DataFrame, key: str, order: Seq
     return derive(added, version="version + coalesce(_last, 0)").drop("_last")
 
 
-def close_versions(stored: DataFrame, changes: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The stored versions that ``changes`` end or supersede, with their new dates."""
-    arrivals = aggregate(
-        changes,
-        [key],
-        _next=f"min_by(effective_date, struct({', '.join(order)}))",
-        _earliest="min(effective_date)",
-    )
-    closed = derive(
-        stored.join(arrivals, key).where("is_current OR _earliest < superseded_on"),
-        end_date="if(is_current, _next, end_date)",
-        superseded_on="least(superseded_on, _earliest)",
+def close_versions(stored: DataFrame, changes: DataFrame, key: str, day: str) -> DataFrame:
+    """The stored versions that ``changes`` effective on ``day`` end or supersede, with their new dates."""
+    open_ended = stored.where(f"is_current OR superseded_on > {day}")
+    return derive(
+        open_ended.join(project(changes, key).distinct(), key, "left_semi"),
+        end_date=f"if(is_current, {day}, end_date)",
+        superseded_on=day,
         is_current="false",
     )
-    return closed.drop("_next", "_earliest")
 
 
 def periods_in_force(history: DataFrame, /, *kept: str, **taken: str) -> DataFrame:
@@ -78,6 +73,11 @@ def periods_in_force(history: DataFrame, /, *kept: str, **taken: str) -> DataFra
     return project(visible, *kept, valid_from="effective_date", valid_until="superseded_on", **taken)
 
 
+def long_histories(history: DataFrame) -> DataFrame:
+    """One row for each member with more versions than a lookup should try one by one."""
+    return history.where(f"version = {_MANY_VERSIONS}")
+
+
 def in_force_on(history: DataFrame, day: str) -> DataFrame:
     """Each member's version on a day, given as a SQL expression."""
     return history.where(f"effective_date <= {day} AND (superseded_on IS NULL OR {day} < superseded_on)")
@@ -85,7 +85,7 @@ def in_force_on(history: DataFrame, day: str) -> DataFrame:
 
 def join_in_force(rows: DataFrame, history: DataFrame, key: str, day: str, /, *kept: str, **taken: str) -> DataFrame:
     """Add columns of the version that was in force on each row's ``day``, or nulls."""
-    return period_join(rows, periods_in_force(history, key, *kept, **taken), key, day)
+    return period_join(rows, periods_in_force(history, key, *kept, **taken), key, day, long_histories(history))
 
 
 def join_current(rows: DataFrame, history: DataFrame, key: str, /, *kept: str, **taken: str) -> DataFrame:

@@ -88,4 +88,4 @@ class IncrementalLoad(BatchLoad):
         stored, (surrogate_key,) = self.stored(table), TABLES[table].key
         added = with_surrogate_keys(continue_history(stored, updates, key, ["seq_no"]), surrogate_key, [key, "version"])
         added = complete(above_stored_keys(added, surrogate_key, stored))
-        return union_all([added, close_versions(stored, updates, key, ["seq_no"])])
+        return union_all([added, close_versions(stored, updates, key, f"DATE'{self.batch.date}'")])

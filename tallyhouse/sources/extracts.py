@@ -9,7 +9,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.relational import derive, struct_of
+from tallyhouse.operators.relational import derive, struct_of, union_all
 from tallyhouse.session import run_side_by_side
 from tallyhouse.sources.actions import read_action_log
 from tallyhouse.sources.delimited import Parsed, read_delimited, read_lines

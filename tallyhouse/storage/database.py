@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -14,22 +15,23 @@ from pyspark.sql import functions as F
 
 from tallyhouse.layout import Layout
 from tallyhouse.operators.relational import conform, project, struct_of
-from tallyhouse.storage.scratch import materialize_counting, runs_on_one_machine
+from tallyhouse.storage.scratch import materialize_counting, runs_on_one_machine, scratch_folder
 
 DATABASE_URL_SETTING = "spark.tallyhouse.database.url"
 
 
 def default_database_url(spark: SparkSession) -> str:
-    """The configured database, or on a single machine a new in-memory one inside this process.
+    """The configured database, or on a single machine a new embedded one in scratch space.
 
     That stand-in needs no server, but executors in other processes could not see it.
     """
     if url := spark.conf.get(DATABASE_URL_SETTING, None):
         return url
-    if not runs_on_one_machine(spark):
+    folder = urlparse(scratch_folder(spark, "database"))
+    if not runs_on_one_machine(spark) or folder.scheme not in ("", "file"):
         raise RuntimeError(f"Set {DATABASE_URL_SETTING} to a database that every executor can reach.")
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return f"jdbc:derby:memory:warehouse_{uuid.uuid4().hex};create=true"
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{folder.path}/derby.log")
+    return f"jdbc:derby:{folder.path}/warehouse;create=true"
 
 
 @dataclass(frozen=True)

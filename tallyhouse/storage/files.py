@@ -20,7 +20,8 @@ class Location:
         return self._fs.exists(self._path)
 
     def size(self) -> int:
-        return self._fs.getFileStatus(self._path).getLen()
+        """The bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def matches(self) -> list[str]:
         """The paths that match this one, read as a glob pattern."""

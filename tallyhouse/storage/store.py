@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.layout import ddl
 from tallyhouse.storage.files import Location
 
-# An upserted table is rewritten whole once it has this many folders, which bounds the cost of reading.
+# Beyond so many folders a table's newest ones are merged, which bounds the cost of reading it.
 MAX_UPSERT_FOLDERS = 8
+_MAX_APPEND_FOLDERS = 100
 _REMOVED = "_removed"
 
 
@@ -50,19 +51,22 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(f"Version {self.version} of {self.store.root} has no table {name}.")
-        table = self.tables()[name]
+        rows = self._standing_rows(self.tables()[name])
+        return rows.where(f"{_REMOVED} IS NOT TRUE").drop(_REMOVED) if _REMOVED in rows.columns else rows
+
+    def next_draft(self) -> Draft:
+        """Begin the version that follows this one."""
+        return Draft(self)
+
+    def _standing_rows(self, table: StoredTable) -> DataFrame:
+        """The rows that no newer folder replaces."""
         if not table.key:
             return self._scan(table, table.folders)
         standing = [self._scan(table, table.folders[-1:])]
         for index, folder in enumerate(table.folders[:-1]):
             replaced = self._scan(table, table.folders[index + 1 :]).selectExpr(*table.key)
             standing.append(self._scan(table, [folder]).join(replaced, list(table.key), "left_anti"))
-        rows = reduce(DataFrame.unionByName, standing)
-        return rows.where(f"{_REMOVED} IS NOT TRUE").drop(_REMOVED) if _REMOVED in rows.columns else rows
-
-    def next_draft(self) -> Draft:
-        """Begin the version that follows this one."""
-        return Draft(self)
+        return reduce(DataFrame.unionByName, standing)
 
     def _scan(self, table: StoredTable, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self.store.root}/{folder}" for folder in folders]
@@ -75,12 +79,12 @@ class Draft(Snapshot):
     def __init__(self, base: Snapshot):
         super().__init__(base.store, base.version + 1, {})
         self.base = base
-        self._writes: list[tuple[str, StoredTable, bool]] = []
+        self._writes: list[tuple[str, StoredTable, Sequence[str]]] = []
 
     def tables(self) -> dict[str, StoredTable]:
         tables = self.base.tables()
-        for name, written, whole in self._writes:
-            older = () if whole or name not in tables else tables[name].folders
+        for name, written, merged in self._writes:
+            older = [folder for folder in tables[name].folders if folder not in merged] if name in tables else []
             tables[name] = replace(written, folders=[*older, *written.folders])
         return tables
 
@@ -95,8 +99,6 @@ class Draft(Snapshot):
 
         Keys whose row meets ``remove_where`` leave the table. Key columns must not be null.
         """
-        if name in self and len(self.tables()[name].folders) >= MAX_UPSERT_FOLDERS:
-            self._write(name, self.read(name), key, whole=True)
         if remove_where:
             rows = rows.selectExpr("*", f"{remove_where} AS {_REMOVED}")
         return self._write(name, rows, key)
@@ -105,14 +107,24 @@ class Draft(Snapshot):
         """Publish the version. Fails if another writer published it first."""
         if self.store.last_version() != self.base.version:
             raise RuntimeError(f"Version {self.version} is not the next one of {self.store.root}.")
+        for name, table in self.tables().items():
+            if len(table.folders) > (MAX_UPSERT_FOLDERS if table.key else _MAX_APPEND_FOLDERS):
+                self._compact(name, table)
         record = {name: asdict(table) for name, table in self.tables().items()}
         self.store.commit_record(self.version).create_text(json.dumps(record, indent=1))
 
-    def _write(self, name: str, rows: DataFrame, key: Sequence[str] = (), whole: bool = False) -> DataFrame:
+    def _compact(self, name: str, table: StoredTable) -> None:
+        """Merge the newest folders into one. A large old folder joins in only once they outweigh it."""
+        sizes = [Location(self.store.spark, f"{self.store.root}/{folder}").size() for folder in table.folders]
+        first = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), len(sizes) - 2)
+        newest = replace(table, folders=table.folders[first:])
+        self._write(name, self._standing_rows(newest), table.key, merged=newest.folders)
+
+    def _write(self, name: str, rows: DataFrame, key: Sequence[str] = (), merged: Sequence[str] = ()) -> DataFrame:
         folder = f"{name}/v{self.version:06d}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.store.root}/{folder}")
         written = StoredTable(ddl(dict(rows.dtypes)), [folder], key)
-        self._writes.append((name, written, whole))
+        self._writes.append((name, written, merged))
         return self._scan(written, written.folders)
 
 

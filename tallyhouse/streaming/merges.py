@@ -115,7 +115,9 @@ def keep_yearly_ranges(quotes: DataFrame, store: TableStore) -> DataStreamWriter
 def _with_stored_rows(arrived: DataFrame, draft: Draft, table: str, key: Sequence[str]) -> DataFrame:
     if table not in draft:
         return arrived
-    return draft.read(table).join(project(arrived, *key).distinct(), list(key), "left_semi").unionByName(arrived)
+    arrived = materialize(arrived)
+    touched = shared(project(arrived, *key).distinct())
+    return draft.read(table).join(touched, list(key), "left_semi").unionByName(arrived)
 
 
 def _touched_accounts(stored: DataFrame, patches: DataFrame, actions: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyhouse.operators.keys import with_surrogate_keys
 from tallyhouse.operators.relational import aggregate, derive, project, union_all
 from tallyhouse.operators.scan import last_known, least_so_far
 from tallyhouse.operators.sizing import shared
-from tallyhouse.operators.versions import build_history, join_current
+from tallyhouse.operators.versions import OPEN_END, build_history, join_current, long_histories
 from tallyhouse.sources.actions import with_action_fields
 
 IS_ACCOUNT_ACTION = "action_type IN ('NEW', 'ADDACCT', 'UPDACCT', 'CLOSEACCT') AND ca_id IS NOT NULL"
@@ -125,6 +125,6 @@ def _join_outlasting_owner(versions: DataFrame, customers: DataFrame) -> DataFra
         "_owner.sk_customer_id",
         customer_version="_owner.version",
         valid_from="lag(end_date) OVER (PARTITION BY customer_id ORDER BY end_date) + 1",
-        valid_until="end_date + 1",
+        valid_until=f"nullif(end_date, {OPEN_END}) + 1",
     )
-    return period_join(versions, shared(periods), "customer_id", "end_date")
+    return period_join(versions, shared(periods), "customer_id", "end_date", long_histories(customers))

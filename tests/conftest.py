@@ -6,10 +6,9 @@ import os
 
 import pytest
 
-from tallyhouse.operators.sizing import ROWS_PER_TASK_SETTING
 from tallyhouse.session import build_session
 from tests.awkward_feeds import write_awkward_feeds
-from tests.helpers import with_settings
+from tests.helpers import TINY_TASKS, with_settings
 
 
 @pytest.fixture(scope="session")
@@ -19,10 +18,11 @@ def spark():
         "tallyhouse-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
             "spark.default.parallelism": "2",
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -49,6 +49,5 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def tiny_tasks(spark):
-    """Makes a key of more than 20 rows hot and every input large, so that the paths for big data run."""
-    with with_settings(spark, {ROWS_PER_TASK_SETTING: "20"}):
+    with with_settings(spark, TINY_TASKS):
         yield

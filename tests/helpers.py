@@ -12,8 +12,13 @@ import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.layout import Layout, layout
+from tallyhouse.operators.scan import HOT_KEY_SETTING
+from tallyhouse.operators.sizing import SMALL_INPUT_SETTING
 from tallyhouse.sources.staged import STAGED_TABLES
 
+# Makes every input large and a key of a dozen rows hot, so that the paths for big data run.
+TINY_TASKS = {SMALL_INPUT_SETTING: "0", HOT_KEY_SETTING: "12"}
+
 day = datetime.date.fromisoformat
 moment = datetime.datetime.fromisoformat
 

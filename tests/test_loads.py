@@ -8,7 +8,6 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.cli import main
-from tallyhouse.operators.sizing import ROWS_PER_TASK_SETTING
 from tallyhouse.plain_sql import plain_sql
 from tallyhouse.plans.batch_load import LoadOptions
 from tallyhouse.plans.loading import MissingBatch, load_batches, load_extracts
@@ -22,7 +21,7 @@ from tallyhouse.streaming.deliveries import catch_up
 from tallyhouse.streaming.landing import follow_landing_folder
 from tallyhouse.warehouse.tables import TABLES, published
 from tests.extract_files import deliver
-from tests.helpers import assert_matches_sql, assert_same_rows, values, with_settings
+from tests.helpers import TINY_TASKS, assert_matches_sql, assert_same_rows, values, with_settings
 
 UPSERTED = {
     "dim_customer": "inc_customer_merge",
@@ -39,7 +38,7 @@ APPENDED = {"fact_cash_balances": "inc_cash_balances", "fact_holdings": "inc_hol
 def awkward(spark, awkward_dir, tmp_path_factory) -> TableStore:
     """All batches of the awkward feeds, loaded with hot keys split."""
     warehouse = TableStore(spark, str(tmp_path_factory.mktemp("awkward-warehouse")))
-    with with_settings(spark, {ROWS_PER_TASK_SETTING: "12"}):
+    with with_settings(spark, TINY_TASKS):
         assert load_batches(warehouse, StagedFeeds(spark, awkward_dir).batches()) == [1, 2, 3, 4]
     return warehouse
 
@@ -213,7 +212,7 @@ def test_other_readings_of_the_rules(spark, tmp_path):
 
 def test_a_database_gets_only_what_each_batch_changed(spark, updated):
     url = default_database_url(spark)
-    first = publish_warehouse(updated.snapshot(1), url)
-    assert first == dict(values(summarize_tables(updated.snapshot(1)), "table_name", "row_count"))
-    due = {"financial": 0, "industry": 0, "dim_customer": 2, "prospect": 2, "fact_watches": 1, "fact_cash_balances": 1}
+    due = {"financial": 0, "dim_customer": 2, "prospect": 2, "fact_watches": 1, "di_messages": 6}
+    first = publish_warehouse(updated.snapshot(1), url, due)
+    assert first == dict(values(summarize_tables(updated.snapshot(1), list(due)), "table_name", "row_count"))
     assert publish_warehouse(updated.snapshot(2), url, due) == due

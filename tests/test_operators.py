@@ -13,7 +13,7 @@ from tallyhouse.operators import scan as running
 from tallyhouse.operators.graph import connected_groups, resolve_hierarchy
 from tallyhouse.operators.joins import asof_join, decode
 from tallyhouse.operators.keys import above_stored_keys, with_gapless_keys, with_surrogate_keys
-from tallyhouse.operators.relational import aggregate, derive, earliest_per_key, latest_per_key
+from tallyhouse.operators.relational import aggregate, derive, earliest_per_key, latest_per_key, repeat_numbered
 from tallyhouse.operators.rolling import with_trailing_extremes
 from tallyhouse.operators.scan import scan, with_rank
 from tallyhouse.operators.similarity import most_similar_items, one_edit_pairs
@@ -116,6 +116,17 @@ def test_a_backdated_change_overrides_the_versions_before_it(spark):
     assert values(join_in_force(facts, history, "k", "d", "version"), "version", by="d") == [1, 3, 3]
 
 
+def test_lookups_into_a_long_history_match_brute_force(spark):
+    chance, start = random.Random(4), day("2020-01-01")
+    changes = [(1, n, start + datetime.timedelta(n * n // 20 + chance.randint(-6, 6))) for n in range(1, 90)]
+    changes += [(2, 1, start), (2, 2, day("2020-09-01"))]
+    asked = [(key, start + datetime.timedelta(offset)) for key in (1, 2, 3) for offset in range(-40, 460)]
+    history = build_history(frame(spark, "k int, n int, effective_date date", changes), "k", ["n"])
+    found = join_in_force(frame(spark, "k int, d date", asked), history, "k", "d", "version")
+    expected = [max((n for k, n, since in changes if k == key and since <= date), default=None) for key, date in asked]
+    assert values(found, "version", by="k, d") == expected
+
+
 @pytest.mark.parametrize("span", [1, 7, 365])
 def test_trailing_extremes_match_a_sliding_window(spark, span):
     chance, start = random.Random(span), day("1969-12-20")
@@ -135,6 +146,11 @@ def test_trailing_extremes_match_a_sliding_window(spark, span):
     assert values(ranged, "trailing_rows", "trailing_high", "high_date", "trailing_low", "low_date", by="k, d") == expected
 
 
+def test_a_row_can_repeat_beyond_one_chunk(spark):
+    repeated = repeat_numbered(frame(spark, "n bigint", [(1,), (4,), (9,)]), "n", "copy", chunk=4)
+    assert values(repeated, "n", "copy") == [(n, copy) for n in (1, 4, 9) for copy in range(n)]
+
+
 def test_surrogate_keys_are_unique_and_independent_of_partitioning(spark):
     rows = spark.range(40_000)
     keys = values(with_surrogate_keys(rows, "sk", ["id"]), "sk", by="id")
