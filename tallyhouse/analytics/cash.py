@@ -47,7 +47,11 @@ def monthly_statements(transactions: DataFrame) -> DataFrame:
         stands_through=f"coalesce(lead(balance_date) OVER ({_BY_DAY}) - 1, books_close)",
     )
     pieces = derive(
-        project(stretches, "*", month_start="explode(sequence(trunc(balance_date, 'month'), stands_through, INTERVAL 1 MONTH))"),
+        project(
+            stretches,
+            "*",
+            month_start="explode(sequence(trunc(balance_date, 'month'), stands_through, INTERVAL 1 MONTH))",
+        ),
         days="datediff(least(stands_through, last_day(month_start)), greatest(balance_date, month_start)) + 1",
     )
     months = aggregate(
@@ -75,7 +79,9 @@ def monthly_statements(transactions: DataFrame) -> DataFrame:
 def monthly_activity_sketches(transactions: DataFrame) -> DataFrame:
     """Per month, its number of transactions and a mergeable sketch of its accounts, of some 8 kB."""
     months = project(transactions, "ct_ca_id", month_start=f"trunc({day_of('ct_dts')}, 'month')")
-    return aggregate(months, ["month_start"], accounts=f"hll_sketch_agg(ct_ca_id, {SKETCH_BITS})", transactions="count(*)")
+    return aggregate(
+        months, ["month_start"], accounts=f"hll_sketch_agg(ct_ca_id, {SKETCH_BITS})", transactions="count(*)"
+    )
 
 
 def active_accounts(sketches: DataFrame) -> DataFrame:

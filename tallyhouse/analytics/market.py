@@ -95,7 +95,9 @@ def rating_moves(companies: DataFrame, years: Sequence[int]) -> DataFrame:
         first_end=f"greatest(year(valid_from), {first})",
         last_end=f"least(year(valid_until) - 1, {last})",
     )
-    year_ends = project(periods.where("first_end <= last_end"), "*", rating_year="explode(sequence(first_end, last_end))")
+    year_ends = project(
+        periods.where("first_end <= last_end"), "*", rating_year="explode(sequence(first_end, last_end))"
+    )
     moves = derive(year_ends, from_rating="lag(to_rating) OVER (PARTITION BY company_id ORDER BY rating_year)")
     counted = aggregate(
         moves.where("from_rating IS NOT NULL").where(moves.rating_year.isin(list(years))),

@@ -18,7 +18,16 @@ from tallyhouse.warehouse.brokers import IS_BROKER
 from tallyhouse.warehouse.customers import ATTRIBUTES, TAX_CODES
 
 LOGGED_ATTRIBUTES = tuple(name for name in ATTRIBUTES if name not in TAX_CODES)
-HOUSEHOLD_ATTRIBUTES = ("address_line1", "address_line2", "postal_code", "email1", "email2", "phone1", "phone2", "phone3")
+HOUSEHOLD_ATTRIBUTES = (
+    "address_line1",
+    "address_line2",
+    "postal_code",
+    "email1",
+    "email2",
+    "phone1",
+    "phone2",
+    "phone3",
+)
 
 
 def attribute_changes(customers: DataFrame) -> DataFrame:
@@ -52,7 +61,9 @@ def account_book(accounts: DataFrame, customers: DataFrame, day: datetime.date)
 
 def near_matches(prospects: DataFrame, customers: DataFrame) -> DataFrame:
     """Prospects that match no current customer exactly, paired with those a single typing error away."""
-    current = materialize(project(customers.where("is_current"), "customer_id", right_text=match_key()).where("right_text <> ''"))
+    current = materialize(
+        project(customers.where("is_current"), "customer_id", right_text=match_key()).where("right_text <> ''")
+    )
     listed = materialize(project(prospects, "agency_id", left_text=match_key()).where("left_text <> ''").distinct())
     known = project(current, text="right_text").distinct()
     unmatched = project(listed, text="left_text").distinct().join(known, "text", "left_anti")
@@ -61,7 +72,8 @@ def near_matches(prospects: DataFrame, customers: DataFrame) -> DataFrame:
         pairs.join(listed, "left_text").join(current, "right_text"),
         "agency_id",
         "customer_id",
-        edit="CASE sign(length(left_text) - length(right_text)) WHEN 1 THEN 'longer' WHEN -1 THEN 'shorter' ELSE 'replaced' END",
+        edit="""CASE WHEN length(left_text) > length(right_text) THEN 'longer'
+                     WHEN length(left_text) < length(right_text) THEN 'shorter' ELSE 'replaced' END""",
     )
 
 

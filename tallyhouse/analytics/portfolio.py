@@ -43,9 +43,13 @@ def value_positions(changes: DataFrame, records: DataFrame, quotes: DataFrame) -
 def yearly_gains(changes: DataFrame, records: DataFrame) -> DataFrame:
     """Each account's gains per year from the lots that its trades reduced, short lots included."""
     reductions = changes.where("abs(CAST(hh_after_qty AS bigint)) < abs(CAST(hh_before_qty AS bigint))")
-    disposals = project(reductions, "seq_no", "hh_h_t_id", "hh_t_id", sold="CAST(hh_before_qty AS bigint) - hh_after_qty")
+    disposals = project(
+        reductions, "seq_no", "hh_h_t_id", "hh_t_id", sold="CAST(hh_before_qty AS bigint) - hh_after_qty"
+    )
     priced = shared(
-        latest_records(records, "t_ca_id", "t_trade_price", f"{day_of('t_dts')} AS day").where("t_trade_price IS NOT NULL")
+        latest_records(
+            records, "t_ca_id", "t_trade_price", f"{day_of('t_dts')} AS day"
+        ).where("t_trade_price IS NOT NULL")
     )
     openings = project(priced, hh_h_t_id="t_id", opening_price="t_trade_price", opened_on="day")
     closings = project(priced, hh_t_id="t_id", closing_price="t_trade_price", closed_on="day", account_id="t_ca_id")
@@ -83,7 +87,9 @@ def summarize_wealth(
         cash="sum(cash)",
         holdings_value="sum(holdings_value)",
     )
-    watching = aggregate(watches.where("removed_date_key IS NULL"), ["customer_id"], open_watches="count(DISTINCT symbol)")
+    watching = aggregate(
+        watches.where("removed_date_key IS NULL"), ["customer_id"], open_watches="count(DISTINCT symbol)"
+    )
     people = project(customers.where("is_current"), "customer_id", "status", "tier")
     return project(
         people.join(owned, "customer_id", "left").join(watching, "customer_id", "left"),

@@ -94,7 +94,9 @@ def broker_commission_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def industry_turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading by fiscal year, sector and industry, with subtotals."""
     warehouse = trial_load(spark, data_dir, "dim_trade", "industry", all_batches=True)
-    return trading.turnover_by_industry(_completed_trades(warehouse), warehouse.read("dim_company"), warehouse.read("industry"))
+    return trading.turnover_by_industry(
+        _completed_trades(warehouse), warehouse.read("dim_company"), warehouse.read("industry")
+    )
 
 
 def portfolio_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +139,9 @@ def customer_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.attribute_changes(replay.customer_history(StagedFeeds(spark, data_dir), people.LOGGED_ATTRIBUTES))
 
 
-def accounts_as_of_date(spark: SparkSession, data_dir: str, day: datetime.date = datetime.date(2021, 6, 30)) -> DataFrame:
+def accounts_as_of_date(
+    spark: SparkSession, data_dir: str, day: datetime.date = datetime.date(2021, 6, 30)
+) -> DataFrame:
     """The account book of a past day, with each owner's details of that day."""
     feeds = StagedFeeds(spark, data_dir)
     actions = feeds["customer_actions"]
@@ -148,7 +152,9 @@ def accounts_as_of_date(spark: SparkSession, data_dir: str, day: datetime.date =
 def prospect_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prospects of the first list who miss an exact customer match by a single typing error."""
     first = StagedFeeds(spark, data_dir).batch(HISTORICAL_BATCH)
-    return people.near_matches(first.feed("prospects"), customer_versions(first.feed("customer_actions"), MATCH_COLUMNS))
+    return people.near_matches(
+        first.feed("prospects"), customer_versions(first.feed("customer_actions"), MATCH_COLUMNS)
+    )
 
 
 def customer_households(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,10 +22,19 @@ _QUANTILE_ACCURACY = 5_000
 def status_transitions(history: DataFrame, records: DataFrame) -> DataFrame:
     """Per pair of consecutive statuses, how often trades take that step and how long it lasts."""
     first = project(
-        history, batch_no=str(HISTORICAL_BATCH), seq_no="line_no", trade_id="th_t_id", to_status="th_st_id", moment="th_dts"
+        history,
+        batch_no=str(HISTORICAL_BATCH),
+        seq_no="line_no",
+        trade_id="th_t_id",
+        to_status="th_st_id",
+        moment="th_dts",
     )
     later = project(
-        records.where(f"batch_no > {HISTORICAL_BATCH}"), *DELIVERY_ORDER, trade_id="t_id", to_status="t_st_id", moment="t_dts"
+        records.where(f"batch_no > {HISTORICAL_BATCH}"),
+        *DELIVERY_ORDER,
+        trade_id="t_id",
+        to_status="t_st_id",
+        moment="t_dts",
     )
     events = derive(first.unionByName(later), moment=whole_seconds("moment"))
     steps = scan(events, ["trade_id"], DELIVERY_ORDER, from_status=previous("to_status"), since=previous("moment"))
@@ -43,7 +52,11 @@ def status_transitions(history: DataFrame, records: DataFrame) -> DataFrame:
 def prices_against_quotes(records: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each completed trade's price against the latest close by its day; over a tenth apart is off market."""
     trades = project(
-        completed_trades(records, "t_s_symb"), trade_id="t_id", symbol="t_s_symb", trade_price="t_trade_price", day=day_of("t_dts")
+        completed_trades(records, "t_s_symb"),
+        trade_id="t_id",
+        symbol="t_s_symb",
+        trade_price="t_trade_price",
+        day=day_of("t_dts"),
     )
     closes = derive(usable_closes(quotes), day="quote_date")
     return derive(
@@ -90,7 +103,9 @@ def rank_brokers(completed: DataFrame, brokers: DataFrame) -> DataFrame:
         commission="CAST(coalesce(sum(commission), 0) AS decimal(20,2))",
     )
     placed = earned.join(project(brokers, "broker_id", "branch"), "broker_id")
-    totals = materialize(project(placed, "quarter_id", "broker_id", "branch", "trade_count", "customer_count", "commission"))
+    totals = materialize(
+        project(placed, "quarter_id", "broker_id", "branch", "trade_count", "customer_count", "commission")
+    )
     in_firm = with_rank(totals, "firm_rank", ["quarter_id"], "commission")
     return with_rank(shared(in_firm), "branch_rank", ["quarter_id", "branch"], "commission")
 

@@ -21,16 +21,26 @@ def watched_pairs(events: DataFrame) -> DataFrame:
 def watched_together(events: DataFrame, count: int = 5, min_shared: int = 2) -> DataFrame:
     """For each symbol, the ``count`` others whose watchers overlap most with its own."""
     similar = most_similar_items(watched_pairs(events).toDF("user", "item"), count, min_shared)
-    return similar.selectExpr("item AS symbol", "position", "other AS other_symbol", "shared AS shared_watchers", "similarity")
+    return similar.selectExpr(
+        "item AS symbol", "position", "other AS other_symbol", "shared AS shared_watchers", "similarity"
+    )
 
 
 def conversion_by_symbol(events: DataFrame, records: DataFrame, accounts: DataFrame, days: int = 30) -> DataFrame:
     """Per symbol, how many watches the same customer follows with a completed trade within ``days``."""
-    watches = project(events.where("w_action = 'ACTV'"), "seq_no", customer_id="w_c_id", symbol="w_s_symb", moment="w_dts")
-    completed = latest_records(records, "t_st_id", "t_dts", "t_s_symb", "t_ca_id AS account_id").where("t_st_id = 'CMPT'")
+    watches = project(
+        events.where("w_action = 'ACTV'"), "seq_no", customer_id="w_c_id", symbol="w_s_symb", moment="w_dts"
+    )
+    completed = latest_records(
+        records, "t_st_id", "t_dts", "t_s_symb", "t_ca_id AS account_id"
+    ).where("t_st_id = 'CMPT'")
     owners = shared(project(accounts.where("is_current"), "account_id", "customer_id"))
-    trades = project(completed.join(owners, "account_id"), "customer_id", symbol="t_s_symb", moment="t_dts", traded_at="t_dts")
-    followed = asof_join(shared(watches.distinct()), shared(trades), WATCH_KEY, ["moment"], forward=True, allow_equal=False)
+    trades = project(
+        completed.join(owners, "account_id"), "customer_id", symbol="t_s_symb", moment="t_dts", traded_at="t_dts"
+    )
+    followed = asof_join(
+        shared(watches.distinct()), shared(trades), WATCH_KEY, ["moment"], forward=True, allow_equal=False
+    )
     wait = seconds_between("moment", "traded_at")
     return aggregate(
         derive(followed, wait=f"if({wait} <= {days * SECONDS_PER_DAY}, {wait}, NULL)"),

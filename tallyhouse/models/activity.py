@@ -32,8 +32,12 @@ def daily_measures(transactions: DataFrame, records: DataFrame) -> DataFrame:
         records, "t_ca_id AS account_id", f"{day_of('t_dts')} AS activity_date", "t_qty", "t_trade_price", "t_bid_price"
     )
     day = ["account_id", "activity_date"]
-    trading = aggregate(latest, day, orders="count(*)", order_value="sum(abs(coalesce(t_trade_price, t_bid_price) * t_qty))")
-    measures = cash.unpivot(day, None, "measure", "observed").unionByName(trading.unpivot(day, None, "measure", "observed"))
+    trading = aggregate(
+        latest, day, orders="count(*)", order_value="sum(abs(coalesce(t_trade_price, t_bid_price) * t_qty))"
+    )
+    measures = cash.unpivot(day, None, "measure", "observed").unionByName(
+        trading.unpivot(day, None, "measure", "observed")
+    )
     return derive(measures, observed="CAST(observed AS decimal(28,2))").where("observed > 0")
 
 

@@ -28,7 +28,10 @@ from tallyhouse.warehouse.trades import latest_records
 # What describes a prospect. Agencies send 0 for an unknown age, rating or amount; amounts count by magnitude.
 PROSPECT_COORDINATES = {
     **{name: f"if({name} > 0, double({name}), NULL)" for name in ("age", "credit_rating")},
-    **{name: f"if({name} >= 0, double({name}), NULL)" for name in ("number_cars", "number_children", "number_credit_cards")},
+    **{
+        name: f"if({name} >= 0, double({name}), NULL)"
+        for name in ("number_cars", "number_children", "number_credit_cards")
+    },
     **{name: f"if({name} > 0, log1p({name}), NULL)" for name in ("income", "net_worth")},
 }
 _PROSPECT_CODES = ("marital_status", "own_or_rent_flag")
@@ -82,7 +85,9 @@ def watch_recommendations(spark: SparkSession, data_dir: str, model_dir: str | N
     recommender = Recommender(watched_pairs(events.where(f"batch_no = {HISTORICAL_BATCH}")))
     recommender.recommend().write.parquet(f"{model_dir}/recommendations")
     stored = spark.read.parquet(f"{model_dir}/recommendations")
-    report(spark, model_dir, **recommender.evaluate(stored, watched_pairs(events.where(f"batch_no > {HISTORICAL_BATCH}"))))
+    report(
+        spark, model_dir, **recommender.evaluate(stored, watched_pairs(events.where(f"batch_no > {HISTORICAL_BATCH}")))
+    )
     return stored
 
 
@@ -92,7 +97,9 @@ def unusual_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return unusual_days(daily_measures(feeds["cash_transactions"], feeds["trades"]))
 
 
-def _learn_and_score(examples: DataFrame, numbers: Mapping[str, str], codes: Sequence[str], model_dir: str | None) -> DataFrame:
+def _learn_and_score(
+    examples: DataFrame, numbers: Mapping[str, str], codes: Sequence[str], model_dir: str | None
+) -> DataFrame:
     """Fit a scorecard on the rows that are not ``held_out``, save it, and score all rows with the saved one."""
     spark = examples.sparkSession
     model_dir = model_dir or scratch_folder(spark, "model")

@@ -57,7 +57,9 @@ class Recommender:
 
     def most_watched(self) -> DataFrame:
         """The baseline: each customer's ``count`` most widely watched symbols among those they lack."""
-        return top_per_key(self._popular().join(self.pairs, WATCH_KEY, "left_anti"), ["customer_id"], "place", self.count)
+        return top_per_key(
+            self._popular().join(self.pairs, WATCH_KEY, "left_anti"), ["customer_id"], "place", self.count
+        )
 
     def evaluate(self, recommended: DataFrame, later_pairs: DataFrame) -> dict[str, int]:
         """How many of the new pairs of known customers and symbols the model and the baseline foresaw."""
@@ -67,7 +69,9 @@ class Recommender:
             .join(project(recommended, *WATCH_KEY, by_model="true"), WATCH_KEY, "left")
             .join(project(self.most_watched(), *WATCH_KEY, by_baseline="true"), WATCH_KEY, "left")
         )
-        return project(tested, test_pairs="count(*)", found="count(by_model)", baseline_found="count(by_baseline)").first().asDict()
+        return project(
+            tested, test_pairs="count(*)", found="count(by_model)", baseline_found="count(by_baseline)"
+        ).first().asDict()
 
     def _popular(self) -> DataFrame:
         """For each customer, so many of the most watched symbols that ``count`` of them must be new."""

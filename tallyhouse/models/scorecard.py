@@ -36,7 +36,8 @@ class Scorecard:
             return cls(math.log((positive + 1) / (total - positive + 1)), {})
         terms = [scale.standardized for scale in learn_scales(rows, numbers).values()] + _code_terms(rows, codes)
         examples = rows.select(
-            F.expr("CAST(label AS double) AS label"), array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features")
+            F.expr("CAST(label AS double) AS label"),
+            array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features"),
         )
         fitted = LogisticRegression(regParam=1 / total, tol=1e-5).fit(examples)
         weights = (round(float(weight), _WEIGHT_DECIMALS) for weight in fitted.coefficients.toArray())
@@ -51,7 +52,9 @@ class Scorecard:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the estimated probability of the label. It is never null."""
-        log_odds = " + ".join([f"{self.intercept!r}D", *(f"{weight!r}D * {term}" for term, weight in self.weights.items())])
+        log_odds = " + ".join(
+            [f"{self.intercept!r}D", *(f"{weight!r}D * {term}" for term, weight in self.weights.items())]
+        )
         return derive(rows, score=f"1 / (1 + exp(-({log_odds})))")
 
 
@@ -65,5 +68,7 @@ def area_under_curve(scored: DataFrame) -> float | None:
 
 def _code_terms(rows: DataFrame, codes: Sequence[str]) -> list[str]:
     values = rows.unpivot([], list(codes), "name", "code").where("code IS NOT NULL")
-    frequent = top_per_key(aggregate(values, ["name", "code"], uses="count(*)"), ["name"], "uses DESC, code", _WEIGHTED_CODES)
+    frequent = top_per_key(
+        aggregate(values, ["name", "code"], uses="count(*)"), ["name"], "uses DESC, code", _WEIGHTED_CODES
+    )
     return sorted(f"if({row.name} = {text_literal(row.code)}, 1D, 0D)" for row in frequent.collect())

@@ -34,15 +34,18 @@ class Segmentation:
         if not (total := rows.count()):
             return model
         # Seeding depends on where the points lie in the partitions, so their layout is fixed first.
-        points = project(rows, point=model._point).repartition(total // _POINTS_PER_TASK + 1, "point")
-        vectors = points.sortWithinPartitions("point").select(array_to_vector("point").alias("features"))
+        points = project(rows, raw=f"array({', '.join(coordinates.values())})", point=model._point)
+        points = points.repartition(total // _POINTS_PER_TASK + 1, "raw").sortWithinPartitions("raw")
+        vectors = points.select(array_to_vector("point").alias("features"))
         fitted = KMeans(k=segments, seed=0, maxIter=100, tol=1e-3, initSteps=3).fit(vectors)
         centres = sorted([steady(float(value)) for value in centre] for centre in fitted.clusterCenters())
         model = replace(model, centres=centres, means=centres)
 
         mean = f"array({', '.join(f'avg({scale.standardized})' for scale in model.scales.values())})"
         means = dict(aggregate(model.assign(rows), ["segment"], mean=mean).collect())
-        return replace(model, means=[list(map(steady, means.get(number, centre))) for number, centre in enumerate(centres)])
+        return replace(
+            model, means=[list(map(steady, means.get(number, centre))) for number, centre in enumerate(centres)]
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Segmentation:
@@ -64,5 +67,7 @@ class Segmentation:
 
 
 def _squared_distances(targets: Sequence[Sequence[float]]) -> str:
-    squares = (" + ".join(f"pow(_point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(target)) for target in targets)
+    squares = (
+        " + ".join(f"pow(_point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(target)) for target in targets
+    )
     return f"array({', '.join(squares)})"

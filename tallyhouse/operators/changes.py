@@ -17,7 +17,7 @@ def classify_against(rows: DataFrame, before: str, compared: Sequence[str]) -> D
     """
     differing = ", ".join(f"if({column} <=> {before}.{column}, NULL, '{column}')" for column in sorted(compared))
     listed = derive(rows, changed_columns=f"if({before} IS NULL, '', concat_ws(',', {differing}))")
-    change_class = f"CASE WHEN {before} IS NULL THEN 'new' WHEN changed_columns = '' THEN 'unchanged' ELSE 'changed' END"
+    change_class = f"if({before} IS NULL, 'new', if(changed_columns = '', 'unchanged', 'changed'))"
     return derive(listed, change_class=change_class).drop(before)
 
 

@@ -54,7 +54,9 @@ def period_join(rows: DataFrame, periods: DataFrame, key: str, day: str, crowded
             _block=f"explode(nvl2(_last_block, sequence({bounds}), array(0L)))",
         )
         holds += " AND _own_block = _block"
-    return rows.join(periods, F.expr(holds), "left").drop("_member", "valid_from", "valid_until", "_own_block", "_block")
+    return rows.join(periods, F.expr(holds), "left").drop(
+        "_member", "valid_from", "valid_until", "_own_block", "_block"
+    )
 
 
 def _block(day: str) -> str:

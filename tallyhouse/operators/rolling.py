@@ -40,7 +40,10 @@ def with_trailing_extremes(
     )
     head = f"OVER (PARTITION BY {key}, _block ORDER BY _offset ROWS UNBOUNDED PRECEDING)"
     heads = derive(
-        spread(placed, key), _head_high=f"min(_high) {head}", _head_low=f"min(_low) {head}", _head_rows=f"count(*) {head}"
+        spread(placed, key),
+        _head_high=f"min(_high) {head}",
+        _head_low=f"min(_low) {head}",
+        _head_rows=f"count(*) {head}",
     )
     echoed = project(
         project(heads, "*", _echo="explode(array(0, 1))"),
@@ -53,7 +56,12 @@ def with_trailing_extremes(
     )
     tail = f"OVER (PARTITION BY {key}, _block ORDER BY _order ROWS UNBOUNDED PRECEDING)"
     spans = project(
-        echoed, key, "_own", _high=f"min(_high) {tail}", _low=f"min(_low) {tail}", _rows=f"count_if(_own IS NULL) {tail}"
+        echoed,
+        key,
+        "_own",
+        _high=f"min(_high) {tail}",
+        _low=f"min(_low) {tail}",
+        _rows=f"count_if(_own IS NULL) {tail}",
     )
     highest, lowest = "least(_own._head_high, _high)", "least(_own._head_low, _low)"
     kinds = dict(daily.dtypes)

@@ -29,7 +29,9 @@ def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
         cuts = project(texts, "text", id="xxhash64(text)", cut="explode(sequence(0, length(text)))")
         # Deleting any character of a run gives the same variant, so only the last of a run is tried.
         distinct_cuts = cuts.where("cut = 0 OR substring(text, cut, 1) <> substring(text, cut + 1, 1)")
-        return project(distinct_cuts, f"id AS {side}_id", variant="xxhash64(left(text, cut - 1) || substring(text, cut + 1))")
+        return project(
+            distinct_cuts, f"id AS {side}_id", variant="xxhash64(left(text, cut - 1) || substring(text, cut + 1))"
+        )
 
     candidates = variants(left, "left").join(variants(right, "right"), "variant").drop("variant").distinct()
     pairs = candidates.join(identified(left, "left"), "left_id").join(identified(right, "right"), "right_id")
@@ -53,7 +55,9 @@ def most_similar_items(
     sizes = aggregate(choices, ["user"], items="count(*)").where(f"items > {heavy_user_items}")
     heavy, any_heavy = materialize_counting(sizes.orderBy(F.desc("items"), "user").limit(_HEAVY_USERS))
     marked = choices.join(project(heavy, "user", heavy_user="user").hint("broadcast"), "user", "left")
-    items = materialize(aggregate(marked, ["item"], users="count(*)", heavy_users="array_sort(collect_list(heavy_user))"))
+    items = materialize(
+        aggregate(marked, ["item"], users="count(*)", heavy_users="array_sort(collect_list(heavy_user))")
+    )
 
     ordinary = project(marked.where("heavy_user IS NULL"), "user", "item")
     together = ordinary.join(project(ordinary, "user", other="item"), "user").where("item < other")
@@ -68,10 +72,16 @@ def most_similar_items(
 
     others = project(items, other="item", other_users="users", other_heavy_users="heavy_users")
     completed = derive(
-        pairs.join(items, "item").join(others, "other"), shared="shared + size(array_intersect(heavy_users, other_heavy_users))"
+        pairs.join(items, "item").join(others, "other"),
+        shared="shared + size(array_intersect(heavy_users, other_heavy_users))",
     )
     scored = project(
-        completed.where(f"shared >= {min_shared}"), "item", "users", "other", "shared", similarity="shared / (users + other_users - shared)"
+        completed.where(f"shared >= {min_shared}"),
+        "item",
+        "users",
+        "other",
+        "shared",
+        similarity="shared / (users + other_users - shared)",
     )
     return top_per_key(scored, ["item"], "similarity DESC, other", count)
 
@@ -85,5 +95,7 @@ def _pairs_of_heavy_users(items: DataFrame, count: int, min_shared: int) -> Data
     """
     eligible = items.where(f"size(heavy_users) >= {min_shared}")
     best = top_per_key(eligible, ["heavy_users"], "users, item", count + 1)
-    sides = project(eligible, "item", user="explode(heavy_users)"), project(best, other="item", user="explode(heavy_users)")
+    sides = project(eligible, "item", user="explode(heavy_users)"), project(
+        best, other="item", user="explode(heavy_users)"
+    )
     return project(sides[0].join(sides[1], "user").where("item <> other"), "item", "other", shared="0L")

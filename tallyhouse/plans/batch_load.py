@@ -71,6 +71,7 @@ class BatchLoad:
         steps = [step for step in (*self.TABLE_STEPS, *self.MESSAGE_STEPS, *OPERATIONS_TABLES) if self.wants(step)]
         wait([self._start(step) for step in steps])
         if self._failure:
+            wait(list(self._started.values()))
             raise self._failure
         if self.options.strict:
             constraints.enforce(self.written("load_checks"))

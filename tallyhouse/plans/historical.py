@@ -95,7 +95,9 @@ class HistoricalLoad(BatchLoad):
         return market.build_market_history(quotes, *lookups, earnings_by=self.options.earnings_by)
 
     def fact_watches(self) -> DataFrame:
-        return watches.build_watches(self.feed("watch_history"), *self.tables("dim_customer", "dim_security", "dim_date"))
+        return watches.build_watches(
+            self.feed("watch_history"), *self.tables("dim_customer", "dim_security", "dim_date")
+        )
 
     def customer_alerts(self) -> DataFrame:
         sent = derive(alerts.sent_in_actions(self.feed("customer_actions")), batch_date=f"DATE'{self.batch.date}'")

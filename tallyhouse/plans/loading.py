@@ -19,6 +19,7 @@ from tallyhouse.plans.incremental import IncrementalLoad
 from tallyhouse.session import start_in_background
 from tallyhouse.sources.extracts import ExtractFolder
 from tallyhouse.sources.feeds import HISTORICAL_BATCH, Batch
+from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -53,7 +54,11 @@ def load_batches(warehouse: TableStore, batches: Iterable[Batch], options: LoadO
         if batch.number != expected:
             raise MissingBatch(f"Batch {batch.number} cannot be loaded before batch {expected}.")
     for first in range(0, len(due), _OVERLAPPING_BATCHES):
-        _load_overlapping(warehouse, due[first : first + _OVERLAPPING_BATCHES], options)
+        overlapping = due[first : first + _OVERLAPPING_BATCHES]
+        with scratch_scope() as scope:
+            for batch in overlapping:
+                scope.callback(batch.release)
+            _load_overlapping(warehouse, overlapping, options)
     return [batch.number for batch in due]
 
 

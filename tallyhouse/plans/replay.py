@@ -10,13 +10,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.relational import aggregate, derive, project
+from tallyhouse.functions.dates import day_of
+from tallyhouse.operators.relational import aggregate, derive, project, union_all
 from tallyhouse.operators.rolling import YEAR_OF_DAYS, with_trailing_extremes
 from tallyhouse.operators.versions import build_history
 from tallyhouse.sources.feeds import DELIVERY_ORDER, HISTORICAL_BATCH
 from tallyhouse.sources.staged import StagedFeeds
-from tallyhouse.warehouse.accounts import account_updates, account_versions
-from tallyhouse.warehouse.customers import customer_updates, customer_versions
+from tallyhouse.warehouse.accounts import IS_ACCOUNT_ACTION, account_updates, account_versions
+from tallyhouse.warehouse.companies import security_changes
+from tallyhouse.warehouse.customers import IS_CUSTOMER_ACTION, customer_updates, customer_versions
 from tallyhouse.warehouse.market import SYMBOL_DAY, named_quotes
 
 
@@ -32,9 +34,34 @@ def account_history(feeds: StagedFeeds) -> DataFrame:
     return _followed_by(account_versions(feeds["customer_actions"], described=False), updates, "account_id")
 
 
+def dimension_changes(feeds: StagedFeeds) -> dict[str, DataFrame]:
+    """The member and ``effective_date`` of every account, customer and security version, by key column."""
+
+    def changes(key: str, column: str, is_own_action: str, feed: str) -> DataFrame:
+        first = project(feeds["customer_actions"].where(is_own_action), column, effective_date=day_of("action_ts"))
+        later = project(feeds.dated(feed), column, effective_date="batch_date")
+        return first.unionByName(later).withColumnRenamed(column, key)
+
+    return {
+        "account_id": changes("account_id", "ca_id", IS_ACCOUNT_ACTION, "account_changes"),
+        "customer_id": changes("customer_id", "c_id", IS_CUSTOMER_ACTION, "customer_changes"),
+        "symbol": project(security_changes(feeds["finwire_lines"]), "symbol", "effective_date"),
+    }
+
+
+def loaded_trades(feeds: StagedFeeds) -> DataFrame:
+    """The ``trade_id`` of every trade that has a status history or an event in a later batch."""
+    records = project(feeds["trades"], "batch_no", trade_id="t_id")
+    history = project(feeds["trade_history"], "line_no", trade_id="th_t_id")
+    seen = aggregate(union_all([records, history]), ["trade_id"], last_batch="max(batch_no)", lines="count(line_no)")
+    return seen.where(f"last_batch > {HISTORICAL_BATCH} OR last_batch = {HISTORICAL_BATCH} AND lines > 0")
+
+
 def stored_yearly_ranges(feeds: StagedFeeds) -> DataFrame:
     """The 52-week high and low that each batch stores for a symbol and day, knowing no later batch."""
-    days = aggregate(named_quotes(feeds["daily_market"]), [*SYMBOL_DAY, "batch_no"], high="max(day_high)", low="min(day_low)")
+    days = aggregate(
+        named_quotes(feeds["daily_market"]), [*SYMBOL_DAY, "batch_no"], high="max(day_high)", low="min(day_low)"
+    )
     loads = aggregate(
         derive(days, load_no="batch_no"), ["symbol", "load_no"], first_day="min(quote_date)", last_day="max(quote_date)"
     )

@@ -40,7 +40,9 @@ CUSTOMER_ALERTS = (
     Alert(f"{BORN_TOO_EARLY} OR {BORN_TOO_LATE}", "DOB out of range", {"C_ID": "c_id", "C_DOB": "dob"}),
 )
 COMPANY_ALERTS = (
-    Alert(f"NOT {is_valid_rating('sp_rating')}", "Invalid SPRating", {"CO_ID": "company_id", "CO_SP_RATE": "sp_rating"}),
+    Alert(
+        f"NOT {is_valid_rating('sp_rating')}", "Invalid SPRating", {"CO_ID": "company_id", "CO_SP_RATE": "sp_rating"}
+    ),
 )
 TRADE_ALERTS = (
     Alert("t_comm > t_trade_price * t_qty", "Invalid trade commission", {"T_ID": "t_id", "T_COMM": "t_comm"}),

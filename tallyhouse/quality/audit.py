@@ -48,7 +48,10 @@ def count_customer_feeds(
                 actions,
                 {
                     f"{prefix}_{action}": f"action_type = '{action}'"
-                    for prefix, kinds in (("C", ("NEW", "UPDCUST", "INACT")), ("CA", ("ADDACCT", "UPDACCT", "CLOSEACCT")))
+                    for prefix, kinds in (
+                        ("C", ("NEW", "UPDCUST", "INACT")),
+                        ("CA", ("ADDACCT", "UPDACCT", "CLOSEACCT")),
+                    )
                     for action in kinds
                 },
             ),
@@ -100,7 +103,9 @@ def count_prospects(batches: DataFrame, listed: DataFrame, customers: DataFrame)
     active = project(customers.where("status = 'ACTIVE'"), "batch_no", match_key=match_key())
     since = aggregate(active, ["match_key"], active_since="min(batch_no)")
     people = aggregate(
-        project(listed, "batch_no", "agency_id", match_key=match_key()), ["batch_no", "match_key"], weight="count(DISTINCT agency_id)"
+        project(listed, "batch_no", "agency_id", match_key=match_key()),
+        ["batch_no", "match_key"],
+        weight="count(DISTINCT agency_id)",
     )
     return _totals(
         batches,
@@ -155,11 +160,15 @@ def _totals(batches: DataFrame, tallies: Iterable[tuple[DataFrame, Mapping[str,
         in_every_batch = "batch_no" in rows.columns
         weight = "weight" if "weight" in rows.columns else "1"
         numbered = rows if in_every_batch else project(rows, "*", batch_no=str(HISTORICAL_BATCH))
-        sums = aggregate(numbered, ["batch_no"], **{name: f"sum(if({met}, {weight}, 0))" for name, met in conditions.items()})
+        sums = aggregate(
+            numbered, ["batch_no"], **{name: f"sum(if({met}, {weight}, 0))" for name, met in conditions.items()}
+        )
         counts.append(sums.unpivot("batch_no", list(conditions), "attribute", "total"))
         expected.update({name: in_every_batch or expected.get(name, False) for name in conditions})
 
     cases = ", ".join(f"'{DATA_SETS[name]}', '{name}', {always}" for name, always in expected.items())
     grid = batches.selectExpr("batch_no", f"stack({len(expected)}, {cases}) AS (data_set, attribute, in_every_batch)")
     due = grid.where(f"in_every_batch OR batch_no = {HISTORICAL_BATCH}")
-    return aggregate(due.join(union_all(counts), ["batch_no", "attribute"], "left"), _TOTAL_KEY, total="coalesce(sum(total), 0)")
+    return aggregate(
+        due.join(union_all(counts), ["batch_no", "attribute"], "left"), _TOTAL_KEY, total="coalesce(sum(total), 0)"
+    )

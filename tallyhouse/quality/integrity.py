@@ -49,7 +49,10 @@ def dangling_values(known: DataFrame, sources: Mapping[str, DataFrame]) -> DataF
         for source, rows in sources.items()
     )
     counted = aggregate(
-        named.where("value IS NOT NULL"), ["source_column", "value"], row_count="count(*)", first_batch_no="min(batch_no)"
+        named.where("value IS NOT NULL"),
+        ["source_column", "value"],
+        row_count="count(*)",
+        first_batch_no="min(batch_no)",
     )
     missing = counted.join(known.toDF("value").distinct(), "value", "left_anti")
     return missing.selectExpr("source_column", "CAST(value AS string) AS missing_value", "row_count", "first_batch_no")
@@ -69,11 +72,21 @@ def irregular_histories(dimension: str, history: DataFrame, key: str) -> DataFra
 
 def broken_holding_chains(changes: DataFrame) -> DataFrame:
     """Changes that do not start from the quantity that their lot's previous change left."""
-    lots = project(changes, *DELIVERY_ORDER, "hh_after_qty", lot_id="hh_h_t_id", trade_id="hh_t_id", stated_before="hh_before_qty")
-    chained = scan(lots, ["lot_id"], DELIVERY_ORDER, previous_seq_no=previous("seq_no"), left_over=previous("hh_after_qty"))
+    lots = project(
+        changes, *DELIVERY_ORDER, "hh_after_qty", lot_id="hh_h_t_id", trade_id="hh_t_id", stated_before="hh_before_qty"
+    )
+    chained = scan(
+        lots, ["lot_id"], DELIVERY_ORDER, previous_seq_no=previous("seq_no"), left_over=previous("hh_after_qty")
+    )
     # Copies of a change follow each other, so all but the first have themselves as their predecessor.
     compared = chained.where("previous_seq_no IS DISTINCT FROM seq_no").selectExpr(
-        "seq_no", "batch_no", "lot_id", "trade_id", "previous_seq_no", "coalesce(left_over, 0) AS expected_before", "stated_before"
+        "seq_no",
+        "batch_no",
+        "lot_id",
+        "trade_id",
+        "previous_seq_no",
+        "coalesce(left_over, 0) AS expected_before",
+        "stated_before",
     )
     return compared.where("stated_before <> expected_before")
 
@@ -95,7 +108,11 @@ def match_settlements(
         moment="t_dts",
     )
     payments = project(
-        transactions, account_id="ct_ca_id", expected_amount="CAST(ct_amt AS decimal(20,2))", moment="ct_dts", paid_at="ct_dts"
+        transactions,
+        account_id="ct_ca_id",
+        expected_amount="CAST(ct_amt AS decimal(20,2))",
+        moment="ct_dts",
+        paid_at="ct_dts",
     )
     matched = asof_join(shared(expected), payments, ["account_id", "expected_amount"], ["moment"], forward=True)
 
@@ -108,5 +125,6 @@ def match_settlements(
         "account_id",
         "expected_amount",
         settled_at=f"if({paid_within(wait_days)}, paid_at, NULL)",
-        outcome=f"CASE WHEN {paid_within(due_days)} THEN 'on_time' WHEN {paid_within(wait_days)} THEN 'late' ELSE 'missing' END",
+        outcome=f"""CASE WHEN {paid_within(due_days)} THEN 'on_time'
+                         WHEN {paid_within(wait_days)} THEN 'late' ELSE 'missing' END""",
     )

@@ -18,7 +18,10 @@ def profile_columns(feed: str, records: DataFrame) -> DataFrame:
     measures = {"row_count": "count(*)"}
     for column in columns:
         sketch = f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {SKETCH_BITS})"
-        measures |= {f"{column}_nulls": f"count_if({column} IS NULL)", f"{column}_values": f"hll_sketch_estimate({sketch})"}
+        measures |= {
+            f"{column}_nulls": f"count_if({column} IS NULL)",
+            f"{column}_values": f"hll_sketch_estimate({sketch})",
+        }
     cases = ", ".join(f"'{column}', row_count, {column}_nulls, {column}_values" for column in columns)
     return aggregate(records, ["batch_no"], **measures).selectExpr(
         f"'{feed}' AS feed",
@@ -33,8 +36,15 @@ def frequent_values(feed: str, records: DataFrame, column: str, share: float = 0
     The cut lies a quarter below ``share``, so the sketch's error cannot hide such a value.
     """
     cut = 0.75 * share
-    sketched = project(records, top=f"approx_top_k({column}, {int(1 / cut) + 1}, {_TRACKED_VALUES})", table_rows="count(*)")
-    frequent = sketched.selectExpr("inline(top)", "table_rows").where(f"item IS NOT NULL AND count >= {cut} * table_rows")
+    sketched = project(
+        records, top=f"approx_top_k({column}, {int(1 / cut) + 1}, {_TRACKED_VALUES})", table_rows="count(*)"
+    )
+    frequent = sketched.selectExpr("inline(top)", "table_rows").where(
+        f"item IS NOT NULL AND count >= {cut} * table_rows"
+    )
     return frequent.selectExpr(
-        f"'{feed}.{column}' AS source_column", "CAST(item AS string) AS key_text", "count AS estimated_rows", "table_rows"
+        f"'{feed}.{column}' AS source_column",
+        "CAST(item AS string) AS key_text",
+        "count AS estimated_rows",
+        "table_rows",
     )

@@ -8,22 +8,30 @@ from tallyhouse.functions.people import MATCH_COLUMNS
 from tallyhouse.operators.relational import project, union_all
 from tallyhouse.plans import replay
 from tallyhouse.plans.trial import trial_load
-from tallyhouse.quality import alerts, audit, constraints, integrity, profile
+from tallyhouse.quality import alerts, audit, constraints, integrity, profile, timeliness
 from tallyhouse.sources.feeds import FACT_FEEDS, HISTORICAL_BATCH
 from tallyhouse.sources.staged import StagedFeeds
 from tallyhouse.warehouse import companies
-from tallyhouse.warehouse.accounts import IS_ACCOUNT_ACTION
-from tallyhouse.warehouse.customers import IS_CUSTOMER_ACTION
 from tallyhouse.warehouse.static import build_audit, build_static_table
 
 _FIRST_BATCH = f"batch_no = {HISTORICAL_BATCH}"
 _LATER_BATCHES = f"batch_no > {HISTORICAL_BATCH}"
 
+# The feed columns that name a member of each dimension.
+_NAMED_IN = {
+    "account_id": ("trades.t_ca_id", "cash_transactions.ct_ca_id"),
+    "customer_id": ("watch_history.w_c_id",),
+    "symbol": ("trades.t_s_symb", "daily_market.dm_s_symb", "watch_history.w_s_symb"),
+    "trade_id": ("holding_history.hh_h_t_id", "holding_history.hh_t_id"),
+}
+
 
 def customer_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer records of any batch with an invalid tier or an impossible birth date."""
     feeds = StagedFeeds(spark, data_dir)
-    sent = union_all([alerts.sent_in_actions(feeds["customer_actions"]), alerts.sent_in_changes(feeds["customer_changes"])])
+    sent = union_all(
+        [alerts.sent_in_actions(feeds["customer_actions"]), alerts.sent_in_changes(feeds["customer_changes"])]
+    )
     return alerts.alert_on_customers(sent.join(feeds.batch_dates().hint("broadcast"), "batch_no", "left"))
 
 
@@ -58,6 +66,11 @@ def constraint_check(spark: SparkSession, data_dir: str, *, strict: bool = False
     return report
 
 
+def load_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the first batch: missing values, failed lookups and repeated keys in every table."""
+    return trial_load(spark, data_dir, *constraints.CONSTRAINTS, "load_checks").read("load_checks")
+
+
 def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Natural keys that a batch delivers more than once. Later batches rightly repeat a trade per event."""
     feeds = StagedFeeds(spark, data_dir)
@@ -70,29 +83,27 @@ def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts, customers, symbols and trades that the feeds name but no dimension ever holds."""
     feeds = StagedFeeds(spark, data_dir)
-    actions, trades = feeds["customer_actions"], feeds["trades"]
-    with_history = project(feeds["trade_history"], t_id="th_t_id").distinct()
-
-    def ids(column: str, *tables: DataFrame) -> DataFrame:
-        return union_all(project(rows, column) for rows in tables)
+    members = {**replay.dimension_changes(feeds), "trade_id": replay.loaded_trades(feeds)}
+    return union_all(
+        integrity.dangling_values(project(known, key), _feeds_naming(feeds, key)) for key, known in members.items()
+    )
 
-    def dangling(known: DataFrame, *sources: str) -> DataFrame:
-        return integrity.dangling_values(known, {source: feeds[source.partition(".")[0]] for source in sources})
 
-    accounts = ids("ca_id", actions.where(IS_ACCOUNT_ACTION), feeds["account_changes"])
-    customers = ids("c_id", actions.where(IS_CUSTOMER_ACTION), feeds["customer_changes"])
-    symbols = companies.listed_symbols(feeds["finwire_lines"])
-    loaded = ids("t_id", trades.where(_LATER_BATCHES), ids("t_id", trades.where(_FIRST_BATCH)).distinct().join(with_history, "t_id"))
+def early_arriving_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts, customers and symbols that the feeds name on days before their first version."""
+    feeds = StagedFeeds(spark, data_dir)
     return union_all(
-        [
-            dangling(accounts, "trades.t_ca_id", "cash_transactions.ct_ca_id"),
-            dangling(customers, "watch_history.w_c_id"),
-            dangling(symbols, "trades.t_s_symb", "daily_market.dm_s_symb", "watch_history.w_s_symb"),
-            dangling(loaded, "holding_history.hh_h_t_id", "holding_history.hh_t_id"),
-        ]
+        timeliness.early_arrivals(changes, key, _feeds_naming(feeds, key))
+        for key, changes in replay.dimension_changes(feeds).items()
     )
 
 
+def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records of each feed and batch were due in an earlier batch, and how late they are."""
+    feeds = StagedFeeds(spark, data_dir)
+    return union_all(timeliness.late_deliveries(name, feeds[name], feeds.dates) for name in timeliness.EVENT_TIMES)
+
+
 def version_history_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, accounts, companies and securities with versions that were never in force."""
     feeds = StagedFeeds(spark, data_dir)
@@ -139,7 +150,9 @@ def audit_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     others = audit.count_other_feeds(
         batches, feeds["hr_employees"], feeds["finwire_lines"], feeds["daily_market"], feeds["watch_history"]
     )
-    return others.unionByName(audit.count_prospects(batches, feeds["prospects"], replay.customer_history(feeds, MATCH_COLUMNS)))
+    return others.unionByName(
+        audit.count_prospects(batches, feeds["prospects"], replay.customer_history(feeds, MATCH_COLUMNS))
+    )
 
 
 def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,5 +170,14 @@ def approx_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts and symbols that hold at least a hundredth of a feed."""
     feeds = StagedFeeds(spark, data_dir)
-    keys = (("cash_transactions", "ct_ca_id"), ("trades", "t_ca_id"), ("trades", "t_s_symb"), ("watch_history", "w_s_symb"))
+    keys = (
+        ("cash_transactions", "ct_ca_id"),
+        ("trades", "t_ca_id"),
+        ("trades", "t_s_symb"),
+        ("watch_history", "w_s_symb"),
+    )
     return union_all(profile.frequent_values(name, feeds[name], column) for name, column in keys)
+
+
+def _feeds_naming(feeds: StagedFeeds, key: str) -> dict[str, DataFrame]:
+    return {source: feeds[source.partition(".")[0]] for source in _NAMED_IN[key]}

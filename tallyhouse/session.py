@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -11,6 +13,16 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Keeps the state of streams on disk instead of in the executors' heap, and uploads only its changes.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 # Results do not depend on these settings; only speed and disk use do.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,6 +31,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **STATE_STORE_SETTINGS,
 }
 
 
@@ -28,11 +41,27 @@ def build_session(name: str = "tallyhouse", settings: Mapping[str, str] | None =
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def start_in_background(spark: SparkSession, job: Callable[[], T]) -> Future[T]:
     """Run a function that calls Spark actions in a thread of its own, under the caller's job group."""
     thread = ThreadPoolExecutor(1)
     try:
-        return thread.submit(inheritable_thread_target(spark)(job))
+        return thread.submit(copy_context().run, inheritable_thread_target(spark)(job))
     finally:
         thread.shutdown(wait=False)
 

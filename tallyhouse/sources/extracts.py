@@ -9,7 +9,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.relational import derive, struct_of, union_all
+from tallyhouse.operators.relational import derive, earliest_per_key, struct_of, union_all
 from tallyhouse.session import run_side_by_side
 from tallyhouse.sources.actions import read_action_log
 from tallyhouse.sources.delimited import Parsed, read_delimited, read_lines
@@ -64,6 +64,9 @@ class ExtractFolder(Batch):
         feeds = run_side_by_side(self.spark, [partial(self.parsed, name) for name in names])
         return union_all(feed.rejects for feed in feeds)
 
+    def release(self) -> None:
+        self._read.clear()
+
     def parsed(self, name: str) -> Parsed:
         """A feed's records together with those that had to be set aside."""
         with self._reading[name]:
@@ -86,7 +89,10 @@ class ExtractFolder(Batch):
     def _read_delimited(self, name: str) -> Parsed:
         feed = DELIMITED_FEEDS[name]
         read = partial(read_delimited, self.spark, self._files(feed.file_name))
-        if feed.separator == ",":
+        if name == "hr_employees":
+            records, rejects = read(feed, numbered=True)
+            return Parsed(earliest_per_key(records, ["employee_id"], ["line_no"]), rejects)
+        if name == "prospects":
             return read(feed)
         if self.number != HISTORICAL_BATCH:
             return read(feed.as_change_feed(), quoted=self.quoted)

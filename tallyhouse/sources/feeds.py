@@ -138,3 +138,6 @@ class Batch(ABC):
     @abstractmethod
     def unreadable(self) -> DataFrame:
         """The records that ``feed`` leaves out, as ``file_name``, ``line_no`` and ``record``."""
+
+    def release(self) -> None:
+        """Forget whatever was staged in scratch space to serve the feeds."""

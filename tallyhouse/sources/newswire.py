@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.parsing import is_all_digits, to_compact_date, to_compact_timestamp, to_id, to_number

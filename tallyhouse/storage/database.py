@@ -108,7 +108,9 @@ class DatabaseTable:
         same_key = " AND ".join(
             f"CAST({staged[column]} AS {self._sql_type(column)}) = {self.name}.{column}" for column in self.key
         )
-        replaced = [f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})"] if self.key else []
+        replaced = (
+            [f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})"] if self.key else []
+        )
 
         options = {"numPartitions": str(self.connections), "batchsize": "10000", **self.properties}
         rows.limit(0).write.jdbc(self.url, staging, properties=options)

@@ -52,9 +52,16 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(path)
 
-    def create_temporary_folder(self) -> None:
-        """Create a new folder that lasts until this application exits."""
-        if self.exists():
-            raise FileExistsError(self.path)
+
+class TemporaryFolder(Location):
+    """A folder with a new random name. It is the only kind of path that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now rather than when the application exits."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

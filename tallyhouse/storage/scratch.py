@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.storage.files import Location
+from tallyhouse.storage.files import TemporaryFolder
+
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -28,12 +32,21 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Create an empty shared folder that lasts as long as this application."""
-    folder = Location(spark, f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
-    folder.create_temporary_folder()
+    """Create an empty shared folder that lasts as long as this application or the enclosing ``scratch_scope``."""
+    folder = TemporaryFolder(spark, _shared_root(spark), purpose)
+    if scope := _SCOPE.get():
+        scope.callback(folder.remove)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[ExitStack]:
+    """Remove the scratch folders made in this block at its end, so that a long-running job piles none up."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield scope
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from the written copy.
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.layout import ddl
 from tallyhouse.sources.staged import STAGED_TABLES
+from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.store import Draft, TableStore
 
 
@@ -31,10 +32,13 @@ def commit_each_delivery(
             delivery.write.format("noop").mode("append").save()
             return
         draft = store.snapshot(number).next_draft()
-        apply(delivery, draft)
+        with scratch_scope():
+            apply(delivery, draft)
         draft.commit()
 
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", f"{store.root}/_progress").foreachBatch(commit)
+    return stream.writeStream.outputMode(mode).option(
+        "checkpointLocation", f"{store.root}/_progress"
+    ).foreachBatch(commit)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from itertools import count, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.operators.relational import project
 from tallyhouse.plans.batch_load import LoadOptions
 from tallyhouse.plans.loading import load_batches
 from tallyhouse.sources.extracts import BATCH_DATE_FILE, ExtractFolder, batch_folder
 from tallyhouse.storage.store import TableStore
 
+log = logging.getLogger(__name__)
+
 
 def follow_landing_folder(
     landing: str, warehouse: TableStore, options: LoadOptions = LoadOptions(), *, quoted: bool = True
@@ -30,6 +34,11 @@ def follow_landing_folder(
             for batch_no in count(warehouse.last_version() + 1)
         )
         load_batches(warehouse, takewhile(ExtractFolder.is_complete, folders), options)
-
-    markers = spark.readStream.text(f"{landing}/Batch*/{BATCH_DATE_FILE}")
-    return markers.writeStream.option("checkpointLocation", f"{warehouse.root}/_progress").foreachBatch(load_what_is_due)
+        announced = project(arrivals, batch_no=r"try_cast(regexp_extract(path, r'/Batch(\d+)/[^/]*$', 1) AS int)")
+        for (early,) in announced.where(f"batch_no > {warehouse.last_version()}").distinct().collect():
+            log.warning("Batch %d has arrived, but waits for batch %d.", early, warehouse.last_version() + 1)
+
+    markers = project(spark.readStream.text(f"{landing}/Batch*/{BATCH_DATE_FILE}"), path="_metadata.file_path")
+    return markers.writeStream.option(
+        "checkpointLocation", f"{warehouse.root}/_progress"
+    ).foreachBatch(load_what_is_due)

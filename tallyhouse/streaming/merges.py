@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.operators.relational import aggregate, derive, latest_per_key, project, union_all
+from tallyhouse.operators.relational import aggregate, derive, latest_per_key, project
 from tallyhouse.operators.rolling import YEAR_OF_DAYS
 from tallyhouse.operators.sizing import shared
 from tallyhouse.sources.feeds import DELIVERY_ORDER
@@ -95,7 +95,8 @@ def keep_yearly_ranges(quotes: DataFrame, store: TableStore) -> DataStreamWriter
     def merge(delivery: DataFrame, draft: Draft) -> None:
         known = _with_stored_rows(named_quotes(delivery).drop("volume"), draft, "recent_quotes", ["symbol"])
         settled = derive(
-            latest_per_key(known, SYMBOL_DAY, DELIVERY_ORDER), age="datediff(max(quote_date) OVER (PARTITION BY symbol), quote_date)"
+            latest_per_key(known, SYMBOL_DAY, DELIVERY_ORDER),
+            age="datediff(max(quote_date) OVER (PARTITION BY symbol), quote_date)",
         )
         ranges = aggregate(
             draft.upsert("recent_quotes", settled.where(f"age < {YEAR_OF_DAYS}").drop("age"), ["symbol"]),
@@ -124,5 +125,7 @@ def _touched_accounts(stored: DataFrame, patches: DataFrame, actions: DataFrame)
     """The current versions of the accounts that a patch names or whose owner departs."""
     named = project(patches, "account_id", is_named="true").distinct()
     departing = project(actions.where("action_type = 'INACT'"), customer_id="c_id", is_departing="true").distinct()
-    current = stored.where("is_current").join(named, "account_id", "left").join(shared(departing), "customer_id", "left")
+    current = stored.where("is_current").join(named, "account_id", "left").join(
+        shared(departing), "customer_id", "left"
+    )
     return current.where("is_named OR is_departing")

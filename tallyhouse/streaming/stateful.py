@@ -1,8 +1,8 @@
 """Streams whose memory is Spark's state store: de-duplication, aggregation and a two-stream join.
 
 Senders re-send and back-date rows by weeks, and none may be lost or doubled for that, so these
-streams have no watermark and their state grows with the feed. Run them on the RocksDB state store,
-which keeps it on disk.
+streams have no watermark and their state grows with the feed. Start them with the session's
+``STATE_STORE_SETTINGS``, which keep it on disk.
 """
 
 from __future__ import annotations
@@ -50,7 +50,9 @@ def log_trade_alerts(records: DataFrame, store: TableStore) -> DataStreamWriter:
     return _append(logged.dropDuplicates(["seq_no", "message_text"]), store, "trade_alerts")
 
 
-def join_holdings_to_trades(changes: DataFrame, records: DataFrame, store: TableStore, salts: int = 4) -> DataStreamWriter:
+def join_holdings_to_trades(
+    changes: DataFrame, records: DataFrame, store: TableStore, salts: int = 4
+) -> DataStreamWriter:
     """Append to ``holding_trades`` each holding change with the completed trade record that caused it.
 
     Whichever side comes first waits in the state. The changes of one trade are dealt over ``salts``

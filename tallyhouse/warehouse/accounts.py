@@ -118,7 +118,9 @@ def join_brokers(versions: DataFrame, brokers: DataFrame) -> DataFrame:
 
 def _join_outlasting_owner(versions: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the owner's first version to end no earlier than the account version does."""
-    endings = aggregate(customers, ["customer_id", "end_date"], _owner="min(struct(effective_date, version, sk_customer_id))")
+    endings = aggregate(
+        customers, ["customer_id", "end_date"], _owner="min(struct(effective_date, version, sk_customer_id))"
+    )
     periods = project(
         endings,
         "customer_id",

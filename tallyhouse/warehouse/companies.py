@@ -56,10 +56,14 @@ def build_companies(lines: DataFrame, statuses: DataFrame, industries: DataFrame
     return decode(companies, "industry_code", industries, industry="name")
 
 
+def security_changes(lines: DataFrame) -> DataFrame:
+    """The usable security records, each effective on the day it was posted."""
+    return derive(security_records(lines.where(_IS_USABLE)), effective_date=day_of("posted_at"))
+
+
 def security_history(lines: DataFrame) -> DataFrame:
     """One version per usable security record, in file order."""
-    changes = derive(security_records(lines.where(_IS_USABLE)), effective_date=day_of("posted_at"))
-    return build_history(changes, "symbol", _FILE_ORDER)
+    return build_history(security_changes(lines), "symbol", _FILE_ORDER)
 
 
 def security_versions(lines: DataFrame, companies: DataFrame) -> DataFrame:
@@ -71,11 +75,6 @@ def security_versions(lines: DataFrame, companies: DataFrame) -> DataFrame:
     return with_surrogate_keys(history, "sk_security_id", ["symbol", "version"])
 
 
-def listed_symbols(lines: DataFrame) -> DataFrame:
-    """The ``symbol`` of every security version."""
-    return project(security_records(lines.where(_IS_USABLE)), "symbol")
-
-
 def build_securities(lines: DataFrame, companies: DataFrame, statuses: DataFrame) -> DataFrame:
     """The security dimension: ``security_versions`` with the name of their status."""
     return decode(security_versions(lines, companies), "status_code", statuses, status="name")

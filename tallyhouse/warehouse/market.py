@@ -118,4 +118,6 @@ def _with_ratios(quotes: DataFrame, days: DataFrame, dates: DataFrame) -> DataFr
         pe_ratio=pe_ratio("close_price", "trailing_eps"),
         dividend_yield=dividend_yield("dividend", "close_price"),
     )
-    return with_date_keys(priced, dates, date_key="quote_date", high_52w_date_key="high_date", low_52w_date_key="low_date")
+    return with_date_keys(
+        priced, dates, date_key="quote_date", high_52w_date_key="high_date", low_52w_date_key="low_date"
+    )

@@ -17,7 +17,8 @@ def batch_marker(spark: SparkSession, text: str) -> DataFrame:
 def row_counts(source: str, counted: Mapping[str, DataFrame]) -> DataFrame:
     """One status row per message text, giving the number of rows in its DataFrame."""
     counts = union_all(
-        project(rows, message_text=f"'{text}'", message_data="CAST(count(*) AS string)") for text, rows in counted.items()
+        project(rows, message_text=f"'{text}'", message_data="CAST(count(*) AS string)")
+        for text, rows in counted.items()
     )
     return _messages(counts, "Status", f"'{source}'")
 
@@ -29,5 +30,10 @@ def logged_alerts(source: str, alerts: DataFrame) -> DataFrame:
 
 def _messages(rows: DataFrame, kind: str, source: str) -> DataFrame:
     return project(
-        rows, "message_text", "message_data", message_type=f"'{kind}'", message_source=source, message_time="current_timestamp()"
+        rows,
+        "message_text",
+        "message_data",
+        message_type=f"'{kind}'",
+        message_source=source,
+        message_time="current_timestamp()",
     )

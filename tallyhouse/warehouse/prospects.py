@@ -15,7 +15,9 @@ from tallyhouse.sources.feeds import DELIMITED_FEEDS
 
 # A prospect has changed if one of these differs. Another spelling of the given names does not count.
 COMPARED_COLUMNS = tuple(
-    column for column in DELIMITED_FEEDS["prospects"].columns if column not in ("agency_id", "first_name", "middle_initial")
+    column
+    for column in DELIMITED_FEEDS["prospects"].columns
+    if column not in ("agency_id", "first_name", "middle_initial")
 )
 
 

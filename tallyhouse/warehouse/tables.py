@@ -210,7 +210,9 @@ CHANGING_TABLES = (
 OPERATIONS_TABLES = {
     "quarantine": Table(layout("batch_no int, file_name string, line_no bigint, record string")),
     "load_checks": Table(
-        layout("batch_no int, table_name string, column_name string, rule string, checked_rows bigint, violations bigint")
+        layout(
+            "batch_no int, table_name string, column_name string, rule string, checked_rows bigint, violations bigint"
+        )
     ),
 }
 

@@ -22,7 +22,8 @@ BATCH_DATES = {1: "2022-05-31", 2: "2022-06-30", 3: "2022-07-31", 4: "2022-08-31
 
 # The last day is not in the calendar, and clocks in New York skip 02:30 on 2021-03-14.
 DAYS = """2020-02-29 2020-03-01 2020-12-31 2021-01-01 2021-02-27 2021-02-28 2021-03-01 2021-03-11 2021-03-14 2021-03-31
-    2021-04-13 2021-06-30 2021-07-01 2022-03-01 2022-05-31 2022-06-30 2022-07-15 2022-07-31 2022-08-31 2023-01-02""".split()
+    2021-04-13 2021-06-30 2021-07-01 2022-03-01 2022-05-31 2022-06-30 2022-07-15 2022-07-31 2022-08-31
+    2023-01-02""".split()
 TIMES = ["00:00:00", "02:30:00", "02:30:00.750", "09:30:01", "23:59:59.999999", "12:34:56"]
 CUSTOMERS = [7] * 7 + list(range(1, 14)) + [2**62]
 ACCOUNTS = [30] * 8 + list(range(31, 46)) + [2**61]
@@ -62,8 +63,17 @@ class _Maker(random.Random):
             lines.append((1, "Date.txt", f"{date:%Y%m%d}|{date}|a day|{periods}"))
         files = {
             "Date.txt": [lines[-1][2].replace("a day", "again"), "1|too short", "x|2020-01-01" + "|" * 16],
-            "Time.txt": [f"0{time[:8].replace(':', '')}|{time[:8]}|1|h|2|m|3|s|0|" for time in TIMES[:-1]] + ["9" + "|" * 9],
-            "Industry.txt": ["AA|Farms, \"big\"|S1", "BB|Mills|S1", "CC|Banks|S2", "AA|Again|S3", "DD||", "|No code|S1"],
+            "Time.txt": [
+                f"0{time[:8].replace(':', '')}|{time[:8]}|1|h|2|m|3|s|0|" for time in TIMES[:-1]
+            ] + ["9" + "|" * 9],
+            "Industry.txt": [
+                "AA|Farms, \"big\"|S1",
+                "BB|Mills|S1",
+                "CC|Banks|S2",
+                "AA|Again|S3",
+                "DD||",
+                "|No code|S1",
+            ],
             "StatusType.txt": ["PNDG|Open", "SBMT|Sent", "CMPT|Done", "CNCL|Off", "ACTV|On", "INAC|Gone|surplus"],
             "TaxRate.txt": ["N1|National|0.25", "L1|Local|0.01500", "L2|Unreadable|n/a"],
             "TradeType.txt": ["TMB|Buy now|0|1", "TMS|Sell now|1|1", "TLB|Buy later||0"],
@@ -93,7 +103,9 @@ class _Maker(random.Random):
         return self.choice(["", f"<{name}/>", *[f"<{name}>{escaped}</{name}>"] * 4])
 
     def attribute(self, name: str, *options: str) -> str:
-        return self.choice(["", f' {name}=""', f' {name}="{self.choice(options)}"', f" {name}='{self.choice(options)}'"])
+        return self.choice(
+            ["", f' {name}=""', f' {name}="{self.choice(options)}"', f" {name}='{self.choice(options)}'"]
+        )
 
     def body(self) -> str | None:
         def group(name: str, *children: str) -> str:
@@ -118,7 +130,8 @@ class _Maker(random.Random):
             + self.attribute("C_DOB", "1922-05-30", "1922-05-31", "2022-05-31", "2022-06-01", "1980-02-30", "1980-1-2")
         )
         accounts = (
-            f"<Account{self.attribute('CA_TAX_ST', '0', '2', '9', 'x')}>{self.element('CA_NAME', 'Fund', 'x' * 51)}</Account>"
+            f"<Account{self.attribute('CA_TAX_ST', '0', '2', '9', 'x')}>"
+            f"{self.element('CA_NAME', 'Fund', 'x' * 51)}</Account>"
             for _ in range(self.choice([0, 1, 1, 2]))
         )
         body = "".join(
@@ -126,7 +139,9 @@ class _Maker(random.Random):
                 f"<Customer{attributes}>",
                 group("Name", self.element("C_L_NAME", *LAST_NAMES), self.element("C_F_NAME", "Al")),
                 group("Address", self.element("C_ADLINE1", *STREETS), self.element("C_ZIPCODE", "00123")),
-                group("ContactInfo", self.element("C_PRIM_EMAIL", *emails), self.element("C_ALT_EMAIL", *emails), *phones),
+                group(
+                    "ContactInfo", self.element("C_PRIM_EMAIL", *emails), self.element("C_ALT_EMAIL", *emails), *phones
+                ),
                 group("TaxInfo", self.element("C_LCL_TX_ID", "L1", "L2", "L9"), self.element("C_NAT_TX_ID", "N1")),
                 *accounts,
                 "</Customer>",
@@ -186,9 +201,16 @@ class _Maker(random.Random):
         }
         usual = {"date": ["20200229", "20210229", "2020011", ""], "string": ["née", ""]}
         record_type, fields = self.choice(
-            [("CMP", newswire.COMPANY_FIELDS), ("SEC", newswire.SECURITY_FIELDS), *[("FIN", newswire.FINANCIAL_FIELDS)] * 3]
+            [
+                ("CMP", newswire.COMPANY_FIELDS),
+                ("SEC", newswire.SECURITY_FIELDS),
+                *[("FIN", newswire.FINANCIAL_FIELDS)] * 3,
+            ]
+        )
+        texts = (
+            self.choice(options.get(name) or usual.get(kind, ["12", "-7", ""])).ljust(width)
+            for name, width, kind in fields
         )
-        texts = (self.choice(options.get(name) or usual.get(kind, ["12", "-7", ""])).ljust(width) for name, width, kind in fields)
         posted = self.choice([f"{self.moment():%Y%m%d-%H%M%S}"] * 15 + ["20211301-000000"])
         line = posted + record_type + "".join(texts)
         return self.choice([line] * 12 + [line.rstrip(), line[:70], "", posted + "MSG"])
@@ -245,21 +267,34 @@ class _Maker(random.Random):
     def holding_history(self) -> list[tuple]:
         quantities = [0, 0, 5, 10, -5, -(2**31)]
         return self.delivered(
-            150, lambda: (self.choice([*TRADES, 9]), self.choice(TRADES), self.choice(quantities), self.choice(quantities))
+            150,
+            lambda: (self.choice([*TRADES, 9]), self.choice(TRADES), self.choice(quantities), self.choice(quantities)),
         )
 
     def cash_transactions(self) -> list[tuple]:
         amounts = ["10.00", "-10.00", "-10.00", "20.00", "-20.00", "-11.00", "0.00", "-0.01"]
-        return self.delivered(500, lambda: (self.choice(ACCOUNTS), self.moment(), self.amount(*amounts), self.some('a|"b')))
+        return self.delivered(
+            500, lambda: (self.choice(ACCOUNTS), self.moment(), self.amount(*amounts), self.some('a|"b'))
+        )
 
     def daily_market(self) -> list[tuple]:
         return self.delivered(
-            260, lambda: (day(self.choice(DAYS)), self.choice(SYMBOLS), self.price(), self.price(), self.price(), self.some(5))
+            260,
+            lambda: (
+                day(self.choice(DAYS)),
+                self.choice(SYMBOLS),
+                self.price(),
+                self.price(),
+                self.price(),
+                self.some(5),
+            ),
         )
 
     def watch_history(self) -> list[tuple]:
         actions = ["ACTV", "ACTV", "ACTV", "CNCL", "CNCL", "actv"]
-        return self.delivered(320, lambda: (self.choice(CUSTOMERS), self.choice(SYMBOLS), self.moment(), self.choice(actions)))
+        return self.delivered(
+            320, lambda: (self.choice(CUSTOMERS), self.choice(SYMBOLS), self.moment(), self.choice(actions))
+        )
 
 
 def write_awkward_feeds(folder: Path, seed: int = 1) -> str:

@@ -6,9 +6,9 @@ import os
 
 import pytest
 
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, with_settings
 from tests.awkward_feeds import write_awkward_feeds
-from tests.helpers import TINY_TASKS, with_settings
+from tests.helpers import TINY_TASKS
 
 
 @pytest.fixture(scope="session")

@@ -9,7 +9,9 @@ from tallyhouse.sources.feeds import DELIMITED_FEEDS
 
 
 def _news(posted: str, record_type: str, fields, **given: str) -> str:
-    return f"{posted}-120000{record_type}" + "".join(given.get(name, "").ljust(width) for name, width, _ in fields).rstrip()
+    return f"{posted}-120000{record_type}" + "".join(
+        given.get(name, "").ljust(width) for name, width, _ in fields
+    ).rstrip()
 
 
 def _filing(year: str, quarter: str, eps: str) -> str:
@@ -55,7 +57,9 @@ BATCHES = {
             _news("20161302", "SEC", newswire.SECURITY_FIELDS, symbol="CD"),
         ],
         "FINWIRE2016Q2": [_filing("2015", "2", "1.00"), _filing("2016", "1", "1.50"), _filing("2016", "2", "9.00")],
-        "Prospect.csv": [_PROSPECT.format(*person) for person in (("A", "ODE", 0), ("B", "Bee", 60000), ("C", "Cee", 0))],
+        "Prospect.csv": [
+            _PROSPECT.format(*person) for person in (("A", "ODE", 0), ("B", "Bee", 60000), ("C", "Cee", 0))
+        ],
         "Trade.txt": [
             "100|2016-05-02 09:10:00|CMPT|TLB|1|AB|2|10.00|10|Al|10.00|20.00|20.01|0.00",
             "101|2016-05-04 09:00:00|PNDG|TLB|0|AB|2|10.00|10|Al||||",
@@ -70,13 +74,19 @@ BATCHES = {
         "HoldingHistory.txt": ["100|100|0|2"],
         "CashTransaction.txt": [f"10|2016-05-0{n} 10:00:00|{amount}|x" for n, amount in ((2, 100), (3, -30), (4, 5))],
         "DailyMarket.txt": ["2016-05-02|AB|50.00|55.00|45.00|9", "2017-07-07|AB|50.00|60.00|49.00|9"],
-        "WatchHistory.txt": ["1|AB|2016-05-02 10:00:00|ACTV", "1|AB|2016-05-03 10:00:00|CNCL", "1|AB|2016-05-04 10:00:00|ACTV"],
+        "WatchHistory.txt": [
+            "1|AB|2016-05-02 10:00:00|ACTV",
+            "1|AB|2016-05-03 10:00:00|CNCL",
+            "1|AB|2016-05-04 10:00:00|ACTV",
+        ],
         "BatchDate.txt": ["2017-07-07"],
     },
     2: {
         "Customer.txt": ["U|1|1|T1|INAC|Ode|Al||F|2|1980-01-01|1 Elm Way||00123||||1|415|5550100|" + "|" * 12],
         "Account.txt": ["I|2|11|5|1|Pension|0|ACTV"],
-        "Prospect.csv": [_PROSPECT.format(*person) for person in (("A", "ODE", 0), ("B", "Bee", 70000), ("D", "Dee", 0))],
+        "Prospect.csv": [
+            _PROSPECT.format(*person) for person in (("A", "ODE", 0), ("B", "Bee", 70000), ("D", "Dee", 0))
+        ],
         "Trade.txt": ["U|1|101|2017-07-08 09:05:00|CMPT|TLB|0|AB|2|10.00|10|Al|11.00|1.00|1.00|0.00"],
         "HoldingHistory.txt": ["I|1|100|101|2|0"],
         "CashTransaction.txt": ["I|1|10|2017-07-08 10:00:00|1.00|x", "I|2|no account"],

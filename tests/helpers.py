@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import duckdb
 import pyarrow
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.layout import Layout, layout
@@ -59,6 +60,28 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual.select(expected.column_names), expected)
 
 
+def compare_side_by_side(
+    request: pytest.FixtureRequest,
+    spark: SparkSession,
+    queries: Mapping[str, Callable[[SparkSession, str], DataFrame]],
+    sql_of: Callable[[str], str],
+    data_dir: str,
+) -> dict[str, Future[DataFrame]]:
+    """Hold the queries that a class's selected tests name to their SQL, several at a time.
+
+    Each future gives the query's result, or raises what the comparison raised.
+    """
+
+    def compare(name: str) -> DataFrame:
+        result = queries[name](spark, data_dir)
+        assert_matches_sql(result, sql_of(name), data_dir)
+        return result
+
+    names = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
 def assert_same_rows(actual: pyarrow.Table, expected: pyarrow.Table) -> None:
     found, wanted = _counted(actual), _counted(expected)
     surplus, missing = list(found - wanted)[:3], list(wanted - found)[:3]
@@ -68,18 +91,3 @@ def assert_same_rows(actual: pyarrow.Table, expected: pyarrow.Table) -> None:
 def _counted(table: pyarrow.Table) -> Counter:
     columns = (column.to_pylist() for column in table.columns)
     return Counter(tuple(f"{cell:.9g}" if isinstance(cell, float) else cell for cell in row) for row in zip(*columns))
-
-
-@contextmanager
-def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

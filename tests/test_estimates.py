@@ -28,7 +28,8 @@ def _assert_last_column_close(estimated: list[tuple], exact: list[tuple]) -> Non
 
 def test_active_accounts(spark, data_dir):
     exact = """SELECT period, count(*), count(DISTINCT ct_ca_id) FROM (
-        SELECT ct_ca_id, unnest([strftime(ct_dts, '%Y-%m'), strftime(ct_dts, '%Y'), 'all']) AS period FROM cash_transactions
+        SELECT ct_ca_id, unnest([strftime(ct_dts, '%Y-%m'), strftime(ct_dts, '%Y'), 'all']) AS period
+        FROM cash_transactions
     ) GROUP BY period"""
     estimated = values(QUERIES["approx_active_accounts"](spark, data_dir), "period", "transactions", "active_accounts")
     _assert_last_column_close(estimated, _exact(exact, data_dir))
@@ -49,7 +50,9 @@ def test_hot_keys(spark, data_dir):
     found = QUERIES["approx_hot_keys"](spark, data_dir).collect()
     assert len({row.source_column for row in found}) == 4
     for source in {row.source_column for row in found}:
-        counts = dict(_exact(f"SELECT {source}::VARCHAR, count(*) FROM {source.partition('.')[0]} GROUP BY ALL", data_dir))
+        counts = dict(
+            _exact(f"SELECT {source}::VARCHAR, count(*) FROM {source.partition('.')[0]} GROUP BY ALL", data_dir)
+        )
         total, reported = sum(counts.values()), {row.key_text: row for row in found if row.source_column == source}
         assert {key for key, rows in counts.items() if rows >= total / 100} <= reported.keys()
         for key, row in reported.items():
@@ -64,8 +67,15 @@ def test_trade_value_quantiles(spark, data_dir):
     )
     estimated = sorted(QUERIES["approx_trade_value_quantiles"](spark, data_dir).collect())
     for row, (month, kind, ordered) in zip(estimated, _exact(amounts, data_dir), strict=True):
-        assert (row.month_start, row.type_code, row.trade_count, row.max_value) == (month, kind, len(ordered), ordered[-1])
+        assert (
+            row.month_start,
+            row.type_code,
+            row.trade_count,
+            row.max_value,
+        ) == (month, kind, len(ordered), ordered[-1])
         for share, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             slack = 0.001 * len(ordered) + 1
             assert value in ordered
-            assert bisect_left(ordered, value) + 1 - slack <= share * len(ordered) <= bisect_right(ordered, value) + slack
+            assert bisect_left(
+                ordered, value
+            ) + 1 - slack <= share * len(ordered) <= bisect_right(ordered, value) + slack

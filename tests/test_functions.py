@@ -22,7 +22,10 @@ CASES = [
     (people.format_phone, ("1", None, "5550100", ""), "5550100"),
     (people.format_phone, ("1", "415", "", "007"), ""),
     *((people.normalize_gender, (sent,), clean) for sent, clean in [("f", "F"), ("x", "U"), ("", None), (None, None)]),
-    *((market.is_low_grade, (rating,), low) for rating, low in [("BBB-", False), ("BB+", True), ("AAA+", None), ("a", None)]),
+    *(
+        (market.is_low_grade, (rating,), low)
+        for rating, low in [("BBB-", False), ("BB+", True), ("AAA+", None), ("a", None)]
+    ),
     (market.pe_ratio, (Decimal("50.00"), Decimal("2.50")), Decimal("20.00")),
     (market.pe_ratio, (Decimal("0.01"), Decimal("-2.00")), Decimal("-0.01")),
     (market.pe_ratio, (Decimal("50.00"), Decimal("0.00")), None),
@@ -49,7 +52,10 @@ def test_rule(spark, function, arguments, expected):
 @pytest.mark.parametrize(
     ("figures", "nameplate"),
     [
-        ({"net_worth": 2_000_000, "income": 40_000, "age": 24, "number_credit_cards": 8}, "HighValue+Expenses+MoneyAlert+Spender+Inherited"),
+        (
+            {"net_worth": 2_000_000, "income": 40_000, "age": 24, "number_credit_cards": 8},
+            "HighValue+Expenses+MoneyAlert+Spender+Inherited",
+        ),
         ({"net_worth": 1_000_000, "income": 50_000, "age": 46, "credit_rating": 600}, "Boomer"),
         ({"income": 0}, ""),
     ],

@@ -14,6 +14,7 @@ from tallyhouse.plans.loading import MissingBatch, load_batches, load_extracts
 from tallyhouse.plans.publishing import publish_warehouse
 from tallyhouse.plans.summary import summarize_accounts, summarize_batches, summarize_tables
 from tallyhouse.quality.constraints import ConstraintViolation
+from tallyhouse.session import with_settings
 from tallyhouse.sources.staged import StagedFeeds
 from tallyhouse.storage.database import default_database_url
 from tallyhouse.storage.store import TableStore
@@ -21,7 +22,7 @@ from tallyhouse.streaming.deliveries import catch_up
 from tallyhouse.streaming.landing import follow_landing_folder
 from tallyhouse.warehouse.tables import TABLES, published
 from tests.extract_files import deliver
-from tests.helpers import TINY_TASKS, assert_matches_sql, assert_same_rows, values, with_settings
+from tests.helpers import TINY_TASKS, assert_matches_sql, assert_same_rows, values
 
 UPSERTED = {
     "dim_customer": "inc_customer_merge",
@@ -31,7 +32,11 @@ UPSERTED = {
     "fact_watches": "inc_watches",
     "di_messages": "message_log",
 }
-APPENDED = {"fact_cash_balances": "inc_cash_balances", "fact_holdings": "inc_holdings", "fact_market_history": "inc_market_history"}
+APPENDED = {
+    "fact_cash_balances": "inc_cash_balances",
+    "fact_holdings": "inc_holdings",
+    "fact_market_history": "inc_market_history",
+}
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +48,9 @@ def awkward(spark, awkward_dir, tmp_path_factory) -> TableStore:
     return warehouse
 
 
-@pytest.mark.parametrize("table", [name for name in TABLES if name.startswith(("dim_", "fact_", "financial", "prospect"))])
+@pytest.mark.parametrize(
+    "table", [name for name in TABLES if name.startswith(("dim_", "fact_", "financial", "prospect"))]
+)
 def test_table_after_the_first_batch(awkward, awkward_dir, table):
     assert_matches_sql(published(awkward.snapshot(1).read(table), table), plain_sql(f"{table}_load"), awkward_dir)
 
@@ -55,7 +62,8 @@ def test_table_after_all_batches(awkward, awkward_dir, table):
 
 
 @pytest.mark.parametrize(
-    ("dimension", "natural"), [("customer", "customer_id"), ("account", "account_id"), ("company", "company_id"), ("security", "symbol")]
+    ("dimension", "natural"),
+    [("customer", "customer_id"), ("account", "account_id"), ("company", "company_id"), ("security", "symbol")],
 )
 def test_surrogate_keys_never_change_and_lead_to_the_named_version(awkward, dimension, natural):
     key = f"sk_{dimension}_id"
@@ -95,7 +103,9 @@ def updated(spark, history, tmp_path_factory) -> TableStore:
 
 def test_history_from_files(history):
     customers, accounts, trades = map(history.read, ("dim_customer", "dim_account", "dim_trade"))
-    assert values(customers, "version", "email1", "gender", "national_tax_rate", "agency_id", "marketing_nameplate") == [
+    assert values(
+        customers, "version", "email1", "gender", "national_tax_rate", "agency_id", "marketing_nameplate"
+    ) == [
         (1, "al@mail.example", "F", Decimal("0.25"), None, None),
         (2, None, "F", Decimal("0.25"), "A", "HighValue"),
     ]
@@ -139,13 +149,19 @@ def test_changes_from_files(updated):
     assert values(current, "version", "status", "phone1", "agency_id") == [(3, "INACTIVE", "+1 (415) 5550100", "A")]
     assert values(updated.read("dim_account").where("account_id = 11"), "customer_version", "broker_id") == [(3, 5)]
     closed = updated.read("dim_trade").where("trade_id = 101")
-    assert values(closed, "status", "create_date_key", "close_date_key", "customer_version") == [("Done", 20160504, 20170708, 2)]
+    assert values(
+        closed, "status", "create_date_key", "close_date_key", "customer_version"
+    ) == [("Done", 20160504, 20170708, 2)]
     assert values(updated.read("fact_cash_balances").where("batch_no = 2"), "cash") == [6]
     assert values(updated.read("fact_holdings").where("batch_no = 2"), "current_price") == [10]
     assert values(updated.read("fact_market_history").where("batch_no = 2"), "high_52w", "low_52w") == [(60, 48)]
     assert values(updated.read("fact_watches"), "removed_date_key") == [20160503, 20170708]
     counts = updated.read("di_messages").where("message_type = 'Status' AND batch_no = 2")
-    assert dict(values(counts, "message_text", "message_data")) == {"Source rows": "3", "Inserted rows": "1", "Updated rows": "1"}
+    assert dict(values(counts, "message_text", "message_data")) == {
+        "Source rows": "3",
+        "Inserted rows": "1",
+        "Updated rows": "1",
+    }
 
 
 def test_summaries(updated, capsys):

@@ -14,7 +14,8 @@ from tallyhouse.models.activity import daily_measures, unusual_days
 from tallyhouse.models.recommendations import Recommender
 from tallyhouse.models.scorecard import Scorecard
 from tallyhouse.models.segments import Segmentation
-from tests.helpers import frame, moment, run_sql, values, with_settings
+from tallyhouse.session import with_settings
+from tests.helpers import frame, moment, run_sql, values
 
 
 def _area_under_curve(scored) -> float:
@@ -54,7 +55,8 @@ def test_segments_are_compact_and_distances_exact(spark, large_dir):
     found = queries.prospect_segments(spark, large_dir).toArrow().to_pandas().sort_values("agency_id")
     latest = """SELECT nullif(age, 0), nullif(credit_rating, 0), number_cars, number_children, number_credit_cards,
                        ln(1 + nullif(income, 0)), ln(1 + nullif(net_worth, 0))
-                FROM prospects QUALIFY row_number() OVER (PARTITION BY agency_id ORDER BY batch_no DESC) = 1 ORDER BY agency_id"""
+                FROM prospects QUALIFY row_number() OVER (PARTITION BY agency_id ORDER BY batch_no DESC) = 1
+                ORDER BY agency_id"""
     figures = run_sql(latest, large_dir).to_pandas()
     points, segments = ((figures - figures.mean()) / figures.std(ddof=0)).fillna(0).to_numpy(), found.segment.to_numpy()
     means = numpy.array([points[segments == segment].mean(axis=0) for segment in range(5)])
@@ -71,17 +73,23 @@ def test_segments_of_fewer_points_than_segments(spark):
     assert Segmentation.learn(rows.limit(0), {"x": "double(x)"}, 5).assign(rows.limit(0)).isEmpty()
 
 
-@pytest.mark.parametrize("query", [queries.trade_cancel_model, queries.prospect_segments, queries.watch_recommendations])
+@pytest.mark.parametrize(
+    "query", [queries.trade_cancel_model, queries.prospect_segments, queries.watch_recommendations]
+)
 def test_a_rerun_on_other_partitions_gives_the_same_rows(spark, awkward_dir, query):
     first = sorted(query(spark, awkward_dir).collect())
-    with with_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with with_settings(
+        spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    ):
         assert first and sorted(query(spark, awkward_dir).collect()) == first
 
 
 def test_recommendations_beat_the_most_watched_symbols(spark, large_dir, tmp_path):
     lists = queries.watch_recommendations(spark, large_dir, str(tmp_path)).toArrow().to_pandas()
     pairs = "SELECT DISTINCT w_c_id, w_s_symb FROM watch_history WHERE w_action = 'ACTV' AND batch_no {}"
-    learned, later = ({tuple(row.values()) for row in run_sql(pairs.format(test), large_dir).to_pylist()} for test in ("= 1", "> 1"))
+    learned, later = (
+        {tuple(row.values()) for row in run_sql(pairs.format(test), large_dir).to_pylist()} for test in ("= 1", "> 1")
+    )
     recommended = set(zip(lists.customer_id, lists.symbol))
     assert len(recommended) == len(lists) == 10 * len({customer for customer, _ in learned})
     assert not recommended & learned
@@ -93,16 +101,32 @@ def test_recommendations_beat_the_most_watched_symbols(spark, large_dir, tmp_pat
 def test_a_customer_who_lacks_few_symbols_gets_just_those(spark):
     pairs = [(1, symbol) for symbol in "ABCDE"] + [(2, symbol) for symbol in "ABCD"] + [(3, "E")]
     recommended = Recommender(frame(spark, "customer_id bigint, symbol string", pairs), count=3).recommend()
-    assert values(recommended, "customer_id", "position", "symbol") == [(2, 1, "E"), (3, 1, "A"), (3, 2, "B"), (3, 3, "C")]
+    assert values(recommended, "customer_id", "position", "symbol") == [
+        (2, 1, "E"),
+        (3, 1, "A"),
+        (3, 2, "B"),
+        (3, 3, "C"),
+    ]
 
 
 def test_unusual_days_are_judged_by_the_accounts_own_habits(spark):
     start = moment("2022-01-01")
-    payments = [(account, number, usual + number % 7) for account, usual in ((1, 20), (2, 4_000)) for number in range(150)]
+    payments = [
+        (account, number, usual + number % 7) for account, usual in ((1, 20), (2, 4_000)) for number in range(150)
+    ]
     payments += [(1, 200, 4_000), (2, 200, 4_000), (2, 201, None)] + [(2, 202, 150)] * 25
     rows = [
-        {"seq_no": seq_no, "ct_ca_id": account, "ct_dts": start + datetime.timedelta(number), "ct_amt": amount and Decimal(amount)}
+        {
+            "seq_no": seq_no,
+            "ct_ca_id": account,
+            "ct_dts": start + datetime.timedelta(number),
+            "ct_amt": amount and Decimal(amount),
+        }
         for seq_no, (account, number, amount) in enumerate(payments)
     ]
-    flagged = unusual_days(daily_measures(frame(spark, "cash_transactions", rows + rows[:1] * 30), frame(spark, "trades", [])))
-    assert values(flagged, "review_rank", "account_id", "measure", "observed") == [(1, 1, "money_in", 4_000), (2, 2, "payments", 25)]
+    flagged = unusual_days(
+        daily_measures(frame(spark, "cash_transactions", rows + rows[:1] * 30), frame(spark, "trades", []))
+    )
+    assert values(
+        flagged, "review_rank", "account_id", "measure", "observed"
+    ) == [(1, 1, "money_in", 4_000), (2, 2, "payments", 25)]

@@ -19,8 +19,9 @@ from tallyhouse.operators.scan import scan, with_rank
 from tallyhouse.operators.similarity import most_similar_items, one_edit_pairs
 from tallyhouse.operators.sizing import is_small
 from tallyhouse.operators.versions import build_history, join_in_force
+from tallyhouse.session import with_settings
 from tallyhouse.storage.scratch import materialize
-from tests.helpers import day, frame, values, with_settings
+from tests.helpers import day, frame, values
 
 
 @pytest.fixture(params=["whole keys", "hot keys split"])
@@ -31,7 +32,9 @@ def either_way(request):
 
 def test_scan_gives_every_running_value(spark, either_way):
     chance = random.Random(1)
-    rows = [(chance.choice(["hot", "hot", None, *"abcdef"]), n, chance.choice([None, None, n % 17])) for n in range(250)]
+    rows = [
+        (chance.choice(["hot", "hot", None, *"abcdef"]), n, chance.choice([None, None, n % 17])) for n in range(250)
+    ]
     rows += [("mostly null", 1000 + n, 5 if n == 30 else None) for n in range(90)]
     scanned = scan(
         frame(spark, "k string, n int, v int", rows),
@@ -75,7 +78,9 @@ def test_scan_shares_even_identical_rows_among_tasks(spark, tiny_tasks):
 def test_rank_counts_higher_values_within_the_key(spark, either_way):
     rows = [(n, [None, "a", "b"][n % 3], n * n % 53) for n in range(200)]
     ranked = with_rank(frame(spark, "n int, k string, v int", rows), "rank", ["k"], "v")
-    assert values(ranked, "rank", by="n") == [1 + sum(k == key and v > value for _, k, v in rows) for _, key, value in rows]
+    assert values(ranked, "rank", by="n") == [
+        1 + sum(k == key and v > value for _, k, v in rows) for _, key, value in rows
+    ]
 
 
 @pytest.mark.parametrize(("forward", "allow_equal"), list(product([False, True], repeat=2)))
@@ -93,7 +98,11 @@ def test_asof_join_takes_the_nearest_event(spark, tiny_tasks, forward, allow_equ
     )
 
     def nearest(key, time):
-        gaps = [((t - time) * (1 if forward else -1), label) for k, t, label in events if None not in (k, t, time) and k == key]
+        gaps = [
+            ((t - time) * (1 if forward else -1), label)
+            for k, t, label in events
+            if None not in (k, t, time) and k == key
+        ]
         return min((gap for gap in gaps if gap[0] > 0 or allow_equal and gap[0] == 0), default=(0, None))[1]
 
     assert values(joined, "label", by="n") == [nearest(key, time) for _, key, time in rows]
@@ -101,8 +110,14 @@ def test_asof_join_takes_the_nearest_event(spark, tiny_tasks, forward, allow_equ
 
 def test_same_day_changes_leave_a_version_that_no_lookup_finds(spark):
     first, fifth = day("2020-01-01"), day("2020-01-05")
-    history = build_history(frame(spark, "k int, n int, effective_date date", [(1, 1, first), (1, 2, fifth), (1, 3, fifth)]), "k", ["n"])
-    assert values(history, "version", "end_date", "is_current") == [(1, fifth, False), (2, fifth, False), (3, datetime.date.max, True)]
+    history = build_history(
+        frame(spark, "k int, n int, effective_date date", [(1, 1, first), (1, 2, fifth), (1, 3, fifth)]), "k", ["n"]
+    )
+    assert values(history, "version", "end_date", "is_current") == [
+        (1, fifth, False),
+        (2, fifth, False),
+        (3, datetime.date.max, True),
+    ]
 
     days = [None, day("2019-12-31"), day("2020-01-04"), fifth, datetime.date.max]
     facts = frame(spark, "k int, d date", [(1, date) for date in days])
@@ -136,14 +151,18 @@ def test_trailing_extremes_match_a_sliding_window(spark, span):
         for key in "ab"
         for offset in sorted({0, span - 1, span, *chance.sample(range(4 * span + 30), 25)})
     ]
-    ranged = with_trailing_extremes(frame(spark, "k string, d date, high int, low int", rows), "k", "d", "high", "low", span)
+    ranged = with_trailing_extremes(
+        frame(spark, "k string, d date, high int, low int", rows), "k", "d", "high", "low", span
+    )
     expected = []
     for key, date, _, _ in rows:
         window = [row for row in rows if row[0] == key and 0 <= (date - row[1]).days < span]
         high = max(((row[2], row[1]) for row in window if row[2]), key=lambda pair: pair[0], default=(None, None))
         low = min(((row[3], row[1]) for row in window if row[3]), default=(None, None))
         expected.append((len(window), *high, *low))
-    assert values(ranged, "trailing_rows", "trailing_high", "high_date", "trailing_low", "low_date", by="k, d") == expected
+    assert values(
+        ranged, "trailing_rows", "trailing_high", "high_date", "trailing_low", "low_date", by="k, d"
+    ) == expected
 
 
 def test_a_row_can_repeat_beyond_one_chunk(spark):
@@ -198,7 +217,9 @@ def test_connected_groups_follow_long_chains_and_large_links(spark):
 def test_hierarchy_resolves_chains_and_ends_on_cycles(spark, length):
     chain = [(node, node - 1, 1) for node in range(length)]
     cycle = [(100, 101, 1), (101, 100, 1), (102, 101, 1)]
-    resolved = resolve_hierarchy(frame(spark, "node bigint, parent bigint, w bigint", [*chain, *cycle, (200, 200, 1)]), ["w"])
+    resolved = resolve_hierarchy(
+        frame(spark, "node bigint, parent bigint, w bigint", [*chain, *cycle, (200, 200, 1)]), ["w"]
+    )
     assert values(resolved.where("root IS NULL"), "node") == [100, 101, 102]
     expected = [*((node, 0, node, length - node) for node in range(length)), (200, 200, 0, 1)]
     assert values(resolved.where("root IS NOT NULL"), "node", "root", "depth", "w") == expected
@@ -215,7 +236,9 @@ def test_one_edit_pairs_are_all_found(spark):
         return any(longer[:cut] + longer[cut + 1 :] == shorter for cut in range(len(longer)))
 
     pairs = one_edit_pairs(frame(spark, "text string", zip(left)), frame(spark, "text string", zip(right)))
-    assert sorted(values(pairs, "left_text", "right_text")) == sorted(pair for pair in product(left, right) if one_edit(*pair))
+    assert sorted(values(pairs, "left_text", "right_text")) == sorted(
+        pair for pair in product(left, right) if one_edit(*pair)
+    )
 
 
 @pytest.mark.parametrize("heavy_user_items", [1000, 12, 0])
@@ -227,7 +250,9 @@ def test_similar_items_are_exact_whoever_counts_as_heavy(spark, heavy_user_items
     expected = []
     for item in sorted(users):
         overlaps = {other: users[item] & users[other] for other in users if other != item}
-        ranked = sorted((-len(both) / len(users[item] | users[other]), other) for other, both in overlaps.items() if len(both) > 1)
+        ranked = sorted(
+            (-len(both) / len(users[item] | users[other]), other) for other, both in overlaps.items() if len(both) > 1
+        )
         expected += [(item, position, other, len(overlaps[other])) for position, (_, other) in enumerate(ranked[:3], 1)]
 
     choices = frame(spark, "user int, item int", [(user, item) for item in users for user in users[item]])

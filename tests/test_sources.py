@@ -7,10 +7,11 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.layout import layout
+from tallyhouse.session import with_settings
 from tallyhouse.sources.actions import read_action_log, with_action_fields
 from tallyhouse.sources.delimited import read_delimited, read_lines
 from tallyhouse.sources.feeds import DelimitedFeed
-from tests.helpers import frame, moment, values, with_settings
+from tests.helpers import frame, moment, values
 
 COLUMNS = layout("id bigint, name string, amount decimal(8,2), at timestamp_ntz")
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "10"}
@@ -52,10 +53,12 @@ def test_contact_details_restate_all_phones(spark):
 def test_one_xml_file_is_read_by_many_tasks_in_order(spark, tmp_path):
     def action(number: int) -> str:
         account = f'<Account CA_ID="{number + 100}"><CA_B_ID>7</CA_B_ID></Account><Account CA_ID="9"/>'
-        return f'<x:Action\n ActionType="NEW" ActionTS="2021-03-14T02:30:00">\n <Customer C_ID="{number}">{account}</Customer>\n</x:Action>\n'
+        customer = f'<Customer C_ID="{number}">{account}</Customer>'
+        return f'<x:Action\n ActionType="NEW" ActionTS="2021-03-14T02:30:00">\n {customer}\n</x:Action>\n'
 
     odd = "<x:Action ActionType='INACT' ActionTS='2021-04-01T00:00:00' C_ID='50'/><x:Action ActionType='NEW'><Custo"
-    text = f'<?xml version="1.0"?>\n<x:Actions xmlns:x="urn:test">{"".join(map(action, range(50)))}{odd}{action(51)}</x:Actions>'
+    content = "".join([*map(action, range(50)), odd, action(51)])
+    text = f'<?xml version="1.0"?>\n<x:Actions xmlns:x="urn:test">{content}</x:Actions>'
     with with_settings(spark, SMALL_SPLITS):
         actions, rejects = read_action_log(spark, [_file(tmp_path, "log.xml", text)], "x:Action")
     expected = [(number, None, None) if number == 50 else (number, number + 100, 7) for number in range(52)]
@@ -74,7 +77,7 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
 
 
 def test_quoted_files_keep_text_as_it_is(spark, tmp_path):
-    text = '﻿1,NA,,\r\n2, 007 ,,\r\n3,"a, ""b""",-1.50,2021-03-14 02:30:00.25\r\n4,"",,\r\n5,,,\r\n6,#c\\,"",""\r\n'
+    text = '\ufeff1,NA,,\r\n2, 007 ,,\r\n3,"a, ""b""",-1.50,2021-03-14 02:30:00.25\r\n4,"",,\r\n5,,,\r\n6,#c\\,"",""\r\n'
     records, rejects = read_delimited(spark, [_file(tmp_path, "a.csv", text)], DelimitedFeed("a.csv", COLUMNS, ("id",)))
     assert values(records, "name", by="id") == ["NA", " 007 ", 'a, "b"', "", None, "#c\\"]
     assert values(records.where("id = 3"), "amount", "at") == [(Decimal("-1.50"), moment("2021-03-14 02:30:00.25"))]
@@ -85,6 +88,8 @@ def test_quoted_files_keep_text_as_it_is(spark, tmp_path):
 def test_broken_lines_are_set_aside_with_their_file(spark, tmp_path, numbered):
     broken = ["2|a|b||", "3|short", "4|a|n/a|", "x|a||", "|no id||"]
     path = _file(tmp_path, "a.txt", "\r\n".join(['1|"Zoë||', *broken]))
-    records, rejects = read_delimited(spark, [path], DelimitedFeed("a.txt", COLUMNS, ("id",)), quoted=False, numbered=numbered)
+    records, rejects = read_delimited(
+        spark, [path], DelimitedFeed("a.txt", COLUMNS, ("id",)), quoted=False, numbered=numbered
+    )
     assert values(records, "id", "name") == [(1, '"Zoë')]
     assert values(rejects, "file_name", "record") == [("a.txt", line) for line in broken]

@@ -9,8 +9,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 from tallyhouse.layout import layout
+from tallyhouse.session import run_side_by_side
 from tallyhouse.storage.database import DatabaseTable, default_database_url
-from tallyhouse.storage.scratch import materialize_counting, scratch_folder
+from tallyhouse.storage.files import Location
+from tallyhouse.storage.scratch import materialize_counting, scratch_folder, scratch_scope
 from tallyhouse.storage.store import MAX_UPSERT_FOLDERS, TableStore
 from tests.helpers import frame, values
 
@@ -35,13 +37,15 @@ def test_upserts_replace_all_rows_of_a_key_and_keep_old_versions(store):
     assert values(store.read("t"), "k", "v") == [(1, None), (2, "back"), (2, "back"), (3, "c")]
 
 
-def test_many_upserts_are_compacted(store):
-    last = MAX_UPSERT_FOLDERS + 3
-    for version in range(1, last + 1):
-        _upsert(store, (0, f"v{version}"), (version, "own"), (version - 2 or -1, "gone"))
+def test_many_small_upserts_are_merged_without_rewriting_a_large_base(store):
+    _upsert(store, *((-key, "base") for key in range(1, 9001)))
+    (base,) = store.snapshot().tables()["t"].folders
+    for version in range(2, MAX_UPSERT_FOLDERS + 3):
+        _upsert(store, (0, f"v{version}"), (-version, "gone"))
         assert store.last_version() == version
-    assert len(store.snapshot().tables()["t"].folders) <= MAX_UPSERT_FOLDERS
-    assert values(store.read("t"), "k", "v") == [(0, f"v{last}"), (last - 1, "own"), (last, "own")]
+    folders = store.snapshot().tables()["t"].folders
+    assert len(folders) <= MAX_UPSERT_FOLDERS and folders[0] == base
+    assert values(store.read("t").where(f"k >= {-version}"), "k", "v") == [(-1, "base"), (0, f"v{version}")]
 
 
 def test_only_one_of_two_drafts_is_ever_seen(store, spark):
@@ -60,13 +64,24 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert folder.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
 
 
+def test_a_scope_removes_only_the_folders_made_in_it(spark):
+    before = scratch_folder(spark, "test")
+    with scratch_scope():
+        inside = [scratch_folder(spark, "test"), *run_side_by_side(spark, [lambda: scratch_folder(spark, "test")])]
+    assert [Location(spark, folder).exists() for folder in (before, *inside)] == [True, False, False]
+
+
 def test_counting_while_materializing(spark):
     assert materialize_counting(spark.range(10), "id > 6")[1] == 3
     assert materialize_counting(spark.range(10).where("false"))[1] == 0
 
 
 COLUMNS = "id bigint, name string, amount decimal(10,2), flag boolean, batch_no int"
-ROWS = [(-5, None, None, None, 1), (1, " Zoë 𝔘 ", Decimal("-0.01"), True, 1), (2**62 + 1, "", Decimal("99999999.99"), False, 1)]
+ROWS = [
+    (-5, None, None, None, 1),
+    (1, " Zoë 𝔘 ", Decimal("-0.01"), True, 1),
+    (2**62 + 1, "", Decimal("99999999.99"), False, 1),
+]
 
 
 def _table(spark, key=(), **more) -> DatabaseTable:

@@ -53,8 +53,12 @@ def test_cash_totals_survive_a_crash_and_count_each_row_once(spark, tmp_path, mo
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
         patched.setattr(Draft, "commit", crash)
         stream.deliver([_payment(2, "2022-01-02", -3), _payment(3, "2020-01-01", None)])
-    totals = stream.deliver([_payment(1, "2022-01-02", 10), _payment(2, "2022-01-02", -3), _payment(4, "2022-01-02", 1)])
-    assert values(totals, "transactions", "credits", "debits", "day_total", by="balance_date") == [(1, 0, 0, 0), (3, 11, 3, 8)]
+    totals = stream.deliver(
+        [_payment(1, "2022-01-02", 10), _payment(2, "2022-01-02", -3), _payment(4, "2022-01-02", 1)]
+    )
+    assert values(
+        totals, "transactions", "credits", "debits", "day_total", by="balance_date"
+    ) == [(1, 0, 0, 0), (3, 11, 3, 8)]
 
 
 def test_a_resent_event_counts_once_but_can_win_a_tie(spark, tmp_path):
@@ -66,7 +70,14 @@ def test_a_resent_event_counts_once_but_can_win_a_tie(spark, tmp_path):
 
 
 def test_a_resent_record_alerts_once(spark, tmp_path):
-    record = {"seq_no": 1, "t_id": 7, "t_qty": 2, "t_trade_price": Decimal(10), "t_comm": Decimal("20.01"), "t_chrg": Decimal(20)}
+    record = {
+        "seq_no": 1,
+        "t_id": 7,
+        "t_qty": 2,
+        "t_trade_price": Decimal(10),
+        "t_comm": Decimal("20.01"),
+        "t_chrg": Decimal(20),
+    }
     stream = Stream(spark, tmp_path, stateful.log_trade_alerts, "trade_alerts", "trades")
     stream.deliver([record, {**record, "seq_no": 2, "t_trade_price": None}])
     alerts = stream.deliver([record, {**record, "seq_no": 3}])
@@ -87,15 +98,21 @@ def test_holdings_and_trades_meet_whichever_comes_first(spark, tmp_path):
 
 
 def test_updates_and_departures_reach_accounts_of_earlier_deliveries(spark, tmp_path):
-    def action(number: int, kind: str, customer: int, account: int | None, broker: int | None = None, body: str | None = None):
+    def action(
+        number: int, kind: str, customer: int, account: int | None, broker: int | None = None, body: str | None = None
+    ):
         return (number, kind, moment(f"2022-01-{number:02}"), customer, account, broker, body)
 
     job = partial(merges.keep_account_versions, brokers=frame(spark, "broker_id bigint, sk_broker_id bigint", [(5, 0)]))
     stream = Stream(spark, tmp_path, job, "account_versions", "customer_actions")
-    stream.deliver([action(1, "NEW", 1, 10, 5, '<Customer><Account CA_TAX_ST="2"/></Customer>'), action(2, "NEW", 2, 20, 6)])
+    stream.deliver(
+        [action(1, "NEW", 1, 10, 5, '<Customer><Account CA_TAX_ST="2"/></Customer>'), action(2, "NEW", 2, 20, 6)]
+    )
     stream.deliver([action(3, "UPDACCT", 2, 10)])
     versions = stream.deliver([action(5, "ADDACCT", 1, 11), action(4, "INACT", 1, None)])
-    assert values(versions, "account_id", "version", "customer_id", "broker_id", "tax_status", "status", "is_current") == [
+    assert values(
+        versions, "account_id", "version", "customer_id", "broker_id", "tax_status", "status", "is_current"
+    ) == [
         (10, 1, 1, 5, 2, "ACTIVE", False),
         (10, 2, 1, 5, 2, "ACTIVE", False),
         (10, 3, 1, 5, 2, "INACTIVE", True),
@@ -109,7 +126,9 @@ def test_a_cancel_removes_watches_even_if_it_arrives_first(spark, tmp_path):
         return (1, symbol, moment(f"2022-01-{seq_no:02}"), action, 1, None, seq_no)
 
     stream = Stream(spark, tmp_path, merges.keep_open_watches, "open_watches", "watch_history")
-    assert values(stream.deliver([event(5, "A", "CNCL"), event(1, "B", "ACTV"), event(7, "A", "ACTV")]), "symbol") == ["A", "B"]
+    assert values(
+        stream.deliver([event(5, "A", "CNCL"), event(1, "B", "ACTV"), event(7, "A", "ACTV")]), "symbol"
+    ) == ["A", "B"]
     pairs = stream.deliver([event(4, "A", "ACTV"), event(6, "A", "ACTV"), event(7, "A", "ACTV"), event(2, "B", "CNCL")])
     assert values(pairs, "symbol", "open_watches", "watching_since") == [("A", 2, moment("2022-01-06"))]
 

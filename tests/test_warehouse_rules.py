@@ -27,13 +27,17 @@ def no_dates(spark):
 
 def test_absent_inherits_empty_clears_and_a_value_sets(spark):
     emails = ["<C_PRIM_EMAIL>a</C_PRIM_EMAIL>", "", "<C_PRIM_EMAIL/>", "", "<C_PRIM_EMAIL>b</C_PRIM_EMAIL>"]
-    actions = _actions(spark, *(("UPDCUST", None, f"<Customer><ContactInfo>{sent}</ContactInfo></Customer>") for sent in emails))
+    actions = _actions(
+        spark, *(("UPDCUST", None, f"<Customer><ContactInfo>{sent}</ContactInfo></Customer>") for sent in emails)
+    )
     assert values(customers.customer_versions(actions), "email1", by="version") == ["a", "a", None, None, "b"]
 
 
 def test_an_update_does_not_bring_a_customer_back(spark):
     actions = _actions(spark, *((kind, None, None) for kind in ("UPDCUST", "NEW", "INACT", "UPDCUST")))
-    assert values(customers.customer_versions(actions, ()), "status", by="version") == [None, "ACTIVE", "INACTIVE", "INACTIVE"]
+    assert values(
+        customers.customer_versions(actions, ()), "status", by="version"
+    ) == [None, "ACTIVE", "INACTIVE", "INACTIVE"]
 
 
 def test_a_departure_closes_the_accounts_opened_before_it(spark):
@@ -47,7 +51,9 @@ def test_an_account_version_points_at_the_first_owner_version_that_outlasts_it(s
     actions = _actions(spark, ("NEW", 1, None), ("UPDACCT", 1, None), ("UPDCUST", None, None), ("UPDACCT", 1, None))
     actions = derive(actions, action_ts="least(action_ts, TIMESTAMP_NTZ'2020-01-03 00:00:00')")
     brokers = frame(spark, "broker_id bigint, sk_broker_id bigint", [])
-    built = accounts.build_accounts(accounts.account_versions(actions), customers.customer_versions(actions, ()), brokers)
+    built = accounts.build_accounts(
+        accounts.account_versions(actions), customers.customer_versions(actions, ()), brokers
+    )
     assert values(built, "customer_version", by="version") == [1, 1, 2]
 
 
@@ -58,7 +64,12 @@ def test_a_balance_too_large_to_store_is_null_and_spoils_no_other(spark, no_date
     versions = accounts.account_versions(_actions(spark, ("NEW", 1, None)))
     linked = derive(versions, sk_account_id="0", sk_customer_id="0", customer_version="1")
     balances = cash.build_balances(frame(spark, "cash_transactions", transactions), linked, no_dates)
-    assert values(balances, "day_total", "cash", by="balance_date") == [(most, most), (None, None), (-most, None), (-most, most)]
+    assert values(balances, "day_total", "cash", by="balance_date") == [
+        (most, most),
+        (None, None),
+        (-most, None),
+        (-most, most),
+    ]
 
 
 @pytest.mark.parametrize(("company", "expected"), [("sk_company_id", Decimal("1.50")), ("company_id", Decimal("2.50"))])
@@ -66,7 +77,12 @@ def test_trailing_earnings_cover_the_four_quarters_before(spark, company, expect
     filings = frame(
         spark,
         "company_id int, sk_company_id int, fi_year int, fi_quarter int, basic_eps decimal(10,2)",
-        [(1, 10, 2015, 1, Decimal(7)), (1, 10, 2015, 2, Decimal(1)), (1, 11, 2016, 1, Decimal("1.5")), (1, 11, 2016, 2, Decimal(9))],
+        [
+            (1, 10, 2015, 1, Decimal(7)),
+            (1, 10, 2015, 2, Decimal(1)),
+            (1, 11, 2016, 1, Decimal("1.5")),
+            (1, 11, 2016, 2, Decimal(9)),
+        ],
     )
     quote = frame(spark, "company_id int, sk_company_id int, quote_date date", [(1, 11, day("2016-05-02"))])
     assert values(market.join_trailing_eps(quote, filings, company), "trailing_eps") == [expected]
