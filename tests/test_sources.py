@@ -77,7 +77,8 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
 
 
 def test_quoted_files_keep_text_as_it_is(spark, tmp_path):
-    text = '\ufeff1,NA,,\r\n2, 007 ,,\r\n3,"a, ""b""",-1.50,2021-03-14 02:30:00.25\r\n4,"",,\r\n5,,,\r\n6,#c\\,"",""\r\n'
+    text = '\ufeff1,NA,,\r\n2, 007 ,,\r\n3,"a, ""b""",-1.50,2021-03-14 02:30:00.25\r\n'
+    text += '4,"",,\r\n5,,,\r\n6,#c\\,"",""\r\n'
     records, rejects = read_delimited(spark, [_file(tmp_path, "a.csv", text)], DelimitedFeed("a.csv", COLUMNS, ("id",)))
     assert values(records, "name", by="id") == ["NA", " 007 ", 'a, "b"', "", None, "#c\\"]
     assert values(records.where("id = 3"), "amount", "at") == [(Decimal("-1.50"), moment("2021-03-14 02:30:00.25"))]
