@@ -10,16 +10,13 @@ from tallyhouse.analytics import cash, market, people, portfolio, trading, watch
 from tallyhouse.functions.people import MATCH_COLUMNS
 from tallyhouse.operators.relational import project
 from tallyhouse.plans import replay
-from tallyhouse.plans.trial import trial_load
 from tallyhouse.sources.feeds import HISTORICAL_BATCH
 from tallyhouse.sources.staged import StagedFeeds
 from tallyhouse.storage.scratch import materialize
-from tallyhouse.storage.store import Snapshot
 from tallyhouse.warehouse.accounts import account_versions, join_brokers
 from tallyhouse.warehouse.brokers import list_brokers
-from tallyhouse.warehouse.companies import build_financials, company_versions
+from tallyhouse.warehouse.companies import build_financials, company_versions, security_versions
 from tallyhouse.warehouse.customers import customer_versions
-from tallyhouse.warehouse.static import build_static_table
 
 
 def continuous_cash_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +60,7 @@ def trailing_eps_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How companies moved between credit ratings in each calendar year up to the first batch."""
     feeds = StagedFeeds(spark, data_dir)
-    calendar = project(build_static_table(feeds["static_lines"], "dim_date"), year="year(date_value)")
+    calendar = project(replay.static_table(feeds, "dim_date"), year="year(date_value)")
     years = calendar.where(f"year <= {feeds.dates[HISTORICAL_BATCH].year}").distinct().collect()
     return market.rating_moves(company_versions(feeds["finwire_lines"]), [row.year for row in years])
 
@@ -87,16 +84,18 @@ def approx_trade_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def broker_commission_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brokers by commission per quarter, crediting the one who had the account at the time."""
-    warehouse = trial_load(spark, data_dir, "dim_trade", all_batches=True)
-    return trading.rank_brokers(_completed_trades(warehouse), warehouse.read("dim_broker"))
+    feeds = StagedFeeds(spark, data_dir)
+    completed = _completed(feeds, replay.trades_with_accounts(feeds))
+    return trading.rank_brokers(completed, list_brokers(feeds["hr_employees"]))
 
 
 def industry_turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading by fiscal year, sector and industry, with subtotals."""
-    warehouse = trial_load(spark, data_dir, "dim_trade", "industry", all_batches=True)
-    return trading.turnover_by_industry(
-        _completed_trades(warehouse), warehouse.read("dim_company"), warehouse.read("industry")
-    )
+    feeds = StagedFeeds(spark, data_dir)
+    companies = materialize(company_versions(feeds["finwire_lines"]))
+    securities = materialize(security_versions(feeds["finwire_lines"], companies))
+    completed = _completed(feeds, replay.trades_with_companies(feeds, securities))
+    return trading.turnover_by_industry(completed, companies, replay.static_table(feeds, "industry"))
 
 
 def portfolio_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +118,7 @@ def customer_wealth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         replay.account_history(feeds),
         feeds["cash_transactions"],
         portfolio_valuation(spark, data_dir),
-        trial_load(spark, data_dir, "fact_watches", all_batches=True).read("fact_watches"),
+        replay.final_watches(feeds),
     )
 
 
@@ -168,5 +167,6 @@ def management_chain_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.chains_of_command(StagedFeeds(spark, data_dir)["hr_employees"])
 
 
-def _completed_trades(warehouse: Snapshot) -> DataFrame:
-    return trading.closed_as_completed(*map(warehouse.read, ("dim_trade", "status_type", "dim_date")))
+def _completed(feeds: StagedFeeds, trades: DataFrame) -> DataFrame:
+    statuses, dates = replay.static_table(feeds, "status_type"), replay.static_table(feeds, "dim_date")
+    return trading.closed_as_completed(trades, statuses, dates)

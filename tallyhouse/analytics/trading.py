@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.market import usable_closes
 from tallyhouse.functions.dates import day_of, whole_seconds
 from tallyhouse.operators.joins import asof_join, decode
-from tallyhouse.operators.relational import aggregate, derive, project
+from tallyhouse.operators.relational import aggregate, derive, project, union_all
 from tallyhouse.operators.scan import previous, scan, with_rank
 from tallyhouse.operators.sizing import shared
 from tallyhouse.sources.feeds import DELIVERY_ORDER, HISTORICAL_BATCH
@@ -137,7 +137,8 @@ def turnover_by_industry(completed: DataFrame, companies: DataFrame, industries:
         "turnover": "CAST(sum(turnover) AS decimal(28,2))",
         "charges": "CAST(sum(charges) AS decimal(28,2))",
     }
-    totals = per_account.rollup(*levels).agg(
+    # A row that counts for nothing brings about the grand total even when there are no trades.
+    totals = union_all([per_account, completed.sparkSession.sql("SELECT 0L AS trades")]).rollup(*levels).agg(
         F.expr("bit_count(grouping_id()) AS level"), *(F.expr(f"{total} AS {name}") for name, total in measures.items())
     )
-    return project(totals, "level", *levels, *measures)
+    return project(totals.where(f"trade_count > 0 OR level = {len(levels)}"), "level", *levels, *measures)

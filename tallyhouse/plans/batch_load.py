@@ -16,7 +16,7 @@ from tallyhouse.quality import alerts, constraints
 from tallyhouse.session import start_in_background
 from tallyhouse.sources.feeds import Batch
 from tallyhouse.storage.store import Draft
-from tallyhouse.warehouse import customers, holdings, messages
+from tallyhouse.warehouse import customers, holdings, messages, prospects
 from tallyhouse.warehouse.tables import OPERATIONS_TABLES, TABLES
 from tallyhouse.warehouse.trades import TradeLookups
 
@@ -28,8 +28,8 @@ MARKERS = ("start_marker", "end_marker")
 class LoadOptions:
     """How to load.
 
-    ``steps`` limits a trial load to the named steps and what they need. Dimensions that such a load
-    needs only for their keys are stored in outline, without their costly attributes.
+    ``steps`` limits a trial load to the named steps and what they need. Tables that such a load
+    only needs are stored in outline, without the columns that are costly to fill.
     ``strict`` fails a batch that breaks a constraint, instead of only reporting it.
     ``on_written`` is called with the batch number and the step after every write.
     The last three choose between readings of the business rules; see ``cash``, ``holdings`` and
@@ -103,7 +103,17 @@ class BatchLoad:
         """The attributes that this load needs the customer dimension to have."""
         if self.wants("dim_customer"):
             return customers.ATTRIBUTES
-        return MATCH_COLUMNS if self.wants("prospect", "prospect_counts") else ()
+        return MATCH_COLUMNS if self.wants("prospect") else ()
+
+    def customer_rows(self, versions: DataFrame) -> DataFrame:
+        if not self.wants("dim_customer"):
+            return versions
+        return customers.enrich_customers(versions, *self.tables("tax_rate"), self.feed("prospects"))
+
+    def prospect_rows(self, people: DataFrame) -> DataFrame:
+        if not self.wants("prospect"):
+            return people
+        return prospects.build_prospects(people, *self.tables("dim_customer", "dim_date"), self.batch.date)
 
     def start_marker(self) -> DataFrame:
         return messages.batch_marker(self.spark, "start")
@@ -116,7 +126,11 @@ class BatchLoad:
         return holdings.build_holdings(changes, trades, priced_by=self.options.holdings_priced_by)
 
     def earnings_alerts(self) -> DataFrame:
-        raised = alerts.raise_alerts(self.written("fact_market_history"), alerts.QUOTE_ALERTS)
+        if self.wants("fact_market_history"):
+            raised = alerts.raise_alerts(self.written("fact_market_history"), alerts.QUOTE_ALERTS)
+        else:
+            lookups = self.tables("dim_security", "financial")
+            raised = alerts.explain_missing_earnings(self.feed("daily_market"), *lookups)
         return messages.logged_alerts("FactMarketHistory", raised)
 
     def load_checks(self) -> DataFrame:

@@ -70,9 +70,7 @@ class HistoricalLoad(BatchLoad):
 
     def dim_customer(self) -> DataFrame:
         versions = customers.customer_versions(self.feed("customer_actions"), self.customer_attributes())
-        if not self.wants("dim_customer"):
-            return versions
-        return customers.enrich_customers(versions, *self.tables("tax_rate"), self.feed("prospects"))
+        return self.customer_rows(versions)
 
     def dim_account(self) -> DataFrame:
         lookups = self.tables("dim_customer", "dim_broker")
@@ -83,8 +81,7 @@ class HistoricalLoad(BatchLoad):
         return trades.build_trades(self.feed("trades"), self.feed("trade_history"), self.trade_lookups())
 
     def prospect(self) -> DataFrame:
-        lookups = self.tables("dim_customer", "dim_date")
-        return prospects.build_prospects(self.feed("prospects"), *lookups, self.batch.date)
+        return self.prospect_rows(prospects.first_prospects(self.feed("prospects")))
 
     def fact_cash_balances(self) -> DataFrame:
         transactions, lookups = self.feed("cash_transactions"), self.tables("dim_account", "dim_date")

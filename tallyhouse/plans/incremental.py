@@ -25,13 +25,8 @@ class IncrementalLoad(BatchLoad):
     TABLE_STEPS = tuple(name for name in CHANGING_TABLES if name != MESSAGE_LOG)
 
     def dim_customer(self) -> DataFrame:
-        def enrich(versions: DataFrame) -> DataFrame:
-            if not self.wants("dim_customer"):
-                return versions
-            return customers.enrich_customers(versions, *self.tables("tax_rate"), self.feed("prospects"))
-
         updates = customers.customer_updates(self.feed("customer_changes"), self.batch.date, self.customer_attributes())
-        return self._merge_versions("dim_customer", "customer_id", updates, enrich)
+        return self._merge_versions("dim_customer", "customer_id", updates, self.customer_rows)
 
     def dim_account(self) -> DataFrame:
         lookups = self.tables("dim_customer", "dim_broker")
@@ -45,8 +40,8 @@ class IncrementalLoad(BatchLoad):
         return trades.upsert_trades(self.stored("dim_trade"), events, lookups)
 
     def prospect(self) -> DataFrame:
-        listed, lookups = self.feed("prospects"), self.tables("dim_customer", "dim_date")
-        return prospects.upsert_prospects(self.stored("prospect"), listed, *lookups, self.batch.date)
+        listed = self.feed("prospects")
+        return self.prospect_rows(prospects.changed_prospects(self.stored("prospect"), listed))
 
     def fact_cash_balances(self) -> DataFrame:
         transactions, lookups = self.feed("cash_transactions"), self.tables("dim_account", "dim_date")

@@ -9,17 +9,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of
-from tallyhouse.operators.relational import aggregate, derive, project, union_all
+from tallyhouse.operators.joins import decode
+from tallyhouse.operators.relational import aggregate, derive, latest_per_key, project, struct_of, union_all
 from tallyhouse.operators.rolling import YEAR_OF_DAYS, with_trailing_extremes
-from tallyhouse.operators.versions import build_history
+from tallyhouse.operators.scan import following, scan
+from tallyhouse.operators.sizing import shared
+from tallyhouse.operators.versions import build_history, join_in_force
 from tallyhouse.sources.feeds import DELIVERY_ORDER, HISTORICAL_BATCH
 from tallyhouse.sources.staged import StagedFeeds
-from tallyhouse.warehouse.accounts import IS_ACCOUNT_ACTION, account_updates, account_versions
+from tallyhouse.storage.scratch import materialize
+from tallyhouse.warehouse.accounts import IS_ACCOUNT_ACTION, account_updates, account_versions, join_brokers
+from tallyhouse.warehouse.brokers import list_brokers
 from tallyhouse.warehouse.companies import security_changes
 from tallyhouse.warehouse.customers import IS_CUSTOMER_ACTION, customer_updates, customer_versions
 from tallyhouse.warehouse.market import SYMBOL_DAY, named_quotes
+from tallyhouse.warehouse.static import build_static_table, with_date_keys
+from tallyhouse.warehouse.trades import first_states, states_after
+
+
+def static_table(feeds: StagedFeeds, name: str) -> DataFrame:
+    """The calendar, the clock or a code table."""
+    return build_static_table(feeds["static_lines"], name)
 
 
 def customer_history(feeds: StagedFeeds, attributes: Sequence[str] = ()) -> DataFrame:
@@ -34,27 +47,45 @@ def account_history(feeds: StagedFeeds) -> DataFrame:
     return _followed_by(account_versions(feeds["customer_actions"], described=False), updates, "account_id")
 
 
-def dimension_changes(feeds: StagedFeeds) -> dict[str, DataFrame]:
-    """The member and ``effective_date`` of every account, customer and security version, by key column."""
-
-    def changes(key: str, column: str, is_own_action: str, feed: str) -> DataFrame:
-        first = project(feeds["customer_actions"].where(is_own_action), column, effective_date=day_of("action_ts"))
-        later = project(feeds.dated(feed), column, effective_date="batch_date")
-        return first.unionByName(later).withColumnRenamed(column, key)
-
+def dimension_members(feeds: StagedFeeds) -> dict[str, DataFrame]:
+    """The accounts, customers, symbols and trades that the dimensions hold, each as a single column."""
+    actions = feeds["customer_actions"]
+    records = project(feeds["trades"], "t_id", "batch_no")
+    history = project(feeds["trade_history"], "line_no", t_id="th_t_id")
+    trades = aggregate(union_all([records, history]), ["t_id"], last_batch="max(batch_no)", lines="count(line_no)")
+    is_loaded = f"last_batch > {HISTORICAL_BATCH} OR last_batch = {HISTORICAL_BATCH} AND lines > 0"
     return {
-        "account_id": changes("account_id", "ca_id", IS_ACCOUNT_ACTION, "account_changes"),
-        "customer_id": changes("customer_id", "c_id", IS_CUSTOMER_ACTION, "customer_changes"),
-        "symbol": project(security_changes(feeds["finwire_lines"]), "symbol", "effective_date"),
+        "account_id": project(union_all([actions.where(IS_ACCOUNT_ACTION), feeds["account_changes"]]), "ca_id"),
+        "customer_id": project(union_all([actions.where(IS_CUSTOMER_ACTION), feeds["customer_changes"]]), "c_id"),
+        "symbol": project(security_changes(feeds["finwire_lines"]), "symbol"),
+        "trade_id": project(trades.where(is_loaded), "t_id"),
     }
 
 
-def loaded_trades(feeds: StagedFeeds) -> DataFrame:
-    """The ``trade_id`` of every trade that has a status history or an event in a later batch."""
-    records = project(feeds["trades"], "batch_no", trade_id="t_id")
-    history = project(feeds["trade_history"], "line_no", trade_id="th_t_id")
-    seen = aggregate(union_all([records, history]), ["trade_id"], last_batch="max(batch_no)", lines="count(line_no)")
-    return seen.where(f"last_batch > {HISTORICAL_BATCH} OR last_batch = {HISTORICAL_BATCH} AND lines > 0")
+def trades_with_accounts(feeds: StagedFeeds) -> DataFrame:
+    """The final state of every trade, with the ``customer_id`` and ``broker_id`` that it was stored with."""
+    first = materialize(account_versions(feeds["customer_actions"], described=False))
+    updates = account_updates(feeds.dated("account_changes"))
+    trades = _final_trades(feeds, first, updates, "account_id", ["customer_id", "broker_id"])
+    return join_brokers(trades, list_brokers(feeds["hr_employees"]))
+
+
+def trades_with_companies(feeds: StagedFeeds, securities: DataFrame) -> DataFrame:
+    """The final state of every trade, with the ``sk_company_id`` that it was stored with."""
+    return _final_trades(feeds, securities, None, "symbol", ["sk_company_id"])
+
+
+def final_watches(feeds: StagedFeeds) -> DataFrame:
+    """Every watch, with the date key of the first cancel to follow it in the first batch that has one."""
+    events = feeds["watch_history"].where("w_action IN ('ACTV', 'CNCL')")
+    cancels = {f"cancel_{n}": following(f"if(w_action = 'CNCL' AND batch_no = {n}, w_dts, NULL)") for n in feeds.dates}
+    watches = project(
+        scan(events, ["w_c_id", "w_s_symb"], ["w_dts", "seq_no"], **cancels).where("w_action = 'ACTV'"),
+        customer_id="w_c_id",
+        symbol="w_s_symb",
+        removed_at=f"coalesce({', '.join(f'if(batch_no <= {n}, cancel_{n}, NULL)' for n in feeds.dates)})",
+    )
+    return with_date_keys(watches, static_table(feeds, "dim_date"), removed_date_key=day_of("removed_at"))
 
 
 def stored_yearly_ranges(feeds: StagedFeeds) -> DataFrame:
@@ -79,6 +110,41 @@ def stored_yearly_ranges(feeds: StagedFeeds) -> DataFrame:
     return project(ranges, "series.*", "quote_date", high_52w="trailing_high", low_52w="trailing_low")
 
 
+def _final_trades(
+    feeds: StagedFeeds, history: DataFrame, updates: DataFrame | None, key: str, links: Sequence[str]
+) -> DataFrame:
+    """Link each trade as the batch that first stored it does, then let the later batches update it."""
+    records = feeds["trades"]
+    first = first_states(records.where(f"batch_no = {HISTORICAL_BATCH}"), feeds["trade_history"])
+    later = states_after(records.where(f"batch_no > {HISTORICAL_BATCH}"))
+
+    versions = project(history.where("is_current"), key, *links, batch_no=str(HISTORICAL_BATCH), seq_no="0L")
+    if updates is not None:
+        versions = versions.unionByName(project(updates, *versions.columns))
+    current = project(
+        latest_per_key(versions, [key, "batch_no"], ["seq_no"]),
+        *links,
+        _member=key,
+        _from="batch_no",
+        _until=f"lead(batch_no) OVER (PARTITION BY {key} ORDER BY batch_no)",
+    )
+    then_current = F.expr(f"{key} = _member AND _from <= first_batch_no AND coalesce(first_batch_no < _until, true)")
+    states = [
+        join_in_force(first, history, key, "first_day", *links),
+        later.join(shared(current), then_current, "left"),
+    ]
+    merged = aggregate(
+        union_all(states),
+        ["trade_id"],
+        _fixed=f"min_by({struct_of(['account_id', *links])}, batch_no)",
+        _state="max_by(struct(status_code, quantity, trade_price, fee, commission), batch_no)",
+        closed_at="max_by(closed_at, batch_no) FILTER (WHERE closed_at IS NOT NULL)",
+    )
+    trades = project(merged, "trade_id", "closed_at", "_fixed.*", "_state.*")
+    trades = decode(trades, "status_code", static_table(feeds, "status_type"), status="name")
+    return with_date_keys(trades, static_table(feeds, "dim_date"), close_date_key=day_of("closed_at"))
+
+
 def _followed_by(first_versions: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     first = derive(first_versions, batch_no=str(HISTORICAL_BATCH), seq_no="action_no").selectExpr(*updates.columns)
     return build_history(first.unionByName(updates), key, DELIVERY_ORDER)

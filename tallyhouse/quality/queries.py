@@ -12,7 +12,7 @@ from tallyhouse.quality import alerts, audit, constraints, integrity, profile, t
 from tallyhouse.sources.feeds import FACT_FEEDS, HISTORICAL_BATCH
 from tallyhouse.sources.staged import StagedFeeds
 from tallyhouse.warehouse import companies
-from tallyhouse.warehouse.static import build_audit, build_static_table
+from tallyhouse.warehouse.static import build_audit
 
 _FIRST_BATCH = f"batch_no = {HISTORICAL_BATCH}"
 _LATER_BATCHES = f"batch_no > {HISTORICAL_BATCH}"
@@ -83,19 +83,19 @@ def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts, customers, symbols and trades that the feeds name but no dimension ever holds."""
     feeds = StagedFeeds(spark, data_dir)
-    members = {**replay.dimension_changes(feeds), "trade_id": replay.loaded_trades(feeds)}
-    return union_all(
-        integrity.dangling_values(project(known, key), _feeds_naming(feeds, key)) for key, known in members.items()
-    )
+    members = replay.dimension_members(feeds)
+    return union_all(integrity.dangling_values(known, _feeds_naming(feeds, key)) for key, known in members.items())
 
 
 def early_arriving_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts, customers and symbols that the feeds name on days before their first version."""
     feeds = StagedFeeds(spark, data_dir)
-    return union_all(
-        timeliness.early_arrivals(changes, key, _feeds_naming(feeds, key))
-        for key, changes in replay.dimension_changes(feeds).items()
-    )
+    histories = {
+        "account_id": replay.account_history(feeds),
+        "customer_id": replay.customer_history(feeds),
+        "symbol": companies.security_changes(feeds["finwire_lines"]),
+    }
+    return union_all(timeliness.early_arrivals(rows, key, _feeds_naming(feeds, key)) for key, rows in histories.items())
 
 
 def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def holding_chain_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_settlement_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the cash of each completed trade came on time, late or not at all."""
     feeds = StagedFeeds(spark, data_dir)
-    trade_types = build_static_table(feeds["static_lines"], "trade_type")
+    trade_types = replay.static_table(feeds, "trade_type")
     return integrity.match_settlements(feeds["trades"], feeds["cash_transactions"], trade_types)
 
 

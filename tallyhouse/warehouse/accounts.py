@@ -112,8 +112,8 @@ def link_to_current_owners(versions: DataFrame, customers: DataFrame, brokers: D
 
 def join_brokers(versions: DataFrame, brokers: DataFrame) -> DataFrame:
     """Add ``sk_broker_id``, and clear a ``broker_id`` that names someone who is not a broker."""
-    joined = versions.join(project(brokers, "broker_id", "sk_broker_id"), "broker_id", "left")
-    return derive(joined, broker_id="if(sk_broker_id IS NULL, NULL, broker_id)")
+    joined = versions.join(project(brokers, "broker_id", "sk_broker_id", _listed="broker_id"), "broker_id", "left")
+    return derive(joined, broker_id="_listed").drop("_listed")
 
 
 def _join_outlasting_owner(versions: DataFrame, customers: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def continue_market_history(
 ) -> DataFrame:
     """One row per quote of a later batch, tied to the current security version.
 
-    The 52-week range takes in the stored daily prices, of which only the last year is read.
+    The 52-week range takes in the stored daily prices, of which only the last year is shuffled.
     """
     quotes = named_quotes(feed)
     horizon = aggregate(quotes, [], horizon=f"min(quote_date) - {YEAR_OF_DAYS}").scalar()

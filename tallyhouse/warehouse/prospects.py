@@ -39,30 +39,24 @@ def flag_customers(prospects: DataFrame, customers: DataFrame) -> DataFrame:
     return derive(prospects.join(shared(active), "match_key", "left"), is_customer="is_customer IS NOT NULL")
 
 
-def build_prospects(listed: DataFrame, customers: DataFrame, dates: DataFrame, day: datetime.date) -> DataFrame:
-    """The prospect table from the first list, recorded on ``day``."""
-    return _record(derive(distinct_prospects(listed), change_class="'new'"), customers, dates, day)
-
-
-def upsert_prospects(
-    stored: DataFrame,
-    listed: DataFrame,
-    customers: DataFrame,
-    dates: DataFrame,
-    day: datetime.date,
-    compared: Sequence[str] = COMPARED_COLUMNS,
-) -> DataFrame:
-    """The rows that a new list inserts or replaces. People it omits or repeats unchanged stay as stored."""
+def first_prospects(listed: DataFrame) -> DataFrame:
+    """The people on the first list, who are all new."""
+    return derive(distinct_prospects(listed), change_class="'new'")
+
+
+def changed_prospects(stored: DataFrame, listed: DataFrame, compared: Sequence[str] = COMPARED_COLUMNS) -> DataFrame:
+    """The people whom a later list adds or changes. Those it omits or repeats unchanged stay as stored."""
     classified = classify_changes(distinct_prospects(listed), stored, "agency_id", compared)
-    return _record(classified.where("change_class <> 'unchanged'"), customers, dates, day)
+    return classified.where("change_class <> 'unchanged'")
+
+
+def build_prospects(prospects: DataFrame, customers: DataFrame, dates: DataFrame, day: datetime.date) -> DataFrame:
+    """New and changed prospects as rows of the prospect table, matched and recorded on ``day``."""
+    day_key = project(dates.where(f"date_value = DATE'{day}'"), "sk_date_id").scalar()
+    return flag_customers(prospects, customers).withColumns({"record_date_key": day_key, "update_date_key": day_key})
 
 
 def classify_lists(listed: DataFrame, compared: Sequence[str] = COMPARED_COLUMNS) -> DataFrame:
     """Compare each prospect of several lists with their row in the latest earlier list that has one."""
     before = f"lag({struct_of(compared)}) OVER (PARTITION BY agency_id ORDER BY batch_no)"
     return classify_against(derive(distinct_prospects(listed), _before=before), "_before", compared)
-
-
-def _record(prospects: DataFrame, customers: DataFrame, dates: DataFrame, day: datetime.date) -> DataFrame:
-    day_key = project(dates.where(f"date_value = DATE'{day}'"), "sk_date_id").scalar()
-    return flag_customers(prospects, customers).withColumns({"record_date_key": day_key, "update_date_key": day_key})

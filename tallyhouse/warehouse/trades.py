@@ -72,8 +72,8 @@ def completed_trades(records: DataFrame, *columns: str) -> DataFrame:
     return latest.where("t_st_id = 'CMPT' AND t_trade_price IS NOT NULL")
 
 
-def build_trades(records: DataFrame, history: DataFrame, lookups: TradeLookups) -> DataFrame:
-    """One row per trade that has a status history, with the dimension versions of its first day.
+def first_states(records: DataFrame, history: DataFrame) -> DataFrame:
+    """One row per trade of the first batch that has a status history, with the times of its milestones.
 
     The history counts in file order, and of two records of one trade the first wins. It is reduced
     to one row per trade before it meets the records, whose type then picks the creation time.
@@ -91,11 +91,29 @@ def build_trades(records: DataFrame, history: DataFrame, lookups: TradeLookups)
         closed_at=last_time(closes_trade("th_st_id")),
     )
     renamed = project(records, "seq_no", *_STATE, trade_id="t_id", symbol="t_s_symb", account_id="t_ca_id")
-    trades = derive(
+    return derive(
         earliest_per_key(renamed, ["trade_id"], ["seq_no"]).join(milestones, "trade_id"),
         created_at=f"if(type_code IN {MARKET_ORDER_TYPES}, pending_or_submitted_at, pending_at)",
     )
-    trades = join_in_force(trades, lookups.dim_security, "symbol", "first_day", *SECURITY_LINK)
+
+
+def states_after(events: DataFrame) -> DataFrame:
+    """One row per trade in the events of later batches: the first names it, and the last gives its state."""
+    order = struct_of(DELIVERY_ORDER)
+    summed_up = aggregate(
+        events.withColumnRenamed("t_id", "trade_id"),
+        ["trade_id"],
+        _first=f"min_by(struct(t_s_symb AS symbol, t_ca_id AS account_id, batch_no AS first_batch_no), {order})",
+        _last=f"max_by({struct_of(_STATE)}, {order})",
+        created_at=f"max_by(t_dts, {order}) FILTER (WHERE {opens_trade('t_st_id', 't_tt_id')})",
+        closed_at=f"max_by(t_dts, {order}) FILTER (WHERE {closes_trade('t_st_id')})",
+    )
+    return project(summed_up, "trade_id", "created_at", "closed_at", "_first.*", "_last.*")
+
+
+def build_trades(records: DataFrame, history: DataFrame, lookups: TradeLookups) -> DataFrame:
+    """The trade dimension of the first batch, pointing at the dimension versions of each trade's first day."""
+    trades = join_in_force(first_states(records, history), lookups.dim_security, "symbol", "first_day", *SECURITY_LINK)
     trades = join_in_force(trades, lookups.dim_account, "account_id", "first_day", *_ACCOUNT_AND_BROKER_LINK)
     return _with_names_and_time_keys(trades, lookups)
 
@@ -103,20 +121,11 @@ def build_trades(records: DataFrame, history: DataFrame, lookups: TradeLookups)
 def upsert_trades(stored: DataFrame, events: DataFrame, lookups: TradeLookups) -> DataFrame:
     """The new state of every trade that a later batch has events for.
 
-    The last event gives the state, and a completing or cancelling one the close keys. A new trade
-    points at the current dimension versions; a stored one keeps what it pointed at.
+    A completing or cancelling event sets the close keys. A new trade points at the current
+    dimension versions; a stored one keeps what it pointed at.
     """
-    summed_up = aggregate(
-        events.withColumnRenamed("t_id", "trade_id"),
-        ["trade_id"],
-        _first="min_by(struct(t_s_symb AS symbol, t_ca_id AS account_id), seq_no)",
-        _last=f"max_by({struct_of(_STATE)}, seq_no)",
-        created_at=f"max_by(t_dts, seq_no) FILTER (WHERE {opens_trade('t_st_id', 't_tt_id')})",
-        closed_at=f"max_by(t_dts, seq_no) FILTER (WHERE {closes_trade('t_st_id')})",
-    )
-    trades = project(summed_up, "trade_id", "created_at", "closed_at", "_first.*", "_last.*")
     before = project(stored, "trade_id", _stored=struct_of([*_FIXED_ONCE_STORED, *_CLOSE_KEYS]))
-    trades = trades.join(before, "trade_id", "left")
+    trades = states_after(events).join(before, "trade_id", "left")
     trades = join_current(trades, lookups.dim_security, "symbol", *SECURITY_LINK)
     trades = join_current(trades, lookups.dim_account, "account_id", *_ACCOUNT_AND_BROKER_LINK)
     return derive(
