@@ -12,7 +12,7 @@ from tallyhouse.operators.relational import project
 from tallyhouse.plans import replay
 from tallyhouse.sources.feeds import HISTORICAL_BATCH
 from tallyhouse.sources.staged import StagedFeeds
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, scratch_folder
 from tallyhouse.warehouse.accounts import account_versions, join_brokers
 from tallyhouse.warehouse.brokers import list_brokers
 from tallyhouse.warehouse.companies import build_financials, company_versions, security_versions
@@ -29,10 +29,12 @@ def account_monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return cash.monthly_statements(StagedFeeds(spark, data_dir)["cash_transactions"])
 
 
-def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_accounts(spark: SparkSession, data_dir: str, sketch_dir: str | None = None) -> DataFrame:
     """Estimated active accounts per month, year and overall, from one stored sketch per month."""
+    sketch_dir = sketch_dir or f"{scratch_folder(spark, 'sketches')}/monthly"
     sketches = cash.monthly_activity_sketches(StagedFeeds(spark, data_dir)["cash_transactions"])
-    return cash.active_accounts(materialize(sketches))
+    sketches.write.parquet(sketch_dir)
+    return cash.active_accounts(spark.read.schema(sketches.schema).parquet(sketch_dir))
 
 
 def restated_52_week_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def watched_together(events: DataFrame, count: int = 5, min_shared: int = 2) ->
     """For each symbol, the ``count`` others whose watchers overlap most with its own."""
     similar = most_similar_items(watched_pairs(events).toDF("user", "item"), count, min_shared)
     return similar.selectExpr(
-        "item AS symbol", "position", "other AS other_symbol", "shared AS shared_watchers", "similarity"
+        "item AS symbol", "position", "other AS other_symbol", "in_common AS shared_watchers", "similarity"
     )
 
 

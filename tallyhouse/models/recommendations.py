@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.keys import with_gapless_keys
 from tallyhouse.operators.relational import aggregate, derive, project, repeat_numbered, top_per_key, union_all
 from tallyhouse.operators.similarity import most_similar_items
+from tallyhouse.operators.sizing import spread
 from tallyhouse.session import run_side_by_side
 from tallyhouse.storage.scratch import materialize, materialize_counting
 from tallyhouse.warehouse.watches import WATCH_KEY
@@ -40,8 +41,8 @@ class Recommender:
 
     def recommend(self) -> DataFrame:
         """Each customer's best ``count`` symbols among those they do not watch yet."""
-        shares = project(self.neighbours, "other", symbol="item", share=f"shared / (users + {_PRIOR_WATCHERS})")
-        votes = project(self.pairs.join(shares, "symbol"), "customer_id", "share", symbol="other")
+        shares = project(self.neighbours, "other", symbol="item", share=f"in_common / (users + {_PRIOR_WATCHERS})")
+        votes = project(spread(self.pairs).join(shares, "symbol"), "customer_id", "share", symbol="other")
         candidates = aggregate(
             union_all([votes, self._popular().drop("place"), derive(self.pairs, is_watched="true")]),
             WATCH_KEY,

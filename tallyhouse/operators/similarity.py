@@ -6,12 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.relational import aggregate, derive, project, top_per_key, union_all
-from tallyhouse.operators.sizing import shared
-from tallyhouse.storage.scratch import materialize, materialize_counting
-
-# Users with more items than this are not expanded into pairs; nor are more users than this treated so.
-HEAVY_USER_ITEMS = 500
-_HEAVY_USERS = 256
+from tallyhouse.operators.sizing import shared, spread
+from tallyhouse.storage.scratch import materialize_counting
 
 
 def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -26,7 +22,7 @@ def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
         return project(texts, **{f"{side}_id": "xxhash64(text)", f"{side}_text": "text"})
 
     def variants(texts: DataFrame, side: str) -> DataFrame:
-        cuts = project(texts, "text", id="xxhash64(text)", cut="explode(sequence(0, length(text)))")
+        cuts = project(spread(texts), "text", id="xxhash64(text)", cut="explode(sequence(0, length(text)))")
         # Deleting any character of a run gives the same variant, so only the last of a run is tried.
         distinct_cuts = cuts.where("cut = 0 OR substring(text, cut, 1) <> substring(text, cut + 1, 1)")
         return project(
@@ -39,53 +35,60 @@ def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def most_similar_items(
-    choices: DataFrame, count: int, min_shared: int = 2, heavy_user_items: int = HEAVY_USER_ITEMS
+    choices: DataFrame, count: int, min_shared: int = 2, *, heavy_user_items: int = 500, heavy_users: int = 256
 ) -> DataFrame:
     """Each ``item``'s ``count`` most similar ``other`` items, by the Jaccard ``similarity`` of their users.
 
     ``choices`` holds distinct rows of ``user`` and ``item``. Items must have ``min_shared`` users
     in common, and ties go to the lower ``other``.
 
-    Counting shared users takes the square of each user's items, which a user who chose nearly
-    everything would make ruinous. Such heavy users are therefore not expanded. Each item carries
-    the set of its heavy users instead, which completes the count of the pairs that ordinary users
-    bring up, and ``_pairs_of_heavy_users`` supplies the few other pairs that could still rank.
+    Counting common users takes the square of each user's items, which a user who chose nearly
+    everything would make ruinous. The ``heavy_users`` largest of those with over ``heavy_user_items``
+    are therefore not expanded. Each item carries the set of its heavy users instead, which completes
+    the count of the pairs that the other users bring up, and ``_pairs_of_heavy_users`` supplies the
+    few further pairs that could still rank. Neither number changes the result.
     """
     choices = shared(choices)
     sizes = aggregate(choices, ["user"], items="count(*)").where(f"items > {heavy_user_items}")
-    heavy, any_heavy = materialize_counting(sizes.orderBy(F.desc("items"), "user").limit(_HEAVY_USERS))
+    heavy, heavy_count = materialize_counting(sizes.orderBy(F.desc("items"), "user").limit(heavy_users))
     marked = choices.join(project(heavy, "user", heavy_user="user").hint("broadcast"), "user", "left")
-    items = materialize(
-        aggregate(marked, ["item"], users="count(*)", heavy_users="array_sort(collect_list(heavy_user))")
-    )
+    items = shared(aggregate(marked, ["item"], users="count(*)", heavy_users="array_sort(collect_list(heavy_user))"))
 
     ordinary = project(marked.where("heavy_user IS NULL"), "user", "item")
-    together = ordinary.join(project(ordinary, "user", other="item"), "user").where("item < other")
-    counted = aggregate(together, ["item", "other"], shared="count(*)")
-    pairs = counted.selectExpr("stack(2, item, other, other, item) AS (item, other)", "shared")
-    if any_heavy:
-        pairs = aggregate(
-            union_all([pairs, _pairs_of_heavy_users(items, count, min_shared)]), ["item", "other"], shared="max(shared)"
-        )
+    if heavy_count < heavy_users:
+        pairs = _count_pairs(derive(ordinary, parts="1"))
     else:
-        pairs = pairs.where(f"shared >= {min_shared}")
+        sized = ordinary.join(shared(sizes), "user", "left")
+        pairs = _count_pairs(derive(sized, parts=f"coalesce(items div {heavy_user_items}, 1)"))
+    if heavy_count:
+        candidates = union_all([pairs, _pairs_of_heavy_users(items, count, min_shared)])
+        pairs = aggregate(candidates, ["item", "other"], in_common="max(in_common)")
 
     others = project(items, other="item", other_users="users", other_heavy_users="heavy_users")
     completed = derive(
-        pairs.join(items, "item").join(others, "other"),
-        shared="shared + size(array_intersect(heavy_users, other_heavy_users))",
+        pairs.where(f"in_common + {heavy_count} >= {min_shared}").join(items, "item").join(others, "other"),
+        in_common="in_common + size(array_intersect(heavy_users, other_heavy_users))",
     )
     scored = project(
-        completed.where(f"shared >= {min_shared}"),
+        completed.where(f"in_common >= {min_shared}"),
         "item",
         "users",
         "other",
-        "shared",
-        similarity="shared / (users + other_users - shared)",
+        "in_common",
+        similarity="in_common / (users + other_users - in_common)",
     )
     return top_per_key(scored, ["item"], "similarity DESC, other", count)
 
 
+def _count_pairs(choices: DataFrame) -> DataFrame:
+    """How many users two items have ``in_common``. Each user's pairs are made in ``parts`` separate pieces."""
+    left = project(spread(choices), "user", "item", part="explode(sequence(0, parts - 1))")
+    right = project(choices, "user", other="item", part="pmod(hash(item), parts)")
+    together = left.join(right, ["user", "part"]).where("item < other")
+    counted = aggregate(together, ["item", "other"], in_common="count(*)")
+    return counted.selectExpr("stack(2, item, other, other, item) AS (item, other)", "in_common")
+
+
 def _pairs_of_heavy_users(items: DataFrame, count: int, min_shared: int) -> DataFrame:
     """The pairs that may rank although only heavy users connect them.
 
@@ -95,7 +98,6 @@ def _pairs_of_heavy_users(items: DataFrame, count: int, min_shared: int) -> Data
     """
     eligible = items.where(f"size(heavy_users) >= {min_shared}")
     best = top_per_key(eligible, ["heavy_users"], "users, item", count + 1)
-    sides = project(eligible, "item", user="explode(heavy_users)"), project(
-        best, other="item", user="explode(heavy_users)"
-    )
-    return project(sides[0].join(sides[1], "user").where("item <> other"), "item", "other", shared="0L")
+    partners = project(best, other="item", user="explode(heavy_users)")
+    together = project(eligible, "item", user="explode(heavy_users)").join(partners, "user")
+    return project(together.where("item <> other"), "item", "other", in_common="0L")

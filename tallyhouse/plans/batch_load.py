@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from functools import partial
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.people import MATCH_COLUMNS
 from tallyhouse.operators.relational import conform, derive, union_all
@@ -64,6 +65,7 @@ class BatchLoad:
         self._previous = previous
         self._started: dict[str, Future[DataFrame]] = {}
         self._starting = Lock()
+        self._observed: dict[str, Observation] = {}
         self._failure: Exception | None = None
 
     def write_all(self) -> None:
@@ -80,7 +82,9 @@ class BatchLoad:
 
     def wants(self, *steps: str) -> bool:
         """Whether any of the steps was asked for, rather than only needed by another."""
-        return self.options.steps is None or any(step in self.options.steps for step in steps)
+        if self.options.steps is None or self.options.strict and "load_checks" in steps:
+            return True
+        return any(step in self.options.steps for step in steps)
 
     def written(self, step: str) -> DataFrame:
         """The rows that a step of this batch wrote."""
@@ -134,10 +138,13 @@ class BatchLoad:
         return messages.logged_alerts("FactMarketHistory", raised)
 
     def load_checks(self) -> DataFrame:
-        """Missing required values, failed lookups and repeated dimension keys in this batch's rows."""
+        """Missing required values, failed lookups and repeated dimension keys in this batch's rows.
+
+        The first two were counted while the tables were written, so only the keys are read again.
+        """
         written = {name: self.written(name) for name in self.TABLE_STEPS if self.wants(name)}
         dimensions = {name: rows for name, rows in written.items() if name.startswith("dim_")}
-        report = constraints.check_constraints(written)
+        report = constraints.report_observed(self.spark, {name: self._observed[name] for name in written})
         return union_all([report, constraints.check_unique_keys(dimensions)]) if dimensions else report
 
     def _writes_to(self, table: str) -> list[Future[DataFrame]]:
@@ -176,4 +183,7 @@ class BatchLoad:
             rows = derive(rows, batch_no=str(self.batch.number))
         columns = {column: kind for column, kind in table.stored.items() if self.wants(step) or column in rows.columns}
         rows = conform(rows, columns)
+        if step in self.TABLE_STEPS and self.wants(step) and self.wants("load_checks"):
+            self._observed[step] = Observation()
+            rows = rows.observe(self._observed[step], F.expr(constraints.violation_counts(step)))
         return self.draft.upsert(name, rows, table.key) if table.upserted else self.draft.append(name, rows)

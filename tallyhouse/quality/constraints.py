@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tallyhouse.operators.relational import aggregate, project, union_all
 from tallyhouse.warehouse.tables import TABLES
 
+_REPORT_COLUMNS = "table_name, column_name, rule, checked_rows, violations"
+
 
 class Constraint(NamedTuple):
     column: str
@@ -74,9 +76,24 @@ CONSTRAINTS = {
 }
 
 
+def violation_counts(table: str) -> str:
+    """The aggregate that counts a table's rows and then the violations of each of its constraints."""
+    counts = ["count(*)", *(f"count_if({constraint.broken_when})" for constraint in CONSTRAINTS[table])]
+    return f"array({', '.join(counts)}) AS counts"
+
+
 def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table, column and rule with its number of violations, from one pass over each table."""
-    return union_all(_count_violations(name, rows) for name, rows in tables.items())
+    return union_all(_report(name, rows.selectExpr(violation_counts(name))) for name, rows in tables.items())
+
+
+def report_observed(spark: SparkSession, observed: Mapping[str, Observation]) -> DataFrame:
+    """Like ``check_constraints``, from ``violation_counts`` observed while the tables were written."""
+    lines = []
+    for table, observation in observed.items():
+        rows, *violations = observation.get["counts"]
+        lines += [(table, rule.column, rule.rule, rows, count) for rule, count in zip(CONSTRAINTS[table], violations)]
+    return spark.sql(f"SELECT * FROM VALUES {', '.join(map(repr, lines))} AS report({_REPORT_COLUMNS})").coalesce(1)
 
 
 def check_unique_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -101,13 +118,9 @@ def enforce(report: DataFrame) -> None:
         raise ConstraintViolation("; ".join(sorted(broken)))
 
 
-def _count_violations(table: str, rows: DataFrame) -> DataFrame:
-    constraints = dict(enumerate(CONSTRAINTS[table]))
-    counts = {f"_broken_{number}": f"count_if({rule.broken_when})" for number, rule in constraints.items()}
-    cases = ", ".join(
-        f"'{rule.column}', '{rule.rule}', _rows, _broken_{number}" for number, rule in constraints.items()
-    )
-    return project(rows, _rows="count(*)", **counts).selectExpr(
-        f"'{table}' AS table_name",
-        f"stack({len(constraints)}, {cases}) AS (column_name, rule, checked_rows, violations)",
-    )
+def _report(table: str, counted: DataFrame) -> DataFrame:
+    cases = [
+        f"'{table}', '{rule.column}', '{rule.rule}', counts[0], counts[{number}]"
+        for number, rule in enumerate(CONSTRAINTS[table], start=1)
+    ]
+    return counted.selectExpr(f"stack({len(cases)}, {', '.join(cases)}) AS ({_REPORT_COLUMNS})")

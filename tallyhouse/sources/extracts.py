@@ -96,6 +96,8 @@ class ExtractFolder(Batch):
             return read(feed)
         if self.number != HISTORICAL_BATCH:
             return read(feed.as_change_feed(), quoted=self.quoted)
+        if name == "cash_transactions":
+            return read(feed, quoted=self.quoted)
         # The first batch carries no record numbers, so the place in the file stands in for them.
         records, rejects = read(feed, quoted=self.quoted, numbered=True)
         return Parsed(derive(records, seq_no="line_no", cdc_flag="CAST(NULL AS string)"), rejects)

@@ -13,7 +13,7 @@ from tallyhouse.operators.joins import period_join
 from tallyhouse.operators.keys import with_surrogate_keys
 from tallyhouse.operators.relational import aggregate, derive, project, union_all
 from tallyhouse.operators.scan import last_known, least_so_far
-from tallyhouse.operators.sizing import shared
+from tallyhouse.operators.sizing import shared, spread
 from tallyhouse.operators.versions import OPEN_END, build_history, join_current, long_histories
 from tallyhouse.sources.actions import with_action_fields
 
@@ -58,7 +58,7 @@ def versions_from_patches(patches: DataFrame, actions: DataFrame) -> DataFrame:
         effective_date=day_of("action_ts"),
         status="'INACTIVE'",
     )
-    closings = owners.join(departures, "customer_id").where("_opened < action_no").drop("_opened")
+    closings = spread(owners).join(departures, "customer_id").where("_opened < action_no").drop("_opened")
     history = build_history(
         union_all([patches, closings]),
         "account_id",

@@ -241,8 +241,8 @@ def test_one_edit_pairs_are_all_found(spark):
     )
 
 
-@pytest.mark.parametrize("heavy_user_items", [1000, 12, 0])
-def test_similar_items_are_exact_whoever_counts_as_heavy(spark, heavy_user_items):
+@pytest.mark.parametrize(("heavy_user_items", "heavy_users"), [(1000, 99), (12, 99), (1, 99), (4, 2)])
+def test_similar_items_are_exact_whoever_counts_as_heavy(spark, heavy_user_items, heavy_users):
     chance, users = random.Random(3), defaultdict(set)
     for user, size in enumerate([60, 55, 30, 20, *(chance.randint(1, 6) for _ in range(40))]):
         for item in chance.sample(range(60), size):
@@ -256,5 +256,5 @@ def test_similar_items_are_exact_whoever_counts_as_heavy(spark, heavy_user_items
         expected += [(item, position, other, len(overlaps[other])) for position, (_, other) in enumerate(ranked[:3], 1)]
 
     choices = frame(spark, "user int, item int", [(user, item) for item in users for user in users[item]])
-    similar = most_similar_items(choices, 3, heavy_user_items=heavy_user_items)
-    assert values(similar, "item", "position", "other", "shared") == expected
+    similar = most_similar_items(choices, 3, heavy_user_items=heavy_user_items, heavy_users=heavy_users)
+    assert values(similar, "item", "position", "other", "in_common") == expected

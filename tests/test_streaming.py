@@ -9,6 +9,7 @@ import pyarrow.parquet
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.session import with_settings
 from tallyhouse.sources.staged import STAGED_TABLES
 from tallyhouse.storage.store import Draft, TableStore
 from tallyhouse.streaming import merges, stateful
@@ -16,6 +17,12 @@ from tallyhouse.streaming.deliveries import catch_up, feed_stream
 from tests.helpers import arrow_table, day, frame, moment, values
 
 
+@pytest.fixture(autouse=True)
+def two_state_partitions(spark):
+    with with_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 class Stream:
     """A job with a landing folder for each of its feeds."""
 
