@@ -15,7 +15,7 @@ from tallyhouse.sources.staged import StagedFeeds
 from tallyhouse.storage.scratch import materialize, scratch_folder
 from tallyhouse.warehouse.accounts import account_versions, join_brokers
 from tallyhouse.warehouse.brokers import list_brokers
-from tallyhouse.warehouse.companies import build_financials, company_versions, security_versions
+from tallyhouse.warehouse.companies import build_financials, company_outlines, company_versions, security_versions
 from tallyhouse.warehouse.customers import customer_versions
 
 
@@ -56,7 +56,7 @@ def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_eps_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's earnings per share over the previous four quarters, after restatements."""
     news = StagedFeeds(spark, data_dir)["finwire_lines"]
-    return market.restated_trailing_eps(build_financials(news, company_versions(news)))
+    return market.restated_trailing_eps(build_financials(news, company_outlines(news)))
 
 
 def rating_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def broker_commission_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def industry_turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading by fiscal year, sector and industry, with subtotals."""
     feeds = StagedFeeds(spark, data_dir)
-    companies = materialize(company_versions(feeds["finwire_lines"]))
+    companies = materialize(company_outlines(feeds["finwire_lines"]))
     securities = materialize(security_versions(feeds["finwire_lines"], companies))
     completed = _completed(feeds, replay.trades_with_companies(feeds, securities))
     return trading.turnover_by_industry(completed, companies, replay.static_table(feeds, "industry"))
@@ -117,7 +117,7 @@ def customer_wealth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = StagedFeeds(spark, data_dir)
     return portfolio.summarize_wealth(
         replay.customer_history(feeds, ["tier"]),
-        replay.account_history(feeds),
+        replay.current_accounts(feeds),
         feeds["cash_transactions"],
         portfolio_valuation(spark, data_dir),
         replay.final_watches(feeds),
@@ -127,7 +127,7 @@ def customer_wealth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def watch_to_trade_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, how often a watch is followed by a completed trade of the same customer."""
     feeds = StagedFeeds(spark, data_dir)
-    return watching.conversion_by_symbol(feeds["watch_history"], feeds["trades"], replay.account_history(feeds))
+    return watching.conversion_by_symbol(feeds["watch_history"], feeds["trades"], replay.current_accounts(feeds))
 
 
 def co_watched_securities(spark: SparkSession, data_dir: str) -> DataFrame:

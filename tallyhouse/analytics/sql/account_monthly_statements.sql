@@ -1,7 +1,8 @@
 WITH calendar AS (
     SELECT account_id,
            unnest(generate_series(date_trunc('month', min(balance_date)),
-                                  (SELECT last_day(max(balance_date)) FROM daily_cash_flows), INTERVAL 1 DAY))::DATE AS balance_date
+                                  (SELECT last_day(max(balance_date)) FROM daily_cash_flows), INTERVAL 1 DAY))::DATE
+                                      AS balance_date
     FROM daily_cash_flows GROUP BY account_id
 ), days AS (
     SELECT *, sum(coalesce(day_total, 0)) OVER (PARTITION BY account_id ORDER BY balance_date) AS balance

@@ -9,7 +9,8 @@ WITH customers AS (
     SELECT * FROM listed JOIN customers ON if(abs(length(p) - length(c)) <= 1, levenshtein(p, c) <= 4, false)
 )
 SELECT agency_id, customer_id,
-       CASE WHEN length(p) > length(c) THEN 'longer' WHEN length(p) < length(c) THEN 'shorter' ELSE 'replaced' END AS edit
+       CASE WHEN length(p) > length(c) THEN 'longer' WHEN length(p) < length(c) THEN 'shorter'
+           ELSE 'replaced' END AS edit
 FROM close_pairs
 WHERE list_bool_or(list_transform(range(greatest(length(p), length(c))), lambda i:
     left(p, i) = left(c, i)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.relational import aggregate, derive, project, struct_of
-from tallyhouse.operators.sizing import broadcast_if_small, is_small, shared
+from tallyhouse.operators.sizing import is_small, shared
 from tallyhouse.storage.scratch import materialize
 
 # A key with no more rows than this is never worth splitting.
@@ -112,7 +112,7 @@ def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], /, **values:
 
     # A row's place in the written copy tells equal rows apart, so that even copies can be split.
     rows = project(materialize(rows), "*", _copy="xxhash64(_metadata.file_name, _metadata.row_index)")
-    hot, is_hot = broadcast_if_small(hot), F.expr(f"{struct_of(key)} = _hot_key")
+    hot, is_hot = hot.hint("broadcast"), F.expr(f"{struct_of(key)} = _hot_key")
     ordinary = _scan_whole_keys(rows.join(hot, is_hot, "left_anti"), key, order, values)
     sliced = _scan_in_slices(rows.join(hot, is_hot, "left_semi"), key, [*order, "_copy"], values)
     return ordinary.unionByName(sliced).drop("_copy")
@@ -133,7 +133,8 @@ def with_rank(rows: DataFrame, name: str, key: Sequence[str], value: str) -> Dat
 def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
     """The keys that alone outweigh a task's fair share of the rows, if there are any.
 
-    They are estimated from a sample. An error moves a key to the other method and changes no value.
+    There cannot be more of them than tasks. They are estimated from a sample; an error moves a key
+    to the other method and changes no value.
     """
     settings = rows.sparkSession.conf
     least_rows = int(settings.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))
@@ -173,9 +174,10 @@ def _scan_in_slices(
             for name, running in values.items()
         },
     )
+    # There is one summary per slice, and one more wherever a slice holds the border between two hot keys.
     kinds = dict(within.dtypes)
     stitched = derive(
-        within.join(carried, F.expr(f"{struct_of([*key, '_slice'])} = _into")),
+        within.join(carried.hint("broadcast"), F.expr(f"{struct_of([*key, '_slice'])} = _into")),
         **{
             name: f"CAST({running.combined(name, f'_carried_{name}')} AS {kinds[name]})"
             for name, running in values.items()

@@ -13,24 +13,21 @@ from tallyhouse.storage.scratch import materialize
 SMALL_INPUT_SETTING = "spark.tallyhouse.smallInputBytes"
 _SMALL_INPUT_BYTES = 5 << 20
 
+# Less than this is not worth a task of its own, even if the work on it is costly.
+_LEAST_TASK_BYTES = 128 << 10
 
-def is_small(rows: DataFrame, tasks: int = 1) -> bool:
-    """Whether all the files behind ``rows`` together are no more than the work of ``tasks`` tasks.
 
-    Rows that come from no file have no known size and do not count as small.
-    """
-    spark = rows.sparkSession
-    budget = tasks * int(spark.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES)))
-    files = rows.inputFiles()
-    for file in files:
-        budget -= Location(spark, unquote(file)).size()
-        if budget < 0:
-            return False
-    return bool(files)
+def is_small(rows: DataFrame) -> bool:
+    """Whether all the files behind ``rows`` together are no more than one task's work."""
+    return _input_bytes(rows, tasks=1) is not None
 
 
 def shared(rows: DataFrame) -> DataFrame:
-    """Prepare rows for several readers: write them once, unless recomputing them is cheaper."""
+    """Write rows down once, unless they are so few that recomputing them is cheaper.
+
+    Use it on rows that several steps read, and on an aggregate that is joined to skewed rows by
+    its own key: Spark splits a skewed join only if neither side arrives partitioned already.
+    """
     return rows if is_small(rows) else materialize(rows)
 
 
@@ -43,9 +40,23 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Prepare rows for costly work, bringing those of each ``key`` together if one is given.
 
     Spark sizes tasks by bytes, which leaves most cores idle on a modest input whose rows are slow
-    to process. Such an input gets one partition per core.
+    to process or multiply. Such an input gets up to one partition per core.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if is_small(rows, tasks=cores):
-        return rows.repartition(cores, *key)
+    size = _input_bytes(rows, tasks=cores)
+    if size is not None and size >= 2 * _LEAST_TASK_BYTES:
+        return rows.repartition(min(cores, size // _LEAST_TASK_BYTES), *key)
     return rows.repartition(*key) if key else rows
+
+
+def _input_bytes(rows: DataFrame, tasks: int) -> int | None:
+    """The size of the files behind ``rows``; none if there are no files or more than ``tasks`` can take."""
+    spark = rows.sparkSession
+    budget = tasks * int(spark.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES)))
+    total = 0
+    # The list stays in the JVM, so a table of a million files costs only the few that are looked at.
+    for file in rows._jdf.inputFiles():
+        total += Location(spark, unquote(file)).size()
+        if total > budget:
+            return None
+    return total or None

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
-from concurrent.futures import Future, wait
+from collections.abc import Callable
+from concurrent.futures import CancelledError, Future, wait
 from dataclasses import dataclass
 from functools import partial
 from threading import Lock
@@ -11,14 +11,14 @@ from threading import Lock
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.people import MATCH_COLUMNS
-from tallyhouse.operators.relational import conform, derive, union_all
+from tallyhouse.layout import Layout
+from tallyhouse.operators.relational import conform, derive
 from tallyhouse.quality import alerts, constraints
 from tallyhouse.session import start_in_background
 from tallyhouse.sources.feeds import Batch
 from tallyhouse.storage.store import Draft
 from tallyhouse.warehouse import customers, holdings, messages, prospects
-from tallyhouse.warehouse.tables import OPERATIONS_TABLES, TABLES
+from tallyhouse.warehouse.tables import OPERATIONS_TABLES, TABLES, Table
 from tallyhouse.warehouse.trades import TradeLookups
 
 MESSAGE_LOG = "di_messages"
@@ -29,15 +29,12 @@ MARKERS = ("start_marker", "end_marker")
 class LoadOptions:
     """How to load.
 
-    ``steps`` limits a trial load to the named steps and what they need. Tables that such a load
-    only needs are stored in outline, without the columns that are costly to fill.
     ``strict`` fails a batch that breaks a constraint, instead of only reporting it.
     ``on_written`` is called with the batch number and the step after every write.
-    The last three choose between readings of the business rules; see ``cash``, ``holdings`` and
+    The other three choose between readings of the business rules; see ``cash``, ``holdings`` and
     ``market`` in ``tallyhouse.warehouse``.
     """
 
-    steps: Collection[str] | None = None
     strict: bool = False
     on_written: Callable[[int, str], None] | None = None
     balance_per_version: bool = True
@@ -62,6 +59,8 @@ class BatchLoad:
         self.draft = draft
         self.options = options
         self.spark = draft.store.spark
+        self.steps = (*MARKERS, *self.TABLE_STEPS, *self.MESSAGE_STEPS, *OPERATIONS_TABLES)
+        self.customer_attributes = customers.ATTRIBUTES
         self._previous = previous
         self._started: dict[str, Future[DataFrame]] = {}
         self._starting = Lock()
@@ -69,30 +68,23 @@ class BatchLoad:
         self._failure: Exception | None = None
 
     def write_all(self) -> None:
-        """Write the start marker, all steps and the end marker. The caller commits the draft."""
-        steps = [step for step in (*self.TABLE_STEPS, *self.MESSAGE_STEPS, *OPERATIONS_TABLES) if self.wants(step)]
-        wait([self._start(step) for step in steps])
+        """Write the start marker, all other steps and then the end marker. The caller commits the draft."""
+        wait([self._start(step) for step in self.steps if step != "end_marker"])
         if self._failure:
-            wait(list(self._started.values()))
             raise self._failure
         if self.options.strict:
             constraints.enforce(self.written("load_checks"))
-        if self.wants("end_marker"):
+        if "end_marker" in self.steps:
             self.written("end_marker")
 
-    def wants(self, *steps: str) -> bool:
-        """Whether any of the steps was asked for, rather than only needed by another."""
-        if self.options.steps is None or self.options.strict and "load_checks" in steps:
-            return True
-        return any(step in self.options.steps for step in steps)
-
     def written(self, step: str) -> DataFrame:
         """The rows that a step of this batch wrote."""
         return self._start(step).result()
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Whole tables as they stand once this batch has been applied to them."""
-        for write in [write for name in names for write in self._writes_to(name)]:
+        writes = [write for name in names for write in self._writes_to(name)]
+        for write in writes:
             write.result()
         return [self.draft.read(name) for name in names]
 
@@ -103,20 +95,10 @@ class BatchLoad:
     def trade_lookups(self) -> TradeLookups:
         return TradeLookups(*self.tables(*TradeLookups._fields))
 
-    def customer_attributes(self) -> tuple[str, ...]:
-        """The attributes that this load needs the customer dimension to have."""
-        if self.wants("dim_customer"):
-            return customers.ATTRIBUTES
-        return MATCH_COLUMNS if self.wants("prospect") else ()
-
     def customer_rows(self, versions: DataFrame) -> DataFrame:
-        if not self.wants("dim_customer"):
-            return versions
         return customers.enrich_customers(versions, *self.tables("tax_rate"), self.feed("prospects"))
 
     def prospect_rows(self, people: DataFrame) -> DataFrame:
-        if not self.wants("prospect"):
-            return people
         return prospects.build_prospects(people, *self.tables("dim_customer", "dim_date"), self.batch.date)
 
     def start_marker(self) -> DataFrame:
@@ -126,26 +108,27 @@ class BatchLoad:
         return messages.batch_marker(self.spark, "end")
 
     def fact_holdings(self) -> DataFrame:
-        changes, (trades,) = self.feed("holding_history"), self.tables("dim_trade")
-        return holdings.build_holdings(changes, trades, priced_by=self.options.holdings_priced_by)
+        changes = self.feed("holding_history")
+        return holdings.build_holdings(changes, *self.tables("dim_trade"), priced_by=self.options.holdings_priced_by)
 
     def earnings_alerts(self) -> DataFrame:
-        if self.wants("fact_market_history"):
-            raised = alerts.raise_alerts(self.written("fact_market_history"), alerts.QUOTE_ALERTS)
-        else:
-            lookups = self.tables("dim_security", "financial")
-            raised = alerts.explain_missing_earnings(self.feed("daily_market"), *lookups)
+        raised = alerts.raise_alerts(self.written("fact_market_history"), alerts.QUOTE_ALERTS)
         return messages.logged_alerts("FactMarketHistory", raised)
 
+    def quarantine(self) -> DataFrame:
+        return self.batch.unreadable()
+
     def load_checks(self) -> DataFrame:
         """Missing required values, failed lookups and repeated dimension keys in this batch's rows.
 
         The first two were counted while the tables were written, so only the keys are read again.
         """
-        written = {name: self.written(name) for name in self.TABLE_STEPS if self.wants(name)}
-        dimensions = {name: rows for name, rows in written.items() if name.startswith("dim_")}
-        report = constraints.report_observed(self.spark, {name: self._observed[name] for name in written})
-        return union_all([report, constraints.check_unique_keys(dimensions)]) if dimensions else report
+        written = {name: self.written(name) for name in self.TABLE_STEPS}
+        keys = constraints.check_unique_keys({name: rows for name, rows in written.items() if name.startswith("dim_")})
+        return keys.unionByName(constraints.report_observed(self.spark, self._observed))
+
+    def columns_to_store(self, table: Table, rows: DataFrame) -> Layout:
+        return table.stored
 
     def _writes_to(self, table: str) -> list[Future[DataFrame]]:
         """Start and return the writes to a table, by this load and those before it in the same run."""
@@ -162,12 +145,11 @@ class BatchLoad:
         """After the first failure no further step begins to write."""
         try:
             self.spark.sparkContext.setJobDescription(f"batch {self.batch.number}: {step}")
-            marker = self._start("start_marker") if self.wants("start_marker") and step != "start_marker" else None
             rows = getattr(self, step)()
-            if marker:
-                marker.result()
+            if step != "start_marker" and "start_marker" in self.steps:
+                self.written("start_marker")
             if self._failure:
-                raise self._failure
+                raise CancelledError(step)
             written = self._write(step, rows)
             if self.options.on_written:
                 self.options.on_written(self.batch.number, step)
@@ -181,9 +163,8 @@ class BatchLoad:
         table = {**TABLES, **OPERATIONS_TABLES}[name]
         if "batch_no" not in rows.columns:
             rows = derive(rows, batch_no=str(self.batch.number))
-        columns = {column: kind for column, kind in table.stored.items() if self.wants(step) or column in rows.columns}
-        rows = conform(rows, columns)
-        if step in self.TABLE_STEPS and self.wants(step) and self.wants("load_checks"):
+        rows = conform(rows, self.columns_to_store(table, rows))
+        if step in self.TABLE_STEPS and "load_checks" in self.steps:
             self._observed[step] = Observation()
             rows = rows.observe(self._observed[step], F.expr(constraints.violation_counts(step)))
         return self.draft.upsert(name, rows, table.key) if table.upserted else self.draft.append(name, rows)

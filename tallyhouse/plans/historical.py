@@ -6,7 +6,7 @@ from functools import partialmethod
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.relational import derive, project, union_all
+from tallyhouse.operators.relational import derive, union_all
 from tallyhouse.plans.batch_load import MESSAGE_LOG, BatchLoad
 from tallyhouse.quality import alerts
 from tallyhouse.warehouse import (
@@ -35,47 +35,34 @@ class HistoricalLoad(BatchLoad):
         return static.build_static_table(self.feed("static_lines"), table)
 
     dim_date = partialmethod(_static_table, "dim_date")
+    dim_time = partialmethod(_static_table, "dim_time")
     industry = partialmethod(_static_table, "industry")
     status_type = partialmethod(_static_table, "status_type")
     tax_rate = partialmethod(_static_table, "tax_rate")
     trade_type = partialmethod(_static_table, "trade_type")
 
-    def dim_time(self) -> DataFrame:
-        times = self._static_table("dim_time")
-        return times if self.wants("dim_time") else project(times, "sk_time_id", "time_value")
-
     def audit(self) -> DataFrame:
         return static.build_audit(self.feed("static_lines"))
 
     def dim_broker(self) -> DataFrame:
-        employees = self.feed("hr_employees")
-        if not self.wants("dim_broker"):
-            return brokers.list_brokers(employees)
-        return brokers.build_brokers(employees, *self.tables("dim_date"))
+        return brokers.build_brokers(self.feed("hr_employees"), *self.tables("dim_date"))
 
     def dim_company(self) -> DataFrame:
-        lines = self.feed("finwire_lines")
-        if not self.wants("dim_company"):
-            return companies.company_versions(lines)
-        return companies.build_companies(lines, *self.tables("status_type", "industry"))
+        return companies.build_companies(self.feed("finwire_lines"), *self.tables("status_type", "industry"))
 
     def dim_security(self) -> DataFrame:
-        lines = self.feed("finwire_lines")
-        if not self.wants("dim_security"):
-            return companies.security_versions(lines, *self.tables("dim_company"))
-        return companies.build_securities(lines, *self.tables("dim_company", "status_type"))
+        return companies.build_securities(self.feed("finwire_lines"), *self.tables("dim_company", "status_type"))
 
     def financial(self) -> DataFrame:
         return companies.build_financials(self.feed("finwire_lines"), *self.tables("dim_company"))
 
     def dim_customer(self) -> DataFrame:
-        versions = customers.customer_versions(self.feed("customer_actions"), self.customer_attributes())
+        versions = customers.customer_versions(self.feed("customer_actions"), self.customer_attributes)
         return self.customer_rows(versions)
 
     def dim_account(self) -> DataFrame:
-        lookups = self.tables("dim_customer", "dim_broker")
-        versions = accounts.account_versions(self.feed("customer_actions"), described=self.wants("dim_account"))
-        return accounts.build_accounts(versions, *lookups)
+        versions = accounts.account_versions(self.feed("customer_actions"))
+        return accounts.build_accounts(versions, *self.tables("dim_customer", "dim_broker"))
 
     def dim_trade(self) -> DataFrame:
         return trades.build_trades(self.feed("trades"), self.feed("trade_history"), self.trade_lookups())
@@ -111,9 +98,5 @@ class HistoricalLoad(BatchLoad):
         return messages.row_counts("Prospect", {"Inserted rows": self.written("prospect")})
 
     def quarantine(self) -> DataFrame:
-        unusable = [self.batch.unreadable()]
-        if static_tables := list(filter(self.wants, static.STATIC_FORMATS)):
-            unusable.append(static.unusable_lines(self.feed("static_lines"), static_tables))
-        if self.wants("dim_company", "dim_security", "financial"):
-            unusable.append(companies.unusable_records(self.feed("finwire_lines")))
-        return union_all(unusable)
+        lines = static.unusable_lines(self.feed("static_lines"), static.STATIC_FORMATS)
+        return union_all([super().quarantine(), lines, companies.unusable_records(self.feed("finwire_lines"))])

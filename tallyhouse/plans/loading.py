@@ -8,8 +8,9 @@ be run again, while submitting a finished batch changes nothing.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import wait
+from itertools import batched
 
 from pyspark.sql import SparkSession
 
@@ -46,34 +47,44 @@ def load_extracts(
     return bool(load_batches(TableStore(spark, warehouse), [batch], options))
 
 
-def load_batches(warehouse: TableStore, batches: Iterable[Batch], options: LoadOptions = LoadOptions()) -> list[int]:
-    """Load, in order, those of the batches that the warehouse lacks, and return their numbers."""
+def load_batches(
+    warehouse: TableStore,
+    batches: Iterable[Batch],
+    options: LoadOptions = LoadOptions(),
+    *,
+    first: Callable[..., BatchLoad] = HistoricalLoad,
+    later: Callable[..., BatchLoad] = IncrementalLoad,
+) -> list[int]:
+    """Load, in order, those of the batches that the warehouse lacks, and return their numbers.
+
+    ``first`` and ``later`` make the load of a batch; pass subclasses to change or add steps.
+    """
     loaded = warehouse.last_version()
     due = sorted((batch for batch in batches if batch.number > loaded), key=lambda batch: batch.number)
     for expected, batch in enumerate(due, start=loaded + 1):
         if batch.number != expected:
             raise MissingBatch(f"Batch {batch.number} cannot be loaded before batch {expected}.")
-    for first in range(0, len(due), _OVERLAPPING_BATCHES):
-        overlapping = due[first : first + _OVERLAPPING_BATCHES]
-        with scratch_scope() as scope:
-            for batch in overlapping:
-                scope.callback(batch.release)
-            _load_overlapping(warehouse, overlapping, options)
+
+    for overlapping in batched(due, _OVERLAPPING_BATCHES):
+        loads, state = [], warehouse.snapshot()
+        for batch in overlapping:
+            state = state.next_draft()
+            make_load = first if batch.number == HISTORICAL_BATCH else later
+            loads.append(make_load(batch, state, options, loads[-1] if loads else None))
+        _write_and_commit(loads)
     return [batch.number for batch in due]
 
 
-def _load_overlapping(warehouse: TableStore, batches: list[Batch], options: LoadOptions) -> None:
-    loads: list[BatchLoad] = []
-    for batch in batches:
-        previous = loads[-1] if loads else None
-        draft = (previous.draft if previous else warehouse.snapshot()).next_draft()
-        kind = HistoricalLoad if batch.number == HISTORICAL_BATCH else IncrementalLoad
-        loads.append(kind(batch, draft, options, previous))
-    writing = [start_in_background(warehouse.spark, load.write_all) for load in loads]
-    try:
-        for load, writes in zip(loads, writing):
-            writes.result()
-            load.draft.commit()
-            log.info("Batch %d is committed to %s.", load.batch.number, warehouse.root)
-    finally:
-        wait(writing)
+def _write_and_commit(loads: list[BatchLoad]) -> None:
+    """Write all loads at once and commit them in order, stopping at the first that fails."""
+    with scratch_scope():
+        writing = [start_in_background(load.spark, load.write_all) for load in loads]
+        try:
+            for load, writes in zip(loads, writing):
+                writes.result()
+                load.draft.commit()
+                log.info("Batch %d is committed to %s.", load.batch.number, load.draft.store.root)
+        finally:
+            wait(writing)
+            for load in loads:
+                load.batch.release()

@@ -21,7 +21,13 @@ from tallyhouse.operators.versions import build_history, join_in_force
 from tallyhouse.sources.feeds import DELIVERY_ORDER, HISTORICAL_BATCH
 from tallyhouse.sources.staged import StagedFeeds
 from tallyhouse.storage.scratch import materialize
-from tallyhouse.warehouse.accounts import IS_ACCOUNT_ACTION, account_updates, account_versions, join_brokers
+from tallyhouse.warehouse.accounts import (
+    IS_ACCOUNT_ACTION,
+    account_patches,
+    account_updates,
+    account_versions,
+    join_brokers,
+)
 from tallyhouse.warehouse.brokers import list_brokers
 from tallyhouse.warehouse.companies import security_changes
 from tallyhouse.warehouse.customers import IS_CUSTOMER_ACTION, customer_updates, customer_versions
@@ -47,6 +53,30 @@ def account_history(feeds: StagedFeeds) -> DataFrame:
     return _followed_by(account_versions(feeds["customer_actions"], described=False), updates, "account_id")
 
 
+def current_accounts(feeds: StagedFeeds) -> DataFrame:
+    """The current version of every account with its status and owner, without making the earlier ones."""
+    actions = feeds["customer_actions"]
+    patched = aggregate(
+        account_patches(actions, described=False),
+        ["account_id"],
+        customer_id="min_by(customer_id, action_no)",
+        status="max_by(status, action_no) FILTER (WHERE status IS NOT NULL)",
+        since="coalesce(max(action_no) FILTER (WHERE status IS NOT NULL), min(action_no))",
+    )
+    departures = project(actions.where("action_type = 'INACT'"), "action_no", customer_id="c_id")
+    departed = shared(aggregate(departures, ["customer_id"], departed="max(action_no)"))
+    first = project(
+        patched.join(departed, "customer_id", "left"),
+        "account_id",
+        "customer_id",
+        status="if(departed > since, 'INACTIVE', status)",
+        batch_no=str(HISTORICAL_BATCH),
+        seq_no="0L",
+    )
+    states = first.unionByName(project(account_updates(feeds.dated("account_changes")), *first.columns))
+    return derive(latest_per_key(states, ["account_id"], DELIVERY_ORDER), is_current="true")
+
+
 def dimension_members(feeds: StagedFeeds) -> dict[str, DataFrame]:
     """The accounts, customers, symbols and trades that the dimensions hold, each as a single column."""
     actions = feeds["customer_actions"]

@@ -1,5 +1,6 @@
 WITH own AS (
-    SELECT action_no, action_type, action_ts, ca_id, first_value(c_id) OVER (PARTITION BY ca_id ORDER BY action_no) AS c_id,
+    SELECT action_no, action_type, action_ts, ca_id,
+           first_value(c_id) OVER (PARTITION BY ca_id ORDER BY action_no) AS c_id,
            ca_b_id, account_desc, tax_status
     FROM customer_actions JOIN customer_actions_parse USING (action_no)
     WHERE action_type IN ('NEW', 'ADDACCT', 'UPDACCT', 'CLOSEACCT') AND ca_id IS NOT NULL
@@ -15,7 +16,8 @@ WITH own AS (
     SELECT ca_id AS account_id, row_number() OVER history::INTEGER AS version, c_id AS customer_id,
            last_value(ca_b_id IGNORE NULLS) OVER history AS named_broker,
            last_value(CASE WHEN action_type IN ('NEW', 'ADDACCT') THEN 'ACTIVE'
-                           WHEN action_type IN ('CLOSEACCT', 'INACT') THEN 'INACTIVE' END IGNORE NULLS) OVER history AS status,
+                           WHEN action_type IN ('CLOSEACCT', 'INACT') THEN 'INACTIVE' END IGNORE NULLS)
+                               OVER history AS status,
            nullif(last_value(account_desc IGNORE NULLS) OVER history, '') AS account_desc,
            try_cast(regexp_extract(last_value(tax_status IGNORE NULLS) OVER history, '^ *[-+]?\d+ *$') AS INTEGER)
                AS tax_status,

@@ -2,7 +2,8 @@ WITH patches AS (
     SELECT a.action_no, c_id AS customer_id, action_ts::DATE AS effective_date,
            CASE action_type WHEN 'NEW' THEN 'ACTIVE' WHEN 'INACT' THEN 'INACTIVE' END AS status,
            p.* EXCLUDE (action_no, well_formed, account_desc, tax_status)
-               REPLACE (nullif(national_tax_code, '') AS national_tax_code, nullif(local_tax_code, '') AS local_tax_code)
+               REPLACE (nullif(national_tax_code, '') AS national_tax_code,
+                   nullif(local_tax_code, '') AS local_tax_code)
     FROM customer_actions a
     LEFT JOIN customer_actions_parse p ON p.action_no = if(action_type = 'INACT', NULL, a.action_no)
     WHERE action_type IN ('NEW', 'UPDCUST', 'INACT')
@@ -24,4 +25,5 @@ FROM filled
 LEFT JOIN code_tables_load n ON n.code_table = 'tax_rate' AND n.code = national_tax_code
 LEFT JOIN code_tables_load l ON l.code_table = 'tax_rate' AND l.code = local_tax_code
 LEFT JOIN prospect_by_match_key p ON p.batch_no = 1
-    AND match_key = if(is_current, upper(concat(last_name, first_name, address_line1, address_line2, postal_code)), NULL)
+    AND match_key = if(is_current, upper(concat(last_name, first_name, address_line1, address_line2, postal_code)),
+        NULL)

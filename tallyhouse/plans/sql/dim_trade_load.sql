@@ -2,13 +2,16 @@ WITH listed AS (
     SELECT * FROM trades WHERE batch_no = 1 QUALIFY row_number() OVER (PARTITION BY t_id ORDER BY seq_no) = 1
 ), lives AS (
     SELECT t_id, arg_min(th_dts, line_no)::DATE AS first_day,
-           arg_max(th_dts, line_no) FILTER (th_st_id = 'PNDG' OR th_st_id = 'SBMT' AND t_tt_id IN ('TMB', 'TMS')) AS created_at,
+           arg_max(th_dts, line_no) FILTER (th_st_id = 'PNDG' OR th_st_id = 'SBMT' AND t_tt_id IN ('TMB', 'TMS'))
+               AS created_at,
            arg_max(th_dts, line_no) FILTER (th_st_id IN ('CMPT', 'CNCL')) AS closed_at
     FROM listed JOIN trade_history ON th_t_id = t_id GROUP BY t_id
 ), versioned AS (
     SELECT *,
-           (SELECT max(version) FROM dim_security_load WHERE symbol = t_s_symb AND effective_date <= first_day) AS security_version,
-           (SELECT max(version) FROM dim_account_load WHERE account_id = t_ca_id AND effective_date <= first_day) AS account_version
+           (SELECT max(version) FROM dim_security_load WHERE symbol = t_s_symb AND effective_date <= first_day)
+               AS security_version,
+           (SELECT max(version) FROM dim_account_load WHERE account_id = t_ca_id AND effective_date <= first_day)
+               AS account_version
     FROM listed JOIN lives USING (t_id)
 )
 SELECT t_id AS trade_id,

@@ -1,7 +1,8 @@
 WITH records AS (
     SELECT c_id AS customer_id, batch_no, seq_no, batch_date AS effective_date, nullif(c_tax_id, '') AS tax_id,
            CASE st_id WHEN 'ACTV' THEN 'ACTIVE' WHEN 'INAC' THEN 'INACTIVE' END AS status,
-           nullif(c_l_name, '') AS last_name, nullif(c_f_name, '') AS first_name, nullif(c_m_name, '') AS middle_initial,
+           nullif(c_l_name, '') AS last_name, nullif(c_f_name, '') AS first_name,
+           nullif(c_m_name, '') AS middle_initial,
            CASE WHEN upper(c_gndr) IN ('F', 'M') THEN upper(c_gndr) WHEN c_gndr <> '' THEN 'U' END AS gender,
            c_tier AS tier, c_dob AS dob, nullif(c_adline1, '') AS address_line1, nullif(c_adline2, '') AS address_line2,
            nullif(c_zipcode, '') AS postal_code, nullif(c_city, '') AS city, nullif(c_state_prov, '') AS state_prov,

@@ -1,7 +1,8 @@
 SELECT p.* EXCLUDE (match_key), sk_date_id AS record_date_key, sk_date_id AS update_date_key,
        EXISTS (SELECT 1 FROM inc_customer_merge c
                WHERE status = 'ACTIVE' AND c.batch_no <= p.batch_no
-                 AND upper(concat(c.last_name, c.first_name, c.address_line1, c.address_line2, c.postal_code)) = match_key
+                 AND upper(concat(c.last_name, c.first_name, c.address_line1, c.address_line2,
+                     c.postal_code)) = match_key
        ) AS is_customer
 FROM tagged_prospects p
 LEFT JOIN prospect_change_classes USING (batch_no, agency_id)

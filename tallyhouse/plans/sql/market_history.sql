@@ -6,7 +6,8 @@ WITH quotes AS (
            first(dm_date ORDER BY dm_high DESC, dm_date) FILTER (dm_high IS NOT NULL) AS high_date,
            first(dm_date ORDER BY dm_low, dm_date) FILTER (dm_low IS NOT NULL) AS low_date
     FROM quotes q
-    JOIN daily_market m ON dm_s_symb = symbol AND m.batch_no <= q.batch_no AND dm_date BETWEEN quote_date - 364 AND quote_date
+    JOIN daily_market m ON dm_s_symb = symbol AND m.batch_no <= q.batch_no AND dm_date BETWEEN quote_date - 364
+        AND quote_date
     GROUP BY q.seq_no
 ), linked AS (
     SELECT q.seq_no, quote_date, s.version AS security_version, company_id, company_version, dividend
@@ -16,7 +17,8 @@ WITH quotes AS (
 ), earnings AS (
     SELECT seq_no, sum(basic_eps) AS eps
     FROM linked JOIN financial_load USING (company_id, company_version)
-    WHERE fi_quarter BETWEEN 1 AND 4 AND year(quote_date) * 4 + quarter(quote_date) - fi_year * 4 - fi_quarter BETWEEN 1 AND 4
+    WHERE fi_quarter BETWEEN 1 AND 4
+        AND year(quote_date) * 4 + quarter(quote_date) - fi_year * 4 - fi_quarter BETWEEN 1 AND 4
     GROUP BY seq_no
 ), cents AS (
     SELECT *, (dm_close * 100)::HUGEINT AS c, (eps * 100)::HUGEINT AS e, (dividend * 10000)::HUGEINT AS d
@@ -24,7 +26,8 @@ WITH quotes AS (
 )
 SELECT seq_no, dm_s_symb AS symbol, dm_date AS quote_date, today.sk_date_id AS date_key,
        security_version, company_id, company_version,
-       try_cast((sign(c * e) * ((200 * abs(c) + abs(e)) // nullif(2 * abs(e), 0)))::BIGINT * 0.01 AS DECIMAL(10, 2)) AS pe_ratio,
+       try_cast((sign(c * e) * ((200 * abs(c) + abs(e)) // nullif(2 * abs(e), 0)))::BIGINT * 0.01 AS DECIMAL(10, 2))
+           AS pe_ratio,
        try_cast((sign(d * c) * ((200 * abs(d) + abs(c)) // nullif(2 * abs(c), 0)))::BIGINT * 0.01 AS DECIMAL(5, 2))
            AS dividend_yield,
        high_52w, high.sk_date_id AS high_52w_date_key, low_52w, low.sk_date_id AS low_52w_date_key,

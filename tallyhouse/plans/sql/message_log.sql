@@ -1,4 +1,5 @@
-SELECT batch_no, 'PCR' AS message_type, NULL AS message_source, unnest(['start', 'end']) AS message_text, NULL AS message_data
+SELECT batch_no, 'PCR' AS message_type, NULL AS message_source, unnest(['start', 'end']) AS message_text,
+       NULL AS message_data
 FROM batch_dates
 UNION ALL
 SELECT 1, 'Status', 'Prospect', 'Inserted rows', count(DISTINCT agency_id)::VARCHAR FROM prospects WHERE batch_no = 1

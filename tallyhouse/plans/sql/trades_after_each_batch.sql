@@ -4,13 +4,16 @@ WITH events AS (
     FROM trades t JOIN batch_dates b ON t.batch_no BETWEEN 2 AND b.batch_no
 ), lives AS (
     SELECT as_of, t_id, first_batch,
-           first(t_s_symb ORDER BY batch_no, seq_no) AS first_symbol, first(t_ca_id ORDER BY batch_no, seq_no) AS first_account,
+           first(t_s_symb ORDER BY batch_no, seq_no) AS first_symbol,
+           first(t_ca_id ORDER BY batch_no, seq_no) AS first_account,
            last(t_dts ORDER BY seq_no)
-               FILTER (batch_no = first_batch AND (t_st_id = 'PNDG' OR t_st_id = 'SBMT' AND t_tt_id IN ('TMB', 'TMS'))) AS created_at,
+               FILTER (batch_no = first_batch AND (t_st_id = 'PNDG' OR t_st_id = 'SBMT' AND t_tt_id IN ('TMB', 'TMS')))
+                   AS created_at,
            last(t_dts ORDER BY batch_no, seq_no) FILTER (t_st_id IN ('CMPT', 'CNCL')) AS closed_at
     FROM events GROUP BY as_of, t_id, first_batch
 ), fixed AS (
-    SELECT as_of, t_id, closed_at, create_date_key, create_time_key, symbol, security_version, company_id, company_version,
+    SELECT as_of, t_id, closed_at, create_date_key, create_time_key, symbol, security_version, company_id,
+           company_version,
            account_id, account_version, customer_id, customer_version, broker_id,
            close_date_key AS stored_close_date, close_time_key AS stored_close_time
     FROM lives JOIN dim_trade_load ON trade_id = t_id
@@ -18,7 +21,8 @@ WITH events AS (
     SELECT as_of, t_id, closed_at,
            (SELECT sk_date_id FROM dim_date_load WHERE date_value = created_at::DATE),
            (SELECT sk_time_id FROM dim_time_load WHERE time_value = strftime(created_at, '%H:%M:%S')),
-           first_symbol, s.version, company_id, company_version, first_account, a.version, customer_id, customer_version,
+           first_symbol, s.version, company_id, company_version, first_account, a.version, customer_id,
+           customer_version,
            broker_id, NULL, NULL
     FROM lives
     LEFT JOIN dim_security_load s ON symbol = first_symbol AND s.is_current

@@ -11,6 +11,7 @@ from tallyhouse.plans.trial import trial_load
 from tallyhouse.quality import alerts, audit, constraints, integrity, profile, timeliness
 from tallyhouse.sources.feeds import FACT_FEEDS, HISTORICAL_BATCH
 from tallyhouse.sources.staged import StagedFeeds
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.warehouse import companies
 from tallyhouse.warehouse.static import build_audit
 
@@ -50,9 +51,12 @@ def trade_charge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def no_earnings_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotes that are stored without a price-earnings ratio, and why."""
-    warehouse = trial_load(spark, data_dir, "dim_security", "financial")
-    quotes = StagedFeeds(spark, data_dir)["daily_market"]
-    explained = alerts.explain_missing_earnings(quotes, warehouse.read("dim_security"), warehouse.read("financial"))
+    feeds = StagedFeeds(spark, data_dir)
+    news = feeds["finwire_lines"]
+    issuers = materialize(companies.company_outlines(news))
+    securities = materialize(companies.security_versions(news, issuers))
+    filings = companies.build_financials(news, issuers)
+    explained = alerts.explain_missing_earnings(feeds["daily_market"], securities, filings)
     return project(explained, "batch_no", "seq_no", "symbol", "quote_date", "message_text", "message_data", "cause")
 
 

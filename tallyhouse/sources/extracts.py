@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import re
 from functools import cached_property, partial
+from itertools import islice
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,13 +106,13 @@ class ExtractFolder(Batch):
     def _action_tag(self) -> str:
         """The name of the action element, with whatever namespace prefix the sender uses."""
         pieces = Location(self.spark, f"{self.path}/{ACTION_LOG_FILE}/part-*").matches()
-        for piece in pieces or self._files(ACTION_LOG_FILE):
+        for piece in list(islice(pieces, 100)) or self._files(ACTION_LOG_FILE):
             if found := re.search(r"<((?:[\w.-]+:)?Action)\s", Location(self.spark, piece).read_text(1 << 16)):
                 return found.group(1)
         return "Action"
 
     def _files(self, pattern: str) -> list[str]:
-        paths = Location(self.spark, f"{self.path}/{pattern}").matches()
+        paths = list(Location(self.spark, f"{self.path}/{pattern}").matches())
         if not paths:
             raise FileNotFoundError(f"Batch {self.number} lacks {self.path}/{pattern}.")
         return paths

@@ -22,14 +22,16 @@ WITH sound AS (
     FROM sound
 ), elements AS (
     SELECT action_no, parent, substr(body, strpos(body, '<' || parent)) AS rest,
-           if(split_part(rest, '>', 1) LIKE '%/', split_part(rest, '>', 1), split_part(rest, '</' || parent, 1)) AS element
+           if(split_part(rest, '>', 1) LIKE '%/', split_part(rest, '>', 1), split_part(rest, '</' || parent, 1))
+               AS element
     FROM parents WHERE contains(body, '<' || parent)
 ), raw AS (
     SELECT action_no, field,
            split_part(split_part(element, '>', 1), ' ' || tag || '=', 2) AS quoted,
            CASE WHEN is_attribute THEN if(quoted = '', NULL, split_part(quoted, left(quoted, 1), 2))
                 WHEN split_part(element, '<' || tag, 2) LIKE '/>%' THEN ''
-                WHEN contains(element, '<' || tag || '>') THEN split_part(split_part(element, '<' || tag || '>', 2), '<', 1)
+                WHEN contains(element, '<' || tag || '>')
+                    THEN split_part(split_part(element, '<' || tag || '>', 2), '<', 1)
            END AS text
     FROM elements JOIN places USING (parent)
 ), decoded AS (
@@ -50,7 +52,8 @@ WITH sound AS (
              WHEN coalesce(f['C_AREA_CODE' || n], '') = '' THEN concat(f['C_LOCAL' || n], f['C_EXT' || n])
              WHEN coalesce(f['C_CTRY_CODE' || n], '') = ''
                  THEN concat('(', f['C_AREA_CODE' || n], ') ', f['C_LOCAL' || n], f['C_EXT' || n])
-             ELSE concat('+', f['C_CTRY_CODE' || n], ' (', f['C_AREA_CODE' || n], ') ', f['C_LOCAL' || n], f['C_EXT' || n])
+             ELSE concat('+', f['C_CTRY_CODE' || n], ' (', f['C_AREA_CODE' || n], ') ', f['C_LOCAL' || n],
+                 f['C_EXT' || n])
         END) AS phones
     FROM fields
 )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -23,9 +24,9 @@ class Location:
         """The bytes of a file, or of all files below a folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def matches(self) -> list[str]:
+    def matches(self) -> Iterator[str]:
         """The paths that match this one, read as a glob pattern."""
-        return sorted(found.getPath().toString() for found in self._fs.globStatus(self._path) or [])
+        return (found.getPath().toString() for found in self._fs.globStatus(self._path) or [])
 
     def read_text(self, limit: int = 1 << 26) -> str:
         """Up to ``limit`` bytes of a control file, such as a batch date or a commit record."""

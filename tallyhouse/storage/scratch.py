@@ -40,11 +40,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[ExitStack]:
+def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made in this block at its end, so that a long-running job piles none up."""
     with ExitStack() as scope:
         scope.callback(_SCOPE.reset, _SCOPE.set(scope))
-        yield scope
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

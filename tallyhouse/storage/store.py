@@ -99,8 +99,8 @@ class Draft(Snapshot):
 
         Keys whose row meets ``remove_where`` leave the table. Key columns must not be null.
         """
-        if remove_where:
-            rows = rows.selectExpr("*", f"{remove_where} AS {_REMOVED}")
+        if remove_where or name in self and _REMOVED in self.tables()[name].schema.split():
+            rows = rows.selectExpr("*", f"{remove_where or 'false'} AS {_REMOVED}")
         return self._write(name, rows, key)
 
     def commit(self) -> None:

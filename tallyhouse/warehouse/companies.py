@@ -50,6 +50,12 @@ def company_versions(lines: DataFrame) -> DataFrame:
     return with_surrogate_keys(history, "sk_company_id", ["company_id", "version"])
 
 
+def company_outlines(lines: DataFrame) -> DataFrame:
+    """The ``company_versions`` with just the columns that other tables look up."""
+    looked_up = ("sk_company_id", "company_id", "version", "name", "industry_code", "effective_date", "superseded_on")
+    return project(company_versions(lines), *looked_up)
+
+
 def build_companies(lines: DataFrame, statuses: DataFrame, industries: DataFrame) -> DataFrame:
     """The company dimension: ``company_versions`` with the names of their status and industry."""
     companies = decode(company_versions(lines), "status_code", statuses, status="name")

@@ -1,7 +1,8 @@
 WITH cells AS (
     SELECT * FROM (
         SELECT agency_id, batch_no,
-               COLUMNS(* EXCLUDE (agency_id, batch_no, first_name, middle_initial, match_key, marketing_nameplate))::VARCHAR
+               COLUMNS(* EXCLUDE (agency_id, batch_no, first_name, middle_initial, match_key,
+                   marketing_nameplate))::VARCHAR
         FROM tagged_prospects
     ) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (agency_id, batch_no))))
 ), compared AS (

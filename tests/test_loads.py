@@ -15,6 +15,7 @@ from tallyhouse.plans.publishing import publish_warehouse
 from tallyhouse.plans.summary import summarize_accounts, summarize_batches, summarize_tables
 from tallyhouse.quality.constraints import ConstraintViolation
 from tallyhouse.session import with_settings
+from tallyhouse.sources.extracts import ExtractFolder
 from tallyhouse.sources.staged import StagedFeeds
 from tallyhouse.storage.database import default_database_url
 from tallyhouse.storage.store import TableStore
@@ -190,7 +191,7 @@ def test_an_interrupted_batch_is_not_loaded_and_can_be_run_again(spark, history,
 def test_strict_mode_commits_no_batch_with_violations(spark, history, tmp_path):
     warehouse = _copy(history, tmp_path)
     with pytest.raises(ConstraintViolation, match=r"dim_customer.city \(not_null\)"):
-        load_extracts(spark, deliver(tmp_path, 2), warehouse.root, 2, LoadOptions(steps=["dim_customer"], strict=True))
+        load_extracts(spark, deliver(tmp_path, 2), warehouse.root, 2, LoadOptions(strict=True))
     assert warehouse.last_version() == 1
 
 
@@ -216,12 +217,9 @@ def test_a_batch_that_lands_early_waits_for_the_gap_to_close(history, updated, t
 
 
 def test_other_readings_of_the_rules(spark, tmp_path):
-    options = LoadOptions(
-        steps=["fact_cash_balances", "fact_holdings"], balance_per_version=False, holdings_priced_by="current_trade_id"
-    )
+    options = LoadOptions(balance_per_version=False, holdings_priced_by="current_trade_id", earnings_by="company_id")
     warehouse = TableStore(spark, str(tmp_path / "warehouse"))
-    for number in (1, 2):
-        load_extracts(spark, deliver(tmp_path, number), warehouse.root, number, options)
+    load_batches(warehouse, [ExtractFolder(spark, deliver(tmp_path, number), number) for number in (1, 2)], options)
     assert values(warehouse.read("fact_cash_balances"), "cash", by="balance_date") == [100, 70, 75, 76]
     assert values(warehouse.read("fact_holdings"), "current_price", by="batch_no") == [10, 11]
 
