@@ -8,9 +8,10 @@ from collections.abc import Callable, Sequence
 
 from tallyhouse.catalog import QUERIES
 from tallyhouse.plans.batch_load import LoadOptions
-from tallyhouse.plans.loading import load_batches, load_extracts
+from tallyhouse.plans.loading import MissingBatch, load_batches, load_extracts
 from tallyhouse.plans.publishing import publish_warehouse
 from tallyhouse.plans.summary import summarize_tables
+from tallyhouse.quality.constraints import ConstraintViolation
 from tallyhouse.session import build_session
 from tallyhouse.sources.staged import StagedFeeds
 from tallyhouse.storage.store import TableStore
@@ -108,4 +109,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    arguments.run(arguments)
+    try:
+        arguments.run(arguments)
+    except (MissingBatch, ConstraintViolation, FileNotFoundError) as refusal:
+        raise SystemExit(f"Not loaded: {refusal}") from None

@@ -17,7 +17,7 @@ from tallyhouse.quality import alerts, constraints
 from tallyhouse.session import start_in_background
 from tallyhouse.sources.feeds import Batch
 from tallyhouse.storage.store import Draft
-from tallyhouse.warehouse import customers, holdings, messages, prospects
+from tallyhouse.warehouse import customers, messages, prospects
 from tallyhouse.warehouse.tables import OPERATIONS_TABLES, TABLES, Table
 from tallyhouse.warehouse.trades import TradeLookups
 
@@ -107,10 +107,6 @@ class BatchLoad:
     def end_marker(self) -> DataFrame:
         return messages.batch_marker(self.spark, "end")
 
-    def fact_holdings(self) -> DataFrame:
-        changes = self.feed("holding_history")
-        return holdings.build_holdings(changes, *self.tables("dim_trade"), priced_by=self.options.holdings_priced_by)
-
     def earnings_alerts(self) -> DataFrame:
         raised = alerts.raise_alerts(self.written("fact_market_history"), alerts.QUOTE_ALERTS)
         return messages.logged_alerts("FactMarketHistory", raised)
@@ -164,6 +160,8 @@ class BatchLoad:
         if "batch_no" not in rows.columns:
             rows = derive(rows, batch_no=str(self.batch.number))
         rows = conform(rows, self.columns_to_store(table, rows))
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(table.sorted_by)
         if step in self.TABLE_STEPS and "load_checks" in self.steps:
             self._observed[step] = Observation()
             rows = rows.observe(self._observed[step], F.expr(constraints.violation_counts(step)))

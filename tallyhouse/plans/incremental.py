@@ -11,7 +11,7 @@ from tallyhouse.operators.relational import derive, union_all
 from tallyhouse.operators.versions import close_versions, continue_history
 from tallyhouse.plans.batch_load import MESSAGE_LOG, BatchLoad
 from tallyhouse.quality import alerts
-from tallyhouse.warehouse import accounts, cash, customers, market, messages, prospects, trades, watches
+from tallyhouse.warehouse import accounts, cash, customers, holdings, market, messages, prospects, trades, watches
 from tallyhouse.warehouse.tables import CHANGING_TABLES, TABLES
 
 
@@ -48,6 +48,10 @@ class IncrementalLoad(BatchLoad):
         stored = self.stored("fact_cash_balances")
         return cash.continue_balances(stored, transactions, *lookups, per_version=self.options.balance_per_version)
 
+    def fact_holdings(self) -> DataFrame:
+        changes = self.feed("holding_history")
+        return holdings.continue_holdings(changes, *self.tables("dim_trade"), priced_by=self.options.holdings_priced_by)
+
     def fact_market_history(self) -> DataFrame:
         quotes, lookups = self.feed("daily_market"), self.tables("dim_security", "financial", "dim_date")
         stored = self.stored("fact_market_history")

@@ -40,7 +40,8 @@ def continue_balances(
     A late transaction gets a new row for its old day; stored rows never change.
     """
     key, order = _balance_key(per_version), ["batch_no", "balance_date"]
-    last = latest_per_key(project(stored.where("account_version IS NOT NULL"), *key, *order, "cash"), key, order)
+    closing = stored.where("ends_batch AND account_version IS NOT NULL")
+    last = latest_per_key(project(closing, *key, *order, "cash"), key, order)
     days = join_current(daily_totals(transactions), accounts, "account_id", *ACCOUNT_LINK)
     return _with_balances(days.join(project(last, *key, opening="cash"), key, "left"), dates, key)
 
@@ -50,11 +51,16 @@ def _balance_key(per_version: bool) -> list[str]:
 
 
 def _with_balances(days: DataFrame, dates: DataFrame, key: list[str]) -> DataFrame:
-    """Days of an unknown account accumulate nothing, and a sum too large to store is null."""
-    running = f"sum(day_total) OVER (PARTITION BY {', '.join(key)} ORDER BY balance_date ROWS UNBOUNDED PRECEDING)"
+    """Days of an unknown account accumulate nothing, and a sum too large to store is null.
+
+    ``ends_batch`` marks each last balance, so that the next batch need not look at the others.
+    """
+    by_day = f"PARTITION BY {', '.join(key)} ORDER BY balance_date"
+    running = f"sum(day_total) OVER ({by_day} ROWS UNBOUNDED PRECEDING)"
     balances = derive(
         days,
         cash=f"try_cast(if(account_version IS NULL, day_total, coalesce(opening, 0) + {running}) AS decimal(15,2))",
         day_total="try_cast(day_total AS decimal(15,2))",
+        ends_batch=f"lead(balance_date) OVER ({by_day}) IS NULL",
     )
     return with_date_keys(balances, dates, date_key="balance_date")

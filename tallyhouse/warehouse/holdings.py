@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.joins import from_lowest_keys
 from tallyhouse.operators.relational import project
 
 _FROM_TRADE = (
@@ -34,3 +35,9 @@ def build_holdings(changes: DataFrame, trades: DataFrame, *, priced_by: str = "t
         changes, "seq_no", "batch_no", trade_id="hh_h_t_id", current_trade_id="hh_t_id", current_holding="hh_after_qty"
     )
     return holdings.join(project(trades, *_FROM_TRADE, **{priced_by: "trade_id"}), priced_by, "left")
+
+
+def continue_holdings(changes: DataFrame, trades: DataFrame, *, priced_by: str = "trade_id") -> DataFrame:
+    """``build_holdings`` for a later batch, which needs no trade older than its oldest lots."""
+    named = project(changes, "explode(array(hh_h_t_id, hh_t_id))")
+    return build_holdings(changes, from_lowest_keys(trades, "trade_id", named), priced_by=priced_by)

@@ -17,12 +17,14 @@ class Table:
     which also keeps the id of a lookup that failed. ``internal`` columns are stored beside them:
     the surrogate keys that link the tables, and what later batches need to continue. ``key``
     identifies a row. Batches replace rows by that key if ``upserted`` and otherwise only append.
+    Files are ``sorted_by`` the column by which later batches skip most of the table.
     """
 
     columns: Layout
     internal: Layout = field(default_factory=dict)
     key: tuple[str, ...] = ()
     upserted: bool = False
+    sorted_by: str | None = None
 
     @property
     def stored(self) -> Layout:
@@ -135,6 +137,7 @@ TABLES = {
         _links("security", "company", "account", "customer", "broker"),
         key=("trade_id",),
         upserted=True,
+        sorted_by="trade_id",
     ),
     "prospect": Table(
         layout(
@@ -154,7 +157,7 @@ TABLES = {
             """account_id bigint, balance_date date, batch_no int, date_key bigint, account_version int,
             customer_id bigint, customer_version int, day_total decimal(15,2), cash decimal(15,2)"""
         ),
-        _links("account", "customer"),
+        {**_links("account", "customer"), "ends_batch": "boolean"},
     ),
     "fact_holdings": Table(
         layout(
@@ -173,6 +176,7 @@ TABLES = {
             close_price decimal(8,2), day_high decimal(8,2), day_low decimal(8,2), volume bigint, batch_no int"""
         ),
         _links("security", "company"),
+        sorted_by="quote_date",
     ),
     "fact_watches": Table(
         layout(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.market import MARKET_ORDER_TYPES, closes_trade, opens_trade
-from tallyhouse.operators.joins import decode
+from tallyhouse.operators.joins import decode, from_lowest_keys
 from tallyhouse.operators.relational import aggregate, derive, earliest_per_key, latest_per_key, project, struct_of
 from tallyhouse.operators.versions import join_current, join_in_force
 from tallyhouse.sources.feeds import DELIVERY_ORDER
@@ -124,6 +124,7 @@ def upsert_trades(stored: DataFrame, events: DataFrame, lookups: TradeLookups) -
     A completing or cancelling event sets the close keys. A new trade points at the current
     dimension versions; a stored one keeps what it pointed at.
     """
+    stored = from_lowest_keys(stored, "trade_id", project(events, "t_id"))
     before = project(stored, "trade_id", _stored=struct_of([*_FIXED_ONCE_STORED, *_CLOSE_KEYS]))
     trades = states_after(events).join(before, "trade_id", "left")
     trades = join_current(trades, lookups.dim_security, "symbol", *SECURITY_LINK)

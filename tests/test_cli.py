@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tallyhouse.catalog import QUERIES
 from tallyhouse.cli import main
 
@@ -16,3 +18,8 @@ def test_a_query_is_written_as_parquet(spark, sample_dir, tmp_path):
     main(["query", "audit_finwire_counts", sample_dir, "--output", str(tmp_path / "out")])
     written = spark.read.parquet(str(tmp_path / "out"))
     assert sorted(written.collect()) == sorted(QUERIES["audit_finwire_counts"](spark, sample_dir).collect())
+
+
+def test_a_refused_batch_ends_with_the_reason(spark, tmp_path):
+    with pytest.raises(SystemExit, match="Batch 2 cannot be loaded before batch 1"):
+        main(["load", str(tmp_path), str(tmp_path / "warehouse"), "--batch", "2"])
