@@ -46,11 +46,8 @@ def yearly_gains(changes: DataFrame, records: DataFrame) -> DataFrame:
     disposals = project(
         reductions, "seq_no", "hh_h_t_id", "hh_t_id", sold="CAST(hh_before_qty AS bigint) - hh_after_qty"
     )
-    priced = shared(
-        latest_records(
-            records, "t_ca_id", "t_trade_price", f"{day_of('t_dts')} AS day"
-        ).where("t_trade_price IS NOT NULL")
-    )
+    latest = latest_records(records, "t_ca_id", "t_trade_price", f"{day_of('t_dts')} AS day")
+    priced = shared(latest.where("t_trade_price IS NOT NULL"))
     openings = project(priced, hh_h_t_id="t_id", opening_price="t_trade_price", opened_on="day")
     closings = project(priced, hh_t_id="t_id", closing_price="t_trade_price", closed_on="day", account_id="t_ca_id")
     gains = derive(

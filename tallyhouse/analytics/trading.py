@@ -138,7 +138,8 @@ def turnover_by_industry(completed: DataFrame, companies: DataFrame, industries:
         "charges": "CAST(sum(charges) AS decimal(28,2))",
     }
     # A row that counts for nothing brings about the grand total even when there are no trades.
-    totals = union_all([per_account, completed.sparkSession.sql("SELECT 0L AS trades")]).rollup(*levels).agg(
+    padded = union_all([per_account, completed.sparkSession.sql("SELECT 0L AS trades")])
+    totals = padded.rollup(*levels).agg(
         F.expr("bit_count(grouping_id()) AS level"), *(F.expr(f"{total} AS {name}") for name, total in measures.items())
     )
     return project(totals.where(f"trade_count > 0 OR level = {len(levels)}"), "level", *levels, *measures)

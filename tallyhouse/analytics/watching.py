@@ -31,9 +31,8 @@ def conversion_by_symbol(events: DataFrame, records: DataFrame, accounts: DataFr
     watches = project(
         events.where("w_action = 'ACTV'"), "seq_no", customer_id="w_c_id", symbol="w_s_symb", moment="w_dts"
     )
-    completed = latest_records(
-        records, "t_st_id", "t_dts", "t_s_symb", "t_ca_id AS account_id"
-    ).where("t_st_id = 'CMPT'")
+    latest = latest_records(records, "t_st_id", "t_dts", "t_s_symb", "t_ca_id AS account_id")
+    completed = latest.where("t_st_id = 'CMPT'")
     owners = shared(project(accounts.where("is_current"), "account_id", "customer_id"))
     trades = project(
         completed.join(owners, "account_id"), "customer_id", symbol="t_s_symb", moment="t_dts", traded_at="t_dts"

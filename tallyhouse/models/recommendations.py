@@ -70,9 +70,8 @@ class Recommender:
             .join(project(recommended, *WATCH_KEY, by_model="true"), WATCH_KEY, "left")
             .join(project(self.most_watched(), *WATCH_KEY, by_baseline="true"), WATCH_KEY, "left")
         )
-        return project(
-            tested, test_pairs="count(*)", found="count(by_model)", baseline_found="count(by_baseline)"
-        ).first().asDict()
+        counts = project(tested, test_pairs="count(*)", found="count(by_model)", baseline_found="count(by_baseline)")
+        return counts.first().asDict()
 
     def _popular(self) -> DataFrame:
         """For each customer, so many of the most watched symbols that ``count`` of them must be new."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.relational import aggregate, derive, project, struct_of
 from tallyhouse.operators.sizing import is_small, shared
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import ROW_PLACE, materialize
 
 # A key with no more rows than this is never worth splitting.
 HOT_KEY_SETTING = "spark.tallyhouse.hotKeyRows"
@@ -111,7 +111,7 @@ def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], /, **values:
         return _scan_whole_keys(rows, key, order, values)
 
     # A row's place in the written copy tells equal rows apart, so that even copies can be split.
-    rows = project(materialize(rows), "*", _copy="xxhash64(_metadata.file_name, _metadata.row_index)")
+    rows = project(materialize(rows), "*", _copy=ROW_PLACE)
     hot, is_hot = hot.hint("broadcast"), F.expr(f"{struct_of(key)} = _hot_key")
     ordinary = _scan_whole_keys(rows.join(hot, is_hot, "left_anti"), key, order, values)
     sliced = _scan_in_slices(rows.join(hot, is_hot, "left_semi"), key, [*order, "_copy"], values)

@@ -29,6 +29,28 @@ DATA_SETS = {
     "FW_SEC": "DimSecurity",
     "FW_FIN": "Financial",
 }
+
+# The records that each total of the customer and account feeds counts.
+_ACTION_TOTALS = {
+    attribute: f"action_type = '{attribute.partition('_')[2]}'"
+    for attribute in ("C_NEW", "C_UPDCUST", "C_INACT", "CA_ADDACCT", "CA_UPDACCT", "CA_CLOSEACCT")
+}
+_CUSTOMER_CHANGE_TOTALS = {
+    "C_NEW": "cdc_flag = 'I'",
+    "C_UPDCUST": "cdc_flag = 'U' AND st_id IS DISTINCT FROM 'INAC'",
+    "C_INACT": "st_id = 'INAC'",
+}
+_ACCOUNT_CHANGE_TOTALS = {
+    "CA_ADDACCT": "cdc_flag = 'I'",
+    "CA_UPDACCT": "cdc_flag = 'U' AND st_id = 'ACTV'",
+    "CA_CLOSEACCT": "cdc_flag = 'U' AND st_id = 'INAC'",
+}
+_INVALID_VALUE_TOTALS = {
+    "C_TIER_INV": f"coalesce(tier NOT IN {VALID_TIERS}, action_type IS DISTINCT FROM 'UPDCUST')",
+    "C_DOB_TO": BORN_TOO_EARLY,
+    "C_DOB_TY": BORN_TOO_LATE,
+}
+
 _NEWS_TYPES = ("CMP", "SEC", "FIN")
 _TOTAL_KEY = ["batch_no", "data_set", "attribute"]
 
@@ -44,41 +66,10 @@ def count_customer_feeds(
     return _totals(
         batches,
         [
-            (
-                actions,
-                {
-                    f"{prefix}_{action}": f"action_type = '{action}'"
-                    for prefix, kinds in (
-                        ("C", ("NEW", "UPDCUST", "INACT")),
-                        ("CA", ("ADDACCT", "UPDACCT", "CLOSEACCT")),
-                    )
-                    for action in kinds
-                },
-            ),
-            (
-                customer_changes,
-                {
-                    "C_NEW": "cdc_flag = 'I'",
-                    "C_UPDCUST": "cdc_flag = 'U' AND st_id IS DISTINCT FROM 'INAC'",
-                    "C_INACT": "st_id = 'INAC'",
-                },
-            ),
-            (
-                account_changes,
-                {
-                    "CA_ADDACCT": "cdc_flag = 'I'",
-                    "CA_UPDACCT": "cdc_flag = 'U' AND st_id = 'ACTV'",
-                    "CA_CLOSEACCT": "cdc_flag = 'U' AND st_id = 'INAC'",
-                },
-            ),
-            (
-                sent.join(batches.hint("broadcast"), "batch_no"),
-                {
-                    "C_TIER_INV": f"coalesce(tier NOT IN {VALID_TIERS}, action_type IS DISTINCT FROM 'UPDCUST')",
-                    "C_DOB_TO": BORN_TOO_EARLY,
-                    "C_DOB_TY": BORN_TOO_LATE,
-                },
-            ),
+            (actions, _ACTION_TOTALS),
+            (customer_changes, _CUSTOMER_CHANGE_TOTALS),
+            (account_changes, _ACCOUNT_CHANGE_TOTALS),
+            (sent.join(batches.hint("broadcast"), "batch_no"), _INVALID_VALUE_TOTALS),
         ],
     )
 

@@ -95,7 +95,7 @@ def read_action_log(spark: SparkSession, paths: Sequence[str], action_tag: str =
         ca_b_id=f"nvl2({sent_id('ca_b_id')}, coalesce({to_number(sent_id('ca_b_id'), 'bigint')}, {NO_BROKER}), NULL)",
         body="_content",
     )
-    columns = actions.columns[2:]
+    columns = ("action_type", "action_ts", *_ID_PATHS, "body")
     unusable = "action_type IS NULL OR action_ts IS NULL OR c_id IS NULL"
     staged = stage_in_file_order(project(actions, "file_name", *columns, record=f"if({unusable}, record, NULL)"))
     return Parsed(

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.layout import Layout
-from tallyhouse.operators.relational import conform, project, struct_of
-from tallyhouse.storage.scratch import materialize_counting, runs_on_one_machine, scratch_folder
+from tallyhouse.operators.relational import conform, derive, project, struct_of
+from tallyhouse.storage.scratch import ROW_PLACE, materialize_counting, runs_on_one_machine, scratch_folder
 
 DATABASE_URL_SETTING = "spark.tallyhouse.database.url"
 
@@ -59,14 +59,14 @@ class DatabaseTable:
         nothing, and readers never see half a publication.
         """
         rows = conform(rows, self.columns)
-        if self._exists():
-            rows = self._unpublished(rows)
+        is_new = not self._exists()
+        if is_new:
+            self._execute(f"CREATE TABLE {self.name} ({self._declared})", *self._key_index(self.name))
         else:
-            self._create()
+            rows = self._unpublished(rows)
         due, count = materialize_counting(rows.selectExpr(*map(self._fitting, self.columns)))
         if count:
-            # A row's place in the written copy tells a true repeat from one that a retried task made.
-            self._merge(project(due, "*", row_place="xxhash64(_metadata.file_name, _metadata.row_index)"))
+            self._merge(due, replacing=bool(self.key) and not is_new)
         return count
 
     def read(self) -> DataFrame:
@@ -92,38 +92,36 @@ class DatabaseTable:
         published = project(self.read(), _published=identity).distinct()
         return rows.join(published, F.expr(f"{identity} = _published"), "left_anti")
 
-    def _create(self) -> None:
-        declared = ", ".join(f"{column} {self._sql_type(column)}" for column in self.columns)
-        index = [f"CREATE INDEX {self.name}_key ON {self.name} ({', '.join(self.key)})"] if self.key else []
-        self._execute(f"CREATE TABLE {self.name} ({declared})", *index)
-
-    def _merge(self, rows: DataFrame) -> None:
-        staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
-        with self._connection() as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-        staged = {column: f"{staging}.{quote}{column}{quote}" for column in rows.columns}
-        names = ", ".join(self.columns)
-        typed = ", ".join(f"CAST({staged[column]} AS {self._sql_type(column)}) AS {column}" for column in self.columns)
-        distinct = f"SELECT DISTINCT {staged['row_place']}, {typed} FROM {staging}"
-        same_key = " AND ".join(
-            f"CAST({staged[column]} AS {self._sql_type(column)}) = {self.name}.{column}" for column in self.key
-        )
-        replaced = (
-            [f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})"] if self.key else []
-        )
-
-        options = {"numPartitions": str(self.connections), "batchsize": "10000", **self.properties}
-        rows.limit(0).write.jdbc(self.url, staging, properties=options)
+    def _merge(self, rows: DataFrame, replacing: bool) -> None:
+        # Spark sends a null text as a CLOB, which some databases refuse for VARCHAR, so a token stands in.
+        token = uuid.uuid4().hex[:24]
+        staging = f"{self.name}_{token}"
+        texts = [column for column, kind in self.columns.items() if kind == "string"]
+        # A row's place in the written copy tells a true repeat from one that a retried task made.
+        placed = project(rows, "*", row_place=ROW_PLACE)
+        staged = derive(placed, **{column: f"coalesce({column}, '{token}')" for column in texts})
+
+        values = ", ".join(f"NULLIF({column}, '{token}')" if column in texts else column for column in self.columns)
+        same_key = " AND ".join(f"{staging}.{column} = {self.name}.{column}" for column in self.key)
+        delete = f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})"
+        insert = f"""INSERT INTO {self.name} ({", ".join(self.columns)})
+                     SELECT {values} FROM (SELECT DISTINCT * FROM {staging}) once"""
+
+        self._execute(f"CREATE TABLE {staging} (row_place BIGINT, {self._declared})")
         try:
-            rows.write.jdbc(self.url, staging, mode="append", properties=options)
-            self._execute(*replaced, f"INSERT INTO {self.name} ({names}) SELECT {names} FROM ({distinct}) once")
+            options = {"numPartitions": str(self.connections), "batchsize": "10000", **self.properties}
+            staged.write.jdbc(self.url, staging, mode="append", properties=options)
+            self._execute(*([*self._key_index(staging), delete] if replacing else []), insert)
         finally:
             self._execute(f"DROP TABLE {staging}")
 
-    def _sql_type(self, column: str) -> str:
-        kind = self.columns[column]
+    @property
+    def _declared(self) -> str:
         special = {"string": f"VARCHAR({self.text_length})", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
-        return special.get(kind, kind.upper())
+        return ", ".join(f"{column} {special.get(kind, kind.upper())}" for column, kind in self.columns.items())
+
+    def _key_index(self, table: str) -> list[str]:
+        return [f"CREATE INDEX {table}_key ON {table} ({', '.join(self.key)})"] if self.key else []
 
     def _fitting(self, column: str) -> str:
         """The column, failing on text that the database would silently cut."""

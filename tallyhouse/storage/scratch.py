@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.storage.files import TemporaryFolder
 
+# On materialized rows: a number that differs even between equal rows and is the same on every read.
+ROW_PLACE = "xxhash64(_metadata.file_name, _metadata.row_index)"
+
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 

@@ -36,9 +36,12 @@ def commit_each_delivery(
             apply(delivery, draft)
         draft.commit()
 
-    return stream.writeStream.outputMode(mode).option(
-        "checkpointLocation", f"{store.root}/_progress"
-    ).foreachBatch(commit)
+    return resumable(stream, store).outputMode(mode).foreachBatch(commit)
+
+
+def resumable(stream: DataFrame, store: TableStore) -> DataStreamWriter:
+    """A writer that keeps the stream's progress and state beside the tables it writes."""
+    return stream.writeStream.option("checkpointLocation", f"{store.root}/_progress")
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -13,6 +13,7 @@ from tallyhouse.plans.batch_load import LoadOptions
 from tallyhouse.plans.loading import load_batches
 from tallyhouse.sources.extracts import BATCH_DATE_FILE, ExtractFolder, batch_folder
 from tallyhouse.storage.store import TableStore
+from tallyhouse.streaming.deliveries import resumable
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +40,4 @@ def follow_landing_folder(
             log.warning("Batch %d has arrived, but waits for batch %d.", early, warehouse.last_version() + 1)
 
     markers = project(spark.readStream.text(f"{landing}/Batch*/{BATCH_DATE_FILE}"), path="_metadata.file_path")
-    return markers.writeStream.option(
-        "checkpointLocation", f"{warehouse.root}/_progress"
-    ).foreachBatch(load_what_is_due)
+    return resumable(markers, warehouse).foreachBatch(load_what_is_due)
