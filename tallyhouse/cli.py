@@ -8,11 +8,13 @@ from collections.abc import Callable, Sequence
 
 from tallyhouse.catalog import QUERIES
 from tallyhouse.plans.batch_load import LoadOptions
+from tallyhouse.plans.intake import stage_extracts
 from tallyhouse.plans.loading import MissingBatch, load_batches, load_extracts
 from tallyhouse.plans.publishing import publish_warehouse
 from tallyhouse.plans.summary import summarize_tables
 from tallyhouse.quality.constraints import ConstraintViolation
 from tallyhouse.session import build_session
+from tallyhouse.sources.extracts import complete_batches
 from tallyhouse.sources.staged import StagedFeeds
 from tallyhouse.storage.store import TableStore
 from tallyhouse.streaming.deliveries import catch_up
@@ -60,6 +62,18 @@ def _publish(arguments: argparse.Namespace) -> None:
         print(f"{table}: {rows} rows written")
 
 
+def _unused(arguments: argparse.Namespace) -> None:
+    """List the folders of a warehouse that its latest version does not need."""
+    print(*TableStore(build_session(), arguments.warehouse).unused_folders(), sep="\n")
+
+
+def _stage(arguments: argparse.Namespace) -> None:
+    """Turn the complete batches of a landing folder into staged Parquet feeds, for the queries."""
+    if not (folders := list(complete_batches(build_session(), arguments.landing, quoted=not arguments.unquoted))):
+        raise MissingBatch(f"{arguments.landing} has no complete first batch.")
+    stage_extracts(folders, arguments.data_dir)
+
+
 def _query(arguments: argparse.Namespace) -> None:
     """Run a query over a folder of staged Parquet feeds."""
     result = QUERIES[arguments.name](build_session(), arguments.data_dir)
@@ -92,9 +106,10 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--once", action="store_true", help="stop after the batches that have already arrived")
     for loading in (load, follow, command("load-staged", _load_staged, "data_dir", "warehouse")):
         loading.add_argument("--strict", action="store_true", help="fail a batch that breaks a constraint")
-    for reading in (load, follow):
+    for reading in (load, follow, command("stage", _stage, "landing", "data_dir")):
         reading.add_argument("--unquoted", action="store_true", help="take quotes in pipe-separated files as text")
     command("summary", _summary, "warehouse").add_argument("--batch", type=int, help="as of this batch")
+    command("unused", _unused, "warehouse")
     publish = command("publish", _publish, "warehouse", "url")
     publish.add_argument("--table", action="append", choices=TABLES, metavar="TABLE", help="only this table")
     query = command("query", _query)

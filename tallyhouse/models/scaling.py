@@ -30,7 +30,7 @@ class Scale(NamedTuple):
 
 def steady(value: float | None) -> float:
     """A learned number without the last digits, which vary with the order in which tasks finish."""
-    return float(f"{value or 0.0:.12g}")
+    return float(f"{value or 0.0:.10g}")
 
 
 def learn_scales(rows: DataFrame, inputs: Mapping[str, str]) -> dict[str, Scale]:

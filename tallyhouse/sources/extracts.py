@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime
 import re
+from collections.abc import Iterator
 from functools import cached_property, partial
-from itertools import islice
+from itertools import count, islice, takewhile
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,14 @@ from tallyhouse.storage.files import Location
 BATCH_DATE_FILE = "BatchDate.txt"
 ACTION_LOG_FILE = "CustomerMgmt.xml"
 
+# Feeds of plain lines, which are only parsed by the tables built from them, and their files.
 _LINE_FILES = {
-    "static_lines": "{Date.txt,Time.txt,Industry.txt,StatusType.txt,TaxRate.txt,TradeType.txt,*_audit.csv}",
+    "static_lines": "{{BatchDate,Date,Time,Industry,StatusType,TaxRate,TradeType}.txt,*_audit.csv}",
     "finwire_lines": NEWS_FILES,
 }
-_HISTORICAL_FEEDS = ("hr_employees", "customer_actions", "prospects", "trade_history", *FACT_FEEDS)
-_INCREMENTAL_FEEDS = ("customer_changes", "account_changes", "prospects", *FACT_FEEDS)
+_IN_EVERY_BATCH = ("static_lines", "prospects", *FACT_FEEDS)
+_IN_FIRST_BATCH = (*_IN_EVERY_BATCH, "finwire_lines", "hr_employees", "customer_actions", "trade_history")
+_IN_LATER_BATCHES = (*_IN_EVERY_BATCH, "customer_changes", "account_changes")
 
 
 def batch_folder(landing: str, number: int) -> str:
@@ -34,6 +37,14 @@ def batch_folder(landing: str, number: int) -> str:
     return f"{landing.rstrip('/')}/Batch{number}"
 
 
+def complete_batches(
+    spark: SparkSession, landing: str, first: int = HISTORICAL_BATCH, *, quoted: bool = True
+) -> Iterator[ExtractFolder]:
+    """The batches of a landing folder from ``first`` on, up to the first that is missing or unfinished."""
+    folders = (ExtractFolder(spark, batch_folder(landing, number), number, quoted=quoted) for number in count(first))
+    return takewhile(ExtractFolder.is_complete, folders)
+
+
 class ExtractFolder(Batch):
     """Reads each feed of a batch folder when it is first asked for, and only once.
 
@@ -46,8 +57,9 @@ class ExtractFolder(Batch):
         self.path = path.rstrip("/")
         self.number = number
         self.quoted = quoted
+        self.feed_names = _IN_FIRST_BATCH if number == HISTORICAL_BATCH else _IN_LATER_BATCHES
         self._read: dict[str, Parsed] = {}
-        self._reading = {name: Lock() for name in (*_LINE_FILES, *_HISTORICAL_FEEDS, *_INCREMENTAL_FEEDS)}
+        self._reading = {name: Lock() for name in self.feed_names}
 
     @cached_property
     def date(self) -> datetime.date:
@@ -61,9 +73,8 @@ class ExtractFolder(Batch):
         return self.parsed(name).records
 
     def unreadable(self) -> DataFrame:
-        names = _HISTORICAL_FEEDS if self.number == HISTORICAL_BATCH else _INCREMENTAL_FEEDS
-        feeds = run_side_by_side(self.spark, [partial(self.parsed, name) for name in names])
-        return union_all(feed.rejects for feed in feeds)
+        reads = [partial(self.parsed, name) for name in self.feed_names if name not in _LINE_FILES]
+        return union_all(parsed.rejects for parsed in run_side_by_side(self.spark, reads))
 
     def release(self) -> None:
         self._read.clear()
@@ -90,15 +101,13 @@ class ExtractFolder(Batch):
     def _read_delimited(self, name: str) -> Parsed:
         feed = DELIMITED_FEEDS[name]
         read = partial(read_delimited, self.spark, self._files(feed.file_name))
+        if name == "prospects":
+            return read(feed)
         if name == "hr_employees":
             records, rejects = read(feed, numbered=True)
             return Parsed(earliest_per_key(records, ["employee_id"], ["line_no"]), rejects)
-        if name == "prospects":
-            return read(feed)
         if self.number != HISTORICAL_BATCH:
             return read(feed.as_change_feed(), quoted=self.quoted)
-        if name == "cash_transactions":
-            return read(feed, quoted=self.quoted)
         # The first batch carries no record numbers, so the place in the file stands in for them.
         records, rejects = read(feed, quoted=self.quoted, numbered=True)
         return Parsed(derive(records, seq_no="line_no", cdc_flag="CAST(NULL AS string)"), rejects)

@@ -46,7 +46,7 @@ STAGED_TABLES = {
 }
 
 # Both change feeds share the table change_records, where the column feed tells them apart.
-_CHANGE_FEEDS = {"customer_changes": "Customer", "account_changes": "Account"}
+CHANGE_FEEDS = {"customer_changes": "Customer", "account_changes": "Account"}
 
 
 class StagedFeeds:
@@ -58,8 +58,8 @@ class StagedFeeds:
 
     def __getitem__(self, name: str) -> DataFrame:
         """A feed's records of all batches."""
-        if name in _CHANGE_FEEDS:
-            return self["change_records"].where(f"feed = '{_CHANGE_FEEDS[name]}'")
+        if name in CHANGE_FEEDS:
+            return self["change_records"].where(f"feed = '{CHANGE_FEEDS[name]}'")
         return self.spark.read.schema(ddl(STAGED_TABLES[name])).parquet(f"{self.data_dir}/{name}.parquet")
 
     def batch_dates(self) -> DataFrame:

@@ -9,6 +9,7 @@ rows they touch; reading hides the rows they replace.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -160,3 +161,14 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """The latest state of one table."""
         return self.snapshot().read(name)
+
+    def unused_folders(self) -> list[str]:
+        """The folders that only failed attempts and older versions have, for their owner to remove.
+
+        Those of versions that are still being written are not among them.
+        """
+        latest = self.snapshot()
+        used = {folder for table in latest.tables().values() for folder in table.folders}
+        found = (re.search(r"[^/]+/v(\d+)-\w+$", path) for path in Location(self.spark, f"{self.root}/*/v*").matches())
+        settled = {match[0] for match in found if match and int(match[1]) <= latest.version}
+        return [f"{self.root}/{folder}" for folder in sorted(settled - used)]

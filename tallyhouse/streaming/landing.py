@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from itertools import count, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.operators.relational import project
 from tallyhouse.plans.batch_load import LoadOptions
 from tallyhouse.plans.loading import load_batches
-from tallyhouse.sources.extracts import BATCH_DATE_FILE, ExtractFolder, batch_folder
+from tallyhouse.sources.extracts import BATCH_DATE_FILE, complete_batches
 from tallyhouse.storage.store import TableStore
 from tallyhouse.streaming.deliveries import resumable
 
@@ -30,11 +29,8 @@ def follow_landing_folder(
     spark = warehouse.spark
 
     def load_what_is_due(arrivals: DataFrame, number: int) -> None:
-        folders = (
-            ExtractFolder(spark, batch_folder(landing, batch_no), batch_no, quoted=quoted)
-            for batch_no in count(warehouse.last_version() + 1)
-        )
-        load_batches(warehouse, takewhile(ExtractFolder.is_complete, folders), options)
+        due = complete_batches(spark, landing, warehouse.last_version() + 1, quoted=quoted)
+        load_batches(warehouse, due, options)
         announced = project(arrivals, batch_no=r"try_cast(regexp_extract(path, r'/Batch(\d+)/[^/]*$', 1) AS int)")
         for (early,) in announced.where(f"batch_no > {warehouse.last_version()}").distinct().collect():
             log.warning("Batch %d has arrived, but waits for batch %d.", early, warehouse.last_version() + 1)

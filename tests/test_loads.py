@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from tallyhouse.catalog import QUERIES
 from tallyhouse.cli import main
 from tallyhouse.plain_sql import plain_sql
 from tallyhouse.plans.batch_load import LoadOptions
@@ -216,6 +217,16 @@ def test_a_batch_that_lands_early_waits_for_the_gap_to_close(history, updated, t
     assert values(batches.where("batch_no = 3"), "table_name", "row_count") == [("di_messages", 5)]
 
 
+def test_staged_extracts_load_like_the_files(spark, updated, tmp_path):
+    for number in (1, 2):
+        deliver(tmp_path, number)
+    staged, warehouse = str(tmp_path / "staged"), TableStore(spark, str(tmp_path / "warehouse"))
+    main(["stage", str(tmp_path), staged])
+    main(["load-staged", staged, warehouse.root])
+    assert_same_rows(*(summarize_tables(store.snapshot()).toArrow() for store in (warehouse, updated)))
+    assert values(QUERIES["continuous_cash_balances"](spark, staged), "balance", by="balance_date") == [100, 70, 75, 76]
+
+
 def test_other_readings_of_the_rules(spark, tmp_path):
     options = LoadOptions(balance_per_version=False, holdings_priced_by="current_trade_id", earnings_by="company_id")
     warehouse = TableStore(spark, str(tmp_path / "warehouse"))

@@ -51,12 +51,13 @@ def test_many_small_upserts_are_merged_without_rewriting_a_large_base(store):
 def test_only_one_of_two_drafts_is_ever_seen(store, spark):
     abandoned, finished = store.snapshot().next_draft(), store.snapshot().next_draft()
     abandoned.append("t", spark.range(5))
-    assert "t" not in store.snapshot()
+    assert "t" not in store.snapshot() and not store.unused_folders()
     finished.append("t", spark.range(1))
     finished.commit()
     with pytest.raises(RuntimeError):
         abandoned.commit()
     assert values(store.read("t"), "id") == [0]
+    assert store.unused_folders() == [f"{store.root}/{folder}" for folder in abandoned.tables()["t"].folders]
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
