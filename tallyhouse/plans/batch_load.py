@@ -107,6 +107,9 @@ class BatchLoad:
     def end_marker(self) -> DataFrame:
         return messages.batch_marker(self.spark, "end")
 
+    def trade_alerts(self) -> DataFrame:
+        return messages.logged_alerts("DimTrade", alerts.alert_on_stored_trades(self.written("dim_trade")))
+
     def earnings_alerts(self) -> DataFrame:
         raised = alerts.raise_alerts(self.written("fact_market_history"), alerts.QUOTE_ALERTS)
         return messages.logged_alerts("FactMarketHistory", raised)

@@ -95,10 +95,6 @@ class HistoricalLoad(BatchLoad):
     def company_alerts(self) -> DataFrame:
         return messages.logged_alerts("DimCompany", alerts.alert_on_ratings(self.feed("finwire_lines")))
 
-    def trade_alerts(self) -> DataFrame:
-        raised = alerts.alert_on_first_trades(self.feed("trades"), self.feed("trade_history"))
-        return messages.logged_alerts("DimTrade", raised)
-
     def prospect_counts(self) -> DataFrame:
         return messages.row_counts("Prospect", {"Inserted rows": self.written("prospect")})
 

@@ -65,9 +65,6 @@ class IncrementalLoad(BatchLoad):
         sent = derive(alerts.sent_in_changes(self.feed("customer_changes")), batch_date=f"DATE'{self.batch.date}'")
         return messages.logged_alerts("DimCustomer", alerts.alert_on_customers(sent))
 
-    def trade_alerts(self) -> DataFrame:
-        return messages.logged_alerts("DimTrade", alerts.alert_on_trade_events(self.feed("trades")))
-
     def prospect_counts(self) -> DataFrame:
         written = self.written("prospect")
         counted = {

@@ -19,7 +19,7 @@ from tallyhouse.plans.batch_load import BatchLoad, LoadOptions
 from tallyhouse.plans.historical import HistoricalLoad
 from tallyhouse.plans.incremental import IncrementalLoad
 from tallyhouse.plans.loading import load_batches
-from tallyhouse.quality.alerts import explain_missing_earnings
+from tallyhouse.quality.alerts import alert_on_trade_records, explain_missing_earnings
 from tallyhouse.sources.feeds import HISTORICAL_BATCH, Batch
 from tallyhouse.sources.staged import StagedFeeds
 from tallyhouse.storage.scratch import scratch_folder
@@ -55,6 +55,12 @@ class _Trial(BatchLoad):
     def prospect_rows(self, people: DataFrame) -> DataFrame:
         return super().prospect_rows(people) if "prospect" in self.steps else people
 
+    def trade_alerts(self) -> DataFrame:
+        if "dim_trade" in self.steps:
+            return super().trade_alerts()
+        raised = alert_on_trade_records(self.feed("trades"), self.feed("trade_history"))
+        return messages.logged_alerts("DimTrade", raised)
+
     def earnings_alerts(self) -> DataFrame:
         if "fact_market_history" in self.steps:
             return super().earnings_alerts()

@@ -84,21 +84,22 @@ def alert_on_ratings(lines: DataFrame) -> DataFrame:
     return raise_alerts(usable_companies(lines), COMPANY_ALERTS, "line_no", f"{HISTORICAL_BATCH} AS batch_no")
 
 
-def alert_on_first_trades(records: DataFrame, history: DataFrame) -> DataFrame:
-    """Charges above the trade's value, in the records of the first batch that get loaded."""
-    loaded = earliest_per_key(_charges(records), ["batch_no", "t_id"], ["seq_no"])
-    alerts = raise_alerts(loaded, TRADE_ALERTS, "batch_no", "t_id AS trade_id")
-    return alerts.join(project(history, trade_id="th_t_id").distinct(), "trade_id", "left_semi")
-
-
-def alert_on_trade_events(events: DataFrame) -> DataFrame:
-    """Charges above the trade's value, in the state that each later batch leaves a trade in."""
-    final = latest_per_key(_charges(events), ["batch_no", "t_id"], ["seq_no"])
-    return raise_alerts(final, TRADE_ALERTS, "batch_no", "t_id AS trade_id")
+def alert_on_stored_trades(trades: DataFrame) -> DataFrame:
+    """Charges above the trade's value, in rows of the trade dimension."""
+    as_sent = project(
+        trades, t_id="trade_id", t_trade_price="trade_price", t_qty="quantity", t_comm="commission", t_chrg="fee"
+    )
+    return raise_alerts(as_sent, TRADE_ALERTS)
 
 
-def _charges(records: DataFrame) -> DataFrame:
-    return project(records, "batch_no", "seq_no", "t_id", "t_trade_price", "t_qty", "t_comm", "t_chrg")
+def alert_on_trade_records(records: DataFrame, history: DataFrame) -> DataFrame:
+    """The same alerts without a load, from the record that each batch would store for a trade."""
+    key = ["batch_no", "t_id"]
+    charges = project(records, *key, "seq_no", "t_trade_price", "t_qty", "t_comm", "t_chrg")
+    first = earliest_per_key(charges.where(f"batch_no = {HISTORICAL_BATCH}"), key, ["seq_no"])
+    later = latest_per_key(charges.where(f"batch_no > {HISTORICAL_BATCH}"), key, ["seq_no"])
+    first, later = (raise_alerts(rows, TRADE_ALERTS, "batch_no", "t_id AS trade_id") for rows in (first, later))
+    return later.unionByName(first.join(project(history, trade_id="th_t_id").distinct(), "trade_id", "left_semi"))
 
 
 def explain_missing_earnings(feed: DataFrame, securities: DataFrame, financials: DataFrame) -> DataFrame:

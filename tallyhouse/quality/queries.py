@@ -16,7 +16,6 @@ from tallyhouse.warehouse import companies
 from tallyhouse.warehouse.static import build_audit
 
 _FIRST_BATCH = f"batch_no = {HISTORICAL_BATCH}"
-_LATER_BATCHES = f"batch_no > {HISTORICAL_BATCH}"
 
 # The feed columns that name a member of each dimension.
 _NAMED_IN = {
@@ -44,9 +43,7 @@ def company_rating_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_charge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades that a batch leaves with a commission or fee above their value."""
     feeds = StagedFeeds(spark, data_dir)
-    records = feeds["trades"]
-    first = alerts.alert_on_first_trades(records.where(_FIRST_BATCH), feeds["trade_history"])
-    return alerts.alert_on_trade_events(records.where(_LATER_BATCHES)).unionByName(first)
+    return alerts.alert_on_trade_records(feeds["trades"], feeds["trade_history"])
 
 
 def no_earnings_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ STATE_STORE_SETTINGS = {
 # Results do not depend on these settings; only speed and disk use do.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -93,9 +93,7 @@ class Draft(Snapshot):
         """Add rows to a table and return them as stored."""
         return self._write(name, rows)
 
-    def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], remove_where: str | None = None
-    ) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], remove_where: str | None = None) -> DataFrame:
         """Replace all stored rows of each key in ``rows``, and return the new rows as stored.
 
         Keys whose row meets ``remove_where`` leave the table. Key columns must not be null.

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime
+import io
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.layout import Layout, layout
 from tallyhouse.operators.scan import HOT_KEY_SETTING
 from tallyhouse.operators.sizing import SMALL_INPUT_SETTING
+from tallyhouse.session import with_settings
 from tallyhouse.sources.staged import STAGED_TABLES
 
 # Makes every input large and a key of a dozen rows hot, so that the paths for big data run.
@@ -43,6 +46,14 @@ def values(rows: DataFrame, *columns: str, by: str | None = None) -> list:
     return [tuple(row) if len(columns) > 1 else row[0] for row in collected]
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with nothing abbreviated."""
+    in_full = {"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "1000"}
+    with with_settings(rows.sparkSession, in_full), redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pyarrow.Table:
     """Run DuckDB SQL over a folder of staged tables."""
     with duckdb.connect() as database:

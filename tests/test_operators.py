@@ -21,7 +21,7 @@ from tallyhouse.operators.sizing import is_small
 from tallyhouse.operators.versions import build_history, join_in_force
 from tallyhouse.session import with_settings
 from tallyhouse.storage.scratch import materialize
-from tests.helpers import day, frame, values
+from tests.helpers import day, frame, plan_of, values
 
 
 @pytest.fixture(params=["whole keys", "hot keys split"])
@@ -197,13 +197,12 @@ def test_one_row_per_key_keeps_that_rows_nulls(spark):
     assert values(earliest_per_key(rows, ["k"], ["n"]), "k", "v") == [(None, "x"), (1, "old")]
 
 
-def test_a_code_table_is_broadcast_only_while_it_is_small(spark, request, capsys):
+def test_a_code_table_is_broadcast_only_while_it_is_small(spark, request):
     codes = materialize(spark.range(500).selectExpr("id AS code", "id * 2 AS name"))
 
     def is_broadcast() -> bool:
         with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-            decode(spark.range(9), "id", codes, name="name").explain()
-        return "BroadcastHashJoin" in capsys.readouterr().out
+            return "BroadcastHashJoin" in plan_of(decode(spark.range(9), "id", codes, name="name"))
 
     assert is_small(codes) and is_broadcast()
     request.getfixturevalue("tiny_tasks")
