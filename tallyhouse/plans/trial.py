@@ -97,4 +97,8 @@ class _HistoricalTrial(_Trial, HistoricalLoad):
 
 
 class _IncrementalTrial(_Trial, IncrementalLoad):
-    """Needs no outlines of its own, since change records are cheap to read."""
+    def prospect(self) -> DataFrame:
+        if "prospect" in self.steps:
+            # No other step starts the customers, and they need not wait for the stored prospects.
+            self.tables("dim_customer")
+        return super().prospect()
