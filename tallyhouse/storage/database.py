@@ -21,17 +21,17 @@ DATABASE_URL_SETTING = "spark.tallyhouse.database.url"
 
 
 def default_database_url(spark: SparkSession) -> str:
-    """The configured database, or on a single machine a new embedded one in scratch space.
+    """The configured database, or on a single machine a new embedded one that ends with the application.
 
     That stand-in needs no server, but executors in other processes could not see it.
     """
     if url := spark.conf.get(DATABASE_URL_SETTING, None):
         return url
-    folder = urlparse(scratch_folder(spark, "database"))
-    if not runs_on_one_machine(spark) or folder.scheme not in ("", "file"):
+    if not runs_on_one_machine(spark):
         raise RuntimeError(f"Set {DATABASE_URL_SETTING} to a database that every executor can reach.")
-    spark._jvm.System.setProperty("derby.stream.error.file", f"{folder.path}/derby.log")
-    return f"jdbc:derby:{folder.path}/warehouse;create=true"
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    folder = urlparse(scratch_folder(spark, "database"))
+    return f"jdbc:derby:{'' if folder.scheme in ('', 'file') else 'memory:'}{folder.path}/warehouse;create=true"
 
 
 @dataclass(frozen=True)

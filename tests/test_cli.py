@@ -14,6 +14,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in lines] == list(QUERIES)
 
 
+def test_the_readme_lists_every_query(request):
+    readme = (request.config.rootpath / "README.md").read_text()
+    assert not [name for name in QUERIES if f"| `{name}` |" not in readme]
+
+
 def test_a_query_is_written_as_parquet(spark, sample_dir, tmp_path):
     main(["query", "audit_finwire_counts", sample_dir, "--output", str(tmp_path / "out")])
     written = spark.read.parquet(str(tmp_path / "out"))
