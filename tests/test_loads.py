@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from tallyhouse.analytics import market, people, portfolio, trading
 from tallyhouse.catalog import QUERIES
 from tallyhouse.cli import main
 from tallyhouse.plain_sql import plain_sql
@@ -24,7 +25,7 @@ from tallyhouse.streaming.deliveries import catch_up
 from tallyhouse.streaming.landing import follow_landing_folder
 from tallyhouse.warehouse.tables import TABLES, published
 from tests.extract_files import deliver
-from tests.helpers import TINY_TASKS, assert_matches_sql, assert_same_rows, values
+from tests.helpers import TINY_TASKS, assert_matches_sql, assert_same_rows, day, values
 
 UPSERTED = {
     "dim_customer": "inc_customer_merge",
@@ -76,6 +77,34 @@ def test_surrogate_keys_never_change_and_lead_to_the_named_version(awkward, dime
         assert set() < set(values(linked, key, natural, f"{dimension}_version")) <= versions
 
 
+def test_reports_run_on_the_stored_tables_too(spark, awkward, awkward_dir):
+    feeds, first, final = StagedFeeds(spark, awkward_dir), awkward.snapshot(1).read, awkward.read
+    completed = trading.closed_as_completed(final("dim_trade"), final("status_type"), final("dim_date"))
+    positions = QUERIES["portfolio_valuation"](spark, awkward_dir)
+    reports = {
+        "customer_households": people.households(first("dim_customer")),
+        "prospect_near_matches": people.near_matches(first("prospect"), first("dim_customer")),
+        "accounts_as_of_date": people.account_book(first("dim_account"), first("dim_customer"), day("2021-06-30")),
+        "customer_change_log": people.attribute_changes(final("dim_customer")),
+        "broker_commission_ranking": trading.rank_brokers(completed, final("dim_broker")),
+        "industry_turnover_rollup": trading.turnover_by_industry(completed, final("dim_company"), final("industry")),
+        "incremental_rebuild_drift": market.rebuild_drift(final("fact_market_history"), feeds["daily_market"]),
+        "trailing_eps_by_company": market.restated_trailing_eps(final("financial")),
+        "customer_wealth_summary": portfolio.summarize_wealth(
+            final("dim_customer"), final("dim_account"), feeds["cash_transactions"], positions, final("fact_watches")
+        ),
+    }
+    for name, rows in reports.items():
+        assert_matches_sql(rows, plain_sql(name), awkward_dir)
+
+
+def test_merged_versions_know_when_they_were_superseded(awkward):
+    versions = values(awkward.read("dim_account"), "account_id", "version", "effective_date", "superseded_on")
+    for account, version, _, superseded_on in versions:
+        later = [since for other, number, since, _ in versions if other == account and number > version]
+        assert superseded_on == min(later, default=None)
+
+
 def test_a_batch_is_logged_between_its_markers(awkward):
     for batch_no in (1, 2, 3, 4):
         texts = values(awkward.read("di_messages").where(f"batch_no = {batch_no}"), "message_text", by="message_time")
