@@ -16,6 +16,7 @@ from tallyhouse.quality.constraints import ConstraintViolation
 from tallyhouse.session import build_session
 from tallyhouse.sources.extracts import complete_batches
 from tallyhouse.sources.staged import StagedFeeds
+from tallyhouse.storage.database import DatabaseTable
 from tallyhouse.storage.store import TableStore
 from tallyhouse.streaming.deliveries import catch_up
 from tallyhouse.streaming.landing import follow_landing_folder
@@ -58,7 +59,8 @@ def _summary(arguments: argparse.Namespace) -> None:
 def _publish(arguments: argparse.Namespace) -> None:
     """Bring a relational database up to date with the warehouse."""
     snapshot = TableStore(build_session(), arguments.warehouse).snapshot()
-    for table, rows in publish_warehouse(snapshot, arguments.url, arguments.table or tuple(TABLES)).items():
+    written = publish_warehouse(snapshot, arguments.url, arguments.table or TABLES, arguments.text_length)
+    for table, rows in written.items():
         print(f"{table}: {rows} rows written")
 
 
@@ -112,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     command("unused", _unused, "warehouse")
     publish = command("publish", _publish, "warehouse", "url")
     publish.add_argument("--table", action="append", choices=TABLES, metavar="TABLE", help="only this table")
+    publish.add_argument("--text-length", type=int, default=DatabaseTable.text_length, help="width of text columns")
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir")

@@ -13,6 +13,7 @@ from tallyhouse.operators.sizing import broadcast_if_small, is_small
 from tallyhouse.storage.scratch import materialize
 
 _BLOCK_DAYS = 8
+_BLOCKS_EACH_WAY = 500
 
 
 def decode(rows: DataFrame, code: str, codes: DataFrame, /, **taken: str) -> DataFrame:
@@ -44,35 +45,48 @@ def period_join(rows: DataFrame, periods: DataFrame, key: str, day: str, crowded
     split the rows of a hot key among tasks, but each row is tested against all periods of its key.
     The keys in ``crowded``, which have many periods, are therefore also joined on a block of days.
     """
-    periods = periods.withColumnRenamed(key, "_member")
     holds = f"""{key} = _member AND {day} IS NOT NULL
                 AND coalesce(valid_from <= {day}, true) AND coalesce({day} < valid_until, true)"""
     if not crowded.isEmpty():
-        reaches = materialize(
-            aggregate(
-                periods.join(project(crowded, _member=key), "_member", "left_semi").withColumnRenamed("_member", key),
-                [key],
-                _first_block=f"min({_block('coalesce(valid_from, valid_until)')})",
-                _last_block=f"max({_block('coalesce(valid_until, valid_from)')})",
-            )
-        )
-        # Days beyond a key's first and last bound count for that bound's block; other keys have block 0.
-        own_block = f"nvl2(_last_block, least(greatest({_block(day)}, _first_block), _last_block), 0)"
-        bounds = f"coalesce({_block('valid_from')}, _first_block), coalesce({_block('valid_until')}, _last_block)"
-        rows = project(rows.join(reaches, key, "left"), *rows.columns, _own_block=own_block)
-        periods = project(
-            periods.join(reaches.withColumnRenamed(key, "_member"), "_member", "left"),
-            *periods.columns,
-            _block=f"explode(nvl2(_last_block, sequence({bounds}), array(0L)))",
-        )
+        rows, periods = _in_blocks(rows, periods, key, day, crowded)
         holds += " AND _own_block = _block"
-    return rows.join(periods, F.expr(holds), "left").drop(
-        "_member", "valid_from", "valid_until", "_own_block", "_block"
-    )
+    joined = rows.join(periods.withColumnRenamed(key, "_member"), F.expr(holds), "left")
+    return joined.drop("_member", "valid_from", "valid_until", "_own_block", "_block")
+
+
+def _in_blocks(
+    rows: DataFrame, periods: DataFrame, key: str, day: str, crowded: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row its block of days, and repeat each period for the blocks it touches.
+
+    A key that is not crowded has a single block. The first and last block of a crowded one take in
+    all days beyond them, so neither an open end nor a mistyped year makes a period repeat without bound.
+    """
+
+    def block(date: str) -> str:
+        return f"floor(unix_date({date}) / {_BLOCK_DAYS})"
 
+    def within_reach(date: str, if_open: str = "NULL") -> str:
+        return f"nvl2(_last, least(greatest(coalesce({block(date)}, {if_open}), _first), _last), 0L)"
 
-def _block(day: str) -> str:
-    return f"floor(unix_date({day}) / {_BLOCK_DAYS})"
+    bounds = project(
+        periods.join(project(crowded, key), key, "left_semi"),
+        key,
+        bound=f"explode(array({block('valid_from')}, {block('valid_until')}))",
+    )
+    reaches = materialize(
+        aggregate(
+            bounds,
+            [key],
+            _first=f"greatest(min(bound), floor(median(bound)) - {_BLOCKS_EACH_WAY})",
+            _last=f"least(max(bound), floor(median(bound)) + {_BLOCKS_EACH_WAY})",
+        )
+    )
+    touched = f"sequence({within_reach('valid_from', '_first')}, {within_reach('valid_until', '_last')})"
+    return (
+        project(rows.join(reaches, key, "left"), *rows.columns, _own_block=within_reach(day)),
+        project(periods.join(reaches, key, "left"), *periods.columns, _block=f"explode({touched})"),
+    )
 
 
 def asof_join(

@@ -38,18 +38,19 @@ def default_database_url(spark: SparkSession) -> str:
 class DatabaseTable:
     """A database table with declared ``columns`` and, if its rows have one, a ``key``.
 
+    ``text_length``, at least 24, is the declared width of text; a longer value fails the publication.
     ``connections`` limits how many tasks talk to the database at once, and ``properties`` are the
     usual JDBC connection properties, such as the user and password.
     """
 
     spark: SparkSession
-    url: str
+    url: str = field(repr=False)
     name: str
     columns: Layout
     key: Sequence[str] = ()
     text_length: int = 500
     connections: int = 8
-    properties: Mapping[str, str] = field(default_factory=dict)
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def publish(self, rows: DataFrame) -> int:
         """Write the rows that the database lacks or has differently, and return their number.

@@ -140,8 +140,10 @@ def test_a_backdated_change_overrides_the_versions_before_it(spark):
 def test_lookups_into_a_long_history_match_brute_force(spark):
     chance, start = random.Random(4), day("2020-01-01")
     changes = [(1, n, start + datetime.timedelta(n * n // 20 + chance.randint(-6, 6))) for n in range(1, 90)]
+    changes = [(1, 1, day("0202-01-01")), *changes[1:], (1, 90, day("9020-01-01")), (1, 91, day("9021-01-01"))]
     changes += [(2, 1, start), (2, 2, day("2020-09-01"))]
     asked = [(key, start + datetime.timedelta(offset)) for key in (1, 2, 3) for offset in range(-40, 460)]
+    asked = sorted(asked + [(1, datetime.date(year, 6, 1)) for year in (100, 1900, 3000, 9020, 9999)])
     history = build_history(frame(spark, "k int, n int, effective_date date", changes), "k", ["n"])
     found = join_in_force(frame(spark, "k int, d date", asked), history, "k", "d", "version")
     expected = [max((n for k, n, since in changes if k == key and since <= date), default=None) for key, date in asked]
