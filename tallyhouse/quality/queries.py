@@ -9,6 +9,7 @@ from tallyhouse.operators.relational import project, union_all
 from tallyhouse.plans import replay
 from tallyhouse.plans.trial import trial_load
 from tallyhouse.quality import alerts, audit, constraints, integrity, profile, timeliness
+from tallyhouse.session import run_side_by_side
 from tallyhouse.sources.feeds import FACT_FEEDS, HISTORICAL_BATCH
 from tallyhouse.sources.staged import StagedFeeds
 from tallyhouse.storage.scratch import materialize
@@ -16,6 +17,7 @@ from tallyhouse.warehouse import companies
 from tallyhouse.warehouse.static import build_audit
 
 _FIRST_BATCH = f"batch_no = {HISTORICAL_BATCH}"
+_EARNINGS_COLUMNS = ("sk_company_id", "fi_year", "fi_quarter", "basic_eps")
 
 # The feed columns that name a member of each dimension.
 _NAMED_IN = {
@@ -51,8 +53,13 @@ def no_earnings_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = StagedFeeds(spark, data_dir)
     news = feeds["finwire_lines"]
     issuers = materialize(companies.company_outlines(news))
-    securities = materialize(companies.security_versions(news, issuers))
-    filings = companies.build_financials(news, issuers)
+    securities, filings = run_side_by_side(
+        spark,
+        [
+            lambda: materialize(companies.security_versions(news, issuers)),
+            lambda: materialize(project(companies.build_financials(news, issuers), *_EARNINGS_COLUMNS)),
+        ],
+    )
     explained = alerts.explain_missing_earnings(feeds["daily_market"], securities, filings)
     return project(explained, "batch_no", "seq_no", "symbol", "quote_date", "message_text", "message_data", "cause")
 

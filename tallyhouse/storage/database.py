@@ -67,23 +67,20 @@ class DatabaseTable:
             rows = self._unpublished(rows)
         due, count = materialize_counting(rows.selectExpr(*map(self._fitting, self.columns)))
         if count:
-            self._merge(due, replacing=bool(self.key) and not is_new)
+            self._merge(due, count, replacing=bool(self.key) and not is_new)
         return count
 
     def read(self) -> DataFrame:
         """The whole table, read in parallel by ranges of its first integer column."""
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
         if split_by := next((name for name, kind in self.columns.items() if kind in ("bigint", "int")), None):
-            with self._connection() as connection:
-                query = f"SELECT min({split_by}), max({split_by}) FROM {self.name}"
-                bounds = connection.createStatement().executeQuery(query)
-                bounds.next()
-                options |= {
-                    "partitionColumn": split_by,
-                    "lowerBound": str(bounds.getLong(1)),
-                    "upperBound": str(bounds.getLong(2)),
-                    "numPartitions": str(self.connections),
-                }
+            lowest, highest = self._numbers(f"SELECT min({split_by}), max({split_by}) FROM {self.name}")
+            options |= {
+                "partitionColumn": split_by,
+                "lowerBound": str(lowest),
+                "upperBound": str(highest),
+                "numPartitions": str(self.connections),
+            }
         return conform(self.spark.read.jdbc(self.url, self.name, properties=options), self.columns)
 
     def _unpublished(self, rows: DataFrame) -> DataFrame:
@@ -93,7 +90,7 @@ class DatabaseTable:
         published = project(self.read(), _published=identity).distinct()
         return rows.join(published, F.expr(f"{identity} = _published"), "left_anti")
 
-    def _merge(self, rows: DataFrame, replacing: bool) -> None:
+    def _merge(self, rows: DataFrame, count: int, replacing: bool) -> None:
         # Spark sends a null text as a CLOB, which some databases refuse for VARCHAR, so a token stands in.
         token = uuid.uuid4().hex[:24]
         staging = f"{self.name}_{token}"
@@ -105,13 +102,14 @@ class DatabaseTable:
         values = ", ".join(f"NULLIF({column}, '{token}')" if column in texts else column for column in self.columns)
         same_key = " AND ".join(f"{staging}.{column} = {self.name}.{column}" for column in self.key)
         delete = f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})"
-        insert = f"""INSERT INTO {self.name} ({", ".join(self.columns)})
-                     SELECT {values} FROM (SELECT DISTINCT * FROM {staging}) once"""
 
         self._execute(f"CREATE TABLE {staging} (row_place BIGINT, {self._declared})")
         try:
             options = {"numPartitions": str(self.connections), "batchsize": "10000", **self.properties}
             staged.write.jdbc(self.url, staging, mode="append", properties=options)
+            was_retried = self._numbers(f"SELECT count(*) FROM {staging}") != [count]
+            source = f"(SELECT DISTINCT * FROM {staging}) once" if was_retried else staging
+            insert = f"INSERT INTO {self.name} ({', '.join(self.columns)}) SELECT {values} FROM {source}"
             self._execute(*([*self._key_index(staging), delete] if replacing else []), insert)
         finally:
             self._execute(f"DROP TABLE {staging}")
@@ -139,6 +137,13 @@ class DatabaseTable:
             return False
         return True
 
+    def _numbers(self, query: str) -> list[int]:
+        """The integers in the single row that a query returns."""
+        with self._connection() as connection:
+            row = connection.createStatement().executeQuery(query)
+            row.next()
+            return [row.getLong(column + 1) for column in range(row.getMetaData().getColumnCount())]
+
     def _execute(self, *statements: str) -> None:
         """Run the statements in one transaction."""
         with self._connection() as connection:
