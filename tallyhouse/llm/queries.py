@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.credentials import RULES, find_credentials
 from tallyhouse.llm.decontamination import find_contamination
+from tallyhouse.llm.embedding_duplicates import find_embedding_duplicates
+from tallyhouse.llm.language import identify_languages, learn_languages
 from tallyhouse.llm.license_templates import FAMILY_NAMES
 from tallyhouse.llm.licenses import find_licenses
+from tallyhouse.llm.near_duplicates import find_near_duplicates
 from tallyhouse.llm.personal_data import KINDS, find_personal_data
-from tallyhouse.llm.spans import listing
+from tallyhouse.llm.repeats import remove_repeats
+from tallyhouse.llm.spans import covered, listing
+from tallyhouse.llm.tokens import tokenize
 from tallyhouse.llm.url_reputation import UrlRule, judge_urls, path_of
+from tallyhouse.llm.vocabulary import Vocabulary
 from tallyhouse.operators.relational import aggregate, derive, project
 
 URL_RULES = (
@@ -23,6 +29,12 @@ URL_RULES = (
 )
 
 
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to others of its label at a cosine of 0.93, and the group that they put it in."""
+    found = find_embedding_duplicates(read_table(spark, data_dir, "embeddings"))
+    return found.select("vec_id", "n_links", "component_id", "kept", "audited_recall")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a ten-word passage of the benchmark, and of which items."""
     found = find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
@@ -56,6 +68,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "n_labelled", "bad_share", "bad_share_low")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A third are held out of the training, to judge it by."""
+    docs = read_table(spark, data_dir, "documents")
+    folded = project(docs, "doc_id", "text", "lang", held_out="crc32(string(doc_id)) % 3 <=> 1")
+    model = learn_languages(folded.where("NOT held_out"))
+    return identify_languages(folded, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes, and where it names the three common families."""
     found = derive(
@@ -74,6 +94,29 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once every 100-byte string that occurred before is cut out."""
+    return project(
+        remove_repeats(_texts(spark, data_dir)),
+        "doc_id",
+        n_bytes="bigint(coalesce(octet_length(text), 0))",
+        n_removed=covered("removed"),
+        n_spans="bigint(size(removed))",
+        kept_sha256="sha2(kept_bytes, 256)",
+    )
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return tokenize(_texts(spark, data_dir), Vocabulary.load())
+
+
+def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by word pairs at a similarity of 0.8."""
+    found = find_near_duplicates(_texts(spark, data_dir), shingle_words=2)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's credentials: counts of the parts that stand on their own, and all spans."""
     found = derive(find_credentials(_texts(spark, data_dir)), base="filter(credentials, s -> NOT s.is_weak)")
