@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tallyhouse.layout import ddl
 from tallyhouse.sources.staged import STAGED_TABLES
@@ -13,9 +13,14 @@ from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.store import Draft, TableStore
 
 
+def files_of_any_age(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those dated over a week before the newest."""
+    return spark.readStream.option("maxFileAge", f"{2**62}ms")
+
+
 def feed_stream(spark: SparkSession, feed: str, landing: str) -> DataFrame:
     """The Parquet files of a staged feed as they appear anywhere below ``landing``."""
-    return spark.readStream.schema(ddl(STAGED_TABLES[feed])).option("recursiveFileLookup", "true").parquet(landing)
+    return files_of_any_age(spark).schema(ddl(STAGED_TABLES[feed])).parquet(landing, recursiveFileLookup=True)
 
 
 def commit_each_delivery(

@@ -12,7 +12,7 @@ from tallyhouse.plans.batch_load import LoadOptions
 from tallyhouse.plans.loading import load_batches
 from tallyhouse.sources.extracts import BATCH_DATE_FILE, complete_batches
 from tallyhouse.storage.store import TableStore
-from tallyhouse.streaming.deliveries import resumable
+from tallyhouse.streaming.deliveries import files_of_any_age, resumable
 
 log = logging.getLogger(__name__)
 
@@ -24,16 +24,20 @@ def follow_landing_folder(
 
     Senders write the batch date file last, so the stream consists of those files. A batch that
     comes before its predecessor waits and is loaded when the gap closes. The warehouse's own
-    commits say which batch is next, so a replay after a crash loads nothing twice.
+    commits say which batch is next, so a replay after a crash loads nothing twice. Batches that are
+    due already are loaded before the writer is returned.
     """
     spark = warehouse.spark
 
-    def load_what_is_due(arrivals: DataFrame, number: int) -> None:
-        due = complete_batches(spark, landing, warehouse.last_version() + 1, quoted=quoted)
-        load_batches(warehouse, due, options)
+    def load_what_is_due() -> None:
+        load_batches(warehouse, complete_batches(spark, landing, warehouse.last_version() + 1, quoted=quoted), options)
+
+    def on_arrival(arrivals: DataFrame, number: int) -> None:
+        load_what_is_due()
         announced = project(arrivals, batch_no=r"try_cast(regexp_extract(path, r'/Batch(\d+)/[^/]*$', 1) AS int)")
         for (early,) in announced.where(f"batch_no > {warehouse.last_version()}").distinct().collect():
             log.warning("Batch %d has arrived, but waits for batch %d.", early, warehouse.last_version() + 1)
 
-    markers = project(spark.readStream.text(f"{landing}/Batch*/{BATCH_DATE_FILE}"), path="_metadata.file_path")
-    return resumable(markers, warehouse).foreachBatch(load_what_is_due)
+    load_what_is_due()
+    markers = project(files_of_any_age(spark).text(f"{landing}/Batch*/{BATCH_DATE_FILE}"), path="_metadata.file_path")
+    return resumable(markers, warehouse).foreachBatch(on_arrival)

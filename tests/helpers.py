@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 import io
+import os
+import time
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -46,6 +48,11 @@ def values(rows: DataFrame, *columns: str, by: str | None = None) -> list:
     return [tuple(row) if len(columns) > 1 else row[0] for row in collected]
 
 
+def backdate(path: str | os.PathLike, days: int) -> None:
+    """Date a file as a rename or a copy that preserves times would leave it."""
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, with nothing abbreviated."""
     in_full = {"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "1000"}

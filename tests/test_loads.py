@@ -25,7 +25,7 @@ from tallyhouse.streaming.deliveries import catch_up
 from tallyhouse.streaming.landing import follow_landing_folder
 from tallyhouse.warehouse.tables import TABLES, published
 from tests.extract_files import deliver
-from tests.helpers import TINY_TASKS, assert_matches_sql, assert_same_rows, day, values
+from tests.helpers import TINY_TASKS, assert_matches_sql, assert_same_rows, backdate, day, values
 
 UPSERTED = {
     "dim_customer": "inc_customer_merge",
@@ -246,6 +246,21 @@ def test_a_batch_that_lands_early_waits_for_the_gap_to_close(history, updated, t
     assert values(batches.where("batch_no = 3"), "table_name", "row_count") == [("di_messages", 5)]
 
 
+def test_a_running_job_notices_a_batch_whose_files_are_old(history, tmp_path):
+    warehouse, landing = _copy(history, tmp_path), tmp_path / "landing"
+    deliver(landing, 4)
+    job = follow_landing_folder(str(landing), warehouse).start()
+    try:
+        job.processAllAvailable()
+        late = deliver(tmp_path, 2)
+        backdate(f"{late}/BatchDate.txt", days=60)
+        shutil.move(late, landing)
+        job.processAllAvailable()
+    finally:
+        job.stop()
+    assert warehouse.last_version() == 2
+
+
 def test_staged_extracts_load_like_the_files(spark, updated, tmp_path):
     for number in (1, 2):
         deliver(tmp_path, number)

@@ -14,7 +14,7 @@ from tallyhouse.sources.staged import STAGED_TABLES
 from tallyhouse.storage.store import Draft, TableStore
 from tallyhouse.streaming import merges, stateful
 from tallyhouse.streaming.deliveries import catch_up, feed_stream
-from tests.helpers import arrow_table, day, frame, moment, values
+from tests.helpers import arrow_table, backdate, day, frame, moment, values
 
 
 @pytest.fixture(autouse=True)
@@ -32,11 +32,15 @@ class Stream:
         self.deliveries = 0
 
     def deliver(self, *feeds: list):
-        """Land rows for each feed, start the job, let it catch up, and return the stored table."""
+        """Land rows for each feed, start the job, let it catch up, and return the stored table.
+
+        Each delivery's files are dated 60 days before those of the one before.
+        """
         self.deliveries += 1
         for (feed, landing), rows in zip(self.landings.items(), feeds):
             landing.mkdir(exist_ok=True)
             pyarrow.parquet.write_table(arrow_table(STAGED_TABLES[feed], rows), landing / f"{self.deliveries}.parquet")
+            backdate(landing / f"{self.deliveries}.parquet", days=60 * self.deliveries)
         streams = (feed_stream(self.store.spark, feed, str(landing)) for feed, landing in self.landings.items())
         catch_up(self.job(*streams, self.store))
         return self.store.read(self.table)
