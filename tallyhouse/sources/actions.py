@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.parsing import empty_to_null, to_number
 from tallyhouse.functions.people import format_phone
-from tallyhouse.operators.relational import project
+from tallyhouse.operators.keys import with_gapless_keys
+from tallyhouse.operators.relational import derive, project
 from tallyhouse.operators.sizing import spread
+from tallyhouse.sources.action_text import IS_TANGLED, action_records, read_chunks, untangle
 from tallyhouse.sources.delimited import Parsed
-from tallyhouse.sources.ordering import FILE_NAME, stage_in_file_order
+from tallyhouse.sources.ordering import stage_in_file_order
 
 # Where each field lies below the Customer element; a leading underscore marks an attribute.
 FIELD_PATHS = {
@@ -60,18 +61,27 @@ def with_action_fields(actions: DataFrame, fields: Sequence[str] = tuple(FIELD_P
     return project(parsed, *kept, well_formed="_customer IS NOT NULL", **{field: _field(field) for field in fields})
 
 
-def read_action_log(spark: SparkSession, paths: Sequence[str], action_tag: str = "Action") -> Parsed:
+def read_action_log(spark: SparkSession, paths: Sequence[str]) -> Parsed:
     """Read XML files into one row per action, with its type, time and ids beside the raw ``body``.
 
-    The files are cut at the actions' tags as plain text. Unlike parsing them as documents, this
-    lets many tasks share one huge file, and a damaged action spoils only itself. The ids may be
+    Actions may have any namespace prefix, and those inside comments do not count. The ids may be
     attributes of the action or stand inside its Customer element.
     """
-    tag = re.escape(action_tag)
-    chunks = spark.read.text(list(paths), lineSep=f"</{action_tag}>")
-    records = project(chunks, file_name=FILE_NAME, record=rf"explode(split(value, r'(?=<{tag}[\s/>])'))")
+    chunks = read_chunks(spark, paths)
+    staged = stage_in_file_order(_parse(action_records(derive(chunks, is_tangled=IS_TANGLED))))
+    if not staged.where("is_tangled").isEmpty():
+        actions = _parse(action_records(derive(untangle(stage_in_file_order(chunks)), is_tangled="false")))
+        staged = derive(with_gapless_keys(actions, "_before", ["line_no", "place"]), line_no="_before + 1")
+    return Parsed(
+        project(staged.where("record IS NULL"), "line_no AS action_no", "action_type", "action_ts", *_ID_PATHS, "body"),
+        project(staged.where("record IS NOT NULL"), "file_name", "line_no", "record"),
+    )
+
+
+def _parse(records: DataFrame) -> DataFrame:
+    """Add each action's type, time, ids and body. Its ``record`` is kept only if the action cannot be used."""
     halves = project(
-        records.where(rf"record RLIKE r'\A<{tag}[\s/>]'"),
+        records,
         "*",
         _tag="substring_index(record, '>', 1)",
         _content="if(endswith(substring_index(record, '>', 1), '/'), NULL, substring(record, instr(record, '>') + 1))",
@@ -86,8 +96,7 @@ def read_action_log(spark: SparkSession, paths: Sequence[str], action_tag: str =
     ids_inside = project(halves, "*", body=f"if({attribute('C_ID')} IS NULL, _content, NULL)")
     actions = project(
         _with_customer_element(ids_inside, _ID_PATHS.values()),
-        "file_name",
-        "record",
+        *records.columns,
         action_type=attribute("ActionType"),
         action_ts=f"try_cast({attribute('ActionTS')} AS timestamp_ntz)",
         c_id=to_number(sent_id("c_id"), "bigint"),
@@ -95,23 +104,19 @@ def read_action_log(spark: SparkSession, paths: Sequence[str], action_tag: str =
         ca_b_id=f"nvl2({sent_id('ca_b_id')}, coalesce({to_number(sent_id('ca_b_id'), 'bigint')}, {NO_BROKER}), NULL)",
         body="_content",
     )
-    columns = ("action_type", "action_ts", *_ID_PATHS, "body")
-    unusable = "action_type IS NULL OR action_ts IS NULL OR c_id IS NULL"
-    staged = stage_in_file_order(project(actions, "file_name", *columns, record=f"if({unusable}, record, NULL)"))
-    return Parsed(
-        project(staged.where("record IS NULL"), "line_no AS action_no", *columns),
-        project(staged.where("record IS NOT NULL"), "file_name", "line_no", "record"),
-    )
+    return derive(actions, record="if(action_type IS NULL OR action_ts IS NULL OR c_id IS NULL, record, NULL)")
 
 
 def _with_customer_element(actions: DataFrame, paths: Iterable[str]) -> DataFrame:
     """Add ``_customer``, the body's parsed element, or null if the body holds anything else.
 
     The parser stops at the end of the root and ignores its name, so the body is wrapped in a root
-    of our own, where surplus elements and text show up.
+    of our own, where surplus elements and text show up. That root is named after the body's hash, so
+    the body cannot close it.
     """
     schema = f"Customer array<{_element_type(paths)}>, xs_any array<string>, _VALUE array<string>, _broken string"
-    document = r"concat('<action-body>', regexp_replace(body, r'\A<\?xml\s[^>]*\?>', ''), '</action-body>')"
+    root = "'body-' || hex(xxhash64(body))"
+    document = rf"concat('<', {root}, '>', regexp_replace(body, r'\A<\?xml\s[^>]*\?>', ''), '</', {root}, '>')"
     options = "map('ignoreSurroundingSpaces', 'false', 'columnNameOfCorruptRecord', '_broken')"
     parsed = project(actions, "*", _xml=f"from_xml({document}, '{schema}', {options})")
     alone = """_xml._broken IS NULL AND _xml.xs_any IS NULL AND _xml._VALUE IS NULL

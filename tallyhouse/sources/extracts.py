@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import datetime
-import re
 from collections.abc import Iterator
 from functools import cached_property, partial
-from itertools import count, islice, takewhile
+from itertools import count, takewhile
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,7 +90,7 @@ class ExtractFolder(Batch):
             lines = read_lines(self.spark, self._files(_LINE_FILES[name]))
             return Parsed(lines, lines.withColumnRenamed("line", "record").limit(0))
         if name == "customer_actions":
-            return read_action_log(self.spark, self._files(ACTION_LOG_FILE), self._action_tag())
+            return read_action_log(self.spark, self._files(ACTION_LOG_FILE))
         records, rejects = self._read_delimited(name)
         if name == "customer_changes":
             phones = {phone: struct_of(f"{phone}_{part} AS {part}" for part in PHONE_PARTS) for phone in PHONES}
@@ -112,14 +111,6 @@ class ExtractFolder(Batch):
         records, rejects = read(feed, quoted=self.quoted, numbered=True)
         return Parsed(derive(records, seq_no="line_no", cdc_flag="CAST(NULL AS string)"), rejects)
 
-    def _action_tag(self) -> str:
-        """The name of the action element, with whatever namespace prefix the sender uses."""
-        pieces = Location(self.spark, f"{self.path}/{ACTION_LOG_FILE}/part-*").matches()
-        for piece in list(islice(pieces, 100)) or self._files(ACTION_LOG_FILE):
-            if found := re.search(r"<((?:[\w.-]+:)?Action)\s", Location(self.spark, piece).read_text(1 << 16)):
-                return found.group(1)
-        return "Action"
-
     def _files(self, pattern: str) -> list[str]:
         paths = list(Location(self.spark, f"{self.path}/{pattern}").matches())
         if not paths:

@@ -28,11 +28,11 @@ class Location:
         """The paths that match this one, read as a glob pattern."""
         return (found.getPath().toString() for found in self._fs.globStatus(self._path) or [])
 
-    def read_text(self, limit: int = 1 << 26) -> str:
-        """Up to ``limit`` bytes of a control file, such as a batch date or a commit record."""
+    def read_text(self) -> str:
+        """The whole of a control file, such as a batch date or a commit record."""
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readNBytes(limit)).decode("utf-8-sig", errors="replace")
+            return bytes(stream.readAllBytes()).decode("utf-8-sig", errors="replace")
         finally:
             stream.close()
 

@@ -37,7 +37,7 @@ def test_absent_empty_and_damaged_xml(spark):
     }
     whole = named("<C_L_NAME>a</C_L_NAME>")
     damaged = [None, "", "text", whole[:-3], whole + "x", whole + whole, whole + "<Other/>", "<Other/>", "<customer/>"]
-    damaged.append(named("<C_L_NAME>&nbsp;</C_L_NAME>"))
+    damaged += [named("<C_L_NAME>&nbsp;</C_L_NAME>"), whole + "</action-body>junk"]
     parsed = with_action_fields(frame(spark, "n int, body string", enumerate([*sound, *damaged])))
     expected = [(True, name) for name in sound.values()] + [(False, None)] * len(damaged)
     assert values(parsed, "well_formed", "last_name", by="n") == expected
@@ -60,13 +60,52 @@ def test_one_xml_file_is_read_by_many_tasks_in_order(spark, tmp_path):
     content = "".join([*map(action, range(50)), odd, action(51)])
     text = f'<?xml version="1.0"?>\n<x:Actions xmlns:x="urn:test">{content}</x:Actions>'
     with with_settings(spark, SMALL_SPLITS):
-        actions, rejects = read_action_log(spark, [_file(tmp_path, "log.xml", text)], "x:Action")
+        actions, rejects = read_action_log(spark, [_file(tmp_path, "log.xml", text)])
     expected = [(number, None, None) if number == 50 else (number, number + 100, 7) for number in range(52)]
     assert values(actions, "c_id", "ca_id", "ca_b_id", by="action_no") == expected
     assert values(actions, "action_ts")[0] == moment("2021-03-14 02:30:00")
     assert values(rejects, "file_name", "line_no", "record") == [("log.xml", 52, "<x:Action ActionType='NEW'><Custo")]
 
 
+def _action(number: int, prefix: str = "", inside: str = "") -> str:
+    opening = f'<{prefix}Action ActionType="NEW" ActionTS="2021-01-01T00:00:00">'
+    return f'{opening}<Customer C_ID="{number}">{inside}</Customer></{prefix}Action>\n'
+
+
+def test_actions_are_found_under_any_prefix_in_pieces_ordered_by_number(spark, tmp_path):
+    pieces = dict.fromkeys(range(3, 110), "") | {
+        2: f"<!-- {'long prolog ' * 7000} --><a:Actions>{_action(1, 'a:')}{_action(2)}</a:Actions>",
+        10: _action(3, "b-2:") + _action(4, "b-2:").replace("Action>", "Action >") + _action(5),
+        99_999: f'ype="NEW"><Customer/></Action>{_action(6)}',
+        100_000: _action(7, "é:"),
+    }
+    for number, text in pieces.items():
+        _file(tmp_path, f"part-{number}", text)
+    actions, rejects = read_action_log(spark, [str(tmp_path)])
+    assert values(actions, "c_id", by="action_no") == [1, 2, 3, 4, 5, 6, 7]
+    assert values(rejects, "line_no", "record") == [(6, 'ype="NEW"><Customer/>')]
+
+
+def test_comments_hide_actions_and_lookalikes_cut_none(spark, tmp_path, tiny_tasks):
+    hidden = "".join(_action(99, "x:") for _ in range(30))
+    insides = {
+        2: "<LastAction>none</LastAction>",
+        3: f"<!-- {_action(99)} -->",
+        4: f"<Note><![CDATA[<!-- {_action(99)}]]></Note>",
+        5: "<Note>--> Action> </Note>",
+    }
+    cut_off = "<Action ActionType='NEW' ActionTS='2021-01-01T00:00:00' C_ID='6'><Customer><!-- cut</Action>"
+    text = f"<!--{hidden}-->{_action(1)}<!-- {_action(99)} --> <!--{hidden}-->"
+    text += "".join(_action(number, "x:", inside) for number, inside in insides.items())
+    text += f"{cut_off}{_action(7)}<Action></Action><!-- <Action C_ID='99'/> -->{_action(8)}<!--{hidden}-->"
+    with with_settings(spark, SMALL_SPLITS):
+        actions, rejects = read_action_log(spark, [_file(tmp_path, "log.xml", text)])
+    assert values(actions, "action_no", "c_id") == [*((number, number) for number in range(1, 8)), (9, 8)]
+    assert values(rejects, "line_no", "record") == [(8, "<Action>")]
+    bodies = dict(values(actions, "c_id", "body"))
+    assert all(bodies[number] == f'<Customer C_ID="{number}">{insides[number]}</Customer>' for number in (2, 4, 5))
+
+
 def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     sizes = {"b": 400, "a": 3, "c": 150, "d": 0, "e": 1}
     paths = [_file(tmp_path, name, "".join(f"{name} {n}\r\n" for n in range(size))) for name, size in sizes.items()]
