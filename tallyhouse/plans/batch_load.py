@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import CancelledError, Future, wait
 from dataclasses import dataclass
 from functools import partial
@@ -11,14 +11,13 @@ from threading import Lock
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.layout import Layout
 from tallyhouse.operators.relational import conform, derive
 from tallyhouse.quality import alerts, constraints
 from tallyhouse.session import start_in_background
 from tallyhouse.sources.feeds import Batch
 from tallyhouse.storage.store import Draft
 from tallyhouse.warehouse import customers, messages, prospects
-from tallyhouse.warehouse.tables import OPERATIONS_TABLES, TABLES, Table
+from tallyhouse.warehouse.tables import OPERATIONS_TABLES, TABLES
 from tallyhouse.warehouse.trades import TradeLookups
 
 MESSAGE_LOG = "di_messages"
@@ -45,22 +44,30 @@ class LoadOptions:
 class BatchLoad:
     """A load is a set of steps: methods that return the rows to write.
 
-    A step that is named after a table writes that table, and any other writes to the message log.
-    Each runs once, in its own thread, and waits only for the tables it asks for, so that the
-    cluster works on all independent tables at the same time.
+    A step writes the table that it is named after, the message log or the quarantine. Each runs once,
+    in its own thread, and waits only for the tables it asks for, so that the cluster works on all
+    independent tables at the same time. With ``only``, just those steps and the ones they need run.
     """
 
     TABLE_STEPS: tuple[str, ...]
     MESSAGE_STEPS: tuple[str, ...] = ("customer_alerts", "trade_alerts", "earnings_alerts", "prospect_counts")
-
-    def __init__(self, batch: Batch, draft: Draft, options: LoadOptions, previous: BatchLoad | None = None):
+    QUARANTINE_STEPS: tuple[str, ...] = ("unreadable_records",)
+
+    def __init__(
+        self,
+        batch: Batch,
+        draft: Draft,
+        options: LoadOptions,
+        previous: BatchLoad | None = None,
+        only: Collection[str] | None = None,
+    ):
         self.batch = batch
         self.feed = batch.feed
         self.draft = draft
         self.options = options
         self.spark = draft.store.spark
-        self.steps = (*MARKERS, *self.TABLE_STEPS, *self.MESSAGE_STEPS, *OPERATIONS_TABLES)
-        self.customer_attributes = customers.ATTRIBUTES
+        steps = (*MARKERS, *self.TABLE_STEPS, *self.MESSAGE_STEPS, *self.QUARANTINE_STEPS, "load_checks")
+        self.steps = tuple(step for step in steps if only is None or step in only)
         self._previous = previous
         self._started: dict[str, Future[DataFrame]] = {}
         self._starting = Lock()
@@ -114,7 +121,7 @@ class BatchLoad:
         raised = alerts.raise_alerts(self.written("fact_market_history"), alerts.QUOTE_ALERTS)
         return messages.logged_alerts("FactMarketHistory", raised)
 
-    def quarantine(self) -> DataFrame:
+    def unreadable_records(self) -> DataFrame:
         return self.batch.unreadable()
 
     def load_checks(self) -> DataFrame:
@@ -126,9 +133,6 @@ class BatchLoad:
         keys = constraints.check_unique_keys({name: rows for name, rows in written.items() if name.startswith("dim_")})
         return keys.unionByName(constraints.report_observed(self.spark, self._observed))
 
-    def columns_to_store(self, table: Table, rows: DataFrame) -> Layout:
-        return table.stored
-
     def _writes_to(self, table: str) -> list[Future[DataFrame]]:
         """Start and return the writes to a table, by this load and those before it in the same run."""
         earlier = self._previous._writes_to(table) if self._previous else []
@@ -158,11 +162,12 @@ class BatchLoad:
             raise
 
     def _write(self, step: str, rows: DataFrame) -> DataFrame:
-        name = MESSAGE_LOG if step in (*self.MESSAGE_STEPS, *MARKERS) else step
+        is_message = step in (*self.MESSAGE_STEPS, *MARKERS)
+        name = MESSAGE_LOG if is_message else "quarantine" if step in self.QUARANTINE_STEPS else step
         table = {**TABLES, **OPERATIONS_TABLES}[name]
         if "batch_no" not in rows.columns:
             rows = derive(rows, batch_no=str(self.batch.number))
-        rows = conform(rows, self.columns_to_store(table, rows))
+        rows = conform(rows, table.stored)
         if table.sorted_by:
             rows = rows.sortWithinPartitions(table.sorted_by)
         if step in self.TABLE_STEPS and "load_checks" in self.steps:

@@ -6,7 +6,7 @@ from functools import partialmethod
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.relational import derive, union_all
+from tallyhouse.operators.relational import derive
 from tallyhouse.plans.batch_load import MESSAGE_LOG, BatchLoad
 from tallyhouse.quality import alerts
 from tallyhouse.warehouse import (
@@ -31,6 +31,7 @@ class HistoricalLoad(BatchLoad):
 
     TABLE_STEPS = tuple(name for name in TABLES if name != MESSAGE_LOG)
     MESSAGE_STEPS = (*BatchLoad.MESSAGE_STEPS, "company_alerts")
+    QUARANTINE_STEPS = (*BatchLoad.QUARANTINE_STEPS, "unusable_static_lines", "unusable_news")
 
     def _static_table(self, table: str) -> DataFrame:
         return static.build_static_table(self.feed("static_lines"), table)
@@ -58,8 +59,7 @@ class HistoricalLoad(BatchLoad):
         return companies.build_financials(self.feed("finwire_lines"), *self.tables("dim_company"))
 
     def dim_customer(self) -> DataFrame:
-        versions = customers.customer_versions(self.feed("customer_actions"), self.customer_attributes)
-        return self.customer_rows(versions)
+        return self.customer_rows(customers.customer_versions(self.feed("customer_actions")))
 
     def dim_account(self) -> DataFrame:
         versions = accounts.account_versions(self.feed("customer_actions"))
@@ -98,6 +98,8 @@ class HistoricalLoad(BatchLoad):
     def prospect_counts(self) -> DataFrame:
         return messages.row_counts("Prospect", {"Inserted rows": self.written("prospect")})
 
-    def quarantine(self) -> DataFrame:
-        lines = static.unusable_lines(self.feed("static_lines"), static.STATIC_FORMATS)
-        return union_all([super().quarantine(), lines, companies.unusable_records(self.feed("finwire_lines"))])
+    def unusable_static_lines(self) -> DataFrame:
+        return static.unusable_lines(self.feed("static_lines"), static.STATIC_FORMATS)
+
+    def unusable_news(self) -> DataFrame:
+        return companies.unusable_records(self.feed("finwire_lines"))

@@ -25,7 +25,7 @@ class IncrementalLoad(BatchLoad):
     TABLE_STEPS = tuple(name for name in CHANGING_TABLES if name != MESSAGE_LOG)
 
     def dim_customer(self) -> DataFrame:
-        updates = customers.customer_updates(self.feed("customer_changes"), self.batch.date, self.customer_attributes)
+        updates = customers.customer_updates(self.feed("customer_changes"), self.batch.date)
         return self._merge_versions("dim_customer", "customer_id", updates, self.customer_rows)
 
     def dim_account(self) -> DataFrame:

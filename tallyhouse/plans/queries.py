@@ -38,17 +38,17 @@ def _appended_by_later_batches(spark: SparkSession, data_dir: str, table: str, *
 
 def dim_date_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar, one row per day."""
-    return _after_first_batch(spark, data_dir, "dim_date", "quarantine")
+    return _after_first_batch(spark, data_dir, "dim_date", "unusable_static_lines")
 
 
 def dim_time_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clock, one row per second of the day."""
-    return _after_first_batch(spark, data_dir, "dim_time", "quarantine")
+    return _after_first_batch(spark, data_dir, "dim_time", "unusable_static_lines")
 
 
 def code_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The industry, status, tax-rate and trade-type codes, stored apart and listed together."""
-    warehouse = trial_load(spark, data_dir, *CODE_TABLES, "quarantine")
+    warehouse = trial_load(spark, data_dir, *CODE_TABLES, "unusable_static_lines")
     return union_all(project(warehouse.read(name), f"'{name}' AS code_table", "*") for name in CODE_TABLES)
 
 
@@ -67,17 +67,17 @@ def dim_broker_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_company_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every company in the news feed."""
-    return _after_first_batch(spark, data_dir, "dim_company", "company_alerts", "quarantine")
+    return _after_first_batch(spark, data_dir, "dim_company", "company_alerts", "unusable_news")
 
 
 def dim_security_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every security, tied to its company by id or name."""
-    return _after_first_batch(spark, data_dir, "dim_security", "quarantine")
+    return _after_first_batch(spark, data_dir, "dim_security", "unusable_news")
 
 
 def financial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarterly filings, each tied to the company version in force when it was posted."""
-    return _after_first_batch(spark, data_dir, "financial", "quarantine")
+    return _after_first_batch(spark, data_dir, "financial", "unusable_news")
 
 
 def dim_customer_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,104 +1,25 @@
-"""Loading a part of the warehouse from staged feeds into scratch space.
-
-A trial runs the asked steps of the real load. The tables that those steps merely look keys up in
-are stored in outline, without the columns that are costly to fill, which is why a trial never
-writes to a real warehouse.
-"""
+"""Loading a part of the warehouse from staged feeds into scratch space."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from tallyhouse.functions.people import MATCH_COLUMNS
-from tallyhouse.layout import Layout
-from tallyhouse.operators.relational import project
-from tallyhouse.plans.batch_load import BatchLoad, LoadOptions
 from tallyhouse.plans.historical import HistoricalLoad
 from tallyhouse.plans.incremental import IncrementalLoad
 from tallyhouse.plans.loading import load_batches
-from tallyhouse.quality.alerts import alert_on_trade_records, explain_missing_earnings
-from tallyhouse.sources.feeds import HISTORICAL_BATCH, Batch
+from tallyhouse.sources.feeds import HISTORICAL_BATCH
 from tallyhouse.sources.staged import StagedFeeds
 from tallyhouse.storage.scratch import scratch_folder
-from tallyhouse.storage.store import Draft, Snapshot, TableStore
-from tallyhouse.warehouse import accounts, brokers, companies, messages, static
-from tallyhouse.warehouse.tables import Table
+from tallyhouse.storage.store import Snapshot, TableStore
 
 
 def trial_load(spark: SparkSession, data_dir: str, *steps: str, all_batches: bool = False) -> Snapshot:
-    """Run some steps of the first batch, or of all batches, and return the resulting warehouse."""
+    """Run some steps of the real load, and those that they need, on the first batch or on all."""
     feeds = StagedFeeds(spark, data_dir)
     warehouse = TableStore(spark, scratch_folder(spark, "warehouse"))
     batches = feeds.batches() if all_batches else [feeds.batch(HISTORICAL_BATCH)]
-    load_batches(warehouse, batches, first=partial(_HistoricalTrial, steps), later=partial(_IncrementalTrial, steps))
+    first, later = partial(HistoricalLoad, only=steps), partial(IncrementalLoad, only=steps)
+    load_batches(warehouse, batches, first=first, later=later)
     return warehouse.snapshot()
-
-
-class _Trial(BatchLoad):
-    def __init__(
-        self, steps: Sequence[str], batch: Batch, draft: Draft, options: LoadOptions, previous: BatchLoad | None
-    ):
-        super().__init__(batch, draft, options, previous)
-        self.steps = tuple(step for step in self.steps if step in steps)
-        if "dim_customer" not in steps:
-            self.customer_attributes = MATCH_COLUMNS if "prospect" in steps else ()
-
-    def columns_to_store(self, table: Table, rows: DataFrame) -> Layout:
-        return {column: kind for column, kind in table.stored.items() if column in rows.columns}
-
-    def customer_rows(self, versions: DataFrame) -> DataFrame:
-        return super().customer_rows(versions) if "dim_customer" in self.steps else versions
-
-    def prospect_rows(self, people: DataFrame) -> DataFrame:
-        return super().prospect_rows(people) if "prospect" in self.steps else people
-
-    def trade_alerts(self) -> DataFrame:
-        if "dim_trade" in self.steps:
-            return super().trade_alerts()
-        raised = alert_on_trade_records(self.feed("trades"), self.feed("trade_history"))
-        return messages.logged_alerts("DimTrade", raised)
-
-    def earnings_alerts(self) -> DataFrame:
-        if "fact_market_history" in self.steps:
-            return super().earnings_alerts()
-        raised = explain_missing_earnings(self.feed("daily_market"), *self.tables("dim_security", "financial"))
-        return messages.logged_alerts("FactMarketHistory", raised)
-
-
-class _HistoricalTrial(_Trial, HistoricalLoad):
-    def dim_time(self) -> DataFrame:
-        times = super().dim_time()
-        return times if "dim_time" in self.steps else project(times, "sk_time_id", "time_value")
-
-    def dim_broker(self) -> DataFrame:
-        return super().dim_broker() if "dim_broker" in self.steps else brokers.list_brokers(self.feed("hr_employees"))
-
-    def dim_company(self) -> DataFrame:
-        if "dim_company" in self.steps:
-            return super().dim_company()
-        return companies.company_outlines(self.feed("finwire_lines"))
-
-    def dim_security(self) -> DataFrame:
-        if "dim_security" in self.steps:
-            return super().dim_security()
-        return companies.security_versions(self.feed("finwire_lines"), *self.tables("dim_company"))
-
-    def dim_account(self) -> DataFrame:
-        versions = accounts.account_versions(self.feed("customer_actions"), described="dim_account" in self.steps)
-        return accounts.build_accounts(versions, *self.tables("dim_customer", "dim_broker"))
-
-    def quarantine(self) -> DataFrame:
-        if static_tables := [name for name in static.STATIC_FORMATS if name in self.steps]:
-            return static.unusable_lines(self.feed("static_lines"), static_tables)
-        return companies.unusable_records(self.feed("finwire_lines"))
-
-
-class _IncrementalTrial(_Trial, IncrementalLoad):
-    def prospect(self) -> DataFrame:
-        if "prospect" in self.steps:
-            # No other step starts the customers, and they need not wait for the stored prospects.
-            self.tables("dim_customer")
-        return super().prospect()
