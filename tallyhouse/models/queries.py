@@ -78,11 +78,17 @@ def prospect_segments(spark: SparkSession, data_dir: str, model_dir: str | None
     return project(Segmentation.load(spark, model_dir).assign(people), "agency_id", "segment", "distance")
 
 
-def watch_recommendations(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Ten new symbols for each customer, learned from the first batch and tested on the later ones."""
+def watch_recommendations(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, neighbours: int = 20
+) -> DataFrame:
+    """Ten new symbols for each customer, learned from the first batch and tested on the later ones.
+
+    Each watched symbol votes for its ``neighbours`` most similar ones. The report shows how many test
+    pairs that finds, beside ten times as many neighbours and the most watched symbols.
+    """
     model_dir = model_dir or scratch_folder(spark, "model")
     events = StagedFeeds(spark, data_dir)["watch_history"]
-    recommender = Recommender(watched_pairs(events.where(f"batch_no = {HISTORICAL_BATCH}")))
+    recommender = Recommender(watched_pairs(events.where(f"batch_no = {HISTORICAL_BATCH}")), neighbours=neighbours)
     recommender.recommend().write.parquet(f"{model_dir}/recommendations")
     stored = spark.read.parquet(f"{model_dir}/recommendations")
     report(

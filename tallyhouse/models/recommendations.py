@@ -13,38 +13,62 @@ from tallyhouse.session import run_side_by_side
 from tallyhouse.storage.scratch import materialize, materialize_counting
 from tallyhouse.warehouse.watches import WATCH_KEY
 
-_NEIGHBOURS = 20
 # Added to a symbol's watchers, so that two out of two count for less than twenty out of twenty.
 _PRIOR_WATCHERS = 5
 _POPULARITY_WEIGHT = 0.3
+# The evaluation also tries this many times the neighbours.
+_WIDENING = 10
 
 
 class Recommender:
     """An item-neighbourhood model over distinct ``customer_id`` and ``symbol`` pairs.
 
     A symbol's score for a customer is the mean share of the watchers of the customer's symbols
-    who also watch it, plus a part of its share among all customers.
+    who also watch it, plus a part of its share among all customers. Each of the customer's symbols
+    votes for its ``neighbours`` most similar ones; ``evaluate`` shows what more of them would gain.
     """
 
-    def __init__(self, pairs: DataFrame, count: int = 10):
+    def __init__(self, pairs: DataFrame, count: int = 10, neighbours: int = 20):
         self.count = count
+        self.neighbours = neighbours
         self.pairs = materialize(pairs)
         audiences = derive(aggregate(self.pairs, ["symbol"], watchers="count(*)"), rarity="-watchers")
-        (self.customers, self.customer_count), self.symbols, self.neighbours = run_side_by_side(
+        (self.customers, self.customer_count), self.symbols, self.similar = run_side_by_side(
             pairs.sparkSession,
             [
                 lambda: materialize_counting(aggregate(self.pairs, ["customer_id"], watched="count(*)")),
                 lambda: materialize(with_gapless_keys(audiences, "place", ["rarity", "symbol"])),
-                lambda: most_similar_items(self.pairs.toDF("user", "item"), _NEIGHBOURS),
+                lambda: most_similar_items(self.pairs.toDF("user", "item"), _WIDENING * neighbours),
             ],
         )
 
     def recommend(self) -> DataFrame:
         """Each customer's best ``count`` symbols among those they do not watch yet."""
-        shares = project(self.neighbours, "other", symbol="item", share=f"in_common / (users + {_PRIOR_WATCHERS})")
-        votes = project(spread(self.pairs).join(shares, "symbol"), "customer_id", "share", symbol="other")
+        return self._best(self.pairs, self.customers, self.neighbours)
+
+    def most_watched(self) -> DataFrame:
+        """The baseline: each customer's ``count`` most widely watched symbols among those they lack."""
+        lacking = self._popular(self.customers).join(self.pairs, WATCH_KEY, "left_anti")
+        return top_per_key(lacking, ["customer_id"], "place", self.count)
+
+    def evaluate(self, recommended: DataFrame, later_pairs: DataFrame) -> dict[str, int]:
+        """How many new pairs of known customers and symbols the model, a wider one and the baseline foresaw."""
+        known = later_pairs.join(self.customers, "customer_id", "left_semi").join(self.symbols, "symbol", "left_semi")
+        tested = materialize(known.join(self.pairs, WATCH_KEY, "left_anti"))
+        theirs = (rows.join(tested, "customer_id", "left_semi") for rows in (self.pairs, self.customers))
+        wider = _WIDENING * self.neighbours
+        lists = {"found": recommended, "baseline_found": self.most_watched(), "wider_found": self._best(*theirs, wider)}
+        for name, listed in lists.items():
+            tested = tested.join(project(listed, *WATCH_KEY, **{name: "true"}), WATCH_KEY, "left")
+        counts = project(tested, test_pairs="count(*)", **{name: f"count({name})" for name in lists})
+        return {"neighbours": self.neighbours, **counts.first().asDict(), "wider_neighbours": wider}
+
+    def _best(self, pairs: DataFrame, customers: DataFrame, neighbours: int) -> DataFrame:
+        voters = self.similar.where(f"position <= {neighbours}")
+        shares = project(voters, "other", symbol="item", share=f"in_common / (users + {_PRIOR_WATCHERS})")
+        votes = project(spread(pairs).join(shares, "symbol"), "customer_id", "share", symbol="other")
         candidates = aggregate(
-            union_all([votes, self._popular().drop("place"), derive(self.pairs, is_watched="true")]),
+            union_all([votes, self._popular(customers).drop("place"), derive(pairs, is_watched="true")]),
             WATCH_KEY,
             shares="coalesce(sum(CAST(share AS decimal(12,10))), 0)",
             is_new="count(is_watched) = 0",
@@ -56,25 +80,8 @@ class Recommender:
         best = top_per_key(scored, ["customer_id"], "score DESC, symbol", self.count)
         return project(best, "customer_id", "position", "symbol", "score")
 
-    def most_watched(self) -> DataFrame:
-        """The baseline: each customer's ``count`` most widely watched symbols among those they lack."""
-        return top_per_key(
-            self._popular().join(self.pairs, WATCH_KEY, "left_anti"), ["customer_id"], "place", self.count
-        )
-
-    def evaluate(self, recommended: DataFrame, later_pairs: DataFrame) -> dict[str, int]:
-        """How many of the new pairs of known customers and symbols the model and the baseline foresaw."""
-        known = later_pairs.join(self.customers, "customer_id", "left_semi").join(self.symbols, "symbol", "left_semi")
-        tested = (
-            known.join(self.pairs, WATCH_KEY, "left_anti")
-            .join(project(recommended, *WATCH_KEY, by_model="true"), WATCH_KEY, "left")
-            .join(project(self.most_watched(), *WATCH_KEY, by_baseline="true"), WATCH_KEY, "left")
-        )
-        counts = project(tested, test_pairs="count(*)", found="count(by_model)", baseline_found="count(by_baseline)")
-        return counts.first().asDict()
-
-    def _popular(self) -> DataFrame:
+    def _popular(self, customers: DataFrame) -> DataFrame:
         """For each customer, so many of the most watched symbols that ``count`` of them must be new."""
-        places = repeat_numbered(self.customers, f"watched + {self.count}", "place").drop("watched")
+        places = repeat_numbered(customers, f"watched + {self.count}", "place").drop("watched")
         needed = aggregate(self.customers, [], places=f"max(watched) + {self.count}").scalar()
         return places.join(project(self.symbols.where(F.expr("place") < needed), "place", "symbol"), "place")

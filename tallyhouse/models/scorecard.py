@@ -1,47 +1,51 @@
-"""Scorecards: logistic regressions that are stored as readable weights and applied in SQL."""
+"""Scorecards: logistic regressions that are stored as plain weights and applied in SQL."""
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import islice
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.parsing import text_literal
 from tallyhouse.models.scaling import learn_scales, load_json, save_json
-from tallyhouse.operators.relational import aggregate, derive, project, top_per_key
+from tallyhouse.operators.relational import derive, project
 
-# Codes rarer than a column's most frequent ones share the weight of an unseen code, which is 0.
-_WEIGHTED_CODES = 32
+# Codes are hashed into this many slots per column, which bounds the model whatever the data holds.
+_SLOTS = 1 << 20
 _WEIGHT_DECIMALS = 5
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """The log-odds of the label: an intercept plus a weight for each SQL expression."""
+    """The log-odds of the label: an intercept, a weight for each SQL expression, and one for each column's code."""
 
     intercept: float
     weights: dict[str, float]
+    code_weights: dict[str, dict[str, float]]
 
     @classmethod
     def learn(cls, rows: DataFrame, numbers: Mapping[str, str], codes: Sequence[str]) -> Scorecard:
-        """Fit the boolean column ``label`` from named numeric expressions and from code columns."""
-        total, positive = project(rows, total="count(*)", positive="count_if(label)").first()
+        """Fit the boolean column ``label`` from named numeric expressions and from code columns.
+
+        Every code that occurs gets a weight, however rare it is. A null or unseen code weighs 0.
+        """
+        used = (f"sort_array(collect_set({_slot(column)}))" for column in codes)
+        total, positive, *slots = rows.selectExpr("count(*)", "count_if(label)", *used).first()
         if positive in (0, total):
-            return cls(math.log((positive + 1) / (total - positive + 1)), {})
-        terms = [scale.standardized for scale in learn_scales(rows, numbers).values()] + _code_terms(rows, codes)
-        examples = rows.select(
-            F.expr("CAST(label AS double) AS label"),
-            array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features"),
-        )
-        fitted = LogisticRegression(regParam=1 / total, tol=1e-5).fit(examples)
+            return cls(math.log((positive + 1) / (total - positive + 1)), {}, {})
+        slots = {column: found for column, found in zip(codes, slots) if found}
+        terms = [scale.standardized for scale in learn_scales(rows, numbers).values()]
+        fitted = LogisticRegression(regParam=1 / total, tol=1e-5).fit(_examples(rows, terms, slots))
         weights = (round(float(weight), _WEIGHT_DECIMALS) for weight in fitted.coefficients.toArray())
-        return cls(round(fitted.intercept, _WEIGHT_DECIMALS), dict(zip(terms, weights)))
+        by_term, *by_slot = (dict(zip(names, islice(weights, len(names)))) for names in (terms, *slots.values()))
+        return cls(round(fitted.intercept, _WEIGHT_DECIMALS), by_term, dict(zip(slots, by_slot)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Scorecard:
@@ -52,10 +56,11 @@ class Scorecard:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the estimated probability of the label. It is never null."""
-        log_odds = " + ".join(
-            [f"{self.intercept!r}D", *(f"{weight!r}D * {term}" for term, weight in self.weights.items())]
-        )
-        return derive(rows, score=f"1 / (1 + exp(-({log_odds})))")
+        terms = [f"{self.intercept!r}D", *(f"{weight!r}D * {term}" for term, weight in self.weights.items())]
+        rows = derive(rows, score=" + ".join(terms))
+        for column, weights in self.code_weights.items():
+            rows = derive(_look_up(rows, column, weights), score="score + coalesce(_found, 0)").drop("_found")
+        return derive(rows, score="1 / (1 + exp(-score))")
 
 
 def area_under_curve(scored: DataFrame) -> float | None:
@@ -66,9 +71,27 @@ def area_under_curve(scored: DataFrame) -> float | None:
     return evaluator.evaluate(project(scored, "score", label="CAST(label AS double)"))
 
 
-def _code_terms(rows: DataFrame, codes: Sequence[str]) -> list[str]:
-    values = rows.unpivot([], list(codes), "name", "code").where("code IS NOT NULL")
-    frequent = top_per_key(
-        aggregate(values, ["name", "code"], uses="count(*)"), ["name"], "uses DESC, code", _WEIGHTED_CODES
-    )
-    return sorted(f"if({row.name} = {text_literal(row.code)}, 1D, 0D)" for row in frequent.collect())
+def _slot(column: str) -> str:
+    return f"nvl2({column}, string(pmod(xxhash64({column}), {_SLOTS})), NULL)"
+
+
+def _look_up(rows: DataFrame, column: str, by_slot: Mapping[str, float]) -> DataFrame:
+    """Add ``_found``, the number for the slot of the column's code. At most ``_SLOTS`` rows are broadcast."""
+    entries = F.explode(F.from_json(F.lit(json.dumps(by_slot)), "map<string, double>")).alias("_slot", "_found")
+    table = rows.sparkSession.range(1, numPartitions=1).select(entries)
+    return rows.join(table.hint("broadcast"), F.expr(f"{_slot(column)} = _slot"), "left").drop("_slot")
+
+
+def _examples(rows: DataFrame, terms: Sequence[str], slots: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Sparse ``features``: the terms, and then for each code column a 1 at the code's slot."""
+    inputs = {f"_term_{number}": term for number, term in enumerate(terms)}
+    rows = derive(rows, label="double(label)", **inputs)
+    for column, used in slots.items():
+        places = _look_up(rows, column, {slot: place for place, slot in enumerate(used)})
+        # The encoder leaves the last place out, so a null code goes there.
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(used) + 1}}
+        places = derive(places, _found=f"coalesce(_found, {len(used)})").withMetadata("_found", nominal)
+        encoder = OneHotEncoder(inputCol="_found", outputCol=f"_encoded_{column}").fit(places)
+        rows = encoder.transform(places).drop("_found")
+    columns = [*inputs, *(f"_encoded_{column}" for column in slots)]
+    return VectorAssembler(inputCols=columns, outputCol="features").transform(rows).select("label", "features")

@@ -51,6 +51,15 @@ def test_scorecard_copes_with_odd_inputs(spark):
         assert len(set(values(Scorecard.learn(few, numbers, ["code"]).score(unseen), "score"))) == 1
 
 
+def test_even_the_rarest_code_moves_a_score(spark, tmp_path):
+    rows = [(n % 7, f"c{code}", code in (39, 59) or n % 4 == 0) for code in range(60) for n in range(100 - code)]
+    examples = frame(spark, "x int, code string, label boolean", [*rows, (1, None, False)])
+    Scorecard.learn(examples, {"x": "double(x)"}, ["code"]).save(spark, str(tmp_path))
+    scores = dict(values(Scorecard.load(spark, str(tmp_path)).score(examples.where("x = 3")), "code", "score"))
+    assert scores.pop("c39") > 0.9 and scores.pop("c59") > 0.9
+    assert list(scores.values()) == pytest.approx([0.25] * 58, abs=0.03)
+
+
 def test_segments_are_compact_and_distances_exact(spark, large_dir):
     found = queries.prospect_segments(spark, large_dir).toArrow().to_pandas().sort_values("agency_id")
     latest = """SELECT nullif(age, 0), nullif(credit_rating, 0), number_cars, number_children, number_credit_cards,
@@ -109,6 +118,15 @@ def test_a_customer_who_lacks_few_symbols_gets_just_those(spark):
     ]
 
 
+def test_the_evaluation_shows_what_few_neighbours_cost(spark):
+    lists = ["AB"] * 6 + ["AC"] * 4 + ["P"] * 8
+    columns = "customer_id bigint, symbol string"
+    pairs = frame(spark, columns, [(customer, symbol) for customer, own in enumerate(lists) for symbol in own])
+    recommender = Recommender(pairs, count=1, neighbours=1)
+    report = recommender.evaluate(recommender.recommend(), frame(spark, columns, [(0, "C")]))
+    assert [report[name] for name in ("test_pairs", "found", "wider_found", "baseline_found")] == [1, 0, 1, 0]
+
+
 def test_unusual_days_are_judged_by_the_accounts_own_habits(spark):
     start = moment("2022-01-01")
     payments = [
