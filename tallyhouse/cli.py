@@ -15,6 +15,7 @@ from tallyhouse.plans.summary import summarize_tables
 from tallyhouse.quality.constraints import ConstraintViolation
 from tallyhouse.session import build_session
 from tallyhouse.sources.extracts import complete_batches
+from tallyhouse.sources.feeds import Dialect
 from tallyhouse.sources.staged import StagedFeeds
 from tallyhouse.storage.database import DatabaseTable
 from tallyhouse.storage.store import TableStore
@@ -23,11 +24,15 @@ from tallyhouse.streaming.landing import follow_landing_folder
 from tallyhouse.warehouse.tables import TABLES
 
 
+def _dialect(arguments: argparse.Namespace) -> Dialect:
+    return Dialect(quoted=not arguments.unquoted, numbered=arguments.numbered, escaped=arguments.escaped)
+
+
 def _load(arguments: argparse.Namespace) -> None:
     """Load one folder of extract files; batch 1 is the history."""
     options = LoadOptions(strict=arguments.strict)
     loaded = load_extracts(
-        build_session(), arguments.folder, arguments.warehouse, arguments.batch, options, quoted=not arguments.unquoted
+        build_session(), arguments.folder, arguments.warehouse, arguments.batch, options, dialect=_dialect(arguments)
     )
     print(f"Batch {arguments.batch} {'loaded' if loaded else 'was already loaded'}.")
 
@@ -43,7 +48,7 @@ def _load_staged(arguments: argparse.Namespace) -> None:
 def _follow(arguments: argparse.Namespace) -> None:
     """Load the folders Batch1, Batch2 and so on of a landing folder as they arrive."""
     warehouse, options = TableStore(build_session(), arguments.warehouse), LoadOptions(strict=arguments.strict)
-    writer = follow_landing_folder(arguments.landing, warehouse, options, quoted=not arguments.unquoted)
+    writer = follow_landing_folder(arguments.landing, warehouse, options, dialect=_dialect(arguments))
     if arguments.once:
         catch_up(writer)
     else:
@@ -71,7 +76,7 @@ def _unused(arguments: argparse.Namespace) -> None:
 
 def _stage(arguments: argparse.Namespace) -> None:
     """Turn the complete batches of a landing folder into staged Parquet feeds, for the queries."""
-    if not (folders := list(complete_batches(build_session(), arguments.landing, quoted=not arguments.unquoted))):
+    if not (folders := list(complete_batches(build_session(), arguments.landing, dialect=_dialect(arguments)))):
         raise MissingBatch(f"{arguments.landing} has no complete first batch.")
     stage_extracts(folders, arguments.data_dir)
 
@@ -110,6 +115,8 @@ def _parser() -> argparse.ArgumentParser:
         loading.add_argument("--strict", action="store_true", help="fail a batch that breaks a constraint")
     for reading in (load, follow, command("stage", _stage, "landing", "data_dir")):
         reading.add_argument("--unquoted", action="store_true", help="take quotes in pipe-separated files as text")
+        reading.add_argument("--numbered", action="store_true", help="first-batch lines start with a record number")
+        reading.add_argument("--escaped", action="store_true", help="line breaks within text are percent-encoded")
     command("summary", _summary, "warehouse").add_argument("--batch", type=int, help="as of this batch")
     command("unused", _unused, "warehouse")
     publish = command("publish", _publish, "warehouse", "url")

@@ -19,7 +19,7 @@ from tallyhouse.plans.historical import HistoricalLoad
 from tallyhouse.plans.incremental import IncrementalLoad
 from tallyhouse.session import start_in_background
 from tallyhouse.sources.extracts import ExtractFolder
-from tallyhouse.sources.feeds import HISTORICAL_BATCH, Batch
+from tallyhouse.sources.feeds import HISTORICAL_BATCH, Batch, Dialect
 from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.store import TableStore
 
@@ -40,10 +40,10 @@ def load_extracts(
     batch_no: int,
     options: LoadOptions = LoadOptions(),
     *,
-    quoted: bool = True,
+    dialect: Dialect = Dialect(),
 ) -> bool:
     """Load one folder of extract files. Returns false if the warehouse had that batch already."""
-    batch = ExtractFolder(spark, folder, batch_no, quoted=quoted)
+    batch = ExtractFolder(spark, folder, batch_no, dialect)
     return bool(load_batches(TableStore(spark, warehouse), [batch], options))
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.parsing import empty_to_null, to_type
 from tallyhouse.layout import Layout, ddl
-from tallyhouse.operators.relational import project
-from tallyhouse.sources.feeds import DelimitedFeed
+from tallyhouse.operators.relational import derive, project
+from tallyhouse.sources.feeds import DelimitedFeed, Dialect
 from tallyhouse.sources.ordering import FILE_NAME, stage_in_file_order
 from tallyhouse.storage.scratch import materialize
 
@@ -24,13 +24,20 @@ class Parsed(NamedTuple):
 
 
 def read_delimited(
-    spark: SparkSession, paths: Sequence[str], feed: DelimitedFeed, *, quoted: bool = True, numbered: bool = False
+    spark: SparkSession,
+    paths: Sequence[str],
+    feed: DelimitedFeed,
+    *,
+    quoted: bool = True,
+    escaped: bool = False,
+    numbered: bool = False,
 ) -> Parsed:
     """Read a feed's files once, setting aside lines with a wrong field count or an unreadable value.
 
     Only an empty field is null, so leading zeros, outer spaces and the text NA survive. If
     ``quoted``, a field may be wrapped in double quotes, with its own quotes doubled, and ``""`` is
-    empty text; otherwise quotes are ordinary characters. ``numbered`` adds the ``line_no``.
+    empty text; otherwise quotes are ordinary characters. For ``escaped`` see ``Dialect``.
+    ``numbered`` adds the ``line_no``.
     """
     sent = {column: f"_sent_{column}" for column in feed.columns}
     scanned = spark.read.csv(
@@ -55,8 +62,9 @@ def read_delimited(
         ]
     )
     fields = ", ".join(f"coalesce({text}, '')" for text in sent.values())
+    texts = {name: _unescaped(text) if escaped else text for name, text in sent.items()}
     marked = project(
-        project(scanned, "*", **{**sent, **typed}),
+        project(scanned, "*", **{**texts, **typed}),
         *feed.columns,
         file_name=f"if({unusable}, {FILE_NAME}, NULL)",
         record=f"if({unusable}, coalesce(_broken, concat_ws('{feed.separator}', {fields})), NULL)",
@@ -69,9 +77,20 @@ def read_delimited(
     )
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of text files as ``file_name``, ``line`` and ``line_no``."""
-    return stage_in_file_order(project(spark.read.text(list(paths)), file_name=FILE_NAME, line="value"))
+def read_lines(spark: SparkSession, paths: Sequence[str], dialect: Dialect = Dialect()) -> DataFrame:
+    """The lines of text files as ``file_name``, ``line`` and ``line_no``: the sender's number, or else the place."""
+    lines = stage_in_file_order(project(spark.read.text(list(paths)), file_name=FILE_NAME, line="value"))
+    if dialect.numbered:
+        number = r"try_cast(regexp_extract(line, r'\A(-?\d+)\|') AS bigint)"
+        rest = "substring(line, instr(line, '|') + 1)"
+        lines = derive(lines, line_no=f"coalesce({number}, line_no)", line=f"nvl2({number}, {rest}, line)")
+    lines = derive(lines, line=_unescaped("line")) if dialect.escaped else lines
+    # Parsers use a line many times over, and Spark would restore it anew for each use.
+    return materialize(lines) if dialect.numbered or dialect.escaped else lines
+
+
+def _unescaped(text: str) -> str:
+    return rf"replace(replace(replace({text}, '%0A', '\n'), '%0D', '\r'), '%25', '%')"
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from tallyhouse.operators.relational import derive, earliest_per_key, struct_of,
 from tallyhouse.session import run_side_by_side
 from tallyhouse.sources.actions import read_action_log
 from tallyhouse.sources.delimited import Parsed, read_delimited, read_lines
-from tallyhouse.sources.feeds import DELIMITED_FEEDS, FACT_FEEDS, HISTORICAL_BATCH, PHONE_PARTS, PHONES, Batch
+from tallyhouse.sources.feeds import DELIMITED_FEEDS, FACT_FEEDS, HISTORICAL_BATCH, PHONE_PARTS, PHONES, Batch, Dialect
 from tallyhouse.sources.newswire import NEWS_FILES
 from tallyhouse.storage.files import Location
 
@@ -37,10 +37,10 @@ def batch_folder(landing: str, number: int) -> str:
 
 
 def complete_batches(
-    spark: SparkSession, landing: str, first: int = HISTORICAL_BATCH, *, quoted: bool = True
+    spark: SparkSession, landing: str, first: int = HISTORICAL_BATCH, dialect: Dialect = Dialect()
 ) -> Iterator[ExtractFolder]:
     """The batches of a landing folder from ``first`` on, up to the first that is missing or unfinished."""
-    folders = (ExtractFolder(spark, batch_folder(landing, number), number, quoted=quoted) for number in count(first))
+    folders = (ExtractFolder(spark, batch_folder(landing, number), number, dialect) for number in count(first))
     return takewhile(ExtractFolder.is_complete, folders)
 
 
@@ -48,14 +48,13 @@ class ExtractFolder(Batch):
     """Reads each feed of a batch folder when it is first asked for, and only once.
 
     A missing file is an error, since a sender with nothing to report delivers an empty one.
-    ``quoted`` tells whether the senders quote fields of the pipe-separated files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, number: int, *, quoted: bool = True):
+    def __init__(self, spark: SparkSession, path: str, number: int, dialect: Dialect = Dialect()):
         self.spark = spark
         self.path = path.rstrip("/")
         self.number = number
-        self.quoted = quoted
+        self.dialect = dialect
         self.feed_names = _IN_FIRST_BATCH if number == HISTORICAL_BATCH else _IN_LATER_BATCHES
         self._read: dict[str, Parsed] = {}
         self._reading = {name: Lock() for name in self.feed_names}
@@ -87,7 +86,7 @@ class ExtractFolder(Batch):
 
     def _read_feed(self, name: str) -> Parsed:
         if name in _LINE_FILES:
-            lines = read_lines(self.spark, self._files(_LINE_FILES[name]))
+            lines = read_lines(self.spark, self._files(_LINE_FILES[name]), self.dialect)
             return Parsed(lines, lines.withColumnRenamed("line", "record").limit(0))
         if name == "customer_actions":
             return read_action_log(self.spark, self._files(ACTION_LOG_FILE))
@@ -99,16 +98,16 @@ class ExtractFolder(Batch):
 
     def _read_delimited(self, name: str) -> Parsed:
         feed = DELIMITED_FEEDS[name]
-        read = partial(read_delimited, self.spark, self._files(feed.file_name))
+        read = partial(read_delimited, self.spark, self._files(feed.file_name), escaped=self.dialect.escaped)
         if name == "prospects":
             return read(feed)
         if name == "hr_employees":
             records, rejects = read(feed, numbered=True)
             return Parsed(earliest_per_key(records, ["employee_id"], ["line_no"]), rejects)
         if self.number != HISTORICAL_BATCH:
-            return read(feed.as_change_feed(), quoted=self.quoted)
-        # The first batch carries no record numbers, so the place in the file stands in for them.
-        records, rejects = read(feed, quoted=self.quoted, numbered=True)
+            return read(feed.as_change_feed(), quoted=self.dialect.quoted)
+        feed = feed.as_numbered() if self.dialect.numbered else feed
+        records, rejects = read(feed, quoted=self.dialect.quoted, numbered=not self.dialect.numbered)
         return Parsed(derive(records, seq_no="line_no", cdc_flag="CAST(NULL AS string)"), rejects)
 
     def _files(self, pattern: str) -> list[str]:

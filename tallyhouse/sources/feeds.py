@@ -13,6 +13,21 @@ from tallyhouse.layout import Layout, layout
 HISTORICAL_BATCH = 1
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """How the senders write their files.
+
+    ``quoted``: fields of the pipe-separated files may be quoted, as those of the comma-separated always may.
+    ``numbered``: each line of the first batch's pipe-separated, audit and news files starts with the
+    sender's record number and a pipe. Without one, the place in the file stands in for it.
+    ``escaped``: outside XML, text has ``%0A`` and ``%0D`` for line breaks and ``%25`` for a percent sign.
+    """
+
+    quoted: bool = True
+    numbered: bool = False
+    escaped: bool = False
+
+
 @dataclass(frozen=True)
 class DelimitedFeed:
     """A headerless file. A record that lacks one of the ``required`` values cannot be used."""
@@ -29,6 +44,10 @@ class DelimitedFeed:
         """The layout of later batches, where a flag and the sender's record number come first."""
         return DelimitedFeed(self.file_name, {**CHANGE_COLUMNS, **self.columns}, ("seq_no", *self.required))
 
+    def as_numbered(self) -> DelimitedFeed:
+        """The layout of a first batch that has the sender's record numbers."""
+        return DelimitedFeed(self.file_name, {"line_no": "bigint", **self.columns}, ("line_no", *self.required))
+
 
 CHANGE_COLUMNS = layout("cdc_flag string, seq_no bigint")
 PHONE_PARTS = ("c_ctry_code", "c_area_code", "c_local", "c_ext")

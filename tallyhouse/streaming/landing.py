@@ -11,6 +11,7 @@ from tallyhouse.operators.relational import project
 from tallyhouse.plans.batch_load import LoadOptions
 from tallyhouse.plans.loading import load_batches
 from tallyhouse.sources.extracts import BATCH_DATE_FILE, complete_batches
+from tallyhouse.sources.feeds import Dialect
 from tallyhouse.storage.store import TableStore
 from tallyhouse.streaming.deliveries import files_of_any_age, resumable
 
@@ -18,7 +19,7 @@ log = logging.getLogger(__name__)
 
 
 def follow_landing_folder(
-    landing: str, warehouse: TableStore, options: LoadOptions = LoadOptions(), *, quoted: bool = True
+    landing: str, warehouse: TableStore, options: LoadOptions = LoadOptions(), *, dialect: Dialect = Dialect()
 ) -> DataStreamWriter:
     """Load each folder ``Batch<n>`` of ``landing`` once, in numeric order, whenever it completes.
 
@@ -30,7 +31,7 @@ def follow_landing_folder(
     spark = warehouse.spark
 
     def load_what_is_due() -> None:
-        load_batches(warehouse, complete_batches(spark, landing, warehouse.last_version() + 1, quoted=quoted), options)
+        load_batches(warehouse, complete_batches(spark, landing, warehouse.last_version() + 1, dialect), options)
 
     def on_arrival(arrivals: DataFrame, number: int) -> None:
         load_what_is_due()

@@ -10,7 +10,8 @@ from tallyhouse.layout import layout
 from tallyhouse.session import with_settings
 from tallyhouse.sources.actions import read_action_log, with_action_fields
 from tallyhouse.sources.delimited import read_delimited, read_lines
-from tallyhouse.sources.feeds import DelimitedFeed
+from tallyhouse.sources.extracts import ExtractFolder
+from tallyhouse.sources.feeds import DelimitedFeed, Dialect
 from tests.helpers import frame, moment, values
 
 COLUMNS = layout("id bigint, name string, amount decimal(8,2), at timestamp_ntz")
@@ -124,6 +125,14 @@ def test_quoted_files_keep_text_as_it_is(spark, tmp_path):
     assert rejects.isEmpty()
 
 
+def test_record_numbers_and_line_breaks_can_be_sent(spark, tmp_path):
+    _file(tmp_path, "CashTransaction.txt", "907|1|2021-01-01 00:00:00||a%0D%0Ab %250A\r\n5|1|2021-01-02 00:00:00||\r\n")
+    _file(tmp_path, "FINWIRE2021Q1", "80|7|x%0A\r\nno number\r\n")
+    folder = ExtractFolder(spark, str(tmp_path), 1, Dialect(numbered=True, escaped=True))
+    assert values(folder.feed("cash_transactions"), "seq_no", "ct_name") == [(5, None), (907, "a\r\nb %0A")]
+    assert values(folder.feed("finwire_lines"), "line_no", "line") == [(2, "no number"), (80, "7|x\n")]
+
+
 @pytest.mark.parametrize("numbered", [False, True])
 def test_broken_lines_are_set_aside_with_their_file(spark, tmp_path, numbered):
     broken = ["2|a|b||", "3|short", "4|a|n/a|", "x|a||", "|no id||"]
