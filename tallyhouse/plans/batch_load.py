@@ -15,10 +15,9 @@ from tallyhouse.operators.relational import conform, derive
 from tallyhouse.quality import alerts, constraints
 from tallyhouse.session import start_in_background
 from tallyhouse.sources.feeds import Batch
-from tallyhouse.storage.store import Draft
-from tallyhouse.warehouse import customers, messages, prospects
+from tallyhouse.storage.store import Draft, Snapshot
+from tallyhouse.warehouse import customers, messages
 from tallyhouse.warehouse.tables import OPERATIONS_TABLES, TABLES
-from tallyhouse.warehouse.trades import TradeLookups
 
 MESSAGE_LOG = "di_messages"
 MARKERS = ("start_marker", "end_marker")
@@ -88,26 +87,24 @@ class BatchLoad:
         """The rows that a step of this batch wrote."""
         return self._start(step).result()
 
-    def tables(self, *names: str) -> list[DataFrame]:
-        """Whole tables as they stand once this batch has been applied to them."""
+    def after(self, *names: str) -> Snapshot:
+        """The warehouse, as soon as this batch has been applied to the named tables."""
         writes = [write for name in names for write in self._writes_to(name)]
         for write in writes:
             write.result()
-        return [self.draft.read(name) for name in names]
+        return self.draft
 
-    def stored(self, name: str) -> DataFrame:
-        """A table as it stood before this batch."""
-        return self._previous.tables(name)[0] if self._previous else self.draft.base.read(name)
+    def before(self, name: str) -> Snapshot:
+        """The warehouse, as soon as the named table stands as it did before this batch."""
+        return self._previous.after(name) if self._previous else self.draft.base
 
-    def trade_lookups(self) -> TradeLookups:
-        return TradeLookups(*self.tables(*TradeLookups._fields))
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Whole tables as they stand once this batch has been applied to them."""
+        return list(map(self.after(*names).read, names))
 
     def customer_rows(self, versions: DataFrame) -> DataFrame:
         return customers.enrich_customers(versions, *self.tables("tax_rate"), self.feed("prospects"))
 
-    def prospect_rows(self, people: DataFrame) -> DataFrame:
-        return prospects.build_prospects(people, *self.tables("dim_customer", "dim_date"), self.batch.date)
-
     def start_marker(self) -> DataFrame:
         return messages.batch_marker(self.spark, "start")
 

@@ -66,10 +66,12 @@ class HistoricalLoad(BatchLoad):
         return accounts.build_accounts(versions, *self.tables("dim_customer", "dim_broker"))
 
     def dim_trade(self) -> DataFrame:
-        return trades.build_trades(self.feed("trades"), self.feed("trade_history"), self.trade_lookups())
+        lookups = trades.TradeLookups(*self.tables(*trades.TradeLookups._fields))
+        return trades.build_trades(self.feed("trades"), self.feed("trade_history"), lookups)
 
     def prospect(self) -> DataFrame:
-        return self.prospect_rows(prospects.first_prospects(self.feed("prospects")))
+        people = prospects.first_prospects(self.feed("prospects"))
+        return prospects.build_prospects(people, *self.tables("dim_customer", "dim_date"), self.batch.date)
 
     def fact_cash_balances(self) -> DataFrame:
         transactions, lookups = self.feed("cash_transactions"), self.tables("dim_account", "dim_date")

@@ -6,11 +6,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.people import match_key
 from tallyhouse.operators.keys import above_stored_keys, with_surrogate_keys
-from tallyhouse.operators.relational import derive, union_all
+from tallyhouse.operators.relational import derive, project, union_all
+from tallyhouse.operators.sieve import Sieve
+from tallyhouse.operators.sizing import is_small, shared
 from tallyhouse.operators.versions import close_versions, continue_history
 from tallyhouse.plans.batch_load import MESSAGE_LOG, BatchLoad
 from tallyhouse.quality import alerts
+from tallyhouse.storage.store import Snapshot
 from tallyhouse.warehouse import accounts, cash, customers, holdings, market, messages, prospects, trades, watches
 from tallyhouse.warehouse.tables import CHANGING_TABLES, TABLES
 
@@ -18,48 +22,75 @@ from tallyhouse.warehouse.tables import CHANGING_TABLES, TABLES
 class IncrementalLoad(BatchLoad):
     """New facts point at the dimension versions that are current once this batch is merged.
 
-    Every step returns only the rows that it adds or changes, so what a batch writes grows with the
-    batch and not with the warehouse.
+    Every step takes from the warehouse only the rows that the batch names, and returns only those that
+    it adds or changes. What a batch shuffles and writes thus grows with it and not with the warehouse.
     """
 
     TABLE_STEPS = tuple(name for name in CHANGING_TABLES if name != MESSAGE_LOG)
 
+    def stored(self, name: str, keys: DataFrame, *on: str) -> DataFrame:
+        """The rows of a table before this batch that ``keys`` name, and perhaps others."""
+        return _rows_among(self.before(name), name, keys, *on)
+
+    def merged(self, name: str, keys: DataFrame, *on: str) -> DataFrame:
+        """Like ``stored``, once this batch has been applied to the table."""
+        return _rows_among(self.after(name), name, keys, *on)
+
     def dim_customer(self) -> DataFrame:
         updates = customers.customer_updates(self.feed("customer_changes"), self.batch.date)
         return self._merge_versions("dim_customer", "customer_id", updates, self.customer_rows)
 
     def dim_account(self) -> DataFrame:
-        lookups = self.tables("dim_customer", "dim_broker")
         updates = accounts.account_updates(self.feed("account_changes"), self.batch.date)
+        owners = self.merged("dim_customer", project(updates, "customer_id"))
+        brokers = self.merged("dim_broker", project(updates, "broker_id"))
         return self._merge_versions(
-            "dim_account", "account_id", updates, lambda versions: accounts.link_to_current_owners(versions, *lookups)
+            "dim_account", "account_id", updates, lambda added: accounts.link_to_current_owners(added, owners, brokers)
         )
 
     def dim_trade(self) -> DataFrame:
-        events, lookups = self.feed("trades"), self.trade_lookups()
-        return trades.upsert_trades(self.stored("dim_trade"), events, lookups)
+        events = self.feed("trades")
+        lookups = trades.TradeLookups(
+            self.merged("dim_security", project(events, symbol="t_s_symb")),
+            self.merged("dim_account", project(events, account_id="t_ca_id")),
+            *self.tables("status_type", "trade_type", "dim_date", "dim_time"),
+        )
+        return trades.upsert_trades(self.stored("dim_trade", project(events, trade_id="t_id")), events, lookups)
 
     def prospect(self) -> DataFrame:
         listed = self.feed("prospects")
-        return self.prospect_rows(prospects.changed_prospects(self.stored("prospect"), listed))
+        namesakes = self.merged("dim_customer", project(listed, match_key=match_key()), match_key())
+        changed = prospects.changed_prospects(self.stored("prospect", project(listed, "agency_id")), listed)
+        return prospects.build_prospects(changed, namesakes, *self.tables("dim_date"), self.batch.date)
 
     def fact_cash_balances(self) -> DataFrame:
-        transactions, lookups = self.feed("cash_transactions"), self.tables("dim_account", "dim_date")
-        stored = self.stored("fact_cash_balances")
-        return cash.continue_balances(stored, transactions, *lookups, per_version=self.options.balance_per_version)
+        transactions, per_version = self.feed("cash_transactions"), self.options.balance_per_version
+        named = self.merged("dim_account", project(transactions, account_id="ct_ca_id"))
+        current = shared(named.where("is_current"))
+        keys = project(derive(current, account_version="version"), *cash.balance_key(per_version))
+        stored = self.stored("fact_cash_balances", keys)
+        return cash.continue_balances(stored, transactions, current, *self.tables("dim_date"), per_version=per_version)
 
     def fact_holdings(self) -> DataFrame:
         changes = self.feed("holding_history")
-        return holdings.continue_holdings(changes, *self.tables("dim_trade"), priced_by=self.options.holdings_priced_by)
+        named = self.merged("dim_trade", holdings.named_trades(changes))
+        return holdings.continue_holdings(changes, named, priced_by=self.options.holdings_priced_by)
 
     def fact_market_history(self) -> DataFrame:
-        quotes, lookups = self.feed("daily_market"), self.tables("dim_security", "financial", "dim_date")
-        stored = self.stored("fact_market_history")
-        return market.continue_market_history(stored, quotes, *lookups, earnings_by=self.options.earnings_by)
+        quotes, company = self.feed("daily_market"), self.options.earnings_by
+        securities = self.merged("dim_security", project(quotes, symbol="dm_s_symb"))
+        filings = self.merged("financial", project(securities.where("is_current"), company))
+        stored = self.stored("fact_market_history", market.months_needed(quotes), *market.SYMBOL_MONTH)
+        lookups = (securities, filings, *self.tables("dim_date"))
+        return market.continue_market_history(stored, quotes, *lookups, earnings_by=company)
 
     def fact_watches(self) -> DataFrame:
-        events, lookups = self.feed("watch_history"), self.tables("dim_customer", "dim_security", "dim_date")
-        return watches.upsert_watches(self.stored("fact_watches"), events, *lookups)
+        events = self.feed("watch_history")
+        pairs = project(events, customer_id="w_c_id", symbol="w_s_symb")
+        watchers = self.merged("dim_customer", project(pairs, "customer_id"))
+        securities = self.merged("dim_security", project(pairs, "symbol"))
+        stored = self.stored("fact_watches", pairs)
+        return watches.upsert_watches(stored, events, watchers, securities, *self.tables("dim_date"))
 
     def customer_alerts(self) -> DataFrame:
         sent = derive(alerts.sent_in_changes(self.feed("customer_changes")), batch_date=f"DATE'{self.batch.date}'")
@@ -78,7 +109,16 @@ class IncrementalLoad(BatchLoad):
         self, table: str, key: str, updates: DataFrame, complete: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         """The versions that ``updates`` add to a dimension, and the stored ones that they end."""
-        stored, (surrogate_key,) = self.stored(table), TABLES[table].key
+        (surrogate_key,) = TABLES[table].key
+        day = f"DATE'{self.batch.date}'"
+        stored = shared(self.stored(table, project(updates, key)).where(f"is_current OR superseded_on > {day}"))
         added = with_surrogate_keys(continue_history(stored, updates, key, ["seq_no"]), surrogate_key, [key, "version"])
-        added = complete(above_stored_keys(added, surrogate_key, stored))
-        return union_all([added, close_versions(stored, updates, key, f"DATE'{self.batch.date}'")])
+        added = above_stored_keys(added, surrogate_key, self.before(table).read_with_replaced(table))
+        return union_all([complete(added), close_versions(stored, updates, key, day)])
+
+
+def _rows_among(warehouse: Snapshot, name: str, keys: DataFrame, *on: str) -> DataFrame:
+    """Sieve a table by the expressions ``on``, by default the columns of ``keys``. A small one is not worth it."""
+    if is_small(warehouse.read_with_replaced(name)):
+        return warehouse.read(name)
+    return warehouse.read(name, Sieve(keys, *(on or keys.columns)))

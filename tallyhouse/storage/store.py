@@ -11,11 +11,11 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.layout import ddl
 from tallyhouse.storage.files import Location
@@ -25,6 +25,12 @@ MAX_UPSERT_FOLDERS = 8
 _MAX_APPEND_FOLDERS = 100
 _REMOVED = "_removed"
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -49,25 +55,39 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables()
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, narrow: Narrowing = _all_rows) -> DataFrame:
+        """A table's rows. ``narrow`` filters them before replacements are resolved, so only those are shuffled.
+
+        It must keep or drop all rows of a key alike, whichever version wrote them.
+        """
         if name not in self:
             raise KeyError(f"Version {self.version} of {self.store.root} has no table {name}.")
-        rows = self._standing_rows(self.tables()[name])
+        rows = self._standing_rows(self.tables()[name], narrow)
         return rows.where(f"{_REMOVED} IS NOT TRUE").drop(_REMOVED) if _REMOVED in rows.columns else rows
 
+    def read_with_replaced(self, name: str) -> DataFrame:
+        """All rows in a table's files, those that were replaced too. It needs no join."""
+        table = self.tables()[name]
+        return self._scan(table, table.folders)
+
     def next_draft(self) -> Draft:
         """Begin the version that follows this one."""
         return Draft(self)
 
-    def _standing_rows(self, table: StoredTable) -> DataFrame:
-        """The rows that no newer folder replaces."""
-        if not table.key:
-            return self._scan(table, table.folders)
-        standing = [self._scan(table, table.folders[-1:])]
-        for index, folder in enumerate(table.folders[:-1]):
-            replaced = self._scan(table, table.folders[index + 1 :]).selectExpr(*table.key)
-            standing.append(self._scan(table, [folder]).join(replaced, list(table.key), "left_anti"))
-        return reduce(DataFrame.unionByName, standing)
+    def _standing_rows(self, table: StoredTable, narrow: Narrowing = _all_rows) -> DataFrame:
+        """The rows that no newer folder replaces, by a single join however many folders there are."""
+        if not table.key or len(table.folders) == 1:
+            return narrow(self._scan(table, table.folders))
+        names = ", ".join(f"'{folder.rpartition('/')[2]}'" for folder in table.folders)
+        turn = f"array_position(array({names}), substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1))"
+        older = narrow(self._scan(table, table.folders[:-1]).selectExpr("*", f"{turn} AS _turn"))
+        newer = narrow(self._scan(table, table.folders[1:]).selectExpr("*", f"{turn} AS _later_turn"))
+        keys = newer.selectExpr("_later_turn", *(f"{column} AS _later_{column}" for column in table.key))
+        # A folder that is on both sides would otherwise hold all its rows of one key against each other.
+        keys = keys.distinct() if len(table.folders) > 2 else keys
+        replaces = " AND ".join(["_turn < _later_turn", *(f"{column} = _later_{column}" for column in table.key)])
+        kept = older.join(keys, F.expr(replaces), "left_anti").drop("_turn")
+        return kept.unionByName(narrow(self._scan(table, table.folders[-1:])))
 
     def _scan(self, table: StoredTable, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self.store.root}/{folder}" for folder in folders]

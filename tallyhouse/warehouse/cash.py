@@ -29,7 +29,7 @@ def build_balances(
     Each version of an account starts from zero, unless ``per_version`` is off.
     """
     days = join_in_force(daily_totals(transactions), accounts, "account_id", "balance_date", *ACCOUNT_LINK)
-    return _with_balances(derive(days, opening="0"), dates, _balance_key(per_version))
+    return _with_balances(derive(days, opening="0"), dates, balance_key(per_version))
 
 
 def continue_balances(
@@ -39,14 +39,15 @@ def continue_balances(
 
     A late transaction gets a new row for its old day; stored rows never change.
     """
-    key, order = _balance_key(per_version), ["batch_no", "balance_date"]
+    key, order = balance_key(per_version), ["batch_no", "balance_date"]
     closing = stored.where("ends_batch AND account_version IS NOT NULL")
     last = latest_per_key(project(closing, *key, *order, "cash"), key, order)
     days = join_current(daily_totals(transactions), accounts, "account_id", *ACCOUNT_LINK)
     return _with_balances(days.join(project(last, *key, opening="cash"), key, "left"), dates, key)
 
 
-def _balance_key(per_version: bool) -> list[str]:
+def balance_key(per_version: bool) -> list[str]:
+    """The columns that a running balance belongs to."""
     return ["account_id", "account_version"] if per_version else ["account_id"]
 
 

@@ -37,7 +37,11 @@ def build_holdings(changes: DataFrame, trades: DataFrame, *, priced_by: str = "t
     return holdings.join(project(trades, *_FROM_TRADE, **{priced_by: "trade_id"}), priced_by, "left")
 
 
+def named_trades(changes: DataFrame) -> DataFrame:
+    """The ``trade_id`` of each trade that opened or changed one of the lots."""
+    return project(changes, trade_id="explode(array(hh_h_t_id, hh_t_id))")
+
+
 def continue_holdings(changes: DataFrame, trades: DataFrame, *, priced_by: str = "trade_id") -> DataFrame:
     """``build_holdings`` for a later batch, which needs no trade older than its oldest lots."""
-    named = project(changes, "explode(array(hh_h_t_id, hh_t_id))")
-    return build_holdings(changes, from_lowest_keys(trades, "trade_id", named), priced_by=priced_by)
+    return build_holdings(changes, from_lowest_keys(trades, "trade_id", named_trades(changes)), priced_by=priced_by)

@@ -19,6 +19,7 @@ from tallyhouse.warehouse.companies import SECURITY_LINK
 from tallyhouse.warehouse.static import with_date_keys
 
 SYMBOL_DAY = ["symbol", "quote_date"]
+SYMBOL_MONTH = ["symbol", "floor(unix_date(quote_date) / 30)"]
 _TRAILING_QUARTERS = 4
 
 
@@ -81,6 +82,12 @@ def build_market_history(
     return _with_ratios(quotes, join_trailing_eps(days, financials, earnings_by), dates)
 
 
+def months_needed(feed: DataFrame) -> DataFrame:
+    """The values of ``SYMBOL_MONTH``, a month being 30 days, that lie in the year before any of the quotes."""
+    quoted = named_quotes(feed).selectExpr(*SYMBOL_MONTH).toDF("symbol", "month").distinct()
+    return project(quoted, "symbol", month=f"explode(sequence(month - {YEAR_OF_DAYS // 30 + 1}, month))")
+
+
 def continue_market_history(
     stored: DataFrame,
     feed: DataFrame,
@@ -92,7 +99,8 @@ def continue_market_history(
 ) -> DataFrame:
     """One row per quote of a later batch, tied to the current security version.
 
-    The 52-week range takes in the stored daily prices, of which only the last year is shuffled.
+    The 52-week range takes in the ``stored`` daily prices, of which the ``months_needed`` are enough.
+    Files that hold only older ones are skipped.
     """
     quotes = named_quotes(feed)
     horizon = aggregate(quotes, [], horizon=f"min(quote_date) - {YEAR_OF_DAYS}").scalar()

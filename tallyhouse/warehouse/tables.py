@@ -158,6 +158,7 @@ TABLES = {
             customer_id bigint, customer_version int, day_total decimal(15,2), cash decimal(15,2)"""
         ),
         {**_links("account", "customer"), "ends_batch": "boolean"},
+        sorted_by="ends_batch",
     ),
     "fact_holdings": Table(
         layout(

@@ -9,6 +9,7 @@ import pytest
 from tallyhouse.catalog import QUERIES
 from tallyhouse.operators.joins import from_lowest_keys
 from tallyhouse.operators.relational import top_per_key
+from tallyhouse.operators.sieve import Sieve
 from tallyhouse.operators.versions import build_history, join_in_force
 from tallyhouse.session import with_settings
 from tallyhouse.sources.staged import StagedFeeds
@@ -16,7 +17,8 @@ from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.store import TableStore
 from tallyhouse.warehouse.accounts import account_versions
 from tallyhouse.warehouse.customers import customer_versions
-from tests.helpers import plan_of
+from tallyhouse.warehouse.market import SYMBOL_MONTH, months_needed
+from tests.helpers import day, frame, plan_of, values
 
 
 @pytest.fixture
@@ -58,6 +60,26 @@ def test_old_keys_are_skipped_in_every_folder_of_an_upserted_table(spark, tmp_pa
     assert plan.count("GreaterThanOrEqual(id,95)") == plan.count("FileScan") == 3
 
 
+def test_replacements_are_resolved_by_one_join_after_the_sieve(spark, tmp_path):
+    draft = TableStore(spark, str(tmp_path)).snapshot().next_draft()
+    for turn in range(8):
+        draft.upsert("t", spark.range(100 * turn, 1000).selectExpr("id", f"{turn} AS turn"), ["id"])
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert plan_of(draft.read("t")).count("Join") == 1
+    wanted = Sieve(spark.range(50, 1000, 300).selectExpr("int(id) AS id"), "id")
+    assert values(draft.read("t", wanted), "id", "turn") == [(50, 0), (350, 3), (650, 6), (950, 7)]
+
+
+def test_an_old_quote_reaches_back_only_for_its_own_symbol(spark):
+    quotes = [{"dm_date": day(date), "dm_s_symb": symbol} for date, symbol in (("2017-06-01", "A"), ("2022-06-01", "B"))]
+    days = spark.range(3000).selectExpr("DATE'2015-01-01' + int(id) AS quote_date", "explode(array('A', 'B', 'C')) AS symbol")
+    kept = values(Sieve(months_needed(frame(spark, "daily_market", quotes)), *SYMBOL_MONTH)(days), "symbol", "quote_date")
+    for quote in quotes:
+        ages = {(quote["dm_date"] - date).days for symbol, date in kept if symbol == quote["dm_s_symb"]}
+        assert set(range(365)) <= ages <= set(range(-30, 420))
+    assert len(kept) == 2 * 14 * 30
+
+
 def test_spark_can_split_a_hot_key_in_a_lookup_by_day(spark):
     day = "date_from_unix_date(int(id % 900))"
     changes = spark.range(300).selectExpr("id", "id % 100 AS k", f"{day} AS effective_date")
