@@ -1,4 +1,4 @@
-"""Lookups by code, by validity period and by nearest event. Each keeps every left row exactly once."""
+"""Lookups by code, by validity period and by nearest event, and other joins in which a key may be hot."""
 
 from __future__ import annotations
 
@@ -7,13 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.relational import aggregate, project, struct_of, union_all
+from tallyhouse.operators.relational import aggregate, derive, project, struct_of, union_all
 from tallyhouse.operators.scan import last_known, next_known, scan
 from tallyhouse.operators.sizing import broadcast_if_small, is_small
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, materialize_counting
 
 _BLOCK_DAYS = 8
 _BLOCKS_EACH_WAY = 500
+_FEW_PERIODS = 32
+
+# Days are counted from long before year 1, and 2 ** _DAY_BITS of them reach beyond year 9999.
+_DAY_BITS = 22
+_DAYS_BEFORE_1970 = 1_000_000
 
 
 def decode(rows: DataFrame, code: str, codes: DataFrame, /, **taken: str) -> DataFrame:
@@ -37,6 +42,53 @@ def from_lowest_keys(stored: DataFrame, key: str, wanted: DataFrame, stragglers:
     return stored.where(f"{key} >= {lowest[-1]} OR {key} IN ({', '.join(map(str, lowest))})" if lowest else "false")
 
 
+def product_join(rows: DataFrame, others: DataFrame, key: str, part_rows: int) -> DataFrame:
+    """An inner join for keys that have many rows on both sides, so that few bytes make very much work.
+
+    Spark splits a skewed join by its input size and would leave such a key to one task. Here its
+    ``rows`` are dealt into parts of about ``part_rows``, and its ``others`` are repeated for each part.
+    """
+    sizes = aggregate(rows, [key], _parts=f"ceil(count(*) / {part_rows})")
+    large, count = materialize_counting(sizes.where("_parts > 1"))
+    if not count:
+        return rows.join(others, key)
+    dealt, repeated = (side.join(broadcast_if_small(large), key, "left") for side in (rows, others))
+    dealt = project(dealt, *rows.columns, _part=f"pmod(xxhash64({', '.join(rows.columns)}), coalesce(_parts, 1))")
+    repeated = project(repeated, *others.columns, _part="explode(sequence(0L, coalesce(_parts, 1) - 1))")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(tasks, key, "_part").join(repeated.hint("merge"), [key, "_part"]).drop("_part")
+
+
+def least_in_force(asked: DataFrame, periods: DataFrame, key: str, day: str, value: str) -> DataFrame:
+    """For each distinct ``key`` and ``day`` asked, the least ``value`` of the key's periods that hold the day, if any.
+
+    Periods are as in ``period_join``, but may overlap. Those of a key that has many are cut into the
+    nodes of a segment tree, at most two per level. Each node keeps its least value and each day visits
+    one node per level, so the key's periods and days are never multiplied.
+    """
+    holds = f"valid_from <= {day} AND coalesce({day} < valid_until, true)"
+    if is_small(periods):
+        return aggregate(asked.join(periods, key).where(holds), [key, day], **{value: f"min({value})"})
+    periods = materialize(periods)
+    crowded = materialize(aggregate(periods, [key], _periods="count(*)").where(f"_periods > {_FEW_PERIODS}"))
+    crowded = broadcast_if_small(crowded)
+    direct = asked.join(periods.join(crowded, key, "left_anti"), key).where(holds)
+
+    def by_level(rows: DataFrame) -> DataFrame:
+        return project(rows.join(crowded, key, "left_semi"), "*", _level=f"explode(sequence(0, {_DAY_BITS}))")
+
+    spans = derive(
+        by_level(periods),
+        _low=f"shiftright(unix_date(valid_from) + {_DAYS_BEFORE_1970} - 1, _level) + 1",
+        _high=f"shiftright(coalesce(unix_date(valid_until) + {_DAYS_BEFORE_1970}, {1 << _DAY_BITS}), _level)",
+    )
+    ends = "explode(array_compact(array(if(_low % 2 = 1, _low, NULL), if(_high % 2 = 1, _high - 1, NULL))))"
+    node = [key, "_level", "_node"]
+    tree = aggregate(derive(spans.where("_low < _high"), _node=ends), node, **{value: f"min({value})"})
+    visits = derive(by_level(asked), _node=f"shiftright(unix_date({day}) + {_DAYS_BEFORE_1970}, _level)")
+    return aggregate(union_all([direct, visits.join(tree, node)]), [key, day], **{value: f"min({value})"})
+
+
 def period_join(rows: DataFrame, periods: DataFrame, key: str, day: str, crowded: DataFrame) -> DataFrame:
     """Add the columns of the ``key``'s period that holds ``day``.
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import product_join
 from tallyhouse.operators.relational import aggregate, derive, project, top_per_key, union_all
 from tallyhouse.operators.sizing import shared, spread
-from tallyhouse.storage.scratch import materialize_counting
+from tallyhouse.storage.scratch import materialize, materialize_counting
 
 
 def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -44,9 +45,9 @@ def most_similar_items(
 
     Counting common users takes the square of each user's items, which a user who chose nearly
     everything would make ruinous. The ``heavy_users`` largest of those with over ``heavy_user_items``
-    are therefore not expanded. Each item carries the set of its heavy users instead, which completes
-    the count of the pairs that the other users bring up, and ``_pairs_of_heavy_users`` supplies the
-    few further pairs that could still rank. Neither number changes the result.
+    are therefore left out at first. Each item carries the set of its heavy users instead, which
+    completes the count of the pairs that the other users bring up. ``pairs_of_heavy_users`` then adds
+    just the pairs that could still rank. Neither number changes the result.
     """
     choices = shared(choices)
     sizes = aggregate(choices, ["user"], items="count(*)").where(f"items > {heavy_user_items}")
@@ -54,50 +55,63 @@ def most_similar_items(
     marked = choices.join(project(heavy, "user", heavy_user="user").hint("broadcast"), "user", "left")
     items = shared(aggregate(marked, ["item"], users="count(*)", heavy_users="array_sort(collect_list(heavy_user))"))
 
-    ordinary = project(marked.where("heavy_user IS NULL"), "user", "item")
-    if heavy_count < heavy_users:
-        pairs = _count_pairs(derive(ordinary, parts="1"))
-    else:
-        sized = ordinary.join(shared(sizes), "user", "left")
-        pairs = _count_pairs(derive(sized, parts=f"coalesce(items div {heavy_user_items}, 1)"))
-    if heavy_count:
-        candidates = union_all([pairs, _pairs_of_heavy_users(items, count, min_shared)])
-        pairs = aggregate(candidates, ["item", "other"], in_common="max(in_common)")
+    def ranked(*parts: DataFrame) -> DataFrame:
+        return top_per_key(union_all(parts), ["item"], "similarity DESC, other", count)
 
+    ordinary = project(marked.where("heavy_user IS NULL"), "user", "item")
+    together = product_join(spread(ordinary), project(ordinary, "user", other="item"), "user", heavy_user_items)
+    pairs = aggregate(together.where("item < other"), ["item", "other"], in_common="count(*)")
     others = project(items, other="item", other_users="users", other_heavy_users="heavy_users")
-    completed = derive(
-        pairs.where(f"in_common + {heavy_count} >= {min_shared}").join(items, "item").join(others, "other"),
-        in_common="in_common + size(array_intersect(heavy_users, other_heavy_users))",
-    )
-    scored = project(
-        completed.where(f"in_common >= {min_shared}"),
-        "item",
-        "users",
-        "other",
-        "in_common",
-        similarity="in_common / (users + other_users - in_common)",
-    )
-    return top_per_key(scored, ["item"], "similarity DESC, other", count)
-
+    described = pairs.where(f"in_common + {heavy_count} >= {min_shared}").join(items, "item").join(others, "other")
+    best = ranked(_scored_both_ways(described, min_shared))
+    if not heavy_count:
+        return best
 
-def _count_pairs(choices: DataFrame) -> DataFrame:
-    """How many users two items have ``in_common``. Each user's pairs are made in ``parts`` separate pieces."""
-    left = project(spread(choices), "user", "item", part="explode(sequence(0, parts - 1))")
-    right = project(choices, "user", other="item", part="pmod(hash(item), parts)")
-    together = left.join(right, ["user", "part"]).where("item < other")
-    counted = aggregate(together, ["item", "other"], in_common="count(*)")
-    return counted.selectExpr("stack(2, item, other, other, item) AS (item, other)", "in_common")
+    # A pair that ordinary users share too is undercounted here, so it either is in ``best`` or cannot rank.
+    best = materialize(best)
+    more = derive(pairs_of_heavy_users(items, best, count, min_shared, heavy_user_items), in_common="0L")
+    contenders = top_per_key(_scored_both_ways(more, min_shared), ["item"], "similarity DESC, other", count)
+    return ranked(best, contenders.join(best, ["item", "other"], "left_anti"))
 
 
-def _pairs_of_heavy_users(items: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """The pairs that may rank although only heavy users connect them.
+def pairs_of_heavy_users(items: DataFrame, best: DataFrame, count: int, min_shared: int, part_items: int) -> DataFrame:
+    """Once each, the pairs that may rank although only heavy users connect them. Two exact bounds prune the rest.
 
-    Items with the same heavy users share the same number of them with any given item, so the ones
-    with the fewest users overall beat the rest. One more than ``count`` of each such class is
-    enough, since the item itself may be among them.
+    Such a pair's similarity is at most the heavy share of either item's users, so an item whose
+    ``best`` list ends above that seeks no partner. And items with the same heavy users share as many
+    of them with any given item, so only those with the fewest users overall are worth finding: one
+    more than ``count``, as the seeker may be among them. Each user's pairs are split among tasks.
     """
+    bars = project(best.where(f"position = {count}"), "item", bar="similarity")
     eligible = items.where(f"size(heavy_users) >= {min_shared}")
-    best = top_per_key(eligible, ["heavy_users"], "users, item", count + 1)
-    partners = project(best, other="item", user="explode(heavy_users)")
-    together = project(eligible, "item", user="explode(heavy_users)").join(partners, "user")
-    return project(together.where("item <> other"), "item", "other", in_common="0L")
+    sought = project(top_per_key(eligible, ["heavy_users"], "users, item", count + 1), "item", is_sought="true")
+    roles = project(
+        eligible.join(bars, "item", "left").join(sought, "item", "left"),
+        *items.columns,
+        seeks="size(heavy_users) / users >= coalesce(bar, 0)",
+        is_sought="is_sought IS NOT NULL",
+    )
+    # The first user that a pair shares is followed by at least ``min_shared - 1`` more in both sets.
+    first_users = f"explode(slice(heavy_users, 1, size(heavy_users) - {min_shared - 1}))"
+    by_user = project(materialize(roles), "*", user=first_users)
+    others = project(
+        by_user.where("is_sought"),
+        "user",
+        other="item",
+        other_users="users",
+        other_heavy_users="heavy_users",
+        other_seeks="seeks",
+    )
+    together = product_join(by_user.where("seeks"), others, "user", part_items)
+    one_way = together.where("if(is_sought AND other_seeks, item < other, item <> other)")
+    return one_way.where("user = array_min(array_intersect(heavy_users, other_heavy_users))")
+
+
+def _scored_both_ways(pairs: DataFrame, min_shared: int) -> DataFrame:
+    """Add the heavy users to the ordinary ones that a pair has ``in_common``, and list it under both its items."""
+    counted = derive(pairs, in_common="in_common + size(array_intersect(heavy_users, other_heavy_users))")
+    return counted.where(f"in_common >= {min_shared}").selectExpr(
+        "stack(2, item, users, other, other, other_users, item) AS (item, users, other)",
+        "in_common",
+        "in_common / (users + other_users - in_common) AS similarity",
+    )

@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.parsing import empty_to_null, to_number
 from tallyhouse.functions.people import activity_status
-from tallyhouse.operators.joins import period_join
+from tallyhouse.operators.joins import period_join, product_join
 from tallyhouse.operators.keys import with_surrogate_keys
 from tallyhouse.operators.relational import aggregate, derive, project, union_all
 from tallyhouse.operators.scan import last_known, least_so_far
-from tallyhouse.operators.sizing import shared, spread
+from tallyhouse.operators.sizing import is_small, shared, spread
 from tallyhouse.operators.versions import OPEN_END, build_history, join_current, long_histories
 from tallyhouse.sources.actions import with_action_fields
 
 IS_ACCOUNT_ACTION = "action_type IN ('NEW', 'ADDACCT', 'UPDACCT', 'CLOSEACCT') AND ca_id IS NOT NULL"
 _XML_FIELDS = ("account_desc", "tax_status")
+_ACCOUNTS_PER_PART = 200
 
 # What a fact copies from the account version that it points at.
 ACCOUNT_LINK = ("sk_account_id", "version AS account_version", "sk_customer_id", "customer_id", "customer_version")
@@ -58,7 +59,11 @@ def versions_from_patches(patches: DataFrame, actions: DataFrame) -> DataFrame:
         effective_date=day_of("action_ts"),
         status="'INACTIVE'",
     )
-    closings = spread(owners).join(departures, "customer_id").where("_opened < action_no").drop("_opened")
+    if is_small(patches) and is_small(actions):
+        reached = spread(owners).join(departures, "customer_id")
+    else:
+        reached = product_join(shared(owners), departures, "customer_id", _ACCOUNTS_PER_PART)
+    closings = reached.where("_opened < action_no").drop("_opened")
     history = build_history(
         union_all([patches, closings]),
         "account_id",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.market import is_low_grade, is_valid_rating
 from tallyhouse.functions.parsing import is_all_digits, to_id
-from tallyhouse.operators.joins import decode
+from tallyhouse.operators.joins import decode, least_in_force
 from tallyhouse.operators.keys import with_surrogate_keys
 from tallyhouse.operators.relational import aggregate, derive, project
 from tallyhouse.operators.sizing import shared
@@ -115,6 +115,5 @@ def join_company(records: DataFrame, companies: DataFrame, day: str) -> DataFram
 
     handled = derive(records, _handle=f"coalesce(CAST({to_id('company_ref')} AS string), company_ref)")
     asked = project(handled, "_handle", day).distinct()
-    in_force = asked.join(periods, "_handle").where(f"valid_from <= {day} AND coalesce({day} < valid_until, true)")
-    answers = aggregate(in_force, ["_handle", day], _company="min(_company)")
+    answers = least_in_force(asked, periods, "_handle", day, "_company")
     return project(handled.join(shared(answers), ["_handle", day], "left"), *records.columns, "_company.*")

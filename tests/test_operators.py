@@ -10,8 +10,9 @@ from itertools import product
 import pytest
 
 from tallyhouse.operators import scan as running
+from tallyhouse.operators import similarity
 from tallyhouse.operators.graph import connected_groups, resolve_hierarchy
-from tallyhouse.operators.joins import asof_join, decode, from_lowest_keys
+from tallyhouse.operators.joins import asof_join, decode, from_lowest_keys, least_in_force, product_join
 from tallyhouse.operators.keys import above_stored_keys, with_gapless_keys, with_surrogate_keys
 from tallyhouse.operators.relational import aggregate, derive, earliest_per_key, latest_per_key, repeat_numbered
 from tallyhouse.operators.rolling import with_trailing_extremes
@@ -248,20 +249,66 @@ def test_one_edit_pairs_are_all_found(spark):
     )
 
 
-@pytest.mark.parametrize(("heavy_user_items", "heavy_users"), [(1000, 99), (12, 99), (1, 99), (4, 2)])
-def test_similar_items_are_exact_whoever_counts_as_heavy(spark, heavy_user_items, heavy_users):
-    chance, users = random.Random(3), defaultdict(set)
-    for user, size in enumerate([60, 55, 30, 20, *(chance.randint(1, 6) for _ in range(40))]):
-        for item in chance.sample(range(60), size):
-            users[item].add(user)
+def _most_similar(users: dict[int, set], count: int) -> list[tuple]:
     expected = []
     for item in sorted(users):
         overlaps = {other: users[item] & users[other] for other in users if other != item}
         ranked = sorted(
             (-len(both) / len(users[item] | users[other]), other) for other, both in overlaps.items() if len(both) > 1
         )
-        expected += [(item, position, other, len(overlaps[other])) for position, (_, other) in enumerate(ranked[:3], 1)]
+        expected += [(item, place, other, len(overlaps[other])) for place, (_, other) in enumerate(ranked[:count], 1)]
+    return expected
+
+
+def _random_choices(spark, items: int, sizes: list[int]):
+    chance, users = random.Random(3), defaultdict(set)
+    for user, size in enumerate(sizes):
+        for item in chance.sample(range(items), size):
+            users[item].add(user)
+    return users, frame(spark, "user int, item int", [(user, item) for item in users for user in users[item]])
+
 
-    choices = frame(spark, "user int, item int", [(user, item) for item in users for user in users[item]])
+@pytest.mark.parametrize(("heavy_user_items", "heavy_users"), [(1000, 99), (12, 99), (1, 99), (4, 2)])
+def test_similar_items_are_exact_whoever_counts_as_heavy(spark, heavy_user_items, heavy_users):
+    users, choices = _random_choices(spark, 60, [60, 55, 30, 20, *(1 + user % 6 for user in range(40))])
     similar = most_similar_items(choices, 3, heavy_user_items=heavy_user_items, heavy_users=heavy_users)
-    assert values(similar, "item", "position", "other", "in_common") == expected
+    assert values(similar, "item", "position", "other", "in_common") == _most_similar(users, 3)
+
+
+def test_heavy_users_on_different_lists_make_each_pair_once_and_in_many_tasks(spark, monkeypatch):
+    made, make = [], similarity.pairs_of_heavy_users
+    monkeypatch.setattr(similarity, "pairs_of_heavy_users", lambda *given: made.append(make(*given)) or made[0])
+    users, choices = _random_choices(spark, 200, [100] * 16 + [8] * 150)
+    similar = most_similar_items(choices, 5, heavy_user_items=20)
+    assert values(similar, "item", "position", "other", "in_common") == _most_similar(users, 5)
+
+    pairs = made[0].selectExpr("least(item, other)", "greatest(item, other)", "user", "spark_partition_id()").collect()
+    assert len({pair[:2] for pair in pairs}) == len(pairs) < 16 * 100 * 99 / 2 / 4
+    assert len({task for *_, user, task in pairs if user == 0}) > 2
+
+
+def test_a_product_is_split_among_tasks(spark):
+    rows = spark.range(1000).selectExpr("id", "if(id < 900, 0, id) AS k")
+    others = spark.range(890, 910).selectExpr("id AS other", "if(id < 900, 0, id) AS k")
+    joined = product_join(rows, others, "k", 50).selectExpr("id", "other", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in joined) == values(rows.join(others, "k"), "id", "other")
+    assert max(Counter(row.task for row in joined).values()) < len(joined) / 2
+
+
+def test_the_least_of_many_overlapping_periods(spark, tiny_tasks):
+    chance, start = random.Random(5), datetime.date(2020, 1, 1)
+    spans = [(key, chance.randrange(300), chance.choice([1, 2, 9, 64, None])) for key in [1] * 200 + [2] * 5]
+    periods = [
+        (key, start + datetime.timedelta(first), days and start + datetime.timedelta(first + days), days or 999 - first)
+        for key, first, days in spans
+    ] + [(1, datetime.date(1600, 1, 1), datetime.date(9999, 12, 31), 5000)]
+    asked = [(key, start + datetime.timedelta(days)) for key in (1, 2, 3) for days in range(-3, 400)]
+    found = least_in_force(
+        frame(spark, "k int, d date", asked),
+        frame(spark, "k int, valid_from date, valid_until date, v int", periods),
+        "k",
+        "d",
+        "v",
+    )
+    held = {(k, d): [v for key, low, high, v in periods if key == k and low <= d < (high or d.max)] for k, d in asked}
+    assert values(found, "k", "d", "v") == [(*place, min(own)) for place, own in held.items() if own]
