@@ -169,5 +169,6 @@ class BatchLoad:
             rows = rows.sortWithinPartitions(table.sorted_by)
         if step in self.TABLE_STEPS and "load_checks" in self.steps:
             self._observed[step] = Observation()
-            rows = rows.observe(self._observed[step], F.expr(constraints.violation_counts(step)))
+            counts = constraints.violation_counts(constraints.CONSTRAINTS[step])
+            rows = rows.observe(self._observed[step], F.expr(counts))
         return self.draft.upsert(name, rows, table.key) if table.upserted else self.draft.append(name, rows)

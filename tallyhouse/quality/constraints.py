@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,6 +27,10 @@ def _not_null(columns: str) -> list[Constraint]:
     return [Constraint(column, "not_null", f"{column} IS NULL") for column in columns.split()]
 
 
+def _filled(columns: str) -> list[Constraint]:
+    return _not_null(columns) + [Constraint(column, "not_blank", f"{column} = ''") for column in columns.split()]
+
+
 def _max_length(**limits: int) -> list[Constraint]:
     return [Constraint(column, "length", f"length({column}) > {limit}") for column, limit in limits.items()]
 
@@ -39,20 +43,8 @@ def _all_but(table: str, optional: str) -> list[Constraint]:
     return _not_null(" ".join(column for column in TABLES[table].columns if column not in optional.split()))
 
 
-# A required version or key that is null means that a lookup failed.
-CONSTRAINTS = {
-    "audit": _not_null("data_set attribute") + _max_length(data_set=20, attribute=50),
-    "industry": _not_null("name sector_id") + _max_length(code=2, name=50, sector_id=4),
-    "status_type": _not_null("name") + _max_length(code=4, name=10),
-    "tax_rate": _not_null("name rate") + _max_length(code=4, name=50),
-    "trade_type": _not_null("name is_sell is_market") + _max_length(code=3, name=12),
-    "dim_date": _all_but("dim_date", "sk_date_id date_value holiday_flag"),
-    "dim_time": _all_but("dim_time", "sk_time_id time_value market_hours_flag office_hours_flag"),
-    "dim_broker": _not_null("first_name last_name")
-    + _max_length(first_name=50, last_name=50, middle_initial=1, branch=50, office=50, phone=14),
-    "dim_company": _not_null("status industry"),
-    "dim_security": _not_null("status company_version shares_outstanding first_trade first_trade_on_exchange dividend"),
-    "financial": _all_but("financial", "line_no company_id"),
+# The rules that the senders' records break most often. A null version or key means that a lookup failed.
+CORE_CONSTRAINTS = {
     "dim_customer": _not_null("tax_id status last_name first_name dob address_line1 postal_code city state_prov")
     + _max_length(last_name=30, first_name=30, address_line1=80, email1=50),
     "dim_account": _not_null("broker_id customer_version status tax_status")
@@ -67,6 +59,39 @@ CONSTRAINTS = {
     "prospect": _not_null("last_name first_name city state")
     + _max_length(last_name=30, employer=30)
     + _one_of(gender=("F", "M", "U"), marital_status=("S", "M", "D", "W", "U"), own_or_rent_flag=("O", "R", "U")),
+}
+
+# The required values, text widths and domains that are declared for every table.
+CONSTRAINTS = {
+    "audit": _not_null("data_set attribute") + _max_length(data_set=20, attribute=50),
+    "industry": _not_null("name sector_id") + _max_length(code=2, name=50, sector_id=4),
+    "status_type": _not_null("name") + _max_length(code=4, name=10),
+    "tax_rate": _not_null("name rate") + _max_length(code=4, name=50),
+    "trade_type": _not_null("name is_sell is_market") + _max_length(code=3, name=12),
+    "dim_date": _all_but("dim_date", "sk_date_id date_value holiday_flag"),
+    "dim_time": _all_but("dim_time", "sk_time_id time_value market_hours_flag office_hours_flag"),
+    "dim_broker": _filled("first_name last_name")
+    + _max_length(first_name=50, last_name=50, middle_initial=1, branch=50, office=50, phone=14),
+    "dim_company": _filled("status name industry ceo postal_code city state_prov description")
+    + _max_length(status=10, name=60, industry=50, ceo=100, address_line1=80, address_line2=80)
+    + _max_length(postal_code=12, city=25, state_prov=20, country=24, description=150),
+    "dim_security": _filled("symbol issue status name exchange_id")
+    + _not_null("company_id company_version shares_outstanding first_trade first_trade_on_exchange dividend")
+    + _max_length(symbol=15, issue=6, status=10, name=70, exchange_id=6),
+    "financial": _all_but("financial", "line_no company_id"),
+    "dim_customer": CORE_CONSTRAINTS["dim_customer"]
+    + _max_length(tax_id=20, status=10, middle_initial=1, address_line2=80, postal_code=12, city=25, state_prov=20)
+    + _max_length(country=24, phone1=30, phone2=30, phone3=30, email2=50, national_tax_name=50, local_tax_name=50)
+    + _max_length(agency_id=30, marketing_nameplate=100),
+    "dim_account": CORE_CONSTRAINTS["dim_account"] + _max_length(status=10),
+    "dim_trade": CORE_CONSTRAINTS["dim_trade"]
+    + _not_null("create_time_key")
+    + _max_length(status=10, trade_type=12)
+    + [Constraint("quantity", "domain", "quantity NOT BETWEEN -999999 AND 999999")],
+    "prospect": CORE_CONSTRAINTS["prospect"]
+    + _not_null("record_date_key update_date_key")
+    + _max_length(agency_id=30, first_name=30, middle_initial=1, address_line1=80, address_line2=80, postal_code=12)
+    + _max_length(city=25, state=20, country=24, phone=30, marketing_nameplate=100),
     "fact_cash_balances": _not_null("date_key account_version customer_version cash"),
     "fact_holdings": _not_null(
         "customer_version account_version security_version company_version date_key time_key current_price"
@@ -76,15 +101,17 @@ CONSTRAINTS = {
 }
 
 
-def violation_counts(table: str) -> str:
-    """The aggregate that counts a table's rows and then the violations of each of its constraints."""
-    counts = ["count(*)", *(f"count_if({constraint.broken_when})" for constraint in CONSTRAINTS[table])]
+def violation_counts(rules: Sequence[Constraint]) -> str:
+    """The aggregate that counts a table's rows and then the violations of each of its ``rules``."""
+    counts = ["count(*)", *(f"count_if({constraint.broken_when})" for constraint in rules)]
     return f"array({', '.join(counts)}) AS counts"
 
 
-def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
+def check_constraints(
+    tables: Mapping[str, DataFrame], rules: Mapping[str, Sequence[Constraint]] = CONSTRAINTS
+) -> DataFrame:
     """One row per table, column and rule with its number of violations, from one pass over each table."""
-    return union_all(_report(name, rows.selectExpr(violation_counts(name))) for name, rows in tables.items())
+    return union_all(_report(name, rows, rules[name]) for name, rows in tables.items())
 
 
 def report_observed(spark: SparkSession, observed: Mapping[str, Observation]) -> DataFrame:
@@ -118,9 +145,10 @@ def enforce(report: DataFrame) -> None:
         raise ConstraintViolation("; ".join(sorted(broken)))
 
 
-def _report(table: str, counted: DataFrame) -> DataFrame:
+def _report(table: str, rows: DataFrame, rules: Sequence[Constraint]) -> DataFrame:
     cases = [
         f"'{table}', '{rule.column}', '{rule.rule}', counts[0], counts[{number}]"
-        for number, rule in enumerate(CONSTRAINTS[table], start=1)
+        for number, rule in enumerate(rules, start=1)
     ]
+    counted = rows.selectExpr(violation_counts(rules))
     return counted.selectExpr(f"stack({len(cases)}, {', '.join(cases)}) AS ({_REPORT_COLUMNS})")

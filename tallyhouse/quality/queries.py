@@ -66,16 +66,16 @@ def no_earnings_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_check(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """How many loaded customers, accounts, trades and prospects break each rule; ``strict`` fails on any."""
-    names = ("dim_customer", "dim_account", "dim_trade", "prospect")
-    warehouse = trial_load(spark, data_dir, *names)
-    report = constraints.check_constraints({name: warehouse.read(name) for name in names})
+    rules = constraints.CORE_CONSTRAINTS
+    warehouse = trial_load(spark, data_dir, *rules)
+    report = constraints.check_constraints({name: warehouse.read(name) for name in rules}, rules)
     if strict:
         constraints.enforce(report)
     return report
 
 
 def load_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the first batch: missing values, failed lookups and repeated keys in every table."""
+    """A dry run of the first batch: missing, blank and over-long values, failed lookups and repeated keys."""
     return trial_load(spark, data_dir, *constraints.CONSTRAINTS, "load_checks").read("load_checks")
 
 
