@@ -10,6 +10,7 @@ from tallyhouse.analytics import cash, market, people, portfolio, trading, watch
 from tallyhouse.functions.people import MATCH_COLUMNS
 from tallyhouse.operators.relational import project
 from tallyhouse.plans import replay
+from tallyhouse.plans.trial import trial_load
 from tallyhouse.sources.feeds import HISTORICAL_BATCH
 from tallyhouse.sources.staged import StagedFeeds
 from tallyhouse.storage.scratch import materialize, scratch_folder
@@ -44,8 +45,8 @@ def restated_52_week_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_rebuild_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored 52-week extremes that a full rebuild would change."""
-    feeds = StagedFeeds(spark, data_dir)
-    return market.rebuild_drift(replay.stored_yearly_ranges(feeds), feeds["daily_market"])
+    stored = trial_load(spark, data_dir, "fact_market_history", all_batches=True).read("fact_market_history")
+    return market.rebuild_drift(stored, StagedFeeds(spark, data_dir)["daily_market"])
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,13 +115,13 @@ def realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_wealth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's accounts, cash, holdings and open watches after all batches."""
-    feeds = StagedFeeds(spark, data_dir)
+    warehouse = trial_load(spark, data_dir, "dim_account", "fact_watches", all_batches=True)
     return portfolio.summarize_wealth(
-        replay.customer_history(feeds, ["tier"]),
-        replay.current_accounts(feeds),
-        feeds["cash_transactions"],
+        warehouse.read("dim_customer"),
+        warehouse.read("dim_account"),
+        StagedFeeds(spark, data_dir)["cash_transactions"],
         portfolio_valuation(spark, data_dir),
-        replay.final_watches(feeds),
+        warehouse.read("fact_watches"),
     )
 
 

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import day_of
 from tallyhouse.operators.joins import decode
 from tallyhouse.operators.relational import aggregate, derive, latest_per_key, project, struct_of, union_all
-from tallyhouse.operators.rolling import YEAR_OF_DAYS, with_trailing_extremes
-from tallyhouse.operators.scan import following, scan
 from tallyhouse.operators.sizing import shared
 from tallyhouse.operators.versions import build_history, join_in_force
 from tallyhouse.sources.feeds import DELIVERY_ORDER, HISTORICAL_BATCH
@@ -31,7 +29,6 @@ from tallyhouse.warehouse.accounts import (
 from tallyhouse.warehouse.brokers import list_brokers
 from tallyhouse.warehouse.companies import security_changes
 from tallyhouse.warehouse.customers import IS_CUSTOMER_ACTION, customer_updates, customer_versions
-from tallyhouse.warehouse.market import SYMBOL_DAY, named_quotes
 from tallyhouse.warehouse.static import build_static_table, with_date_keys
 from tallyhouse.warehouse.trades import first_states, states_after
 
@@ -105,41 +102,6 @@ def trades_with_companies(feeds: StagedFeeds, securities: DataFrame) -> DataFram
     return _final_trades(feeds, securities, None, "symbol", ["sk_company_id"])
 
 
-def final_watches(feeds: StagedFeeds) -> DataFrame:
-    """Every watch, with the date key of the first cancel to follow it in the first batch that has one."""
-    events = feeds["watch_history"].where("w_action IN ('ACTV', 'CNCL')")
-    cancels = {f"cancel_{n}": following(f"if(w_action = 'CNCL' AND batch_no = {n}, w_dts, NULL)") for n in feeds.dates}
-    watches = project(
-        scan(events, ["w_c_id", "w_s_symb"], ["w_dts", "seq_no"], **cancels).where("w_action = 'ACTV'"),
-        customer_id="w_c_id",
-        symbol="w_s_symb",
-        removed_at=f"coalesce({', '.join(f'if(batch_no <= {n}, cancel_{n}, NULL)' for n in feeds.dates)})",
-    )
-    return with_date_keys(watches, static_table(feeds, "dim_date"), removed_date_key=day_of("removed_at"))
-
-
-def stored_yearly_ranges(feeds: StagedFeeds) -> DataFrame:
-    """The 52-week high and low that each batch stores for a symbol and day, knowing no later batch."""
-    days = aggregate(
-        named_quotes(feeds["daily_market"]), [*SYMBOL_DAY, "batch_no"], high="max(day_high)", low="min(day_low)"
-    )
-    loads = aggregate(
-        derive(days, load_no="batch_no"), ["symbol", "load_no"], first_day="min(quote_date)", last_day="max(quote_date)"
-    )
-    seen = days.join(loads, "symbol").where(
-        f"batch_no <= load_no AND quote_date > first_day - {YEAR_OF_DAYS} AND quote_date <= last_day"
-    )
-    known = aggregate(
-        derive(seen, series="struct(symbol, load_no AS batch_no)"),
-        ["series", "quote_date"],
-        high="max(high)",
-        low="min(low)",
-        is_new="bool_or(batch_no = load_no)",
-    )
-    ranges = with_trailing_extremes(known, "series", "quote_date", "high", "low").where("is_new")
-    return project(ranges, "series.*", "quote_date", high_52w="trailing_high", low_52w="trailing_low")
-
-
 def _final_trades(
     feeds: StagedFeeds, history: DataFrame, updates: DataFrame | None, key: str, links: Sequence[str]
 ) -> DataFrame:
