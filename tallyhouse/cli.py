@@ -57,7 +57,8 @@ def _follow(arguments: argparse.Namespace) -> None:
 
 def _summary(arguments: argparse.Namespace) -> None:
     """Show the rows and control sums of every warehouse table."""
-    snapshot = TableStore(build_session(), arguments.warehouse).snapshot(arguments.batch)
+    warehouse = TableStore(build_session(), arguments.warehouse)
+    snapshot = warehouse.after_batch(arguments.batch) if arguments.batch else warehouse.snapshot()
     summarize_tables(snapshot).orderBy("table_name").show(len(TABLES), truncate=False)
 
 

@@ -1,6 +1,6 @@
 """The entry points for loading batches into a warehouse.
 
-Batch ``n`` becomes version ``n`` of the warehouse's ``TableStore``. Its tables and both markers
+Each batch becomes one version of the warehouse's ``TableStore``. Its tables and both markers
 are published by one commit, so a batch that stopped before its end marker was never loaded and can
 be run again, while submitting a finished batch changes nothing.
 """
@@ -54,24 +54,28 @@ def load_batches(
     *,
     first: Callable[..., BatchLoad] = HistoricalLoad,
     later: Callable[..., BatchLoad] = IncrementalLoad,
+    base: Snapshot | None = None,
 ) -> list[int]:
     """Load, in order, those of the batches that the warehouse lacks, and return their numbers.
 
     ``first`` and ``later`` make the load of a batch; pass subclasses to change or add steps.
+    ``base`` is the state to build on, by default the latest.
     """
-    loaded = warehouse.last_version()
+    state = base or warehouse.snapshot()
+    loaded = state.batch
     due = sorted((batch for batch in batches if batch.number > loaded), key=lambda batch: batch.number)
     for expected, batch in enumerate(due, start=loaded + 1):
         if batch.number != expected:
             raise MissingBatch(f"Batch {batch.number} cannot be loaded before batch {expected}.")
 
     for overlapping in batched(due, _OVERLAPPING_BATCHES):
-        loads, state = [], warehouse.snapshot()
+        loads = []
         for batch in overlapping:
             state = state.next_draft()
             make_load = first if batch.number == HISTORICAL_BATCH else later
             loads.append(make_load(batch, state, options, loads[-1] if loads else None))
         _write_and_commit(loads)
+        state = warehouse.snapshot()
     return [batch.number for batch in due]
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.relational import project, union_all
 from tallyhouse.plans.batch_load import MARKERS, MESSAGE_LOG
 from tallyhouse.plans.historical import HistoricalLoad
+from tallyhouse.plans.publishing import publish_table
 from tallyhouse.plans.trial import trial_load
 from tallyhouse.sources.feeds import HISTORICAL_BATCH
 from tallyhouse.sources.staged import StagedFeeds
@@ -170,9 +171,9 @@ def warehouse_database_publish(spark: SparkSession, data_dir: str, url: str | No
 
     It is published twice, as after a lost acknowledgement; the second time finds nothing to write.
     """
-    trades = _after_first_batch(spark, data_dir, "dim_trade")
+    warehouse = trial_load(spark, data_dir, "dim_trade")
     url = url or default_database_url(spark)
     table = DatabaseTable(spark, url, "dim_trade", TABLES["dim_trade"].columns, ["trade_id"], text_length=32_000)
-    table.publish(trades)
-    table.publish(trades)
+    publish_table(warehouse, table)
+    publish_table(warehouse, table)
     return project(table.read(), *_TRADE_OVERVIEW)

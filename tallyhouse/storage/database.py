@@ -52,24 +52,43 @@ class DatabaseTable:
     connections: int = 8
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def publish(self, rows: DataFrame) -> int:
-        """Write the rows that the database lacks or has differently, and return their number.
+    def publish(self, rows: DataFrame, version: int | None = None) -> int:
+        """Compare ``rows`` with the database table, ``apply`` those that it lacks or has differently, and count them.
 
-        Without a key, these are the rows of the batches that it lacks. Tasks fill a staging table,
-        and one transaction moves its distinct rows over. A task that runs twice therefore doubles
-        nothing, and readers never see half a publication.
+        Without a key, these are the rows of the batches that it lacks.
         """
         rows = conform(rows, self.columns)
-        is_new = not self._exists()
+        return self.apply(self._unpublished(rows) if self._exists(self.name) else rows, version)
+
+    def apply(self, changes: DataFrame, version: int | None = None, *, replace_all: bool = False) -> int:
+        """Write rows in place of those with their keys, or of all, without reading any; return their number.
+
+        Tasks fill a staging table, and one transaction moves its distinct rows over and notes the
+        ``version``. A task that runs twice therefore doubles nothing, and readers never see half of it.
+        """
+        is_new = not self._exists(self.name)
         if is_new:
             self._execute(f"CREATE TABLE {self.name} ({self._declared})", *self._key_index(self.name))
-        else:
-            rows = self._unpublished(rows)
-        due, count = materialize_counting(rows.selectExpr(*map(self._fitting, self.columns)))
+        if not self._exists(self._ledger):
+            self._execute(f"CREATE TABLE {self._ledger} (published BIGINT)")
+        elif is_new:
+            self._execute(f"DELETE FROM {self._ledger}")
+        also = [f"DELETE FROM {self._ledger}"]
+        also += [] if version is None else [f"INSERT INTO {self._ledger} VALUES ({version:d})"]
+        also += [f"DELETE FROM {self.name}"] if replace_all else []
+        due, count = materialize_counting(conform(changes, self.columns).selectExpr(*map(self._fitting, self.columns)))
         if count:
-            self._merge(due, count, replacing=bool(self.key) and not is_new)
+            self._merge(due, count, bool(self.key) and not (is_new or replace_all), also)
+        else:
+            self._execute(*also)
         return count
 
+    def published_version(self) -> int:
+        """The version that the last publication noted, or 0."""
+        if not (self._exists(self.name) and self._exists(self._ledger)):
+            return 0
+        return self._numbers(f"SELECT max(published) FROM {self._ledger}")[0]
+
     def read(self) -> DataFrame:
         """The whole table, read in parallel by ranges of its first integer column."""
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
@@ -90,7 +109,7 @@ class DatabaseTable:
         published = project(self.read(), _published=identity).distinct()
         return rows.join(published, F.expr(f"{identity} = _published"), "left_anti")
 
-    def _merge(self, rows: DataFrame, count: int, replacing: bool) -> None:
+    def _merge(self, rows: DataFrame, count: int, replacing: bool, also: Sequence[str]) -> None:
         # Spark sends a null text as a CLOB, which some databases refuse for VARCHAR, so a token stands in.
         token = uuid.uuid4().hex[:24]
         staging = f"{self.name}_{token}"
@@ -110,10 +129,14 @@ class DatabaseTable:
             was_retried = self._numbers(f"SELECT count(*) FROM {staging}") != [count]
             source = f"(SELECT DISTINCT * FROM {staging}) once" if was_retried else staging
             insert = f"INSERT INTO {self.name} ({', '.join(self.columns)}) SELECT {values} FROM {source}"
-            self._execute(*([*self._key_index(staging), delete] if replacing else []), insert)
+            self._execute(*also, *([*self._key_index(staging), delete] if replacing else []), insert)
         finally:
             self._execute(f"DROP TABLE {staging}")
 
+    @property
+    def _ledger(self) -> str:
+        return f"{self.name}_version"
+
     @property
     def _declared(self) -> str:
         special = {"string": f"VARCHAR({self.text_length})", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
@@ -130,12 +153,14 @@ class DatabaseTable:
         error = f"raise_error('A value of {column} is longer than {self.text_length} characters.')"
         return f"if({too_long}, {error}, {column}) AS {column}"
 
-    def _exists(self) -> bool:
-        try:
-            self._execute(f"SELECT 1 FROM {self.name} WHERE 1 = 0")
-        except Py4JJavaError:
-            return False
-        return True
+    def _exists(self, table: str) -> bool:
+        with self._connection() as connection:
+            catalog = connection.getMetaData()
+            name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+            name = table.lower() if catalog.storesLowerCaseIdentifiers() else name
+            # An underscore in the name is a wildcard here, so the matches are compared again.
+            matches = catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None)
+            return any(matches.getString("TABLE_NAME") == name for _ in iter(matches.next, False))
 
     def _numbers(self, query: str) -> list[int]:
         """The integers in the single row that a query returns."""

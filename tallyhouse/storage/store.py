@@ -42,11 +42,17 @@ class StoredTable:
 
 
 class Snapshot:
-    """The tables as they stand in one version."""
+    """The tables as they stand in one version.
 
-    def __init__(self, store: TableStore, version: int, tables: Mapping[str, StoredTable]):
+    Most versions add the next ``batch``, so the two numbers are equal until a version revises what
+    earlier ones stored. ``revised`` is the last version that did, or 0.
+    """
+
+    def __init__(self, store: TableStore, version: int, tables: Mapping[str, StoredTable], batch: int, revised: int):
         self.store = store
         self.version = version
+        self.batch = batch
+        self.revised = revised
         self._tables = tables
 
     def tables(self) -> dict[str, StoredTable]:
@@ -70,9 +76,19 @@ class Snapshot:
         table = self.tables()[name]
         return self._scan(table, table.folders)
 
+    def written_since(self, name: str, earlier: Snapshot) -> DataFrame:
+        """The rows in the folders that ``earlier`` lacks. Where folders were merged, older rows are among them."""
+        table, known = self.tables()[name], earlier.tables()[name].folders
+        added = replace(table, folders=[folder for folder in table.folders if folder not in known])
+        return self._standing_rows(added) if added.folders else self.read(name).limit(0)
+
     def next_draft(self) -> Draft:
-        """Begin the version that follows this one."""
-        return Draft(self)
+        """Begin the version that adds the next batch to this one."""
+        return Draft(self, self.batch + 1, self.revised)
+
+    def revision(self) -> Draft:
+        """Begin a version that corrects this one and adds no batch."""
+        return Draft(self, self.batch, self.version + 1)
 
     def _standing_rows(self, table: StoredTable, narrow: Narrowing = _all_rows) -> DataFrame:
         """The rows that no newer folder replaces, by a single join however many folders there are."""
@@ -97,8 +113,8 @@ class Snapshot:
 class Draft(Snapshot):
     """A version being written. It sees its own writes; nobody else does before ``commit``."""
 
-    def __init__(self, base: Snapshot):
-        super().__init__(base.store, base.version + 1, {})
+    def __init__(self, base: Snapshot, batch: int, revised: int):
+        super().__init__(base.store, base.version + 1, {}, batch, revised)
         self.base = base
         self._writes: list[tuple[str, StoredTable, Sequence[str]]] = []
 
@@ -122,6 +138,11 @@ class Draft(Snapshot):
             rows = rows.selectExpr("*", f"{remove_where or 'false'} AS {_REMOVED}")
         return self._write(name, rows, key)
 
+    def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole of a table, and return them as stored."""
+        table = self.tables()[name]
+        return self._write(name, rows, table.key, merged=table.folders)
+
     def commit(self) -> None:
         """Publish the version. Fails if another writer published it first."""
         if self.store.last_version() != self.base.version:
@@ -130,6 +151,7 @@ class Draft(Snapshot):
             if len(table.folders) > (MAX_UPSERT_FOLDERS if table.key else _MAX_APPEND_FOLDERS):
                 self._compact(name, table)
         record = {name: asdict(table) for name, table in self.tables().items()}
+        record |= {"_batch": self.batch, "_revised": self.revised}
         self.store.commit_record(self.version).create_text(json.dumps(record, indent=1))
 
     def _compact(self, name: str, table: StoredTable) -> None:
@@ -174,7 +196,20 @@ class TableStore:
         """The tables right after ``version``, by default the latest."""
         version = self.last_version() if version is None else version
         record = json.loads(self.commit_record(version).read_text()) if version else {}
-        return Snapshot(self, version, {name: StoredTable(**table) for name, table in record.items()})
+        batch, revised = record.pop("_batch", version), record.pop("_revised", 0)
+        return Snapshot(self, version, {name: StoredTable(**table) for name, table in record.items()}, batch, revised)
+
+    def after_batch(self, batch: int) -> Snapshot:
+        """The last version that holds no later batch."""
+        found = self.snapshot()
+        while found.batch > batch:
+            found = self.snapshot(found.version - (found.batch - batch))
+        return found
+
+    def rewound(self, batch: int) -> Snapshot:
+        """``after_batch``, as a base for new versions that take the place of all later ones."""
+        version = self.last_version()
+        return Snapshot(self, version, self.after_batch(batch).tables(), batch, revised=version + 1)
 
     def read(self, name: str) -> DataFrame:
         """The latest state of one table."""

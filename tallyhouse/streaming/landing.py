@@ -30,14 +30,17 @@ def follow_landing_folder(
     """
     spark = warehouse.spark
 
+    def next_batch() -> int:
+        return warehouse.snapshot().batch + 1
+
     def load_what_is_due() -> None:
-        load_batches(warehouse, complete_batches(spark, landing, warehouse.last_version() + 1, dialect), options)
+        load_batches(warehouse, complete_batches(spark, landing, next_batch(), dialect), options)
 
     def on_arrival(arrivals: DataFrame, number: int) -> None:
         load_what_is_due()
         announced = project(arrivals, batch_no=r"try_cast(regexp_extract(path, r'/Batch(\d+)/[^/]*$', 1) AS int)")
-        for (early,) in announced.where(f"batch_no > {warehouse.last_version()}").distinct().collect():
-            log.warning("Batch %d has arrived, but waits for batch %d.", early, warehouse.last_version() + 1)
+        for (early,) in announced.where(f"batch_no >= {next_batch()}").distinct().collect():
+            log.warning("Batch %d has arrived, but waits for batch %d.", early, next_batch())
 
     load_what_is_due()
     markers = project(files_of_any_age(spark).text(f"{landing}/Batch*/{BATCH_DATE_FILE}"), path="_metadata.file_path")

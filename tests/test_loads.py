@@ -19,7 +19,7 @@ from tallyhouse.quality.constraints import ConstraintViolation
 from tallyhouse.session import with_settings
 from tallyhouse.sources.extracts import ExtractFolder
 from tallyhouse.sources.staged import StagedFeeds
-from tallyhouse.storage.database import default_database_url
+from tallyhouse.storage.database import DatabaseTable, default_database_url
 from tallyhouse.storage.store import TableStore
 from tallyhouse.streaming.deliveries import catch_up
 from tallyhouse.streaming.landing import follow_landing_folder
@@ -279,9 +279,14 @@ def test_other_readings_of_the_rules(spark, tmp_path):
     assert values(warehouse.read("fact_holdings"), "current_price", by="batch_no") == [10, 11]
 
 
-def test_a_database_gets_only_what_each_batch_changed(spark, updated):
+def test_a_database_gets_only_what_each_batch_changed(spark, updated, monkeypatch):
     url = default_database_url(spark)
     due = {"financial": 0, "dim_customer": 2, "prospect": 2, "fact_watches": 1, "di_messages": 6}
     first = publish_warehouse(updated.snapshot(1), url, due)
     assert first == dict(values(summarize_tables(updated.snapshot(1), list(due)), "table_name", "row_count"))
-    assert publish_warehouse(updated.snapshot(2), url, due) == due
+    with monkeypatch.context() as without_reading:
+        without_reading.delattr(DatabaseTable, "read")
+        assert publish_warehouse(updated.snapshot(2), url, due) == due
+        assert publish_warehouse(updated.snapshot(2), url, due) == dict.fromkeys(due, 0)
+    mirrored = DatabaseTable(spark, url, "dim_customer", TABLES["dim_customer"].stored).read()
+    assert_same_rows(mirrored.toArrow(), updated.read("dim_customer").toArrow())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
@@ -114,3 +115,8 @@ def test_publishing_keeps_true_repeats_but_not_those_of_retried_tasks(spark, mon
 def test_publishing_refuses_to_cut_text(spark):
     with pytest.raises(PySparkException, match="longer than 3"):
         _table(spark, text_length=3).publish(frame(spark, COLUMNS, ROWS))
+
+
+def test_a_database_that_cannot_be_reached_is_not_taken_for_an_empty_one(spark):
+    with pytest.raises(Py4JJavaError):
+        DatabaseTable(spark, "jdbc:nowhere:", "things", layout(COLUMNS)).published_version()
