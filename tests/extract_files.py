@@ -8,7 +8,7 @@ from tallyhouse.sources import newswire
 from tallyhouse.sources.feeds import DELIMITED_FEEDS
 
 
-def _news(posted: str, record_type: str, fields, **given: str) -> str:
+def news_line(posted: str, record_type: str, fields, **given: str) -> str:
     return f"{posted}-120000{record_type}" + "".join(
         given.get(name, "").ljust(width) for name, width, _ in fields
     ).rstrip()
@@ -16,7 +16,7 @@ def _news(posted: str, record_type: str, fields, **given: str) -> str:
 
 def _filing(year: str, quarter: str, eps: str) -> str:
     given = {"fi_year": year, "fi_quarter": quarter, "basic_eps": eps, "company_ref": "0000000042"}
-    return _news("20160401", "FIN", newswire.FINANCIAL_FIELDS, **given)
+    return news_line("20160401", "FIN", newswire.FINANCIAL_FIELDS, **given)
 
 
 _ACTIONS = """<?xml version="1.0" encoding="UTF-8"?>
@@ -52,9 +52,9 @@ BATCHES = {
         "HR.csv": ["5,,Bo,Ker,,314,North,007,", "6,5,Cy,Lerk,,1,North,008,"],
         "CustomerMgmt.xml": [_ACTIONS],
         "FINWIRE2016Q1": [
-            _news("20160101", "CMP", newswire.COMPANY_FIELDS, name="Acme", company_id="0000000042", sp_rating="ZZ"),
-            _news("20160102", "SEC", newswire.SECURITY_FIELDS, symbol="AB", dividend="1.25", company_ref="Acme"),
-            _news("20161302", "SEC", newswire.SECURITY_FIELDS, symbol="CD"),
+            news_line("20160101", "CMP", newswire.COMPANY_FIELDS, name="Acme", company_id="0000000042", sp_rating="ZZ"),
+            news_line("20160102", "SEC", newswire.SECURITY_FIELDS, symbol="AB", dividend="1.25", company_ref="Acme"),
+            news_line("20161302", "SEC", newswire.SECURITY_FIELDS, symbol="CD"),
         ],
         "FINWIRE2016Q2": [_filing("2015", "2", "1.00"), _filing("2016", "1", "1.50"), _filing("2016", "2", "9.00")],
         "Prospect.csv": [
