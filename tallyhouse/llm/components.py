@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from tallyhouse.llm.corpus import settle, settle_counting
 from tallyhouse.operators.graph import connected_groups
 from tallyhouse.operators.relational import aggregate, derive, project
-from tallyhouse.operators.sizing import broadcast_if_small
 
 
 def merge_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -15,7 +14,7 @@ def merge_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     memberships, count = settle_counting(memberships.select("node", "link"))
     if not count:
         return nodes
-    labels = broadcast_if_small(project(connected_groups(memberships), component="node", united="label"))
+    labels = project(connected_groups(memberships), component="node", united="label")
     return derive(nodes.join(labels, "component", "left"), component="coalesce(united, component)").drop("united")
 
 
@@ -23,4 +22,4 @@ def with_smallest(nodes: DataFrame, column: str) -> DataFrame:
     """Add ``smallest``: the least value of ``column`` in the row's ``component``."""
     nodes = settle(nodes)
     least = settle(aggregate(nodes, ["component"], smallest=f"min({column})"))
-    return nodes.join(broadcast_if_small(least), "component")
+    return nodes.join(least, "component")

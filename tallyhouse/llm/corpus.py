@@ -12,13 +12,14 @@ Documents are rows with an integer ``doc_id`` and a ``text``. Unless an operator
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.relational import derive, project
-from tallyhouse.operators.sizing import broadcast_if_small, spread
+from tallyhouse.operators.sizing import spread
 from tallyhouse.session import with_settings
-from tallyhouse.storage.scratch import materialize, materialize_counting
+from tallyhouse.storage.scratch import materialize, materialize_counting, scratch_folder, scratch_scope
 
 NO_ID = 2**63 - 1
 DOCUMENT_KEY = f"named_struct('id', coalesce(CAST(doc_id AS BIGINT), {NO_ID}L), 'print', xxhash64(text))"
@@ -51,6 +52,15 @@ def settle_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame
         return materialize_counting(rows, condition)
 
 
+def settle_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """``settle`` what ``steps`` return, and remove the tables that they wrote on the way."""
+    path = f"{scratch_folder(spark, 'result')}/rows"
+    with scratch_scope(), with_settings(spark, _STEP_SETTINGS):
+        rows = steps()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def spare_name() -> str:
     """A name for a working column that no caller's column has."""
     return f"_{uuid.uuid4().hex}"
@@ -61,4 +71,4 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     key = spare_name()
     findings = findings.withColumnRenamed("doc", key)
     keyed = derive(docs.drop(*findings.columns), **{key: DOCUMENT_KEY})
-    return keyed.join(broadcast_if_small(findings), key, "left").drop(key)
+    return keyed.join(findings, key, "left").drop(key)

@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.llm.batches import map_groups, map_rows
 from tallyhouse.llm.components import merge_components, with_smallest
-from tallyhouse.llm.corpus import NO_ID, attach, keyed_texts, settle, settle_counting
+from tallyhouse.llm.corpus import NO_ID, attach, keyed_texts, settle, settle_counting, settle_result
 from tallyhouse.llm.sketches import Sketcher, odd_bits, shingle_set
 from tallyhouse.operators.relational import aggregate, derive, project
-from tallyhouse.operators.sizing import broadcast_if_small
 
 _BLOCK_BYTES = 1_500_000
 
@@ -47,6 +46,17 @@ def find_near_duplicates(
     if not 0 < similarity <= 1 or shingle_words < 1:
         raise ValueError("similarity must lie in (0, 1], and a shingle needs at least one word")
     sketcher, least = Sketcher(shingle_words, bands, band_samples), Fraction(similarity).limit_denominator(10**6)
+    return attach(docs, settle_result(docs.sparkSession, partial(_groups, docs, sketcher, least, block_size)))
+
+
+def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """One row, unchanged, of each group of ``find_near_duplicates``. Of repeated rows, too, only one stays."""
+    found = find_near_duplicates(project(docs, "doc_id", "text", original="struct(*)"), **options).where("kept")
+    repeated = aggregate(found.where("n_rows > 1"), ["doc_id", "text"], original="min_by(original, to_json(original))")
+    return found.where("n_rows = 1").select("original.*").unionAll(repeated.select("original.*"))
+
+
+def _groups(docs: DataFrame, sketcher: Sketcher, least: Fraction, block_size: int) -> DataFrame:
     texts = project(keyed_texts(docs), "doc.*", text="binary(text)")
     described = settle(
         map_rows(
@@ -67,19 +77,12 @@ def find_near_duplicates(
     nodes = project(sets, "node", "set_print", doc="struct(id, print)", component="node")
     nodes = settle(united(nodes, derive(suspects, meeting="explode(blocks)", component="node", home="node")))
     states = settle(suspects.select("node", "home", "n_shingles", "sketch").join(nodes["node", "component"], "node"))
-    tiles = _open_tiles(seats, states, block_size)
-    calls = map_groups(tiles, ["tile"], partial(_call_meetings, sketcher, least), "node long, component long, meeting long")
+    tiles, call = _open_tiles(seats, states, block_size), partial(_call_meetings, sketcher, least)
+    calls = map_groups(tiles, ["tile"], call, "node long, component long, meeting long")
     calls, n_calls = settle_counting(calls.distinct())
     if n_calls:
-        nodes = united(nodes, suspects.join(broadcast_if_small(calls), "node"))
-    return attach(docs, settle(_verdicts(described, with_smallest(nodes, "doc"))))
-
-
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One row, unchanged, of each group of ``find_near_duplicates``. Of repeated rows, too, only one stays."""
-    found = find_near_duplicates(project(docs, "doc_id", "text", original="struct(*)"), **options).where("kept")
-    repeated = aggregate(found.where("n_rows > 1"), ["doc_id", "text"], original="min_by(original, to_json(original))")
-    return found.where("n_rows = 1").select("original.*").unionAll(repeated.select("original.*"))
+        nodes = united(nodes, suspects.join(calls, "node"))
+    return _verdicts(described, with_smallest(nodes, "doc"))
 
 
 def _distinct_sets(described: DataFrame) -> DataFrame:
@@ -94,7 +97,7 @@ def _shared_buckets(sets: DataFrame, block_size: int) -> DataFrame:
     seats = project(sets, "node", "n_bytes", bucket="explode(bands)")
     n_blocks = f"ceil(greatest(count(*) / {block_size}, sum(n_bytes) / {_BLOCK_BYTES}))"
     buckets = settle(aggregate(seats, ["bucket"], size="count(*)", n_blocks=n_blocks).where("size > 1"))
-    return seats.drop("n_bytes").join(broadcast_if_small(buckets), "bucket")
+    return seats.drop("n_bytes").join(buckets, "bucket")
 
 
 def _with_homes_and_texts(sets: DataFrame, seats: DataFrame, texts: DataFrame) -> DataFrame:
@@ -103,7 +106,7 @@ def _with_homes_and_texts(sets: DataFrame, seats: DataFrame, texts: DataFrame) -
     ranked = aggregate(placed, ["node"], best="sort_array(collect_list(struct(size, bucket, n_blocks, block)), false)")
     homes = project(ranked, "node", home="best[0].block", blocks="slice(best.block, 1, if(best[0].n_blocks > 1, 2, 1))")
     housed = settle(sets.select("node", "id", "print", "n_shingles", "sketch").join(homes, "node"))
-    return texts.join(broadcast_if_small(housed), ["id", "print"]).dropDuplicates(["node"])
+    return texts.join(housed, ["id", "print"]).dropDuplicates(["node"])
 
 
 def _open_tiles(seats: DataFrame, states: DataFrame, block_size: int) -> DataFrame:
@@ -112,7 +115,7 @@ def _open_tiles(seats: DataFrame, states: DataFrame, block_size: int) -> DataFra
     Strays, the nodes outside a bucket's largest component, fill its first blocks. Two blocks of the
     largest component need no tile, nor does a block with itself if it is in some other tile.
     """
-    seated = settle(seats.select("bucket", "node").join(broadcast_if_small(states["node", "component", "home"]), "node"))
+    seated = settle(seats.select("bucket", "node").join(states["node", "component", "home"], "node"))
     parties = aggregate(seated, ["bucket", "component"], size="count(*)", low="min(home)", high="max(home)")
     buckets = aggregate(
         parties,
@@ -122,9 +125,9 @@ def _open_tiles(seats: DataFrame, states: DataFrame, block_size: int) -> DataFra
         strays=f"ceil((sum(size) - max(size)) / {block_size})",
         others=f"ceil(max(size) / {block_size})",
     )
-    members = seated.join(broadcast_if_small(settle(buckets.where("is_open"))), "bucket")
+    members = seated.join(settle(buckets.where("is_open")), "bucket")
     placed = derive(
-        members.join(broadcast_if_small(states["node", "n_shingles", "sketch"]), "node"),
+        members.join(states["node", "n_shingles", "sketch"], "node"),
         block="if(component = largest, strays + pmod(xxhash64(node), others), pmod(xxhash64(node), strays))",
     )
     partners = "array_remove(sequence(0L, if(block < strays, strays + others, strays) - 1), block)"
