@@ -6,7 +6,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import cash, market, people, portfolio, trading, watching
+from tallyhouse.analytics import cash, market, people, portfolio, risk, trading, watching
 from tallyhouse.functions.people import MATCH_COLUMNS
 from tallyhouse.operators.relational import project
 from tallyhouse.plans import replay
@@ -107,6 +107,12 @@ def portfolio_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.value_positions(feeds["holding_history"], feeds["trades"], feeds["daily_market"])
 
 
+def portfolio_value_at_risk(spark: SparkSession, data_dir: str, tail_share: float = 0.01) -> DataFrame:
+    """What each account's open positions would lose on the worst hundredth of all past days."""
+    quotes = StagedFeeds(spark, data_dir)["daily_market"]
+    return risk.value_at_risk(portfolio_valuation(spark, data_dir), quotes, tail_share)
+
+
 def realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's short- and long-term gains per year."""
     feeds = StagedFeeds(spark, data_dir)

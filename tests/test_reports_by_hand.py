@@ -8,6 +8,7 @@ import pyarrow.parquet
 import pytest
 
 from tallyhouse.analytics import trading
+from tallyhouse.analytics.risk import value_at_risk
 from tallyhouse.catalog import QUERIES
 from tallyhouse.quality.constraints import check_constraints, check_unique_keys
 from tallyhouse.sources import newswire
@@ -74,7 +75,9 @@ def test_monthly_statements_take_half_cents_away_from_zero(report):
     april = [payment(1, "2022-04-16", "0.01"), payment(2, "2022-04-01", "-0.01"), payment(2, "2022-04-16", "0.01")]
     rows = report("account_monthly_statements", cash_transactions=[*april, payment(1, "2022-05-31", "-3.11")])
     amounts = ("opening_balance", "credits", "debits", "closing_balance", "average_balance")
-    assert values(rows, *(f"int({name} * 100)" for name in amounts), "overdrawn_days", by="account_id, month_start") == [
+    assert values(
+        rows, *(f"int({name} * 100)" for name in amounts), "overdrawn_days", by="account_id, month_start"
+    ) == [
         (0, 1, 0, 1, 1, 0),
         (1, 0, 311, -310, -9, 1),
         (0, 1, 1, 0, -1, 15),
@@ -111,7 +114,9 @@ def test_a_gain_is_long_term_only_after_365_days(report):
     trades = [trade(1, "2021-01-01", 10), trade(2, "2022-01-01 23:00", 12), trade(3, "2022-01-02", 15)]
     trades += [trade(4, "2021-03-01", 20), trade(5, "2021-04-01", 19)]
     changes = [holding(1, 1, 0, 10), holding(1, 2, 10, 7), holding(1, 3, 7, 0), holding(1, 3, 7, 0, seq_no=3)]
-    rows = report("realized_gains", trades=trades, holding_history=[*changes, holding(4, 5, -6, -2), holding(4, 5, -2, 2)])
+    rows = report(
+        "realized_gains", trades=trades, holding_history=[*changes, holding(4, 5, -6, -2), holding(4, 5, -2, 2)]
+    )
     assert values(rows, "tax_year", "disposals", "shares", "short_term_gain", "long_term_gain") == [
         (2021, 1, 4, 4, 0),
         (2022, 2, 10, 6, 35),
@@ -119,9 +124,19 @@ def test_a_gain_is_long_term_only_after_365_days(report):
 
 
 def test_positions_are_valued_at_the_last_close_above_zero(report):
-    trades = [trade(1, "2021-01-01", 10), trade(2, "2021-01-02", 20), trade(3, "2021-01-03"), trade(4, "2021-01-04", 3, 1, "B")]
+    trades = [
+        trade(1, "2021-01-01", 10),
+        trade(2, "2021-01-02", 20),
+        trade(3, "2021-01-03"),
+        trade(4, "2021-01-04", 3, 1, "B"),
+    ]
     changes = [holding(1, 1, 0, 9), holding(1, 9, 9, 5), holding(2, 2, 0, -1), holding(3, 3, 2, 0), holding(4, 4, 0, 2)]
-    quotes = [quote("A", "2022-01-02", 11), quote("A", "2022-01-02", 12), quote("A", "2022-01-03", 0), quote("A", "2022-01-01", 7)]
+    quotes = [
+        quote("A", "2022-01-02", 11),
+        quote("A", "2022-01-02", 12),
+        quote("A", "2022-01-03", 0),
+        quote("A", "2022-01-01", 7),
+    ]
     rows = report("portfolio_valuation", trades=trades, holding_history=changes, daily_market=quotes)
     assert values(rows, "symbol", "lots", "quantity", "cost", "price_date", "market_value", "unrealized_gain") == [
         ("A", 2, 4, 30, day("2022-01-02"), 48, 18),
@@ -129,6 +144,16 @@ def test_positions_are_valued_at_the_last_close_above_zero(report):
     ]
 
 
+def test_the_worst_days_of_long_and_short_positions(spark):
+    closes = {"A": (100, 50, 100, 75, 75), "B": (10, 20)}
+    quotes = [quote(symbol, f"2022-01-0{n}", close) for symbol in closes for n, close in enumerate(closes[symbol], 1)]
+    held = [(1, "A", D(100)), (1, "B", D(-10)), (2, "B", D(10)), (3, "C", D(5)), (4, "A", None)]
+    positions = frame(spark, "account_id bigint, symbol string, market_value decimal(28,2)", held)
+    risks = value_at_risk(positions, frame(spark, "daily_market", quotes), tail_share=0.3)
+    assert values(risks, *risks.columns) == [(1, 110, 25, 42.5), (2, 10, 0, 0), (3, 5, 0, 0)]
+    assert values(value_at_risk(positions, frame(spark, "daily_market", quotes[:1])), "value_at_risk") == [None] * 3
+
+
 def test_wealth_follows_the_current_owner_of_each_account(report):
     moved = {"feed": "Account", "batch_no": 2, "ca_id": 11, "c_id": 2, "st_id": "INAC"}
     watches = [watch(1, "A", "2022-01-01"), watch(1, "A", "2022-01-02"), watch(1, "B", "2022-01-01")]
@@ -137,13 +162,17 @@ def test_wealth_follows_the_current_owner_of_each_account(report):
         "customer_wealth_summary",
         customer_actions=[action("NEW", 1, 10, sent="C_TIER='3'"), action("ADDACCT", 1, 11), action("NEW", 2)],
         change_records=[moved],
-        cash_transactions=[payment(10, "2021-02-01", 5), payment(10, "2021-02-01", 5, seq_no=1), payment(11, "2021-02-01", -7)],
+        cash_transactions=[
+            payment(10, "2021-02-01", 5), payment(10, "2021-02-01", 5, seq_no=1), payment(11, "2021-02-01", -7)
+        ],
         trades=[trade(1, "2021-03-01", account=10)],
         holding_history=[holding(1, 1, 0, 3)],
         daily_market=[quote("A", "2022-01-01", 20)],
         watch_history=[*watches, watch(2, "A", "2022-01-04", batch_no=2)],
     )
-    assert values(rows, *rows.columns) == [(1, "ACTIVE", 3, 1, 1, 5, 60, 65, 1), (2, "ACTIVE", None, 1, 0, -7, 0, -7, 1)]
+    assert values(rows, *rows.columns) == [
+        (1, "ACTIVE", 3, 1, 1, 5, 60, 65, 1), (2, "ACTIVE", None, 1, 0, -7, 0, -7, 1)
+    ]
 
 
 def test_tied_brokers_share_a_rank_and_a_null_branch_is_one_branch(spark):
@@ -179,7 +208,9 @@ def test_subtotals_count_each_account_once(spark):
 
 
 def test_status_steps_follow_the_order_of_delivery(report):
-    events = [(1, "00:10", "PNDG"), (2, "00:10", "PNDG"), (3, "00:10", "PNDG"), (1, "00:09", "CMPT"), (2, "00:10", "CMPT")]
+    events = [
+        (1, "00:10", "PNDG"), (2, "00:10", "PNDG"), (3, "00:10", "PNDG"), (1, "00:09", "CMPT"), (2, "00:10", "CMPT")
+    ]
     history = [{"th_t_id": n, "th_dts": moment(f"2022-01-01 {at}"), "th_st_id": status} for n, at, status in events]
     trades = [trade(1, "2022-01-05"), trade(3, "2022-01-01 00:14", batch_no=2)]
     rows = report("trade_status_transitions", trade_history=history, trades=trades)
@@ -187,7 +218,9 @@ def test_status_steps_follow_the_order_of_delivery(report):
 
 
 def test_cash_is_on_time_for_three_days_and_late_for_thirty(report):
-    paid = ["2022-01-01", "2022-01-04", "2022-01-04 00:00:01", "2022-01-31", "2022-01-31 00:00:01", "2021-12-31 23:59:59"]
+    paid = [
+        "2022-01-01", "2022-01-04", "2022-01-04 00:00:01", "2022-01-31", "2022-01-31 00:00:01", "2021-12-31 23:59:59"
+    ]
     trades = [trade(n, "2022-01-01", account=n, t_qty=2, t_chrg=D(1)) for n in range(len(paid))]
     trades.append(trade(9, "2022-01-01", account=0, t_tt_id="TLS", t_qty=2, t_tax=D(1)))
     payments = [payment(account, at, -21) for account, at in enumerate(paid)]
@@ -228,13 +261,23 @@ def test_late_and_corrected_quotes_leave_drift_for_365_days(report):
     quotes = [quote("A", "2021-12-31", 5), quote("A", "2022-01-01", 5), quote("A", "2021-01-01", 9, batch_no=2)]
     quotes += [quote("B", "2022-01-01", 5, low=1), quote("B", "2022-01-01", 5, low=4, batch_no=3)]
     rows = report("incremental_rebuild_drift", daily_market=quotes)
-    assert values(rows, *rows.columns) == [("A", day("2021-12-31"), 1, 5, 9, 5, 5), ("B", day("2022-01-01"), 3, 5, 5, 1, 4)]
+    assert values(rows, *rows.columns) == [
+        ("A", day("2021-12-31"), 1, 5, 9, 5, 5), ("B", day("2022-01-01"), 3, 5, 5, 1, 4)
+    ]
 
 
 def test_a_lot_must_continue_from_its_last_quantity(report):
-    changes = [holding(1, 1, 0, 9), holding(1, 1, 0, 9, seq_no=1), holding(1, 2, 9, 5), holding(1, 3, 4, 0), holding(2, 4, 3, 0)]
+    changes = [
+        holding(1, 1, 0, 9),
+        holding(1, 1, 0, 9, seq_no=1),
+        holding(1, 2, 9, 5),
+        holding(1, 3, 4, 0),
+        holding(2, 4, 3, 0),
+    ]
     rows = report("holding_chain_check", holding_history=changes)
-    assert values(rows, "seq_no", "previous_seq_no", "expected_before", "stated_before") == [(4, 3, 5, 4), (5, None, 0, 3)]
+    assert values(
+        rows, "seq_no", "previous_seq_no", "expected_before", "stated_before"
+    ) == [(4, 3, 5, 4), (5, None, 0, 3)]
 
 
 def test_keys_repeat_only_within_a_batch(report):
@@ -277,14 +320,20 @@ def test_each_cause_of_a_missing_ratio(report):
     lines += [news("20211231", "FIN", company_ref=c, fi_year=y, fi_quarter="4", basic_eps=eps) for c, y, eps in filings]
     quotes = [quote(symbol, "2022-01-01", 5) for symbol in "ABCDF"] + [quote("E", "2022-01-01", 5, dm_close=None)]
     rows = report("no_earnings_alerts", finwire_lines=lines, daily_market=quotes)
-    assert values(rows, "cause", by="symbol") == ["no_security", "no_company", "no_filings", "zero_earnings", "no_price"]
+    assert values(rows, "cause", by="symbol") == [
+        "no_security", "no_company", "no_filings", "zero_earnings", "no_price"
+    ]
 
 
 def test_customer_and_account_totals(report):
     births = ("1922-01-27", "1922-01-28", "2022-01-28", "2022-01-29")
     actions = [action("NEW", 1, 1, sent=f"C_TIER='1' C_DOB='{dob}'") for dob in births]
-    actions += [action("NEW", 2), action("UPDCUST", 2), action("UPDCUST", 2, sent="C_TIER='4'"), action("CLOSEACCT", 1, 1)]
-    changes = [{"feed": feed, "batch_no": 2, "cdc_flag": "U", "st_id": "INAC", "c_tier": 3} for feed in ("Customer", "Account")]
+    actions += [
+        action("NEW", 2), action("UPDCUST", 2), action("UPDCUST", 2, sent="C_TIER='4'"), action("CLOSEACCT", 1, 1)
+    ]
+    changes = [
+        {"feed": feed, "batch_no": 2, "cdc_flag": "U", "st_id": "INAC", "c_tier": 3} for feed in ("Customer", "Account")
+    ]
     rows = report("audit_customer_account_counts", customer_actions=actions, change_records=changes)
     assert rows.count() == 3 * 9
     assert values(rows.where("total > 0"), "batch_no", "attribute", "total") == [
@@ -302,7 +351,9 @@ def test_customer_and_account_totals(report):
 def test_news_totals(report):
     lines = [*[news("20200101", "CMP")] * 3, news("20200230", "SEC"), news("20200230", "XYZ")]
     rows = report("audit_finwire_counts", finwire_lines=[*lines, news("20200101", "CMP", "FINWIRE2020Q2")])
-    assert values(rows, *rows.columns) == [("FINWIRE2020Q1", 5, 3, 1, 0, 1, 1, 2), ("FINWIRE2020Q2", 1, 1, 0, 0, 0, 0, 0)]
+    assert values(rows, *rows.columns) == [
+        ("FINWIRE2020Q1", 5, 3, 1, 0, 1, 1, 2), ("FINWIRE2020Q2", 1, 1, 0, 0, 0, 0, 0)
+    ]
 
 
 def test_feed_totals(report):
@@ -327,10 +378,16 @@ def test_feed_totals(report):
 
 
 def test_each_outcome_of_a_reconciliation(report):
-    declared = ["1,,WH_RECORDS,1", "1,,WH_RECORDS,1", "1,,WH_ACTIVE,5", "1,,WH_OTHER,7", "1,,WH_DUP,-1", "2,,WH_ACTIVE,"]
+    declared = [
+        "1,,WH_RECORDS,1", "1,,WH_RECORDS,1", "1,,WH_ACTIVE,5", "1,,WH_OTHER,7", "1,,WH_DUP,-1", "2,,WH_ACTIVE,"
+    ]
     lines = [{"file_name": "WatchHistory_audit.csv", "line": f"FactWatches,{line},"} for line in declared]
-    rows = report("audit_reconciliation", static_lines=STATIC_LINES + lines, watch_history=[watch(1, "A", "2022-01-01")] * 2)
-    assert values(rows.where("data_set = 'FactWatches' AND batch_no < 3"), "batch_no", "attribute", "difference", "outcome") == [
+    rows = report(
+        "audit_reconciliation", static_lines=STATIC_LINES + lines, watch_history=[watch(1, "A", "2022-01-01")] * 2
+    )
+    assert values(
+        rows.where("data_set = 'FactWatches' AND batch_no < 3"), "batch_no", "attribute", "difference", "outcome"
+    ) == [
         (1, "WH_ACTIVE", -3, "mismatch"),
         (1, "WH_OTHER", None, "not_counted"),
         (1, "WH_RECORDS", 0, "match"),
@@ -340,16 +397,22 @@ def test_each_outcome_of_a_reconciliation(report):
 
 
 def test_a_fact_is_early_only_before_the_first_versions_day(report):
-    payments = [payment(1, at, 1) for at in ("2021-01-02", "2021-01-04 23:59:59", "2021-01-05")] + [payment(2, "2020-01-01", 1)]
+    payments = [
+        payment(1, at, 1) for at in ("2021-01-02", "2021-01-04 23:59:59", "2021-01-05")
+    ] + [payment(2, "2020-01-01", 1)]
     actions = [action("NEW", 5, 1, "2021-01-09"), action("UPDACCT", 5, 1, "2021-01-05 12:00")]
     rows = report("early_arriving_facts", customer_actions=actions, cash_transactions=payments)
     assert values(rows, *rows.columns) == [("cash_transactions.ct_ca_id", "1", day("2021-01-05"), 2, day("2021-01-02"))]
 
 
 def test_a_record_is_due_in_the_first_batch_on_or_after_its_day(report):
-    dated = [("2022-01-28", 1), ("2022-01-29", 1), ("2022-01-29", 2), ("2022-01-28", 3), ("2022-02-28", 3), ("2022-03-01", 3)]
+    dated = [
+        ("2022-01-28", 1), ("2022-01-29", 1), ("2022-01-29", 2), ("2022-01-28", 3), ("2022-02-28", 3), ("2022-03-01", 3)
+    ]
     rows = report("late_delivery_report", cash_transactions=[payment(1, at, 1, batch_no=batch) for at, batch in dated])
-    assert values(rows, *rows.columns[1:]) == [(1, 2, 0, 1, None, 0), (2, 1, 0, 0, None, 0), (3, 3, 2, 0, day("2022-01-28"), 59)]
+    assert values(rows, *rows.columns[1:]) == [
+        (1, 2, 0, 1, None, 0), (2, 1, 0, 0, None, 0), (3, 3, 2, 0, day("2022-01-28"), 59)
+    ]
 
 
 def test_an_over_long_phone_a_blank_name_and_a_repeated_key_are_reported(spark):
