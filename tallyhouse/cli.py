@@ -6,13 +6,20 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
+
 from tallyhouse.catalog import QUERIES
 from tallyhouse.plans.batch_load import LoadOptions
+from tallyhouse.plans.erasure import departed_customers, erase_customers
 from tallyhouse.plans.intake import stage_extracts
 from tallyhouse.plans.loading import MissingBatch, load_batches, load_extracts
 from tallyhouse.plans.publishing import publish_warehouse
+from tallyhouse.plans.reload import reload_batch
+from tallyhouse.plans.repair import repair_failed_lookups
 from tallyhouse.plans.summary import summarize_tables
+from tallyhouse.quality.completeness import account_for_rows
 from tallyhouse.quality.constraints import ConstraintViolation
+from tallyhouse.quality.release import release_warehouse
 from tallyhouse.session import build_session
 from tallyhouse.sources.extracts import complete_batches
 from tallyhouse.sources.feeds import Dialect
@@ -28,6 +35,13 @@ def _dialect(arguments: argparse.Namespace) -> Dialect:
     return Dialect(quoted=not arguments.unquoted, numbered=arguments.numbered, escaped=arguments.escaped)
 
 
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(truncate=False)
+
+
 def _load(arguments: argparse.Namespace) -> None:
     """Load one folder of extract files; batch 1 is the history."""
     options = LoadOptions(strict=arguments.strict)
@@ -55,6 +69,42 @@ def _follow(arguments: argparse.Namespace) -> None:
         writer.trigger(processingTime="30 seconds").start().awaitTermination()
 
 
+def _reload(arguments: argparse.Namespace) -> None:
+    """Replace a loaded batch by a corrected folder, and load the later ones anew from the landing folder."""
+    warehouse, options = TableStore(build_session(), arguments.warehouse), LoadOptions(strict=arguments.strict)
+    folders = (arguments.folder, arguments.landing)
+    _deliver(reload_batch(warehouse, arguments.batch, *folders, options, dialect=_dialect(arguments)), arguments)
+
+
+def _repair(arguments: argparse.Namespace) -> None:
+    """Point the facts whose lookup failed at the member's first version, or at a placeholder."""
+    _deliver(repair_failed_lookups(TableStore(build_session(), arguments.warehouse)), arguments)
+
+
+def _erase(arguments: argparse.Namespace) -> None:
+    """Erase the personal data of customers, and list the folders with older copies for you to remove."""
+    warehouse = TableStore(build_session(), arguments.warehouse)
+    if arguments.departed:
+        customers = departed_customers(warehouse.snapshot())
+    else:
+        customers = warehouse.spark.read.csv(arguments.customers, "customer_id bigint", mode="FAILFAST")
+    print(*erase_customers(warehouse, customers).superseded, sep="\n")
+
+
+def _reconcile(arguments: argparse.Namespace) -> None:
+    """Account for every row of a folder of staged feeds in the warehouse; any that are lost come first."""
+    spark = build_session()
+    fates = account_for_rows(StagedFeeds(spark, arguments.data_dir), TableStore(spark, arguments.warehouse))
+    _deliver(fates.orderBy(fates.lost == 0, "source", "batch_no"), arguments)
+
+
+def _release(arguments: argparse.Namespace) -> None:
+    """Copy the rows that keep the declared rules to a new folder, and quarantine the others there."""
+    spark = build_session()
+    loaded = TableStore(spark, arguments.warehouse).snapshot()
+    _deliver(release_warehouse(loaded, TableStore(spark, arguments.release)), arguments)
+
+
 def _summary(arguments: argparse.Namespace) -> None:
     """Show the rows and control sums of every warehouse table."""
     warehouse = TableStore(build_session(), arguments.warehouse)
@@ -84,11 +134,7 @@ def _stage(arguments: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     """Run a query over a folder of staged Parquet feeds."""
-    result = QUERIES[arguments.name](build_session(), arguments.data_dir)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=False)
+    _deliver(QUERIES[arguments.name](build_session(), arguments.data_dir), arguments)
 
 
 def _queries(arguments: argparse.Namespace) -> None:
@@ -109,12 +155,14 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     load = command("load", _load, "folder", "warehouse")
-    load.add_argument("--batch", type=int, required=True, help="the folder's batch number")
+    reload = command("reload", _reload, "folder", "landing", "warehouse")
+    for single in (load, reload):
+        single.add_argument("--batch", type=int, required=True, help="the folder's batch number")
     follow = command("follow", _follow, "landing", "warehouse")
     follow.add_argument("--once", action="store_true", help="stop after the batches that have already arrived")
-    for loading in (load, follow, command("load-staged", _load_staged, "data_dir", "warehouse")):
+    for loading in (load, reload, follow, command("load-staged", _load_staged, "data_dir", "warehouse")):
         loading.add_argument("--strict", action="store_true", help="fail a batch that breaks a constraint")
-    for reading in (load, follow, command("stage", _stage, "landing", "data_dir")):
+    for reading in (load, reload, follow, command("stage", _stage, "landing", "data_dir")):
         reading.add_argument("--unquoted", action="store_true", help="take quotes in pipe-separated files as text")
         reading.add_argument("--numbered", action="store_true", help="first-batch lines start with a record number")
         reading.add_argument("--escaped", action="store_true", help="line breaks within text are percent-encoded")
@@ -126,7 +174,13 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="write Parquet to this new folder instead of showing the first rows")
+    repair = command("repair", _repair, "warehouse")
+    reconcile = command("reconcile", _reconcile, "data_dir", "warehouse")
+    for reporting in (query, reload, repair, reconcile, command("release", _release, "warehouse", "release")):
+        reporting.add_argument("--output", help="write Parquet to this new folder instead of showing the first rows")
+    whom = command("erase", _erase, "warehouse").add_mutually_exclusive_group(required=True)
+    whom.add_argument("--customers", metavar="FILE", help="a file with one customer id per line")
+    whom.add_argument("--departed", action="store_true", help="all whose current version is inactive")
     command("queries", _queries)
     return parser
 

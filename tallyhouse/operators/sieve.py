@@ -19,14 +19,15 @@ class Sieve:
     """A Bloom filter of the rows of ``keys``, held as a table of words (Putze, Sanders and Singler, 2007).
 
     That table has a fixed greatest size, so it can be broadcast however many keys there are. It keeps
-    every row whose expressions ``on`` equal a key, and more of the others the fuller it gets.
+    every row whose expressions ``on``, by default the columns of ``keys``, equal a key, and more of the
+    others the fuller it gets.
     """
 
     def __init__(self, keys: DataFrame, *on: str):
         word, bits = _place(keys.columns)
         placed = project(keys, _word=word, _bits=bits)
         self._words = materialize(aggregate(placed, ["_word"], _set_bits="bit_or(_bits)"))
-        self._on = on
+        self._on = on or keys.columns
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         word, bits = _place(self._on)

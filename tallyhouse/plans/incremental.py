@@ -118,7 +118,7 @@ class IncrementalLoad(BatchLoad):
 
 
 def _rows_among(warehouse: Snapshot, name: str, keys: DataFrame, *on: str) -> DataFrame:
-    """Sieve a table by the expressions ``on``, by default the columns of ``keys``. A small one is not worth it."""
+    """Read a table through a ``Sieve``, unless it is too small to be worth one."""
     if is_small(warehouse.read_with_replaced(name)):
         return warehouse.read(name)
-    return warehouse.read(name, Sieve(keys, *(on or keys.columns)))
+    return warehouse.read(name, Sieve(keys, *on))

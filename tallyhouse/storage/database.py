@@ -9,7 +9,6 @@ from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

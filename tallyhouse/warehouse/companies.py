@@ -24,7 +24,7 @@ from tallyhouse.sources.newswire import (
 _FILE_ORDER = ("file_name", "line_no")
 
 # A record can be used if it says when it was posted and, unless it is a filing, what it describes.
-_IS_USABLE = f"""CASE {RECORD_TYPE}
+IS_USABLE = f"""CASE {RECORD_TYPE}
     WHEN 'CMP' THEN {POSTED_AT} IS NOT NULL AND {field_values("CMP")["company_id"]} IS NOT NULL
     WHEN 'SEC' THEN {POSTED_AT} IS NOT NULL AND {field_values("SEC")["symbol"]} <> ''
     WHEN 'FIN' THEN {POSTED_AT} IS NOT NULL END"""
@@ -35,7 +35,7 @@ SECURITY_LINK = ("sk_security_id", "version AS security_version", "sk_company_id
 
 def usable_companies(lines: DataFrame) -> DataFrame:
     """The company records that say whose they are and when they were posted."""
-    return company_records(lines.where(_IS_USABLE))
+    return company_records(lines.where(IS_USABLE))
 
 
 def company_versions(lines: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def build_companies(lines: DataFrame, statuses: DataFrame, industries: DataFrame
 
 def security_changes(lines: DataFrame) -> DataFrame:
     """The usable security records, each effective on the day it was posted."""
-    return derive(security_records(lines.where(_IS_USABLE)), effective_date=day_of("posted_at"))
+    return derive(security_records(lines.where(IS_USABLE)), effective_date=day_of("posted_at"))
 
 
 def security_history(lines: DataFrame) -> DataFrame:
@@ -88,13 +88,13 @@ def build_securities(lines: DataFrame, companies: DataFrame, statuses: DataFrame
 
 def build_financials(lines: DataFrame, companies: DataFrame) -> DataFrame:
     """Every filing, restated ones included, tied to the company version of the day it was posted."""
-    filings = derive(financial_records(lines.where(_IS_USABLE)), posted_on=day_of("posted_at"))
+    filings = derive(financial_records(lines.where(IS_USABLE)), posted_on=day_of("posted_at"))
     return join_company(filings, companies, "posted_on")
 
 
 def unusable_records(lines: DataFrame) -> DataFrame:
     """The company, security and financial lines that the tables of this module leave out."""
-    return project(lines.where(f"NOT {_IS_USABLE}"), "file_name", "line_no", record="line")
+    return project(lines.where(f"NOT {IS_USABLE}"), "file_name", "line_no", record="line")
 
 
 def join_company(records: DataFrame, companies: DataFrame, day: str) -> DataFrame:

@@ -184,7 +184,8 @@ TABLES = {
             """seq_no bigint, customer_id bigint, customer_version int, symbol string, security_version int,
             placed_date_key bigint, removed_date_key bigint, batch_no int"""
         ),
-        {**_links("customer", "security"), **layout("placed_at timestamp_ntz, removed_at timestamp_ntz")},
+        _links("customer", "security")
+        | layout("placed_at timestamp_ntz, removed_at timestamp_ntz, removed_batch_no int, removed_seq_no bigint"),
         key=("batch_no", "seq_no"),
         upserted=True,
     ),

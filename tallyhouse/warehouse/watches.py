@@ -43,7 +43,8 @@ def _events_of(events: DataFrame, action: str) -> DataFrame:
 
 
 def _with_removals(watches: DataFrame, events: DataFrame) -> DataFrame:
-    cancels = derive(_events_of(events, "CNCL").drop("batch_no"), removed_at="placed_at")
+    removal = {"removed_at": "placed_at", "removed_batch_no": "batch_no", "removed_seq_no": "seq_no"}
+    cancels = derive(_events_of(events, "CNCL"), **removal).drop("batch_no")
     return asof_join(watches, cancels, WATCH_KEY, ["placed_at", "seq_no"], forward=True, allow_equal=False)
 
 

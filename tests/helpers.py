@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import io
 import os
+import shutil
 import time
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
@@ -21,6 +22,7 @@ from tallyhouse.operators.scan import HOT_KEY_SETTING
 from tallyhouse.operators.sizing import SMALL_INPUT_SETTING
 from tallyhouse.session import with_settings
 from tallyhouse.sources.staged import STAGED_TABLES
+from tallyhouse.storage.store import TableStore
 
 # Makes every input large and a key of a dozen rows hot, so that the paths for big data run.
 TINY_TASKS = {SMALL_INPUT_SETTING: "0", HOT_KEY_SETTING: "12"}
@@ -53,6 +55,10 @@ def backdate(path: str | os.PathLike, days: int) -> None:
     os.utime(path, (time.time() - days * 86_400,) * 2)
 
 
+def copy_of(warehouse: TableStore, folder: os.PathLike) -> TableStore:
+    return TableStore(warehouse.spark, shutil.copytree(warehouse.root, os.path.join(folder, "warehouse")))
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, with nothing abbreviated."""
     in_full = {"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "1000"}

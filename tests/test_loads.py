@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -14,9 +15,9 @@ from tallyhouse.plain_sql import plain_sql
 from tallyhouse.plans.batch_load import LoadOptions
 from tallyhouse.plans.loading import MissingBatch, load_batches, load_extracts
 from tallyhouse.plans.publishing import publish_warehouse
+from tallyhouse.plans.reload import reload_batch
 from tallyhouse.plans.summary import summarize_accounts, summarize_batches, summarize_tables
 from tallyhouse.quality.constraints import ConstraintViolation
-from tallyhouse.session import with_settings
 from tallyhouse.sources.extracts import ExtractFolder
 from tallyhouse.sources.staged import StagedFeeds
 from tallyhouse.storage.database import DatabaseTable, default_database_url
@@ -25,7 +26,7 @@ from tallyhouse.streaming.deliveries import catch_up
 from tallyhouse.streaming.landing import follow_landing_folder
 from tallyhouse.warehouse.tables import TABLES, published
 from tests.extract_files import deliver
-from tests.helpers import TINY_TASKS, assert_matches_sql, assert_same_rows, backdate, day, values
+from tests.helpers import assert_matches_sql, assert_same_rows, backdate, copy_of, day, values
 
 UPSERTED = {
     "dim_customer": "inc_customer_merge",
@@ -42,15 +43,6 @@ APPENDED = {
 }
 
 
-@pytest.fixture(scope="module")
-def awkward(spark, awkward_dir, tmp_path_factory) -> TableStore:
-    """All batches of the awkward feeds, loaded with hot keys split."""
-    warehouse = TableStore(spark, str(tmp_path_factory.mktemp("awkward-warehouse")))
-    with with_settings(spark, TINY_TASKS):
-        assert load_batches(warehouse, StagedFeeds(spark, awkward_dir).batches()) == [1, 2, 3, 4]
-    return warehouse
-
-
 @pytest.mark.parametrize(
     "table", [name for name in TABLES if name.startswith(("dim_", "fact_", "financial", "prospect"))]
 )
@@ -119,15 +111,11 @@ def history(spark, tmp_path_factory) -> TableStore:
     return TableStore(spark, str(root / "warehouse"))
 
 
-def _copy(warehouse: TableStore, folder) -> TableStore:
-    return TableStore(warehouse.spark, str(shutil.copytree(warehouse.root, folder / "warehouse")))
-
-
 @pytest.fixture(scope="module")
 def updated(spark, history, tmp_path_factory) -> TableStore:
     """The same after an undisturbed second batch."""
     root = tmp_path_factory.mktemp("updated")
-    warehouse = _copy(history, root)
+    warehouse = copy_of(history, root)
     assert load_extracts(spark, deliver(root, 2), warehouse.root, 2)
     return warehouse
 
@@ -210,7 +198,7 @@ def test_an_interrupted_batch_is_not_loaded_and_can_be_run_again(spark, history,
         if step == "fact_cash_balances":
             raise ConnectionError
 
-    warehouse, folder = _copy(history, tmp_path), deliver(tmp_path, 2)
+    warehouse, folder = copy_of(history, tmp_path), deliver(tmp_path, 2)
     with pytest.raises(ConnectionError):
         load_extracts(spark, folder, warehouse.root, 2, LoadOptions(on_written=crash))
     assert warehouse.snapshot().tables() == history.snapshot().tables()
@@ -219,14 +207,14 @@ def test_an_interrupted_batch_is_not_loaded_and_can_be_run_again(spark, history,
 
 
 def test_strict_mode_commits_no_batch_with_violations(spark, history, tmp_path):
-    warehouse = _copy(history, tmp_path)
+    warehouse = copy_of(history, tmp_path)
     with pytest.raises(ConstraintViolation, match=r"dim_customer.city \(not_null\)"):
         load_extracts(spark, deliver(tmp_path, 2), warehouse.root, 2, LoadOptions(strict=True))
     assert warehouse.last_version() == 1
 
 
 def test_a_batch_needs_its_predecessor_and_all_its_files(spark, history, tmp_path):
-    warehouse = _copy(history, tmp_path)
+    warehouse = copy_of(history, tmp_path)
     with pytest.raises(MissingBatch):
         load_extracts(spark, deliver(tmp_path, 3), warehouse.root, 3)
     with pytest.raises(FileNotFoundError):
@@ -235,7 +223,7 @@ def test_a_batch_needs_its_predecessor_and_all_its_files(spark, history, tmp_pat
 
 
 def test_a_batch_that_lands_early_waits_for_the_gap_to_close(history, updated, tmp_path):
-    warehouse, landing = _copy(history, tmp_path), tmp_path / "landing"
+    warehouse, landing = copy_of(history, tmp_path), tmp_path / "landing"
     for arrival, loaded in ((3, 1), (2, 3), (None, 3)):
         if arrival:
             deliver(landing, arrival)
@@ -247,8 +235,8 @@ def test_a_batch_that_lands_early_waits_for_the_gap_to_close(history, updated, t
 
 
 def test_a_running_job_notices_a_batch_whose_files_are_old(history, tmp_path):
-    warehouse, landing = _copy(history, tmp_path), tmp_path / "landing"
-    deliver(landing, 4)
+    warehouse, landing = copy_of(history, tmp_path), tmp_path / "landing"
+    deliver(landing, 3)
     job = follow_landing_folder(str(landing), warehouse).start()
     try:
         job.processAllAvailable()
@@ -258,7 +246,27 @@ def test_a_running_job_notices_a_batch_whose_files_are_old(history, tmp_path):
         job.processAllAvailable()
     finally:
         job.stop()
-    assert warehouse.last_version() == 2
+    assert warehouse.last_version() == 3
+
+
+def test_a_corrected_batch_is_carried_through_the_later_ones(spark, updated, tmp_path):
+    warehouse, landing = copy_of(updated, tmp_path), tmp_path / "landing"
+    Path(deliver(landing, 3), "CashTransaction.txt").write_text("I|1|10|2017-07-09 10:00:00|10.00|x\n")
+    load_extracts(spark, str(landing / "Batch3"), warehouse.root, 3)
+    replacement = deliver(tmp_path, 2)
+    Path(replacement, "CashTransaction.txt").write_text("I|1|10|2017-07-08 10:00:00|2.00|x\n")
+    Path(replacement, "Account.txt").write_text("")
+    with pytest.raises(MissingBatch):
+        reload_batch(warehouse, 2, replacement, str(tmp_path / "nowhere"))
+
+    report = reload_batch(warehouse, 2, replacement, str(landing)).where("withdrawn_rows + added_rows > 0")
+    assert values(report, "table_name", "row_count", "withdrawn_rows", "added_rows") == [
+        ("dim_account", 2, 1, 0),
+        ("fact_cash_balances", 5, 2, 2),
+    ]
+    assert values(warehouse.read("fact_cash_balances"), "cash", by="balance_date") == [100, 70, 5, 7, 17]
+    assert [warehouse.after_batch(number).version for number in (1, 2, 3)] == [1, 4, 5]
+    assert not load_extracts(spark, str(landing / "Batch3"), warehouse.root, 3)
 
 
 def test_staged_extracts_load_like_the_files(spark, updated, tmp_path):

@@ -71,9 +71,15 @@ def test_replacements_are_resolved_by_one_join_after_the_sieve(spark, tmp_path):
 
 
 def test_an_old_quote_reaches_back_only_for_its_own_symbol(spark):
-    quotes = [{"dm_date": day(date), "dm_s_symb": symbol} for date, symbol in (("2017-06-01", "A"), ("2022-06-01", "B"))]
-    days = spark.range(3000).selectExpr("DATE'2015-01-01' + int(id) AS quote_date", "explode(array('A', 'B', 'C')) AS symbol")
-    kept = values(Sieve(months_needed(frame(spark, "daily_market", quotes)), *SYMBOL_MONTH)(days), "symbol", "quote_date")
+    quotes = [
+        {"dm_date": day(date), "dm_s_symb": symbol} for date, symbol in (("2017-06-01", "A"), ("2022-06-01", "B"))
+    ]
+    days = spark.range(3000).selectExpr(
+        "DATE'2015-01-01' + int(id) AS quote_date", "explode(array('A', 'B', 'C')) AS symbol"
+    )
+    kept = values(
+        Sieve(months_needed(frame(spark, "daily_market", quotes)), *SYMBOL_MONTH)(days), "symbol", "quote_date"
+    )
     for quote in quotes:
         ages = {(quote["dm_date"] - date).days for symbol, date in kept if symbol == quote["dm_s_symb"]}
         assert set(range(365)) <= ages <= set(range(-30, 420))
