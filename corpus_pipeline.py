@@ -25,7 +25,7 @@ from tallyhouse.session import build_session
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages and drop the documents that are in none: also null texts and those without a letter."""
+    """Learn the labelled languages and drop the texts that are in none of them, have no letter or are null."""
     return keep_identified(docs, learn_languages(docs))
 
 
