@@ -90,7 +90,8 @@ def _graphs(nodes: DataFrame, shard_size: int) -> DataFrame:
         project(dealt, *carried, draw="fingerprint.low"),
         ["family", "shard"],
         build,
-        "family long, shard long, n_shards long, node long, copies long, vector array<double>, slot int, edges array<int>",
+        """family long, shard long, n_shards long, node long, copies long, vector array<double>,
+        slot int, edges array<int>""",
     )
 
 
@@ -143,7 +144,9 @@ def _audited_beam(
     turned = _turned(graph.vectors[random.integers(len(graph.vectors), size=BLOCK)], min_cosine, random)
     samples = [(vectors[real], real), (turned, np.full(BLOCK, -1))]
     others = np.arange(len(graph.vectors))
-    truths = [((asked @ graph.vectors.T >= min_cosine) & (others != own[:, None])).sum(axis=1) for asked, own in samples]
+    truths = [
+        ((asked @ graph.vectors.T >= min_cosine) & (others != own[:, None])).sum(axis=1) for asked, own in samples
+    ]
 
     def recall_at(beam: int) -> float:
         counts = (graph.within(asked, own, min_cosine, beam)[1].sum(axis=1) for asked, own in samples)

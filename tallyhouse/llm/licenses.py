@@ -102,7 +102,9 @@ def _verified(places: DataFrame, min_score: float) -> DataFrame:
         shared="size(array_intersect(found, expected))",
         total="size(array_distinct(found)) + size(array_distinct(expected))",
     )
-    scored = derive(counted, score="CASE WHEN passage = words THEN 1D WHEN NOT exact THEN try_divide(2 * shared, total) END")
+    scored = derive(
+        counted, score="CASE WHEN passage = words THEN 1D WHEN NOT exact THEN try_divide(2 * shared, total) END"
+    )
     passed = scored.where(f"score >= {min_score}")
     return project(passed, "doc", "start", "stop", "template", "label", "exact", "score", weight="score * shared")
 
@@ -113,5 +115,7 @@ def _without_rivals(places: DataFrame) -> DataFrame:
     reach = f"max(if(exact, NULL, stop)) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     marked = derive(places, opens=f"int(NOT exact AND coalesce((start + stop) / 2 >= {reach}, true))")
     grouped = derive(marked, contest=f"sum(opens) OVER ({in_order})")
-    ranked = derive(grouped, place="row_number() OVER (PARTITION BY doc, contest, exact ORDER BY weight DESC, template)")
+    ranked = derive(
+        grouped, place="row_number() OVER (PARTITION BY doc, contest, exact ORDER BY weight DESC, template)"
+    )
     return ranked.where("exact OR place = 1")

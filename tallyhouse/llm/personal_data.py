@@ -106,10 +106,11 @@ def find_personal_data(
         ]
     )
     names = ", ".join(f"'{kind.name}'" for kind in kinds)
+    span = "struct(start, stop, kind, is_seed, confidence)"
     spans = aggregate(
         derive(found, kind=f"array({names})[kind_no]", is_seed="seed_kind IS NOT NULL"),
         ["doc"],
-        personal_data="sort_array(collect_set(struct(kind_no, struct(start, stop, kind, is_seed, confidence) span))).span",
+        personal_data=f"sort_array(collect_set(struct(kind_no, {span} AS span))).span",
     )
     return derive(attach(docs, settle(spans)), personal_data="coalesce(personal_data, array())")
 

@@ -24,7 +24,9 @@ def brute_force(texts, items, size=10):
             windows[tuple(words[start : start + size])].add(item_id)
     lengths = {len(window) for window in windows}
     for words in map(plain_words, texts):
-        spans = [(at, at + n) for n in lengths for at in range(len(words) - n + 1) if tuple(words[at : at + n]) in windows]
+        spans = [
+            (at, at + n) for n in lengths for at in range(len(words) - n + 1) if tuple(words[at : at + n]) in windows
+        ]
         found = {item for start, stop in spans for item in windows[tuple(words[start:stop])]}
         yield len(words), len({place for span in spans for place in range(*span)}), sorted(found)
 

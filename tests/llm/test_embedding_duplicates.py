@@ -53,7 +53,9 @@ def test_odd_vectors_link_with_nothing(spark):
     rows += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0], 2)]
     linked = [(30, [1e-200, 1e-200], 1), (31, [1e200, 1e200], 1), (31, [1e200, 1e200], 1), (None, [1.0, 1.1], 1)]
     table = spark.createDataFrame(rows + linked, COLUMNS).selectExpr("*", "'mine' AS node", "'mine' AS kept")
-    found = [(row.vec_id, row.n_links, row.component_id, row.kept) for row in find_embedding_duplicates(table).collect()]
+    found = [
+        (row.vec_id, row.n_links, row.component_id, row.kept) for row in find_embedding_duplicates(table).collect()
+    ]
     expected = [(row[0], 0, row[0], True) for row in rows] + [(row[0], 3, 30, row[0] == 30) for row in linked]
     assert sorted(found, key=str) == sorted(expected, key=str)
     assert find_embedding_duplicates(table.limit(0)).isEmpty()

@@ -75,7 +75,9 @@ def test_a_medley_is_rejected_and_its_parts_are_labelled(spark, model, samples):
 
 
 def test_learning_from_one_language_or_none(spark):
-    docs = frame(spark, "doc_id bigint, text string, lang string", [(1, "abc", "en"), (2, "def", None), (3, None, "fr")])
+    docs = frame(
+        spark, "doc_id bigint, text string, lang string", [(1, "abc", "en"), (2, "def", None), (3, None, "fr")]
+    )
     assert values(identify_languages(docs, learn_languages(docs)), "lang_pred") == ["en", "en", "und"]
     untaught = learn_languages(docs.where("doc_id > 1"))
     assert values(identify_languages(docs, untaught), "lang_pred", "score") == [("und", 0)] * 3

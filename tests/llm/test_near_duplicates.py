@@ -57,7 +57,9 @@ def test_odd_sketches_estimate_high_similarities_closely():
     sketcher, counts = Sketcher(1, 40, 6), {}
     for shared in (100, 160, 190):
         pairs = ([f"{trial}x{n}" for n in range(200)] for trial in range(200))
-        sketches = ([sketcher.describe(" ".join(own).encode())[3] for own in (words, words[:shared])] for words in pairs)
+        sketches = (
+            [sketcher.describe(" ".join(own).encode())[3] for own in (words, words[:shared])] for words in pairs
+        )
         counts[shared / 200] = np.array([odd_bits(pair)[0, 1] for pair in sketches])
     for similarity in (0.8, 0.95):
         estimates = 1 + sketcher.bits / (4 * sketcher.samples) * np.log(1 - 2 * counts[similarity] / sketcher.bits)

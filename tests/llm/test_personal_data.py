@@ -49,7 +49,9 @@ def test_seeds_match_plain_regular_expressions(spark, tmp_path):
 
 
 def test_long_runs_and_many_matches_take_linear_time(spark):
-    texts = ["7" * 300_000, "a" * 300_000 + " @", "a@b" + ".c" * 100_000, "10.0.0.1 and " * 20_000, "x-" * 100_000 + "1"]
+    texts = [
+        "7" * 300_000, "a" * 300_000 + " @", "a@b" + ".c" * 100_000, "10.0.0.1 and " * 20_000, "x-" * 100_000 + "1"
+    ]
     found = in_order(find_personal_data(documents(spark, texts)))
     assert [len(row.personal_data) for row in found] == [0, 0, 1, 20_000, 0]
 
@@ -59,7 +61,9 @@ def test_trusted_contexts_reveal_identifiers_that_no_rule_knows(spark, tiny_task
     texts += [f"Write to person{n}@example.org" for n in range(8)]
     texts += [f"Request from 192.0.2.{n}" for n in range(8)]
     texts += [f"Your order is 555-020-00{n:02}" for n in range(8)]
-    texts += ["Please call me on (555) 010-4242.", "Write to kim [at] example [dot] org", "Request from 2001:db8::ff00:42"]
+    texts += [
+        "Please call me on (555) 010-4242.", "Write to kim [at] example [dot] org", "Request from 2001:db8::ff00:42"
+    ]
     texts += ["Please call me on version2"]
     assert discovered(find_personal_data(documents(spark, texts))) == {
         ("phone", "(555) 010-4242"),

@@ -79,7 +79,9 @@ def test_groups_list_all_occurrences_and_cover_all_repeats(spark, anchor_size):
 def test_a_long_passage_is_one_maximal_repeat(spark):
     passage = prose(2, 300)
     groups = repeat_groups(documents(spark, [f"1{passage}1", f"22{passage}2", passage]))
-    assert values(groups, "doc_id", "start", "length") == [(0, 1, len(passage)), (1, 2, len(passage)), (2, 0, len(passage))]
+    assert values(groups, "doc_id", "start", "length") == [
+        (0, 1, len(passage)), (1, 2, len(passage)), (2, 0, len(passage))
+    ]
 
 
 def test_report_matches_brute_force(spark, sample_dir):

@@ -29,7 +29,9 @@ def library():
 def test_ids_are_the_librarys_on_any_run_of_pieces(spark, tiny_tasks, vocabulary, library, common_words):
     rng, pieces = random.Random(common_words), list(vocabulary.pieces)
     texts = ["".join(rng.choices(pieces[:most], k=40)) for most in (300, 3000, len(pieces)) for _ in range(150)]
-    texts += ["".join(rng.choices(letters, k=60)) for letters in (" a", "-=*", "./ ", "aelo", "0\r;)") for _ in range(30)]
+    texts += [
+        "".join(rng.choices(letters, k=60)) for letters in (" a", "-=*", "./ ", "aelo", "0\r;)") for _ in range(30)
+    ]
     texts += [f"a{letter * count}the" for letter in " .-_=*a" for count in range(70)]
     texts += ["", None, " ", "\n\t\0", "<s> <0x41> </s>", "𝔘𝔫𝔦 😀 é́ \ufeff"]
     rows = in_order(tokenize(documents(spark, texts), vocabulary, common_words=common_words))
@@ -49,11 +51,15 @@ def test_a_unigram_model_gets_the_best_of_all_segmentations(spark):
     model = Vocabulary({piece: (256 + n, score) for n, (piece, score) in enumerate(scores.items())}, 0, False, False)
 
     def best(word):
-        return max((scores[word[:n]] + best(word[n:]) for n in range(1, len(word) + 1) if word[:n] in scores), default=0)
+        return max(
+            (scores[word[:n]] + best(word[n:]) for n in range(1, len(word) + 1) if word[:n] in scores), default=0
+        )
 
     texts = ["".join(rng.choices("abc", k=rng.randrange(1, 13))) for _ in range(100)]
     *rows, unknown = in_order(tokenize(documents(spark, [*texts, "é"]), model))
-    assert [sum(list(scores.values())[number - 256] for number in row.token_ids) for row in rows] == list(map(best, texts))
+    assert [
+        sum(list(scores.values())[number - 256] for number in row.token_ids) for row in rows
+    ] == list(map(best, texts))
     assert all(row.round_trip for row in rows) and unknown.token_ids == [0xC3, 0xA9]
 
 

@@ -38,7 +38,9 @@ def test_the_longest_fitting_rule_decides(spark):
 
 
 def test_hosts_are_judged_by_their_own_pages_and_by_their_domain(spark, tiny_tasks):
-    labelled = [(f"h{n}.spam.co.uk", 19, 20) for n in range(8)] + [(f"h{n}.fine{n % 5}.co.uk", 1, 20) for n in range(40)]
+    labelled = [(f"h{n}.spam.co.uk", 19, 20) for n in range(8)] + [
+        (f"h{n}.fine{n % 5}.co.uk", 1, 20) for n in range(40)
+    ]
     labelled += [("unlucky.fine0.co.uk", 2, 2), ("hacked.fine1.co.uk", 190, 200)]
     cases = {
         "http://new.spam.co.uk/": "block",
