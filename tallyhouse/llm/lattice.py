@@ -8,45 +8,86 @@ fold finds that path by refusing the blocked transitions.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.llm.spans import let
 from tallyhouse.llm.vocabulary import Vocabulary
 from tallyhouse.operators.relational import aggregate, derive, project
 
-# Whether an edge ``c`` across the start of ``e`` is merged while both its halves still stand as symbols.
-# A single character is tried last, when it is the only way left, and needs no test.
-_BLOCKED = """e.start > 0 AND e.stop - e.start > 1 AND exists(edges, c -> c.stop > e.start AND c.start < e.start
-    AND c.rank <= coalesce(get(e.heads, c.stop - e.start - 1), -1)
-    AND c.rank < coalesce(get(best[e.start].tails, e.start - c.start - 1), -1))"""
+
+class _Scoring(NamedTuple):
+    """How an edge ``e`` extends ``best``, which holds the last edge of the best path to each place so far."""
+
+    shortest: int  # edges have at least so many characters; a place that none reaches ends a single character
+    columns: tuple[str, ...]  # of the piece table
+    loses: str
+    extended: str
+
+
+_TOTAL = "coalesce(get(best, e.start).score, 0) + e.score"
+_BY_EDGES = _Scoring(
+    shortest=1,
+    columns=("score",),
+    loses=f"size(best) > e.stop AND {_TOTAL} <= best[e.stop].score",
+    extended=f"array_insert(slice(best, 1, e.stop), e.stop + 1, struct(e.stop, e.start, e.id, {_TOTAL} AS score))",
+)
+
+# An edge ``c`` across the start of ``e`` blocks it if it is merged while both its halves still stand as symbols.
+# Exactly one way leads to each place, so a single character needs neither an edge nor a test.
+_BY_TRANSITIONS = _Scoring(
+    shortest=2,
+    columns=("rank", "heads", "tails"),
+    loses="""size(best) > e.stop OR e.start > 0
+        AND exists(ordered, c -> c.start < e.start AND c.stop > e.start AND c.stop <= e.stop
+            AND c.rank <= e.heads[c.stop - e.start - 1]
+            AND if(get(best, e.start).rank IS NULL, c.start = e.start - 1,
+                   c.start >= best[e.start].start AND c.rank < best[e.start].tails[e.start - c.start - 1]))""",
+    extended="array_insert(best, e.stop + 1, e)",
+)
 
 
 def spell_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``ids`` of each distinct, non-empty ``word``. Rows that are partitioned by word are not shuffled."""
+    scoring = _BY_TRANSITIONS if vocabulary.by_merges else _BY_EDGES
     pieces = words.sparkSession.createDataFrame(vocabulary.piece_table())
-    longest = max(map(len, vocabulary.pieces))
+    first, last = (f"greatest(stop - {size}, 0)" for size in (max(map(len, vocabulary.pieces)), scoring.shortest))
     stops = project(words, "*", stop="explode(sequence(1, length(word)))")
-    spans = project(stops, "*", start=f"explode(sequence(greatest(stop - {longest}, 0), stop - 1))")
+    spans = project(stops, "*", start=f"explode(sequence({first}, {last}))")
     substrings = derive(spans, piece="substring(word, start + 1, stop - start)")
 
-    # A character without a piece is an edge too. Its id is its place, negated, until it is spelled in bytes.
-    edges = substrings.join(pieces.hint("broadcast"), "piece", "left").where("id IS NOT NULL OR stop - start = 1")
-    unknown = 0 if vocabulary.by_merges else min(score for _, score in vocabulary.pieces.values()) - 10
-    edge = f"struct(stop, start, coalesce(id, -stop) AS id, coalesce(score, float({unknown})) AS score, rank, heads, tails)"
-    lattices = aggregate(edges, words.columns, edges=f"sort_array(collect_list({edge}))")
+    # A character without a piece is an edge too, with a worse score than any piece has.
+    edges = derive(
+        substrings.join(pieces.hint("broadcast"), "piece", "left").where("id IS NOT NULL OR stop - start = 1"),
+        score=f"coalesce(double(score), {min(score for _, score in vocabulary.pieces.values()) - 10}D)",
+    )
+    fields = ["stop", "start", "id", *scoring.columns]
+    lattices = aggregate(edges, words.columns, edges=f"collect_list(struct({', '.join(fields)}))")
 
+    characters = json.dumps({piece: [number] for piece, (number, _) in vocabulary.pieces.items() if len(piece) == 1})
+    lattices = lattices.withColumn("characters", F.from_json(F.lit(characters), "map<string, array<int>>"))
     hex_bytes = "regexp_extract_all(hex(substring(word, -id, 1)), '..', 0)"
     in_bytes = f"transform({hex_bytes}, byte -> {vocabulary.first_byte_id} + int(conv(byte, 16, 10)))"
-    ids = f"flatten(transform({_best_path(vocabulary.by_merges)}, id -> if(id >= 0, array(id), {in_bytes})))"
-    return project(lattices, *words.columns, ids=ids)
-
-
-def _best_path(by_merges: bool) -> str:
-    """Fold the ``edges``, ordered by their stop, into ``best``: the best path to each place so far."""
-    origin = "CAST(array(struct(0, array(), array())) AS ARRAY<STRUCT<total DOUBLE, ids ARRAY<INT>, tails ARRAY<INT>>>)"
-    total = "best[e.start].total + e.score"
-    path = f"struct({total} AS total, concat(best[e.start].ids, array(e.id)) AS ids, e.tails AS tails)"
-    step = f"""CASE
-        WHEN size(best) > e.stop AND {total} <= best[e.stop].total THEN best
-        WHEN {_BLOCKED if by_merges else "false"} THEN best
-        ELSE concat(slice(best, 1, e.stop), array({path})) END"""
-    return f"aggregate(edges, {origin}, (best, e) -> {step}, best -> element_at(best, -1).ids)"
+    spelled = f"if(id >= 0, array(id), coalesce(try_element_at(characters, substring(word, -id, 1)), {in_bytes}))"
+    return project(lattices, *words.columns, ids=f"flatten(transform({_best_path(scoring, fields)}, id -> {spelled}))")
+
+
+def _best_path(scoring: _Scoring, fields: Sequence[str]) -> str:
+    """Fold the ``edges`` in the order of their stops, then follow the winners back from the end.
+
+    The result is their ids. A single character without one stands as its place, negated.
+    """
+    step_back = """struct(coalesce(get(winners, place).start, place - 1) AS place,
+        concat(array(coalesce(get(winners, place).id, -place)), trail.ids) AS ids)"""
+    end = "struct(length(word) AS place, CAST(array() AS ARRAY<INT>) AS ids)"
+    follow = f"(trail, place) -> if(place = trail.place, {step_back}, trail)"
+    return let(
+        f"aggregate(sequence(length(word), 1), {end}, {follow}).ids",
+        # Collected structs are packed, and the fold reads each field many times: building them anew unpacks them once.
+        ordered=f"sort_array(transform(edges, e -> struct({', '.join(f'e.{field}' for field in fields)})))",
+        winners=f"aggregate(ordered, slice(ordered, 1, 0), (best, e) -> if({scoring.loses}, best, {scoring.extended}))",
+    )

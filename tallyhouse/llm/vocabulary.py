@@ -52,11 +52,12 @@ class Vocabulary(NamedTuple):
     def piece_table(self) -> pa.Table:
         """The edges that a lattice can have.
 
-        For a BPE model all scores are 0 and ``rank`` is the turn of the piece's merge. ``heads[n - 1]``
-        tells until which rank the piece's first ``n`` characters stand as one symbol while it is put
-        together, or -1 if they never do; ``tails`` tells the same of its last characters.
+        Those of a unigram model have a ``score``, and the merged pieces of a BPE model a ``rank``: the
+        turn of their merge. ``heads[n - 1]`` tells until which rank the piece's first ``n`` characters
+        stand as one symbol while it is put together, or -1 if they never do; ``tails`` tells the same
+        of its last characters.
         """
-        plain = ((piece, number, score, 0, [], []) for piece, (number, score) in self.pieces.items())
+        plain = ((piece, number, score, None, None, None) for piece, (number, score) in self.pieces.items())
         rows = self._merged_pieces() if self.by_merges else plain
         return pa.table([list(column) for column in zip(*rows)], schema=_PIECE_COLUMNS)
 
@@ -79,8 +80,10 @@ class Vocabulary(NamedTuple):
         turns = {score: turn for turn, score in enumerate(scores)}
         ranks = {piece: turns[score] for piece, (_, score) in self.pieces.items()}
         for piece, (number, _) in self.pieces.items():
-            if ends := _assembly(piece, ranks):
-                yield piece, number, 0.0, ranks[piece], *ends
+            if len(piece) == 1:
+                yield piece, number, None, None, None, None
+            elif ends := _assembly(piece, ranks):
+                yield piece, number, None, ranks[piece], *ends
 
 
 def _assembly(piece: str, ranks: Mapping[str, int]) -> tuple[list[int], list[int]] | None:
