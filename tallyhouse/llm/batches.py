@@ -45,10 +45,15 @@ def map_groups(
 
 
 def portions(texts: pa.Array, size: int) -> Iterator[slice]:
-    """Consecutive slices of the texts, each with about ``size`` bytes or a single longer text; at least one."""
+    """Consecutive slices of the texts, each with about ``size`` bytes or a single longer text; at least one.
+
+    Between slices Arrow hands its spare memory back, which it would otherwise keep for the worker's life.
+    """
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
     cuts = np.flatnonzero(np.diff(ends // size)) + 1
-    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
+    for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(start, stop)
+        pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -2,17 +2,20 @@
 
 Texts are cut into words wherever no piece can span the cut, and each distinct word of the corpus is
 spelled once, by ``llm.lattice``. The spellings of the commonest words, a bounded number, go to every
-task. The others reach their documents through a join, in which no word is hot.
+task. The others reach their documents through a join, in which no word is hot. A document enters that
+join as a compressed outline: for each of its words, the row among the common ones, or a blank.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
+from collections.abc import Iterator
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,28 +73,40 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = 500_000)
     context = docs.sparkSession.sparkContext
     tasks = max(context.defaultParallelism, sum(tier.characters for tier in tiers) // _LATTICE_CHARACTERS_PER_TASK)
     spelled = settle(spell_words(counted.repartition(tasks, "word"), vocabulary))
-    common = context.broadcast(spelled.where(is_common).select("word", "ids").toArrow().combine_chunks())
-    rare = spare_name()
+    commonest_first = [("tier", "descending"), ("word", "ascending")]
+    common = context.broadcast(spelled.where(is_common).toArrow().sort_by(commonest_first).combine_chunks())
+    outline, rare = spare_name(), spare_name()
     rare_spellings = _rare_spellings(texts, splitter, common, spelled.where(f"NOT {is_common}")).toDF("doc", rare)
 
+    @F.arrow_udf("binary")
+    def outlines_of(texts: pa.Array) -> pa.Array:
+        parts = (splitter.words(texts[part]) for part in portions(texts, _PORTION_BYTES))
+        return pa.array([packed for words in parts for packed in _outlines(words, common.value)], pa.binary())
+
     @F.arrow_udf("array<int>")
-    def assemble(texts: pa.Array, spellings: pa.Array) -> pa.Array:
-        parts = portions(texts, _PORTION_BYTES)
-        return pa.concat_arrays([_assemble(splitter.words(texts[part]), common.value, spellings[part]) for part in parts])
+    def filled(outlines: pa.Array, spellings: pa.Array) -> pa.Array:
+        parts = portions(outlines, _PORTION_BYTES // 2)
+        return pa.concat_arrays([_fill(outlines[part], common.value, spellings[part]) for part in parts])
 
-    return attach(spread(docs), settle(rare_spellings)).withColumn("token_ids", assemble("text", rare)).drop(rare)
+    outlined = attach(spread(docs).withColumn(outline, outlines_of("text")), settle(rare_spellings))
+    return outlined.withColumn("token_ids", filled(outline, rare)).drop(outline, rare)
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The text that the ids spell; null for null. Null, unknown and control ids spell nothing, broken UTF-8 U+FFFD."""
     spellings, added = vocabulary.spellings(), b" " if vocabulary.adds_space else b""
 
-    def text_of(ids: pa.Array) -> str:
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings)))
-        return utf8(spellings.take(ids.filter(known)))[0].tobytes().removeprefix(added).decode(errors="replace")
-
     @F.arrow_udf("string")
     def spell(lists: pa.Array) -> pa.Array:
+        (letters, bounds), nothing = utf8(spellings), len(spellings)
+        sizes = np.append(np.diff(bounds), 0)
+
+        def text_of(ids: pa.Array) -> str:
+            known = np.minimum(ids.fill_null(nothing).to_numpy().astype(np.uint64), nothing).astype(np.intp)
+            size = sizes.take(known)
+            shifts = np.repeat(bounds.take(known) - np.cumsum(size) + size, size)
+            return letters.take(shifts + np.arange(len(shifts))).tobytes().removeprefix(added).decode(errors="replace")
+
         return pa.array((text_of(ids.values) if ids.is_valid else None for ids in lists), pa.string(), size=len(lists))
 
     return spell(token_ids)
@@ -99,8 +114,8 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary, **options) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``token_ids`` of each row, and whether decoding them gives a ``round_trip``."""
-    encoded = encode(docs.select("doc_id", "text"), vocabulary, **options)
-    restored = decode("token_ids", vocabulary) == F.coalesce("text", F.lit(""))
+    encoded = encode(project(docs, "doc_id", "text", digest="xxhash64(coalesce(text, ''))"), vocabulary, **options)
+    restored = F.xxhash64(decode("token_ids", vocabulary)) == F.col("digest")
     return encoded.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", restored.alias("round_trip")
     )
@@ -141,9 +156,18 @@ def _rows_in(common: pa.Table, words: pa.LargeListArray) -> np.ndarray:
     return pc.index_in(words.values, value_set=common["word"].cast(pa.large_string())).fill_null(-1).to_numpy()
 
 
-def _assemble(words: pa.LargeListArray, common: pa.Table, rare_spellings: pa.Array) -> pa.ListArray:
-    rows = _rows_in(common, words)
+def _outlines(words: pa.LargeListArray, common: pa.Table) -> Iterator[bytes]:
+    """The rows are stored byte plane by byte plane, where those of the commonest words compress to almost nothing."""
+    planes = (_rows_in(common, words) + 1).astype("<i4").view(np.uint8).reshape(-1, 4).T
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return (pack(planes[:, start:stop].tobytes()) for start, stop in pairwise(words.offsets.to_pylist()))
+
+
+def _fill(outlines: pa.Array, common: pa.Table, rare_spellings: pa.Array) -> pa.ListArray:
+    unpack = zstandard.ZstdDecompressor().decompress
+    planes = [np.frombuffer(unpack(outline), np.uint8).reshape(4, -1).T for outline in outlines.to_pylist()]
+    rows = np.ascontiguousarray(np.concatenate(planes)).view("<i4").ravel() - 1
     rows = np.where(rows < 0, len(common) + np.cumsum(rows < 0) - 1, rows)
     known = [ids.cast(pa.list_(pa.int32())) for ids in (*common["ids"].chunks, rare_spellings.flatten())]
     spelled = pa.concat_arrays(known).take(rows)
-    return pa.ListArray.from_arrays(spelled.offsets.take(words.offsets), spelled.values)
+    return pa.ListArray.from_arrays(spelled.offsets.take(np.cumsum([0, *map(len, planes)])), spelled.values)
