@@ -95,7 +95,7 @@ def host_reputation(
         "host",
         n_labelled="bigint(pages)",
         bad_share="alpha / mass",
-        bad_share_low=_lower_bound("(alpha / mass)", "mass", NormalDist().inv_cdf(credibility)),
+        bad_share_low=_beta_quantile("alpha", "(mass - alpha)", 1 - credibility),
     )
 
 
@@ -140,20 +140,25 @@ def _pass_up(hosts: DataFrame) -> list[tuple[DataFrame, float]]:
 
 
 def _prior_strength(nodes: DataFrame, parent: str) -> float:
-    """How many pages a parent's share is worth, from how much more siblings differ than by chance (Kleinman, 1973)."""
+    """How many pages a parent's share is worth, from how much more siblings differ than by chance (Kleinman, 1973).
+
+    A sibling's ``say`` grows ever more slowly with its pages, so a huge one does not decide alone.
+    """
+    siblings = derive(nodes.where("pages > 0"), share="bad / pages", say=f"pages / (pages + {_DEFAULT_PRIOR}D)")
     families = aggregate(
-        nodes.where("pages > 0"),
+        siblings,
         [parent],
-        spread="sum(bad * bad / pages) - sum(bad) * sum(bad) / sum(pages)",
-        variance="sum(bad) / sum(pages) * (1 - sum(bad) / sum(pages))",
-        freedom="count(*) - 1",
-        weight="sum(pages) - sum(pages * pages) / sum(pages)",
+        size="count(*)",
+        spread="sum(say * share * share) - pow(sum(say * share), 2) / sum(say)",
+        variance="sum(say * share) * sum(say * (1 - share)) / pow(sum(say), 2)",
+        chance="sum(say / pages) - sum(say * say / pages) / sum(say)",
+        weight="sum(say) - sum(say * say) / sum(say)",
     )
     excess, most = aggregate(
-        families.where("freedom > 0"),
+        families.where("size > 1"),
         [],
-        excess="sum(spread - variance * freedom)",
-        most="sum(variance * (weight - freedom))",
+        excess="sum(spread - variance * chance)",
+        most="sum(variance * (weight - chance))",
     ).first()
     if most is None or most < 1e-9:
         return _DEFAULT_PRIOR
@@ -173,7 +178,18 @@ def _pass_down(levels: Sequence[tuple[DataFrame, float]]) -> DataFrame:
     return above
 
 
-def _lower_bound(share: str, mass: str, z: float) -> str:
-    """Wilson's bound on the posterior's counts, which follows the beta quantile closely and stays within 0 and 1."""
-    margin = f"{z}D * sqrt(greatest({share} * (1 - {share}), 0) * {mass} + {z * z / 4}D)"
-    return f"greatest(({share} * {mass} + {z * z / 2}D - {margin}) / ({mass} + {z * z}D), 0)"
+def _beta_quantile(alpha: str, beta: str, probability: float) -> str:
+    """A Cornish-Fisher expansion of the log-odds, whose cumulants are polygamma functions of the parameters."""
+
+    def digamma(x: str) -> str:
+        return f"(ln({x} + 0.5) - 1 / {x})"
+
+    def trigamma(x: str) -> str:
+        return f"(1 / ({x} + 0.5) + pow({x}, -2))"
+
+    def tetragamma(x: str) -> str:
+        return f"(-pow({x} + 0.5, -2) - 2 * pow({x}, -3))"
+
+    z, variance = NormalDist().inv_cdf(probability), f"({trigamma(alpha)} + {trigamma(beta)})"
+    skew = f"{(z * z - 1) / 6}D * ({tetragamma(alpha)} - {tetragamma(beta)}) / {variance}"
+    return f"1 / (1 + exp(-({digamma(alpha)} - {digamma(beta)} + {z}D * sqrt({variance}) + {skew})))"

@@ -37,35 +37,41 @@ def test_the_longest_fitting_rule_decides(spark):
     assert [(row.host, row.path, row.rule, row.verdict) for row in rows] == list(cases.values())
 
 
-def test_hosts_are_judged_by_their_own_pages_and_by_their_domain(spark, tiny_tasks):
-    labelled = [(f"h{n}.spam.co.uk", 19, 20) for n in range(8)] + [
-        (f"h{n}.fine{n % 5}.co.uk", 1, 20) for n in range(40)
-    ]
-    labelled += [("unlucky.fine0.co.uk", 2, 2), ("hacked.fine1.co.uk", 190, 200)]
+SPAM = [(f"h{n}.spam.co.uk", 19, 20) for n in range(8)]
+FINE = [(f"h{n}.fine{n % 5}.co.uk", 1, 20) for n in range(40)]
+
+
+def test_a_host_with_few_labels_is_judged_by_its_domain(spark, tiny_tasks):
     cases = {
         "http://new.spam.co.uk/": "block",
         "http://me@H0.spam.co.uk.:8080/": "block",
         "http://h0.spam.co.uk/vetted/1": "allow",
-        "http://hacked.fine1.co.uk/": "block",
         "http://new.fine1.co.uk/": "allow",
         "http://unlucky.fine0.co.uk/": "allow",
         "http://unknown.co.uk/": "allow",
         "http://192.0.2.1/": "allow",
     }
+    labelled = [*SPAM, *FINE, ("unlucky.fine0.co.uk", 2, 2)]
     rows = judged(spark, cases, labelled, [UrlRule("allow", "spam.co.uk", "/vetted/")])
     assert [row.verdict for row in rows] == list(cases.values())
-    assert [row.n_labelled for row in rows] == [0, 20, 20, 200, 0, 2, 0, 0]
+    assert [row.n_labelled for row in rows] == [0, 20, 20, 0, 2, 0, 0]
     assert all(0 <= row.bad_share_low < row.bad_share < 1 for row in rows)
 
 
+def test_a_large_bad_host_is_blocked_without_its_neighbours(spark):
+    urls = [f"http://{host}.fine1.co.uk/" for host in ("hacked", "h1", "new")]
+    rows = judged(spark, urls, [*SPAM, *FINE, ("hacked.fine1.co.uk", 1900, 2000)])
+    assert [row.verdict for row in rows] == ["block", "allow", "allow"] and rows[2].bad_share < 0.3
+
+
 def test_shrinking_beats_raw_shares_and_the_bound_holds(spark):
     rng = random.Random(11)
-    truth = [rng.betavariate(2, 6) for _ in range(600)]
+    truth = [rng.betavariate(2, 6) for _ in range(5000)]
     labelled = [(f"h{n}.one.net", sum(rng.random() < share for _ in range(6)), 6) for n, share in enumerate(truth)]
     rows = judged(spark, [f"http://{host}/" for host, _, _ in labelled], labelled)
     raw_error = sum((bad / total - share) ** 2 for (_, bad, total), share in zip(labelled, truth))
     assert sum((row.bad_share - share) ** 2 for row, share in zip(rows, truth)) < 0.55 * raw_error
-    assert sum(row.bad_share_low < share for row, share in zip(rows, truth)) / 600 == pytest.approx(0.95, abs=0.03)
+    assert sum(row.bad_share_low < share for row, share in zip(rows, truth)) / 5000 == pytest.approx(0.95, abs=0.02)
 
 
 def test_odd_tables(spark):
