@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import portions, utf8
-from tallyhouse.llm.corpus import spare_name
+from tallyhouse.llm.corpus import settle, spare_name
 from tallyhouse.llm.gru import PADDING, Weights, class_probabilities, random_weights, train
-from tallyhouse.operators.relational import derive, project, top_per_key
-from tallyhouse.operators.sizing import spread
+from tallyhouse.operators.relational import aggregate, derive, project, top_per_key
+from tallyhouse.operators.sizing import broadcast_if_small, spread
 
 UNDETERMINED = "und"
 
@@ -46,8 +46,11 @@ def learn_languages(
     for more than a handful of languages.
     """
     usable = project(docs.where(f"lang IS NOT NULL AND {_HAS_LETTER}"), "lang", "text", draw="xxhash64(doc_id, text)")
+    # Thinning each language to about twice its sample keeps the ranking small, however many tasks feed it.
+    strides = settle(aggregate(usable, ["lang"], stride=f"greatest(count(*) DIV {2 * per_language}, 1)"))
+    drawn = usable.join(broadcast_if_small(strides), "lang").where("pmod(xxhash64(draw), stride) = 0")
     start = f"int(pmod(draw, greatest(length(text) - {_EXCERPT_CHARACTERS}, 0) + 1))"
-    excerpts = derive(usable, text=f"substring(text, {start} + 1, {_EXCERPT_CHARACTERS})")
+    excerpts = derive(drawn, text=f"substring(text, {start} + 1, {_EXCERPT_CHARACTERS})").distinct()
     sample = top_per_key(excerpts, ["lang"], "draw", per_language).orderBy("position", "lang").limit(max_examples)
     examples = sample.collect()
 
