@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from tallyhouse.llm.corpus import settle, settle_counting
 from tallyhouse.llm.spans import let
 from tallyhouse.operators.relational import aggregate, project
-from tallyhouse.operators.sizing import broadcast_if_small
+from tallyhouse.operators.sieve import Sieve
+from tallyhouse.operators.sizing import broadcast_if_small, is_small
 
 # ASCII digits and lower-case letters, and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -70,7 +71,8 @@ def with_passages(places: DataFrame, texts: DataFrame) -> DataFrame:
     places = settle(places)
     asked = settle(aggregate(places, ["doc"], spans="collect_set(struct(start, stop))"))
     cut = "transform(spans, s -> struct(s.start, s.stop, slice(_words, s.start + 1, s.stop - s.start)))"
-    passages = texts.join(broadcast_if_small(asked), "doc").selectExpr(
+    wanted = texts if is_small(asked) else Sieve(asked.select("doc"))(texts)
+    passages = wanted.join(broadcast_if_small(asked), "doc").selectExpr(
         "doc", f"inline({let(cut, _words=words_of('text'))}) AS (start, stop, passage)"
     )
     return places.join(passages.distinct(), ["doc", "start", "stop"])
