@@ -3,11 +3,6 @@
 from __future__ import annotations
 
 
-def text_literal(value: str) -> str:
-    """Any Python text as a SQL constant."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
-
-
 def empty_to_null(text: str) -> str:
     return f"nullif({text}, '')"
 

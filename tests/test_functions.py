@@ -8,12 +8,13 @@ from functools import partial
 import pytest
 
 from tallyhouse.functions import dates, market, parsing, people
-from tallyhouse.functions.parsing import text_literal
 from tests.helpers import day, frame, moment
 
 
 def _sql(value) -> str:
-    return "CAST(NULL AS string)" if value is None else text_literal(value) if isinstance(value, str) else str(value)
+    return "CAST(NULL AS string)" if value is None else f"string(X'{value.encode().hex()}')" if isinstance(
+        value, str
+    ) else str(value)
 
 
 CASES = [
