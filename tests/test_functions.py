@@ -12,9 +12,9 @@ from tests.helpers import day, frame, moment
 
 
 def _sql(value) -> str:
-    return "CAST(NULL AS string)" if value is None else f"string(X'{value.encode().hex()}')" if isinstance(
-        value, str
-    ) else str(value)
+    if isinstance(value, str):
+        return f"string(X'{value.encode().hex()}')"
+    return "CAST(NULL AS string)" if value is None else str(value)
 
 
 CASES = [
