@@ -14,16 +14,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.batches import map_groups, map_rows
-from tallyhouse.llm.corpus import NO_ID, attach, keyed_texts, settle, settle_counting
+from tallyhouse.llm.corpus import NO_ID, attach, keyed_texts, settle, settle_counting, settle_result
 from tallyhouse.llm.spans import gaps, let, merged
 from tallyhouse.llm.suffixes import maximal_repeats, segments_of
-from tallyhouse.operators.relational import aggregate, derive, project
+from tallyhouse.operators.relational import aggregate, derive, project, union_all
 from tallyhouse.operators.sizing import broadcast_if_small
 
 _PLACE = ["id", "print", "start"]
@@ -45,18 +47,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, anchor_size: int = 20_
     rest, which is binary as a cut may split a character. ``anchor_size`` only divides the work.
     Odd rows: see ``llm.corpus``; between texts under one id, their hashes decide which is earlier.
     """
-    index = _index(docs, min_bytes, anchor_size)
-    in_suffixes = derive(index.members, start="start + offset", stop="start + offset + length")
-    not_first = in_suffixes.where("id <> first_id OR print <> first_print OR start <> first_start")
-    # Every further occurrence of a suffix is a repeat of the first from end to end.
-    copies = derive(index.segments, stop="start + size").join(index.suffixes.select(_PLACE), _PLACE, "left_anti")
-    cuts = not_first.select(*_PLACE, "stop").unionAll(copies.select(*_PLACE, "stop"))
-    gathered = aggregate(cuts.repartition("id", "print"), ["id", "print"], cuts="collect_set(struct(start, stop))")
-    found = attach(docs, settle(project(gathered, doc="struct(id, print)", removed=merged("cuts"))))
-
+    found = attach(docs, settle_result(docs.sparkSession, lambda: _cuts(_index(docs, min_bytes, anchor_size))))
     piece = "string(substring(_bytes, _gap.start + 1, _gap.stop - _gap.start))"
-    pieces = let(f"transform({gaps('removed', 'length(_bytes)')}, _gap -> {piece})", _bytes="binary(coalesce(text, ''))")
-    return derive(derive(found, removed="coalesce(removed, array())"), kept_bytes=f"binary(array_join({pieces}, ''))")
+    pieces = f"transform({gaps('removed', 'length(_bytes)')}, _gap -> {piece})"
+    kept = let(f"binary(array_join({pieces}, ''))", _bytes="binary(coalesce(text, ''))")
+    return derive(derive(found, removed="coalesce(removed, array())"), kept_bytes=kept)
 
 
 def repeat_groups(docs: DataFrame, min_bytes: int = 100, anchor_size: int = 20_000) -> DataFrame:
@@ -68,11 +63,15 @@ def repeat_groups(docs: DataFrame, min_bytes: int = 100, anchor_size: int = 20_0
     """
     index = _index(docs, min_bytes, anchor_size)
     holders = index.members.join(index.suffixes, _PLACE).drop(*_PLACE)
-    pieces = project(index.segments.join(holders, _CONTENT), *_REPEAT, "id", "print", shift="start + offset - first_start")
+    pieces = project(
+        index.segments.join(holders, _CONTENT), *_REPEAT, "id", "print", shift="start + offset - first_start"
+    )
     pieces = settle(pieces.distinct())
 
     # Pieces from neighbouring anchors continue each other if their occurrences are the same but for a shift.
-    patterns = settle(aggregate(pieces, _REPEAT, n_occurrences="count(*)", pattern="bit_xor(xxhash64(id, print, shift))"))
+    patterns = settle(
+        aggregate(pieces, _REPEAT, n_occurrences="count(*)", pattern="bit_xor(xxhash64(id, print, shift))")
+    )
     chains = aggregate(
         pieces.join(patterns, _REPEAT),
         ["first_id", "first_print", "pattern", "n_occurrences", "id", "print", "shift"],
@@ -89,22 +88,37 @@ def repeat_groups(docs: DataFrame, min_bytes: int = 100, anchor_size: int = 20_0
     )
 
 
+def _cuts(index: _Index) -> DataFrame:
+    """Per ``doc``, the runs that lie in any occurrence of a repeat but the first."""
+    held = derive(index.members, start="start + offset", stop="start + offset + length")
+    not_first = held.where("id <> first_id OR print <> first_print OR start <> first_start")
+    spans = {"not_first": not_first, "segments": index.segments, "suffixes": index.suffixes}
+    listed = union_all(project(rows, "id", "print", **{name: "struct(start, stop)"}) for name, rows in spans.items())
+    gathered = aggregate(listed.repartition("id", "print"), ["id", "print"], **{n: f"collect_set({n})" for n in spans})
+    # A suffix stands for its first segment. Every other one repeats that from end to end.
+    cuts = "concat(not_first, filter(_all, (span, k) -> NOT (span <=> get(_all, k - 1) OR span <=> get(_all, k + 1))))"
+    removed = let(merged(cuts), _all="sort_array(concat(segments, suffixes))")
+    return project(gathered, doc="struct(id, print)", removed=removed)
+
+
 def _index(docs: DataFrame, length: int, anchor_size: int) -> _Index:
     if not 1 <= length <= 1 << 20:
         raise ValueError("min_bytes must lie between 1 and 2 ** 20")
     texts = project(keyed_texts(docs), "doc.*", text="binary(text)").where(f"length(text) >= {length}")
-    marked = texts.join(broadcast_if_small(settle(_lone_segments(texts, length))), ["id", "print"], "left")
+    marked = texts.join(settle(_lone_segments(texts, length)), ["id", "print"], "left")
     shipped = map_rows(
         derive(marked, groups="coalesce(groups, array())", masks="coalesce(masks, array())"),
         partial(_recurring_segments, length),
-        "id long, print long, start int, size int, anchor long, lead int, content binary",
+        "id long, print long, start int, stop int, anchor long, lead int, content binary",
     )
     segments = settle(shipped)
     suffixes = settle(_distinct(segments))
     crowded, n_crowded = settle_counting(aggregate(suffixes, ["anchor"], n="count(*)").where(f"n > {anchor_size}"))
     if n_crowded:
-        segments = settle(_split_into_windows(segments, crowded, length))
-        suffixes = settle(_distinct(segments))
+        crowded = broadcast_if_small(crowded)
+        windows = _single_windows(segments.join(crowded, "anchor", "left_semi"), length)
+        segments = segments.join(crowded, "anchor", "left_anti").unionByName(windows)
+        suffixes = suffixes.join(crowded, "anchor", "left_anti").unionByName(settle(_distinct(windows)))
     members = map_groups(
         suffixes,
         ["anchor"],
@@ -125,7 +139,7 @@ def _lone_segments(texts: DataFrame, length: int) -> DataFrame:
     anchors = listed.selectExpr("id", "print", "posexplode(anchors) AS (number, anchor)")
     lone = aggregate(anchors, ["anchor"], n="count(*)", id="min(id)", print="min(print)", number="min(number)")
     masks = aggregate(
-        derive(lone.where("n = 1"), group_no="number DIV 64"),
+        derive(lone.where("n = 1").repartition("id", "print"), group_no="number DIV 64"),
         ["id", "print", "group_no"],
         mask="bit_or(shiftleft(1L, number % 64))",
     )
@@ -134,27 +148,36 @@ def _lone_segments(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _recurring_segments(length: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    for row in rows:
-        lone = dict(zip(row.groups.tolist(), row.masks.tolist(), strict=True))
-        blocks = (zip(*(column.tolist() for column in block)) for block in segments_of(row.text, length))
-        for number, (anchor, start, lead, stop) in enumerate(segment for block in blocks for segment in block):
-            if not lone.get(number // 64, 0) >> number % 64 & 1:
-                yield row.id, row.print, start, stop - start, anchor, lead, row.text[start:stop]
+    """The segments that are not marked as lone. Copies of a row that arrive together are cut up only once."""
+    for row in (next(copies) for _, copies in groupby(rows, attrgetter("id", "print"))):
+        bitmap = np.zeros(len(row.text) // 64 + 1, "<i8")
+        bitmap[row.groups] = row.masks
+        is_lone = np.unpackbits(bitmap.view(np.uint8), bitorder="little")
+        for block in segments_of(row.text, length):
+            recurs, is_lone = is_lone[: len(block.anchors)] == 0, is_lone[len(block.anchors) :]
+            for anchor, start, lead, stop in zip(*(column[recurs].tolist() for column in block)):
+                yield row.id, row.print, start, stop, anchor, lead, row.text[start:stop]
 
 
 def _distinct(segments: DataFrame) -> DataFrame:
-    place = "struct(id, print, start)"
+    place = "struct(id, print, start, stop)"
     grouped = aggregate(segments, _CONTENT, first=f"min({place})", repeated=f"min({place}) < max({place})")
     return grouped.select(*_CONTENT, "first.*", "repeated")
 
 
-def _split_into_windows(segments: DataFrame, crowded: DataFrame, length: int) -> DataFrame:
-    """An anchor with too many different surroundings is dissolved: each of its windows becomes its own anchor."""
-    marked = segments.join(broadcast_if_small(crowded), "anchor", "left")
-    windows = derive(marked.where("n IS NOT NULL"), skip=f"explode(sequence(0, size - {length}))")
+def _single_windows(segments: DataFrame, length: int) -> DataFrame:
+    """Dissolve anchors that have too many different surroundings: each window becomes a segment and its own anchor."""
     window = f"substring(content, skip + 1, {length})"
-    alone = derive(windows, start="start + skip", size=str(length), anchor=f"xxhash64({window})", lead="0", content=window)
-    return marked.where("n IS NULL").select(segments.columns).unionAll(alone.select(segments.columns))
+    return project(
+        derive(segments, skip=f"explode(sequence(0, stop - start - {length}))"),
+        "id",
+        "print",
+        stop=f"start + skip + {length}",
+        start="start + skip",
+        anchor=f"xxhash64({window})",
+        lead="0",
+        content=window,
+    )
 
 
 def _repeats_of_anchor(length: int, rows: list[tuple]) -> Iterator[tuple]:
