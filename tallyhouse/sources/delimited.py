@@ -79,14 +79,13 @@ def read_delimited(
 
 def read_lines(spark: SparkSession, paths: Sequence[str], dialect: Dialect = Dialect()) -> DataFrame:
     """The lines of text files as ``file_name``, ``line`` and ``line_no``: the sender's number, or else the place."""
-    lines = stage_in_file_order(project(spark.read.text(list(paths)), file_name=FILE_NAME, line="value"))
+    number, line = "bigint(NULL)", "value"
     if dialect.numbered:
-        number = r"try_cast(regexp_extract(line, r'\A(-?\d+)\|') AS bigint)"
-        rest = "substring(line, instr(line, '|') + 1)"
-        lines = derive(lines, line_no=f"coalesce({number}, line_no)", line=f"nvl2({number}, {rest}, line)")
-    lines = derive(lines, line=_unescaped("line")) if dialect.escaped else lines
-    # Parsers use a line many times over, and Spark would restore it anew for each use.
-    return materialize(lines) if dialect.numbered or dialect.escaped else lines
+        number = r"try_cast(nullif(regexp_extract(value, r'\A(-?\d+)\|'), '') AS bigint)"
+        line = f"nvl2({number}, substring(value, instr(value, '|') + 1), value)"
+    line = _unescaped(line) if dialect.escaped else line
+    lines = stage_in_file_order(project(spark.read.text(list(paths)), file_name=FILE_NAME, line=line, _sent_no=number))
+    return derive(lines, line_no="coalesce(_sent_no, line_no)").drop("_sent_no")
 
 
 def _unescaped(text: str) -> str:
