@@ -6,7 +6,7 @@ writes down pairs. Equal sets first become one node. Two passes follow:
 1. Each node that shares a band gets a home: a block of bounded size in its fullest bucket. Linking
    within blocks connects nearly all of a group, however large, in linear work.
 2. In each bucket that still holds several components, the nodes outside the largest are held against
-   all others, by sketch alone. Texts meet again only where a sketch says that they may be linked.
+   all others, by sketch alone. Where a link is possible, the text visits its partner's home.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import cache, partial
+from operator import attrgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,9 +23,10 @@ from tallyhouse.llm.batches import map_groups, map_rows
 from tallyhouse.llm.components import merge_components, with_smallest
 from tallyhouse.llm.corpus import NO_ID, attach, keyed_texts, settle, settle_counting, settle_result
 from tallyhouse.llm.sketches import Sketcher, odd_bits, shingle_set
-from tallyhouse.operators.relational import aggregate, derive, project
+from tallyhouse.operators.relational import aggregate, derive, project, struct_of
 
 _BLOCK_BYTES = 1_500_000
+_TRAITS = ["n_shingles", "sketch", "whole_sketch"]
 
 
 def find_near_duplicates(
@@ -58,36 +60,44 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
 def _groups(docs: DataFrame, sketcher: Sketcher, least: Fraction, block_size: int) -> DataFrame:
     texts = project(keyed_texts(docs), "doc.*", text="binary(text)")
-    described = settle(
-        map_rows(
-            texts,
-            lambda rows: ((row.id, row.print, len(row.text), *sketcher.describe(row.text)) for row in rows),
-            "id long, print long, n_bytes long, n_shingles long, set_print binary, bands array<long>, sketch binary",
-        )
-    )
+    described = settle(_describe(texts, sketcher))
     sets = settle(_distinct_sets(described))
     seats = settle(_shared_buckets(sets, block_size))
     suspects = settle(_with_homes_and_texts(sets, seats, texts))
 
     def united(nodes: DataFrame, meetings: DataFrame) -> DataFrame:
-        present = meetings.select("meeting", "component", "home", "n_shingles", "sketch", "text")
+        present = meetings.select("meeting", "component", "home", "text", *_TRAITS)
         links = map_groups(present, ["meeting"], partial(_connect, sketcher, least), "node long, link long")
         return merge_components(nodes, links)
 
     nodes = project(sets, "node", "set_print", doc="struct(id, print)", component="node")
     nodes = settle(united(nodes, derive(suspects, meeting="explode(blocks)", component="node", home="node")))
-    states = settle(suspects.select("node", "home", "n_shingles", "sketch").join(nodes["node", "component"], "node"))
-    tiles, call = _open_tiles(seats, states, block_size), partial(_call_meetings, sketcher, least)
-    calls = map_groups(tiles, ["tile"], call, "node long, component long, meeting long")
+
+    states = settle(suspects.select("node", "home", "n_bytes", *_TRAITS).join(nodes["node", "component"], "node"))
+    calls = map_groups(
+        _open_tiles(seats, states, block_size),
+        ["tile"],
+        partial(_call_visits, sketcher, least),
+        "node long, component long, n_bytes long, venue long, is_host boolean",
+    )
     calls, n_calls = settle_counting(calls.distinct())
     if n_calls:
-        nodes = united(nodes, suspects.join(calls, "node"))
+        nodes = united(nodes, suspects.drop("home").join(_meetings(calls, block_size), "node"))
     return _verdicts(described, with_smallest(nodes, "doc"))
 
 
+def _describe(texts: DataFrame, sketcher: Sketcher) -> DataFrame:
+    return map_rows(
+        texts,
+        lambda rows: ((row.id, row.print, len(row.text), *sketcher.describe(row.text)) for row in rows),
+        """id long, print long, n_bytes long, n_shingles long, set_print binary, bands array<long>,
+        sketch binary, whole_sketch binary""",
+    )
+
+
 def _distinct_sets(described: DataFrame) -> DataFrame:
     """One ``node`` per set that is not empty, with its first document."""
-    first = "min(struct(id, print, n_bytes, n_shingles, sketch, bands))"
+    first = f"min({struct_of(['id', 'print', 'n_bytes', 'bands', *_TRAITS])})"
     sets = aggregate(described.where("n_shingles > 0"), ["set_print"], first=first)
     return project(sets, "set_print", "first.*", node="monotonically_increasing_id()")
 
@@ -95,9 +105,8 @@ def _distinct_sets(described: DataFrame) -> DataFrame:
 def _shared_buckets(sets: DataFrame, block_size: int) -> DataFrame:
     """Each ``node`` in each ``bucket`` that it shares, with the bucket's ``size`` and how many blocks it makes."""
     seats = project(sets, "node", "n_bytes", bucket="explode(bands)")
-    n_blocks = f"ceil(greatest(count(*) / {block_size}, sum(n_bytes) / {_BLOCK_BYTES}))"
-    buckets = settle(aggregate(seats, ["bucket"], size="count(*)", n_blocks=n_blocks).where("size > 1"))
-    return seats.drop("n_bytes").join(buckets, "bucket")
+    buckets = aggregate(seats, ["bucket"], size="count(*)", n_blocks=_blocks_needed(block_size))
+    return seats.drop("n_bytes").join(settle(buckets.where("size > 1")), "bucket")
 
 
 def _with_homes_and_texts(sets: DataFrame, seats: DataFrame, texts: DataFrame) -> DataFrame:
@@ -105,7 +114,7 @@ def _with_homes_and_texts(sets: DataFrame, seats: DataFrame, texts: DataFrame) -
     placed = derive(seats, block="xxhash64(bucket, pmod(xxhash64(bucket, node), n_blocks))")
     ranked = aggregate(placed, ["node"], best="sort_array(collect_list(struct(size, bucket, n_blocks, block)), false)")
     homes = project(ranked, "node", home="best[0].block", blocks="slice(best.block, 1, if(best[0].n_blocks > 1, 2, 1))")
-    housed = settle(sets.select("node", "id", "print", "n_shingles", "sketch").join(homes, "node"))
+    housed = settle(sets.select("node", "id", "print", "n_bytes", *_TRAITS).join(homes, "node"))
     return texts.join(housed, ["id", "print"]).dropDuplicates(["node"])
 
 
@@ -127,12 +136,25 @@ def _open_tiles(seats: DataFrame, states: DataFrame, block_size: int) -> DataFra
     )
     members = seated.join(settle(buckets.where("is_open")), "bucket")
     placed = derive(
-        members.join(states["node", "n_shingles", "sketch"], "node"),
-        block="if(component = largest, strays + pmod(xxhash64(node), others), pmod(xxhash64(node), strays))",
+        members.join(states.drop("component", "home"), "node"),
+        is_stray="component <> largest",
+        block="if(component = largest, strays + pmod(home, others), pmod(home, strays))",
     )
     partners = "array_remove(sequence(0L, if(block < strays, strays + others, strays) - 1), block)"
     tile = "xxhash64(bucket, least(block, partner), greatest(block, partner))"
-    return project(derive(placed, partner=f"explode({partners})"), *states.columns, tile=tile)
+    return project(derive(placed, partner=f"explode({partners})"), *states.columns, "is_stray", tile=tile)
+
+
+def _meetings(calls: DataFrame, block_size: int) -> DataFrame:
+    """A home's visitors come in parties of bounded size, and its hosts attend each. ``home`` tells the two apart."""
+    parties = aggregate(calls.where("NOT is_host"), ["venue"], parties=_blocks_needed(block_size))
+    party = "explode(if(is_host, sequence(0L, parties - 1), array(pmod(xxhash64(node), parties))))"
+    attending = derive(calls.join(settle(parties), "venue"), party=party)
+    return project(attending, "node", "component", meeting="xxhash64(venue, party)", home="bigint(is_host)")
+
+
+def _blocks_needed(block_size: int) -> str:
+    return f"ceil(greatest(count(*) / {block_size}, sum(n_bytes) / {_BLOCK_BYTES}))"
 
 
 def _verdicts(described: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -152,16 +174,19 @@ def _may_link(sketcher: Sketcher, least: Fraction, nodes: Sequence[tuple]) -> np
     """For every two nodes: whether they are undecided, and neither sizes nor sketches rule a link out."""
     components, homes, sizes = np.array([(node.component, node.home, node.n_shingles) for node in nodes]).T
     large_enough = sizes[:, None] * least.denominator >= sizes * least.numerator
+    most_unshared = (sizes[:, None] + sizes) * (least.denominator - least.numerator) // sum(least.as_integer_ratio())
     alike = odd_bits([node.sketch for node in nodes]) <= sketcher.most_odd_bits(float(least))
+    alike &= odd_bits([node.whole_sketch for node in nodes]) <= most_unshared
     return alike & large_enough & large_enough.T & (components[:, None] != components) & (homes[:, None] != homes)
 
 
-def _call_meetings(sketcher: Sketcher, least: Fraction, nodes: Sequence[tuple]) -> Iterator[tuple[int, int, int]]:
-    """Call each node to one meeting with every home in which it may have a partner."""
-    homes = np.array([node.home for node in nodes])
-    for node, partners in zip(nodes, _may_link(sketcher, least, nodes), strict=True):
-        for home in set(homes[partners].tolist()):
-            yield node.node, node.component, node.home ^ home
+def _call_visits(sketcher: Sketcher, least: Fraction, nodes: list[tuple]) -> Iterator[tuple]:
+    """Of two nodes that may be linked, the stray visits the other's home; of two strays, the later one."""
+    nodes.sort(key=attrgetter("is_stray", "home"))
+    homes, visits = np.array([node.home for node in nodes]), np.tril(_may_link(sketcher, least, nodes))
+    for node, hosts, is_visited in zip(nodes, visits, visits.any(axis=0), strict=True):
+        for venue in {*homes[hosts].tolist(), *([node.home] if is_visited else [])}:
+            yield node.node, node.component, node.n_bytes, venue, venue == node.home
 
 
 def _connect(sketcher: Sketcher, least: Fraction, nodes: Sequence[tuple]) -> set[tuple[int, int]]:

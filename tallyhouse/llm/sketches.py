@@ -2,7 +2,8 @@
 
 Each sample flips one bit of the sketch. Samples that two texts share cancel in the XOR of their
 sketches, so its population count measures just the few that differ, and is most precise where
-similarity is high.
+similarity is high. A second sketch, of all shingles, adds a certain bound: two sets differ in at least
+as many shingles as those sketches do in bits. That settles the close calls among short texts.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 512
+_WHOLE_SKETCH_BITS = 1024
 
 
 def split_words(text: bytes) -> list[bytes]:
@@ -37,17 +39,17 @@ class Sketcher:
         self._orders = np.random.default_rng(0).integers(0, 2**32, self.samples, np.uint32) | np.uint32(1)
         self._slots = np.arange(self.samples, dtype=np.uint64) << np.uint64(32)
 
-    def describe(self, text: bytes) -> tuple[int, bytes, np.ndarray, bytes]:
-        """The size of the shingle set, its 128-bit fingerprint, its band keys and its odd sketch."""
+    def describe(self, text: bytes) -> tuple[int, bytes, np.ndarray, bytes, bytes]:
+        """The shingle set's size, 128-bit fingerprint, band keys and two sketches: of the samples and of all."""
         shingles = self._hashed_shingles(text)
         samples = np.full(self.samples, 2**32 - 1, np.uint32)
         short = shingles.astype(np.uint32)[:, None] | np.uint32(1)
         for at in range(0, len(short), _SHINGLES_AT_ONCE):
             np.minimum(samples, (short[at : at + _SHINGLES_AT_ONCE] * self._orders).min(axis=0), out=samples)
         tagged = _mix(samples | self._slots)
-        flips = np.bincount((tagged % np.uint64(self.bits)).astype(np.intp), minlength=self.bits)
         keys = tagged.reshape(self.bands, -1).sum(axis=1).view(np.int64)
-        return len(shingles), xxh3_128_digest(shingles.tobytes()), keys, np.packbits(flips & 1).tobytes()
+        sketches = _fold(tagged, self.bits), _fold(shingles, _WHOLE_SKETCH_BITS)
+        return len(shingles), xxh3_128_digest(shingles.tobytes()), keys, *sketches
 
     def most_odd_bits(self, similarity: float, deviations: float = 5) -> float:
         """The XOR count that a pair this similar exceeds only by a chance of so many standard deviations."""
@@ -74,6 +76,10 @@ def odd_bits(sketches: Sequence[bytes]) -> np.ndarray:
     return counts
 
 
+def _fold(hashes: np.ndarray, bits: int) -> bytes:
+    return np.packbits(np.bincount((hashes % np.uint64(bits)).astype(np.intp), minlength=bits) & 1).tobytes()
+
+
 def _mix(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(32))) * _ODD
     return values ^ (values >> np.uint64(29))
