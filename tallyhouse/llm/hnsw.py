@@ -16,6 +16,8 @@ BLOCK = 256
 _DEGREE = 16
 _SLOTS = 2 * _DEGREE
 _BUILD_BEAM, _DESCENT_BEAM = 48, 4
+_COSINE_STEPS = 1 << 24
+_NO_NODE = np.int64(1 << 62)
 
 
 class Graph:
@@ -82,27 +84,35 @@ class Graph:
 
     def _search(self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int) -> tuple[np.ndarray, ...]:
         """Best-first search: expand each query's best unexpanded node until its ``beam`` best are all expanded."""
-        beam = max(beam, entries.shape[1])
-        best = np.pad(entries, ((0, 0), (0, beam - entries.shape[1])), constant_values=-1)
-        cosines = self._cosines(queries, best)
-        waiting = cosines.copy()
+        best = np.full((len(queries), max(beam, entries.shape[1])), _NO_NODE)
+        best[:, : entries.shape[1]] = np.sort(self._entries(queries, entries), axis=1)
         visited = np.zeros((len(queries), len(layer) + 1), bool)
-        np.put_along_axis(visited, best, True, axis=1)
-        while len(active := np.flatnonzero(waiting.max(axis=1) > -np.inf)):
-            column = waiting[active].argmax(axis=1)
-            waiting[active, column] = -np.inf
-            reached = layer[best[active, column]]
-            reached[visited[active[:, None], reached]] = -1
-            visited[active[:, None], reached] = True
-            fresh = self._cosines(queries[active], reached)
-            chosen = np.argpartition(np.hstack([cosines[active], fresh]), _SLOTS, axis=1)[:, _SLOTS:]
-            chosen += np.arange(len(active))[:, None] * (beam + _SLOTS)
-            for kept, added in ((best, reached), (cosines, fresh), (waiting, fresh)):
-                kept[active] = np.hstack([kept[active], added]).take(chosen)
-        return best, cosines
+        np.put_along_axis(visited, entries + 1, True, axis=1)
+        active = np.arange(len(queries))
+        while len(active):
+            kept = best[active]
+            turn = np.arange(len(active)), (kept & 1).argmax(axis=1)
+            kept[turn] -= 1
+            reached = layer.take(_node_of(kept[turn]), axis=0)
+            marks = reached + (active * visited.shape[1] + 1)[:, None]
+            reached |= -visited.take(marks).view(np.int8)
+            visited.ravel()[marks] = True
+            kept = np.sort(np.hstack([kept, self._entries(queries[active], reached)]), axis=1)[:, :-_SLOTS]
+            best[active] = kept
+            active = active[np.bitwise_or.reduce(kept, axis=1) & 1 == 1]
+        return _node_of(best), 1 - (best >> 32) / _COSINE_STEPS
+
+    def _entries(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Beam entries are integers that sort by distance: that, the node, and a last bit until it is expanded."""
+        distances = ((1 - self._cosines(queries, nodes)) * _COSINE_STEPS).astype(np.int64)
+        return np.where(nodes >= 0, distances << 32 | (2 * nodes + 3), _NO_NODE)
 
     def _cosines(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return np.where(nodes >= 0, (self._rough.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0], -np.inf)
+        """Each query's cosines with its row of nodes, a few queries at a time so that the vectors stay in the cache."""
+        parts = (slice(at, at + 32) for at in range(0, len(queries), 32))
+        return np.concatenate(
+            [np.matvec(self._rough.take(nodes[part], axis=0, mode="clip"), queries[part]) for part in parts]
+        )
 
     def _insert(self, nodes: np.ndarray) -> None:
         """Nodes of one block cannot find each other in the graph yet, so they are offered to each other directly."""
@@ -132,12 +142,16 @@ class Graph:
 
     def _choose(self, nodes: np.ndarray, offered: np.ndarray, count: int) -> np.ndarray:
         """Prefer the nearest that no chosen one shadows, so that edges also lead out of dense clusters."""
-        cosines = self._cosines(self._rough[nodes], offered)
+        cosines = np.where(offered >= 0, self._cosines(self._rough[nodes], offered), -np.inf)
         nearest_first = np.argsort(-cosines, axis=1, kind="stable")
         offered, cosines = (np.take_along_axis(values, nearest_first, axis=1) for values in (offered, cosines))
         vectors = self._rough.take(offered, axis=0)
-        shadows = vectors @ vectors.mT > cosines[:, None, :]
+        shadows = vectors @ vectors.mT.copy() > cosines[:, None, :]
         passed_over = offered < 0
         for turn in range(offered.shape[1] - 1):
             passed_over[:, turn + 1 :] |= shadows[:, turn, turn + 1 :] & ~passed_over[:, turn, None]
         return np.take_along_axis(offered, np.argsort(passed_over, axis=1, kind="stable")[:, :count], axis=1)
+
+
+def _node_of(entries: np.ndarray) -> np.ndarray:
+    return ((entries & 0xFFFF_FFFF) >> 1) - 1
