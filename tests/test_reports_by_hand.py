@@ -8,6 +8,7 @@ import pyarrow.parquet
 import pytest
 
 from tallyhouse.analytics import trading
+from tallyhouse.analytics.market import rebuild_drift
 from tallyhouse.analytics.risk import value_at_risk
 from tallyhouse.catalog import QUERIES
 from tallyhouse.quality.constraints import check_constraints, check_unique_keys
@@ -15,7 +16,7 @@ from tallyhouse.sources import newswire
 from tallyhouse.sources.staged import STAGED_TABLES
 from tallyhouse.warehouse.tables import TABLES
 from tests.extract_files import news_line
-from tests.helpers import arrow_table, day, frame, moment, values
+from tests.helpers import arrow_table, day, frame, moment, plan_of, values
 
 STATIC_LINES = [
     *({"batch_no": n, "file_name": "BatchDate.txt", "line": f"2022-0{n}-28"} for n in (1, 2, 3)),
@@ -266,6 +267,18 @@ def test_late_and_corrected_quotes_leave_drift_for_365_days(report):
     ]
 
 
+def test_drift_after_fifty_batches_takes_each_days_last_row_in_one_join(spark):
+    batches = range(1, 51)
+    quotes = [quote("A", "2022-01-01", 100 - batch, low=1, batch_no=batch, seq_no=batch) for batch in batches]
+    quotes.append(quote("A", "2022-01-02", 5, batch_no=1, seq_no=0))
+    ranges = [("A", day("2022-01-01"), batch, 100 - batch, 1) for batch in batches]
+    ranges.append(("A", day("2022-01-02"), 1, 99, 1))
+    stored = frame(spark, "symbol string, quote_date date, batch_no int, high_52w int, low_52w int", ranges)
+    rows = rebuild_drift(stored, frame(spark, "daily_market", quotes))
+    assert values(rows, *rows.columns) == [("A", day("2022-01-02"), 1, 99, 50, 1, 1)]
+    assert plan_of(rows).count("Join ") == 1
+
+
 def test_a_lot_must_continue_from_its_last_quantity(report):
     changes = [
         holding(1, 1, 0, 9),
