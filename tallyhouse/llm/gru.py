@@ -1,7 +1,7 @@
 """A bidirectional gated recurrent network that gives each byte of a window a class (Cho et al., 2014).
 
-Windows are the columns of an array of symbols: byte values, followed by ``PADDING``. Both directions
-and all windows advance together, so each step of time is a few large array operations.
+Windows are the columns of an array of symbols: byte values, followed by ``PADDING``. All windows
+advance together, so each step of time is a few large array operations.
 """
 
 from __future__ import annotations
@@ -44,7 +44,8 @@ def random_weights(classes: int, hidden: int, random: np.random.Generator, input
 
 def class_probabilities(weights: Weights, symbols: np.ndarray) -> np.ndarray:
     """Positions x classes x windows; all zero on padding."""
-    return _softmax(weights, np.stack([step.state for step in _sweep(weights, symbols)]), symbols)
+    with np.errstate(over="ignore"):
+        return _softmax(_logits(weights, 0, symbols) + _logits(weights, 1, symbols[::-1])[::-1], symbols)
 
 
 def gradients(weights: Weights, symbols: np.ndarray, classes: np.ndarray) -> Weights:
@@ -52,7 +53,8 @@ def gradients(weights: Weights, symbols: np.ndarray, classes: np.ndarray) -> Wei
     steps = list(_sweep(weights, symbols))
     states = np.stack([step.state for step in steps])
     is_byte = symbols != PADDING
-    d_logits = _softmax(weights, states, symbols)
+    logits = weights.to_class @ states
+    d_logits = _softmax(logits[:, 0] + logits[::-1, 1], symbols)
     d_logits[:, classes, np.arange(len(classes))] -= is_byte
     d_logits = _both_ways(d_logits / float(is_byte.sum()))
     d_states = weights.to_class.mT @ d_logits
@@ -99,6 +101,7 @@ def _both_ways(by_position: np.ndarray) -> np.ndarray:
 
 
 def _sweep(weights: Weights, symbols: np.ndarray) -> Iterator[_Step]:
+    """Run both directions, keeping of each step what backpropagation needs."""
     hidden = weights.from_state.shape[-1]
     state = np.zeros((2, hidden, symbols.shape[1]), weights.embedding.dtype)
     for read in _both_ways(symbols):
@@ -110,7 +113,40 @@ def _sweep(weights: Weights, symbols: np.ndarray) -> Iterator[_Step]:
         yield _Step(inputs, previous, recalled[:, 2 * hidden :], gates, candidate, state)
 
 
-def _softmax(weights: Weights, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    logits = weights.to_class[0] @ states[:, 0] + (weights.to_class[1] @ states[:, 1])[::-1]
+def _logits(weights: Weights, direction: int, symbols: np.ndarray) -> np.ndarray:
+    """One direction's part of the class scores: the cell of ``_sweep``, arranged for reading a whole corpus.
+
+    What a symbol adds to the cell is looked up in a table, and all else happens in place. The weights
+    are scaled so that one exponential serves each unit: a gate is ``1 / (1 + exp(-x))``, and ``tanh(x)``
+    is ``2 / (1 + exp(-2x)) - 1``. An exponential that overflows gives the right limit.
+    """
+    hidden, scales = weights.from_state.shape[-1], np.float32([-1, -1, -2])[:, None, None]
+    from_symbol = weights.embedding @ weights.from_input[direction].reshape(3, hidden, -1).mT * scales
+    from_state = np.ascontiguousarray(weights.from_state[direction].reshape(3, hidden, hidden).mT * scales)
+
+    logits = np.empty((len(symbols), weights.to_class.shape[1], symbols.shape[1]), from_symbol.dtype)
+    cell = np.empty((3, symbols.shape[1], hidden), from_symbol.dtype)
+    divisors, candidate, state = cell[:2], cell[2], np.zeros_like(cell[2])
+    for read, scores in zip(symbols, logits, strict=True):
+        driven = from_symbol.take(read, axis=1)
+        np.matmul(state, from_state, out=cell)
+        divisors += driven[:2]
+        _one_plus_exp(divisors)
+        candidate /= divisors[0]
+        candidate += driven[2]
+        np.divide(2, _one_plus_exp(candidate), out=candidate)
+        candidate -= 1
+        state -= candidate
+        state /= divisors[1]
+        state += candidate
+        np.matmul(weights.to_class[direction], state.T, out=scores)
+    return logits
+
+
+def _one_plus_exp(numbers: np.ndarray) -> np.ndarray:
+    return np.add(np.exp(numbers, out=numbers), 1, out=numbers)
+
+
+def _softmax(logits: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
     return odds * ((symbols != PADDING) / odds.sum(axis=1))[:, None]

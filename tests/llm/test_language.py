@@ -49,6 +49,14 @@ def test_padding_changes_nothing():
     assert np.allclose(class_probabilities(weights, short), class_probabilities(weights, padded)[:2])
 
 
+@pytest.mark.filterwarnings("error")
+def test_saturated_gates_give_finite_probabilities():
+    random = np.random.default_rng(3)
+    weights = random_weights(3, 4, random)
+    saturated = weights._replace(from_input=weights.from_input * 10_000)
+    assert np.allclose(class_probabilities(saturated, random.integers(0, 256, (20, 5))).sum(axis=1), 1)
+
+
 def test_held_out_documents_are_identified(spark, large_dir):
     truth = {row["doc_id"]: row["lang"] for row in stored(large_dir, "documents")}
     rows = document_languages(spark, large_dir).collect()
