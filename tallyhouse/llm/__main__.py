@@ -11,8 +11,10 @@ from tallyhouse.storage.scratch import scratch_scope
 
 REPORTS = (
     queries.benchmark_contamination,
+    queries.benchmark_search,
     queries.credential_spans,
     queries.document_languages,
+    queries.document_shards,
     queries.document_tokens,
     queries.embedding_near_duplicates,
     queries.license_labels,
@@ -20,6 +22,7 @@ REPORTS = (
     queries.repeated_passages,
     queries.text_near_duplicates,
     queries.url_verdicts,
+    queries.whitened_embeddings,
 )
 
 

@@ -44,6 +44,19 @@ def map_groups(
     return map_rows(rows.repartition(*key).sortWithinPartitions(*key), each_group, schema)
 
 
+def groups_of(batches: Iterable[pa.RecordBatch], *key: str) -> Iterator[pa.Table]:
+    """Each run of rows that are equal in the integer columns ``key``; the runs must be of bounded size."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            keys = np.stack([batch[column].to_numpy() for column in key])
+            cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+            yield from (batch[start:stop] for start, stop in pairwise([0, *cuts.tolist(), len(batch)]))
+
+    for _, parts in groupby(pieces(), lambda piece: [piece[column][0] for column in key]):
+        yield pa.Table.from_batches(list(parts))
+
+
 def portions(texts: pa.Array, size: int) -> Iterator[slice]:
     """Consecutive slices of the texts, each with about ``size`` bytes or a single longer text; at least one.
 

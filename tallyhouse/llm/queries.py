@@ -1,23 +1,27 @@
-"""Reports on a folder of corpus tables, one per operator. Each has one row per input row."""
+"""Reports on a folder of corpus tables, one per operator. Unless it says otherwise, each has one row per input row."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.llm.corpus import read_table
+from tallyhouse.llm.corpus import read_table, settle
 from tallyhouse.llm.credentials import RULES, find_credentials
 from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.embedding_duplicates import find_embedding_duplicates
 from tallyhouse.llm.language import identify_languages, learn_languages
+from tallyhouse.llm.lexical_index import build_index
+from tallyhouse.llm.lexical_search import search
 from tallyhouse.llm.license_templates import FAMILY_NAMES
 from tallyhouse.llm.licenses import find_licenses
 from tallyhouse.llm.near_duplicates import find_near_duplicates
 from tallyhouse.llm.personal_data import KINDS, find_personal_data
 from tallyhouse.llm.repeats import remove_repeats
+from tallyhouse.llm.sharding import assign_shards
 from tallyhouse.llm.spans import covered, listing
 from tallyhouse.llm.tokens import tokenize
 from tallyhouse.llm.url_reputation import UrlRule, judge_urls, path_of
 from tallyhouse.llm.vocabulary import Vocabulary
+from tallyhouse.llm.whitening import fit_whitening, identity_error, whiten
 from tallyhouse.operators.relational import aggregate, derive, project
 
 URL_RULES = (
@@ -123,6 +127,44 @@ def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, "credentials", [rule.kind for rule in RULES if not rule.needs])
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable vector's whitened coordinate on each of the 32 leading components, and how white the result is.
+
+    ``deviation`` is null where it outgrows 64 bits, as it does from some tens of millions of vectors on.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(vectors)
+    found = settle(whiten(vectors, model).drop("embedding"))
+    explained = ", ".join(f"{share!r}D" for share in model.explained.tolist())
+    return project(
+        found.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (axis, coordinate)"),
+        "vec_id",
+        component="axis + 1",
+        n=f"{model.n}L",
+        deviation="try_cast(deviation AS BIGINT)",
+        whitened="coordinate",
+        explained=f"CAST(array({explained}) AS ARRAY<DOUBLE>)[axis]",
+        identity_error=f"{identity_error(found)!r}D",
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25, with their ranks and scores."""
+    return search(settle(build_index(_texts(spark, data_dir))), read_table(spark, data_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's slot in one of 24 shuffled shards, with the size and checksum that a reader can verify.
+
+    A record takes its text's bytes and 8 for their number. The shards are balanced by ``rows``, and
+    another number of shards deals all rows anew, so there is no ``grown_shard`` to plan for.
+    """
+    content = "binary(coalesce(text, ''))"
+    records = project(_texts(spark, data_dir), "doc_id", size=f"length({content}) + 8L", text_crc32=f"crc32({content})")
+    dealt = derive(assign_shards(records, shards=24), law="'rows'", grown_shard="int(NULL)")
+    return dealt.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard", "row_number")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

@@ -45,6 +45,7 @@ def corpus_dir(sample_dir, tmp_path_factory):
     ("report", "statement", "derived"),
     [
         (queries.benchmark_contamination, "benchmark_contamination", []),
+        (queries.benchmark_search, "benchmark_search", []),
         (queries.embedding_near_duplicates, "embedding_components", []),
         (queries.license_labels, "license_names", []),
         (queries.url_verdicts, "url_rules", ["if(rule IS NULL, NULL, verdict) AS rule_verdict"]),
