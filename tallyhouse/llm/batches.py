@@ -58,13 +58,17 @@ def groups_of(batches: Iterable[pa.RecordBatch], *key: str) -> Iterator[pa.Table
 
 
 def portions(texts: pa.Array, size: int) -> Iterator[slice]:
-    """Consecutive slices of the texts, each with about ``size`` bytes or a single longer text; at least one.
+    """Consecutive slices of the texts, each with about ``size`` bytes or a single longer text; at least one."""
+    return slices_of(pc.binary_length(texts).fill_null(0).to_numpy(), size)
+
+
+def slices_of(sizes: Sequence[int], total: int) -> Iterator[slice]:
+    """Consecutive slices whose ``sizes`` add up to about ``total``, or to more if one alone is larger; at least one.
 
     Between slices Arrow hands its spare memory back, which it would otherwise keep for the worker's life.
     """
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
-    cuts = np.flatnonzero(np.diff(ends // size)) + 1
-    for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // total)) + 1
+    for start, stop in pairwise([0, *cuts.tolist(), len(sizes)]):
         yield slice(start, stop)
         pa.default_memory_pool().release_unused()
 

@@ -24,7 +24,7 @@ class _Scoring(NamedTuple):
     """How an edge ``e`` extends ``best``, which holds the last edge of the best path to each place so far."""
 
     shortest: int  # edges have at least so many characters; a place that none reaches ends a single character
-    columns: tuple[str, ...]  # of the piece table
+    fields: tuple[str, ...]  # of an edge
     loses: str
     extended: str
 
@@ -32,7 +32,7 @@ class _Scoring(NamedTuple):
 _TOTAL = "coalesce(get(best, e.start).score, 0) + e.score"
 _BY_EDGES = _Scoring(
     shortest=1,
-    columns=("score",),
+    fields=("stop", "start", "id", "score"),
     loses=f"size(best) > e.stop AND {_TOTAL} <= best[e.stop].score",
     extended=f"array_insert(slice(best, 1, e.stop), e.stop + 1, struct(e.stop, e.start, e.id, {_TOTAL} AS score))",
 )
@@ -41,7 +41,7 @@ _BY_EDGES = _Scoring(
 # Exactly one way leads to each place, so a single character needs neither an edge nor a test.
 _BY_TRANSITIONS = _Scoring(
     shortest=2,
-    columns=("rank", "heads", "tails"),
+    fields=("stop", "start", "id", "rank", "heads", "tails"),
     loses="""size(best) > e.stop OR e.start > 0
         AND exists(ordered, c -> c.start < e.start AND c.stop > e.start AND c.stop <= e.stop
             AND c.rank <= e.heads[c.stop - e.start - 1]
@@ -52,10 +52,19 @@ _BY_TRANSITIONS = _Scoring(
 
 
 def spell_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the ``ids`` of each distinct, non-empty ``word``. Rows that are partitioned by word are not shuffled."""
-    scoring = _BY_TRANSITIONS if vocabulary.by_merges else _BY_EDGES
+    """Add the ``ids`` of each distinct, non-empty ``word``. Rows that are partitioned by word are not shuffled.
+
+    The fold is meant for words of a few pieces' length; ``llm.long_words`` applies it to longer ones in parts.
+    """
+    ids = with_winners(vocabulary, path_ids(vocabulary, path_stops("0", "length(word)")))
+    return project(with_lattices(words, vocabulary), *words.columns, ids=ids)
+
+
+def with_lattices(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add to distinct rows the ``edges`` of their ``word``, and the table of ``characters`` that ``path_ids`` needs."""
+    scoring = _scoring(vocabulary)
     pieces = words.sparkSession.createDataFrame(vocabulary.piece_table())
-    first, last = (f"greatest(stop - {size}, 0)" for size in (max(map(len, vocabulary.pieces)), scoring.shortest))
+    first, last = (f"greatest(stop - {size}, 0)" for size in (vocabulary.longest_piece(), scoring.shortest))
     stops = project(words, "*", stop="explode(sequence(1, length(word)))")
     spans = project(stops, "*", start=f"explode(sequence({first}, {last}))")
     substrings = derive(spans, piece="substring(word, start + 1, stop - start)")
@@ -65,29 +74,43 @@ def spell_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         substrings.join(pieces.hint("broadcast"), "piece", "left").where("id IS NOT NULL OR stop - start = 1"),
         score=f"coalesce(double(score), {min(score for _, score in vocabulary.pieces.values()) - 10}D)",
     )
-    fields = ["stop", "start", "id", *scoring.columns]
-    lattices = aggregate(edges, words.columns, edges=f"collect_list(struct({', '.join(fields)}))")
-
+    lattices = aggregate(edges, words.columns, edges=f"collect_list(struct({', '.join(scoring.fields)}))")
     characters = json.dumps({piece: [number] for piece, (number, _) in vocabulary.pieces.items() if len(piece) == 1})
-    lattices = lattices.withColumn("characters", F.from_json(F.lit(characters), "map<string, array<int>>"))
-    hex_bytes = "regexp_extract_all(hex(substring(word, -id, 1)), '..', 0)"
-    in_bytes = f"transform({hex_bytes}, byte -> {vocabulary.first_byte_id} + int(conv(byte, 16, 10)))"
-    spelled = f"if(id >= 0, array(id), coalesce(try_element_at(characters, substring(word, -id, 1)), {in_bytes}))"
-    return project(lattices, *words.columns, ids=f"flatten(transform({_best_path(scoring, fields)}, id -> {spelled}))")
-
+    return lattices.withColumn("characters", F.from_json(F.lit(characters), "map<string, array<int>>"))
 
-def _best_path(scoring: _Scoring, fields: Sequence[str]) -> str:
-    """Fold the ``edges`` in the order of their stops, then follow the winners back from the end.
 
-    The result is their ids. A single character without one stands as its place, negated.
-    """
-    step_back = """struct(coalesce(get(winners, place).start, place - 1) AS place,
-        concat(array(coalesce(get(winners, place).id, -place)), trail.ids) AS ids)"""
-    end = "struct(length(word) AS place, CAST(array() AS ARRAY<INT>) AS ids)"
-    follow = f"(trail, place) -> if(place = trail.place, {step_back}, trail)"
+def with_winners(vocabulary: Vocabulary, body: str, edges: str = "edges") -> str:
+    """Fold the edges in the order of their stops. ``body`` sees ``winners``: by place, the best path's last edge."""
+    scoring = _scoring(vocabulary)
     return let(
-        f"aggregate(sequence(length(word), 1), {end}, {follow}).ids",
+        body,
         # Collected structs are packed, and the fold reads each field many times: building them anew unpacks them once.
-        ordered=f"sort_array(transform(edges, e -> struct({', '.join(f'e.{field}' for field in fields)})))",
+        ordered=f"sort_array(transform({edges}, e -> struct({', '.join(f'e.{name}' for name in scoring.fields)})))",
         winners=f"aggregate(ordered, slice(ordered, 1, 0), (best, e) -> if({scoring.loses}, best, {scoring.extended}))",
     )
+
+
+def step_back(place: str) -> str:
+    """Where the last piece of the best path to ``place`` starts."""
+    return f"coalesce(get(winners, {place}).start, {place} - 1)"
+
+
+def path_stops(origin: str, end: str) -> str:
+    """Where each piece of the best path stops, found by following the ``winners`` back from its ``end``."""
+    step = f"struct({step_back('place')} AS place, concat(array(place), trail.stops) AS stops)"
+    follow = f"(trail, place) -> if(place = trail.place, {step}, trail)"
+    empty = f"struct({end} AS place, CAST(array() AS ARRAY<INT>) AS stops)"
+    return f"aggregate(sequence({end}, {origin} + 1), {empty}, {follow}).stops"
+
+
+def path_ids(vocabulary: Vocabulary, stops: str) -> str:
+    """The ids of the pieces that stop there. A character without a piece is spelled in bytes."""
+    character = "substring(word, stop, 1)"
+    hex_bytes = f"regexp_extract_all(hex({character}), '..', 0)"
+    in_bytes = f"transform({hex_bytes}, byte -> {vocabulary.first_byte_id} + int(conv(byte, 16, 10)))"
+    alone = f"coalesce(try_element_at(characters, {character}), {in_bytes})"
+    return f"flatten(transform({stops}, stop -> if(get(winners, stop).id IS NULL, {alone}, array(winners[stop].id))))"
+
+
+def _scoring(vocabulary: Vocabulary) -> _Scoring:
+    return _BY_TRANSITIONS if vocabulary.by_merges else _BY_EDGES

@@ -9,6 +9,8 @@ join as a compressed outline: for each of its words, the row among the common on
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from hashlib import sha1
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -20,16 +22,23 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import portions, utf8
-from tallyhouse.llm.corpus import attach, keyed_texts, settle, spare_name
+from tallyhouse.llm.batches import portions, slices_of, utf8
+from tallyhouse.llm.corpus import DOCUMENT_KEY, keyed_texts, settle
 from tallyhouse.llm.lattice import spell_words
+from tallyhouse.llm.long_words import spell_long_words
 from tallyhouse.llm.vocabulary import Vocabulary
 from tallyhouse.operators.relational import aggregate, derive, project
 from tallyhouse.operators.sizing import spread
 
-_LONGEST_WORD_BYTES = 512
-_PORTION_BYTES = 4 << 20
+# A worker holds so much text, or the ids of so many words, at a time.
+_PORTION_BYTES = 2 << 20
+_PORTION_WORDS = 100_000
+
+# Longer words are spelled in sections, and never count as common.
+_SHORT_WORD_CHARACTERS = 64
+_LONG_TIER = -1
 _LATTICE_CHARACTERS_PER_TASK = 200_000
+_IDS = pa.list_(pa.int32())
 
 
 class _Splitter(NamedTuple):
@@ -46,79 +55,98 @@ class _Splitter(NamedTuple):
         is_cut[1:-1] = ~self.inseparable[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        for overlong in np.flatnonzero(np.diff(cuts) > _LONGEST_WORD_BYTES):
-            start, stop = cuts[overlong : overlong + 2]
-            characters = np.flatnonzero(data[start:stop] & 0xC0 != 0x80)
-            is_cut[start + characters[1:][np.diff(characters // _LONGEST_WORD_BYTES) > 0]] = True
-        cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         return pa.LargeListArray.from_arrays(np.searchsorted(cuts, offsets), words)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = 500_000) -> DataFrame:
-    """Add ``token_ids``, from which ``decode`` restores the text exactly. A null text, like an empty one, has none.
+class _Decoder:
+    def __init__(self, vocabulary: Vocabulary):
+        self._letters, self._bounds = utf8(vocabulary.spellings())
+        self._sizes = np.append(np.diff(self._bounds), 0)
+        self._added = b" " if vocabulary.adds_space else b""
 
-    The ids are those of the SentencePiece library, with two exceptions. The character U+2581, which
-    that turns into a space, is spelled in bytes. And a run of over 512 bytes that pieces can span at
-    every point is spelled in parts of that length. Of equally good paths, the one with the longer last
-    piece wins. ``common_words`` bounds the broadcast and changes no result. Odd rows: see ``llm.corpus``.
-    """
-    texts, splitter = keyed_texts(docs), _Splitter(vocabulary.inseparable(), vocabulary.adds_space)
-    counted = settle(_count_words(texts, splitter))
-    tiers = aggregate(counted, ["tier"], words="count(*)", characters="sum(length(word))").collect()
-    tiers.sort(reverse=True)
-    fitting = [tier for tier, total in zip(tiers, accumulate(tier.words for tier in tiers)) if total <= common_words]
-    is_common = f"tier >= {fitting[-1].tier}" if fitting else "false"
+    def __call__(self, ids: pa.Array) -> bytes:
+        nothing = len(self._sizes) - 1
+        known = np.minimum(ids.fill_null(nothing).to_numpy().astype(np.uint64), nothing).astype(np.intp)
+        sizes = self._sizes.take(known)
+        shifts = np.repeat(self._bounds.take(known) - np.cumsum(sizes) + sizes, sizes)
+        return self._letters.take(shifts + np.arange(len(shifts))).tobytes().removeprefix(self._added)
 
-    context = docs.sparkSession.sparkContext
-    tasks = max(context.defaultParallelism, sum(tier.characters for tier in tiers) // _LATTICE_CHARACTERS_PER_TASK)
-    spelled = settle(spell_words(counted.repartition(tasks, "word"), vocabulary))
-    commonest_first = [("tier", "descending"), ("word", "ascending")]
-    common = context.broadcast(spelled.where(is_common).toArrow().sort_by(commonest_first).combine_chunks())
-    outline, rare = spare_name(), spare_name()
-    rare_spellings = _rare_spellings(texts, splitter, common, spelled.where(f"NOT {is_common}")).toDF("doc", rare)
 
-    @F.arrow_udf("binary")
-    def outlines_of(texts: pa.Array) -> pa.Array:
-        parts = (splitter.words(texts[part]) for part in portions(texts, _PORTION_BYTES))
-        return pa.array([packed for words in parts for packed in _outlines(words, common.value)], pa.binary())
-
-    @F.arrow_udf("array<int>")
-    def filled(outlines: pa.Array, spellings: pa.Array) -> pa.Array:
-        parts = portions(outlines, _PORTION_BYTES // 2)
-        return pa.concat_arrays([_fill(outlines[part], common.value, spellings[part]) for part in parts])
+def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = 500_000) -> DataFrame:
+    """Add ``token_ids``, from which ``decode`` restores the text exactly. A null text, like an empty one, has none.
 
-    outlined = attach(spread(docs).withColumn(outline, outlines_of("text")), settle(rare_spellings))
-    return outlined.withColumn("token_ids", filled(outline, rare)).drop(outline, rare)
+    The ids are those of the SentencePiece library, however long a text or an unbroken run in it is. Only
+    the character U+2581, which the library turns into a space and so loses, is spelled in bytes instead.
+    Of equally good paths, the one with the longer last piece wins. ``common_words`` bounds the broadcast
+    and changes no result. Odd rows: see ``llm.corpus``.
+    """
+    outlined, common = _outlined(docs.drop("token_ids"), "struct(*)", vocabulary, common_words)
+    schema = project(outlined, "carried", token_ids="CAST(NULL AS ARRAY<INT>)").schema
+    return outlined.mapInArrow(partial(_filled, common), schema).select("carried.*", "token_ids")
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The text that the ids spell; null for null. Null, unknown and control ids spell nothing, broken UTF-8 U+FFFD."""
-    spellings, added = vocabulary.spellings(), b" " if vocabulary.adds_space else b""
+    decoder = _Decoder(vocabulary)
 
     @F.arrow_udf("string")
     def spell(lists: pa.Array) -> pa.Array:
-        (letters, bounds), nothing = utf8(spellings), len(spellings)
-        sizes = np.append(np.diff(bounds), 0)
+        texts = (decoder(ids.values).decode(errors="replace") if ids.is_valid else None for ids in lists)
+        return pa.array(texts, pa.string(), size=len(lists))
+
+    return spell(token_ids)
 
-        def text_of(ids: pa.Array) -> str:
-            known = np.minimum(ids.fill_null(nothing).to_numpy().astype(np.uint64), nothing).astype(np.intp)
-            size = sizes.take(known)
-            shifts = np.repeat(bounds.take(known) - np.cumsum(size) + size, size)
-            return letters.take(shifts + np.arange(len(shifts))).tobytes().removeprefix(added).decode(errors="replace")
 
-        return pa.array((text_of(ids.values) if ids.is_valid else None for ids in lists), pa.string(), size=len(lists))
+def tokenize(docs: DataFrame, vocabulary: Vocabulary, common_words: int = 500_000) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and ``token_ids`` of each row, and whether decoding them gives a ``round_trip``.
 
-    return spell(token_ids)
+    The worker that makes a document's ids decodes them at once, and compares the text by its digest.
+    """
+    carried = "struct(doc_id, unhex(sha1(coalesce(text, ''))) AS digest)"
+    (outlined, common), decoder = _outlined(docs, carried, vocabulary, common_words), _Decoder(vocabulary)
+
+    def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _filled(common, batches):
+            digests = pa.array([sha1(decoder(ids.values)).digest() for ids in batch["token_ids"]], pa.binary())
+            yield batch.append_column("round_trip", pc.equal(digests, batch["carried"].field("digest")))
+
+    schema = project(outlined, "carried", token_ids="CAST(NULL AS ARRAY<INT>)", round_trip="boolean(NULL)").schema
+    encoded = outlined.mapInArrow(checked, schema)
+    return encoded.selectExpr("carried.doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids", "round_trip")
+
+
+def _outlined(docs: DataFrame, carried: str, vocabulary: Vocabulary, common_words: int) -> tuple[DataFrame, Broadcast]:
+    """Per row, the expression ``carried``, the ``outline`` and the spellings of ``rare`` words; and the common ones."""
+    texts, splitter = keyed_texts(docs), _Splitter(vocabulary.inseparable(), vocabulary.adds_space)
+    spelled, is_common = _spell_all(settle(_count_words(texts, splitter)), vocabulary, common_words)
+    commonest_first = spelled.where(is_common).toArrow().sort_by([("tier", "descending"), ("word", "ascending")])
+    words, ids = (commonest_first[column].combine_chunks() for column in ("word", "ids"))
+    common = docs.sparkSession.sparkContext.broadcast({"word": words.cast(pa.large_string()), "ids": ids.cast(_IDS)})
 
+    @F.arrow_udf("binary")
+    def outlines_of(texts: pa.Array) -> pa.Array:
+        parts = (splitter.words(texts[part]) for part in portions(texts, _PORTION_BYTES))
+        return pa.array([packed for words in parts for packed in _outlines(words, common)], pa.binary())
+
+    rare = settle(_rare_spellings(texts, splitter, common, spelled.where(f"NOT {is_common}")))
+    keyed = project(spread(docs), "text", doc=DOCUMENT_KEY, carried=carried)
+    outlined = keyed.withColumn("outline", outlines_of("text")).join(rare, "doc", "left")
+    return outlined.select("carried", "outline", "rare"), common
+
+
+def _spell_all(counted: DataFrame, vocabulary: Vocabulary, common_words: int) -> tuple[DataFrame, str]:
+    """The words with their ``ids``, and the condition that picks the highest tiers that fit ``common_words``."""
+    sizes = aggregate(counted, ["tier"], words="count(*)", characters="sum(length(word))").collect()
+    tiers = sorted((size for size in sizes if size.tier != _LONG_TIER), reverse=True)
+    fitting = [tier for tier, total in zip(tiers, accumulate(tier.words for tier in tiers)) if total <= common_words]
 
-def tokenize(docs: DataFrame, vocabulary: Vocabulary, **options) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``token_ids`` of each row, and whether decoding them gives a ``round_trip``."""
-    encoded = encode(project(docs, "doc_id", "text", digest="xxhash64(coalesce(text, ''))"), vocabulary, **options)
-    restored = F.xxhash64(decode("token_ids", vocabulary)) == F.col("digest")
-    return encoded.select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", restored.alias("round_trip")
-    )
+    cores = counted.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, sum(size.characters for size in sizes) // _LATTICE_CHARACTERS_PER_TASK)
+    spelled = spell_words(counted.where(f"tier <> {_LONG_TIER}").repartition(tasks, "word"), vocabulary)
+    if len(tiers) < len(sizes):
+        spelled = spelled.unionByName(spell_long_words(counted.where(f"tier = {_LONG_TIER}"), vocabulary, tasks))
+    return settle(spelled), f"tier >= {fitting[-1].tier}" if fitting else "false"
 
 
 def _count_words(texts: DataFrame, splitter: _Splitter) -> DataFrame:
@@ -130,7 +158,8 @@ def _count_words(texts: DataFrame, splitter: _Splitter) -> DataFrame:
                 words, counts = splitter.words(batch["text"][part]).values.value_counts().flatten()
                 yield pa.record_batch({"word": words.cast(pa.string()), "n": counts})
 
-    return aggregate(texts.select("text").mapInArrow(count, "word string, n long"), ["word"], tier="int(log2(sum(n)))")
+    tier = f"if(length(word) > {_SHORT_WORD_CHARACTERS}, {_LONG_TIER}, int(log2(sum(n))))"
+    return aggregate(texts.select("text").mapInArrow(count, "word string, n long"), ["word"], tier=tier)
 
 
 def _rare_spellings(texts: DataFrame, splitter: _Splitter, common: Broadcast, spelled: DataFrame) -> DataFrame:
@@ -140,7 +169,7 @@ def _rare_spellings(texts: DataFrame, splitter: _Splitter, common: Broadcast, sp
         for batch in batches:
             for part in portions(batch["text"], _PORTION_BYTES):
                 words = splitter.words(batch["text"][part])
-                places = np.flatnonzero(_rows_in(common.value, words) < 0)
+                places = np.flatnonzero(_rows_in(common, words) < 0)
                 owners = np.searchsorted(words.offsets, places, side="right") - 1
                 slots = places - words.offsets.to_numpy()[owners]
                 found = words.values.take(places).cast(pa.string())
@@ -148,26 +177,35 @@ def _rare_spellings(texts: DataFrame, splitter: _Splitter, common: Broadcast, sp
 
     wanted = texts.mapInArrow(uncommon_words, "doc struct<id: long, print: long>, slot long, word string")
     answers = aggregate(wanted.join(spelled, "word"), ["doc"], answers="collect_set(struct(slot, ids))")
-    return project(derive(answers, answers="sort_array(answers)"), "doc", "answers.ids")
+    return project(derive(answers, answers="sort_array(answers)"), "doc", rare="answers.ids")
 
 
-def _rows_in(common: pa.Table, words: pa.LargeListArray) -> np.ndarray:
-    """Each word's row in the table of common words, or -1."""
-    return pc.index_in(words.values, value_set=common["word"].cast(pa.large_string())).fill_null(-1).to_numpy()
+def _rows_in(common: Broadcast, words: pa.LargeListArray) -> np.ndarray:
+    """Each word's row among the common ones, or -1. Only the few distinct words at hand go into a hash table."""
+    coded = words.values.dictionary_encode()
+    codes = pc.index_in(common.value["word"], value_set=coded.dictionary)
+    rows = np.full(len(coded.dictionary), -1, np.int32)
+    rows[codes.drop_null().to_numpy()] = pc.indices_nonzero(codes.is_valid()).to_numpy()
+    return rows.take(coded.indices.to_numpy())
 
 
-def _outlines(words: pa.LargeListArray, common: pa.Table) -> Iterator[bytes]:
+def _outlines(words: pa.LargeListArray, common: Broadcast) -> Iterator[bytes]:
     """The rows are stored byte plane by byte plane, where those of the commonest words compress to almost nothing."""
     planes = (_rows_in(common, words) + 1).astype("<i4").view(np.uint8).reshape(-1, 4).T
     pack = zstandard.ZstdCompressor(level=1).compress
     return (pack(planes[:, start:stop].tobytes()) for start, stop in pairwise(words.offsets.to_pylist()))
 
 
-def _fill(outlines: pa.Array, common: pa.Table, rare_spellings: pa.Array) -> pa.ListArray:
+def _filled(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn outlines into ``token_ids``, and send them on as soon as a portion of words is done."""
     unpack = zstandard.ZstdDecompressor().decompress
-    planes = [np.frombuffer(unpack(outline), np.uint8).reshape(4, -1).T for outline in outlines.to_pylist()]
-    rows = np.ascontiguousarray(np.concatenate(planes)).view("<i4").ravel() - 1
-    rows = np.where(rows < 0, len(common) + np.cumsum(rows < 0) - 1, rows)
-    known = [ids.cast(pa.list_(pa.int32())) for ids in (*common["ids"].chunks, rare_spellings.flatten())]
-    spelled = pa.concat_arrays(known).take(rows)
-    return pa.ListArray.from_arrays(spelled.offsets.take(np.cumsum([0, *map(len, planes)])), spelled.values)
+    for batch in filter(len, batches):
+        outlines = batch["outline"].to_pylist()
+        for part in slices_of([zstandard.frame_content_size(outline) // 4 for outline in outlines], _PORTION_WORDS):
+            planes = [np.frombuffer(unpack(outline), np.uint8).reshape(4, -1).T for outline in outlines[part]]
+            rows = np.ascontiguousarray(np.concatenate(planes)).view("<i4").ravel() - 1
+            known, rare = common.value["ids"].take(rows[rows >= 0]), batch["rare"][part].flatten().cast(_IDS)
+            in_text_order = np.where(rows < 0, len(known) + np.cumsum(rows < 0), np.cumsum(rows >= 0)) - 1
+            spelled = pa.concat_arrays([known, rare]).take(in_text_order)
+            ids = pa.ListArray.from_arrays(spelled.offsets.take(np.cumsum([0, *map(len, planes)])), spelled.values)
+            yield pa.record_batch({"carried": batch["carried"][part], "token_ids": ids})

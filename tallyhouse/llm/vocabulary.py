@@ -49,6 +49,10 @@ class Vocabulary(NamedTuple):
         by_merges = all(score.is_integer() for _, score in pieces.values())
         return cls(pieces, first_byte_id, by_merges, adds_space=normalized != probe)
 
+    def longest_piece(self) -> int:
+        """Its length in characters."""
+        return max(map(len, self.pieces))
+
     def piece_table(self) -> pa.Table:
         """The edges that a lattice can have.
 

@@ -39,11 +39,38 @@ def test_ids_are_the_librarys_on_any_run_of_pieces(spark, tiny_tasks, vocabulary
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in rows)
 
 
-def test_the_space_mark_and_endless_words_survive_the_round_trip(spark, vocabulary):
-    texts = ["a\N{LOWER ONE EIGHTH BLOCK}b", "a" * 100_000, " " * 3000, "х" + "ст" * 2000]
+def test_the_space_mark_survives_the_round_trip(spark, vocabulary):
+    texts = ["a\N{LOWER ONE EIGHTH BLOCK}b", "\N{LOWER ONE EIGHTH BLOCK}" * 100]
     assert all(row.round_trip for row in tokenize(documents(spark, texts), vocabulary).collect())
 
 
+def test_ids_are_the_librarys_on_unbroken_runs_of_any_length(spark, vocabulary, library):
+    rng = random.Random(3)
+    texts = ["a" * 100_000, "-" * 100_001, "".join(rng.choices("acgt", k=100_000)), " " * 3000, "х" + "ст" * 2000]
+    texts += ["the" * 400, "information" * 100, *("=" * length for length in range(60, 135))]
+    texts += ["".join(rng.choices(letters, k=700)) for letters in ("ab", "-=*", "aelo", "etaoinsr", "ло")]
+    rows = in_order(tokenize(documents(spark, texts), vocabulary))
+    assert [row.token_ids == ids for row, ids in zip(rows, library.encode(texts), strict=True)] == [True] * len(texts)
+    assert all(row.round_trip for row in rows)
+
+
+def test_of_equally_good_paths_the_longer_last_piece_wins_at_any_length(spark):
+    rng = random.Random(4)
+    scores = {"a": -1.0, "b": -1.0, "aa": -2.0, "ab": -1.5, "ba": -1.5, "aaa": -3.0, "bab": -2.5, "bb": -2.5}
+    ids = {piece: 256 + number for number, piece in enumerate(scores)}
+    model = Vocabulary({piece: (ids[piece], score) for piece, score in scores.items()}, 0, False, False)
+
+    def viterbi(word):
+        paths = [(0.0, 0, [])]
+        for stop in range(1, len(word) + 1):
+            endings = ((piece, paths[stop - len(piece)]) for piece in scores if word[:stop].endswith(piece))
+            paths.append(max((path[0] + scores[piece], len(piece), [*path[2], ids[piece]]) for piece, path in endings))
+        return paths[-1][2]
+
+    texts = ["aaaa", "a" * 1000, "ab" * 250 + "a", *("".join(rng.choices("ab", k=k)) for k in range(5, 400, 13))]
+    assert [row.token_ids for row in in_order(tokenize(documents(spark, texts), model))] == list(map(viterbi, texts))
+
+
 def test_a_unigram_model_gets_the_best_of_all_segmentations(spark):
     rng = random.Random(17)
     pieces = ["".join(letters) for size in (1, 2, 3, 4) for letters in product("abc", repeat=size)]
