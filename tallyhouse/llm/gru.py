@@ -1,6 +1,6 @@
-"""A bidirectional gated recurrent network that gives each byte of a window a class (Cho et al., 2014).
+"""A bidirectional gated recurrent network that gives each byte of a text a class (Cho et al., 2014).
 
-Windows are the columns of an array of symbols: byte values, followed by ``PADDING``. All windows
+Texts are the columns of an array of symbols: byte values, followed by ``PADDING``. All of them
 advance together, so each step of time is a few large array operations.
 """
 
@@ -14,6 +14,8 @@ import numpy as np
 # Its embedding is zero and the cells have no bias, so a state stays zero until the first real byte.
 PADDING = 256
 
+_BLOCK_BYTES = 64
+
 
 class Weights(NamedTuple):
     """A first axis of 2 is the direction. Cells hold the reset gate, the update gate and the candidate, in turn."""
@@ -42,14 +44,35 @@ def random_weights(classes: int, hidden: int, random: np.random.Generator, input
     return Weights(embedding, normal(2, 3 * hidden, inputs), normal(2, 3 * hidden, hidden), normal(2, classes, hidden))
 
 
-def class_probabilities(weights: Weights, symbols: np.ndarray) -> np.ndarray:
-    """Positions x classes x windows; all zero on padding."""
-    with np.errstate(over="ignore"):
-        return _softmax(_logits(weights, 0, symbols) + _logits(weights, 1, symbols[::-1])[::-1], symbols)
+def symbols_of(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, length: int) -> np.ndarray:
+    """One column per start: ``length`` bytes from there on, padded from its stop."""
+    places = starts + np.arange(length)[:, None]
+    return np.where(places < stops, data.take(places, mode="clip"), np.intp(PADDING))
+
+
+def read_texts(
+    weights: Weights, data: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Read the texts between these bounds, the longest first, each in one unbroken pass per direction.
+
+    Yields blocks of positions from the last to the first: each block's first position, and its probabilities
+    as positions x classes x the texts that reach it, which are all zero on padding.
+    """
+
+    def block(first: int) -> np.ndarray:
+        reaching = np.count_nonzero(starts + first < stops)
+        return symbols_of(data, starts[:reaching] + first, stops[:reaching], _BLOCK_BYTES)
+
+    firsts = range(0, (stops - starts).max(initial=0), _BLOCK_BYTES)
+    forward, backward = (_Reader(weights, direction, len(starts)) for direction in range(2))
+    ahead = [forward.advance(block(first)) for first in firsts]
+    for first in reversed(firsts):
+        symbols = block(first)
+        yield first, _softmax(ahead.pop() + backward.advance(symbols[::-1])[::-1], symbols)
 
 
 def gradients(weights: Weights, symbols: np.ndarray, classes: np.ndarray) -> Weights:
-    """Backpropagate through time the mean cross-entropy of all bytes against their window's class."""
+    """Backpropagate through time the mean cross-entropy of all bytes against their column's class."""
     steps = list(_sweep(weights, symbols))
     states = np.stack([step.state for step in steps])
     is_byte = symbols != PADDING
@@ -113,38 +136,45 @@ def _sweep(weights: Weights, symbols: np.ndarray) -> Iterator[_Step]:
         yield _Step(inputs, previous, recalled[:, 2 * hidden :], gates, candidate, state)
 
 
-def _logits(weights: Weights, direction: int, symbols: np.ndarray) -> np.ndarray:
+class _Reader:
     """One direction's part of the class scores: the cell of ``_sweep``, arranged for reading a whole corpus.
 
     What a symbol adds to the cell is looked up in a table, and all else happens in place. The weights
     are scaled so that one exponential serves each unit: a gate is ``1 / (1 + exp(-x))``, and ``tanh(x)``
     is ``2 / (1 + exp(-2x)) - 1``. An exponential that overflows gives the right limit.
     """
-    hidden, scales = weights.from_state.shape[-1], np.float32([-1, -1, -2])[:, None, None]
-    from_symbol = weights.embedding @ weights.from_input[direction].reshape(3, hidden, -1).mT * scales
-    from_state = np.ascontiguousarray(weights.from_state[direction].reshape(3, hidden, hidden).mT * scales)
-
-    logits = np.empty((len(symbols), weights.to_class.shape[1], symbols.shape[1]), from_symbol.dtype)
-    cell = np.empty((3, symbols.shape[1], hidden), from_symbol.dtype)
-    divisors, candidate, state = cell[:2], cell[2], np.zeros_like(cell[2])
-    for read, scores in zip(symbols, logits, strict=True):
-        driven = from_symbol.take(read, axis=1)
-        np.matmul(state, from_state, out=cell)
-        divisors += driven[:2]
-        _one_plus_exp(divisors)
-        candidate /= divisors[0]
-        candidate += driven[2]
-        np.divide(2, _one_plus_exp(candidate), out=candidate)
-        candidate -= 1
-        state -= candidate
-        state /= divisors[1]
-        state += candidate
-        np.matmul(weights.to_class[direction], state.T, out=scores)
-    return logits
-
-
-def _one_plus_exp(numbers: np.ndarray) -> np.ndarray:
-    return np.add(np.exp(numbers, out=numbers), 1, out=numbers)
+
+    def __init__(self, weights: Weights, direction: int, texts: int):
+        hidden, scales = weights.from_state.shape[-1], np.float32([-1, -1, -2])[:, None, None]
+        self._from_symbol = weights.embedding @ weights.from_input[direction].reshape(3, hidden, -1).mT * scales
+        self._from_state = np.ascontiguousarray(weights.from_state[direction].reshape(3, hidden, hidden).mT * scales)
+        self._to_class = weights.to_class[direction]
+        self._states = np.zeros((texts, hidden), self._from_symbol.dtype)
+
+    def advance(self, symbols: np.ndarray) -> np.ndarray:
+        """Read on in as many of the first texts as ``symbols`` has columns, from the states that they were left in."""
+        state, from_symbol, from_state = self._states[: symbols.shape[1]], self._from_symbol, self._from_state
+        logits = np.empty((len(symbols), len(self._to_class), len(state)), state.dtype)
+        cell, one, two = np.empty((3, *state.shape), state.dtype), np.array(1, state.dtype), np.array(2, state.dtype)
+        divisors, (reset, update, candidate) = cell[:2], cell
+        with np.errstate(over="ignore"):
+            for read, scores in zip(symbols, logits, strict=True):
+                driven = from_symbol.take(read, axis=1)
+                np.matmul(state, from_state, out=cell)
+                divisors += driven[:2]
+                np.exp(divisors, out=divisors)
+                divisors += one
+                candidate /= reset
+                candidate += driven[2]
+                np.exp(candidate, out=candidate)
+                candidate += one
+                np.divide(two, candidate, out=candidate)
+                candidate -= one
+                state -= candidate
+                state /= update
+                state += candidate
+                np.matmul(self._to_class, state.T, out=scores)
+        return logits
 
 
 def _softmax(logits: np.ndarray, symbols: np.ndarray) -> np.ndarray:

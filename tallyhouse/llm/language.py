@@ -1,8 +1,8 @@
 """Language identification by a recurrent network over bytes, learned from the corpus's own labels.
 
-The network reads a text in windows, in both directions, and gives every byte a probability for each
-language. A document's probabilities are the means over all its bytes, so in a mixed text they are
-about the shares of the languages.
+The network reads a text from end to end in both directions, and gives every byte a probability for
+each language. A document's probabilities are the means over all its bytes, so in a mixed text they
+are about the shares of the languages.
 """
 
 from __future__ import annotations
@@ -16,18 +16,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import portions, utf8
+from tallyhouse.llm.batches import portions, slices_of, utf8
 from tallyhouse.llm.corpus import settle, spare_name
-from tallyhouse.llm.gru import PADDING, Weights, class_probabilities, random_weights, train
+from tallyhouse.llm.gru import Weights, random_weights, read_texts, symbols_of, train
+from tallyhouse.llm.spans import let
 from tallyhouse.operators.relational import aggregate, derive, project, top_per_key
 from tallyhouse.operators.sizing import broadcast_if_small, spread
 
 UNDETERMINED = "und"
 
 _HAS_LETTER = r"coalesce(text RLIKE r'\p{L}', false)"
-_WINDOW_BYTES = 64
-_EXCERPT_CHARACTERS = 256
-_TRAINING_WINDOWS, _PREDICTION_WINDOWS = 96, 512
+_WINDOWS_PER_STEP = 96
+
+# A worker reads so many texts side by side, and holds about so many class scores of their bytes.
+_TEXTS_AT_ONCE = 512
+_SCORES_AT_ONCE = 16 << 20
 _PORTION_BYTES = 4 << 20
 
 
@@ -37,29 +40,33 @@ class LanguageModel(NamedTuple):
 
 
 def learn_languages(
-    docs: DataFrame, per_language: int = 1000, max_examples: int = 100_000, hidden: int = 12, steps: int = 300
+    docs: DataFrame,
+    per_language: int = 1000,
+    max_examples: int = 100_000,
+    hidden: int = 12,
+    steps: int = 300,
+    window_bytes: int = 64,
 ) -> LanguageModel:
     """Train on the rows that have a ``lang`` and a letter in their ``text``; the same rows give the same model.
 
-    The network sees a bounded sample: an excerpt from anywhere in each of ``per_language`` documents
-    per language, drawn by hash, and at most ``max_examples`` in all. Raise ``hidden`` and ``steps``
-    for more than a handful of languages.
+    The network sees a bounded sample: ``per_language`` documents of each language, drawn by hash, and at
+    most ``max_examples`` in all. Each step backpropagates through windows of ``window_bytes``, which are
+    drawn from the whole of those texts. Raise ``hidden`` and ``steps`` for more than a handful of languages.
     """
     usable = project(docs.where(f"lang IS NOT NULL AND {_HAS_LETTER}"), "lang", "text", draw="xxhash64(doc_id, text)")
     # Thinning each language to about twice its sample keeps the ranking small, however many tasks feed it.
     strides = settle(aggregate(usable, ["lang"], stride=f"greatest(count(*) DIV {2 * per_language}, 1)"))
-    drawn = usable.join(broadcast_if_small(strides), "lang").where("pmod(xxhash64(draw), stride) = 0")
-    start = f"int(pmod(draw, greatest(length(text) - {_EXCERPT_CHARACTERS}, 0) + 1))"
-    excerpts = derive(drawn, text=f"substring(text, {start} + 1, {_EXCERPT_CHARACTERS})").distinct()
-    sample = top_per_key(excerpts, ["lang"], "draw", per_language).orderBy("position", "lang").limit(max_examples)
-    examples = sample.collect()
+    drawn = usable.join(broadcast_if_small(strides), "lang").where("pmod(xxhash64(draw), stride) = 0").distinct()
+    sample = settle(top_per_key(drawn, ["lang"], "draw", per_language))
+    windows = _training_windows(sample, max_examples, steps * _WINDOWS_PER_STEP, window_bytes)
+    examples = sorted(windows.collect())
 
     languages = tuple(sorted({example.lang for example in examples})) or (UNDETERMINED,)
     random = np.random.default_rng(0)
     weights = random_weights(len(languages), hidden, random)
     if len(languages) > 1:
         classes = np.array([languages.index(example.lang) for example in examples])
-        train(weights, _training_batches([example.text for example in examples], classes, random), steps)
+        train(weights, _training_batches([example.window for example in examples], classes, random), steps)
     return LanguageModel(languages, weights)
 
 
@@ -72,7 +79,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        pooled = np.concatenate([_pooled(model, texts[part]) for part in portions(texts, _PORTION_BYTES)])
+        pooled = _pooled(model, texts)
         columns = [pa.array(model.languages).take(pooled.argmax(axis=1)), pa.array(pooled.max(axis=1).clip(0, 1))]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
@@ -106,49 +113,52 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return identified.where(f"lang_pred <> '{UNDETERMINED}' AND score >= {min_score}").select("original.*")
 
 
-def _windows(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """One column per start: the bytes from there on, padded from its stop."""
-    places = starts + np.arange(_WINDOW_BYTES)[:, None]
-    return np.where(places < stops, data.take(places, mode="clip"), np.intp(PADDING))
+def _training_windows(sample: DataFrame, max_examples: int, windows: int, window_bytes: int) -> DataFrame:
+    """About so many rows of ``lang`` and ``window``: equally many from each text, each from anywhere in it."""
+    chosen = sample.select("position", "lang").orderBy("position", "lang").limit(max_examples)
+    per_text = -(-windows // max(chosen.count(), 1))
+    texts = project(sample.join(chosen, ["position", "lang"]), "lang", "draw", content="binary(text)")
+    start = f"int(pmod(xxhash64(draw, _turn), greatest(length(_content) - {window_bytes}, 0) + 1))"
+    cut = f"transform(sequence(1, {per_text}), _turn -> substring(_content, {start} + 1, {window_bytes}))"
+    return project(texts, "lang", window=f"explode({let(cut, _content='content')})")
 
 
 def _training_batches(
-    texts: Sequence[str], classes: np.ndarray, random: np.random.Generator
+    windows: Sequence[bytes], classes: np.ndarray, random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Endless random windows, each language equally often. Some are cut short, as the ends of texts are."""
-    data, offsets = utf8(pa.array(texts))
-    chances = 1 / np.bincount(classes)[classes]
+    """Endless random choices of the windows, each language equally often. Some are cut short, as small texts are."""
+    data, offsets = utf8(pa.array(windows))
+    chances, longest = 1 / np.bincount(classes)[classes], max(map(len, windows))
     while True:
-        drawn = random.choice(len(texts), _TRAINING_WINDOWS, p=chances / chances.sum())
-        first, stops = offsets[drawn], offsets[drawn + 1]
-        starts = random.integers(first, np.maximum(stops - _WINDOW_BYTES, first), endpoint=True)
-        lengths = random.integers(4, 3 * _WINDOW_BYTES, len(drawn))
-        yield _windows(data, starts, np.minimum(stops, starts + lengths)), classes[drawn]
+        drawn = random.choice(len(windows), _WINDOWS_PER_STEP, p=chances / chances.sum())
+        stops = np.minimum(offsets[drawn + 1], offsets[drawn] + random.integers(4, 3 * longest + 4, len(drawn)))
+        yield symbols_of(data, offsets[drawn], stops, longest), classes[drawn]
 
 
-def _read(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Run the network over all bytes, a block of windows at a time: their texts, starts and probabilities."""
-    counts = -(-np.diff(offsets) // _WINDOW_BYTES)
-    owners = np.repeat(np.arange(len(counts)), counts)
-    starts = offsets[owners] + (np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]) * _WINDOW_BYTES
-    for at in range(0, len(owners), _PREDICTION_WINDOWS):
-        owner, start = owners[at : at + _PREDICTION_WINDOWS], starts[at : at + _PREDICTION_WINDOWS]
-        yield owner, start, class_probabilities(model.weights, _windows(data, start, offsets[owner + 1]))
+def _read(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """Run the network over all bytes, texts of similar length together. Yields each block with its texts' numbers."""
+    lengths = np.diff(offsets)
+    longest_first = np.argsort(-lengths, kind="stable")
+    room = np.maximum(lengths[longest_first] * len(model.languages), _SCORES_AT_ONCE // _TEXTS_AT_ONCE)
+    for part in slices_of(room, _SCORES_AT_ONCE):
+        texts = longest_first[part]
+        for first, probabilities in read_texts(model.weights, data, offsets[texts], offsets[texts + 1]):
+            yield texts[: probabilities.shape[2]], first, probabilities
 
 
 def _pooled(model: LanguageModel, texts: pa.Array) -> np.ndarray:
     data, offsets = utf8(texts)
     totals = np.zeros((len(texts), len(model.languages)))
     for owners, _, probabilities in _read(model, data, offsets):
-        np.add.at(totals, owners, probabilities.sum(axis=0).T.astype(float))
+        totals[owners] += probabilities.sum(axis=0).T
     return totals / np.maximum(np.diff(offsets), 1)[:, None]
 
 
 def _runs(model: LanguageModel, texts: pa.Array) -> Iterator[list[tuple[int, int, str]]]:
     data, offsets = utf8(texts)
     labels = np.zeros(len(data), np.int32)
-    for owners, starts, probabilities in _read(model, data, offsets):
-        places = starts + np.arange(_WINDOW_BYTES)[:, None]
+    for owners, first, probabilities in _read(model, data, offsets):
+        places = offsets[owners] + first + np.arange(len(probabilities))[:, None]
         is_byte = places < offsets[owners + 1]
         labels[places[is_byte]] = probabilities.argmax(axis=1)[is_byte]
     for first, last in pairwise(offsets):

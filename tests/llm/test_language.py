@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm.corpus import read_table
-from tallyhouse.llm.gru import PADDING, Weights, class_probabilities, gradients, random_weights
-from tallyhouse.llm.language import identify_languages, keep_identified, language_runs, learn_languages
+from tallyhouse.llm.gru import PADDING, Weights, gradients, random_weights, read_texts
+from tallyhouse.llm.language import LanguageModel, identify_languages, keep_identified, language_runs, learn_languages
 from tallyhouse.llm.queries import document_languages
 from tests.helpers import frame, values
 from tests.llm.corpora import documents, in_order, stored
@@ -25,6 +25,57 @@ def samples(large_dir):
     return {row["lang"]: row["text"] for row in stored(large_dir, "documents") if 2000 < row["n_chars"] < 3000}
 
 
+def class_probabilities(weights, symbols):
+    """Positions x classes x columns, reading each column as a text of its own."""
+    found = np.zeros((len(symbols), weights.to_class.shape[1], symbols.shape[1]))
+    for number, column in enumerate(symbols.T):
+        ((_, block),) = read_texts(weights, column, np.array([0]), np.array([len(column)]))
+        found[:, :, number] = block[: len(column), :, 0]
+    return found
+
+
+def plain_scores(weights, text):
+    """The textbook network, one byte at a time and in double precision."""
+    embedding, from_input, from_state, to_class = (part.astype(float) for part in weights)
+    logits = np.zeros((len(text), to_class.shape[1]))
+    for direction, places in enumerate([range(len(text)), range(len(text))[::-1]]):
+        state = np.zeros(from_state.shape[-1])
+        for place in places:
+            driven = (from_input[direction] @ embedding[text[place]]).reshape(3, -1)
+            recalled = (from_state[direction] @ state).reshape(3, -1)
+            reset, update = 1 / (1 + np.exp(-driven[:2] - recalled[:2]))
+            state = (1 - update) * np.tanh(driven[2] + reset * recalled[2]) + update * state
+            logits[place] += to_class[direction] @ state
+    return (np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+def test_report_gives_the_scores_of_an_unbroken_plain_network(spark, samples, tmp_path):
+    medley = "".join(samples.values()).encode("ascii", "ignore").decode()
+    texts = [*samples.values(), *(f"a{medley * 2}"[:length] for length in (1, 64, 65, 10_000))]
+    ids = [doc_id for doc_id in range(100) if zlib.crc32(str(doc_id).encode()) % 3 != 1]
+    docs = frame(spark, "doc_id bigint, text string, lang string", zip(ids, texts, [*samples, *[None] * 4]))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    model = learn_languages(docs)
+    for text, row in zip(texts, in_order(document_languages(spark, str(tmp_path))), strict=True):
+        scores = plain_scores(model.weights, text.encode())
+        assert (row.lang_pred, row.score) == (model.languages[scores.argmax()], pytest.approx(scores.max(), abs=2e-4))
+
+
+def test_training_draws_from_the_whole_of_each_text(spark):
+    letters = {"xx": "abcdefgh", "yy": "stuvwxyz"}
+    rows = [(0, "".join(letter * 1000 for letter in own), lang) for lang, own in letters.items()]
+    model = learn_languages(frame(spark, "doc_id bigint, text string, lang string", rows), steps=60)
+    probes = documents(spark, [letter * 50 for letter in "".join(letters.values())])
+    rows = in_order(identify_languages(probes, model))
+    assert [row.lang_pred for row in rows if row.score > 0.9] == ["xx"] * 8 + ["yy"] * 8
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    weights = random_weights(2, 4, np.random.default_rng(0))
+    undecided = LanguageModel(("de", "en"), weights._replace(to_class=0 * weights.to_class))
+    assert values(identify_languages(documents(spark, ["word"]), undecided), "lang_pred", "score") == [("de", 0.5)]
+
+
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(1)
     weights = Weights(*(part.astype(float) for part in random_weights(3, 4, random, inputs=5)))
