@@ -6,7 +6,8 @@ writes down pairs. Equal sets first become one node. Two passes follow:
 1. Each node that shares a band gets a home: a block of bounded size in its fullest bucket. Linking
    within blocks connects nearly all of a group, however large, in linear work.
 2. In each bucket that still holds several components, the nodes outside the largest are held against
-   all others, by sketch alone. Where a link is possible, the text visits its partner's home.
+   all others, by sketch alone. Where a link is possible, the text visits its partner's home. If there
+   are so many of them that this would be quadratic, ``llm.prefixes`` first divides the bucket exactly.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ from pyspark.sql import DataFrame
 from tallyhouse.llm.batches import map_groups, map_rows
 from tallyhouse.llm.components import merge_components, with_smallest
 from tallyhouse.llm.corpus import NO_ID, attach, keyed_texts, settle, settle_counting, settle_result
+from tallyhouse.llm.prefixes import prefix_buckets
 from tallyhouse.llm.sketches import Sketcher, odd_bits, shingle_set
 from tallyhouse.operators.relational import aggregate, derive, project, struct_of
 
 _BLOCK_BYTES = 1_500_000
+_FEW_BLOCKS = 2
 _TRAITS = ["n_shingles", "sketch", "whole_sketch"]
 
 
@@ -74,8 +77,9 @@ def _groups(docs: DataFrame, sketcher: Sketcher, least: Fraction, block_size: in
     nodes = settle(united(nodes, derive(suspects, meeting="explode(blocks)", component="node", home="node")))
 
     states = settle(suspects.select("node", "home", "n_bytes", *_TRAITS).join(nodes["node", "component"], "node"))
+    undecided = _undecided_seats(seats, states, suspects, sketcher, least, block_size)
     calls = map_groups(
-        _open_tiles(seats, states, block_size),
+        _tiles(undecided, states),
         ["tile"],
         partial(_call_visits, sketcher, least),
         "node long, component long, n_bytes long, venue long, is_host boolean",
@@ -118,29 +122,57 @@ def _with_homes_and_texts(sets: DataFrame, seats: DataFrame, texts: DataFrame) -
     return texts.join(housed, ["id", "print"]).dropDuplicates(["node"])
 
 
-def _open_tiles(seats: DataFrame, states: DataFrame, block_size: int) -> DataFrame:
-    """Deal the undecided buckets into tiles of two blocks, so that every stray shares one with every other node.
+def _undecided_seats(
+    seats: DataFrame, states: DataFrame, suspects: DataFrame, sketcher: Sketcher, least: Fraction, block_size: int
+) -> DataFrame:
+    """The seats of the buckets that may still hold a new link. Crowded ones give way to buckets by rare shingles."""
 
-    Strays, the nodes outside a bucket's largest component, fill its first blocks. Two blocks of the
-    largest component need no tile, nor does a block with itself if it is in some other tile.
-    """
-    seated = settle(seats.select("bucket", "node").join(states["node", "component", "home"], "node"))
-    parties = aggregate(seated, ["bucket", "component"], size="count(*)", low="min(home)", high="max(home)")
+    def placed(seats: DataFrame) -> DataFrame:
+        return settle(seats.join(states["node", "component", "home"], "node"))
+
+    seated, is_crowded = placed(project(seats, "bucket", "node", is_core="true")), f"blocks[0] > {_FEW_BLOCKS}"
+    buckets, n_crowded = settle_counting(_open_buckets(seated, block_size), is_crowded)
+    undecided = seated.join(buckets.where(f"NOT {is_crowded}"), "bucket")
+    if not n_crowded:
+        return undecided
+    crowd = settle(seated.join(buckets.where(is_crowded), "bucket").select("node").distinct())
+    reseated = placed(prefix_buckets(suspects.join(crowd, "node"), sketcher, least))
+    return undecided.unionByName(reseated.join(settle(_open_buckets(reseated, block_size)), "bucket"))
+
+
+def _open_buckets(seated: DataFrame, block_size: int) -> DataFrame:
+    """The buckets with several components and homes: their ``largest`` component, and ``blocks`` per kind of seat."""
+    parties = aggregate(
+        seated, ["bucket", "component"], size="count(*)", cores="count_if(is_core)", low="min(home)", high="max(home)"
+    )
     buckets = aggregate(
-        parties,
+        derive(parties, rims="size - cores"),
         ["bucket"],
         is_open="count(*) > 1 AND min(low) < max(high)",
-        largest="max(struct(size, component)).component",
-        strays=f"ceil((sum(size) - max(size)) / {block_size})",
-        others=f"ceil(max(size) / {block_size})",
+        largest="max(struct(size, component, cores, rims))",
+        cores="sum(cores)",
+        rims="sum(rims)",
     )
-    members = seated.join(settle(buckets.where("is_open")), "bucket")
-    placed = derive(
-        members.join(states.drop("component", "home"), "node"),
+    seats = "array(cores - largest.cores, rims - largest.rims, largest.cores, largest.rims)"
+    blocks = f"transform({seats}, n -> ceil(n / {block_size}))"
+    return project(buckets.where("is_open"), "bucket", blocks=blocks, largest="largest.component")
+
+
+def _tiles(seats: DataFrame, states: DataFrame) -> DataFrame:
+    """Deal each bucket into tiles of two blocks, so that any two nodes that may still be linked share one.
+
+    Of such a pair one is a stray, a node outside the largest component, and one has a core seat. A seat's
+    ``kind`` has a bit for each of the two that it is not, so blocks meet if their kinds share no bit.
+    A block needs no tile with itself, since it is in some other.
+    """
+    kinds = derive(
+        seats.join(states.drop("component", "home"), "node"),
         is_stray="component <> largest",
-        block="if(component = largest, strays + pmod(home, others), pmod(home, strays))",
+        kind="2 * int(component = largest) + int(NOT is_core)",
     )
-    partners = "array_remove(sequence(0L, if(block < strays, strays + others, strays) - 1), block)"
+    placed = derive(kinds, block="4 * pmod(home, blocks[kind]) + kind")
+    of_kind = "if((kind & other) = 0 AND n > 0, sequence(bigint(other), 4 * n - 1, 4L), array())"
+    partners = f"array_remove(flatten(transform(blocks, (n, other) -> {of_kind})), block)"
     tile = "xxhash64(bucket, least(block, partner), greatest(block, partner))"
     return project(derive(placed, partner=f"explode({partners})"), *states.columns, "is_stray", tile=tile)
 

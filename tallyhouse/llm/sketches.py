@@ -41,7 +41,7 @@ class Sketcher:
 
     def describe(self, text: bytes) -> tuple[int, bytes, np.ndarray, bytes, bytes]:
         """The shingle set's size, 128-bit fingerprint, band keys and two sketches: of the samples and of all."""
-        shingles = self._hashed_shingles(text)
+        shingles = self.hashed_shingles(text)
         samples = np.full(self.samples, 2**32 - 1, np.uint32)
         short = shingles.astype(np.uint32)[:, None] | np.uint32(1)
         for at in range(0, len(short), _SHINGLES_AT_ONCE):
@@ -59,7 +59,8 @@ class Sketcher:
         from_folding = max(self.bits * (1 - even_excess**2) / 4 - differing * even_excess**2, 0)
         return self.bits * (1 - even_excess) / 2 + deviations * math.sqrt(from_sampling + from_folding)
 
-    def _hashed_shingles(self, text: bytes) -> np.ndarray:
+    def hashed_shingles(self, text: bytes) -> np.ndarray:
+        """The distinct shingles as sorted 64-bit hashes."""
         words = np.fromiter(map(xxh3_64_intdigest, split_words(text)), np.uint64)
         shingles = words
         for ahead in range(1, min(self.width, len(words))):

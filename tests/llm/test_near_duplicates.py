@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import random
 import re
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from tallyhouse.llm import near_duplicates
+from tallyhouse.llm.batches import map_groups
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from tallyhouse.llm.prefixes import prefix_buckets
 from tallyhouse.llm.queries import text_near_duplicates
-from tallyhouse.llm.sketches import Sketcher, odd_bits
+from tallyhouse.llm.sketches import Sketcher, odd_bits, shingle_set
 from tests.helpers import frame, values
 from tests.llm.corpora import documents, in_order, prose, smallest_reachable, stored
 
@@ -46,6 +50,46 @@ def test_families_on_the_threshold_and_chains_match_brute_force(spark, tiny_task
     assert results(found) == brute_force(texts, width)
 
 
+def templated(count, own_words=12):
+    return [f"{prose(0, 60)} {prose(number, own_words, vocabulary=10**6)}" for number in range(1, count + 1)]
+
+
+def test_near_copies_among_pages_of_one_template_match_brute_force(spark):
+    texts = templated(300)
+    texts += [f"{text.rpartition(' ')[0]} edited" for text in texts[:20]]
+    texts += [f"{prose(0, 60)} {prose(-number, number % 9 + 5)}" for number in range(1000, 1030)]
+    random.Random(5).shuffle(texts)
+    found = find_near_duplicates(documents(spark, texts), shingle_words=2, block_size=4)
+    assert results(found) == brute_force(texts, 2)
+
+
+def test_pages_of_one_template_are_not_held_against_each_other(spark, monkeypatch):
+    dealt = []
+
+    def counting(rows, *arguments):
+        dealt[-1] += rows.count()
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "map_groups", counting)
+    for count in (1000, 2000):
+        dealt.append(0)
+        found = find_near_duplicates(documents(spark, templated(count)), shingle_words=2, block_size=16)
+        assert found.where("kept").count() == count
+    assert dealt[1] <= 2.1 * dealt[0] and dealt[1] < 10 * 2000
+
+
+def test_every_linked_pair_meets_in_a_prefix_bucket_with_a_core_seat(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.sample("abcdefghijklmn", rng.randrange(1, 15))).encode() for _ in range(150)]
+    nodes = spark.createDataFrame(list(enumerate(texts)), "node long, text binary")
+    seats = [{} for _ in texts]
+    for bucket, node, is_core in prefix_buckets(nodes, Sketcher(1, 1, 1), Fraction(4, 5)).collect():
+        seats[node][bucket] = is_core
+    pairs = combinations(zip((shingle_set(text, 1) for text in texts), seats), 2)
+    linked = [(one, other) for (a, one), (b, other) in pairs if 5 * len(a & b) >= 4 * len(a | b)]
+    assert linked and all(any(one[at] or other[at] for at in one.keys() & other.keys()) for one, other in linked)
+
+
 def test_exactly_four_fifths_link_and_less_does_not(spark):
     one, other = prose(1, 101).split(), prose(2, 101).split()
     texts = [" ".join(words) for words in (one, one[:81], other, other[:80])]
