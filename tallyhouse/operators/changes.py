@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.relational import derive, project, struct_of
+from tallyhouse.operators.relational import aggregate, derive, project, struct_of, union_all
 
 
 def classify_against(rows: DataFrame, before: str, compared: Sequence[str]) -> DataFrame:
@@ -25,3 +25,32 @@ def classify_changes(incoming: DataFrame, stored: DataFrame, key: str, compared:
     """``classify_against`` the stored row with the same key."""
     paired = incoming.join(project(stored, key, _stored=struct_of(compared)), key, "left")
     return classify_against(paired, "_stored", compared)
+
+
+def count_copies(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each distinct row of these columns, with its ``old_copies`` and ``new_copies``. Two nulls are equal."""
+    sides = union_all([project(old, *columns, _old="true"), project(new, *columns, _new="true")])
+    return aggregate(sides, columns, old_copies="count(_old)", new_copies="count(_new)")
+
+
+def keyed_difference(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per ``key`` whose rows differ in number or in any value.
+
+    Its ``operation`` is insert for a new key, delete for one that is gone, and otherwise update. An update's
+    ``changed_columns`` are named in alphabetical order; where a key has different rows, its least are compared.
+    """
+    others = sorted(column for column in new.columns if column not in key)
+    keys = aggregate(
+        count_copies(old, new, new.columns),
+        key,
+        differs="bool_or(old_copies <> new_copies)",
+        _old=f"min({struct_of(others)}) FILTER (WHERE old_copies > 0)",
+        _new=f"min({struct_of(others)}) FILTER (WHERE new_copies > 0)",
+    )
+    differing = "".join(f", if(_old.{column} <=> _new.{column}, NULL, '{column}')" for column in others)
+    return project(
+        keys.where("differs"),
+        *key,
+        operation="CASE WHEN _old IS NULL THEN 'insert' WHEN _new IS NULL THEN 'delete' ELSE 'update' END",
+        changed_columns=f"if(_old IS NULL OR _new IS NULL, '', concat_ws(','{differing}))",
+    )

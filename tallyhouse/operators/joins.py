@@ -30,18 +30,6 @@ def decode(rows: DataFrame, code: str, codes: DataFrame, /, **taken: str) -> Dat
     return rows.join(lookup, F.expr(f"{code} = _code"), "left").drop("_code")
 
 
-def from_lowest_keys(stored: DataFrame, key: str, wanted: DataFrame, stragglers: int = 1000) -> DataFrame:
-    """Leave out stored rows that no value of the one-column ``wanted`` can match, before a join shuffles them.
-
-    For an integer ``key`` that grows with time, a batch mostly names recent values. The filter keeps
-    everything from a recent key on plus the few ``stragglers`` below it, and reaches the file scan.
-    """
-    if is_small(stored):
-        return stored
-    lowest = [value for (value,) in wanted.toDF(key).dropna().distinct().orderBy(key).limit(stragglers).collect()]
-    return stored.where(f"{key} >= {lowest[-1]} OR {key} IN ({', '.join(map(str, lowest))})" if lowest else "false")
-
-
 def product_join(rows: DataFrame, others: DataFrame, key: str, part_rows: int) -> DataFrame:
     """An inner join for keys that have many rows on both sides, so that few bytes make very much work.
 

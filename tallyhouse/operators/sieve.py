@@ -10,33 +10,42 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.relational import aggregate, project
 from tallyhouse.storage.scratch import materialize
 
-# With so many 64-bit words, ten million keys let about a tenth of the other rows through.
-_WORDS = 1 << 20
+# A sieve of up to so many 64-bit words is broadcast.
+SIEVE_WORDS_SETTING = "spark.tallyhouse.sieveWords"
+_MAX_WORDS = 1 << 23
+
+# With the first number of keys per word, one other row in 150 gets through; with the second, more than half.
+_KEYS_PER_WORD, _TOO_MANY_PER_WORD = 4, 32
 _BITS_PER_KEY = 4
 
 
 class Sieve:
     """A Bloom filter of the rows of ``keys``, held as a table of words (Putze, Sanders and Singler, 2007).
 
-    That table has a fixed greatest size, so it can be broadcast however many keys there are. It keeps
-    every row whose expressions ``on``, by default the columns of ``keys``, equal a key, and more of the
-    others the fuller it gets.
+    It keeps every row whose expressions ``on``, by default the columns of ``keys``, equal a key, and few
+    others. Its number of ``words`` follows the ``count`` of keys, which is taken here unless it is known, up
+    to what may be broadcast. Keys that would overfill that get no words, and leave all rows to the next join.
     """
 
-    def __init__(self, keys: DataFrame, *on: str):
-        word, bits = _place(keys.columns)
-        placed = project(keys, _word=word, _bits=bits)
-        self._words = materialize(aggregate(placed, ["_word"], _set_bits="bit_or(_bits)"))
+    def __init__(self, keys: DataFrame, *on: str, count: int | None = None):
+        count = keys.count() if count is None else count
+        limit = int(keys.sparkSession.conf.get(SIEVE_WORDS_SETTING, str(_MAX_WORDS)))
+        self.words = min(count // _KEYS_PER_WORD + 64, limit) if count <= limit * _TOO_MANY_PER_WORD else 0
         self._on = on or keys.columns
+        if self.words:
+            word, bits = self._place(keys.columns)
+            placed = project(keys, _word=word, _bits=bits)
+            self._table = materialize(aggregate(placed, ["_word"], _set_bits="bit_or(_bits)"))
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        word, bits = _place(self._on)
+        if not self.words:
+            return rows
+        word, bits = self._place(self._on)
         passes = F.expr(f"{word} = _word AND ({bits}) & ~_set_bits = 0")
-        return rows.join(self._words.hint("broadcast"), passes, "left_semi")
-
+        return rows.join(self._table.hint("broadcast"), passes, "left_semi")
 
-def _place(values: Sequence[str]) -> tuple[str, str]:
-    """A key's word and its bits there. Values are hashed as text, so the width of an integer does not matter."""
-    hashed = f"xxhash64({', '.join(f'string({value})' for value in values)})"
-    bits = (f"shiftleft(1L, int(shiftright({hashed}, {32 + 6 * turn}) & 63))" for turn in range(_BITS_PER_KEY))
-    return f"({hashed} & {_WORDS - 1})", " | ".join(bits)
+    def _place(self, values: Sequence[str]) -> tuple[str, str]:
+        """A key's word and its bits there. Values are hashed as text, so the width of an integer does not matter."""
+        hashed = f"xxhash64({', '.join(f'string({value})' for value in values)})"
+        bits = (f"shiftleft(1L, int(shiftright({hashed}, {6 * turn}) & 63))" for turn in range(_BITS_PER_KEY))
+        return f"pmod(shiftright({hashed}, {6 * _BITS_PER_KEY}), {self.words})", " | ".join(bits)

@@ -15,13 +15,24 @@ from tallyhouse.operators.relational import conform, derive
 from tallyhouse.quality import alerts, constraints
 from tallyhouse.session import start_in_background
 from tallyhouse.sources.feeds import Batch
+from tallyhouse.storage.arrangement import Arrangement
 from tallyhouse.storage.store import Draft, Snapshot
-from tallyhouse.warehouse import customers, messages
-from tallyhouse.warehouse.tables import OPERATIONS_TABLES, TABLES
+from tallyhouse.warehouse import cash, customers, messages, watches
+from tallyhouse.warehouse.tables import ALL_TABLES
 
 MESSAGE_LOG = "di_messages"
 MARKERS = ("start_marker", "end_marker")
 
+# The notes of a version tell where its batch came from, and the next free key of each growing dimension.
+DELIVERY = "delivery"
+NEXT_KEYS = {"dim_customer": "next_sk_customer_id", "dim_account": "next_sk_account_id"}
+
+# Each working table, the fact whose step keeps it, and which of the fact's new rows it takes in.
+_KEPT_WITH = {
+    "latest_balances": ("fact_cash_balances", cash.closing_balances),
+    "open_watches": ("fact_watches", watches.openings_and_closings),
+}
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -72,6 +83,7 @@ class BatchLoad:
         self._starting = Lock()
         self._observed: dict[str, Observation] = {}
         self._failure: Exception | None = None
+        draft.note(DELIVERY, batch.delivery())
 
     def write_all(self) -> None:
         """Write the start marker, all other steps and then the end marker. The caller commits the draft."""
@@ -102,6 +114,10 @@ class BatchLoad:
         """Whole tables as they stand once this batch has been applied to them."""
         return list(map(self.after(*names).read, names))
 
+    def arrangement(self, name: str) -> Arrangement:
+        """How to lay a table out if this batch is the first to write it."""
+        return ALL_TABLES[name].arrangement
+
     def customer_rows(self, versions: DataFrame) -> DataFrame:
         return customers.enrich_customers(versions, *self.tables("tax_rate"), self.feed("prospects"))
 
@@ -133,7 +149,8 @@ class BatchLoad:
     def _writes_to(self, table: str) -> list[Future[DataFrame]]:
         """Start and return the writes to a table, by this load and those before it in the same run."""
         earlier = self._previous._writes_to(table) if self._previous else []
-        return [*earlier, self._start(table)] if table in self.TABLE_STEPS else earlier
+        step = _KEPT_WITH[table][0] if table in _KEPT_WITH else table
+        return [*earlier, self._start(step)] if step in self.TABLE_STEPS else earlier
 
     def _start(self, step: str) -> Future[DataFrame]:
         with self._starting:
@@ -145,12 +162,16 @@ class BatchLoad:
         """After the first failure no further step begins to write."""
         try:
             self.spark.sparkContext.setJobDescription(f"batch {self.batch.number}: {step}")
+            name, *kept = tables = self._tables_of(step)
+            arranging = {table: start_in_background(self.spark, partial(self.arrangement, table)) for table in tables}
             rows = getattr(self, step)()
             if step != "start_marker" and "start_marker" in self.steps:
                 self.written("start_marker")
             if self._failure:
                 raise CancelledError(step)
-            written = self._write(step, rows)
+            written = self._write(name, rows, arranging[name].result())
+            for table in kept:
+                self._write(table, _KEPT_WITH[table][1](written), arranging[table].result())
             if self.options.on_written:
                 self.options.on_written(self.batch.number, step)
             return written
@@ -158,17 +179,31 @@ class BatchLoad:
             self._failure = self._failure or error
             raise
 
-    def _write(self, step: str, rows: DataFrame) -> DataFrame:
-        is_message = step in (*self.MESSAGE_STEPS, *MARKERS)
-        name = MESSAGE_LOG if is_message else "quarantine" if step in self.QUARANTINE_STEPS else step
-        table = {**TABLES, **OPERATIONS_TABLES}[name]
+    def _tables_of(self, step: str) -> list[str]:
+        """The table that a step writes, and the working tables that it keeps."""
+        if step in (*self.MESSAGE_STEPS, *MARKERS):
+            return [MESSAGE_LOG]
+        if step in self.QUARANTINE_STEPS:
+            return ["quarantine"]
+        return [step, *(table for table, (fact, _) in _KEPT_WITH.items() if fact == step)]
+
+    def _write(self, name: str, rows: DataFrame, arrangement: Arrangement) -> DataFrame:
+        table, observation, measures = ALL_TABLES[name], Observation(), []
+        if name in self.TABLE_STEPS and "load_checks" in self.steps:
+            self._observed[name] = observation
+            measures.append(constraints.violation_counts(constraints.CONSTRAINTS[name]))
+        if name in NEXT_KEYS:
+            measures.append(f"max({table.key[0]}) + 1 AS next_key")
+
+        def watch(outgoing: DataFrame) -> DataFrame:
+            return outgoing.observe(observation, *map(F.expr, measures)) if measures else outgoing
+
         if "batch_no" not in rows.columns:
             rows = derive(rows, batch_no=str(self.batch.number))
         rows = conform(rows, table.stored)
-        if table.sorted_by:
-            rows = rows.sortWithinPartitions(table.sorted_by)
-        if step in self.TABLE_STEPS and "load_checks" in self.steps:
-            self._observed[step] = Observation()
-            counts = constraints.violation_counts(constraints.CONSTRAINTS[step])
-            rows = rows.observe(self._observed[step], F.expr(counts))
-        return self.draft.upsert(name, rows, table.key) if table.upserted else self.draft.append(name, rows)
+        if not table.upserted:
+            return self.draft.append(name, rows, arrangement, watch)
+        written = self.draft.upsert(name, rows, table.key, table.remove_where, arrangement, watch)
+        if name in NEXT_KEYS and (next_key := observation.get["next_key"]):
+            self.draft.note(NEXT_KEYS[name], next_key)
+        return written

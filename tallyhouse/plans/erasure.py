@@ -1,4 +1,9 @@
-"""Erasing the personal data of customers, while every key and fact stays joinable."""
+"""Erasing the personal data of customers for good, while every key and fact stays joinable.
+
+The warehouse keeps a list of what was erased, so that no later load or reload brings it back. A customer
+stands on it by id. A person's name and address, and their id on the marketing list, stand there only as
+SHA-256 digests. Each ``subject`` is erased from what was delivered ``through_batch``.
+"""
 
 from __future__ import annotations
 
@@ -6,21 +11,30 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.people import match_key
 from tallyhouse.operators.relational import aggregate, derive, project, union_all
 from tallyhouse.operators.sizing import broadcast_if_small
 from tallyhouse.plans.batch_load import MESSAGE_LOG
 from tallyhouse.session import run_side_by_side
-from tallyhouse.storage.scratch import materialize
-from tallyhouse.storage.store import Snapshot, TableStore
-from tallyhouse.warehouse.tables import TABLES
+from tallyhouse.storage.scratch import materialize, materialize_counting
+from tallyhouse.storage.store import Draft, Snapshot, TableStore
 
 PERSONAL_COLUMNS = """tax_id last_name first_name middle_initial gender dob
     address_line1 address_line2 postal_code city state_prov country phone1 phone2 phone3 email1 email2
     agency_id credit_rating net_worth marketing_nameplate""".split()
-_PERSONAL_TABLES = ("dim_customer", "prospect", MESSAGE_LOG)
-_IS_ABOUT_CUSTOMER = "message_source <=> 'DimCustomer' AND message_data IS NOT NULL"
+ERASURES = "erasures"
+
+# The tables with personal data, and the columns that are cleared there. A prospect's row is deleted instead.
+_CLEARED = {"dim_customer": PERSONAL_COLUMNS, MESSAGE_LOG: ["message_data"], "prospect": []}
+_EVERY_BATCH = 2**31 - 1
+
+_CUSTOMER = "'customer ' || customer_id"
+_ALERTED = r"if(message_source = 'DimCustomer', 'customer ' || regexp_extract(message_data, r'^C_ID = (-?\d+)'), NULL)"
+_PERSON = f"sha2('person ' || nullif({match_key()}, ''), 256)"
+_LISTING = "sha2('listing ' || agency_id, 256)"
+_SUBJECTS = {"dim_customer": [_CUSTOMER], MESSAGE_LOG: [_ALERTED], "prospect": [_PERSON, _LISTING]}
 
 
 class Erasure(NamedTuple):
@@ -32,40 +46,55 @@ def erase_customers(warehouse: TableStore, customers: DataFrame) -> Erasure:
     """Erase each ``customer_id`` from all its versions, from its alerts and from the marketing list, in one commit.
 
     The personal columns and the alerts' data become null. A prospect is deleted who has the name and
-    address of any of those versions. Erasing again changes no row.
+    address of any of those versions, and later lists do not bring them back. A customer whom a later
+    batch names anew is stored anew. Erasing again changes nothing. Raw records in the quarantine stay.
 
-    The three tables are written anew, so none of their files holds an erased value. The erasure is
-    complete once the warehouse's owner has removed the ``superseded`` folders, which this library never
-    does; earlier versions of the three tables go with them.
+    The state after each earlier batch is erased too, and so remains there to read and to reload from.
+    Only folders with an erased value are copied. The erasure is complete once the warehouse's owner has
+    removed the ``superseded`` folders, which this library never does.
     """
     before = warehouse.snapshot()
-    chosen = broadcast_if_small(materialize(project(customers.select("customer_id").distinct(), "*", erased="true")))
-    versions = before.read("dim_customer").join(chosen, "customer_id", "left")
-    identities = project(versions.where("erased"), "customer_id", match_key=match_key()).where("match_key <> ''")
-    identities = broadcast_if_small(materialize(identities.distinct()))
-    prospects = derive(before.read("prospect"), match_key=match_key())
-    messages = before.read(MESSAGE_LOG)
-    subject = r"try_cast(regexp_extract(message_data, r'^C_ID = (-?\d+)') AS bigint)"
-    alerts = derive(messages.where(_IS_ABOUT_CUSTOMER), customer_id=subject).join(chosen, "customer_id", "left")
-
-    remaining = {
-        "dim_customer": _cleared(versions, *PERSONAL_COLUMNS),
-        "prospect": prospects.join(identities.select("match_key").distinct(), "match_key", "left_anti"),
-        MESSAGE_LOG: union_all([_cleared(alerts, "message_data"), messages.where(f"NOT ({_IS_ABOUT_CUSTOMER})")]),
-    }
+    chosen = materialize(customers.select("customer_id").dropna().distinct())
+    versions = before.read("dim_customer").join(broadcast_if_small(chosen), "customer_id")
+    identities = materialize(project(versions, "customer_id", subject=_PERSON).dropna().distinct())
+
     draft = before.revision()
-    writes = [partial(draft.rewrite, name, rows.select(*TABLES[name].stored)) for name, rows in remaining.items()]
-    run_side_by_side(warehouse.spark, writes)
-    draft.commit()
+    _extend_list(draft, project(chosen, subject=_CUSTOMER, through_batch=str(before.batch)))
+    _extend_list(draft, project(identities, "subject", through_batch=str(_EVERY_BATCH)))
+    if ERASURES in draft:
+        _erase_listed(draft)
+    receipts = materialize(_receipts(before, chosen, identities))
+    if draft.has_changes():
+        draft.commit()
+    tables = tuple(f"{warehouse.root}/{name}/" for name in _CLEARED)
+    return Erasure(receipts, [folder for folder in warehouse.unused_folders() if folder.startswith(tables)])
+
+
+def without_erased(state: Snapshot, name: str, rows: DataFrame) -> DataFrame:
+    """Rows for a table, each with its ``batch_no``, as the list of ``state`` allows them to be stored."""
+    if ERASURES not in state or name not in _CLEARED:
+        return rows
+    marked = _marked(state, rows, *_SUBJECTS[name])
+    cleared = derive(marked, **{column: f"if(_erased, NULL, {column})" for column in _CLEARED[name]})
+    return (cleared if _CLEARED[name] else marked.where("NOT _erased")).select(rows.columns)
 
-    effects = [
-        chosen.select("customer_id"),
-        project(alerts.where("erased"), "customer_id", alert="true"),
-        prospects.join(identities, "match_key").select("customer_id", "agency_id"),
-    ]
-    counts = {"cleared_alerts": "count(alert)", "deleted_prospects": "count(agency_id)"}
-    superseded = [folder for folder in warehouse.unused_folders() if folder.split("/")[-2] in _PERSONAL_TABLES]
-    return Erasure(materialize(aggregate(union_all(effects), ["customer_id"], **counts)), superseded)
+
+def unerased_versions(state: Snapshot, versions: DataFrame) -> DataFrame:
+    """The customer versions that were not erased. The blank names of the others must match nobody."""
+    return _marked(state, versions, _CUSTOMER).where("NOT _erased") if ERASURES in state else versions
+
+
+def carry_erasures(latest: Snapshot, draft: Draft, versions: DataFrame) -> None:
+    """Give a draft of an earlier state the list of the ``latest``, before later batches are loaded onto it anew.
+
+    Corrected customer ``versions`` may show an erased customer under a name or address that was not known.
+    That one is then erased too.
+    """
+    if ERASURES in latest:
+        draft.adopt(ERASURES, latest.tables()[ERASURES])
+        theirs = _marked(draft, versions, _CUSTOMER).where("_erased")
+        if _extend_list(draft, project(theirs, subject=_PERSON, through_batch=str(_EVERY_BATCH))):
+            _erase_listed(draft)
 
 
 def departed_customers(snapshot: Snapshot) -> DataFrame:
@@ -87,5 +116,49 @@ def erasure_report(snapshot: Snapshot, receipts: DataFrame) -> DataFrame:
     )
 
 
-def _cleared(rows: DataFrame, *columns: str) -> DataFrame:
-    return derive(rows, **{column: f"if(erased, NULL, {column})" for column in columns})
+def _marked(state: Snapshot, rows: DataFrame, *subjects: str) -> DataFrame:
+    """Add ``_erased``: whether one of the row's subjects is listed through its batch."""
+    listed = broadcast_if_small(project(state.read(ERASURES), _subject="subject", _through="through_batch"))
+    marked = derive(rows, _erased="false")
+    for subject in subjects:
+        matched = marked.join(listed, F.expr(f"{subject} = _subject AND batch_no <= _through"), "left")
+        marked = derive(matched, _erased="_erased OR _subject IS NOT NULL").drop(*listed.columns)
+    return marked
+
+
+def _extend_list(draft: Draft, entries: DataFrame) -> bool:
+    """Store the entries that reach further than those of the list, and tell whether there were any."""
+    entries = aggregate(entries.dropna(), ["subject"], through_batch="max(through_batch)")
+    if ERASURES in draft:
+        entries = _marked(draft, derive(entries, batch_no="through_batch"), "subject").where("NOT _erased")
+    added, count = materialize_counting(entries.select("subject", "through_batch"))
+    if count:
+        draft.upsert(ERASURES, added, ["subject"])
+    return bool(count)
+
+
+def _erase_listed(draft: Draft) -> None:
+    """A prospect's rows go up to the last one with a listed name and address. If a later row has others, it stays."""
+    listings = draft.read_ever_stored("prospect")
+    matches = aggregate(_marked(draft, listings, _PERSON).where("_erased"), ["agency_id"], matched_in="max(batch_no)")
+    through = f"coalesce(min(batch_no) FILTER (WHERE batch_no > matched_in) - 1, {_EVERY_BATCH})"
+    matched = aggregate(listings.join(materialize(matches), "agency_id"), ["agency_id"], through_batch=through)
+    _extend_list(draft, project(matched, "through_batch", subject=_LISTING))
+
+    def purge(name: str) -> None:
+        is_held = " OR ".join(f"{column} IS NOT NULL" for column in _CLEARED[name]) or "true"
+        draft.purge(
+            name,
+            affected=lambda rows: _marked(draft, rows, *_SUBJECTS[name]).where(f"_erased AND ({is_held})"),
+            clean=partial(without_erased, draft, name),
+        )
+
+    run_side_by_side(draft.store.spark, [partial(purge, name) for name in _CLEARED])
+
+
+def _receipts(before: Snapshot, chosen: DataFrame, identities: DataFrame) -> DataFrame:
+    alerts = project(before.read(MESSAGE_LOG), subject=_ALERTED, alert="true")
+    prospects = project(before.read("prospect"), subject=_PERSON, prospect="true")
+    subjects = broadcast_if_small(union_all([project(chosen, "customer_id", subject=_CUSTOMER), identities]))
+    effects = union_all([chosen, union_all([alerts, prospects]).join(subjects, "subject")])
+    return aggregate(effects, ["customer_id"], cleared_alerts="count(alert)", deleted_prospects="count(prospect)")

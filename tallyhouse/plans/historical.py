@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.operators.relational import derive
 from tallyhouse.plans.batch_load import MESSAGE_LOG, BatchLoad
 from tallyhouse.quality import alerts
+from tallyhouse.storage.arrangement import Arrangement
 from tallyhouse.warehouse import (
     accounts,
     brokers,
@@ -25,6 +26,16 @@ from tallyhouse.warehouse import (
 )
 from tallyhouse.warehouse.tables import TABLES
 
+# The tables that are partitioned by ranges of an id, and the feed and column that show how densely those ids lie.
+_RANGED_BY = {
+    "dim_customer": ("customer_actions", "c_id"),
+    "dim_account": ("customer_actions", "ca_id"),
+    "dim_trade": ("trades", "t_id"),
+    "fact_cash_balances": ("cash_transactions", "ct_ca_id"),
+    "latest_balances": ("customer_actions", "ca_id"),
+    "open_watches": ("watch_history", "w_c_id"),
+}
+
 
 class HistoricalLoad(BatchLoad):
     """Facts point at the dimension versions that were in force on their own day."""
@@ -33,6 +44,13 @@ class HistoricalLoad(BatchLoad):
     MESSAGE_STEPS = (*BatchLoad.MESSAGE_STEPS, "company_alerts")
     QUARANTINE_STEPS = (*BatchLoad.QUARANTINE_STEPS, "unusable_static_lines", "unusable_news")
 
+    def arrangement(self, name: str) -> Arrangement:
+        declared = super().arrangement(name)
+        if name not in _RANGED_BY:
+            return declared
+        feed, column = _RANGED_BY[name]
+        return declared.by_id_range(self.feed(feed).select(column))
+
     def _static_table(self, table: str) -> DataFrame:
         return static.build_static_table(self.feed("static_lines"), table)
 

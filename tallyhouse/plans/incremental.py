@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.people import match_key
 from tallyhouse.operators.keys import above_stored_keys, with_surrogate_keys
 from tallyhouse.operators.relational import derive, project, union_all
-from tallyhouse.operators.sieve import Sieve
 from tallyhouse.operators.sizing import is_small, shared
 from tallyhouse.operators.versions import close_versions, continue_history
-from tallyhouse.plans.batch_load import MESSAGE_LOG, BatchLoad
+from tallyhouse.plans.batch_load import MESSAGE_LOG, NEXT_KEYS, BatchLoad
+from tallyhouse.plans.erasure import unerased_versions, without_erased
 from tallyhouse.quality import alerts
+from tallyhouse.storage.keyed_reads import read_among
 from tallyhouse.storage.store import Snapshot
 from tallyhouse.warehouse import accounts, cash, customers, holdings, market, messages, prospects, trades, watches
 from tallyhouse.warehouse.tables import CHANGING_TABLES, TABLES
@@ -23,7 +24,8 @@ class IncrementalLoad(BatchLoad):
     """New facts point at the dimension versions that are current once this batch is merged.
 
     Every step takes from the warehouse only the rows that the batch names, and returns only those that
-    it adds or changes. What a batch shuffles and writes thus grows with it and not with the warehouse.
+    it adds or changes. What a batch shuffles and writes thus grows with it and not with the warehouse, and
+    what it reads does not grow with the facts of the past. Nothing is stored again that has been erased.
     """
 
     TABLE_STEPS = tuple(name for name in CHANGING_TABLES if name != MESSAGE_LOG)
@@ -38,7 +40,8 @@ class IncrementalLoad(BatchLoad):
 
     def dim_customer(self) -> DataFrame:
         updates = customers.customer_updates(self.feed("customer_changes"), self.batch.date)
-        return self._merge_versions("dim_customer", "customer_id", updates, self.customer_rows)
+        versions = self._merge_versions("dim_customer", "customer_id", updates, self.customer_rows)
+        return without_erased(self.draft, "dim_customer", versions)
 
     def dim_account(self) -> DataFrame:
         updates = accounts.account_updates(self.feed("account_changes"), self.batch.date)
@@ -60,26 +63,28 @@ class IncrementalLoad(BatchLoad):
     def prospect(self) -> DataFrame:
         listed = self.feed("prospects")
         namesakes = self.merged("dim_customer", project(listed, match_key=match_key()), match_key())
+        namesakes = unerased_versions(self.draft, namesakes)
         changed = prospects.changed_prospects(self.stored("prospect", project(listed, "agency_id")), listed)
-        return prospects.build_prospects(changed, namesakes, *self.tables("dim_date"), self.batch.date)
+        allowed = without_erased(self.draft, "prospect", changed)
+        return prospects.build_prospects(allowed, namesakes, *self.tables("dim_date"), self.batch.date)
 
     def fact_cash_balances(self) -> DataFrame:
         transactions, per_version = self.feed("cash_transactions"), self.options.balance_per_version
         named = self.merged("dim_account", project(transactions, account_id="ct_ca_id"))
         current = shared(named.where("is_current"))
         keys = project(derive(current, account_version="version"), *cash.balance_key(per_version))
-        stored = self.stored("fact_cash_balances", keys)
-        return cash.continue_balances(stored, transactions, current, *self.tables("dim_date"), per_version=per_version)
+        latest = self.stored("latest_balances", keys)
+        return cash.continue_balances(latest, transactions, current, *self.tables("dim_date"), per_version=per_version)
 
     def fact_holdings(self) -> DataFrame:
-        changes = self.feed("holding_history")
-        named = self.merged("dim_trade", holdings.named_trades(changes))
-        return holdings.continue_holdings(changes, named, priced_by=self.options.holdings_priced_by)
+        changes, priced_by = self.feed("holding_history"), self.options.holdings_priced_by
+        named = self.merged("dim_trade", holdings.named_trades(changes, priced_by))
+        return holdings.build_holdings(changes, named, priced_by=priced_by)
 
     def fact_market_history(self) -> DataFrame:
         quotes, company = self.feed("daily_market"), self.options.earnings_by
-        securities = self.merged("dim_security", project(quotes, symbol="dm_s_symb"))
-        filings = self.merged("financial", project(securities.where("is_current"), company))
+        securities = shared(self.merged("dim_security", project(quotes, symbol="dm_s_symb")).where("is_current"))
+        filings = self.merged("financial", securities.select(*sorted({"company_id", company})).dropna())
         stored = self.stored("fact_market_history", market.months_needed(quotes), *market.SYMBOL_MONTH)
         lookups = (securities, filings, *self.tables("dim_date"))
         return market.continue_market_history(stored, quotes, *lookups, earnings_by=company)
@@ -89,12 +94,13 @@ class IncrementalLoad(BatchLoad):
         pairs = project(events, customer_id="w_c_id", symbol="w_s_symb")
         watchers = self.merged("dim_customer", project(pairs, "customer_id"))
         securities = self.merged("dim_security", project(pairs, "symbol"))
-        stored = self.stored("fact_watches", pairs)
+        stored = self.stored("open_watches", watches.cancelled_pairs(events))
         return watches.upsert_watches(stored, events, watchers, securities, *self.tables("dim_date"))
 
     def customer_alerts(self) -> DataFrame:
         sent = derive(alerts.sent_in_changes(self.feed("customer_changes")), batch_date=f"DATE'{self.batch.date}'")
-        return messages.logged_alerts("DimCustomer", alerts.alert_on_customers(sent))
+        logged = messages.logged_alerts("DimCustomer", alerts.alert_on_customers(sent))
+        return without_erased(self.draft, MESSAGE_LOG, derive(logged, batch_no=str(self.batch.number)))
 
     def prospect_counts(self) -> DataFrame:
         written = self.written("prospect")
@@ -113,12 +119,15 @@ class IncrementalLoad(BatchLoad):
         day = f"DATE'{self.batch.date}'"
         stored = shared(self.stored(table, project(updates, key)).where(f"is_current OR superseded_on > {day}"))
         added = with_surrogate_keys(continue_history(stored, updates, key, ["seq_no"]), surrogate_key, [key, "version"])
-        added = above_stored_keys(added, surrogate_key, self.before(table).read_with_replaced(table))
+        if next_key := self.before(table).notes().get(NEXT_KEYS[table]):
+            added = derive(added, **{surrogate_key: f"{surrogate_key} + {next_key}"})
+        else:
+            added = above_stored_keys(added, surrogate_key, self.before(table).read_with_replaced(table))
         return union_all([complete(added), close_versions(stored, updates, key, day)])
 
 
 def _rows_among(warehouse: Snapshot, name: str, keys: DataFrame, *on: str) -> DataFrame:
-    """Read a table through a ``Sieve``, unless it is too small to be worth one."""
+    """``read_among``, unless the table is too small to be worth narrowing down."""
     if is_small(warehouse.read_with_replaced(name)):
         return warehouse.read(name)
-    return warehouse.read(name, Sieve(keys, *on))
+    return read_among(warehouse, name, keys, *on)

@@ -8,7 +8,7 @@ be run again, while submitting a finished batch changes nothing.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import wait
 from itertools import batched
 
@@ -21,7 +21,7 @@ from tallyhouse.session import start_in_background
 from tallyhouse.sources.extracts import ExtractFolder
 from tallyhouse.sources.feeds import HISTORICAL_BATCH, Batch, Dialect
 from tallyhouse.storage.scratch import scratch_scope
-from tallyhouse.storage.store import TableStore
+from tallyhouse.storage.store import Draft, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -54,40 +54,54 @@ def load_batches(
     *,
     first: Callable[..., BatchLoad] = HistoricalLoad,
     later: Callable[..., BatchLoad] = IncrementalLoad,
-    base: Snapshot | None = None,
 ) -> list[int]:
     """Load, in order, those of the batches that the warehouse lacks, and return their numbers.
 
     ``first`` and ``later`` make the load of a batch; pass subclasses to change or add steps.
-    ``base`` is the state to build on, by default the latest.
     """
-    state = base or warehouse.snapshot()
+    state = warehouse.snapshot()
     loaded = state.batch
     due = sorted((batch for batch in batches if batch.number > loaded), key=lambda batch: batch.number)
     for expected, batch in enumerate(due, start=loaded + 1):
         if batch.number != expected:
             raise MissingBatch(f"Batch {batch.number} cannot be loaded before batch {expected}.")
+    write_batches(state, due, options, first=first, later=later)
+    return [batch.number for batch in due]
+
 
-    for overlapping in batched(due, _OVERLAPPING_BATCHES):
+def write_batches(
+    state: Snapshot,
+    batches: Sequence[Batch],
+    options: LoadOptions = LoadOptions(),
+    *,
+    first: Callable[..., BatchLoad] = HistoricalLoad,
+    later: Callable[..., BatchLoad] = IncrementalLoad,
+    version: int | None = None,
+) -> Snapshot:
+    """Apply the batches that follow ``state``, and return the state after them.
+
+    Each is committed as a version of its own. Given a ``version``, they are only staged as parts of that one.
+    """
+    for overlapping in batched(batches, _OVERLAPPING_BATCHES):
         loads = []
         for batch in overlapping:
-            state = state.next_draft()
+            state = state.next_draft(version)
             make_load = first if batch.number == HISTORICAL_BATCH else later
             loads.append(make_load(batch, state, options, loads[-1] if loads else None))
-        _write_and_commit(loads)
-        state = warehouse.snapshot()
-    return [batch.number for batch in due]
+        state = _write_and_finish(loads, Draft.stage if version else Draft.commit)
+    return state
 
 
-def _write_and_commit(loads: list[BatchLoad]) -> None:
-    """Write all loads at once and commit them in order, stopping at the first that fails."""
+def _write_and_finish(loads: list[BatchLoad], finish: Callable[[Draft], Snapshot]) -> Snapshot:
+    """Write all loads at once and finish them in order, stopping at the first that fails."""
     with scratch_scope():
         writing = [start_in_background(load.spark, load.write_all) for load in loads]
         try:
             for load, writes in zip(loads, writing):
                 writes.result()
-                load.draft.commit()
-                log.info("Batch %d is committed to %s.", load.batch.number, load.draft.store.root)
+                state = finish(load.draft)
+                log.info("Batch %d is written to version %d of %s.", state.batch, state.version, state.store.root)
+            return state
         finally:
             wait(writing)
             for load in loads:

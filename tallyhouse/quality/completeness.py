@@ -112,17 +112,22 @@ def _news(lines: DataFrame, stored: Snapshot) -> list[DataFrame]:
 
 
 def _prospects(listed: DataFrame, stored: Snapshot) -> list[DataFrame]:
+    """A prospect must have been stored by the end of the list's batch, whatever later lists did, and be there still."""
     lists = aggregate(listed, ["agency_id", "batch_no"], sent="count(*)")
-    return [_first_inserts(lists.join(stored.read("prospect"), "agency_id", "left_semi"), "agency_id")]
+    since = aggregate(stored.read_ever_stored("prospect"), ["agency_id"], stored_by="min(batch_no)")
+    held = lists.join(since.join(stored.read("prospect"), "agency_id", "left_semi"), "agency_id")
+    return [_first_inserts(held.where("stored_by <= batch_no"), "agency_id")]
 
 
 def _trades(records: DataFrame, history: DataFrame, stored: Snapshot) -> list[DataFrame]:
-    """A stored trade bears the number of the last batch that wrote it, which must be no earlier than the record's."""
+    """The record's own batch must have written the trade, and the row that stands now must be no older than that."""
     sent = aggregate(records, ["t_id", "batch_no"], sent="count(*)")
     marked = sent.join(project(history, t_id="th_t_id", has_history="true").distinct(), "t_id", "left")
     is_unmatched = f"{_IS_FIRST} AND has_history IS NULL"
-    written = project(stored.read("dim_trade"), t_id="trade_id", written_by="batch_no")
-    held = marked.where(f"NOT ({is_unmatched})").join(written, "t_id").where("batch_no <= written_by")
+    written = project(stored.read_ever_stored("dim_trade"), "batch_no", t_id="trade_id")
+    standing = project(stored.read("dim_trade"), t_id="trade_id", written_by="batch_no")
+    held = marked.where(f"NOT ({is_unmatched})").join(written, ["t_id", "batch_no"], "left_semi")
+    held = held.join(standing, "t_id").where("batch_no <= written_by")
     return [_first_inserts(held, "t_id"), derive(marked.where(is_unmatched), unmatched="sent")]
 
 

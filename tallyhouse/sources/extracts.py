@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Iterator
+from dataclasses import asdict
 from functools import cached_property, partial
 from itertools import count, takewhile
 from threading import Lock
@@ -74,6 +75,9 @@ class ExtractFolder(Batch):
         reads = [partial(self.parsed, name) for name in self.feed_names if name not in _LINE_FILES]
         return union_all(parsed.rejects for parsed in run_side_by_side(self.spark, reads))
 
+    def delivery(self) -> dict[str, object]:
+        return {"folder": Location(self.spark, self.path).qualified(), "dialect": asdict(self.dialect)}
+
     def release(self) -> None:
         self._read.clear()
 

@@ -158,5 +158,9 @@ class Batch(ABC):
     def unreadable(self) -> DataFrame:
         """The records that ``feed`` leaves out, as ``file_name``, ``line_no`` and ``record``."""
 
+    @abstractmethod
+    def delivery(self) -> dict[str, object]:
+        """Where the batch is read from. The warehouse keeps this, so that it can load the batch again."""
+
     def release(self) -> None:
         """Forget whatever was staged in scratch space to serve the feeds."""

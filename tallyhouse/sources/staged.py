@@ -20,6 +20,7 @@ from tallyhouse.sources.feeds import (
     PHONES,
     Batch,
 )
+from tallyhouse.storage.files import Location
 
 _PHONE_TYPE = f"struct<{','.join(f'{part}:string' for part in PHONE_PARTS)}>"
 
@@ -102,3 +103,6 @@ class StagedBatch(Batch):
     def unreadable(self) -> DataFrame:
         """None, since staged records are typed already."""
         return self._feeds.spark.sql("SELECT '' AS file_name, 0L AS line_no, '' AS record WHERE false")
+
+    def delivery(self) -> dict[str, object]:
+        return {"staged": Location(self._feeds.spark, self._feeds.data_dir).qualified()}

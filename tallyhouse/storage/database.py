@@ -6,17 +6,26 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from threading import RLock
+from typing import NamedTuple
 from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.layout import Layout
-from tallyhouse.operators.relational import conform, derive, project, struct_of
+from tallyhouse.layout import Layout, ddl
+from tallyhouse.operators.changes import keyed_difference
+from tallyhouse.operators.relational import conform, derive, project, struct_of, union_all
+from tallyhouse.storage.arrangement import Arrangement
+from tallyhouse.storage.keyed_reads import scan_condition
 from tallyhouse.storage.scratch import ROW_PLACE, materialize_counting, runs_on_one_machine, scratch_folder
 
 DATABASE_URL_SETTING = "spark.tallyhouse.database.url"
+_DIGEST = "row_digest"
+
+# Some databases deadlock over their catalog when tables are created and looked up at the same time.
+_ONE_STATEMENT_AT_A_TIME = RLock()
 
 
 def default_database_url(spark: SparkSession) -> str:
@@ -33,10 +42,16 @@ def default_database_url(spark: SparkSession) -> str:
     return f"jdbc:derby:{'' if folder.scheme in ('', 'file') else 'memory:'}{folder.path}/warehouse;create=true"
 
 
+class Sent(NamedTuple):
+    changes: DataFrame  # the ``keyed_difference`` that a publication made
+    count: int  # of the rows and deleted keys that went to the database
+
+
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A database table with declared ``columns`` and, if its rows have one, a ``key``.
+    """A database table with declared ``columns`` and a ``key``, which several rows may share.
 
+    Without a key, the database gets one more column with a digest of the whole row, which stands in for it.
     ``text_length``, at least 24, is the declared width of text; a longer value fails the publication.
     ``connections`` limits how many tasks talk to the database at once, and ``properties`` are the
     usual JDBC connection properties, such as the user and password.
@@ -52,35 +67,36 @@ class DatabaseTable:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def publish(self, rows: DataFrame, version: int | None = None) -> int:
-        """Compare ``rows`` with the database table, ``apply`` those that it lacks or has differently, and count them.
+        """Make the database table equal to ``rows`` by comparing the two, and count the rows and deletions sent."""
+        return self.apply(None, rows, version).count
 
-        Without a key, these are the rows of the batches that it lacks.
-        """
-        rows = conform(rows, self.columns)
-        return self.apply(self._unpublished(rows) if self._exists(self.name) else rows, version)
-
-    def apply(self, changes: DataFrame, version: int | None = None, *, replace_all: bool = False) -> int:
-        """Write rows in place of those with their keys, or of all, without reading any; return their number.
+    def apply(self, old: DataFrame | None, new: DataFrame, version: int | None = None) -> Sent:
+        """Replace the rows of each key that differs between ``old``, by default the table as it is read, and ``new``.
 
         Tasks fill a staging table, and one transaction moves its distinct rows over and notes the
         ``version``. A task that runs twice therefore doubles nothing, and readers never see half of it.
         """
-        is_new = not self._exists(self.name)
+        is_new, new = self._create(), self._identified(new)
+        note = [f"DELETE FROM {self._ledger}"]
+        note += [] if version is None else [f"INSERT INTO {self._ledger} VALUES ({version:d})"]
         if is_new:
-            self._execute(f"CREATE TABLE {self.name} ({self._declared})", *self._key_index(self.name))
-        if not self._exists(self._ledger):
-            self._execute(f"CREATE TABLE {self._ledger} (published BIGINT)")
-        elif is_new:
-            self._execute(f"DELETE FROM {self._ledger}")
-        also = [f"DELETE FROM {self._ledger}"]
-        also += [] if version is None else [f"INSERT INTO {self._ledger} VALUES ({version:d})"]
-        also += [f"DELETE FROM {self.name}"] if replace_all else []
-        due, count = materialize_counting(conform(changes, self.columns).selectExpr(*map(self._fitting, self.columns)))
-        if count:
-            self._merge(due, count, bool(self.key) and not (is_new or replace_all), also)
+            changes, due = keyed_difference(new.limit(0), new, self._identity), derive(new, is_deletion="0")
         else:
-            self._execute(*also)
-        return count
+            old = self._identified(self.read() if old is None else old)
+            changes, count = materialize_counting(keyed_difference(old, new, self._identity))
+            if not count:
+                self._execute(*note)
+                return Sent(changes, 0)
+            deletions = project(changes.where("operation = 'delete'"), *self._identity, is_deletion="1")
+            due = union_all([derive(new.join(changes, self._identity, "left_semi"), is_deletion="0"), deletions])
+        due, count = materialize_counting(due.selectExpr(*map(self._fitting, due.columns)))
+        self._merge(due, count, not is_new, note)
+        return Sent(changes, count)
+
+    def nothing_sent(self) -> Sent:
+        """What ``apply`` returns when no key differs."""
+        no_rows = self._identified(derive(self.spark.range(1).limit(0), **dict.fromkeys(self.columns, "NULL")))
+        return Sent(keyed_difference(no_rows, no_rows, self._identity), 0)
 
     def published_version(self) -> int:
         """The version that the last publication noted, or 0."""
@@ -88,9 +104,12 @@ class DatabaseTable:
             return 0
         return self._numbers(f"SELECT max(published) FROM {self._ledger}")[0]
 
-    def read(self) -> DataFrame:
-        """The whole table, read in parallel by ranges of its first integer column."""
-        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The whole table, read in parallel by ranges of its first integer column.
+
+        Given keys to stay ``near``, the database may leave out the rows whose key starts with a distant integer.
+        """
+        options = {"fetchsize": "10000", "customSchema": ddl(self.columns), **self.properties}
         if split_by := next((name for name, kind in self.columns.items() if kind in ("bigint", "int")), None):
             lowest, highest = self._numbers(f"SELECT min({split_by}), max({split_by}) FROM {self.name}")
             options |= {
@@ -99,14 +118,24 @@ class DatabaseTable:
                 "upperBound": str(highest),
                 "numPartitions": str(self.connections),
             }
-        return conform(self.spark.read.jdbc(self.url, self.name, properties=options), self.columns)
+        rows = self.spark.read.jdbc(self.url, self.name, properties=options)
+        if near is not None and self.columns[self.key[0]] != "string":
+            rows = rows.where(scan_condition(Arrangement(self.key), near)[0])
+        return conform(rows, self.columns)
 
-    def _unpublished(self, rows: DataFrame) -> DataFrame:
-        if not self.key and "batch_no" not in self.columns:
-            return rows if self.read().isEmpty() else rows.limit(0)
-        identity = struct_of(self.columns if self.key else ["batch_no"])
-        published = project(self.read(), _published=identity).distinct()
-        return rows.join(published, F.expr(f"{identity} = _published"), "left_anti")
+    def _create(self) -> bool:
+        """Create the table and its ledger where they are missing, and tell whether the table was."""
+        if not self._exists(self._ledger):
+            self._execute(f"CREATE TABLE {self._ledger} (published BIGINT)")
+        if is_new := not self._exists(self.name):
+            create = f"CREATE TABLE {self.name} ({self._declared})"
+            self._execute(f"DELETE FROM {self._ledger}", create, self._key_index(self.name))
+        return is_new
+
+    def _identified(self, rows: DataFrame) -> DataFrame:
+        rows = conform(rows, self.columns)
+        exact = (f"unix_micros({name})" if kind == "timestamp" else name for name, kind in self.columns.items())
+        return rows if self.key else derive(rows, **{_DIGEST: f"md5(to_json({struct_of(exact)}))"})
 
     def _merge(self, rows: DataFrame, count: int, replacing: bool, also: Sequence[str]) -> None:
         # Spark sends a null text as a CLOB, which some databases refuse for VARCHAR, so a token stands in.
@@ -117,18 +146,20 @@ class DatabaseTable:
         placed = project(rows, "*", row_place=ROW_PLACE)
         staged = derive(placed, **{column: f"coalesce({column}, '{token}')" for column in texts})
 
-        values = ", ".join(f"NULLIF({column}, '{token}')" if column in texts else column for column in self.columns)
-        same_key = " AND ".join(f"{staging}.{column} = {self.name}.{column}" for column in self.key)
+        columns = list(dict.fromkeys([*self.columns, *self._identity]))
+        values = ", ".join(f"NULLIF({column}, '{token}')" if column in texts else column for column in columns)
+        same_key = " AND ".join(f"{staging}.{column} = {self.name}.{column}" for column in self._identity)
         delete = f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})"
 
-        self._execute(f"CREATE TABLE {staging} (row_place BIGINT, {self._declared})")
+        self._execute(f"CREATE TABLE {staging} (row_place BIGINT, is_deletion INTEGER, {self._declared})")
         try:
             options = {"numPartitions": str(self.connections), "batchsize": "10000", **self.properties}
             staged.write.jdbc(self.url, staging, mode="append", properties=options)
             was_retried = self._numbers(f"SELECT count(*) FROM {staging}") != [count]
             source = f"(SELECT DISTINCT * FROM {staging}) once" if was_retried else staging
-            insert = f"INSERT INTO {self.name} ({', '.join(self.columns)}) SELECT {values} FROM {source}"
-            self._execute(*also, *([*self._key_index(staging), delete] if replacing else []), insert)
+            insert = f"INSERT INTO {self.name} ({', '.join(columns)}) SELECT {values} FROM {source}"
+            insert += " WHERE is_deletion = 0"
+            self._execute(*also, *([self._key_index(staging), delete] if replacing else []), insert)
         finally:
             self._execute(f"DROP TABLE {staging}")
 
@@ -139,14 +170,19 @@ class DatabaseTable:
     @property
     def _declared(self) -> str:
         special = {"string": f"VARCHAR({self.text_length})", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
-        return ", ".join(f"{column} {special.get(kind, kind.upper())}" for column, kind in self.columns.items())
+        declared = [f"{column} {special.get(kind, kind.upper())}" for column, kind in self.columns.items()]
+        return ", ".join(declared if self.key else [*declared, f"{_DIGEST} CHAR(32)"])
 
-    def _key_index(self, table: str) -> list[str]:
-        return [f"CREATE INDEX {table}_key ON {table} ({', '.join(self.key)})"] if self.key else []
+    @property
+    def _identity(self) -> list[str]:
+        return list(self.key or [_DIGEST])
+
+    def _key_index(self, table: str) -> str:
+        return f"CREATE INDEX {table}_key ON {table} ({', '.join(self._identity)})"
 
     def _fitting(self, column: str) -> str:
         """The column, failing on text that the database would silently cut."""
-        if self.columns[column] != "string":
+        if self.columns.get(column) != "string":
             return column
         too_long = f"octet_length(encode({column}, 'UTF-16LE')) > 2 * {self.text_length}"
         error = f"raise_error('A value of {column} is longer than {self.text_length} characters.')"
@@ -180,10 +216,11 @@ class DatabaseTable:
         settings = self.spark._jvm.java.util.Properties()
         for name, value in self.properties.items():
             settings.setProperty(name, value)
-        connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.url, settings)
-        connection.setAutoCommit(False)
-        try:
-            yield connection
-        finally:
-            connection.rollback()
-            connection.close()
+        with _ONE_STATEMENT_AT_A_TIME:
+            connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.url, settings)
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+            finally:
+                connection.rollback()
+                connection.close()

@@ -20,6 +20,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def qualified(self) -> str:
+        """The path with its file system and from the root, so that it means the same to any later job."""
+        return self._fs.makeQualified(self._path).toString()
+
     def size(self) -> int:
         """The bytes of a file, or of all files below a folder."""
         return self._fs.getContentSummary(self._path).getLength()

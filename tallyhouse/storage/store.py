@@ -4,6 +4,9 @@ Every write goes to a new folder, and a version becomes visible only when its co
 list of folders that make up each table, has been created. Nothing is overwritten or deleted, so
 readers never see half a batch and a failed attempt can simply be repeated. Upserts store only the
 rows they touch; reading hides the rows they replace.
+
+Each record also names the one that holds the state after the batch before. A version that restates
+several batches stages a record for each of them, and publishes them all by committing the last.
 """
 
 from __future__ import annotations
@@ -11,27 +14,39 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
+from itertools import batched, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.layout import ddl
+from tallyhouse.session import run_side_by_side
+from tallyhouse.storage.arrangement import APART, Arrangement
 from tallyhouse.storage.files import Location
 
 # Beyond so many folders a table's newest ones are merged, which bounds the cost of reading it.
 MAX_UPSERT_FOLDERS = 8
 _MAX_APPEND_FOLDERS = 100
+_FOLDERS_AT_ONCE = 16
 _REMOVED = "_removed"
 
-Narrowing = Callable[[DataFrame], DataFrame]
+# Folders are named like partitions of their table, so Spark reads them as one and tells each row's folder.
+_WRITE = "write_id"
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 def _all_rows(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _write_id(folder: str) -> str:
+    return folder.split("/")[1].removeprefix(f"{_WRITE}=")
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """The folders of a table, oldest first. With a ``key``, newer rows replace older ones."""
@@ -39,84 +54,132 @@ class StoredTable:
     schema: str
     folders: Sequence[str]
     key: Sequence[str] = ()
+    arrangement: Arrangement = Arrangement()
+
+    def folders_apart(self) -> list[str]:
+        return [folder for folder in self.folders if folder.endswith(f"/{APART}=true")]
+
+    def with_copies(self, copies: Mapping[str, Sequence[str]]) -> StoredTable:
+        return replace(self, folders=[copy for folder in self.folders for copy in copies.get(folder, [folder])])
 
 
 class Snapshot:
-    """The tables as they stand in one version.
+    """The tables as they stand in one ``version``, after one ``batch``.
 
-    Most versions add the next ``batch``, so the two numbers are equal until a version revises what
-    earlier ones stored. ``revised`` is the last version that did, or 0.
+    Most versions add the next batch, so the two numbers are equal until one revises what earlier ones stored.
     """
 
-    def __init__(self, store: TableStore, version: int, tables: Mapping[str, StoredTable], batch: int, revised: int):
+    def __init__(self, store: TableStore, record: str | None):
+        content = json.loads(store.location(record).read_text()) if record else {}
         self.store = store
-        self.version = version
-        self.batch = batch
-        self.revised = revised
-        self._tables = tables
+        self.record = record
+        self.version: int = content.get("version", 0)
+        self.batch: int = content.get("batch", 0)
+        self._content = content
 
     def tables(self) -> dict[str, StoredTable]:
-        return dict(self._tables)
+        return {
+            name: StoredTable(**table | {"arrangement": Arrangement(**table["arrangement"])})
+            for name, table in self._content.get("tables", {}).items()
+        }
+
+    def notes(self) -> dict[str, object]:
+        """The few values that were committed with the tables. Each holds until a later version sets it anew."""
+        return dict(self._content.get("notes", {}))
+
+    def previous(self) -> Snapshot:
+        """The state after the batch before, with the revisions made to it; before the first batch it is empty."""
+        return Snapshot(self.store, self._content.get("previous"))
+
+    def history(self) -> Iterator[Snapshot]:
+        """This state and that after each earlier batch, the newest first."""
+        state = self
+        while state.batch:
+            yield state
+            state = state.previous()
+
+    def after_batch(self, batch: int) -> Snapshot:
+        """The last state that holds no later batch."""
+        return next((state for state in self.history() if state.batch <= batch), Snapshot(self.store, None))
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables()
 
-    def read(self, name: str, narrow: Narrowing = _all_rows) -> DataFrame:
+    def is_readable(self, *names: str) -> bool:
+        """Whether all folders of these tables are still there; the owner may have removed unused ones."""
+        tables = self.tables()
+        return all(self.store.location(folder).exists() for name in names for folder in tables[name].folders)
+
+    def read(self, name: str, narrow: Transform = _all_rows) -> DataFrame:
         """A table's rows. ``narrow`` filters them before replacements are resolved, so only those are shuffled.
 
-        It must keep or drop all rows of a key alike, whichever version wrote them.
+        It sees the partition columns too, and must keep or drop all rows of a key alike, whichever version wrote them.
         """
         if name not in self:
             raise KeyError(f"Version {self.version} of {self.store.root} has no table {name}.")
-        rows = self._standing_rows(self.tables()[name], narrow)
+        rows = self._standing_rows(name, self.tables()[name].folders, narrow)
         return rows.where(f"{_REMOVED} IS NOT TRUE").drop(_REMOVED) if _REMOVED in rows.columns else rows
 
-    def read_with_replaced(self, name: str) -> DataFrame:
-        """All rows in a table's files, those that were replaced too. It needs no join."""
-        table = self.tables()[name]
-        return self._scan(table, table.folders)
+    def read_apart(self, name: str) -> DataFrame:
+        """The rows that the arrangement of a table without a key sets apart. No other file is touched."""
+        return self._standing_rows(name, self.tables()[name].folders_apart())
+
+    def read_with_replaced(self, name: str, unless_in: Snapshot | None = None) -> DataFrame:
+        """All rows in a table's folders, or in those that another state lacks, replaced ones too. It needs no join."""
+        shared = unless_in.tables()[name].folders if unless_in and name in unless_in else ()
+        return self._scan(name, [folder for folder in self.tables()[name].folders if folder not in shared]).drop(_WRITE)
 
-    def written_since(self, name: str, earlier: Snapshot) -> DataFrame:
-        """The rows in the folders that ``earlier`` lacks. Where folders were merged, older rows are among them."""
-        table, known = self.tables()[name], earlier.tables()[name].folders
-        added = replace(table, folders=[folder for folder in table.folders if folder not in known])
-        return self._standing_rows(added) if added.folders else self.read(name).limit(0)
+    def read_ever_stored(self, name: str) -> DataFrame:
+        """All rows in the folders that a table has after any batch, as far as those are still there."""
+        return self._scan(name, self._folders_ever(name)).drop(_WRITE)
 
-    def next_draft(self) -> Draft:
-        """Begin the version that adds the next batch to this one."""
-        return Draft(self, self.batch + 1, self.revised)
+    def next_draft(self, version: int | None = None) -> Draft:
+        """Begin the state after the next batch, by default as the next version."""
+        return Draft(self, version or self.version + 1, self.batch + 1, previous=self)
 
-    def revision(self) -> Draft:
-        """Begin a version that corrects this one and adds no batch."""
-        return Draft(self, self.batch, self.version + 1)
+    def revision(self, version: int | None = None) -> Draft:
+        """Begin a state that corrects this one and adds no batch."""
+        return Draft(self, version or self.version + 1, self.batch, self.previous())
 
-    def _standing_rows(self, table: StoredTable, narrow: Narrowing = _all_rows) -> DataFrame:
+    def _folders_ever(self, name: str) -> list[str]:
+        folders = {folder for state in self.history() if name in state for folder in state.tables()[name].folders}
+        return [folder for folder in sorted(folders) if self.store.location(folder).exists()]
+
+    def _standing_rows(self, name: str, folders: Sequence[str], narrow: Transform = _all_rows) -> DataFrame:
         """The rows that no newer folder replaces, by a single join however many folders there are."""
-        if not table.key or len(table.folders) == 1:
-            return narrow(self._scan(table, table.folders))
-        names = ", ".join(f"'{folder.rpartition('/')[2]}'" for folder in table.folders)
-        turn = f"array_position(array({names}), substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1))"
-        older = narrow(self._scan(table, table.folders[:-1]).selectExpr("*", f"{turn} AS _turn"))
-        newer = narrow(self._scan(table, table.folders[1:]).selectExpr("*", f"{turn} AS _later_turn"))
-        keys = newer.selectExpr("_later_turn", *(f"{column} AS _later_{column}" for column in table.key))
+        key = self.tables()[name].key
+        if not key or len(folders) <= 1:
+            return self._scan(name, folders, narrow).drop(_WRITE)
+        turn = f"array_position(array({', '.join(repr(_write_id(folder)) for folder in folders)}), {_WRITE})"
+        newer = self._scan(name, folders[1:], narrow)
+        keys = newer.selectExpr(f"{turn} AS _later_turn", *(f"{column} AS _later_{column}" for column in key))
         # A folder that is on both sides would otherwise hold all its rows of one key against each other.
-        keys = keys.distinct() if len(table.folders) > 2 else keys
-        replaces = " AND ".join(["_turn < _later_turn", *(f"{column} = _later_{column}" for column in table.key)])
-        kept = older.join(keys, F.expr(replaces), "left_anti").drop("_turn")
-        return kept.unionByName(narrow(self._scan(table, table.folders[-1:])))
+        keys = keys.distinct() if len(folders) > 2 else keys
+        replaces = " AND ".join([f"{turn} < _later_turn", *(f"{column} = _later_{column}" for column in key)])
+        kept = self._scan(name, folders[:-1], narrow).join(keys, F.expr(replaces), "left_anti")
+        return kept.unionByName(self._scan(name, folders[-1:], narrow)).drop(_WRITE)
 
-    def _scan(self, table: StoredTable, folders: Sequence[str]) -> DataFrame:
-        paths = [f"{self.store.root}/{folder}" for folder in folders]
-        return self.store.spark.read.schema(table.schema).parquet(*paths)
+    def _scan(self, name: str, folders: Sequence[str], narrow: Transform = _all_rows) -> DataFrame:
+        table, root = self.tables()[name], self.store.root
+        reader = self.store.spark.read.schema(f"{table.schema}, {_WRITE} string").option("basePath", f"{root}/{name}")
+        rows = reader.parquet(*(f"{root}/{folder}" for folder in folders))
+        return narrow(rows if folders else rows.limit(0)).drop(*table.arrangement.partitions())
 
 
 class Draft(Snapshot):
-    """A version being written. It sees its own writes; nobody else does before ``commit``."""
+    """A state being written. It sees its own writes; nobody else does before a ``commit``.
+
+    A table keeps the ``arrangement`` of its first write. ``watch`` gets the rows on their last stretch to the
+    files, where an observation counts each of them once.
+    """
 
-    def __init__(self, base: Snapshot, batch: int, revised: int):
-        super().__init__(base.store, base.version + 1, {}, batch, revised)
-        self.base = base
+    def __init__(self, base: Snapshot, version: int, batch: int, previous: Snapshot):
+        super().__init__(base.store, None)
+        self.base, self.version, self.batch = base, version, batch
+        self._previous = previous
         self._writes: list[tuple[str, StoredTable, Sequence[str]]] = []
+        self._notes: dict[str, object] = {}
+        self._copies: dict[str, Sequence[str]] = {}
 
     def tables(self) -> dict[str, StoredTable]:
         tables = self.base.tables()
@@ -125,48 +188,136 @@ class Draft(Snapshot):
             tables[name] = replace(written, folders=[*older, *written.folders])
         return tables
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table and return them as stored."""
-        return self._write(name, rows)
+    def notes(self) -> dict[str, object]:
+        return self.base.notes() | self._notes
+
+    def previous(self) -> Snapshot:
+        return self._previous
+
+    def note(self, name: str, value: object) -> None:
+        """Commit a small JSON value with the tables."""
+        self._notes[name] = value
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], remove_where: str | None = None) -> DataFrame:
+    def has_changes(self) -> bool:
+        """Whether anything was written, to this state or to an earlier one."""
+        return bool(self._writes)
+
+    def append(
+        self, name: str, rows: DataFrame, arrangement: Arrangement = Arrangement(), watch: Transform = _all_rows
+    ) -> DataFrame:
+        """Add rows to a table and return them as stored."""
+        return self._add(name, self._write(name, rows, (), arrangement, watch))
+
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        remove_where: str | None = None,
+        arrangement: Arrangement = Arrangement(),
+        watch: Transform = _all_rows,
+    ) -> DataFrame:
         """Replace all stored rows of each key in ``rows``, and return the new rows as stored.
 
         Keys whose row meets ``remove_where`` leave the table. Key columns must not be null.
         """
         if remove_where or name in self and _REMOVED in self.tables()[name].schema.split():
             rows = rows.selectExpr("*", f"{remove_where or 'false'} AS {_REMOVED}")
-        return self._write(name, rows, key)
+        return self._add(name, self._write(name, rows, key, arrangement, watch))
 
     def rewrite(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole of a table, and return them as stored."""
         table = self.tables()[name]
-        return self._write(name, rows, table.key, merged=table.folders)
+        return self._add(name, self._write(name, rows, table.key), merged=table.folders)
+
+    def replace_apart(self, name: str, rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in place of those that ``read_apart`` gives. All other files stay as they are."""
+        return self._add(name, self._write(name, rows), merged=self.tables()[name].folders_apart())
+
+    def adopt(self, name: str, table: StoredTable) -> None:
+        """Take a table over from another state of the same store, without copying it."""
+        self._writes.append((name, table, self.tables()[name].folders if name in self else ()))
+
+    def purge(self, name: str, affected: Transform, clean: Transform) -> None:
+        """Change rows in this state and in all earlier ones, so that none of them needs the old files any more.
+
+        Each folder in which ``affected`` finds a row is copied through ``clean``, and the copy takes its place.
+        """
+        folders, copies = self._folders_ever(name), {}
+        found = {write for (write,) in affected(self._scan(name, folders)).select(_WRITE).distinct().collect()}
+
+        def copy(folder: str) -> None:
+            copies[folder] = self._write(name, clean(self._scan(name, [folder]).drop(_WRITE))).folders
 
-    def commit(self) -> None:
+        for some in batched((folder for folder in folders if _write_id(folder) in found), _FOLDERS_AT_ONCE):
+            run_side_by_side(self.store.spark, [partial(copy, folder) for folder in some])
+        if copies:
+            self._copies.update(copies)
+            self.adopt(name, self.tables()[name].with_copies(copies))
+
+    def stage(self) -> Snapshot:
+        """Write the record down without publishing it, for further drafts of the same version to build on."""
+        return self._save(f"_states/{self.version:09d}-{uuid.uuid4().hex}.json")
+
+    def commit(self) -> Snapshot:
         """Publish the version. Fails if another writer published it first."""
-        if self.store.last_version() != self.base.version:
+        if self.store.last_version() != self.version - 1:
             raise RuntimeError(f"Version {self.version} is not the next one of {self.store.root}.")
+        return self._save(self.store.commit_name(self.version))
+
+    def _save(self, record: str) -> Snapshot:
         for name, table in self.tables().items():
             if len(table.folders) > (MAX_UPSERT_FOLDERS if table.key else _MAX_APPEND_FOLDERS):
                 self._compact(name, table)
-        record = {name: asdict(table) for name, table in self.tables().items()}
-        record |= {"_batch": self.batch, "_revised": self.revised}
-        self.store.commit_record(self.version).create_text(json.dumps(record, indent=1))
+        content = {
+            "version": self.version,
+            "batch": self.batch,
+            "previous": self._restated_history().record,
+            "notes": self.notes(),
+            "tables": {name: asdict(table) for name, table in self.tables().items()},
+        }
+        self.store.location(record).create_text(json.dumps(content, indent=1))
+        self.record = record
+        return Snapshot(self.store, record)
+
+    def _restated_history(self) -> Snapshot:
+        """The previous state, after staging it and all before it anew if folders were purged."""
+        if not self._copies:
+            return self._previous
+        restated = Snapshot(self.store, None)
+        for state in reversed(list(self._previous.history())):
+            draft = Draft(state, self.version, state.batch, restated)
+            for name, table in state.tables().items():
+                draft.adopt(name, table.with_copies(self._copies))
+            restated = draft.stage()
+        return restated
 
     def _compact(self, name: str, table: StoredTable) -> None:
         """Merge the newest folders into one. A large old folder joins in only once they outweigh it."""
-        sizes = [Location(self.store.spark, f"{self.store.root}/{folder}").size() for folder in table.folders]
+        sizes = [self.store.location(folder).size() for folder in table.folders]
         first = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), len(sizes) - 2)
-        newest = replace(table, folders=table.folders[first:])
-        self._write(name, self._standing_rows(newest), table.key, merged=newest.folders)
-
-    def _write(self, name: str, rows: DataFrame, key: Sequence[str] = (), merged: Sequence[str] = ()) -> DataFrame:
-        folder = f"{name}/v{self.version:06d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.store.root}/{folder}")
-        written = StoredTable(ddl(dict(rows.dtypes)), [folder], key)
+        # The marks of removed keys are needed only while older folders remain.
+        rows = self._standing_rows(name, table.folders[first:]) if first else self.read(name)
+        self._add(name, self._write(name, rows, table.key), merged=table.folders[first:])
+
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str] = (),
+        arrangement: Arrangement = Arrangement(),
+        watch: Transform = _all_rows,
+    ) -> StoredTable:
+        arrangement = self.tables()[name].arrangement if name in self else arrangement
+        folder, gathered = f"{name}/{_WRITE}=v{self.version:06d}-{uuid.uuid4().hex[:12]}", arrangement.gathered(rows)
+        arrangement.writer(watch(gathered)).parquet(f"{self.store.root}/{folder}")
+        halves = [f"{folder}/{APART}={side}" for side in ("false", "true")] if arrangement.apart else []
+        folders = [half for half in halves if self.store.location(half).exists()] or [folder]
+        return StoredTable(ddl(dict(gathered.dtypes)), folders, list(key), arrangement)
+
+    def _add(self, name: str, written: StoredTable, merged: Sequence[str] = ()) -> DataFrame:
         self._writes.append((name, written, merged))
-        return self._scan(written, written.folders)
+        return self._scan(name, written.folders).drop(_WRITE)
 
 
 class TableStore:
@@ -176,8 +327,16 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def location(self, path: str) -> Location:
+        """A file or folder below the root."""
+        return Location(self.spark, f"{self.root}/{path}")
+
+    @staticmethod
+    def commit_name(version: int) -> str:
+        return f"_commits/{version:09d}.json"
+
     def commit_record(self, version: int) -> Location:
-        return Location(self.spark, f"{self.root}/_commits/{version:09d}.json")
+        return self.location(self.commit_name(version))
 
     def last_version(self) -> int:
         """The highest committed version, or 0 while the store is empty.
@@ -195,33 +354,32 @@ class TableStore:
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables right after ``version``, by default the latest."""
         version = self.last_version() if version is None else version
-        record = json.loads(self.commit_record(version).read_text()) if version else {}
-        batch, revised = record.pop("_batch", version), record.pop("_revised", 0)
-        return Snapshot(self, version, {name: StoredTable(**table) for name, table in record.items()}, batch, revised)
+        return Snapshot(self, self.commit_name(version) if version else None)
 
     def after_batch(self, batch: int) -> Snapshot:
-        """The last version that holds no later batch."""
-        found = self.snapshot()
-        while found.batch > batch:
-            found = self.snapshot(found.version - (found.batch - batch))
-        return found
-
-    def rewound(self, batch: int) -> Snapshot:
-        """``after_batch``, as a base for new versions that take the place of all later ones."""
-        version = self.last_version()
-        return Snapshot(self, version, self.after_batch(batch).tables(), batch, revised=version + 1)
+        """The state after a batch, as the latest version has it."""
+        return self.snapshot().after_batch(batch)
 
     def read(self, name: str) -> DataFrame:
         """The latest state of one table."""
         return self.snapshot().read(name)
 
-    def unused_folders(self) -> list[str]:
-        """The folders that only failed attempts and older versions have, for their owner to remove.
+    def unused_folders(self, from_batch: int = 0) -> list[str]:
+        """The folders that no state from that batch on needs, for their owner to remove.
 
-        Those of versions that are still being written are not among them.
+        They stem from failed attempts and from what was revised. Those of versions that are still being
+        written are not among them.
         """
         latest = self.snapshot()
-        used = {folder for table in latest.tables().values() for folder in table.folders}
-        found = (re.search(r"[^/]+/v(\d+)-\w+$", path) for path in Location(self.spark, f"{self.root}/*/v*").matches())
-        settled = {match[0] for match in found if match and int(match[1]) <= latest.version}
-        return [f"{self.root}/{folder}" for folder in sorted(settled - used)]
+        kept = [latest, *takewhile(lambda state: state.batch >= from_batch, latest.history())]
+        used = {folder for state in kept for table in state.tables().values() for folder in table.folders}
+        in_use = {_write_id(folder) for folder in used}
+
+        def existing(pattern: str) -> list[str]:
+            paths = self.location(f"*/{_WRITE}=v*{pattern}").matches()
+            found = (re.search(rf"[^/]+/{_WRITE}=v(\d+)-\w+(/{APART}=\w+)?$", path) for path in paths)
+            return [match[0] for match in found if match and int(match[1]) <= latest.version]
+
+        whole = [folder for folder in existing("") if _write_id(folder) not in in_use]
+        halves = [folder for folder in existing(f"/{APART}=*") if _write_id(folder) in in_use and folder not in used]
+        return [f"{self.root}/{folder}" for folder in sorted(whole + halves)]

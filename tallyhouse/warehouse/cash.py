@@ -32,16 +32,20 @@ def build_balances(
     return _with_balances(derive(days, opening="0"), dates, balance_key(per_version))
 
 
+def closing_balances(balances: DataFrame) -> DataFrame:
+    """Those of one batch's balances from which later batches continue."""
+    return balances.where("ends_batch AND account_version IS NOT NULL")
+
+
 def continue_balances(
-    stored: DataFrame, transactions: DataFrame, accounts: DataFrame, dates: DataFrame, *, per_version: bool = True
+    latest: DataFrame, transactions: DataFrame, accounts: DataFrame, dates: DataFrame, *, per_version: bool = True
 ) -> DataFrame:
-    """The balances that a later batch appends, on top of the last stored one of the current version.
+    """The balances that a later batch appends, given each account version's ``latest`` closing balance.
 
     A late transaction gets a new row for its old day; stored rows never change.
     """
     key, order = balance_key(per_version), ["batch_no", "balance_date"]
-    closing = stored.where("ends_batch AND account_version IS NOT NULL")
-    last = latest_per_key(project(closing, *key, *order, "cash"), key, order)
+    last = latest if per_version else latest_per_key(project(latest, *key, *order, "cash"), key, order)
     days = join_current(daily_totals(transactions), accounts, "account_id", *ACCOUNT_LINK)
     return _with_balances(days.join(project(last, *key, opening="cash"), key, "left"), dates, key)
 
@@ -54,7 +58,7 @@ def balance_key(per_version: bool) -> list[str]:
 def _with_balances(days: DataFrame, dates: DataFrame, key: list[str]) -> DataFrame:
     """Days of an unknown account accumulate nothing, and a sum too large to store is null.
 
-    ``ends_batch`` marks each last balance, so that the next batch need not look at the others.
+    ``ends_batch`` marks each last balance, which is all that the next batch needs.
     """
     by_day = f"PARTITION BY {', '.join(key)} ORDER BY balance_date"
     running = f"sum(day_total) OVER ({by_day} ROWS UNBOUNDED PRECEDING)"

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.joins import from_lowest_keys
 from tallyhouse.operators.relational import project
 
+_TRADES = {"trade_id": "hh_h_t_id", "current_trade_id": "hh_t_id"}
 _FROM_TRADE = (
     "sk_customer_id",
     "customer_id",
@@ -31,17 +31,10 @@ def build_holdings(changes: DataFrame, trades: DataFrame, *, priced_by: str = "t
 
     With ``priced_by="current_trade_id"`` they come from the trade that made the change instead.
     """
-    holdings = project(
-        changes, "seq_no", "batch_no", trade_id="hh_h_t_id", current_trade_id="hh_t_id", current_holding="hh_after_qty"
-    )
+    holdings = project(changes, "seq_no", "batch_no", **_TRADES, current_holding="hh_after_qty")
     return holdings.join(project(trades, *_FROM_TRADE, **{priced_by: "trade_id"}), priced_by, "left")
 
 
-def named_trades(changes: DataFrame) -> DataFrame:
-    """The ``trade_id`` of each trade that opened or changed one of the lots."""
-    return project(changes, trade_id="explode(array(hh_h_t_id, hh_t_id))")
-
-
-def continue_holdings(changes: DataFrame, trades: DataFrame, *, priced_by: str = "trade_id") -> DataFrame:
-    """``build_holdings`` for a later batch, which needs no trade older than its oldest lots."""
-    return build_holdings(changes, from_lowest_keys(trades, "trade_id", named_trades(changes)), priced_by=priced_by)
+def named_trades(changes: DataFrame, priced_by: str = "trade_id") -> DataFrame:
+    """The ``trade_id`` of each trade that ``build_holdings`` will look up."""
+    return project(changes, trade_id=_TRADES[priced_by])

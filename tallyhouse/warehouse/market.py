@@ -7,7 +7,6 @@ Repeated and corrected quotes join that row again at the end.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import quarter_number, quarter_number_of
 from tallyhouse.functions.market import dividend_yield, pe_ratio
@@ -19,7 +18,7 @@ from tallyhouse.warehouse.companies import SECURITY_LINK
 from tallyhouse.warehouse.static import with_date_keys
 
 SYMBOL_DAY = ["symbol", "quote_date"]
-SYMBOL_MONTH = ["symbol", "floor(unix_date(quote_date) / 30)"]
+SYMBOL_MONTH = ["symbol", "trunc(quote_date, 'month')"]
 _TRAILING_QUARTERS = 4
 
 
@@ -83,9 +82,15 @@ def build_market_history(
 
 
 def months_needed(feed: DataFrame) -> DataFrame:
-    """The values of ``SYMBOL_MONTH``, a month being 30 days, that lie in the year before any of the quotes."""
-    quoted = named_quotes(feed).selectExpr(*SYMBOL_MONTH).toDF("symbol", "month").distinct()
-    return project(quoted, "symbol", month=f"explode(sequence(month - {YEAR_OF_DAYS // 30 + 1}, month))")
+    """Each ``symbol`` with the first ``quote_date`` of every month in the year up to one of its quotes."""
+    return months_before(named_quotes(feed))
+
+
+def months_before(days: DataFrame) -> DataFrame:
+    """The values of ``SYMBOL_MONTH`` that the year up to any ``symbol`` and ``quote_date`` touches."""
+    first = f"trunc(quote_date - {YEAR_OF_DAYS - 1}, 'month')"
+    years = project(days, "symbol", first=first, last=SYMBOL_MONTH[1]).distinct()
+    return project(years, "symbol", quote_date="explode(sequence(first, last, INTERVAL 1 MONTH))")
 
 
 def continue_market_history(
@@ -100,13 +105,11 @@ def continue_market_history(
     """One row per quote of a later batch, tied to the current security version.
 
     The 52-week range takes in the ``stored`` daily prices, of which the ``months_needed`` are enough.
-    Files that hold only older ones are skipped.
     """
     quotes = named_quotes(feed)
-    horizon = aggregate(quotes, [], horizon=f"min(quote_date) - {YEAR_OF_DAYS}").scalar()
     prices = union_all(
         [
-            project(stored.where(F.expr("quote_date") > horizon), *SYMBOL_DAY, "day_high", "day_low", is_new="false"),
+            project(stored, *SYMBOL_DAY, "day_high", "day_low", is_new="false"),
             project(quotes, *SYMBOL_DAY, "day_high", "day_low", is_new="true"),
         ]
     )

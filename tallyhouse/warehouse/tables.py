@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.layout import Layout, layout
+from tallyhouse.storage.arrangement import Arrangement
 
 
 @dataclass(frozen=True)
@@ -16,15 +17,16 @@ class Table:
     ``columns`` are what analysts read; facts name their dimensions there by natural id and version,
     which also keeps the id of a lookup that failed. ``internal`` columns are stored beside them:
     the surrogate keys that link the tables, and what later batches need to continue. ``key``
-    identifies a row. Batches replace rows by that key if ``upserted`` and otherwise only append.
-    Files are ``sorted_by`` the column by which later batches skip most of the table.
+    identifies a row. Batches replace rows by that key if ``upserted`` and otherwise only append; a row
+    that meets ``remove_where`` takes its key out. The ``arrangement`` lets a lookup skip most files.
     """
 
     columns: Layout
     internal: Layout = field(default_factory=dict)
     key: tuple[str, ...] = ()
     upserted: bool = False
-    sorted_by: str | None = None
+    remove_where: str | None = None
+    arrangement: Arrangement = Arrangement()
 
     @property
     def stored(self) -> Layout:
@@ -35,6 +37,12 @@ def _links(*dimensions: str) -> dict[str, str]:
     return {f"sk_{dimension}_id": "bigint" for dimension in dimensions}
 
 
+def lookup_failed(*dimensions: str) -> str:
+    """The condition that a fact names a member of one of these dimensions, but no version of it."""
+    return " OR ".join(f"({MEMBERS[name]} IS NOT NULL AND {name}_version IS NULL)" for name in dimensions)
+
+
+MEMBERS = {"account": "account_id", "security": "symbol", "customer": "customer_id"}
 _VALIDITY = "is_current boolean, batch_no int, effective_date date, end_date date"
 _SUPERSEDED = layout("superseded_on date")
 
@@ -73,6 +81,7 @@ TABLES = {
             middle_initial string, branch string, office string, phone string, {_VALIDITY}"""
         ),
         key=("sk_broker_id",),
+        arrangement=Arrangement(["broker_id"]),
     ),
     "dim_company": Table(
         layout(
@@ -92,6 +101,7 @@ TABLES = {
         ),
         {**_links("company"), **_SUPERSEDED},
         key=("sk_security_id",),
+        arrangement=Arrangement(["symbol", "version"]),
     ),
     "financial": Table(
         layout(
@@ -101,6 +111,7 @@ TABLES = {
             liabilities decimal(15,2), basic_shares bigint, diluted_shares bigint"""
         ),
         _links("company"),
+        arrangement=Arrangement(["company_id", "sk_company_id"]),
     ),
     "dim_customer": Table(
         layout(
@@ -115,6 +126,7 @@ TABLES = {
         _SUPERSEDED,
         key=("sk_customer_id",),
         upserted=True,
+        arrangement=Arrangement(["customer_id", "version"]),
     ),
     "dim_account": Table(
         layout(
@@ -124,6 +136,7 @@ TABLES = {
         {**_links("customer", "broker"), **_SUPERSEDED},
         key=("sk_account_id",),
         upserted=True,
+        arrangement=Arrangement(["account_id", "version"]),
     ),
     "dim_trade": Table(
         layout(
@@ -137,7 +150,7 @@ TABLES = {
         _links("security", "company", "account", "customer", "broker"),
         key=("trade_id",),
         upserted=True,
-        sorted_by="trade_id",
+        arrangement=Arrangement(["trade_id"]),
     ),
     "prospect": Table(
         layout(
@@ -151,6 +164,7 @@ TABLES = {
         layout("change_class string"),
         key=("agency_id",),
         upserted=True,
+        arrangement=Arrangement(["agency_id"]),
     ),
     "fact_cash_balances": Table(
         layout(
@@ -158,7 +172,7 @@ TABLES = {
             customer_id bigint, customer_version int, day_total decimal(15,2), cash decimal(15,2)"""
         ),
         {**_links("account", "customer"), "ends_batch": "boolean"},
-        sorted_by="ends_batch",
+        arrangement=Arrangement(["account_id", "balance_date"], apart=lookup_failed("account")),
     ),
     "fact_holdings": Table(
         layout(
@@ -168,6 +182,7 @@ TABLES = {
             current_price decimal(8,2), current_holding int, batch_no int"""
         ),
         _links("customer", "account", "security", "company"),
+        arrangement=Arrangement(["account_id"], apart=lookup_failed("account", "security")),
     ),
     "fact_market_history": Table(
         layout(
@@ -177,7 +192,7 @@ TABLES = {
             close_price decimal(8,2), day_high decimal(8,2), day_low decimal(8,2), volume bigint, batch_no int"""
         ),
         _links("security", "company"),
-        sorted_by="quote_date",
+        arrangement=Arrangement(["symbol", "quote_date"], apart=lookup_failed("security")).by_month("quote_date"),
     ),
     "fact_watches": Table(
         layout(
@@ -188,6 +203,7 @@ TABLES = {
         | layout("placed_at timestamp_ntz, removed_at timestamp_ntz, removed_batch_no int, removed_seq_no bigint"),
         key=("batch_no", "seq_no"),
         upserted=True,
+        arrangement=Arrangement(["customer_id", "symbol"]),
     ),
     "di_messages": Table(
         layout(
@@ -212,6 +228,30 @@ CHANGING_TABLES = (
     "di_messages",
 )
 
+# What names a row without a surrogate key. A fact that was sent twice is stored twice under one such key.
+NATURAL_KEYS = {
+    "dim_customer": ("customer_id", "version"),
+    "dim_account": ("account_id", "version"),
+    "dim_security": ("symbol", "version"),
+    "dim_trade": ("trade_id",),
+    "prospect": ("agency_id",),
+    "fact_cash_balances": ("batch_no", "account_id", "balance_date"),
+    "fact_holdings": ("batch_no", "seq_no"),
+    "fact_market_history": ("batch_no", "seq_no"),
+    "fact_watches": ("batch_no", "seq_no"),
+}
+
+# All that a later batch needs of two facts. These are committed with them, and do not grow with their past.
+WORKING_TABLES = {
+    "latest_balances": Table(
+        layout("account_id bigint, account_version int, batch_no int, balance_date date, cash decimal(15,2)"),
+        key=("account_id", "account_version"),
+        upserted=True,
+        arrangement=Arrangement(["account_id", "account_version"]),
+    ),
+    "open_watches": replace(TABLES["fact_watches"], remove_where="removed_at IS NOT NULL"),
+}
+
 # What a load leaves beside the warehouse tables for the people who run it.
 OPERATIONS_TABLES = {
     "quarantine": Table(layout("batch_no int, file_name string, line_no bigint, record string")),
@@ -222,6 +262,8 @@ OPERATIONS_TABLES = {
     ),
 }
 
+ALL_TABLES = TABLES | WORKING_TABLES | OPERATIONS_TABLES
+
 
 def published(rows: DataFrame, table: str) -> DataFrame:
     """Stored rows without their internal columns."""

@@ -37,6 +37,16 @@ def upsert_watches(
     return _with_keys(_with_removals(still_open, events).where("is_new OR removed_at IS NOT NULL"), dates)
 
 
+def openings_and_closings(watches: DataFrame) -> DataFrame:
+    """Those of one batch's rows that change which watches are open: all but the ones that it placed and closed."""
+    return watches.where("NOT removed_batch_no <=> batch_no")
+
+
+def cancelled_pairs(events: DataFrame) -> DataFrame:
+    """The customers and symbols whose stored watches the events may close."""
+    return _events_of(events, "CNCL").select(*WATCH_KEY)
+
+
 def _events_of(events: DataFrame, action: str) -> DataFrame:
     chosen = events.where(f"w_action = '{action}'")
     return project(chosen, "batch_no", "seq_no", customer_id="w_c_id", symbol="w_s_symb", placed_at="w_dts")

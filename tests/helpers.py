@@ -11,6 +11,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
+from pathlib import Path
 
 import duckdb
 import pyarrow
@@ -59,6 +60,24 @@ def copy_of(warehouse: TableStore, folder: os.PathLike) -> TableStore:
     return TableStore(warehouse.spark, shutil.copytree(warehouse.root, os.path.join(folder, "warehouse")))
 
 
+def spoil(store: TableStore, table: str, chosen: Callable[[str], bool] = bool) -> int:
+    """Make the table's files with ``chosen`` paths unreadable, to show that a job never opens them. Counts them."""
+    files = [file for file in Path(store.root, table).rglob("*.parquet") if chosen(str(file))]
+    for file in files:
+        file.write_text("spoiled on purpose")
+    return len(files)
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute the rows, and tell how many were read from files for that."""
+    with with_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows = rows.select("*")
+        rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    own = (scans.apply(number) for number in range(scans.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in own if scan.nodeName().startswith("Scan"))
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, with nothing abbreviated."""
     in_full = {"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "1000"}

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,11 +13,11 @@ import pytest
 from tallyhouse.analytics import market, people, portfolio, trading
 from tallyhouse.catalog import QUERIES
 from tallyhouse.cli import main
+from tallyhouse.operators.relational import derive, latest_per_key
 from tallyhouse.plain_sql import plain_sql
 from tallyhouse.plans.batch_load import LoadOptions
 from tallyhouse.plans.loading import MissingBatch, load_batches, load_extracts
 from tallyhouse.plans.publishing import publish_warehouse
-from tallyhouse.plans.reload import reload_batch
 from tallyhouse.plans.summary import summarize_accounts, summarize_batches, summarize_tables
 from tallyhouse.quality.constraints import ConstraintViolation
 from tallyhouse.sources.extracts import ExtractFolder
@@ -26,7 +28,7 @@ from tallyhouse.streaming.deliveries import catch_up
 from tallyhouse.streaming.landing import follow_landing_folder
 from tallyhouse.warehouse.tables import TABLES, published
 from tests.extract_files import deliver
-from tests.helpers import assert_matches_sql, assert_same_rows, backdate, copy_of, day, values
+from tests.helpers import assert_matches_sql, assert_same_rows, backdate, copy_of, day, spoil, values
 
 UPSERTED = {
     "dim_customer": "inc_customer_merge",
@@ -103,23 +105,6 @@ def test_a_batch_is_logged_between_its_markers(awkward):
         assert (texts[0], texts[-1]) == ("start", "end")
 
 
-@pytest.fixture(scope="module")
-def history(spark, tmp_path_factory) -> TableStore:
-    """A warehouse with the first of the hand-written batches."""
-    root = tmp_path_factory.mktemp("history")
-    main(["load", deliver(root, 1), str(root / "warehouse"), "--batch", "1"])
-    return TableStore(spark, str(root / "warehouse"))
-
-
-@pytest.fixture(scope="module")
-def updated(spark, history, tmp_path_factory) -> TableStore:
-    """The same after an undisturbed second batch."""
-    root = tmp_path_factory.mktemp("updated")
-    warehouse = copy_of(history, root)
-    assert load_extracts(spark, deliver(root, 2), warehouse.root, 2)
-    return warehouse
-
-
 def test_history_from_files(history):
     customers, accounts, trades = map(history.read, ("dim_customer", "dim_account", "dim_trade"))
     assert values(
@@ -249,24 +234,34 @@ def test_a_running_job_notices_a_batch_whose_files_are_old(history, tmp_path):
     assert warehouse.last_version() == 3
 
 
-def test_a_corrected_batch_is_carried_through_the_later_ones(spark, updated, tmp_path):
-    warehouse, landing = copy_of(updated, tmp_path), tmp_path / "landing"
-    Path(deliver(landing, 3), "CashTransaction.txt").write_text("I|1|10|2017-07-09 10:00:00|10.00|x\n")
-    load_extracts(spark, str(landing / "Batch3"), warehouse.root, 3)
-    replacement = deliver(tmp_path, 2)
-    Path(replacement, "CashTransaction.txt").write_text("I|1|10|2017-07-08 10:00:00|2.00|x\n")
-    Path(replacement, "Account.txt").write_text("")
-    with pytest.raises(MissingBatch):
-        reload_batch(warehouse, 2, replacement, str(tmp_path / "nowhere"))
-
-    report = reload_batch(warehouse, 2, replacement, str(landing)).where("withdrawn_rows + added_rows > 0")
-    assert values(report, "table_name", "row_count", "withdrawn_rows", "added_rows") == [
-        ("dim_account", 2, 1, 0),
-        ("fact_cash_balances", 5, 2, 2),
-    ]
-    assert values(warehouse.read("fact_cash_balances"), "cash", by="balance_date") == [100, 70, 5, 7, 17]
-    assert [warehouse.after_batch(number).version for number in (1, 2, 3)] == [1, 4, 5]
-    assert not load_extracts(spark, str(landing / "Batch3"), warehouse.root, 3)
+def test_a_later_batch_opens_no_file_of_the_past_that_it_does_not_need(spark, history, tmp_path, tiny_tasks):
+    warehouse, folder = copy_of(history, tmp_path), deliver(tmp_path, 2)
+    draft = warehouse.snapshot().revision()
+    quote = draft.read("fact_market_history").where("quote_date = '2016-05-02'")
+    months = derive(quote, quote_date="explode(sequence(DATE'2010-01-15', DATE'2016-04-15', INTERVAL 1 MONTH))")
+    draft.append("fact_market_history", derive(months, day_high="CAST(2100 - year(quote_date) AS decimal(8,2))"))
+    before = draft.commit()
+    needed = re.compile(r"month_no=(201(1|6)(0[7-9]|1.)|201(2|7)0[1-7])")
+    assert spoil(warehouse, "fact_market_history", lambda path: not needed.search(path)) == 64
+    assert all(spoil(warehouse, fact) for fact in ("fact_cash_balances", "fact_watches", "fact_holdings"))
+
+    with Path(folder, "DailyMarket.txt").open("a") as quotes:
+        quotes.write("I|2|2012-07-08|AB|50.00|51.00|48.00|9\n")
+    load_extracts(spark, folder, warehouse.root, 2)
+    added = partial(warehouse.snapshot().read_with_replaced, unless_in=before)
+    assert values(added("fact_market_history"), "high_52w", by="seq_no") == [60, 89]
+    assert values(added("fact_cash_balances"), "cash") == [6]
+    assert values(added("fact_watches"), "removed_date_key") == [20170708]
+    assert warehouse.read("open_watches").isEmpty()
+
+
+def test_the_working_tables_agree_with_their_facts_after_every_batch(awkward):
+    for state in awkward.snapshot().history():
+        still_open = state.read("fact_watches").where("removed_at IS NULL")
+        assert_same_rows(state.read("open_watches").toArrow(), still_open.toArrow())
+        kept, linked = state.read("latest_balances"), state.read("fact_cash_balances").dropna(subset="account_version")
+        latest = latest_per_key(linked, ["account_id", "account_version"], ["batch_no", "balance_date"])
+        assert_same_rows(kept.toArrow(), latest.select(kept.columns).toArrow())
 
 
 def test_staged_extracts_load_like_the_files(spark, updated, tmp_path):

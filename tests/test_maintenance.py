@@ -10,15 +10,20 @@ import pyarrow.parquet
 
 from tallyhouse.functions.people import MATCH_COLUMNS
 from tallyhouse.plans.erasure import PERSONAL_COLUMNS, departed_customers, erase_customers, erasure_report
+from tallyhouse.plans.incremental import IncrementalLoad
+from tallyhouse.plans.intake import stage_extracts
+from tallyhouse.plans.loading import load_batches
 from tallyhouse.plans.publishing import publish_warehouse
 from tallyhouse.plans.repair import repair_failed_lookups
 from tallyhouse.quality.completeness import account_for_rows
 from tallyhouse.quality.constraints import check_constraints
 from tallyhouse.quality.release import release_warehouse
+from tallyhouse.sources.extracts import ExtractFolder
 from tallyhouse.sources.staged import StagedFeeds
 from tallyhouse.storage.database import DatabaseTable, default_database_url
 from tallyhouse.storage.store import TableStore
 from tallyhouse.warehouse.tables import TABLES
+from tests.extract_files import deliver
 from tests.helpers import assert_same_rows, copy_of, run_sql, values
 
 MEMBERS = {"account": "account_id", "security": "symbol", "customer": "customer_id"}
@@ -29,6 +34,11 @@ def rows_of(warehouse: TableStore, table: str) -> list[dict]:
     return warehouse.read(table).toArrow().to_pylist()
 
 
+def rows_in_files(warehouse: TableStore, table: str) -> list[dict]:
+    files = Path(warehouse.root, table).rglob("*.parquet")
+    return [row for file in files for row in pyarrow.parquet.ParquetFile(file).read().to_pylist()]
+
+
 def counted(rows: list[dict]) -> Counter:
     return Counter(frozenset(row.items()) for row in rows)
 
@@ -60,12 +70,14 @@ def test_erasure_clears_just_the_departed_and_reaches_the_database(spark, awkwar
         "prospect": [row for row in prospects if row not in deleted],
         "di_messages": [row | {"message_data": None} if row in cleared else row for row in messages],
     }
-    for name, rows in expected.items():
-        in_files = sum(
-            pyarrow.parquet.read_metadata(file).num_rows for file in Path(warehouse.root, name).rglob("*.parquet")
-        )
-        assert in_files == len(rows)
+    theirs = [row for row in rows_in_files(warehouse, "dim_customer") if row["customer_id"] in gone]
+    assert theirs and {row[column] for row in theirs for column in PERSONAL_COLUMNS} == {None}
+    forbidden = {row["agency_id"] for row in deleted}.union(*known_as.values())
+    assert not any({row["agency_id"], identity(row)} & forbidden for row in rows_in_files(warehouse, "prospect"))
+    assert len(rows_in_files(warehouse, "di_messages")) == len(messages)
+    assert all(state.is_readable(*expected) for state in warehouse.snapshot().history())
     erase_customers(warehouse, departed_customers(warehouse.snapshot()))
+    assert warehouse.last_version() == 5
     assert all(counted(rows_of(warehouse, name)) == counted(rows) for name, rows in expected.items())
 
     publish_warehouse(warehouse.snapshot(), url, ["prospect"])
@@ -91,7 +103,6 @@ def test_repair_links_each_failed_row_to_the_first_version_or_a_placeholder(awkw
                     row |= {
                         column: first[column] for column in row.keys() & first if column.endswith(("_id", "_version"))
                     }
-                    row |= {"ends_batch": False} if "ends_batch" in row else {}
                     failures[
                         name, dimension, str(row[member]), first["version"], row[member] not in known, row[key]
                     ] += 1
@@ -109,6 +120,9 @@ def test_repair_links_each_failed_row_to_the_first_version_or_a_placeholder(awkw
         for (name, dimension, member, version, is_new, key), count in failures.items()
     }
     assert {row.is_placeholder for row in report} == {True, False}
+    for name, rows in expected.items():
+        written = warehouse.snapshot().read_with_replaced(name, unless_in=awkward.snapshot())
+        assert written.count() == (counted(rows) - counted(rows_of(awkward, name))).total()
     assert repair_failed_lookups(warehouse).isEmpty()
     assert (warehouse.last_version(), warehouse.snapshot().batch) == (5, 4)
 
@@ -159,3 +173,17 @@ def test_every_source_row_is_accounted_for_until_one_goes_missing(spark, awkward
     lost = account_for_rows(feeds, damaged).where("lost <> 0")
     assert values(lost, "source", "batch_no") == [("holding_history", 2), ("trades", 1)]
     assert values(lost, "lost = received", by="source") == [True, False]
+
+
+def test_a_prospect_that_one_batch_lost_shows_there_although_the_next_stored_it(spark, history, tmp_path):
+    class Forgetful(IncrementalLoad):
+        def prospect(self):
+            return super().prospect().where("batch_no <> 2 OR agency_id <> 'D'")
+
+    folders = [ExtractFolder(spark, deliver(tmp_path, number), number) for number in (1, 2, 3)]
+    shutil.copy(tmp_path / "Batch2" / "Prospect.csv", tmp_path / "Batch3")
+    stage_extracts(folders, str(tmp_path / "staged"))
+    warehouse = copy_of(history, tmp_path)
+    load_batches(warehouse, folders, later=Forgetful)
+    fates = account_for_rows(StagedFeeds(spark, str(tmp_path / "staged")), warehouse).where("source = 'prospects'")
+    assert values(fates, "batch_no", "inserted", "merged", "lost") == [(1, 3, 0, 0), (2, 0, 2, 1), (3, 1, 2, 0)]

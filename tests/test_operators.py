@@ -12,7 +12,7 @@ import pytest
 from tallyhouse.operators import scan as running
 from tallyhouse.operators import similarity
 from tallyhouse.operators.graph import connected_groups, resolve_hierarchy
-from tallyhouse.operators.joins import asof_join, decode, from_lowest_keys, least_in_force, product_join
+from tallyhouse.operators.joins import asof_join, decode, least_in_force, product_join
 from tallyhouse.operators.keys import above_stored_keys, with_gapless_keys, with_surrogate_keys
 from tallyhouse.operators.relational import aggregate, derive, earliest_per_key, latest_per_key, repeat_numbered
 from tallyhouse.operators.rolling import with_trailing_extremes
@@ -109,12 +109,6 @@ def test_asof_join_takes_the_nearest_event(spark, tiny_tasks, forward, allow_equ
     assert values(joined, "label", by="n") == [nearest(key, time) for _, key, time in rows]
 
 
-@pytest.mark.parametrize(("wanted", "kept"), [([3, 40, 97, 97, 99, 500], [3, 40, 97, 98, 99]), ([], []), ([None], [])])
-def test_old_keys_are_left_out_but_for_the_stragglers(spark, wanted, kept):
-    narrowed = from_lowest_keys(spark.range(100), "id", frame(spark, "k int", zip(wanted)), stragglers=3)
-    assert values(narrowed, "id") == kept
-
-
 def test_same_day_changes_leave_a_version_that_no_lookup_finds(spark):
     first, fifth = day("2020-01-01"), day("2020-01-05")
     history = build_history(

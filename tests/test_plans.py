@@ -7,12 +7,13 @@ import re
 import pytest
 
 from tallyhouse.catalog import QUERIES
-from tallyhouse.operators.joins import from_lowest_keys
 from tallyhouse.operators.relational import top_per_key
 from tallyhouse.operators.sieve import Sieve
 from tallyhouse.operators.versions import build_history, join_in_force
 from tallyhouse.session import with_settings
 from tallyhouse.sources.staged import StagedFeeds
+from tallyhouse.storage.arrangement import Arrangement
+from tallyhouse.storage.keyed_reads import read_among
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.store import TableStore
 from tallyhouse.warehouse.accounts import account_versions
@@ -55,9 +56,9 @@ def test_a_top_list_is_cut_before_the_shuffle(feeds):
 def test_old_keys_are_skipped_in_every_folder_of_an_upserted_table(spark, tmp_path, tiny_tasks):
     draft = TableStore(spark, str(tmp_path)).snapshot().next_draft()
     for rows in (spark.range(100), spark.range(90, 110)):
-        draft.upsert("t", rows, ["id"])
-    plan = plan_of(from_lowest_keys(draft.read("t"), "id", spark.range(95, 120), stragglers=1))
-    assert plan.count("GreaterThanOrEqual(id,95)") == plan.count("FileScan") == 3
+        draft.upsert("t", rows, ["id"], arrangement=Arrangement(["id"]))
+    plan = plan_of(read_among(draft, "t", spark.range(95, 120)))
+    assert plan.count("GreaterThanOrEqual(id,95)") == plan.count("FileScan parquet [id") == 3
 
 
 def test_replacements_are_resolved_by_one_join_after_the_sieve(spark, tmp_path):
@@ -82,8 +83,8 @@ def test_an_old_quote_reaches_back_only_for_its_own_symbol(spark):
     )
     for quote in quotes:
         ages = {(quote["dm_date"] - date).days for symbol, date in kept if symbol == quote["dm_s_symb"]}
-        assert set(range(365)) <= ages <= set(range(-30, 420))
-    assert len(kept) == 2 * 14 * 30
+        assert set(range(365)) <= ages <= set(range(-30, 396))
+    assert len(kept) == 2 * (365 + 30)
 
 
 def test_spark_can_split_a_hot_key_in_a_lookup_by_day(spark):

@@ -61,6 +61,38 @@ def test_only_one_of_two_drafts_is_ever_seen(store, spark):
     assert store.unused_folders() == [f"{store.root}/{folder}" for folder in abandoned.tables()["t"].folders]
 
 
+def test_removed_keys_leave_no_trace_once_all_folders_are_merged(store):
+    for version in range(MAX_UPSERT_FOLDERS + 1):
+        _upsert(store, (version, "here"), (version - 1, "gone"))
+    assert values(store.snapshot().read_with_replaced("t"), "k") == [version]
+    _upsert(store, (version, "gone"))
+    assert store.read("t").isEmpty()
+
+
+def test_staged_batches_are_published_together_with_their_notes(store, spark):
+    _upsert(store, (1, "a"))
+    state = store.snapshot()
+    for number in (2, 3):
+        draft = state.next_draft(version=2)
+        draft.append("u", spark.range(number))
+        draft.note(f"batch {number}", {"sound": True})
+        state = draft.stage()
+    assert (store.snapshot().batch, store.unused_folders()) == (1, [])
+    state.revision(version=2).commit()
+    assert [(each.version, each.batch) for each in store.snapshot().history()] == [(2, 3), (2, 2), (1, 1)]
+    assert (store.after_batch(2).read("u").count(), store.after_batch(2).notes()) == (2, {"batch 2": {"sound": True}})
+
+
+def test_a_purge_copies_only_the_affected_folders_and_reaches_earlier_states(store):
+    for rows in ([(1, "secret"), (2, "b")], [(1, "a")], [(3, "c")]):
+        _upsert(store, *rows)
+    first, *others = store.snapshot().tables()["t"].folders
+    draft = store.snapshot().revision()
+    draft.purge("t", lambda rows: rows.where("v = 'secret'"), lambda rows: rows.replace("secret", "blank"))
+    assert draft.commit().tables()["t"].folders[1:] == others and store.unused_folders() == [f"{store.root}/{first}"]
+    assert [values(store.after_batch(batch).read("t"), "v") for batch in (1, 3)] == [["b", "blank"], ["a", "b", "c"]]
+
+
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     folder = scratch_folder(spark, "test")
     assert folder.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
@@ -96,6 +128,8 @@ def test_publishing_by_key_writes_only_differences(spark):
     changed = [(-5, "set", None, None, 2), *ROWS[1:]]
     assert table.publish(frame(spark, COLUMNS, changed)) == 1
     assert values(table.read(), *table.columns) == changed
+    assert table.publish(frame(spark, COLUMNS, [*changed[1:], ROWS[2]])) == 3
+    assert values(table.read(), *table.columns) == [*changed[1:], ROWS[2]]
 
 
 def test_publishing_keeps_true_repeats_but_not_those_of_retried_tasks(spark, monkeypatch):
