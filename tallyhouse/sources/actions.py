@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.parsing import empty_to_null, to_number
 from tallyhouse.functions.people import format_phone
-from tallyhouse.operators.keys import with_gapless_keys
 from tallyhouse.operators.relational import derive, project
 from tallyhouse.operators.sizing import spread
-from tallyhouse.sources.action_text import IS_TANGLED, action_records, read_chunks, untangle
+from tallyhouse.sources.action_text import read_records
 from tallyhouse.sources.delimited import Parsed
-from tallyhouse.sources.ordering import stage_in_file_order
 
 # Where each field lies below the Customer element; a leading underscore marks an attribute.
 FIELD_PATHS = {
@@ -67,11 +65,7 @@ def read_action_log(spark: SparkSession, paths: Sequence[str]) -> Parsed:
     Actions may have any namespace prefix, and those inside comments do not count. The ids may be
     attributes of the action or stand inside its Customer element.
     """
-    chunks = read_chunks(spark, paths)
-    staged = stage_in_file_order(_parse(action_records(derive(chunks, is_tangled=IS_TANGLED))))
-    if not staged.where("is_tangled").isEmpty():
-        actions = _parse(action_records(derive(untangle(stage_in_file_order(chunks)), is_tangled="false")))
-        staged = derive(with_gapless_keys(actions, "_before", ["line_no", "place"]), line_no="_before + 1")
+    staged = read_records(spark, paths, _parse)
     return Parsed(
         project(staged.where("record IS NULL"), "line_no AS action_no", "action_type", "action_ts", *_ID_PATHS, "body"),
         project(staged.where("record IS NOT NULL"), "file_name", "line_no", "record"),

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from decimal import Decimal
 
 import pytest
 
 from tallyhouse.layout import layout
 from tallyhouse.session import with_settings
+from tallyhouse.sources.action_text import read_records
 from tallyhouse.sources.actions import read_action_log, with_action_fields
 from tallyhouse.sources.delimited import read_delimited, read_lines
 from tallyhouse.sources.extracts import ExtractFolder
@@ -107,6 +109,38 @@ def test_comments_hide_actions_and_lookalikes_cut_none(spark, tmp_path, tiny_tas
     assert all(bodies[number] == f'<Customer C_ID="{number}">{insides[number]}</Customer>' for number in (2, 4, 5))
 
 
+def test_any_mix_of_comments_and_lookalikes_gives_the_actions_that_were_written(spark, tmp_path):
+    rng, bodies = random.Random(9), []
+    insides = ["", "", "", "<LastAction>x</LastAction>", "<N>Action>\nAction></N>", "<!-- note -->"]
+    insides += [f"<N><![CDATA[{_action(99)}]]></N>"]
+    for piece in range(4):
+        text = ""
+        for inside in rng.choices(insides, k=40):
+            text += _action(len(bodies), "x:", inside)
+            text += rng.choice(["", "", "", "<!-- remark -->", f"<!--{_action(99) * rng.randrange(1, 5)}-->"])
+            bodies.append(f'<Customer C_ID="{len(bodies)}">{inside}</Customer>')
+        _file(tmp_path, f"part-{piece}", f"<x:Actions>{text}</x:Actions>\n" if piece % 2 else text)
+    with with_settings(spark, SMALL_SPLITS):
+        actions, rejects = read_action_log(spark, [str(tmp_path)])
+    assert values(actions, "action_no", "body") == list(enumerate(bodies, 1)) and rejects.isEmpty()
+
+
+def test_one_comment_makes_only_its_own_chunks_be_parsed_again(spark, tmp_path):
+    parsed = []
+
+    def parse(records):
+        parsed.append((records.count(), any(str(tmp_path) in file for file in records.inputFiles())))
+        return records.selectExpr("*", "record AS body")
+
+    for piece in range(3):
+        _file(tmp_path, f"part-{piece}", "".join(_action(100 * piece + number) for number in range(100)))
+    assert read_records(spark, [str(tmp_path)], parse).count() == 300 and parsed == [(303, True)]
+    _file(tmp_path, "part-3", f"{_action(300)}<!-- {_action(0) * 50} -->{_action(301)}{_action(302)}")
+    records = read_records(spark, [str(tmp_path)], parse)
+    assert values(records, "line_no - int(regexp_extract(body, 'C_ID=.([0-9]+)'))", by="line_no") == [1] * 303
+    assert parsed[1:] == [(357, True), (1, False)]
+
+
 def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     sizes = {"b": 400, "a": 3, "c": 150, "d": 0, "e": 1}
     paths = [_file(tmp_path, name, "".join(f"{name} {n}\r\n" for n in range(size))) for name, size in sizes.items()]
