@@ -6,7 +6,10 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import cash, market, people, portfolio, risk, trading, watching
+from tallyhouse.analytics import cash, market, people, performance, portfolio, risk, trading, watching
+from tallyhouse.analytics.history import look_up_history
+from tallyhouse.analytics.trade_mart import refresh_trade_mart, trade_summary
+from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.people import MATCH_COLUMNS
 from tallyhouse.operators.relational import project
 from tallyhouse.plans import replay
@@ -14,6 +17,7 @@ from tallyhouse.plans.trial import trial_load
 from tallyhouse.sources.feeds import HISTORICAL_BATCH
 from tallyhouse.sources.staged import StagedFeeds
 from tallyhouse.storage.scratch import materialize, scratch_folder
+from tallyhouse.storage.store import TableStore
 from tallyhouse.warehouse.accounts import account_versions, join_brokers
 from tallyhouse.warehouse.brokers import list_brokers
 from tallyhouse.warehouse.companies import build_financials, company_outlines, company_versions, security_versions
@@ -113,6 +117,29 @@ def portfolio_value_at_risk(spark: SparkSession, data_dir: str, tail_share: floa
     return risk.value_at_risk(portfolio_valuation(spark, data_dir), quotes, tail_share)
 
 
+def account_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's monthly gain and time-weighted growth, from its positions on every trading day."""
+    feeds = StagedFeeds(spark, data_dir)
+    return performance.monthly_performance(feeds["holding_history"], feeds["trades"], feeds["daily_market"])
+
+
+def stored_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each trade record of the later batches, its account's balances and its symbol's year of quotes by then."""
+    loaded = trial_load(spark, data_dir, "fact_cash_balances", "fact_market_history", all_batches=True)
+    records = StagedFeeds(spark, data_dir)["trades"].where(f"batch_no > {HISTORICAL_BATCH}")
+    members = "stack(2, 'account', string(t_ca_id), 'security', t_s_symb) AS (kind, member)"
+    return look_up_history(loaded.store, project(records, members, as_of_date=day_of("t_dts")))
+
+
+def trade_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading by month, status, present broker and customer tier: stored once, then refreshed after each batch."""
+    loaded = trial_load(spark, data_dir, "dim_trade", "dim_account", "dim_customer", all_batches=True)
+    mart = TableStore(spark, scratch_folder(spark, "mart"))
+    for state in reversed(list(loaded.history())):
+        refresh_trade_mart(mart, state)
+    return trade_summary(mart.snapshot())
+
+
 def realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's short- and long-term gains per year."""
     feeds = StagedFeeds(spark, data_dir)

@@ -8,12 +8,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.analytics.history import look_up_history
+from tallyhouse.analytics.trade_mart import refresh_trade_mart, trade_summary
 from tallyhouse.catalog import QUERIES
 from tallyhouse.plans.batch_load import LoadOptions
 from tallyhouse.plans.erasure import departed_customers, erase_customers
 from tallyhouse.plans.intake import stage_extracts
 from tallyhouse.plans.loading import MissingBatch, load_batches, load_extracts
-from tallyhouse.plans.publishing import publish_warehouse
+from tallyhouse.plans.publishing import publish_warehouse, sync_database
 from tallyhouse.plans.reload import reload_batch
 from tallyhouse.plans.repair import repair_failed_lookups
 from tallyhouse.plans.summary import summarize_tables
@@ -70,7 +72,7 @@ def _follow(arguments: argparse.Namespace) -> None:
 
 
 def _reload(arguments: argparse.Namespace) -> None:
-    """Replace a loaded batch by a corrected folder, and load the later ones anew from the landing folder."""
+    """Replace a loaded batch by a corrected folder, and load the later ones anew from where they came."""
     warehouse, options = TableStore(build_session(), arguments.warehouse), LoadOptions(strict=arguments.strict)
     folders = (arguments.folder, arguments.landing)
     _deliver(reload_batch(warehouse, arguments.batch, *folders, options, dialect=_dialect(arguments)), arguments)
@@ -120,9 +122,31 @@ def _publish(arguments: argparse.Namespace) -> None:
         print(f"{table}: {rows} rows written")
 
 
+def _sync(arguments: argparse.Namespace) -> None:
+    """Bring a database copy without surrogate keys up to date, and report every key that changed."""
+    warehouse = TableStore(build_session(), arguments.warehouse)
+    _deliver(sync_database(warehouse, arguments.url, text_length=arguments.text_length), arguments)
+
+
+def _mart(arguments: argparse.Namespace) -> None:
+    """Refresh a stored trading summary from what has changed in the warehouse."""
+    spark = build_session()
+    mart = TableStore(spark, arguments.mart)
+    refresh_trade_mart(mart, TableStore(spark, arguments.warehouse).snapshot())
+    _deliver(trade_summary(mart.snapshot()), arguments)
+
+
+def _lookup(arguments: argparse.Namespace) -> None:
+    """Look up balances and quotes for a file of lines like account,17,2022-06-30 or security,ABC,2022-06-30."""
+    warehouse = TableStore(build_session(), arguments.warehouse)
+    columns = "kind string, member string, as_of_date date"
+    requests = warehouse.spark.read.csv(arguments.requests, columns, mode="FAILFAST")
+    _deliver(look_up_history(warehouse, requests), arguments)
+
+
 def _unused(arguments: argparse.Namespace) -> None:
-    """List the folders of a warehouse that its latest version does not need."""
-    print(*TableStore(build_session(), arguments.warehouse).unused_folders(), sep="\n")
+    """List the folders of a warehouse that the state after no batch needs."""
+    print(*TableStore(build_session(), arguments.warehouse).unused_folders(arguments.from_batch), sep="\n")
 
 
 def _stage(arguments: argparse.Namespace) -> None:
@@ -155,7 +179,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     load = command("load", _load, "folder", "warehouse")
-    reload = command("reload", _reload, "folder", "landing", "warehouse")
+    reload = command("reload", _reload, "folder", "warehouse")
+    reload.add_argument("--landing", help="where the folders of later batches are, if they have moved")
     for single in (load, reload):
         single.add_argument("--batch", type=int, required=True, help="the folder's batch number")
     follow = command("follow", _follow, "landing", "warehouse")
@@ -167,16 +192,20 @@ def _parser() -> argparse.ArgumentParser:
         reading.add_argument("--numbered", action="store_true", help="first-batch lines start with a record number")
         reading.add_argument("--escaped", action="store_true", help="line breaks within text are percent-encoded")
     command("summary", _summary, "warehouse").add_argument("--batch", type=int, help="as of this batch")
-    command("unused", _unused, "warehouse")
-    publish = command("publish", _publish, "warehouse", "url")
+    unused = command("unused", _unused, "warehouse")
+    unused.add_argument("--from-batch", type=int, default=0, help="give up the states after earlier batches")
+    publish, sync = command("publish", _publish, "warehouse", "url"), command("sync", _sync, "warehouse", "url")
     publish.add_argument("--table", action="append", choices=TABLES, metavar="TABLE", help="only this table")
-    publish.add_argument("--text-length", type=int, default=DatabaseTable.text_length, help="width of text columns")
+    for copying in (publish, sync):
+        copying.add_argument("--text-length", type=int, default=DatabaseTable.text_length, help="width of text columns")
+    mart, lookup = command("mart", _mart, "warehouse", "mart"), command("lookup", _lookup, "warehouse", "requests")
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir")
     repair = command("repair", _repair, "warehouse")
     reconcile = command("reconcile", _reconcile, "data_dir", "warehouse")
-    for reporting in (query, reload, repair, reconcile, command("release", _release, "warehouse", "release")):
+    release = command("release", _release, "warehouse", "release")
+    for reporting in (query, reload, repair, reconcile, release, sync, mart, lookup):
         reporting.add_argument("--output", help="write Parquet to this new folder instead of showing the first rows")
     whom = command("erase", _erase, "warehouse").add_mutually_exclusive_group(required=True)
     whom.add_argument("--customers", metavar="FILE", help="a file with one customer id per line")

@@ -440,3 +440,25 @@ def test_an_over_long_phone_a_blank_name_and_a_repeated_key_are_reported(spark):
         ("dim_customer", "phone2", "length", 2, 1),
         ("dim_customer", "sk_customer_id", "unique", 2, 1),
     ]
+
+
+def test_performance_counts_shares_from_the_next_trading_day_at_the_last_close(report):
+    def traded(number, symbol, at):
+        return {"t_id": number, "t_ca_id": 1, "t_s_symb": symbol, "t_dts": moment(at)}
+
+    def moved(trade, shares, **more):
+        return {"hh_t_id": trade, "hh_before_qty": 5, "hh_after_qty": 5 + shares, **more}
+
+    closes = [("A", "01-27", "10"), ("A", "01-28", "11"), ("A", "01-31", "0"), ("A", "03-01", "22")]
+    closes += [("A", "03-02", "99"), ("B", "01-31", "5"), ("B", "03-02", "4"), ("C", "04-01", "1")]
+    rows = report(
+        "account_performance",
+        trades=[traded(1, "A", "2022-01-27"), traded(2, "B", "2022-01-01"), traded(3, "A", "2022-03-01")],
+        holding_history=[moved(1, 10), moved(1, 10, seq_no=1), moved(2, -18), moved(3, -10), moved(4, 1000)],
+        daily_market=[quote(symbol, f"2022-{date}", close) for symbol, date, close in closes],
+    )
+    assert values(rows, "month(month_start)", "days_invested", "gain", "round(growth, 9)", by="month_start") == [
+        (1, 2, 10, 1.1),
+        (3, 2, 110 + 18, round(1.55 * 1.2, 9)),
+        (4, 1, 0, 1),
+    ]
