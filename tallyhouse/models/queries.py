@@ -79,12 +79,12 @@ def prospect_segments(spark: SparkSession, data_dir: str, model_dir: str | None
 
 
 def watch_recommendations(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, neighbours: int = 20
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, neighbours: int | None = 20
 ) -> DataFrame:
     """Ten new symbols for each customer, learned from the first batch and tested on the later ones.
 
-    Each watched symbol votes for its ``neighbours`` most similar ones. The report shows how many test
-    pairs that finds, beside ten times as many neighbours and the most watched symbols.
+    Each watched symbol votes for its ``neighbours`` most similar ones, or with None for all. The report
+    shows how many test pairs that finds, beside ten times as many neighbours and the most watched symbols.
     """
     model_dir = model_dir or scratch_folder(spark, "model")
     events = StagedFeeds(spark, data_dir)["watch_history"]

@@ -18,6 +18,7 @@ _PRIOR_WATCHERS = 5
 _POPULARITY_WEIGHT = 0.3
 # The evaluation also tries this many times the neighbours.
 _WIDENING = 10
+_ALL_NEIGHBOURS = 2**40
 
 
 class Recommender:
@@ -25,12 +26,13 @@ class Recommender:
 
     A symbol's score for a customer is the mean share of the watchers of the customer's symbols
     who also watch it, plus a part of its share among all customers. Each of the customer's symbols
-    votes for its ``neighbours`` most similar ones; ``evaluate`` shows what more of them would gain.
+    votes for its ``neighbours`` most similar ones, or with None for all that share two watchers with it.
+    ``evaluate`` shows what more of them would gain.
     """
 
-    def __init__(self, pairs: DataFrame, count: int = 10, neighbours: int = 20):
+    def __init__(self, pairs: DataFrame, count: int = 10, neighbours: int | None = 20):
         self.count = count
-        self.neighbours = neighbours
+        self.neighbours = _ALL_NEIGHBOURS if neighbours is None else neighbours
         self.pairs = materialize(pairs)
         audiences = derive(aggregate(self.pairs, ["symbol"], watchers="count(*)"), rarity="-watchers")
         (self.customers, self.customer_count), self.symbols, self.similar = run_side_by_side(
@@ -38,7 +40,7 @@ class Recommender:
             [
                 lambda: materialize_counting(aggregate(self.pairs, ["customer_id"], watched="count(*)")),
                 lambda: materialize(with_gapless_keys(audiences, "place", ["rarity", "symbol"])),
-                lambda: most_similar_items(self.pairs.toDF("user", "item"), _WIDENING * neighbours),
+                lambda: most_similar_items(self.pairs.toDF("user", "item"), _WIDENING * self.neighbours),
             ],
         )
 

@@ -35,6 +35,7 @@ class Scorecard:
         """Fit the boolean column ``label`` from named numeric expressions and from code columns.
 
         Every code that occurs gets a weight, however rare it is. A null or unseen code weighs 0.
+        Codes are hashed into about a million slots per column, and those that collide share one weight.
         """
         used = (f"sort_array(collect_set({_slot(column)}))" for column in codes)
         total, positive, *slots = rows.selectExpr("count(*)", "count_if(label)", *used).first()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import json
 from decimal import Decimal
+from itertools import product
 
 import numpy
 import pytest
@@ -107,6 +108,14 @@ def test_recommendations_beat_the_most_watched_symbols(spark, large_dir, tmp_pat
     assert report["found"] == len(recommended & later) > 1.5 * report["baseline_found"] > 0
 
 
+def test_with_all_neighbours_every_symbol_that_shares_watchers_gets_its_vote(spark):
+    symbols = [f"S{number:03}" for number in range(250)]
+    pairs = frame(spark, "customer_id bigint, symbol string", [(3, "S000"), *product((1, 2), symbols)])
+    for neighbours, distinct_scores in ((20, 2), (None, 1)):
+        scores = values(Recommender(pairs, 300, neighbours).recommend(), "score")
+        assert (len(scores), len(set(scores))) == (249, distinct_scores)
+
+
 def test_a_customer_who_lacks_few_symbols_gets_just_those(spark):
     pairs = [(1, symbol) for symbol in "ABCDE"] + [(2, symbol) for symbol in "ABCD"] + [(3, "E")]
     recommended = Recommender(frame(spark, "customer_id bigint, symbol string", pairs), count=3).recommend()
