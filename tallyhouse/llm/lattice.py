@@ -65,7 +65,8 @@ def with_lattices(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     scoring = _scoring(vocabulary)
     pieces = words.sparkSession.createDataFrame(vocabulary.piece_table())
     first, last = (f"greatest(stop - {size}, 0)" for size in (vocabulary.longest_piece(), scoring.shortest))
-    stops = project(words, "*", stop="explode(sequence(1, length(word)))")
+    # Spark sorts the edges to group them, which takes a single pass if they arise in the order of their words.
+    stops = project(words.sortWithinPartitions(*words.columns), "*", stop="explode(sequence(1, length(word)))")
     spans = project(stops, "*", start=f"explode(sequence({first}, {last}))")
     substrings = derive(spans, piece="substring(word, start + 1, stop - start)")
 
