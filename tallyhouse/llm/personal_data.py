@@ -92,17 +92,20 @@ def find_personal_data(
 
     Each has its ``kind``, whether it ``is_seed`` and a ``confidence``, which is 1 for seeds. A pattern
     is trusted for a kind once ``min_support`` different strings speak for it with ``min_confidence``.
-    Strings count once however often they are copied, and one that is believed is reported wherever
-    it stands. ``max_steps`` bounds how far belief may drift from the seeds; 0 leaves only them.
-    A tie between kinds goes to the one listed last. Odd rows: see ``llm.corpus``.
+    Strings count once however often they are copied. One that is no seed is reported only where it
+    stands in a trusted pattern, and only if at least half of its different contexts are such: a date
+    that is once taken for a phone number stays a date elsewhere. ``max_steps`` bounds how far belief
+    may drift from the seeds; 0 leaves only them. A tie between kinds goes to the one listed last.
+    Odd rows: see ``llm.corpus``.
     """
     mentions = settle(_mentions(keyed_texts(docs), kinds))
-    graph = settle(_pattern_graph(mentions, kinds))
-    believed = _bootstrap(graph, len(kinds), min_confidence, min_support, max_steps)
+    placed = _in_patterns(mentions, kinds)
+    graph = settle(placed.where("pattern IS NOT NULL").select("pattern", "value", "seed_kind", "fits").distinct())
+    trusted = _bootstrap(graph, len(kinds), min_confidence, min_support, max_steps)
     found = union_all(
         [
             derive(mentions.where("seed_kind IS NOT NULL"), kind_no="seed_kind", confidence="1D"),
-            mentions.where("seed_kind IS NULL").join(broadcast_if_small(believed), "value"),
+            _discoveries(placed, trusted),
         ]
     )
     names = ", ".join(f"'{kind.name}'" for kind in kinds)
@@ -136,39 +139,52 @@ def _mentions(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     return texts.selectExpr("doc", f"inline({both})")
 
 
-def _pattern_graph(mentions: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
-    """One edge for each ``pattern`` and ``value`` in it; ``fits`` tells per kind whether the value resembles it."""
-    worded = project(
-        mentions,
-        "value",
-        "seed_kind",
+def _in_patterns(mentions: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
+    """Each mention with each ``pattern`` in its ``context``; ``fits`` tells per kind whether its value resembles that.
+
+    One word alone says too little, so a pattern has two or three. A colon and the start of a line count as words.
+    """
+    worded = derive(
+        derive(mentions, before=r"if(start = length(before), '\n', '') || before"),
         fits=f"array({', '.join(f'seed_kind IS NULL AND {kind.resembles}' for kind in kinds)})",
-        back=r"reverse(regexp_extract_all(lower(before), r'\p{L}+', 0))",
+        back=r"reverse(regexp_extract_all(lower(before), r'\p{L}+|[:\n]', 0))",
         ahead=r"regexp_extract_all(lower(after), r'\p{L}+', 0)",
     )
     patterns = """array_compact(array(
-        get(back, 0) || ' _',
         get(back, 1) || ' ' || get(back, 0) || ' _',
         get(back, 2) || ' ' || get(back, 1) || ' ' || get(back, 0) || ' _',
         get(back, 0) || ' _ ' || get(ahead, 0),
         '_ ' || get(ahead, 0) || ' ' || get(ahead, 1)))"""
-    return project(worded, "value", "seed_kind", "fits", pattern=f"explode({patterns})").distinct()
+    kept = ["doc", "start", "stop", "value", "seed_kind", "fits"]
+    return project(worded, *kept, context=f"xxhash64({patterns})", pattern=f"explode_outer({patterns})")
 
 
 def _bootstrap(graph: DataFrame, n_kinds: int, min_confidence: float, min_support: float, max_steps: int) -> DataFrame:
-    """The ``kind_no`` and ``confidence`` of each ``value`` that is no seed but comes to be believed."""
-    believed = project(graph.limit(0), "value", kind_no="0", confidence="0D")
+    """Each ``pattern`` that comes to be trusted for a ``kind_no``, with its ``confidence``."""
+    trusted, believed = (project(graph.limit(0), side, kind_no="0", confidence="0D") for side in ("pattern", "value"))
     n_believed = 0
     for _ in range(max_steps):
         patterns = _score_patterns(graph, believed, n_kinds)
         trusted = settle(patterns.where(f"support >= {min_support} AND confidence >= {min_confidence}"))
-        held = graph.join(broadcast_if_small(trusted), "pattern").where("fits[kind_no]")
-        # The patterns around one mention overlap, so they are not independent witnesses: the best one counts.
-        best = aggregate(held, ["value"], best="max(struct(confidence, kind_no))")
-        before, (believed, n_believed) = n_believed, settle_counting(best.select("value", "best.*"))
+        before, (believed, n_believed) = n_believed, settle_counting(_vouched_for(graph, trusted, "value"))
         if n_believed == before:
             break
-    return believed
+    return trusted
+
+
+def _discoveries(placed: DataFrame, trusted: DataFrame) -> DataFrame:
+    vouched = settle(_vouched_for(placed, trusted, "doc", "start", "stop", "value", "context"))
+    everywhere = placed.select("value", "context").join(broadcast_if_small(vouched.select("value").distinct()), "value")
+    contexts = union_all([everywhere, project(vouched, "value", "context", is_trusted="true")])
+    judged = aggregate(contexts, ["value", "context"], is_trusted="count(is_trusted) > 0")
+    convincing = aggregate(judged, ["value"], share="avg(int(is_trusted))").where("share >= 0.5")
+    return vouched.join(convincing, "value", "left_semi")
+
+
+def _vouched_for(placed: DataFrame, trusted: DataFrame, *subject: str) -> DataFrame:
+    """The patterns around one mention overlap, so they are not independent witnesses: the best one counts."""
+    held = placed.join(broadcast_if_small(trusted), "pattern").where("fits[kind_no]")
+    return aggregate(held, subject, best="max(struct(confidence, kind_no))").select(*subject, "best.*")
 
 
 def _score_patterns(graph: DataFrame, believed: DataFrame, n_kinds: int) -> DataFrame:

@@ -9,6 +9,7 @@ No Python runs on the executors.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from itertools import pairwise
 from statistics import NormalDist
@@ -31,10 +32,12 @@ class UrlRule(NamedTuple):
     path: str = ""
 
 
-# Widely used public suffixes of two labels. Any other host's suffix is its last label.
-TWO_LABEL_SUFFIXES = (
+# Widely used public suffixes, written as in the Public Suffix List: ``*`` stands for any label, and ``!`` marks
+# an exception to such a rule. Any other host's suffix is its last label.
+COMMON_SUFFIXES = (
     *("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "co.za", "co.in", "co.jp"),
     *("co.kr", "com.ar", "com.br", "com.cn", "com.mx", "com.tr", "blogspot.com", "github.io", "wordpress.com"),
+    *("*.sch.uk", "*.ck", "!www.ck", "s3.amazonaws.com"),
 )
 
 _LEVELS = ("site", "domain", "suffix", "web")
@@ -73,13 +76,14 @@ def judge_urls(
 
 
 def host_reputation(
-    hosts: DataFrame, outcomes: DataFrame, credibility: float = 0.95, suffixes: Collection[str] = TWO_LABEL_SUFFIXES
+    hosts: DataFrame, outcomes: DataFrame, credibility: float = 0.95, suffixes: Collection[str] = COMMON_SUFFIXES
 ) -> DataFrame:
     """For each ``host`` of either table: ``n_labelled``, the posterior ``bad_share`` and its bound ``bad_share_low``.
 
     ``outcomes`` has a ``url`` and ``is_bad`` per labelled page; rows without host or label are ignored.
     The true share exceeds the bound with about the probability ``credibility``. Hosts that differ
     only in port, user or a final dot share one reputation. Without any labels all shares are a half.
+    ``suffixes`` may be all rules of the Public Suffix List.
     """
     labelled = project(outcomes.where("is_bad IS NOT NULL"), host=host_of("url"), is_bad="boolean(is_bad)")
     counts = aggregate(
@@ -114,7 +118,7 @@ def _longest_fit(rules: Sequence[UrlRule]) -> Column:
 def _with_ancestors(hosts: DataFrame, suffixes: Collection[str]) -> DataFrame:
     """A numeric address is its own domain, and all of them share one suffix."""
     sites = derive(hosts, site=r"regexp_replace(substring_index(host, '@', -1), r'\.?(:[0-9]*)?$', '')")
-    sites = sites.withColumn("labels", F.when(F.substring_index("site", ".", -2).isin(*suffixes), 2).otherwise(1))
+    sites = sites.withColumn("labels", _suffix_labels("site", suffixes))
     is_numeric = r"site RLIKE r'^[0-9.]+$|^\['"
     return derive(
         sites,
@@ -124,6 +128,20 @@ def _with_ancestors(hosts: DataFrame, suffixes: Collection[str]) -> DataFrame:
     )
 
 
+def _suffix_labels(site: str, suffixes: Collection[str]) -> Column:
+    """How many labels the site's public suffix has. An exception wins over all rules, and else the longest."""
+    by_form = defaultdict(list)
+    for rule in suffixes:
+        name = rule.removeprefix("!").removeprefix("*.")
+        is_exception, matched = rule.startswith("!"), name.count(".") + 1
+        by_form[is_exception, matched + rule.startswith("*.") - is_exception, matched].append(name)
+    fits = (
+        F.when(F.substring_index(site, ".", -matched).isin(names), labels)
+        for (_, labels, matched), names in sorted(by_form.items(), reverse=True)
+    )
+    return F.coalesce(*fits, F.lit(1))
+
+
 def _pass_up(hosts: DataFrame) -> list[tuple[DataFrame, float]]:
     """Each level's nodes and the strength of its prior, from the sites upwards.
 

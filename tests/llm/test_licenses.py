@@ -1,8 +1,10 @@
-"""License scans: names against a plain search, and edited notices by hand."""
+"""License scans: names against a plain search, and edited notices by hand and against a plain vote."""
 
 from __future__ import annotations
 
 import random
+from collections import defaultdict
+from itertools import pairwise
 
 from tallyhouse.llm.license_templates import FAMILY_NAMES, NOTICES
 from tallyhouse.llm.licenses import find_licenses
@@ -52,3 +54,41 @@ def test_edits_move_votes_to_neighbouring_diagonals(spark):
     ]
     assert 0.8 < found[0][0].score < 1
     assert find_licenses(documents(spark, texts[:1]), NOTICES, max_drift=0).first().licenses == []
+
+
+def plain_vote(words, template, drift=8):
+    """Compare every three words with every three of the template, and verify each band of diagonals."""
+    diagonals, bands, found = defaultdict(list), [], []
+    for at in range(len(words) - 2):
+        for lead in range(len(template) - 2):
+            if words[at : at + 3] == template[lead : lead + 3]:
+                diagonals[at - lead].append((at, lead))
+    for before, diagonal in pairwise([-(10**6), *sorted(diagonals)]):
+        bands += [[]] * (diagonal - before > drift)
+        bands[-1] += diagonals[diagonal]
+    for band in bands:
+        start, stop = min(band)[0], max(band)[0] + 3
+        pairs, expected = set(pairwise(words[start:stop])), set(pairwise(template))
+        score = 2 * len(pairs & expected) / (len(pairs) + len(expected))
+        if len({lead for _, lead in band}) >= 0.3 * (len(template) - 2) and score >= 0.6:
+            found.append((start, stop, score))
+    return sorted(found)
+
+
+def test_randomly_edited_notices_match_a_plain_vote(spark):
+    rng, texts = random.Random(6), []
+    for edits in range(60):
+        words = list(MIT)
+        for at in (rng.randrange(len(words)) for _ in range(edits // 2)):
+            words[at : at + rng.randrange(3)] = prose(at, rng.randrange(3)).split()
+        texts.append([*prose(edits, 15).split(), *words, *prose(-edits, 15).split()])
+    rows = in_order(find_licenses(documents(spark, map(" ".join, texts)), NOTICES[:1]))
+    expected = [plain_vote(words, MIT) for words in texts]
+    assert [[(place.start, place.stop, place.score) for place in row.licenses] for row in rows] == expected
+    assert 20 < sum(map(len, expected)) < 60
+
+
+def test_of_equally_good_notices_the_first_is_reported(spark):
+    twins = [NOTICES[0]._replace(label=label) for label in ("zeta", "alpha")]
+    (place,) = find_licenses(documents(spark, [NOTICES[0].text]), twins).first().licenses
+    assert place.label == "zeta"

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from hashlib import sha256
 
-from tallyhouse.llm.personal_data import find_personal_data, redact_personal_data
+from tallyhouse.llm.personal_data import KINDS, find_personal_data, redact_personal_data
 from tallyhouse.llm.queries import personal_data_spans
 from tests.llm.corpora import documents, in_order
 
@@ -80,6 +81,72 @@ def test_belief_travels_on_to_contexts_without_a_seed(spark):
     assert ("phone", "555-040-7777") in discovered(find_personal_data(docs))
 
 
+def test_a_string_that_is_mistaken_once_is_not_reported_elsewhere(spark):
+    texts = [f"Please call me on +1 (555) 010-00{n:02}." for n in range(8)]
+    texts += ["Please call me on 2024-01-15", "The release came out on 2024-01-15 in Paris"]
+    *_, mistaken, unrelated = in_order(find_personal_data(documents(spark, texts)))
+    assert [span.kind for span in mistaken.personal_data] == ["phone"] and unrelated.personal_data == []
+
+
+def test_a_string_that_mostly_stands_in_other_contexts_is_not_reported_at_all(spark):
+    texts = [f"Please call me on +1 (555) 010-00{n:02}." for n in range(8)]
+    texts += [f"{context} 2024-01-15" for context in ("Please call me on", "It was sent on", "Last updated:")]
+    assert not discovered(find_personal_data(documents(spark, texts)))
+
+
+def plain_bootstrap(mentions, steps=3):
+    """The confidence that each mention, a value between words, is a phone number; values with a plus are seeds."""
+
+    def patterns(before, after):
+        return [(*before[-2:], "_"), (*before, "_"), (before[-1], "_", after[0]), ("_", *after)]
+
+    def vouched(before, value, after):
+        return max(trusted.get(pattern, 0) for pattern in patterns(before, after)) if value[0].isdigit() else 0
+
+    edges = {(pattern, value) for before, value, after in mentions for pattern in patterns(before, after)}
+    believed, trusted = {}, {}
+    for _ in range(steps):
+        support, against = Counter(), Counter()
+        for pattern, value in edges:
+            belief = 1 if value[0] == "+" else believed.get(value, 0)
+            support[pattern] += belief
+            against[pattern] += (1 - belief) * (0.2 if value[0].isdigit() else 1)
+        precision = {pattern: own / (own + against[pattern] + 1) for pattern, own in support.items() if own >= 3}
+        trusted = {pattern: share for pattern, share in precision.items() if share >= 0.7}
+        earlier, ranked = believed, sorted((vouched(*mention), mention[1]) for mention in mentions)
+        believed = {value: confidence for confidence, value in ranked if confidence}
+        if len(believed) == len(earlier):
+            break
+    contexts, margins = {(tuple(before), value, tuple(after)) for before, value, after in mentions}, Counter()
+    for context in contexts:
+        margins[context[1]] += 1 if vouched(*context) else -1
+    return [1 if each[1][0] == "+" else round(vouched(*each), 6) * (margins[each[1]] >= 0) for each in mentions]
+
+
+def test_spans_and_confidences_match_a_plain_bootstrap(spark):
+    rng, mentions = random.Random(2), []
+    for _ in range(600):
+        before, after = rng.choices(["call", "my", "fax"], k=3), rng.choices(["now", "or", "soon"], k=2)
+        forms = ["+1 555 010 0{:03}", "555-020-0{:03}", "code{:03}x"]
+        (form,) = rng.choices(forms, [3 * before.count("call"), 2, before.count("my")])
+        mentions.append((before, form.format(rng.randrange(60)), after))
+    texts = [" ".join([*before, value, *after]) for before, value, after in mentions]
+    found = [
+        [(row.text[span.start : span.stop], round(span.confidence, 6)) for span in row.personal_data]
+        for row in in_order(find_personal_data(documents(spark, texts)))
+    ]
+    expected = plain_bootstrap(mentions)
+    assert found == [[(value, share)] * bool(share) for (_, value, _), share in zip(mentions, expected)]
+    assert len(set(expected)) > 5 and expected != plain_bootstrap(mentions, steps=1)
+
+
+def test_a_tie_between_kinds_goes_to_the_one_listed_last(spark):
+    texts = [f"please dial +1 555 010 00{n:02}" for n in range(8)] + ["please dial 555-030-0001"]
+    twins = [KINDS[-1]._replace(name=name) for name in ("phone", "fax")]
+    found = find_personal_data(documents(spark, texts), twins, min_confidence=0.4, max_steps=1)
+    assert discovered(found) == {("fax", "555-030-0001")}
+
+
 def test_copies_of_one_seed_do_not_make_a_pattern(spark):
     assert not discovered(find_personal_data(documents(spark, ["dial +1 555 010 0001"] * 30 + ["dial 555-030-0001"])))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 import corpus_pipeline
@@ -22,6 +24,9 @@ def planted_dir(spark, sample_dir, tmp_path_factory):
     # The password is made up for the test.
     texts = [clean[0], f"{clean[0]} end", f"{clean[1]} {leak}", f"{clean[2]} password: hunter22", "123 456", None]
     rows = [(10_000 + number, text, "en", None, None) for number, text in enumerate(texts)]
+    # Two very long texts, whose fate is decided by their last words.
+    books = [" ".join(random.Random(seed).choices(" ".join(clean).split(), k=40_000)) for seed in range(2)]
+    rows += [(10_007, f"{books[0]} token=abcdefgh", "en", None, None), (10_008, f"{books[1]} {leak}", "en", None, None)]
     planted = frame(spark, COLUMNS, rows + [(10_006, clean[3], None, None, None)] * 2)
     folder = tmp_path_factory.mktemp("planted")
     read_table(spark, sample_dir, "documents").unionByName(planted).write.parquet(f"{folder}/documents.parquet")
@@ -37,17 +42,19 @@ def test_the_decisions_of_all_stages_take_effect(spark, planted_dir):
         (10_000, False),
         (10_003, True),
         (10_006, False),
+        (10_007, True),
     ]
 
 
 def test_stages_keep_the_columns_that_they_are_given(spark, planted_dir):
-    clashing = ["score", "lang_pred", "kept", "contaminated", "credentials", "original", "row"]
+    clashing = ["score", "lang_pred", "kept", "contaminated", "credentials", "original", "row", "token_ids", "carried"]
     docs = read_table(spark, planted_dir, "documents").where("doc_id >= 10000")
     given = docs = docs.selectExpr("*", *(f"'mine' AS {column}" for column in clashing))
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = settle(stage(spark, docs, planted_dir))
         assert docs.dtypes == given.dtypes
     assert values(docs, *clashing) == [("mine",) * len(clashing)] * 3
+    assert values(corpus_pipeline.encode_pieces(spark, docs, planted_dir), "round_trip") == [True] * 3
 
 
 def test_an_empty_corpus_gives_no_tokens(spark, planted_dir):

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from tallyhouse.llm.queries import URL_RULES, url_verdicts
@@ -74,6 +76,72 @@ def test_shrinking_beats_raw_shares_and_the_bound_holds(spark):
     assert sum(row.bad_share_low < share for row, share in zip(rows, truth)) / 5000 == pytest.approx(0.95, abs=0.02)
 
 
+def plain_posteriors(counts):
+    """Each leaf's beta parameters, given its bad and all pages. A node is its path from the root of the tree."""
+
+    def strength(level):
+        families, excess, most = defaultdict(list), 0, 0
+        for node, evidence in level.items():
+            families[node[:-1]].append(evidence)
+        for bad, pages in (np.array(family).T for family in families.values() if len(family) > 1):
+            say = pages / (pages + 10)
+            mean, rest = np.average(bad / pages, weights=say), say * (1 - say / say.sum())
+            excess += say @ (bad / pages - mean) ** 2 - mean * (1 - mean) * (rest / pages).sum()
+            most += mean * (1 - mean) * (rest - rest / pages).sum()
+        return max(1 / max(excess / most, 1 / 201) - 1, 2)
+
+    def posteriors(level):
+        if () in level:
+            return {(): level[()] + [1, 2]}
+        worth, above = strength(level), defaultdict(float)
+        sent = {node: own * (worth + 1) / (worth + max(own[1], 1)) for node, own in level.items()}
+        for node, share in sent.items():
+            above[node[:-1]] += share
+        parents = posteriors(above)
+        priors = {node: parents[node[:-1]] - sent[node] for node in level}
+        return {node: prior * worth / (worth + prior[1] + 1) + level[node] for node, prior in priors.items()}
+
+    leaves = posteriors({node: np.array(own, float) for node, own in counts.items()})
+    return [(alpha, mass - alpha) for alpha, mass in leaves.values()]
+
+
+def test_rules_and_posteriors_match_a_plain_version(spark):
+    rng, counts = random.Random(7), {}
+    for suffix in ("com", "org", "co.uk", "s3.amazonaws.com", "kent.sch.uk", "york.sch.uk", "co.ck", "ck"):
+        for domain in ["www"] if suffix == "ck" else ["example", "one", "two"]:
+            share = rng.betavariate(1, 1)
+            for host, pages in enumerate(rng.choices([1, 4, 30, 200], k=4)):
+                counts[suffix, domain, f"h{host}"] = sum(rng.random() < share for _ in range(pages)), pages
+    hosts = [".".join(reversed(node)) for node in counts]
+    paths = rng.choices(["/", "/es/1", "/en/12", "/fr/", "/de/x", ""], k=len(hosts))
+    labelled = [(host, *own) for host, own in zip(hosts, counts.values())]
+    rows = judged(spark, [f"http://{host}{path}" for host, path in zip(hosts, paths)], labelled, URL_RULES)
+    for row, host, path, (alpha, beta) in zip(rows, hosts, paths, plain_posteriors(counts), strict=True):
+        draws = np.random.default_rng(0).beta(alpha, beta, 50_000)
+        assert row.bad_share == pytest.approx(alpha / (alpha + beta), abs=1e-6)
+        assert row.bad_share_low == pytest.approx(np.quantile(draws, 0.05), abs=0.02)
+        fitting = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        by_reputation = UrlRule("block" if row.bad_share_low > 0.5 else "allow", "")
+        ruling = max(fitting, key=lambda rule: len(rule.host + rule.path), default=by_reputation)
+        assert (row.rule or "", row.verdict) == (ruling.host + ruling.path, ruling.verdict)
+
+
+def test_of_equally_long_rules_the_first_decides(spark):
+    rules = [UrlRule("block", "net", "/a/"), UrlRule("allow", "a.net", "/")]
+    verdicts = [judged(spark, ["http://a.net/a/"], rules=listed)[0].verdict for listed in (rules, rules[::-1])]
+    assert verdicts == ["block", "allow"]
+
+
+def test_report_blocks_a_bad_host_that_no_rule_names(spark, tmp_path):
+    hosts = ["spam.example.net"] * 40 + [f"h{number % 8}.example.net" for number in range(160)]
+    pages = [(number, f"http://{host}/en/{number}") for number, host in enumerate(hosts)]
+    labels = [(number, 1, int(number < 40)) for number in range(0, len(hosts), 2)]
+    frame(spark, "page_id bigint, url string", pages).write.parquet(f"{tmp_path}/pages.parquet")
+    frame(spark, "doc_id bigint, quality int, toxic int", labels).write.parquet(f"{tmp_path}/labels.parquet")
+    rows = in_order(url_verdicts(spark, str(tmp_path)), "page_id")
+    assert [(row.rule, row.verdict) for row in rows] == [(None, "block")] * 40 + [(None, "allow")] * 160
+
+
 def test_odd_tables(spark):
     outcomes = frame(spark, "url string, is_bad boolean", [])
     columns = "page_id bigint, url string, host int, bad_share string, site string"
