@@ -25,27 +25,42 @@ from tallyhouse.session import build_session
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages and drop the texts that are in none of them, have no letter or are null."""
+    """Learn the labelled languages and drop the texts that are in none of them, have no letter or are null.
+
+    Every byte of a text counts, however long it is. Repeated rows share one fate, and a score on the threshold stays.
+    """
     return keep_identified(docs, learn_languages(docs))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80% of its five-word shingles, and repeated rows once."""
+    """Keep the first document of each group that shares 80% of its five-word shingles, and repeated rows once.
+
+    Texts of any length are compared whole, and those without words all stay. Where ids tie, the texts' hashes decide.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item. Those without words stay."""
+    """Drop the documents that hold ten consecutive words of a benchmark item. Those without words stay.
+
+    One such passage anywhere drops a text of any length, and repeated rows share one fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, blot out the credentials and count ``n_chars`` anew; it is null for a null text."""
+    """Keep every row, blot out the credentials and count ``n_chars`` anew; it is null for a null text.
+
+    Texts of any length are searched whole, and findings that overlap or touch become one blot.
+    """
     return derive(redact_credentials(docs), n_chars="bigint(length(text))")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its SentencePiece ids, none for a null text, and check that they decode to the text."""
+    """Give every row its SentencePiece ids, none for a null text, and check that they decode to the text.
+
+    Texts and words of any length get the model's own ids; of merges that tie, the leftmost comes first.
+    """
     return tokenize(docs, Vocabulary.load())
 
 
