@@ -27,6 +27,8 @@ class _Scoring(NamedTuple):
     fields: tuple[str, ...]  # of an edge
     loses: str
     extended: str
+    empty: str
+    finished: str  # ``best`` as edges
 
 
 _TOTAL = "coalesce(get(best, e.start).score, 0) + e.score"
@@ -34,20 +36,27 @@ _BY_EDGES = _Scoring(
     shortest=1,
     fields=("stop", "start", "id", "score"),
     loses=f"size(best) > e.stop AND {_TOTAL} <= best[e.stop].score",
-    extended=f"array_insert(slice(best, 1, e.stop), e.stop + 1, struct(e.stop, e.start, e.id, {_TOTAL} AS score))",
+    extended=f"""array_insert(slice(best, 1, e.stop), e.stop + 1,
+        struct(e.number, e.stop, e.start, e.id, {_TOTAL} AS score))""",
+    empty="slice(ordered, 1, 0)",
+    finished="best",
 )
 
 # An edge ``c`` across the start of ``e`` blocks it if it is merged while both its halves still stand as symbols.
 # Exactly one way leads to each place, so a single character needs neither an edge nor a test.
+# Spark copies ``best`` at every step, so it holds only the edges' numbers.
+_BEFORE = "get(ordered, get(best, e.start))"
 _BY_TRANSITIONS = _Scoring(
     shortest=2,
     fields=("stop", "start", "id", "rank", "heads", "tails"),
-    loses="""size(best) > e.stop OR e.start > 0
-        AND exists(ordered, c -> c.start < e.start AND c.stop > e.start AND c.stop <= e.stop
+    loses=f"""size(best) > e.stop OR e.start > 0
+        AND exists(ordered, c -> c.stop > e.start AND (c.start < e.start AND (c.stop <= e.stop
             AND c.rank <= e.heads[c.stop - e.start - 1]
-            AND if(get(best, e.start).rank IS NULL, c.start = e.start - 1,
-                   c.start >= best[e.start].start AND c.rank < best[e.start].tails[e.start - c.start - 1]))""",
-    extended="array_insert(best, e.stop + 1, e)",
+            AND if({_BEFORE}.rank IS NULL, c.start = e.start - 1,
+                   c.start >= {_BEFORE}.start AND c.rank < {_BEFORE}.tails[e.start - c.start - 1]))))""",
+    extended="array_insert(best, e.stop + 1, e.number)",
+    empty="CAST(array() AS ARRAY<INT>)",
+    finished="transform(best, number -> get(ordered, number))",
 )
 
 
@@ -83,11 +92,13 @@ def with_lattices(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def with_winners(vocabulary: Vocabulary, body: str, edges: str = "edges") -> str:
     """Fold the edges in the order of their stops. ``body`` sees ``winners``: by place, the best path's last edge."""
     scoring = _scoring(vocabulary)
+    fields = ", ".join(f"e.{name}" for name in scoring.fields)
+    step = f"(best, e) -> if({scoring.loses}, best, {scoring.extended})"
     return let(
         body,
         # Collected structs are packed, and the fold reads each field many times: building them anew unpacks them once.
-        ordered=f"sort_array(transform({edges}, e -> struct({', '.join(f'e.{name}' for name in scoring.fields)})))",
-        winners=f"aggregate(ordered, slice(ordered, 1, 0), (best, e) -> if({scoring.loses}, best, {scoring.extended}))",
+        ordered=f"transform(sort_array({edges}), (e, n) -> struct(n AS number, {fields}))",
+        winners=f"aggregate(ordered, {scoring.empty}, {step}, best -> {scoring.finished})",
     )
 
 
@@ -98,10 +109,8 @@ def step_back(place: str) -> str:
 
 def path_stops(origin: str, end: str) -> str:
     """Where each piece of the best path stops, found by following the ``winners`` back from its ``end``."""
-    step = f"struct({step_back('place')} AS place, concat(array(place), trail.stops) AS stops)"
-    follow = f"(trail, place) -> if(place = trail.place, {step}, trail)"
-    empty = f"struct({end} AS place, CAST(array() AS ARRAY<INT>) AS stops)"
-    return f"aggregate(sequence({end}, {origin} + 1), {empty}, {follow}).stops"
+    follow = f"(trail, place) -> if(place = trail[0], array_prepend(trail, {step_back('place')}), trail)"
+    return f"aggregate(sequence({end}, {origin} + 1), array({end}), {follow}, trail -> slice(trail, 2, size(trail)))"
 
 
 def path_ids(vocabulary: Vocabulary, stops: str) -> str:
