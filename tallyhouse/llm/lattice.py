@@ -9,7 +9,6 @@ fold finds that path by refusing the blocked transitions.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
