@@ -13,5 +13,6 @@ WITH moves AS (
     LEFT JOIN closes c ON p.symbol = c.symbol AND dm_date = c.quote_date GROUP BY ALL
 )
 SELECT account_id, date_trunc('month', dm_date)::DATE AS month_start, count(*)::INTEGER AS days_invested,
-       (sum(gain)::DECIMAL(30, 0) * 0.01)::DECIMAL(30, 2) AS gain, product(1 + gain / exposure ORDER BY dm_date) AS growth
+       (sum(gain)::DECIMAL(30, 0) * 0.01)::DECIMAL(30, 2) AS gain,
+       product(1 + gain / exposure ORDER BY dm_date) AS growth
 FROM days WHERE exposure > 0 GROUP BY ALL

@@ -12,7 +12,6 @@ from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.layout import Layout, ddl
 from tallyhouse.operators.changes import keyed_difference
