@@ -71,6 +71,8 @@ class Snapshot:
 
     def __init__(self, store: TableStore, record: str | None):
         content = json.loads(store.location(record).read_text()) if record else {}
+        if record and "tables" not in content:
+            raise ValueError(f"{store.root} was written in an earlier format, and must be loaded anew.")
         self.store = store
         self.record = record
         self.version: int = content.get("version", 0)
