@@ -53,8 +53,8 @@ def test_stages_keep_the_columns_that_they_are_given(spark, planted_dir):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = settle(stage(spark, docs, planted_dir))
         assert docs.dtypes == given.dtypes
-    assert values(docs, *clashing) == [("mine",) * len(clashing)] * 3
-    assert values(corpus_pipeline.encode_pieces(spark, docs, planted_dir), "round_trip") == [True] * 3
+    assert values(docs, *clashing) == [("mine",) * len(clashing)] * 4
+    assert values(corpus_pipeline.encode_pieces(spark, docs, planted_dir), "round_trip") == [True] * 4
 
 
 def test_an_empty_corpus_gives_no_tokens(spark, planted_dir):
