@@ -12,13 +12,14 @@ from tallyhouse.llm.corpus import settle, settle_counting
 from tallyhouse.llm.spans import let
 from tallyhouse.operators.relational import aggregate, project
 from tallyhouse.operators.sieve import Sieve
-from tallyhouse.operators.sizing import broadcast_if_small, is_small
 
 # ASCII digits and lower-case letters, and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 # Up to this many 8-byte hashes are broadcast; more are joined through a shuffle.
 _BROADCAST_GRAMS = 4_000_000
+# Likewise for places, of some 100 bytes each. Their files compress too well to tell that size.
+_BROADCAST_PLACES = 1_000_000
 
 
 class GramScan(NamedTuple):
@@ -68,11 +69,12 @@ def scan_for_grams(texts: DataFrame, wanted: DataFrame, widths: Collection[int])
 
 def with_passages(places: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the ``passage``: the words of ``doc`` from ``start`` to ``stop``. Only those documents are split again."""
-    places = settle(places)
+    places, count = settle_counting(places)
     asked = settle(aggregate(places, ["doc"], spans="collect_set(struct(start, stop))"))
     cut = "transform(spans, s -> struct(s.start, s.stop, slice(_words, s.start + 1, s.stop - s.start)))"
-    wanted = texts if is_small(asked) else Sieve(asked.select("doc"))(texts)
-    passages = wanted.join(broadcast_if_small(asked), "doc").selectExpr(
-        "doc", f"inline({let(cut, _words=words_of('text'))}) AS (start, stop, passage)"
-    )
+    if count <= _BROADCAST_PLACES:
+        wanted = texts.join(asked.hint("broadcast"), "doc")
+    else:
+        wanted = Sieve(asked.select("doc"))(texts).join(asked.hint("merge"), "doc")
+    passages = wanted.selectExpr("doc", f"inline({let(cut, _words=words_of('text'))}) AS (start, stop, passage)")
     return places.join(passages.distinct(), ["doc", "start", "stop"])
