@@ -21,6 +21,7 @@ from tallyhouse.warehouse import cash, customers, messages, watches
 from tallyhouse.warehouse.tables import ALL_TABLES
 
 MESSAGE_LOG = "di_messages"
+QUARANTINE = "quarantine"
 MARKERS = ("start_marker", "end_marker")
 
 # The notes of a version tell where its batch came from, and the next free key of each growing dimension.
@@ -184,7 +185,7 @@ class BatchLoad:
         if step in (*self.MESSAGE_STEPS, *MARKERS):
             return [MESSAGE_LOG]
         if step in self.QUARANTINE_STEPS:
-            return ["quarantine"]
+            return [QUARANTINE]
         return [step, *(table for table, (fact, _) in _KEPT_WITH.items() if fact == step)]
 
     def _write(self, name: str, rows: DataFrame, arrangement: Arrangement) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.people import match_key
 from tallyhouse.operators.relational import aggregate, derive, project, union_all
 from tallyhouse.operators.sizing import broadcast_if_small
-from tallyhouse.plans.batch_load import MESSAGE_LOG
+from tallyhouse.plans.batch_load import MESSAGE_LOG, QUARANTINE
 from tallyhouse.session import run_side_by_side
+from tallyhouse.sources.rejects import with_people
 from tallyhouse.storage.scratch import materialize, materialize_counting
 from tallyhouse.storage.store import Draft, Snapshot, TableStore
 
@@ -27,14 +28,19 @@ PERSONAL_COLUMNS = """tax_id last_name first_name middle_initial gender dob
 ERASURES = "erasures"
 
 # The tables with personal data, and the columns that are cleared there. A prospect's row is deleted instead.
-_CLEARED = {"dim_customer": PERSONAL_COLUMNS, MESSAGE_LOG: ["message_data"], "prospect": []}
+_CLEARED = {"dim_customer": PERSONAL_COLUMNS, MESSAGE_LOG: ["message_data"], QUARANTINE: ["record"], "prospect": []}
 _EVERY_BATCH = 2**31 - 1
 
 _CUSTOMER = "'customer ' || customer_id"
 _ALERTED = r"if(message_source = 'DimCustomer', 'customer ' || regexp_extract(message_data, r'^C_ID = (-?\d+)'), NULL)"
 _PERSON = f"sha2('person ' || nullif({match_key()}, ''), 256)"
 _LISTING = "sha2('listing ' || agency_id, 256)"
-_SUBJECTS = {"dim_customer": [_CUSTOMER], MESSAGE_LOG: [_ALERTED], "prospect": [_PERSON, _LISTING]}
+_SUBJECTS = {
+    "dim_customer": [_CUSTOMER],
+    MESSAGE_LOG: [_ALERTED],
+    QUARANTINE: [_CUSTOMER, _PERSON, _LISTING],
+    "prospect": [_PERSON, _LISTING],
+}
 
 
 class Erasure(NamedTuple):
@@ -47,7 +53,10 @@ def erase_customers(warehouse: TableStore, customers: DataFrame) -> Erasure:
 
     The personal columns and the alerts' data become null. A prospect is deleted who has the name and
     address of any of those versions, and later lists do not bring them back. A customer whom a later
-    batch names anew is stored anew. Erasing again changes nothing. Raw records in the quarantine stay.
+    batch names anew is stored anew. Erasing again changes nothing.
+
+    A record in the quarantine loses its text if it still shows whom it is about; see ``sources.rejects``.
+    Its row stays, so that the delivery can still be accounted for.
 
     The state after each earlier batch is erased too, and so remains there to read and to reload from.
     Only folders with an erased value are copied. The erasure is complete once the warehouse's owner has
@@ -74,7 +83,7 @@ def without_erased(state: Snapshot, name: str, rows: DataFrame) -> DataFrame:
     """Rows for a table, each with its ``batch_no``, as the list of ``state`` allows them to be stored."""
     if ERASURES not in state or name not in _CLEARED:
         return rows
-    marked = _marked(state, rows, *_SUBJECTS[name])
+    marked = _marked_in(state, name, rows)
     cleared = derive(marked, **{column: f"if(_erased, NULL, {column})" for column in _CLEARED[name]})
     return (cleared if _CLEARED[name] else marked.where("NOT _erased")).select(rows.columns)
 
@@ -126,6 +135,11 @@ def _marked(state: Snapshot, rows: DataFrame, *subjects: str) -> DataFrame:
     return marked
 
 
+def _marked_in(state: Snapshot, name: str, rows: DataFrame) -> DataFrame:
+    """``_marked`` by all that a row of this table can be about."""
+    return _marked(state, with_people(rows) if name == QUARANTINE else rows, *_SUBJECTS[name])
+
+
 def _extend_list(draft: Draft, entries: DataFrame) -> bool:
     """Store the entries that reach further than those of the list, and tell whether there were any."""
     entries = aggregate(entries.dropna(), ["subject"], through_batch="max(through_batch)")
@@ -149,11 +163,11 @@ def _erase_listed(draft: Draft) -> None:
         is_held = " OR ".join(f"{column} IS NOT NULL" for column in _CLEARED[name]) or "true"
         draft.purge(
             name,
-            affected=lambda rows: _marked(draft, rows, *_SUBJECTS[name]).where(f"_erased AND ({is_held})"),
+            affected=lambda rows: _marked_in(draft, name, rows).where(f"_erased AND ({is_held})"),
             clean=partial(without_erased, draft, name),
         )
 
-    run_side_by_side(draft.store.spark, [partial(purge, name) for name in _CLEARED])
+    run_side_by_side(draft.store.spark, [partial(purge, name) for name in _CLEARED if name in draft])
 
 
 def _receipts(before: Snapshot, chosen: DataFrame, identities: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tallyhouse.operators.keys import above_stored_keys, with_surrogate_keys
 from tallyhouse.operators.relational import derive, project, union_all
 from tallyhouse.operators.sizing import is_small, shared
 from tallyhouse.operators.versions import close_versions, continue_history
-from tallyhouse.plans.batch_load import MESSAGE_LOG, NEXT_KEYS, BatchLoad
+from tallyhouse.plans.batch_load import MESSAGE_LOG, NEXT_KEYS, QUARANTINE, BatchLoad
 from tallyhouse.plans.erasure import unerased_versions, without_erased
 from tallyhouse.quality import alerts
 from tallyhouse.storage.keyed_reads import read_among
@@ -62,10 +62,9 @@ class IncrementalLoad(BatchLoad):
 
     def prospect(self) -> DataFrame:
         listed = self.feed("prospects")
-        namesakes = self.merged("dim_customer", project(listed, match_key=match_key()), match_key())
-        namesakes = unerased_versions(self.draft, namesakes)
         changed = prospects.changed_prospects(self.stored("prospect", project(listed, "agency_id")), listed)
-        allowed = without_erased(self.draft, "prospect", changed)
+        allowed = shared(without_erased(self.draft, "prospect", changed))
+        namesakes = unerased_versions(self.draft, self.merged("dim_customer", allowed.select("match_key"), match_key()))
         return prospects.build_prospects(allowed, namesakes, *self.tables("dim_date"), self.batch.date)
 
     def fact_cash_balances(self) -> DataFrame:
@@ -102,6 +101,10 @@ class IncrementalLoad(BatchLoad):
         logged = messages.logged_alerts("DimCustomer", alerts.alert_on_customers(sent))
         return without_erased(self.draft, MESSAGE_LOG, derive(logged, batch_no=str(self.batch.number)))
 
+    def unreadable_records(self) -> DataFrame:
+        records = derive(super().unreadable_records(), batch_no=str(self.batch.number))
+        return without_erased(self.draft, QUARANTINE, records)
+
     def prospect_counts(self) -> DataFrame:
         written = self.written("prospect")
         counted = {

@@ -255,6 +255,14 @@ def test_a_later_batch_opens_no_file_of_the_past_that_it_does_not_need(spark, hi
     assert warehouse.read("open_watches").isEmpty()
 
 
+def test_a_list_that_changes_nobody_opens_no_file_of_the_customers(spark, updated, tmp_path, tiny_tasks):
+    warehouse, folder = copy_of(updated, tmp_path), deliver(tmp_path, 3)
+    Path(folder, "Prospect.csv").write_text(Path(deliver(tmp_path, 2), "Prospect.csv").read_text())
+    assert spoil(warehouse, "dim_customer")
+    assert load_extracts(spark, folder, warehouse.root, 3)
+    assert_same_rows(warehouse.read("prospect").toArrow(), updated.read("prospect").toArrow())
+
+
 def test_the_working_tables_agree_with_their_facts_after_every_batch(awkward):
     for state in awkward.snapshot().history():
         still_open = state.read("fact_watches").where("removed_at IS NULL")

@@ -177,3 +177,24 @@ def test_a_name_that_only_the_correction_reveals_is_erased_too(updated, tmp_path
         shutil.rmtree(folder)
     assert values(warehouse.read("prospect"), "agency_id") == ["B", "D"]
     assert not {"Cee", *ERASED_VALUES} & values_in_files(warehouse)
+
+
+def test_unreadable_records_of_an_erased_person_lose_their_text_for_good(spark, updated, tmp_path):
+    def delivery(landing: str) -> str:
+        folder = paying(tmp_path / landing, 3, 1, Customer="\n".join([theirs[0], others[0]]))
+        Path(folder, "Prospect.csv").write_text("\n".join([*theirs[1:], others[1]]))
+        return folder
+
+    def quarantined() -> list:
+        return values(warehouse.read("quarantine").where("batch_no = 3"), "record")
+
+    theirs = ["U|1|1|T1|INAC|Ode|Al|cut off", "A,Od", "Z,Ode,Al,,f,1 Elm Way,,00123,cut off"]
+    others = ["U|2|11|T11|ACTV|Bee|cut off", "Y,Bee,Al,,f,1 Elm Way,,00123,cut off"]
+    warehouse = copy_of(updated, tmp_path)
+    load_extracts(spark, delivery("first"), warehouse.root, 3)
+    assert quarantined() == sorted(theirs + others)
+
+    erase_departed(warehouse)
+    assert quarantined() == [None, None, None, *others] and not set(theirs) & values_in_files(warehouse)
+    reload_batch(warehouse, 3, delivery("again"))
+    assert quarantined() == [None, None, None, *others] and not set(theirs) & values_in_files(warehouse)
