@@ -27,6 +27,7 @@ def release_warehouse(loaded: Snapshot, release: TableStore) -> DataFrame:
     A broker, company, security, customer or account version is rejected if it breaks one of its
     ``CONSTRAINTS`` or points at a rejected one. A fact that points at a rejected version is held back.
     Both go to ``quarantined_<table>``, with their ``rejected_parents`` and any ``broken_columns``.
+    The released tables are partitioned and sorted like the loaded ones, so lookups skip as much there.
 
     Returns a row per rejected version, with its reasons and the number of ``held_rows`` pointing at it.
     """
@@ -34,9 +35,9 @@ def release_warehouse(loaded: Snapshot, release: TableStore) -> DataFrame:
         raise FileExistsError(f"{release.root} holds a release already.")
     draft, quarantined = release.snapshot().next_draft(), {}
     untested = [name for name in TABLES if name not in (*_TESTED, *_DEPENDENT)]
-    run_side_by_side(release.spark, [partial(draft.append, name, loaded.read(name)) for name in untested])
+    run_side_by_side(release.spark, [partial(_append, name, loaded.read(name), loaded, draft) for name in untested])
     for names in (_PARENTS, _CHILDREN, _DEPENDENT):
-        sortings = [partial(_sort_out, name, loaded.read(name), quarantined, draft) for name in names]
+        sortings = [partial(_sort_out, name, loaded, quarantined, draft) for name in names]
         quarantined |= dict(zip(names, run_side_by_side(release.spark, sortings), strict=True))
     draft.commit()
     return union_all(_report(name, quarantined) for name in _TESTED)
@@ -46,10 +47,14 @@ def _key_of(dimension: str) -> str:
     return TABLES[dimension].key[0]
 
 
-def _sort_out(name: str, rows: DataFrame, quarantined: Mapping[str, DataFrame], draft: Draft) -> DataFrame:
+def _append(name: str, rows: DataFrame, loaded: Snapshot, draft: Draft) -> None:
+    draft.append(name, rows, loaded.tables()[name].arrangement)
+
+
+def _sort_out(name: str, loaded: Snapshot, quarantined: Mapping[str, DataFrame], draft: Draft) -> DataFrame:
     """Write a table's sound rows and its quarantine, and return the latter."""
     parents = [parent for parent in _TESTED if _key_of(parent) in TABLES[name].internal]
-    marked = rows
+    marked = rows = loaded.read(name)
     for parent in parents:
         rejected = project(quarantined[parent], _key_of(parent), **{parent: f"'{parent}'"})
         marked = marked.join(broadcast_if_small(rejected), _key_of(parent), "left")
@@ -62,7 +67,7 @@ def _sort_out(name: str, rows: DataFrame, quarantined: Mapping[str, DataFrame],
         rejected_parents=f"array_join(array({', '.join(parents)}), ',')",
     )
     is_sound = "broken_columns = '' AND rejected_parents = ''"
-    draft.append(name, judged.where(is_sound).select(rows.columns))
+    _append(name, judged.where(is_sound).select(rows.columns), loaded, draft)
     return draft.append(f"quarantined_{name}", judged.where(f"NOT ({is_sound})"))
 
 

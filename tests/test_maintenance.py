@@ -150,6 +150,11 @@ def test_a_release_holds_nothing_that_breaks_a_rule_or_depends_on_it(spark, awkw
     assert all(pointers[name] == sum(row.held_rows for row in report if row.table_name == name) for name in dimensions)
     assert all(row.broken_columns.split(",") == sorted(set(row.broken_columns.split(","))) for row in report)
 
+    loaded, released = awkward.snapshot(1).tables(), release.snapshot().tables()
+    assert all(released[name].arrangement == loaded[name].arrangement for name in TABLES)
+    months = {f"month_no={row['quote_date']:%Y%m}" for row in rows_of(release, "fact_market_history")}
+    assert {file.parent.name for file in Path(release.root, "fact_market_history").rglob("*.parquet")} == months
+
 
 def test_every_source_row_is_accounted_for_until_one_goes_missing(spark, awkward, awkward_dir, tmp_path):
     feeds, totals = StagedFeeds(spark, awkward_dir), defaultdict(Counter)
