@@ -26,12 +26,14 @@ def connected_groups(memberships: DataFrame) -> DataFrame:
             memberships, ["link"], leader=f"min(struct(xxhash64({seed}, node), node))", joins="min(node) < max(node)"
         )
         linked = memberships.join(shared(links.where("joins")), "link")
-        labels = aggregate(linked, ["node"], label="min(leader).node")
-        merged, remaining = materialize_counting(project(linked.join(shared(labels), "node"), "node", "label", "link"))
-        merges.append(project(merged, "node", "label").distinct())
+        labels = aggregate(linked, ["node"], label="min(leader).node", first_link="min(link)")
+        labelled = project(linked.join(shared(labels), "node"), "node", "label", "link", is_first="link = first_link")
+        # Repeats change no minimum, so they are dropped only here, by a shuffle that no later step runs again.
+        merged, remaining = materialize_counting(labelled.distinct())
+        merges.append(project(merged.where("is_first"), "node", "label"))
         if not remaining:
             break
-        memberships = project(merged, "link", node="label").distinct()
+        memberships = project(merged, "link", node="label")
 
     labels = merges.pop()
     for merge in reversed(merges):
