@@ -26,6 +26,7 @@ from tallyhouse.llm.corpus import NO_ID, attach, keyed_texts, settle, settle_cou
 from tallyhouse.llm.prefixes import prefix_buckets
 from tallyhouse.llm.sketches import Sketcher, odd_bits, shingle_set
 from tallyhouse.operators.relational import aggregate, derive, project, struct_of
+from tallyhouse.storage.scratch import ROW_PLACE
 
 _BLOCK_BYTES = 1_500_000
 _FEW_BLOCKS = 2
@@ -66,7 +67,7 @@ def _groups(docs: DataFrame, sketcher: Sketcher, least: Fraction, block_size: in
     described = settle(_describe(texts, sketcher))
     sets = settle(_distinct_sets(described))
     seats = settle(_shared_buckets(sets, block_size))
-    suspects = settle(_with_homes_and_texts(sets, seats, texts))
+    suspects = _with_texts(settle(_with_homes(sets, seats)), texts)
 
     def united(nodes: DataFrame, meetings: DataFrame) -> DataFrame:
         present = meetings.select("meeting", "component", "home", "text", *_TRAITS)
@@ -100,10 +101,12 @@ def _describe(texts: DataFrame, sketcher: Sketcher) -> DataFrame:
 
 
 def _distinct_sets(described: DataFrame) -> DataFrame:
-    """One ``node`` per set that is not empty, with its first document."""
+    """One ``node`` per set that is not empty, with its first document and whether that one's row ``is_repeated``."""
     first = f"min({struct_of(['id', 'print', 'n_bytes', 'bands', *_TRAITS])})"
-    sets = aggregate(described.where("n_shingles > 0"), ["set_print"], first=first)
-    return project(sets, "set_print", "first.*", node="monotonically_increasing_id()")
+    is_repeated = "min_by(place, struct(id, print, place)) <> min_by(place, struct(id, print, ~place))"
+    placed = derive(described, place=ROW_PLACE).where("n_shingles > 0")
+    sets = aggregate(placed, ["set_print"], first=first, is_repeated=is_repeated)
+    return project(sets, "set_print", "first.*", "is_repeated", node="monotonically_increasing_id()")
 
 
 def _shared_buckets(sets: DataFrame, block_size: int) -> DataFrame:
@@ -113,13 +116,20 @@ def _shared_buckets(sets: DataFrame, block_size: int) -> DataFrame:
     return seats.drop("n_bytes").join(settle(buckets.where("size > 1")), "bucket")
 
 
-def _with_homes_and_texts(sets: DataFrame, seats: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_homes(sets: DataFrame, seats: DataFrame) -> DataFrame:
     """In a group too large for one block, nodes also visit a block of their second bucket, which ties all together."""
     placed = derive(seats, block="xxhash64(bucket, pmod(xxhash64(bucket, node), n_blocks))")
     ranked = aggregate(placed, ["node"], best="sort_array(collect_list(struct(size, bucket, n_blocks, block)), false)")
     homes = project(ranked, "node", home="best[0].block", blocks="slice(best.block, 1, if(best[0].n_blocks > 1, 2, 1))")
-    housed = settle(sets.select("node", "id", "print", "n_bytes", *_TRAITS).join(homes, "node"))
-    return texts.join(housed, ["id", "print"]).dropDuplicates(["node"])
+    return sets.select("node", "id", "print", "is_repeated", "n_bytes", *_TRAITS).join(homes, "node")
+
+
+def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each node once, with its text and settled. Only the texts of repeated rows need a shuffle for that."""
+    found, n_repeated = settle_counting(texts.join(nodes, ["id", "print"]), "is_repeated")
+    if not n_repeated:
+        return found
+    return found.where("NOT is_repeated").unionAll(settle(found.where("is_repeated").dropDuplicates(["node"])))
 
 
 def _undecided_seats(
@@ -181,7 +191,8 @@ def _meetings(calls: DataFrame, block_size: int) -> DataFrame:
     """A home's visitors come in parties of bounded size, and its hosts attend each. ``home`` tells the two apart."""
     parties = aggregate(calls.where("NOT is_host"), ["venue"], parties=_blocks_needed(block_size))
     party = "explode(if(is_host, sequence(0L, parties - 1), array(pmod(xxhash64(node), parties))))"
-    attending = derive(calls.join(settle(parties), "venue"), party=party)
+    divided = calls.join(settle(parties.where("parties > 1")), "venue", "left").fillna(1, "parties")
+    attending = derive(divided, party=party)
     return project(attending, "node", "component", meeting="xxhash64(venue, party)", home="bigint(is_host)")
 
 

@@ -118,6 +118,20 @@ def test_one_row_of_each_group_stays(spark):
     assert values(kept, "doc_id", "kept") == [(5, "a"), (8, "e")]
 
 
+def test_a_flood_of_one_row_meets_its_near_copy_only_once(spark, monkeypatch):
+    dealt = []
+
+    def counting(rows, *arguments):
+        dealt.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "map_groups", counting)
+    rows = [*[(1, prose(3, 200))] * 500, (2, f"{prose(3, 200)} more")]
+    found = find_near_duplicates(frame(spark, "doc_id bigint, text string", rows).repartition(3))
+    assert values(found, "doc_id", "component_id", "n_rows") == [*[(1, 1, 500)] * 500, (2, 1, 1)]
+    assert sum(dealt) == 2
+
+
 def test_report_matches_brute_force(spark, sample_dir):
     texts = [row["text"] for row in sorted(stored(sample_dir, "documents"), key=lambda row: row["doc_id"])]
     assert results(text_near_duplicates(spark, sample_dir)) == brute_force(texts, 2)
