@@ -27,10 +27,9 @@ def connected_groups(memberships: DataFrame) -> DataFrame:
         )
         linked = memberships.join(shared(links.where("joins")), "link")
         labels = aggregate(linked, ["node"], label="min(leader).node", first_link="min(link)")
-        labelled = project(linked.join(shared(labels), "node"), "node", "label", "link", is_first="link = first_link")
-        # Repeats change no minimum, so they are dropped only here, by a shuffle that no later step runs again.
-        merged, remaining = materialize_counting(labelled.distinct())
-        merges.append(project(merged.where("is_first"), "node", "label"))
+        # Repeats change no minimum, so they are dropped only here, before they could make a merged node hot.
+        merged, remaining = materialize_counting(linked.select("node", "link").distinct().join(shared(labels), "node"))
+        merges.append(project(merged.where("link = first_link"), "node", "label"))
         if not remaining:
             break
         memberships = project(merged, "link", node="label")
