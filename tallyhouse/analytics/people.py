@@ -66,10 +66,10 @@ def near_matches(prospects: DataFrame, customers: DataFrame) -> DataFrame:
     )
     listed = materialize(project(prospects, "agency_id", left_text=match_key()).where("left_text <> ''").distinct())
     known = project(current, text="right_text").distinct()
-    unmatched = project(listed, text="left_text").distinct().join(known, "text", "left_anti")
+    unmatched = project(listed, text="left_text").distinct().join(known.hint("merge"), "text", "left_anti")
     pairs = one_edit_pairs(shared(unmatched), shared(known))
     return project(
-        pairs.join(listed, "left_text").join(current, "right_text"),
+        pairs.join(listed.hint("merge"), "left_text").join(current.hint("merge"), "right_text"),
         "agency_id",
         "customer_id",
         edit="""CASE WHEN length(left_text) > length(right_text) THEN 'longer'

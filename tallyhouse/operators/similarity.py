@@ -17,10 +17,13 @@ def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     Both inputs hold distinct values in a column ``text``. Two such texts become equal when at most
     one character is deleted from each, so only hashes of those variants are joined. Texts that
     merely share a long prefix or suffix never meet, and every candidate is verified.
+
+    No side is broadcast. Spark would judge the variants by the size of the texts' files, although there
+    is one for every character, and gather them all in the driver.
     """
 
     def identified(texts: DataFrame, side: str) -> DataFrame:
-        return project(texts, **{f"{side}_id": "xxhash64(text)", f"{side}_text": "text"})
+        return project(texts, **{f"{side}_id": "xxhash64(text)", f"{side}_text": "text"}).hint("merge")
 
     def variants(texts: DataFrame, side: str) -> DataFrame:
         cuts = project(spread(texts), "text", id="xxhash64(text)", cut="explode(sequence(0, length(text)))")
@@ -30,7 +33,8 @@ def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
             distinct_cuts, f"id AS {side}_id", variant="xxhash64(left(text, cut - 1) || substring(text, cut + 1))"
         )
 
-    candidates = variants(left, "left").join(variants(right, "right"), "variant").drop("variant").distinct()
+    met = variants(left, "left").join(variants(right, "right").hint("merge"), "variant")
+    candidates = met.drop("variant").distinct()
     pairs = candidates.join(identified(left, "left"), "left_id").join(identified(right, "right"), "right_id")
     return project(pairs.where("levenshtein(left_text, right_text, 1) = 1"), "left_text", "right_text")
 
