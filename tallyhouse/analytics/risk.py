@@ -1,18 +1,29 @@
-"""What open positions could lose, by replaying the price moves of every past day on them."""
+"""What open positions could lose, by replaying the price moves of every past day on them.
+
+The losses are the product of two sparse matrices, accounts by symbols and symbols by days. It is taken in
+tiles of bounded size: a book of accounts by a period of days. A symbol's returns travel once per book that
+holds it, and only each account's worst losses leave a tile, so no row is made per position and day.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
+from itertools import groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.analytics.market import usable_closes
-from tallyhouse.operators.joins import product_join
 from tallyhouse.operators.relational import aggregate, derive, project
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, materialize_counting
 
-_POSITIONS_PER_PART = 5_000
+# A tile's losses take 64 MB.
+_BOOK_ACCOUNTS = 125_000
+_PERIOD_DAYS = 64
 
 
 def daily_returns(quotes: DataFrame) -> DataFrame:
@@ -33,19 +44,79 @@ def value_at_risk(positions: DataFrame, quotes: DataFrame, tail_share: float = 0
         raise ValueError("tail_share must lie in (0, 1]")
     held = materialize(positions.where("market_value IS NOT NULL").select("account_id", "symbol", "market_value"))
     returns = materialize(daily_returns(quotes))
-    scenarios = returns.select("quote_date").distinct().count()
+    days = derive(returns.select("quote_date").distinct(), scenario="row_number() OVER (ORDER BY quote_date) - 1")
+    calendar, scenarios = materialize_counting(days)
     tail = math.ceil(scenarios * Fraction(str(tail_share)))
 
-    replayed = product_join(held, returns, "symbol", _POSITIONS_PER_PART)
-    losses = aggregate(replayed, ["account_id", "quote_date"], loss="0 - sum(double(market_value) * change)")
-    exposures = aggregate(held, ["account_id"], gross_exposure="CAST(sum(abs(market_value)) AS decimal(30,2))")
-    accounts = exposures.join(aggregate(losses, ["account_id"], losses="collect_list(loss)"), "account_id", "left")
-    # On the other days none of the account's symbols moved.
-    all_days = f"concat(losses, array_repeat(0D, {scenarios} - size(losses)))"
-    ranked = derive(derive(accounts, losses="coalesce(losses, array())"), losses=f"sort_array({all_days}, false)")
+    exposures, count = materialize_counting(
+        aggregate(held, ["account_id"], gross_exposure="CAST(sum(abs(market_value)) AS decimal(30,2))")
+    )
+    dealt = derive(exposures, book=f"pmod(xxhash64(account_id), {count // _BOOK_ACCOUNTS + 1})")
+    accounts = materialize(derive(dealt, slot="row_number() OVER (PARTITION BY book ORDER BY account_id) - 1"))
+    books, slots = accounts.selectExpr("coalesce(max(book), 0) + 1", "coalesce(max(slot), 0) + 1").first()
+
+    tiles = _holders(held, accounts).join(_period_returns(returns, calendar).hint("merge"), "symbol")
+    tiles = tiles.repartition(books * (scenarios // _PERIOD_DAYS + 1), "book", "period")
+    gathered = {"losses": "flatten(collect_list(losses))", "days": "sum(days)"}
+    worst = aggregate(_worst_losses(tiles, slots, scenarios, tail), ["book", "slot"], **gathered)
+    # In the other periods none of the account's symbols moved.
+    padded = f"concat(coalesce(losses, array()), array_repeat(0D, int(least({tail}, {scenarios} - coalesce(days, 0)))))"
+    ranked = derive(accounts.join(worst.hint("merge"), ["book", "slot"], "left"), losses=f"sort_array({padded}, false)")
     return project(
         ranked,
         *exposures.columns,
         value_at_risk=f"get(losses, {tail - 1})",
         expected_shortfall=f"try_divide(aggregate(slice(losses, 1, {tail}), 0D, (sum, loss) -> sum + loss), {tail})",
     )
+
+
+def _holders(held: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per book and symbol, the ``slots`` of the accounts that hold it and the ``amounts`` that they hold."""
+    placed = held.join(accounts.hint("merge"), "account_id")
+    listed = aggregate(placed, ["book", "symbol"], held="collect_list(struct(slot, double(market_value) AS amount))")
+    return project(listed, "book", "symbol", slots="held.slot", amounts="held.amount")
+
+
+def _period_returns(returns: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per symbol and period, its ``changes`` and the ``places`` of their days in the period."""
+    numbered = returns.join(calendar.hint("broadcast"), "quote_date")
+    placed = derive(numbered, period=f"scenario DIV {_PERIOD_DAYS}", place=f"tinyint(scenario % {_PERIOD_DAYS})")
+    listed = aggregate(placed, ["symbol", "period"], moves="collect_list(struct(place, change))")
+    return project(listed, "symbol", "period", places="moves.place", changes="moves.change")
+
+
+def _worst_losses(tiles: DataFrame, slots: int, scenarios: int, tail: int) -> DataFrame:
+    """Per tile and ``slot`` with a symbol that moved in it, the ``tail`` largest ``losses`` of the tile's ``days``."""
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            keys = np.stack([batch["book"].to_numpy(), batch["period"].to_numpy()])
+            cuts = np.flatnonzero(np.diff(keys).any(axis=0)) + 1
+            for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
+                yield keys[:, start].tolist(), batch[start:stop]
+
+    def entries(columns: pa.ListArray, values: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rows = np.repeat(np.arange(len(columns)), columns.value_lengths().to_numpy())
+        return rows, columns.flatten().to_numpy().astype(np.intp), values.flatten().to_numpy()
+
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (book, period), tile in groupby(pieces(batches), itemgetter(0)):
+            days = min(_PERIOD_DAYS, scenarios - period * _PERIOD_DAYS)
+            losses, has_moved = np.zeros((days, slots)), np.zeros(slots, bool)
+            for _, piece in tile:
+                returns = np.zeros((days, len(piece)))
+                symbols, places, changes = entries(piece["places"], piece["changes"])
+                returns[places, symbols] = changes
+                symbols, holders, amounts = entries(piece["slots"], piece["amounts"])
+                has_moved[holders] = True
+                for day in range(days):
+                    np.subtract.at(losses[day], holders, amounts * returns[day].take(symbols))
+            losses.sort(axis=0)
+            moved, kept = np.flatnonzero(has_moved).astype(np.int32), min(tail, days)
+            worst = pa.ListArray.from_arrays(np.arange(len(moved) + 1) * kept, losses[-kept:, moved].T.ravel())
+            yield pa.record_batch(
+                {"book": np.full(len(moved), book), "slot": moved, "days": np.full(len(moved), days), "losses": worst}
+            )
+
+    ordered = tiles.sortWithinPartitions("book", "period", "symbol").drop("symbol")
+    return ordered.mapInArrow(replay, "book bigint, slot int, days bigint, losses array<double>")
