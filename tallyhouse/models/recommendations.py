@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import product_join
 from tallyhouse.operators.keys import with_gapless_keys
 from tallyhouse.operators.relational import aggregate, derive, project, repeat_numbered, top_per_key, union_all
 from tallyhouse.operators.similarity import most_similar_items
-from tallyhouse.operators.sizing import spread
+from tallyhouse.operators.sizing import tasks_for
 from tallyhouse.session import run_side_by_side
 from tallyhouse.storage.scratch import materialize, materialize_counting
 from tallyhouse.warehouse.watches import WATCH_KEY
@@ -19,6 +20,8 @@ _POPULARITY_WEIGHT = 0.3
 # The evaluation also tries this many times the neighbours.
 _WIDENING = 10
 _ALL_NEIGHBOURS = 2**40
+# The votes of a symbol with more watchers, or of a customer with more symbols, are split among tasks.
+_PAIRS_PER_PART = 1_000
 
 
 class Recommender:
@@ -40,7 +43,7 @@ class Recommender:
             [
                 lambda: materialize_counting(aggregate(self.pairs, ["customer_id"], watched="count(*)")),
                 lambda: materialize(with_gapless_keys(audiences, "place", ["rarity", "symbol"])),
-                lambda: most_similar_items(self.pairs.toDF("user", "item"), _WIDENING * self.neighbours),
+                lambda: materialize(most_similar_items(self.pairs.toDF("user", "item"), _WIDENING * self.neighbours)),
             ],
         )
 
@@ -50,7 +53,7 @@ class Recommender:
 
     def most_watched(self) -> DataFrame:
         """The baseline: each customer's ``count`` most widely watched symbols among those they lack."""
-        lacking = self._popular(self.customers).join(self.pairs, WATCH_KEY, "left_anti")
+        lacking = self._popular(self.customers).drop("watched", "watchers").join(self.pairs, WATCH_KEY, "left_anti")
         return top_per_key(lacking, ["customer_id"], "place", self.count)
 
     def evaluate(self, recommended: DataFrame, later_pairs: DataFrame) -> dict[str, int]:
@@ -66,17 +69,27 @@ class Recommender:
         return {"neighbours": self.neighbours, **counts.first().asDict(), "wider_neighbours": wider}
 
     def _best(self, pairs: DataFrame, customers: DataFrame, neighbours: int) -> DataFrame:
+        """Votes far outnumber the pairs, so they carry all that a score needs and are shuffled only once."""
         voters = self.similar.where(f"position <= {neighbours}")
         shares = project(voters, "other", symbol="item", share=f"in_common / (users + {_PRIOR_WATCHERS})")
-        votes = project(spread(pairs).join(shares, "symbol"), "customer_id", "share", symbol="other")
+        shares = materialize(shares.join(project(self.symbols, "watchers", other="symbol"), "other"))
+        own, own_count = materialize_counting(pairs.join(self.customers, "customer_id"))
+        votes = derive(product_join(own, shares, "symbol", _PAIRS_PER_PART), symbol="other").drop("other")
+        listed = union_all([votes, self._popular(customers).dropna().drop("place"), derive(own, is_watched="true")])
+
+        (most_votes,) = voters.selectExpr("coalesce(sum(users), 0)").first()
+        tasks = tasks_for(pairs.sparkSession, min(most_votes, own_count * neighbours) + own_count * (self.count + 2))
+        dealt = derive(listed, part=f"pmod(xxhash64(symbol), ceil(watched / {_PAIRS_PER_PART}))")
         candidates = aggregate(
-            union_all([votes, self._popular(customers).drop("place"), derive(pairs, is_watched="true")]),
-            WATCH_KEY,
+            dealt.repartition(tasks, "customer_id", "part"),
+            [*WATCH_KEY, "part"],
             shares="coalesce(sum(CAST(share AS decimal(12,10))), 0)",
             is_new="count(is_watched) = 0",
+            watched="max(watched)",
+            watchers="max(watchers)",
         )
         scored = derive(
-            candidates.where("is_new").join(self.symbols, "symbol").join(self.customers, "customer_id"),
+            candidates.where("is_new"),
             score=f"double(shares) / watched + {_POPULARITY_WEIGHT}D * watchers / {max(self.customer_count, 1)}",
         )
         best = top_per_key(scored, ["customer_id"], "score DESC, symbol", self.count)
@@ -84,6 +97,7 @@ class Recommender:
 
     def _popular(self, customers: DataFrame) -> DataFrame:
         """For each customer, so many of the most watched symbols that ``count`` of them must be new."""
-        places = repeat_numbered(customers, f"watched + {self.count}", "place").drop("watched")
+        places = repeat_numbered(customers, f"watched + {self.count}", "place")
         needed = aggregate(self.customers, [], places=f"max(watched) + {self.count}").scalar()
-        return places.join(project(self.symbols.where(F.expr("place") < needed), "place", "symbol"), "place")
+        leading = self.symbols.where(F.expr("place") < needed)
+        return places.join(project(leading, "place", "symbol", "watchers"), "place")

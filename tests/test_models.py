@@ -10,7 +10,7 @@ from itertools import product
 import numpy
 import pytest
 
-from tallyhouse.models import queries
+from tallyhouse.models import queries, recommendations
 from tallyhouse.models.activity import daily_measures, unusual_days
 from tallyhouse.models.recommendations import Recommender
 from tallyhouse.models.scorecard import Scorecard
@@ -116,6 +116,14 @@ def test_with_all_neighbours_every_symbol_that_shares_watchers_gets_its_vote(spa
         assert (len(scores), len(set(scores))) == (249, distinct_scores)
 
 
+def test_splitting_the_votes_of_customers_and_symbols_changes_no_score(spark, monkeypatch):
+    watched = [(customer, f"S{n}") for customer, n in product(range(12), range(15)) if (customer + 1) * (n + 2) % 7 < 3]
+    recommender = Recommender(frame(spark, "customer_id bigint, symbol string", watched), count=3)
+    whole = sorted(recommender.recommend().collect())
+    monkeypatch.setattr(recommendations, "_PAIRS_PER_PART", 2)
+    assert whole and sorted(recommender.recommend().collect()) == whole
+
+
 def test_a_customer_who_lacks_few_symbols_gets_just_those(spark):
     pairs = [(1, symbol) for symbol in "ABCDE"] + [(2, symbol) for symbol in "ABCD"] + [(3, "E")]
     recommended = Recommender(frame(spark, "customer_id bigint, symbol string", pairs), count=3).recommend()

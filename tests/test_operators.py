@@ -18,7 +18,7 @@ from tallyhouse.operators.relational import aggregate, derive, earliest_per_key,
 from tallyhouse.operators.rolling import with_trailing_extremes
 from tallyhouse.operators.scan import scan, with_rank
 from tallyhouse.operators.similarity import most_similar_items, one_edit_pairs
-from tallyhouse.operators.sizing import is_small
+from tallyhouse.operators.sizing import TASK_ROWS_SETTING, is_small
 from tallyhouse.operators.versions import build_history, join_in_force
 from tallyhouse.session import with_settings
 from tallyhouse.storage.scratch import materialize
@@ -289,6 +289,14 @@ def test_a_product_is_split_among_tasks(spark):
     assert max(Counter(row.task for row in joined).values()) < len(joined) / 2
 
 
+def test_the_tasks_of_a_product_follow_its_size_without_a_hot_key(spark):
+    rows = spark.range(2000).selectExpr("id", "id % 200 AS k")
+    with with_settings(spark, {TASK_ROWS_SETTING: "1000"}):
+        joined = product_join(rows, rows.withColumnRenamed("id", "other"), "k", 50)
+        tasks = Counter(task for (task,) in joined.selectExpr("spark_partition_id()").collect())
+    assert tasks.total() == 20_000 and max(tasks.values()) <= 2000
+
+
 def test_the_least_of_many_overlapping_periods(spark, tiny_tasks):
     chance, start = random.Random(5), datetime.date(2020, 1, 1)
     spans = [(key, chance.randrange(300), chance.choice([1, 2, 9, 64, None])) for key in [1] * 200 + [2] * 5]
