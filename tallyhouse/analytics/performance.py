@@ -2,7 +2,9 @@
 
 No row is made per position and day. A month's trading days are the places of an array: a position has
 one row per month with its shares on each day, and a symbol one with its prices. Their products are summed
-place by place, before any shuffle. Amounts are whole cents, and the calendar bounds every window.
+place by place. Amounts are whole cents, and the calendar bounds every window.
+
+One move can open a position for all later months, so tasks are sized by those months and not by the moves.
 """
 
 from __future__ import annotations
@@ -12,11 +14,12 @@ from pyspark.sql import DataFrame
 from tallyhouse.analytics.market import usable_closes
 from tallyhouse.functions.dates import day_of
 from tallyhouse.operators.relational import aggregate, derive, project, union_all
-from tallyhouse.operators.sizing import spread
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.operators.sizing import tasks_for
+from tallyhouse.storage.scratch import materialize, materialize_counting
 from tallyhouse.warehouse.trades import latest_records
 
 _POSITION = ["account_id", "symbol"]
+_PRICED = ["symbol", "month_no"]
 
 
 def monthly_performance(changes: DataFrame, records: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -32,9 +35,15 @@ def monthly_performance(changes: DataFrame, records: DataFrame, quotes: DataFram
     last_month, width = calendar.selectExpr("coalesce(max(month_no), 0)", "coalesce(max(place), 1)").first()
     calendar = calendar.hint("broadcast")
     moves = _from_next_trading_day(materialize(_daily_moves(changes, records)), calendar)
-    prices = _monthly_prices(usable_closes(quotes).join(calendar, "quote_date"), last_month, width)
-
-    held = _monthly_shares(moves, last_month, width).join(materialize(prices), ["symbol", "month_no"])
+    closes = usable_closes(quotes).join(calendar, "quote_date")
+    prices, price_count = materialize_counting(_monthly_prices(closes, last_month, width))
+    (most_months,) = moves.selectExpr(f"coalesce(sum({last_month} - month_no + 1), 0)").first()
+    tasks = tasks_for(moves.sparkSession, most_months + price_count)
+
+    # Positions stream past a task's prices unsorted, so even a symbol that everyone holds takes no memory.
+    shares = _monthly_shares(moves.repartition(tasks, *_POSITION), last_month, width).repartition(tasks, *_PRICED)
+    priced = shares.join(prices.repartition(tasks, *_PRICED).hint("shuffle_hash"), _PRICED)
+    held = priced.repartition(tasks, "account_id", "month_no")
     sums = {f"exposure_{at}": f"sum(abs(shares[{at}]) * openings[{at}])" for at in range(width)}
     sums |= {f"gain_{at}": f"sum(shares[{at}] * (openings[{at + 1}] - openings[{at}]))" for at in range(width)}
     months = aggregate(calendar, ["month_no", "month_start"], places="max(place)").hint("broadcast")
@@ -82,7 +91,7 @@ def _from_next_trading_day(moves: DataFrame, calendar: DataFrame) -> DataFrame:
 def _monthly_shares(moves: DataFrame, last_month: int, width: int) -> DataFrame:
     """Per position and month in which it moves or is open, its ``shares`` on each trading day."""
     listed = "collect_list(struct(place, moved))"
-    months = aggregate(spread(moves, *_POSITION), [*_POSITION, "month_no"], moves=listed, net="sum(moved)")
+    months = aggregate(moves, [*_POSITION, "month_no"], moves=listed, net="sum(moved)")
     in_order = f"OVER (PARTITION BY {', '.join(_POSITION)} ORDER BY month_no)"
     linked = derive(months, held=f"sum(net) {in_order}", until=f"lead(month_no - 1, 1, {last_month}) {in_order}")
     on_day = "aggregate(moves, held, (shares, move) -> shares - if(move.place > day, move.moved, 0))"
