@@ -29,10 +29,13 @@ from tallyhouse.llm.long_words import spell_long_words
 from tallyhouse.llm.vocabulary import Vocabulary
 from tallyhouse.operators.relational import aggregate, derive, project
 from tallyhouse.operators.sizing import spread
+from tallyhouse.session import with_settings
 
 # A worker holds so much text, or the ids of so many words, at a time.
 _PORTION_BYTES = 4 << 20
 _PORTION_WORDS = 100_000
+# Both the JVM and the worker buffer a whole batch, so a batch should be no larger than a portion.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_PORTION_BYTES * 7 // 8)}
 
 # Longer words are spelled in sections, and never count as common.
 _SHORT_WORD_CHARACTERS = 64
@@ -119,7 +122,8 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary, common_words: int = 500_00
 def _outlined(docs: DataFrame, carried: str, vocabulary: Vocabulary, common_words: int) -> tuple[DataFrame, Broadcast]:
     """Per row, the expression ``carried``, the ``outline`` and the spellings of ``rare`` words; and the common ones."""
     texts, splitter = keyed_texts(docs), _Splitter(vocabulary.inseparable(), vocabulary.adds_space)
-    spelled, is_common = _spell_all(settle(_count_words(texts, splitter)), vocabulary, common_words)
+    with with_settings(docs.sparkSession, _SMALL_BATCHES):
+        spelled, is_common = _spell_all(settle(_count_words(texts, splitter)), vocabulary, common_words)
     commonest_first = spelled.where(is_common).toArrow().sort_by([("tier", "descending"), ("word", "ascending")])
     words, ids = (commonest_first[column].combine_chunks() for column in ("word", "ids"))
     common = docs.sparkSession.sparkContext.broadcast({"word": words.cast(pa.large_string()), "ids": ids.cast(_IDS)})
@@ -129,9 +133,12 @@ def _outlined(docs: DataFrame, carried: str, vocabulary: Vocabulary, common_word
         parts = (splitter.words(texts[part]) for part in portions(texts, _PORTION_BYTES))
         return pa.array([packed for words in parts for packed in _outlines(words, common)], pa.binary())
 
-    rare = settle(_rare_spellings(texts, splitter, common, spelled.where(f"NOT {is_common}")))
+    with with_settings(docs.sparkSession, _SMALL_BATCHES):
+        rare = settle(_rare_spellings(texts, splitter, common, spelled.where(f"NOT {is_common}")))
     keyed = project(spread(docs), "text", doc=DOCUMENT_KEY, carried=carried)
-    outlined = keyed.withColumn("outline", outlines_of("text")).join(rare, "doc", "left")
+    # A broadcast would put outlining and filling into one task. That starts a second worker for every core,
+    # which stays in use for all later steps and holds its own copy of the common words.
+    outlined = keyed.withColumn("outline", outlines_of("text")).join(rare.hint("merge"), "doc", "left")
     return outlined.select("carried", "outline", "rare"), common
 
 

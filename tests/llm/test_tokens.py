@@ -12,6 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tallyhouse.llm.queries import document_tokens
 from tallyhouse.llm.tokens import decode, tokenize
 from tallyhouse.llm.vocabulary import Vocabulary
+from tests.helpers import plan_of
 from tests.llm.corpora import documents, in_order, stored
 
 
@@ -39,6 +40,11 @@ def test_ids_are_the_librarys_on_any_run_of_pieces(spark, tiny_tasks, vocabulary
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in rows)
 
 
+def test_no_task_needs_two_python_workers(spark, vocabulary):
+    plan = plan_of(tokenize(documents(spark, ["one two", "two three"]), vocabulary, common_words=1))
+    assert "Exchange hashpartitioning" in plan[plan.index("MapInArrow") : plan.index("ArrowEvalPython")]
+
+
 def test_the_space_mark_survives_the_round_trip(spark, vocabulary):
     texts = ["a\N{LOWER ONE EIGHTH BLOCK}b", "\N{LOWER ONE EIGHTH BLOCK}" * 100]
     assert all(row.round_trip for row in tokenize(documents(spark, texts), vocabulary).collect())
