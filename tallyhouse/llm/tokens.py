@@ -4,6 +4,8 @@ Texts are cut into words wherever no piece can span the cut, and each distinct w
 spelled once, by ``llm.lattice``. The spellings of the commonest words, a bounded number, go to every
 task. The others reach their documents through a join, in which no word is hot. A document enters that
 join as a compressed outline: for each of its words, the row among the common ones, or a blank.
+
+Encoding leaves the session with small Arrow batches, since its last passes run only when the result is used.
 """
 
 from __future__ import annotations
@@ -22,20 +24,20 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import portions, slices_of, utf8
+from tallyhouse.llm.batches import limit_batches, portions, slices_of, utf8
 from tallyhouse.llm.corpus import DOCUMENT_KEY, keyed_texts, settle
 from tallyhouse.llm.lattice import spell_words
 from tallyhouse.llm.long_words import spell_long_words
 from tallyhouse.llm.vocabulary import Vocabulary
+from tallyhouse.llm.word_index import WordIndex
 from tallyhouse.operators.relational import aggregate, derive, project
 from tallyhouse.operators.sizing import spread
-from tallyhouse.session import with_settings
 
 # A worker holds so much text, or the ids of so many words, at a time.
 _PORTION_BYTES = 4 << 20
 _PORTION_WORDS = 100_000
 # Both the JVM and the worker buffer a whole batch, so a batch should be no larger than a portion.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_PORTION_BYTES * 7 // 8)}
+_BATCH_BYTES = _PORTION_BYTES * 7 // 8
 
 # Longer words are spelled in sections, and never count as common.
 _SHORT_WORD_CHARACTERS = 64
@@ -122,19 +124,19 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary, common_words: int = 500_00
 def _outlined(docs: DataFrame, carried: str, vocabulary: Vocabulary, common_words: int) -> tuple[DataFrame, Broadcast]:
     """Per row, the expression ``carried``, the ``outline`` and the spellings of ``rare`` words; and the common ones."""
     texts, splitter = keyed_texts(docs), _Splitter(vocabulary.inseparable(), vocabulary.adds_space)
-    with with_settings(docs.sparkSession, _SMALL_BATCHES):
-        spelled, is_common = _spell_all(settle(_count_words(texts, splitter)), vocabulary, common_words)
+    limit_batches(docs.sparkSession, _BATCH_BYTES)
+    spelled, is_common = _spell_all(settle(_count_words(texts, splitter)), vocabulary, common_words)
     commonest_first = spelled.where(is_common).toArrow().sort_by([("tier", "descending"), ("word", "ascending")])
     words, ids = (commonest_first[column].combine_chunks() for column in ("word", "ids"))
-    common = docs.sparkSession.sparkContext.broadcast({"word": words.cast(pa.large_string()), "ids": ids.cast(_IDS)})
+    index = WordIndex(words.cast(pa.large_string()))
+    common = docs.sparkSession.sparkContext.broadcast({"index": index, "ids": ids.cast(_IDS)})
 
     @F.arrow_udf("binary")
     def outlines_of(texts: pa.Array) -> pa.Array:
         parts = (splitter.words(texts[part]) for part in portions(texts, _PORTION_BYTES))
         return pa.array([packed for words in parts for packed in _outlines(words, common)], pa.binary())
 
-    with with_settings(docs.sparkSession, _SMALL_BATCHES):
-        rare = settle(_rare_spellings(texts, splitter, common, spelled.where(f"NOT {is_common}")))
+    rare = settle(_rare_spellings(texts, splitter, common, spelled.where(f"NOT {is_common}")))
     keyed = project(spread(docs), "text", doc=DOCUMENT_KEY, carried=carried)
     # A broadcast would put outlining and filling into one task. That starts a second worker for every core,
     # which stays in use for all later steps and holds its own copy of the common words.
@@ -188,12 +190,8 @@ def _rare_spellings(texts: DataFrame, splitter: _Splitter, common: Broadcast, sp
 
 
 def _rows_in(common: Broadcast, words: pa.LargeListArray) -> np.ndarray:
-    """Each word's row among the common ones, or -1. Only the few distinct words at hand go into a hash table."""
-    coded = words.values.dictionary_encode()
-    codes = pc.index_in(common.value["word"], value_set=coded.dictionary)
-    rows = np.full(len(coded.dictionary), -1, np.int32)
-    rows[codes.drop_null().to_numpy()] = pc.indices_nonzero(codes.is_valid()).to_numpy()
-    return rows.take(coded.indices.to_numpy())
+    """Each word's row among the common ones, or -1."""
+    return common.value["index"].rows_of(words.values)
 
 
 def _outlines(words: pa.LargeListArray, common: Broadcast) -> Iterator[bytes]:

@@ -6,12 +6,15 @@ import os
 import random
 from itertools import product
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.llm.queries import document_tokens
 from tallyhouse.llm.tokens import decode, tokenize
 from tallyhouse.llm.vocabulary import Vocabulary
+from tallyhouse.llm.word_index import WordIndex
+from tallyhouse.session import with_settings
 from tests.helpers import plan_of
 from tests.llm.corpora import documents, in_order, stored
 
@@ -108,3 +111,24 @@ def test_report_matches_the_library(spark, sample_dir, library):
     texts = {row["doc_id"]: row["text"] for row in stored(sample_dir, "documents")}
     found = {row.doc_id: row.token_ids for row in document_tokens(spark, sample_dir).where("round_trip").collect()}
     assert found == {doc_id: library.encode(text) for doc_id, text in texts.items()}
+
+
+@pytest.mark.parametrize("allowed, largest", [("64m", 4 << 20), ("1m", 1_100_000)])
+def test_batches_are_still_small_when_the_result_is_used(spark, vocabulary, allowed, largest):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    with with_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": allowed}):
+        encoded = tokenize(documents(spark, ["hello"]), vocabulary)
+        long_texts = encoded.selectExpr("explode(sequence(1, 2000)) AS n").selectExpr("lpad(n, 5000, 'x') AS text")
+        assert max(row.size for row in long_texts.mapInArrow(sizes, "size long").collect()) <= largest
+
+
+@pytest.mark.parametrize("listed", [0, 1, 3000])
+def test_the_word_index_tells_apart_words_of_any_length(listed):
+    rng = random.Random(listed)
+    words = ["".join(rng.choices("a\0é", [8, 1, 1], k=rng.randrange(20))) for _ in range(20_000)]
+    rows = {word: row for row, word in enumerate(list(dict.fromkeys(words))[:listed])}
+    index = WordIndex(pa.array(list(rows), pa.large_string()))
+    assert index.rows_of(pa.array(words, pa.large_string())).tolist() == [rows.get(word, -1) for word in words]
+    assert not len(index.rows_of(pa.array([], pa.large_string())))
