@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import Future, wait
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,8 @@ from pyspark.sql import DataFrame
 from tallyhouse.operators.relational import aggregate, derive, project, union_all
 from tallyhouse.operators.sizing import broadcast_if_small
 from tallyhouse.quality.constraints import CONSTRAINTS
-from tallyhouse.session import run_side_by_side
-from tallyhouse.storage.store import Draft, Snapshot, TableStore
+from tallyhouse.session import COMPILED_CODE_SETTINGS, run_side_by_side, start_in_background, with_defaults
+from tallyhouse.storage.store import Snapshot, TableStore
 from tallyhouse.warehouse.tables import TABLES
 
 # The dimensions that are tested, with the column that names a member. The second group points at the first.
@@ -33,12 +34,31 @@ def release_warehouse(loaded: Snapshot, release: TableStore) -> DataFrame:
     """
     if release.last_version():
         raise FileExistsError(f"{release.root} holds a release already.")
-    draft, quarantined = release.snapshot().next_draft(), {}
-    untested = [name for name in TABLES if name not in (*_TESTED, *_DEPENDENT)]
-    run_side_by_side(release.spark, [partial(_append, name, loaded.read(name), loaded, draft) for name in untested])
-    for names in (_PARENTS, _CHILDREN, _DEPENDENT):
-        sortings = [partial(_sort_out, name, loaded, quarantined, draft) for name in names]
-        quarantined |= dict(zip(names, run_side_by_side(release.spark, sortings), strict=True))
+    spark, draft, quarantined = release.spark, release.snapshot().next_draft(), {}
+    releasing: list[Future[DataFrame]] = []
+
+    def start_release(name: str, rows: DataFrame) -> None:
+        write = partial(draft.append, name, rows, loaded.tables()[name].arrangement)
+        releasing.append(start_in_background(spark, write))
+
+    def sort_out(name: str) -> DataFrame:
+        """Other tables wait only for the quarantine, so the sound rows are written meanwhile."""
+        sound, unsound = _judged(name, loaded, quarantined)
+        start_release(name, sound)
+        return draft.append(f"quarantined_{name}", unsound)
+
+    with with_defaults(spark, COMPILED_CODE_SETTINGS):
+        try:
+            for name in TABLES:
+                if name not in (*_TESTED, *_DEPENDENT):
+                    start_release(name, loaded.read(name))
+            for names in (_PARENTS, _CHILDREN, _DEPENDENT):
+                sortings = [partial(sort_out, name) for name in names]
+                quarantined |= dict(zip(names, run_side_by_side(spark, sortings), strict=True))
+        finally:
+            wait(releasing)
+    for write in releasing:
+        write.result()
     draft.commit()
     return union_all(_report(name, quarantined) for name in _TESTED)
 
@@ -47,12 +67,8 @@ def _key_of(dimension: str) -> str:
     return TABLES[dimension].key[0]
 
 
-def _append(name: str, rows: DataFrame, loaded: Snapshot, draft: Draft) -> None:
-    draft.append(name, rows, loaded.tables()[name].arrangement)
-
-
-def _sort_out(name: str, loaded: Snapshot, quarantined: Mapping[str, DataFrame], draft: Draft) -> DataFrame:
-    """Write a table's sound rows and its quarantine, and return the latter."""
+def _judged(name: str, loaded: Snapshot, quarantined: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """A table's sound rows, and the others with their reasons."""
     parents = [parent for parent in _TESTED if _key_of(parent) in TABLES[name].internal]
     marked = rows = loaded.read(name)
     for parent in parents:
@@ -60,15 +76,15 @@ def _sort_out(name: str, loaded: Snapshot, quarantined: Mapping[str, DataFrame],
         marked = marked.join(broadcast_if_small(rejected), _key_of(parent), "left")
     rules = sorted(CONSTRAINTS[name]) if name in _TESTED else []
     offending = ", ".join(f"if({rule.broken_when}, '{rule.column}', NULL)" for rule in rules)
+    kept_parents = (f"{parent} IS NULL" for parent in parents)
     judged = project(
         marked,
         *rows.columns,
         broken_columns=f"array_join(array_distinct(array({offending})), ',')",
         rejected_parents=f"array_join(array({', '.join(parents)}), ',')",
+        _is_sound=" AND ".join([*(f"({rule.broken_when}) IS NOT TRUE" for rule in rules), *kept_parents, "true"]),
     )
-    is_sound = "broken_columns = '' AND rejected_parents = ''"
-    _append(name, judged.where(is_sound).select(rows.columns), loaded, draft)
-    return draft.append(f"quarantined_{name}", judged.where(f"NOT ({is_sound})"))
+    return judged.where("_is_sound").select(rows.columns), judged.where("NOT _is_sound").drop("_is_sound")
 
 
 def _report(dimension: str, quarantined: Mapping[str, DataFrame]) -> DataFrame:
