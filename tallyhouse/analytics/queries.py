@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.people import MATCH_COLUMNS
 from tallyhouse.operators.relational import project
 from tallyhouse.plans import replay
+from tallyhouse.plans.batch_load import LoadOptions
 from tallyhouse.plans.trial import trial_load
 from tallyhouse.sources.feeds import HISTORICAL_BATCH
 from tallyhouse.sources.staged import StagedFeeds
@@ -133,10 +135,9 @@ def stored_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading by month, status, present broker and customer tier: stored once, then refreshed after each batch."""
-    loaded = trial_load(spark, data_dir, "dim_trade", "dim_account", "dim_customer", all_batches=True)
     mart = TableStore(spark, scratch_folder(spark, "mart"))
-    for state in reversed(list(loaded.history())):
-        refresh_trade_mart(mart, state)
+    refreshing = LoadOptions(on_loaded=partial(refresh_trade_mart, mart))
+    trial_load(spark, data_dir, "dim_trade", "dim_account", "dim_customer", all_batches=True, options=refreshing)
     return trade_summary(mart.snapshot())
 
 

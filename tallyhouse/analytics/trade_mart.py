@@ -10,6 +10,7 @@ broker or tier moves without any of its trades being read.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.changes import keyed_difference
 from tallyhouse.operators.relational import aggregate, derive, project, struct_of, union_all
 from tallyhouse.operators.versions import join_current
-from tallyhouse.session import run_side_by_side
+from tallyhouse.session import COMPILED_CODE_SETTINGS, run_side_by_side, with_defaults
 from tallyhouse.storage.arrangement import Arrangement
 from tallyhouse.storage.differences import differing_rows
 from tallyhouse.storage.keyed_reads import read_among
@@ -45,13 +46,12 @@ def refresh_trade_mart(mart: TableStore, warehouse: Snapshot) -> bool:
     if (warehouse.batch, warehouse.version) <= (seen.batch, seen.version):
         return False
     draft = stored.next_draft()
-    with scratch_scope():
+    with scratch_scope(), with_defaults(mart.spark, COMPILED_CODE_SETTINGS):
         if seen.batch and seen.is_readable(*_SOURCES):
-            old, totals = _affected_cells(stored, seen, warehouse)
+            old, cells = _affected_cells(stored, seen, warehouse)
         else:
-            old = stored.read(CELLS) if CELLS in stored else None
-            totals = _summed(_trade_figures(warehouse.read("dim_trade"), warehouse), _CELL, _FIGURES)
-        new = _store(draft, CELLS, _with_groups(materialize(totals), warehouse), _CELL)
+            old, cells = stored.read(CELLS) if CELLS in stored else None, _all_cells(warehouse)
+        new = _store(draft, CELLS, cells, _CELL)
         moves = derive(new, account_count="int(trade_count > 0)")
         if old is not None:
             moves = union_all([moves, derive(_negated(old), account_count="-1")])
@@ -66,19 +66,29 @@ def trade_summary(mart: Snapshot) -> DataFrame:
     return mart.read(SUMMARY).select(*GROUP, *_GROUP_FIGURES, "changed_batch_no")
 
 
+def _all_cells(warehouse: Snapshot) -> DataFrame:
+    totals = _summed(_trade_figures(warehouse.read("dim_trade"), warehouse), _CELL, _FIGURES)
+    return _with_groups(totals, warehouse.read("dim_account"), warehouse.read("dim_customer"))
+
+
 def _affected_cells(stored: Snapshot, seen: Snapshot, warehouse: Snapshot) -> tuple[DataFrame, DataFrame]:
-    """The stored cells whose trades or group may have changed, and the new figures of those and of new cells."""
+    """The stored cells whose trades or group may have changed, and what becomes of those and of new cells."""
+    spark = warehouse.store.spark
 
     def changed_trades() -> DataFrame:
         old, new = (_trade_figures(rows, warehouse) for rows in differing_rows(seen, warehouse, "dim_trade"))
         return materialize(_differences(union_all([_negated(old), new]), _CELL, _FIGURES))
 
-    changes, moved = run_side_by_side(warehouse.store.spark, [changed_trades, lambda: _moved_accounts(seen, warehouse)])
+    changes, moved = run_side_by_side(spark, [changed_trades, partial(_moved_accounts, seen, warehouse)])
     wanted = union_all([changes, derive(moved, is_moved="true")])
-    is_affected = "account_id = _cell.account_id AND (is_moved OR struct(account_id, month_id, status) = _cell)"
-    cells = read_among(stored, CELLS, wanted.select("account_id"))
-    old = materialize(cells.join(project(wanted, "is_moved", _cell=struct_of(_CELL)), F.expr(is_affected), "left_semi"))
-    return old, _summed(union_all([old, changes]), _CELL, _FIGURES)
+
+    def stored_cells() -> DataFrame:
+        is_affected = "account_id = _cell.account_id AND (is_moved OR struct(account_id, month_id, status) = _cell)"
+        cells, asked = read_among(stored, CELLS, wanted.select("account_id")), struct_of(_CELL)
+        return materialize(cells.join(project(wanted, "is_moved", _cell=asked), F.expr(is_affected), "left_semi"))
+
+    old, owners = run_side_by_side(spark, [stored_cells, partial(_owners, wanted.select("account_id"), warehouse)])
+    return old, _with_groups(_summed(union_all([old, changes]), _CELL, _FIGURES), *owners)
 
 
 def _moved_accounts(seen: Snapshot, warehouse: Snapshot) -> DataFrame:
@@ -88,18 +98,22 @@ def _moved_accounts(seen: Snapshot, warehouse: Snapshot) -> DataFrame:
         sides = (rows.where("is_current").select(member, *attributes) for rows in differing_rows(seen, warehouse, name))
         return keyed_difference(*sides, [member]).select(member)
 
-    customers = materialize(changed("dim_customer", "customer_id", "tier"))
-    theirs = warehouse.read_with_replaced("dim_account").where("is_current").join(customers, "customer_id", "left_semi")
-    accounts = union_all([changed("dim_account", "account_id", "customer_id", "broker_id"), theirs])
-    return materialize(accounts.select("account_id").distinct())
+    def of_changed_customers() -> DataFrame:
+        customers = materialize(changed("dim_customer", "customer_id", "tier"))
+        accounts = warehouse.read_with_replaced("dim_account").where("is_current")
+        return accounts.join(customers, "customer_id", "left_semi")
+
+    searches = [partial(changed, "dim_account", "account_id", "customer_id", "broker_id"), of_changed_customers]
+    return materialize(union_all(run_side_by_side(warehouse.store.spark, searches)).select("account_id").distinct())
 
 
 def _changed_groups(stored: Snapshot, moves: DataFrame, batch_no: int) -> DataFrame:
-    changes = materialize(derive(_differences(moves, GROUP, _GROUP_FIGURES), row_key=_key_of(GROUP)))
+    groups = _differences(moves, GROUP, _GROUP_FIGURES)
     if SUMMARY in stored:
+        changes = materialize(derive(groups, row_key=_key_of(GROUP)))
         known = read_among(stored, SUMMARY, changes.select("month_id", "row_key"))
-        changes = union_all([changes, known.join(changes, "row_key", "left_semi")])
-    return derive(_summed(changes, GROUP, _GROUP_FIGURES), changed_batch_no=str(batch_no))
+        groups = _summed(union_all([changes, known.join(changes, "row_key", "left_semi")]), GROUP, _GROUP_FIGURES)
+    return derive(groups, changed_batch_no=str(batch_no))
 
 
 def _trade_figures(trades: DataFrame, warehouse: Snapshot) -> DataFrame:
@@ -108,9 +122,14 @@ def _trade_figures(trades: DataFrame, warehouse: Snapshot) -> DataFrame:
     return project(dated, *_CELL, "commission", trade_count="1", turnover="trade_price * quantity")
 
 
-def _with_groups(cells: DataFrame, warehouse: Snapshot) -> DataFrame:
-    accounts = materialize(read_among(warehouse, "dim_account", cells.select("account_id")).where("is_current"))
-    customers = read_among(warehouse, "dim_customer", accounts.select("customer_id"))
+def _owners(account_ids: DataFrame, warehouse: Snapshot) -> tuple[DataFrame, DataFrame]:
+    """The current versions of these accounts, and their customers."""
+    current = read_among(warehouse, "dim_account", account_ids).where("is_current")
+    accounts = materialize(current.select("account_id", "customer_id", "broker_id", "is_current"))
+    return accounts, read_among(warehouse, "dim_customer", accounts.select("customer_id"))
+
+
+def _with_groups(cells: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     owned = join_current(cells, accounts, "account_id", "customer_id", "broker_id")
     return join_current(owned, customers, "customer_id", "tier").select("account_id", *GROUP, *_FIGURES)
 
