@@ -6,6 +6,8 @@ before it compares them, so neither repeated rows nor a hot key multiply.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,10 +62,15 @@ def _tally(source: str, rows: DataFrame) -> DataFrame:
     return project(rows, source=f"'{source}'", batch_no=batch_no, **counts)
 
 
+def _counted(key: Sequence[str], **sides: DataFrame) -> DataFrame:
+    """Per key, how many rows each of the named sides has, by a single shuffle."""
+    marked = union_all(project(rows, *key, _side=str(number)) for number, rows in enumerate(sides.values()))
+    return aggregate(marked, key, **{name: f"count_if(_side = {number})" for number, name in enumerate(sides)})
+
+
 def _compared(rows: DataFrame, stored: DataFrame, *key: str) -> DataFrame:
     """Per key of ``rows``, how many were ``sent`` and how many are ``stored``."""
-    sides = union_all([project(rows, *key, sent="1"), project(stored, *key, stored="1")])
-    return aggregate(sides, key, sent="count(sent)", stored="count(stored)").where("sent > 0")
+    return _counted(key, sent=rows, stored=stored).where("sent > 0")
 
 
 def _one_for_one(rows: DataFrame, stored: DataFrame, *key: str) -> DataFrame:
@@ -121,14 +128,19 @@ def _prospects(listed: DataFrame, stored: Snapshot) -> list[DataFrame]:
 
 def _trades(records: DataFrame, history: DataFrame, stored: Snapshot) -> list[DataFrame]:
     """The record's own batch must have written the trade, and the row that stands now must be no older than that."""
-    sent = aggregate(records, ["t_id", "batch_no"], sent="count(*)")
-    marked = sent.join(project(history, t_id="th_t_id", has_history="true").distinct(), "t_id", "left")
-    is_unmatched = f"{_IS_FIRST} AND has_history IS NULL"
-    written = project(stored.read_ever_stored("dim_trade"), "batch_no", t_id="trade_id")
-    standing = project(stored.read("dim_trade"), t_id="trade_id", written_by="batch_no")
-    held = marked.where(f"NOT ({is_unmatched})").join(written, ["t_id", "batch_no"], "left_semi")
-    held = held.join(standing, "t_id").where("batch_no <= written_by")
-    return [_first_inserts(held, "t_id"), derive(marked.where(is_unmatched), unmatched="sent")]
+    counted = _counted(
+        ["t_id", "batch_no"],
+        sent=records,
+        events=project(history.dropna(subset="th_t_id"), t_id="th_t_id", batch_no=str(HISTORICAL_BATCH)),
+        written=project(stored.read_ever_stored("dim_trade").dropna(subset="trade_id"), "batch_no", t_id="trade_id"),
+        standing=project(stored.read("dim_trade"), "batch_no", t_id="trade_id"),
+    )
+    is_unmatched, of_trade = f"{_IS_FIRST} AND events = 0", "OVER (PARTITION BY t_id)"
+    written_by = f"max(if(standing > 0, batch_no, NULL)) {of_trade}"
+    marked = derive(counted, is_held=f"sent > 0 AND NOT ({is_unmatched}) AND written > 0 AND batch_no <= {written_by}")
+    firsts = derive(marked, inserted=f"int(batch_no = min(if(is_held, batch_no, NULL)) {of_trade})")
+    fates = derive(firsts, merged="if(is_held, sent - inserted, 0)", unmatched=f"if({is_unmatched}, sent, 0)")
+    return [fates.where("sent > 0")]
 
 
 def _first_inserts(held: DataFrame, key: str) -> DataFrame:
@@ -138,9 +150,13 @@ def _first_inserts(held: DataFrame, key: str) -> DataFrame:
 
 
 def _trade_history(records: DataFrame, history: DataFrame, first: Snapshot) -> list[DataFrame]:
-    events = _compared(project(history, trade_id="th_t_id"), first.read("dim_trade"), "trade_id")
-    unmatched = events.join(project(records.where(_IS_FIRST), trade_id="t_id").distinct(), "trade_id", "left_anti")
-    return [derive(events.where("stored > 0"), merged="sent"), derive(unmatched, unmatched="sent")]
+    counted = _counted(
+        ["trade_id"],
+        sent=project(history, trade_id="th_t_id"),
+        stored=first.read("dim_trade"),
+        records=project(records.where(f"{_IS_FIRST} AND t_id IS NOT NULL"), trade_id="t_id"),
+    )
+    return [derive(counted.where("sent > 0"), merged="if(stored > 0, sent, 0)", unmatched="if(records = 0, sent, 0)")]
 
 
 def _cash(transactions: DataFrame, stored: Snapshot) -> list[DataFrame]:
